@@ -1,10 +1,15 @@
 """Jobs that break the giant component into communities and drawable pieces."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from citeweave.operators.citations import citation_network
-from citeweave.operators.joins import with_both_ends
+from citeweave.operators.components import giant_component
+from citeweave.operators.joins import lookup, with_both_ends, with_end
+from citeweave.operators.modularity import modularity_by_level, modularity_hierarchy
+from citeweave.operators.partitioning import balanced_pieces
 from citeweave.operators.propagation import propagate_labels
+from citeweave.sinks.reports import write_report
 from citeweave.sinks.viewers import write_json_pair, write_member_lists
 from citeweave.sources.tables import read_table
 from citeweave.storage.scratch import materialize, output_folder
@@ -33,3 +38,27 @@ def export_community_graph(spark: SparkSession, data_dir: str, output: str | Non
     write_json_pair(prefix, nodes, flows.where("source != target").select("source", "target", "n_citations"))
     write_member_lists(f"{prefix}_members.json", members.select("community", "paper_id"), "communityId")
     return flows
+
+
+def modularity_communities(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Each paper's research community at every level, from fine (1) to coarse; report their modularity.
+
+    A community is named after its smallest paper id, and lies within one community of the next level.
+    """
+    network = citation_network(read_table(spark, data_dir, "papers"))
+    assignment = materialize(modularity_hierarchy(network.links.symmetric()).assignment(network.nodes))
+    scores = modularity_by_level(network.links.symmetric(), assignment).collect()
+    write_report(spark, f"{output_folder(spark, output, 'modularity')}/report.json", levels=[row.asDict() for row in sorted(scores)])
+    return network.with_ids(assignment, paper_id="node", community_id="community").select("paper_id", "level", "community_id", "size")
+
+
+def split_giant_component(spark: SparkSession, data_dir: str, output: str | None = None, max_size: int = 1000) -> DataFrame:
+    """Cut the giant component into equal pieces of at most 1,000 papers; report the links that were cut."""
+    network = citation_network(read_table(spark, data_dir, "papers"))
+    giant = materialize(giant_component(network))
+    pieces = balanced_pieces(with_end(network.links.symmetric(), giant, "src", "left_semi"), giant, max_size)
+    cut = with_both_ends(network.links.directed(), pieces).selectExpr(
+        "count(1) AS n_citations", "count_if(src_piece != dst_piece) AS n_cut_citations"
+    )
+    write_report(spark, f"{output_folder(spark, output, 'pieces')}/report.json", **cut.first().asDict())
+    return network.with_ids(pieces, paper_id="node")
