@@ -1,14 +1,19 @@
 """Strict JSON decoding, and the encoding of rows as JSON or delimited text."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DELIMITER = ";"
 
+# Keys that the parser adds around a text. They are random, so that no text can contain them.
+_PAIR, _SEAL, _CORRUPT = (f"key_{uuid.uuid4().hex}" for _ in range(3))
+
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "corrupt",
+    "columnNameOfCorruptRecord": _CORRUPT,
 }
 
 
@@ -19,15 +24,16 @@ def with_parsed_json(rows: DataFrame, text: str, name: str, fields: str, is_arra
     ignores whatever follows the first value, so the text is parsed as the first element of a list
     whose second is a seal made from the text's hash. Only a clean value leaves the seal in place.
     """
-    record = f"struct<{fields}, _seal bigint>"
+    record = f"struct<{fields}, {_SEAL} bigint>"
     opening, closing = ("[", "]") if is_array else ("", "")
     sealed = F.expr(f"""concat(
-        '{{"pair":[', try_validate_utf8({text}), ',{opening}{{"_seal":', xxhash64({text}), '}}{closing}]}}')""")
-    schema = f"pair array<{f'array<{record}>' if is_array else record}>, corrupt string"
-    seal = f"get(get({name}.pair, 1), 0)" if is_array else f"get({name}.pair, 1)"
-    is_clean = f"{name}.corrupt IS NULL AND size({name}.pair) = 2 AND {seal}._seal = xxhash64({text})"
+        '{{"{_PAIR}":[', try_validate_utf8({text}), ',{opening}{{"{_SEAL}":', xxhash64({text}), '}}{closing}]}}')""")
+    schema = f"{_PAIR} array<{f'array<{record}>' if is_array else record}>, {_CORRUPT} string"
+    pair = f"{name}.{_PAIR}"
+    seal = f"get(get({pair}, 1), 0).{_SEAL}" if is_array else f"get({pair}, 1).{_SEAL}"
+    is_clean = f"{name}.{_CORRUPT} IS NULL AND size({pair}) = 2 AND {seal} = xxhash64({text})"
     parsed = rows.withColumn(name, F.from_json(sealed, schema, _STRICT_JSON))
-    return parsed.withColumn(name, F.expr(f"if({is_clean}, {name}.pair[0], NULL)"))
+    return parsed.withColumn(name, F.expr(f"if({is_clean}, {pair}[0], NULL)"))
 
 
 def json_record(*columns: Column | str) -> Column:

@@ -15,13 +15,14 @@ from citeweave.operators.citations import identified
 from citeweave.operators.joins import lookup
 from citeweave.storage.scratch import materialize
 
-# A mention stays unassigned unless one author gets more than this share of its votes.
+# A clue votes only for an author with more than this share of its mentions, and a mention is assigned
+# only to an author with more than this share of its votes.
 MIN_SHARE = 0.5
 
 # The co-authors who say most about a mention: those next to it, and those who lead and close the list.
 _BYLINE = """
     transform(authors, (author, i) -> struct(
-        bigint(i) AS position, nullif(author.id, '') AS label, author.name, author.org,
+        bigint(i) AS position, author IS NULL AS is_blank, nullif(author.id, '') AS label, author.name, author.org,
         transform(array_remove(array(0, i - 1, i + 1, size(authors) - 1), i), j -> get(authors, j).id) AS colleagues))
 """
 
@@ -29,7 +30,7 @@ _BYLINE = """
 def _mentions(papers: DataFrame) -> DataFrame:
     """(subject, label, short_name, full_name, context). A name with only an initial has no full form."""
     rows = identified(papers).select("paper_id", "authors", F.concat(features.venue_clues(), features.work_clues()).alias("shared"))
-    listed = rows.selectExpr("paper_id", "shared", f"inline({_BYLINE})")
+    listed = rows.selectExpr("paper_id", "shared", f"inline({_BYLINE})").where("NOT is_blank")
     given_name_first = F.regexp_replace("name", r"^([^,]*),(.*)$", "$2 $1")
     named = listed.withColumn("parts", words(given_name_first))
     context = F.concat(
@@ -72,12 +73,12 @@ def match_mentions(papers: DataFrame) -> DataFrame:
     known = lookup(mentions.where("label IS NOT NULL"), unknown.select("short_name").distinct(), "short_name", "left_semi")
 
     cases = materialize(_with_clues(unknown).select("subject", "clue").distinct())
-    examples = _with_clues(known).selectExpr("subject.paper_id", "clue", "label", "0D AS prior")
+    examples = _with_clues(known).selectExpr("subject.paper_id", "clue", "label", f"{MIN_SHARE}D AS prior")
     examples = lookup(examples, cases.select("clue").distinct(), "clue", "left_semi").distinct()
     scores = _without_other_first_names(count_votes(cases, learn_votes(examples)), known)
 
     matches = elect(scores).where(f"share > {MIN_SHARE}")
     return unknown.select("subject").distinct().join(matches, "subject", "left").selectExpr(
         "subject.paper_id", "subject.position", "subject.name", "subject.org",
-        "label AS author_id", "share * (1 - exp(-score)) AS confidence",
+        "label AS author_id", f"share * (1 - exp(-score / {1 - MIN_SHARE})) AS confidence",
     )

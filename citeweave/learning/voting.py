@@ -14,9 +14,9 @@ CAUTION = 2
 
 
 def learn_votes(examples: DataFrame) -> DataFrame:
-    """(clue, label, strength) from rows of (clue, label, prior), `prior` being the label's overall share.
+    """(clue, label, strength) from rows of (clue, label, prior), one for each clue of each example.
 
-    A vote is as strong as the label's share of the clue's examples exceeds that prior.
+    A vote is as strong as the label's share of the clue's examples exceeds its `prior`.
     """
     counts = examples.groupBy("clue", "label", "prior").count()
     leaders = counts.groupBy("clue").agg(

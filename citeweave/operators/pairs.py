@@ -79,7 +79,7 @@ def overlapping_pairs(members: DataFrame, min_common: int) -> DataFrame:
         "if(tail_a[0] < tail_b[0], b, a) AS item",
         "explode(if(tail_a[0] < tail_b[0], tail_a.element, tail_b.element)) AS element",
     )
-    checked = probes.join(shared.selectExpr("item", "element", "true AS is_common"), ["item", "element"], "left")
+    checked = lookup(probes, shared.selectExpr("item", "element", "true AS is_common"), ["item", "element"], "left")
     promising = checked.where(f"is_common OR n_in_heads >= {min_common}")
     counted = promising.groupBy(*pair).agg(F.expr("n_in_heads + count(is_common) AS n_common"))
     return counted.where(f"n_common >= {min_common}").select("a", "b", "n_common", "size_a", "size_b")
@@ -111,6 +111,7 @@ def similar_pairs(members: DataFrame, min_similarity: float, min_size: int = 1)
         .distinct()
     )
     elements = shared.select("item", "element")
-    common = lookup(candidates, elements.toDF("a", "element"), "a").join(elements.toDF("b", "element"), ["b", "element"])
+    listed = lookup(candidates, elements.toDF("a", "element"), "a")
+    common = lookup(listed, elements.toDF("b", "element"), ["b", "element"])
     scored = common.groupBy("a", "b", "n_both").agg(F.expr("count(1) / (n_both - count(1)) AS similarity"))
     return scored.where(F.col("similarity") >= min_similarity).drop("n_both")

@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from citeweave.storage.scratch import materialize
+from citeweave.storage.scratch import snapshot
 
 # `monotonically_increasing_id` keeps the row's place in its partition in this many low bits.
 _ROW_BITS = 33
@@ -26,13 +26,17 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Nu
     Each partition of a distributed sort numbers its own rows and adds the sizes of the partitions
     before it. Those sizes, one number per partition, are all that is collected.
     """
-    ordered = materialize(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+    stored = snapshot(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()), last=f"max({name})")
+    ordered = stored.rows
+    if stored.figures["last"] in (None, stored.count - 1):
+        return Numbered(ordered, stored.count)
+
     partition = f"int(shiftright({name}, {_ROW_BITS}))"
     sizes = dict(ordered.groupBy(F.expr(partition)).count().collect())
-    starts = itertools.accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)
+    starts = itertools.accumulate((sizes.get(index, 0) for index in range(max(sizes))), initial=0)
     start = f"array({', '.join(f'{start}L' for start in starts)})[{partition}]"
     number = F.expr(f"{start} + ({name} & {(1 << _ROW_BITS) - 1})")
-    return Numbered(ordered.withColumn(name, number), sum(sizes.values()))
+    return Numbered(ordered.withColumn(name, number), stored.count)
 
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:

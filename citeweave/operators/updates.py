@@ -34,8 +34,10 @@ def upsert_papers(tables: TableSet, records: DataFrame) -> None:
     stored = tables.read("papers")
     delivered = materialize(consolidate(records))
     actions = delivered.select("id").join(stored.selectExpr("id", "'updated' AS action"), "id", "left")
-    tables.replace("last_merge", actions.fillna({"action": "inserted"}))
-    tables.replace("papers", stored.join(delivered, "id", "left_anti").unionByName(delivered))
+    tables.replace_all(
+        papers=stored.join(delivered, "id", "left_anti").unionByName(delivered),
+        last_merge=actions.fillna({"action": "inserted"}),
+    )
 
 
 def latest_changes(changes: DataFrame) -> DataFrame:

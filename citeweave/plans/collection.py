@@ -35,7 +35,7 @@ def build_graph_tables(spark: SparkSession, data_dir: str, output: str | None =
     graph = closed_graph(read_table(spark, data_dir, "papers"))
     tables = TableSet(spark, output_folder(spark, output, "graph"))
     with tables.transaction():
-        stored = Graph(tables.replace("vertices", graph.vertices), tables.replace("edges", graph.edges))
+        stored = Graph(*tables.replace_all(vertices=graph.vertices, edges=graph.edges))
         check_edge_ends(stored)
     outgoing = stored.edges.groupBy("src").count().toDF("vid", "n_edges")
     return stored.vertices.join(outgoing, "vid", "left").fillna({"n_edges": 0})

@@ -1,5 +1,10 @@
-"""The Spark session of the command line. Library functions use whichever session they are given."""
+"""Starting a Spark session and sharing it. Library functions use whichever session they are given."""
 
+import contextvars
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -22,3 +27,11 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def concurrently(spark: SparkSession, *actions: Callable) -> list:
+    """Run independent Spark actions side by side, so that none leaves the cluster idle at its end."""
+    inheriting = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(len(actions)) as pool:
+        started = [pool.submit(contextvars.copy_context().run, inheriting(action)) for action in actions]
+    return [action.result() for action in started]

@@ -8,6 +8,7 @@ from citeweave.functions.text import title_label
 from citeweave.operators.graph import Graph
 from citeweave.operators.joins import lookup, with_both_ends
 from citeweave.operators.ranking import number_rows
+from citeweave.session import concurrently
 from citeweave.sinks.documents import (
     Document,
     Section,
@@ -57,9 +58,13 @@ def styled(nodes: DataFrame) -> DataFrame:
     return nodes.withColumns(metadata_style())
 
 
-def write_json_pair(prefix: str, nodes: DataFrame, edges: DataFrame) -> tuple[Document, Document]:
+def write_json_pair(prefix: str, nodes: DataFrame, edges: DataFrame) -> list[Document]:
     """Write `_vertices.json` and `_edges.json`, with the columns of the frames as keys."""
-    return write_json_array(f"{prefix}_vertices.json", nodes), write_json_array(f"{prefix}_edges.json", edges)
+    return concurrently(
+        nodes.sparkSession,
+        lambda: write_json_array(f"{prefix}_vertices.json", nodes),
+        lambda: write_json_array(f"{prefix}_edges.json", edges),
+    )
 
 
 def write_json_pairs_by(folder: str, key: str, nodes: DataFrame, edges: DataFrame) -> TableSet:
@@ -71,9 +76,13 @@ def write_json_pairs_by(folder: str, key: str, nodes: DataFrame, edges: DataFram
     return published
 
 
-def write_csv_pair(prefix: str, ids: DataFrame, edges: DataFrame) -> tuple[Document, Document]:
+def write_csv_pair(prefix: str, ids: DataFrame, edges: DataFrame) -> list[Document]:
     """Write `_metadata.csv` (id;color;size) for a one-column frame, and `_edges.csv`."""
-    return write_csv(f"{prefix}_metadata.csv", styled(ids.toDF("id"))), write_csv(f"{prefix}_edges.csv", edges)
+    return concurrently(
+        ids.sparkSession,
+        lambda: write_csv(f"{prefix}_metadata.csv", styled(ids.toDF("id"))),
+        lambda: write_csv(f"{prefix}_edges.csv", edges),
+    )
 
 
 def write_positioned_document(path: str, graph: Graph, seed: int = 0) -> Document:

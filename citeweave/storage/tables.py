@@ -8,9 +8,11 @@ import bisect
 import json
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from citeweave.session import concurrently
 from citeweave.storage.files import FileSystem, unique_path
 
 
@@ -83,6 +85,10 @@ class TableSet:
         """Within a transaction, make `rows` the whole table. Returns them as written."""
         return self._write(name, rows, self.new_folder(name))
 
+    def replace_all(self, **tables: DataFrame) -> list[DataFrame]:
+        """As `replace`, for several tables that are written side by side."""
+        return concurrently(self.spark, *(partial(self.replace, name, rows) for name, rows in tables.items()))
+
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Within a transaction, add `rows` to the table. Returns them as written."""
         return self._write(name, rows, self.new_folder(name, keep_earlier=True))
@@ -98,6 +104,5 @@ def write_tables(path: str, **tables: DataFrame) -> TableSet:
     """Replace the named tables under `path` in one commit."""
     stored = TableSet(next(iter(tables.values())).sparkSession, path)
     with stored.transaction():
-        for name, rows in tables.items():
-            stored.replace(name, rows)
+        stored.replace_all(**tables)
     return stored
