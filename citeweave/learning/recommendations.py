@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from citeweave.learning import features
 from citeweave.learning.fields import main_fields
 from citeweave.operators.citations import identified, paper_years, references
-from citeweave.operators.joins import lookup, restrict_edges
+from citeweave.operators.joins import lookup, restrict_edges, with_end
 from citeweave.operators.ranking import top_per_group
 from citeweave.storage.scratch import materialize
 
@@ -46,32 +46,48 @@ class History:
         return votes.groupBy("dst").agg(F.expr("sum(vote) AS n_citing")).orderBy(F.desc("n_citing"), "dst").limit(k)
 
 
-def _contexts(papers: DataFrame) -> DataFrame:
-    """Distinct (paper_id, context, is_author), leaving out the context that all papers share."""
-    rows = identified(papers)
-    places = F.concat(features.organisation_clues(), features.venue_clues())
-    return (
-        rows.select("paper_id", F.explode(features.author_clues()).alias("context"), F.expr("true AS is_author"))
-        .union(rows.select("paper_id", F.explode(places), F.lit(False)))
-        .union(main_fields(papers).selectExpr("paper_id", "xxhash64('field', field)", "false"))
-        .distinct()
+def _record_contexts(papers: DataFrame) -> DataFrame:
+    """(paper_id, refs, authors, contexts) of every row, leaving out the context that all papers share."""
+    rows = lookup(identified(papers), main_fields(papers), "paper_id", "left")
+    contexts = F.concat(
+        features.author_clues(),
+        features.organisation_clues(),
+        features.venue_clues(),
+        features.clues("field", F.array("field")),
     )
+    return rows.select(
+        "paper_id", "refs", features.author_clues().alias("authors"), F.array_distinct(contexts).alias("contexts")
+    )
+
+
+def _favourites(records: DataFrame, old: DataFrame, k: int) -> DataFrame:
+    """(context, dst, score) for the `k` works that the old papers of each context cite most.
+
+    A reference counts for the contexts of the row that lists it, so the work stays proportional to
+    the rows even if very many of them carry one id.
+    """
+    records = lookup(records, old, "paper_id", "left_semi")
+    listed = records.selectExpr("paper_id", "contexts", "explode(refs) AS dst").where("dst != paper_id")
+    cited = with_end(listed, old, "dst", "left_semi").selectExpr(
+        "paper_id", "explode(contexts) AS context", "dst", "1 AS weight"
+    )
+    written = records.selectExpr("paper_id", "explode(authors)", "paper_id", str(AUTHORSHIP_WEIGHT))
+    weights = cited.union(written).distinct().groupBy("context", "dst").agg(F.expr("sum(weight) AS weight"))
+    sizes = records.selectExpr("paper_id", "explode(contexts) AS context").distinct().groupBy("context").count()
+    leaders = top_per_group(weights, ["context"], [F.desc("weight"), "dst"], k).join(sizes, "context")
+    return leaders.selectExpr("context", "dst", f"weight / (count + {CAUTION}) AS score")
 
 
 def recommend(papers: DataFrame, history: History, k: int) -> DataFrame:
     """(paper_id, place, suggested_id): the `k` best old papers for each new one."""
-    contexts = materialize(_contexts(papers))
-    known = materialize(lookup(contexts, history.old, "paper_id", "left_semi"))
-    cited = lookup(known, history.citations.toDF("paper_id", "dst"), "paper_id").selectExpr("context", "dst", "1 AS weight")
-    written = known.where("is_author").selectExpr("context", "paper_id", str(AUTHORSHIP_WEIGHT))
-    weights = cited.union(written).groupBy("context", "dst").agg(F.expr("sum(weight) AS weight"))
-    favourites = top_per_group(weights, ["context"], [F.desc("weight"), "dst"], k).join(known.groupBy("context").count(), "context")
-    favourites = favourites.selectExpr("context", "dst", f"weight / (count + {CAUTION}) AS score")
+    records = materialize(_record_contexts(papers))
+    asking = lookup(records, history.new, "paper_id", "left_semi")
+    contexts = asking.selectExpr("paper_id", "explode(contexts) AS context").distinct()
+    personal = lookup(contexts, _favourites(records, history.old, k), "context")
 
     n_old = history.old.selectExpr(f"count(1) + {CAUTION}").scalar()
     classics = history.most_cited(k).selectExpr("collect_list(struct(dst, n_citing))").scalar()
     general = history.new.select("paper_id", classics.alias("classics")).selectExpr("paper_id", "inline(classics)")
-    personal = lookup(lookup(contexts, history.new, "paper_id", "left_semi"), favourites, "context")
     scores = personal.select("paper_id", "dst", "score").union(general.select("paper_id", "dst", F.col("n_citing") / n_old))
     best = scores.groupBy("paper_id", "dst").agg(F.expr("max(score) AS score"))
     return top_per_group(best, ["paper_id"], [F.desc("score"), "dst"], k).selectExpr("paper_id", "place", "dst AS suggested_id")

@@ -30,6 +30,20 @@ def with_both_ends(edges: DataFrame, table: DataFrame, how: str = "inner") -> Da
     return with_end(with_end(edges, table, "src", how), table, "dst", how)
 
 
+def with_shorter_end(edges: DataFrame, members: DataFrame) -> DataFrame:
+    """Join each edge to the `members`, keyed by their first column, of whichever end has fewer.
+
+    The other end is named `anchor`. Work that relates the members of both ends can then aggregate
+    or filter per anchor, and never multiplies the many edges of a paper by its many members.
+    """
+    key = members.columns[0]
+    sized = with_both_ends(edges, members.groupBy(key).count())
+    oriented = sized.selectExpr(
+        "src", "dst", f"if(src_count <= dst_count, src, dst) AS {key}", "if(src_count <= dst_count, dst, src) AS anchor"
+    )
+    return lookup(oriented, members, key).drop(key)
+
+
 def restrict_edges(edges: DataFrame, ids: DataFrame) -> DataFrame:
     """The edges with both ends in a one-column frame of ids."""
     return with_both_ends(edges, ids, "left_semi").select(*edges.columns)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from citeweave.operators.citations import citations, paper_authors, paper_organisations, paper_years
 from citeweave.operators.components import find_components
-from citeweave.operators.joins import lookup, with_end
+from citeweave.operators.joins import lookup, with_shorter_end
 from citeweave.operators.pairs import pairs_within
 from citeweave.sources.tables import read_table
 from citeweave.storage.scratch import materialize
@@ -44,8 +44,10 @@ def author_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     papers = read_table(spark, data_dir, "papers")
     bylines, cited = materialize(paper_authors(papers)), materialize(citations(papers))
     received = cited.groupBy("dst").count().toDF("paper_id", "n_received")
-    by_author = with_end(cited, bylines, "src").groupBy("dst", "src_author_id").count().toDF("paper_id", "author_id", "n_own")
-    works = lookup(bylines, received, "paper_id", "left").join(by_author, ["paper_id", "author_id"], "left").fillna(0)
+    at_anchor = bylines.toDF("anchor", "author_id")
+    at_both_ends = lookup(with_shorter_end(cited, bylines), at_anchor, at_anchor.columns, "left_semi")
+    own = at_both_ends.groupBy("dst", "author_id").count().toDF("paper_id", "author_id", "n_own")
+    works = lookup(bylines, received, "paper_id", "left").join(own, ["paper_id", "author_id"], "left").fillna(0)
 
     # The h-index needs only how many papers have each citation count, which is short for any author.
     histogram = works.groupBy("author_id", "n_received").agg(F.expr("count(1) AS n_papers"), F.expr("sum(n_own) AS n_own"))

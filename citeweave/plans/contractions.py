@@ -12,7 +12,7 @@ from citeweave.operators.citations import (
     references,
 )
 from citeweave.operators.graph import contract_edges, graph_from_edges, merge_edges
-from citeweave.operators.joins import lookup, with_end
+from citeweave.operators.joins import lookup, with_end, with_shorter_end
 from citeweave.sinks.viewers import edge_ends, write_csv_pair
 from citeweave.sources.tables import read_table
 from citeweave.storage.scratch import materialize, output_folder
@@ -44,18 +44,21 @@ def venue_citation_graph(spark: SparkSession, data_dir: str) -> DataFrame:
 def field_citation_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """How knowledge flows between fields of study, each citation being split by the fields' weights.
 
-    The citing fields are summed for each cited paper before they are paired with its own fields.
+    The fields of a paper's neighbours are summed before they are paired with its own.
     """
     papers = read_table(spark, data_dir, "papers")
     weights = field_mentions(papers).where("weight > 0").groupBy("paper_id", "field").agg(F.expr("max(weight) AS weight"))
     totals = weights.groupBy("paper_id").agg(F.expr("sum(weight) AS total"))
     shares = materialize(lookup(weights, totals, "paper_id").selectExpr("paper_id", "field", "weight / total AS share"))
-    incoming = with_end(citations(papers), shares, "src").groupBy("dst", "src_field").agg(
-        F.expr("count(1) AS n_citations"), F.expr("sum(src_share) AS inflow")
+    sides = with_shorter_end(references(papers).distinct(), shares)
+    sums = sides.groupBy("anchor", F.expr("anchor = dst AS is_cited"), "field").agg(
+        F.expr("count(1) AS n_citations"), F.expr("sum(share) AS share")
     )
-    return with_end(incoming, shares, "dst").groupBy("src_field", "dst_field").agg(
-        F.expr("sum(n_citations) AS n_citations"), F.expr("sum(inflow * dst_share) AS flow")
+    pairs = with_end(sums, shares, "anchor").groupBy(
+        F.expr("if(is_cited, field, anchor_field) AS src_field"),
+        F.expr("if(is_cited, anchor_field, field) AS dst_field"),
     )
+    return pairs.agg(F.expr("sum(n_citations) AS n_citations"), F.expr("sum(share * anchor_share) AS flow"))
 
 
 def author_citation_graph(spark: SparkSession, data_dir: str) -> DataFrame:

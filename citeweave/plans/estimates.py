@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from citeweave.operators.citations import (
     citation_network,
     citations,
-    paper_authors,
+    identified,
     paper_titles,
     paper_venues,
     references,
@@ -55,9 +55,12 @@ def approx_venue_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     papers = read_table(spark, data_dir, "papers")
     venues = materialize(paper_venues(papers))
     citing = with_end(references(papers), venues, "dst").selectExpr("src AS paper_id", "dst_venue AS venue").distinct()
-    reach = lookup(citing, paper_authors(papers), "paper_id", "left").groupBy("venue").agg(
+    # A paper's authors travel to each venue it cites as one sketch, however many they are.
+    named = identified(papers).selectExpr("paper_id", "explode(authors.id) AS author_id").where("author_id != ''")
+    bylines = named.groupBy("paper_id").agg(F.expr(f"hll_sketch_agg(author_id, {SKETCH_BITS}) AS authors"))
+    reach = lookup(citing, bylines, "paper_id", "left").groupBy("venue").agg(
         F.expr(f"hll_sketch_estimate(hll_sketch_agg(xxhash64(paper_id), {SKETCH_BITS})) AS n_citing_papers"),
-        F.expr(f"hll_sketch_estimate(hll_sketch_agg(author_id, {SKETCH_BITS})) AS n_citing_authors"),
+        F.expr("hll_sketch_estimate(hll_union_agg(authors)) AS n_citing_authors"),
     )
     return venues.groupBy("venue").agg(F.expr("count(1) AS n_papers")).join(reach, "venue", "left").fillna(0)
 
