@@ -14,6 +14,7 @@ from citeweave.plans import exports, files
 from citeweave.session import build_session
 from citeweave.sources.deliveries import read_paper_lines
 from citeweave.sources.files import read_binary_files, read_text_files, watch_text_files
+from citeweave.sources.large_arrays import read_large_arrays
 from citeweave.sources.salvage import salvage_report
 from citeweave.storage.tables import write_tables
 from citeweave.streaming.paper_files import load_files
@@ -21,13 +22,17 @@ from citeweave.streaming.runner import start_updates
 
 logger = logging.getLogger(__name__)
 
-_READERS = {"arrays": read_text_files, "lines": read_paper_lines}
+_READERS = {"arrays": read_text_files, "lines": read_paper_lines, "large": read_large_arrays}
 
 
 def _paper_files(spark: SparkSession, args: Namespace) -> DataFrame:
     return _READERS[args.layout](spark, args.input)
 
 
+def _repair(bodies: DataFrame, output: str) -> None:
+    write_tables(output, outcomes=salvage_report(files.repair_files(bodies, output)))
+
+
 def export(spark: SparkSession, args: Namespace) -> None:
     """Export the graph of paper files, or its components, as a pair of JSON or CSV files."""
     default = exports.MIN_COMPONENT_SIZE if args.mode == exports.Mode.COMPONENTS else 0
@@ -58,8 +63,12 @@ def load(spark: SparkSession, args: Namespace) -> None:
 
 def repair(spark: SparkSession, args: Namespace) -> None:
     """Write the complete records of damaged files as valid paper files, with a table of outcomes."""
-    salvaged = files.repair_files(read_binary_files(spark, args.input), args.output)
-    write_tables(args.output, outcomes=salvage_report(salvaged))
+    _repair(read_binary_files(spark, args.input), args.output)
+
+
+def split(spark: SparkSession, args: Namespace) -> None:
+    """Split JSON arrays of any size, even cut ones, into small valid paper files."""
+    _repair(read_large_arrays(spark, args.input), args.output)
 
 
 def watch(spark: SparkSession, args: Namespace) -> None:
@@ -81,7 +90,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="citeweave", description=__doc__)
     subparsers = parser.add_subparsers(required=True, metavar="command")
     commands = {}
-    for action in (export, positioned, node_link, label, load, repair, watch, run):
+    for action in (export, positioned, node_link, label, load, repair, split, watch, run):
         command = subparsers.add_parser(action.__name__.replace("_", "-"), help=action.__doc__, description=action.__doc__)
         command.set_defaults(action=action)
         if action is run:
@@ -92,7 +101,8 @@ def build_parser() -> argparse.ArgumentParser:
 
     for action in (export, positioned, node_link, label, load):
         commands[action].add_argument(
-            "--layout", choices=_READERS, default="arrays", help="a JSON array in each file, or a record on each line"
+            "--layout", choices=_READERS, default="arrays",
+            help="a JSON array in each file, a record on each line, or arrays too large for one task",
         )
     for action in (export, positioned, node_link, label):
         commands[action].add_argument(

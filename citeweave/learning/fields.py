@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from citeweave.learning import features
 from citeweave.learning.voting import count_votes, elect, learn_votes
-from citeweave.operators.citations import field_mentions, identified, paper_years
+from citeweave.operators.citations import distinct_values, field_mentions, paper_years
 from citeweave.operators.joins import lookup
 from citeweave.storage.scratch import materialize, snapshot
 
@@ -26,12 +26,14 @@ def predict_fields(papers: DataFrame) -> DataFrame:
     listed = F.concat(
         features.clues("word", features.paper_words()), features.author_clues(), features.venue_clues(), features.work_clues()
     )
-    rows = lookup(identified(papers), facts.rows.select("paper_id", "label"), "paper_id")
-    seen = materialize(rows.select("paper_id", "label", F.explode(listed).alias("clue")).distinct())
-    votes = learn_votes(lookup(seen, priors, "label"))
-    elected = elect(count_votes(seen.where("label IS NULL").selectExpr("paper_id AS subject", "clue"), votes))
+    whole, loose = distinct_values(papers, listed)
+    lists = whole.union(loose.selectExpr("paper_id", "array(value)"))
+    examples = lookup(lists, lookup(facts.rows, priors, "label"), "paper_id")
+    votes = learn_votes(examples.selectExpr("explode(values) AS clue", "label", "prior"))
 
     cases = facts.rows.where("label IS NULL").selectExpr("paper_id", "field AS known_field")
+    asked = lookup(lists, cases, "paper_id", "left_semi").selectExpr("paper_id AS subject", "explode(values) AS clue")
+    elected = elect(count_votes(asked, votes))
     predictions = cases.join(elected.selectExpr("subject AS paper_id", "label"), "paper_id", "left")
     return predictions.select("paper_id", "known_field", F.coalesce("label", commonest).alias("predicted_field"))
 

@@ -1,16 +1,17 @@
 """Topics: k-means, by cosine distance, over the IDF-weighted words of each paper."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, StopWordsRemover
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeweave.learning.features import paper_words
-from citeweave.operators.citations import identified, paper_ids
+from citeweave.operators.citations import distinct_values, paper_ids
 from citeweave.storage.scratch import materialize, snapshot
 
 # The model is a dense vector per topic, over this many of the most widespread words.
@@ -27,22 +28,29 @@ class Topics:
     leading_words: dict[int, list[str]]
 
 
+def _word_vectors(texts: DataFrame, terms: Sequence[str], weights: np.ndarray) -> DataFrame:
+    """Stored (paper_id, features) for the rows of (paper_id, values) that have any of the terms."""
+    unknown = StopWordsRemover(inputCol="values", outputCol="unknown", stopWords=terms, caseSensitive=True)
+    usable = unknown.transform(texts).where("size(unknown) < size(values)")
+    counted = CountVectorizerModel.from_vocabulary(terms, "values", "counts").transform(usable)
+    weighted = ElementwiseProduct(scalingVec=Vectors.dense(weights), inputCol="counts", outputCol="features")
+    return materialize(weighted.transform(counted).select("paper_id", "features"))
+
+
 def find_topics(papers: DataFrame, n_topics: int, seed: int = 0) -> Topics:
     """Cluster the papers by title, keywords and abstract. Those without known words are spread evenly."""
     ids = snapshot(paper_ids(papers))
     by_lot = F.expr(f"pmod(xxhash64(paper_id), {n_topics})")
-    used = materialize(identified(papers).select("paper_id", F.explode(paper_words()).alias("word")).distinct())
-    vocabulary = materialize(used.groupBy("word").count().orderBy(F.desc("count"), "word").limit(VOCABULARY_SIZE))
-    texts = used.join(F.broadcast(vocabulary), "word", "left_semi").groupBy("paper_id").agg(F.expr("collect_list(word) AS words"))
-    # The first centres are drawn by position, so the rows are put in a fixed order.
-    texts = snapshot(texts.sortWithinPartitions("paper_id"))
-    if texts.count < 2:
+    whole, loose = distinct_values(papers, paper_words())
+    usage = whole.selectExpr("explode(values) AS value").union(loose.select("value")).groupBy("value").count()
+    vocabulary = snapshot(usage.orderBy(F.desc("count"), "value").limit(VOCABULARY_SIZE))
+    if not vocabulary.count:
         return Topics(ids.rows.withColumn("topic", by_lot), {})
 
-    terms, n_using = zip(*sorted(vocabulary.collect()))
-    rarity = Vectors.dense(np.log((ids.count + 1) / np.array(n_using)))
-    counted = CountVectorizerModel.from_vocabulary(terms, "words", "counts").transform(texts.rows)
-    vectors = ElementwiseProduct(scalingVec=rarity, inputCol="counts", outputCol="features").transform(counted)
+    known = loose.join(F.broadcast(vocabulary.rows), "value", "left_semi")
+    texts = whole.union(known.groupBy("paper_id").agg(F.collect_list("value")))
+    terms, n_using = zip(*sorted(vocabulary.rows.collect()))
+    vectors = _word_vectors(texts, terms, np.log((ids.count + 1) / np.array(n_using)))
     model = KMeans(k=n_topics, distanceMeasure="cosine", maxIter=20, seed=seed).fit(vectors)
 
     placed = ids.rows.join(model.transform(vectors).select("paper_id", "prediction"), "paper_id", "left")

@@ -28,7 +28,7 @@ def learn_votes(examples: DataFrame) -> DataFrame:
 
 def count_votes(cases: DataFrame, votes: DataFrame) -> DataFrame:
     """(subject, label, score) for rows of (subject, clue). Decimals make the sums independent of order."""
-    cast = lookup(cases, votes, "clue")
+    cast = lookup(cases, votes.hint("merge"), "clue")
     return cast.groupBy("subject", "label").agg(F.expr("sum(CAST(strength AS decimal(8, 7))) AS score"))
 
 

@@ -6,13 +6,13 @@ paper and another paper whose id appears, exactly, in any of its reference lists
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citeweave.functions.text import normalized_name
 from citeweave.operators.joins import lookup, with_both_ends
 from citeweave.operators.ranking import number_rows
-from citeweave.storage.scratch import snapshot
+from citeweave.storage.scratch import materialize, snapshot
 
 
 def identified(papers: DataFrame) -> DataFrame:
@@ -59,6 +59,20 @@ def field_mentions(papers: DataFrame) -> DataFrame:
     return mentions.where("field IS NOT NULL AND abs(weight) < double('inf')")
 
 
+def distinct_values(papers: DataFrame, values: Column) -> tuple[DataFrame, DataFrame]:
+    """The distinct values of a list, such as words, over each paper's rows.
+
+    Returns (paper_id, values) for the papers that have one row, and (paper_id, value) for the others.
+    Only the values of those few are shuffled.
+    """
+    rows = identified(papers)
+    repeated = rows.groupBy("paper_id").count().where("count > 1")
+    lists = rows.select("paper_id", F.array_distinct(values).alias("values"))
+    lists = materialize(lookup(lists, repeated, "paper_id", "left"))
+    merged = lists.where("count > 1").selectExpr("paper_id", "explode(values) AS value").distinct()
+    return lists.where("count IS NULL").drop("count"), merged
+
+
 def references(papers: DataFrame) -> DataFrame:
     """(src, dst) for every reference of a paper to another id, known or not, repeats included."""
     return papers.selectExpr("id AS src", "explode(refs) AS dst").where("src != dst")

@@ -117,7 +117,7 @@ def find_components(ids: DataFrame, edges: DataFrame, max_passes: int = 100) ->
         if len(passes) == max_passes:
             raise NotConvergedError(f"components were still merging after {max_passes} passes")
         passes.append(_contract(links, seed=len(passes)))
-        links = passes[-1].rows.where("cluster != home").selectExpr("cluster AS src", "home AS dst")
+        links = passes[-1].rows.where("cluster != home").selectExpr("cluster AS src", "home AS dst").distinct()
 
     # Follow each vertex through the passes, starting with the last and smallest.
     homes = [each.rows.where("cluster = home").select("vid", "home") for each in passes]

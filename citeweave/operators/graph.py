@@ -67,7 +67,9 @@ def reference_edges(papers: DataFrame, vid: IdFunction = vertex_id) -> DataFrame
 def citation_edges(papers: DataFrame, vid: IdFunction = vertex_id) -> DataFrame:
     """An edge for every reference that is exactly the id of some record."""
     known = papers.where("id IS NOT NULL").selectExpr("id AS ref").distinct().withColumn("dst", vid("ref"))
-    return lookup(_references(papers, vid), known, "ref").select("src", "dst", F.lit(CITES).alias("relationship"))
+    # Spark's size estimates ignore `explode`, so without the hint it may broadcast all references.
+    found = lookup(_references(papers, vid), known.hint("merge"), "ref")
+    return found.select("src", "dst", F.lit(CITES).alias("relationship"))
 
 
 def closed_graph(papers: DataFrame, vid: IdFunction = vertex_id) -> Graph:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeweave.operators.adjacency import adjacency, advance
-from citeweave.operators.joins import lookup, with_both_ends
+from citeweave.operators.joins import lookup, with_both_ends, with_end
 from citeweave.storage.scratch import Snapshot, materialize, snapshot
 
 SWEEPS_PER_LEVEL = 5
@@ -64,24 +64,27 @@ def _volumes(level: Snapshot) -> DataFrame:
     return level.rows.where("src = dst").selectExpr("src AS node", "volume")
 
 
-def _move_nodes(level: Snapshot, start: DataFrame, seed: int) -> DataFrame:
-    """Improve an assignment (node, volume, community) of a level's nodes."""
-    with adjacency(level.rows, level.count) as edges:
+def _best_moves(messages: DataFrame, total_weight: int) -> DataFrame:
+    """(node, community, volume, turn) after one sweep, given the communities in and around each node."""
+    is_heard = f"src = dst OR pmod(xxhash64(dst, turn), 100) < {MOVING_PERCENT}"
+    options = messages.where(is_heard).groupBy("dst", "dst_volume", "turn", "community", "mass").agg(
+        F.expr("sum(if(src = dst, 0, weight)) AS weight"), F.expr("any(src = dst) AS is_own")
+    )
+    gain = f"weight - dst_volume * ((mass - if(is_own, dst_volume, 0)) / {total_weight})"
+    chosen = options.groupBy("dst", "dst_volume", "turn").agg(F.expr(f"max(({gain}, is_own, community)) AS best"))
+    return chosen.selectExpr("dst AS node", "best.community", "dst_volume AS volume", "turn + 1 AS turn")
+
+
+def _move_nodes(level: Snapshot, start: DataFrame, number: int) -> DataFrame:
+    """Improve a stored assignment (node, community, volume) of a level's nodes."""
+    with adjacency(with_end(level.rows.drop("volume"), _volumes(level), "dst"), level.count) as edges:
 
         def sweep(nodes: DataFrame) -> DataFrame:
             masses = nodes.groupBy("community").agg(F.expr("sum(volume) AS mass"))
-            offers = edges.follow(lookup(nodes.drop("volume"), masses, "community")).groupBy("dst", "community", "mass").agg(
-                F.expr("sum(if(src = dst, 0, weight)) AS weight"),
-                F.expr("max(volume) AS own_volume"),
-            )
-            options = lookup(offers, nodes.selectExpr("node AS dst", "volume", "lot"), "dst")
-            options = options.where(f"own_volume IS NOT NULL OR pmod(lot, 100) < {MOVING_PERCENT}")
-            gain = f"weight - volume * ((mass - coalesce(own_volume, 0)) / {level.figures['total']})"
-            chosen = options.groupBy("dst", "volume", "lot").agg(F.expr(f"max(struct({gain}, own_volume, community)) AS best"))
-            return chosen.selectExpr("dst AS node", "volume", "best.community", "xxhash64(lot) AS lot")
-
-        state = snapshot(start.selectExpr("node", "volume", "community", f"xxhash64(node, {seed}) AS lot"))
-        for _ in range(SWEEPS_PER_LEVEL):
+            return _best_moves(edges.follow(lookup(nodes, masses, "community")), level.figures["total"])
+
+        state = snapshot(sweep(start.selectExpr("node", "community", "volume", f"{number * SWEEPS_PER_LEVEL} AS turn")))
+        for _ in range(SWEEPS_PER_LEVEL - 1):
             state = advance(state, sweep, 1)
     return state.rows.select("node", "community")
 
@@ -91,7 +94,7 @@ def modularity_hierarchy(links: DataFrame) -> Hierarchy:
     base = level = _store_level(links.selectExpr("src", "dst", "1L AS weight"))
     members, names = _volumes(base).selectExpr("*", "node AS community"), []
     while len(names) < MAX_LEVELS:
-        moved = _move_nodes(level, _volumes(level).selectExpr("*", "node AS community"), seed=len(names))
+        moved = _move_nodes(level, _volumes(level).selectExpr("*", "node AS community"), len(names))
         coarser = _contract(level, moved)
         gain = coarser.figures["modularity"] - level.figures["modularity"]
         if gain > 0 or not names:
@@ -102,7 +105,7 @@ def modularity_hierarchy(links: DataFrame) -> Hierarchy:
         level = coarser
 
     members = materialize(members)
-    refined = _move_nodes(base, members, seed=MAX_LEVELS).toDF("node", names[-1])
+    refined = _move_nodes(base, members, MAX_LEVELS).toDF("node", names[-1])
     return Hierarchy(members.select("node", *names[:-1]).join(refined, "node"), names)
 
 

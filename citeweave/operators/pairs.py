@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from citeweave.operators.joins import lookup
+from citeweave.operators.joins import lookup, with_both_ends
 from citeweave.operators.ranking import top_per_group
 from citeweave.session import shuffle_partitions
 from citeweave.storage.scratch import materialize
@@ -48,8 +48,9 @@ def _with_frequency(members: DataFrame) -> DataFrame:
     return materialize(lookup(members, frequencies, "element"))
 
 
-def _set_sizes(members: DataFrame) -> DataFrame:
-    return members.groupBy("item").agg(F.expr("count(1) AS size"))
+def _signature_bit(element: str) -> str:
+    """An element's bit in a 64-bit outline of a set. Where the bit is clear, the element is absent."""
+    return f"shiftleft(1L, hash({element}) & 63)"
 
 
 def overlapping_pairs(members: DataFrame, min_common: int) -> DataFrame:
@@ -66,22 +67,26 @@ def overlapping_pairs(members: DataFrame, min_common: int) -> DataFrame:
     shared = _with_frequency(members).selectExpr("item", "element", "struct(frequency, element) AS rarity")
     last = top_per_group(shared, ["item"], [F.desc("rarity")], min_common - 1)
     tails = last.groupBy("item").agg(F.expr("sort_array(collect_list(rarity)) AS tail"))
-    items = materialize(tails.join(_set_sizes(members), "item"))
+    outlines = members.groupBy("item").agg(
+        F.expr("count(1) AS size"), F.expr(f"bit_or({_signature_bit('element')}) AS signature")
+    )
+    items = materialize(tails.join(outlines, "item"))
 
     heads = lookup(shared, items, "item").where("rarity < tail[0]").select("element", "item")
     candidates = pairs_within(materialize(heads)).groupBy("a", "b").agg(F.expr("count(1) AS n_in_heads"))
-    for side in "ab":
-        candidates = lookup(candidates, items.toDF(side, f"tail_{side}", f"size_{side}"), side)
+    sides = with_both_ends(candidates.toDF("src", "dst", "n_in_heads"), items).selectExpr(
+        "src AS a", "dst AS b", "src_size AS size_a", "dst_size AS size_b", "n_in_heads",
+        """if(src_tail[0] < dst_tail[0],
+              struct(src_tail.element AS elements, dst AS item, dst_signature AS signature),
+              struct(dst_tail.element AS elements, src AS item, src_signature AS signature)) AS probe""",
+    )
 
     pair = ["a", "b", "size_a", "size_b", "n_in_heads"]
-    probes = candidates.selectExpr(
-        *pair,
-        "if(tail_a[0] < tail_b[0], b, a) AS item",
-        "explode(if(tail_a[0] < tail_b[0], tail_a.element, tail_b.element)) AS element",
-    )
+    possible = f"filter(probe.elements, e -> probe.signature & {_signature_bit('e')} != 0)"
+    hopeful = sides.where(f"n_in_heads + size({possible}) >= {min_common}")
+    probes = hopeful.selectExpr(*pair, "probe.item", "explode(probe.elements) AS element")
     checked = lookup(probes, shared.selectExpr("item", "element", "true AS is_common"), ["item", "element"], "left")
-    promising = checked.where(f"is_common OR n_in_heads >= {min_common}")
-    counted = promising.groupBy(*pair).agg(F.expr("n_in_heads + count(is_common) AS n_common"))
+    counted = checked.groupBy(*pair).agg(F.expr("n_in_heads + count(is_common) AS n_common"))
     return counted.where(f"n_common >= {min_common}").select("a", "b", "n_common", "size_a", "size_b")
 
 
@@ -94,7 +99,8 @@ def similar_pairs(members: DataFrame, min_similarity: float, min_size: int = 1)
     elements left to reach the overlap they need, so frequent elements rarely produce candidates.
     """
     members = members.toDF("item", "element")
-    shared = _with_frequency(lookup(members, _set_sizes(members).where(f"size >= {min_size}"), "item"))
+    sizes = members.groupBy("item").agg(F.expr("count(1) AS size")).where(f"size >= {min_size}")
+    shared = _with_frequency(lookup(members, sizes, "item"))
     # The filters may let a pair too many through, but rounding must never make them drop one.
     bound = f"{min_similarity * (1 - 1e-9)!r}D"
 

@@ -5,12 +5,15 @@ from pyspark.sql import functions as F
 
 from citeweave.functions.aggregates import smallest_row
 from citeweave.operators.citations import paper_ids, references
-from citeweave.operators.joins import lookup
+from citeweave.operators.graph import stack_kinds
+from citeweave.operators.joins import with_both_ends, with_end
+from citeweave.operators.keyed import KeyedTable
 from citeweave.schema import GRAPH_FIELDS
-from citeweave.storage.scratch import materialize
+from citeweave.storage.merged import MergedTable
 from citeweave.storage.tables import TableSet
 
-CHANGE_COLUMNS = ("id", "changed_at", "change_id", "op", "title", "year", "refs")
+PAPERS = KeyedTable("papers", ("id",))
+CITATIONS = KeyedTable("citations", ("src", "dst"))
 
 
 def consolidate(papers: DataFrame) -> DataFrame:
@@ -26,26 +29,30 @@ def consolidate(papers: DataFrame) -> DataFrame:
     )
 
 
-def upsert_papers(tables: TableSet, records: DataFrame) -> None:
-    """Within a transaction, let delivered records replace or join the rows of table `papers`.
+def upsert_papers(tables: TableSet, records: DataFrame) -> DataFrame:
+    """Within a transaction, let delivered records replace or join the stored papers, one row per id.
 
-    That table has one row per id. Table `last_merge` gets (id, action) for each delivered id.
+    Returns (id, action) for each delivered id, the action being `inserted` or `updated`.
     """
-    stored = tables.read("papers")
-    delivered = materialize(consolidate(records))
-    actions = delivered.select("id").join(stored.selectExpr("id", "'updated' AS action"), "id", "left")
-    tables.replace_all(
-        papers=stored.join(delivered, "id", "left_anti").unionByName(delivered),
-        last_merge=actions.fillna({"action": "inserted"}),
-    )
+    stored = PAPERS.read(tables).selectExpr("id", "'updated' AS action")
+    delivered = PAPERS.merge(tables, consolidate(records))
+    return delivered.select("id").join(stored, "id", "left").fillna({"action": "inserted"})
 
 
 def latest_changes(changes: DataFrame) -> DataFrame:
     """The current change of each id: the greatest by (changed_at, change_id), whenever it arrived."""
-    latest = F.expr(f"max_by(struct({', '.join(CHANGE_COLUMNS[1:])}), struct(changed_at, change_id)) AS latest")
+    latest = F.expr("max_by(struct(changed_at, change_id, op, title, year, refs), (changed_at, change_id)) AS latest")
     return changes.where("id IS NOT NULL").groupBy("id").agg(latest).select("id", "latest.*")
 
 
+# Deletions stay in this table, so that an older upsert that arrives later cannot revive a paper.
+LATEST_CHANGES = MergedTable(
+    "latest_changes",
+    "id string, changed_at timestamp_ntz, change_id bigint, op string, title string, year bigint, refs array<string>",
+    latest_changes,
+)
+
+
 def newer_changes(changes: DataFrame, applied: DataFrame) -> DataFrame:
     """The current changes that are newer than all applied ones, each with the one it `replaces`."""
     earlier = latest_changes(applied.join(changes.select("id").distinct(), "id", "left_semi"))
@@ -53,35 +60,28 @@ def newer_changes(changes: DataFrame, applied: DataFrame) -> DataFrame:
     return paired.where("replaces IS NULL OR (changed_at, change_id) > (replaces.changed_at, replaces.change_id)")
 
 
-def _mark_touched(edges: DataFrame, changes: DataFrame) -> DataFrame:
-    """Add `is_touched`: whether either end of an edge is a changed id."""
-    for end in ("src", "dst"):
-        edges = lookup(edges, changes.selectExpr(f"id AS {end}", f"true AS {end}_changed"), end, "left")
-    return edges.selectExpr("src", "dst", "coalesce(src_changed, dst_changed, false) AS is_touched")
+def _touching(edges: DataFrame, changes: DataFrame) -> DataFrame:
+    """The edges that have a changed id at either end."""
+    marked = with_both_ends(edges, changes.selectExpr("id", "true AS changed"), "left")
+    return marked.where("src_changed OR dst_changed").select("src", "dst")
 
 
 def apply_changes(tables: TableSet, changes: DataFrame) -> DataFrame:
-    """Merge a feed into tables `papers` and `citations`; return (src, dst, action) of what changed.
+    """Within a transaction, merge a feed into the stored papers and citations.
 
-    Only citations with a changed paper at one end are worked out again. Table `applied_changes`
-    remembers each id's version, so replays and late, older changes do nothing in later runs.
+    Only citations with a changed paper at one end are worked out again. Each id's version is
+    remembered, so replays and late, older changes do nothing in later runs either. Returns
+    (src, dst, action) for the citations that were `added` or `removed`.
     """
-    changes = changes.select(*CHANGE_COLUMNS)
-    applied = tables.read("applied_changes") if "applied_changes" in tables else changes.where("false")
-    fresh = materialize(newer_changes(changes, applied).drop("replaces"))
-
-    with tables.transaction():
-        tables.append("applied_changes", fresh)
-        upserts = fresh.where("op != 'delete'").select(*GRAPH_FIELDS)
-        unchanged = lookup(tables.read("papers"), fresh.select("id"), "id", "left_anti")
-        papers = tables.replace("papers", unchanged.unionByName(upserts, allowMissingColumns=True))
-
-        before = _mark_touched(tables.read("citations"), fresh)
-        candidates = _mark_touched(references(papers), fresh).where("is_touched")
-        after = lookup(candidates, paper_ids(papers).toDF("dst"), "dst", "left_semi").select("src", "dst")
-        after = materialize(after.distinct())
-        tables.replace("citations", before.where("NOT is_touched").select("src", "dst").union(after))
-
-    signed = before.where("is_touched").selectExpr("src", "dst", "-1 AS sign").union(after.selectExpr("*", "1"))
-    net = signed.groupBy("src", "dst").agg(F.expr("sum(sign) AS sign")).where("sign != 0")
-    return net.selectExpr("src", "dst", "if(sign > 0, 'added', 'removed') AS action")
+    fresh = newer_changes(changes, LATEST_CHANGES.added_rows(tables))
+    fresh = LATEST_CHANGES.add(tables, fresh.drop("replaces"))
+    PAPERS.merge(tables, fresh, is_deleted="op = 'delete'")
+
+    papers = PAPERS.read(tables)
+    before = _touching(CITATIONS.read(tables), fresh)
+    after = with_end(_touching(references(papers), fresh), paper_ids(papers), "dst", "left_semi")
+    sides = stack_kinds(removed=before, added=after).groupBy("src", "dst").agg(
+        F.expr("every(kind = 'removed') AS is_removed"), F.expr("every(kind = 'added') AS is_added")
+    )
+    moved = CITATIONS.merge(tables, sides.where("is_removed OR is_added"), is_deleted="is_removed")
+    return moved.selectExpr("src", "dst", "if(is_deleted, 'removed', 'added') AS action")

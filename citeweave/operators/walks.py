@@ -16,8 +16,9 @@ def pagerank(network: Network, tolerance: float = 0.009, max_steps: int = 500) -
 
     Papers that cite nothing spread their score evenly, which only scales the solution. It is thus
     proportional to the sum over k of (damping x citations)^k applied to a vector of ones, and a step
-    adds the next term, `gain`. Once no gain exceeds the tolerance, all later terms together add less
-    than that share to any node's total.
+    passes on each node's latest `gain`. Once no gain exceeds the tolerance, all that is still to come
+    adds less than that share to any node's total. Tiny gains are held back until they add up, so
+    after the first few steps most edges carry nothing.
     """
     citations = network.links.directed()
     nodes = materialize(out_degrees(network.nodes, citations))
@@ -26,10 +27,12 @@ def pagerank(network: Network, tolerance: float = 0.009, max_steps: int = 500) -
     with adjacency(with_loops(citations, nodes), network.links.count + network.n_papers) as edges:
 
         def step(state: DataFrame) -> DataFrame:
-            sent = edges.follow(state.selectExpr("node", "total", f"{DAMPING}D * gain / greatest(degree, 1) AS share"))
-            received = sent.groupBy("dst").agg(
+            held = f"if(gain < {tolerance / 4}D, gain, 0)"
+            share = f"{DAMPING}D * (gain - {held}) / greatest(degree, 1)"
+            sent = edges.follow(state.selectExpr("node", "total", f"{held} AS held", f"{share} AS share"))
+            received = sent.where("src = dst OR share > 0").groupBy("dst").agg(
                 F.expr("sum(if(src = dst, total, share)) AS total"),
-                F.expr("sum(if(src = dst, 0, share)) AS gain"),
+                F.expr("sum(if(src = dst, held, share)) AS gain"),
                 F.expr("max(degree) AS degree"),
             )
             return received.withColumnRenamed("dst", "node")

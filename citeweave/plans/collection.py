@@ -7,7 +7,7 @@ from citeweave.operators.abstracts import abstracts_from_index
 from citeweave.operators.citations import citations, references
 from citeweave.operators.graph import Graph, check_edge_ends, closed_graph
 from citeweave.operators.joins import with_both_ends
-from citeweave.operators.updates import apply_changes, consolidate, upsert_papers
+from citeweave.operators.updates import CITATIONS, PAPERS, apply_changes, consolidate, upsert_papers
 from citeweave.operators.validation import broken_rules, count_breaches
 from citeweave.schema import ALL_FIELDS, check_paper_schema
 from citeweave.sources.deliveries import read_delivery
@@ -44,25 +44,28 @@ def build_graph_tables(spark: SparkSession, data_dir: str, output: str | None =
 def merge_delivery(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Upsert a delivery by id into the collection in `output`, which starts as the `papers` table."""
     tables = TableSet(spark, output_folder(spark, output, "collection"))
-    if "papers" not in tables:
+    if PAPERS.name not in tables:
         with tables.transaction():
-            tables.replace("papers", consolidate(read_table(spark, data_dir, "papers").select(*ALL_FIELDS)))
+            PAPERS.replace(tables, consolidate(read_table(spark, data_dir, "papers").select(*ALL_FIELDS)))
     delivery = read_delivery(read_table(spark, data_dir, "dump_files"), ALL_FIELDS)
     with tables.transaction():
-        upsert_papers(tables, delivery.records.drop("file_name"))
+        actions = upsert_papers(tables, delivery.records.drop("file_name"))
         tables.replace("quarantine", delivery.rejected)
-    merged = tables.read("papers").join(tables.read("last_merge"), "id", "left")
+    merged = PAPERS.read(tables).join(actions, "id", "left")
     return merged.selectExpr("id", "title", "year", "refs", "coalesce(action, 'kept') AS action")
 
 
 def apply_paper_changes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge revisions and withdrawals into stored tables; list the citations that appeared or vanished."""
     tables = TableSet(spark, output_folder(spark, output, "collection"))
-    if "citations" not in tables:
+    if CITATIONS.name not in tables:
+        papers = read_table(spark, data_dir, "papers")
         with tables.transaction():
-            papers = tables.replace("papers", read_table(spark, data_dir, "papers"))
-            tables.replace("citations", citations(papers))
-    return apply_changes(tables, read_table(spark, data_dir, "paper_changes")).toDF("src_id", "dst_id", "action")
+            PAPERS.replace(tables, papers)
+            CITATIONS.replace(tables, citations(papers))
+    with tables.transaction():
+        moved = apply_changes(tables, read_table(spark, data_dir, "paper_changes"))
+    return moved.toDF("src_id", "dst_id", "action")
 
 
 def repair_and_link_papers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

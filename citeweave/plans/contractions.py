@@ -34,7 +34,7 @@ def year_citation_graph(spark: SparkSession, data_dir: str, output: str | None =
 def venue_citation_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which journals and conferences cite which, with each target's share of a venue's citations."""
     papers = read_table(spark, data_dir, "papers")
-    edges = _citations_between(papers, paper_venues(papers))
+    edges = _citations_between(papers, materialize(paper_venues(papers)))
     totals = edges.groupBy("src").agg(F.expr("sum(n_edges) AS total"))
     return lookup(edges, totals, "src").selectExpr(
         "src AS src_venue", "dst AS dst_venue", "n_edges AS n_citations", "n_edges / total AS share"

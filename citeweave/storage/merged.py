@@ -7,9 +7,6 @@ from pyspark.sql import DataFrame
 
 from citeweave.storage.tables import TableSet
 
-# After this many appends a table is rewritten in combined form, which bounds the rows per key.
-MAX_APPENDS = 16
-
 
 @dataclass(frozen=True)
 class MergedTable:
@@ -37,6 +34,6 @@ class MergedTable:
 
     def add(self, tables: TableSet, rows: DataFrame) -> DataFrame:
         """Within a transaction, add rows with the table's columns. Returns them as written."""
-        if self.combine and len(tables.folders(self.name)) >= MAX_APPENDS:
+        if self.combine and tables.needs_compaction(self.name):
             tables.replace(self.name, self.read(tables))
         return tables.append(self.name, rows)

@@ -15,6 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from citeweave.session import concurrently
 from citeweave.storage.files import FileSystem, unique_path
 
+# A table that takes updates is rewritten after this many appends, which bounds its rows per key.
+MAX_APPENDS = 16
+
 
 class TableSet:
     """The tables under one path. One job at a time may write to them."""
@@ -57,6 +60,10 @@ class TableSet:
         """The folders that hold a table now. Any others under its name are superseded."""
         return [f"{self.path}/{folder}" for folder in self._state["folders"].get(name, [])]
 
+    def needs_compaction(self, name: str) -> bool:
+        """Whether a table has been appended to so often that it should be rewritten."""
+        return len(self.folders(name)) >= MAX_APPENDS
+
     def read(self, name: str) -> DataFrame:
         """The rows of a table."""
         return self.spark.read.schema(self._state["schemas"][name]).parquet(*self.folders(name))

@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeweave.operators.joins import lookup
-from citeweave.operators.updates import newer_changes
+from citeweave.operators.updates import LATEST_CHANGES, newer_changes
 from citeweave.storage.merged import MergedTable
 from citeweave.storage.scratch import materialize
 from citeweave.storage.tables import TableSet
-from citeweave.streaming.latest_papers import LATEST_CHANGES
 
 
 def _net_references(references: DataFrame) -> DataFrame:

@@ -2,17 +2,10 @@
 
 from pyspark.sql import DataFrame
 
-from citeweave.operators.updates import latest_changes
+from citeweave.operators.updates import LATEST_CHANGES, latest_changes
 from citeweave.storage.merged import MergedTable
 from citeweave.storage.tables import TableSet
 
-# Deletions stay in this table, so that an older upsert that arrives later cannot revive a paper.
-LATEST_CHANGES = MergedTable(
-    "latest_changes",
-    "id string, changed_at timestamp_ntz, change_id bigint, op string, title string, year bigint, refs array<string>",
-    latest_changes,
-)
-
 FEED_SCHEMA = (
     "change_id bigint, changed_at timestamp_ntz, received_at timestamp_ntz, op string, "
     "id string, title string, year bigint, refs array<string>"

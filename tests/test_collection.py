@@ -5,6 +5,7 @@ import pytest
 from citeweave.cli import main
 from citeweave.errors import SchemaMismatchError
 from citeweave.operators.citations import citations
+from citeweave.operators.updates import CITATIONS, PAPERS
 from citeweave.plans import collection, components, files
 from citeweave.schema import check_paper_schema
 from citeweave.sources.tables import read_table
@@ -15,15 +16,17 @@ from tests.datasets import change, paper, write_data_dir
 
 
 def contents(spark, folder, *names) -> list:
+    """The rows of plain tables, given by name, and of keyed ones."""
     tables = TableSet(spark, str(folder))
-    return [bag(tables.read(name).selectExpr("to_json(struct(*))")) for name in names]
+    frames = [tables.read(name) if isinstance(name, str) else name.read(tables) for name in names]
+    return [bag(frame.selectExpr("to_json(struct(*))")) for frame in frames]
 
 
 @pytest.mark.parametrize("job, names", [
     (files.load_paper_files, ["papers", "quarantine"]),
     (collection.build_graph_tables, ["vertices", "edges"]),
-    (collection.merge_delivery, ["papers", "quarantine"]),
-    (collection.apply_paper_changes, ["papers", "citations"]),
+    (collection.merge_delivery, [PAPERS, "quarantine"]),
+    (collection.apply_paper_changes, [PAPERS, CITATIONS]),
     (components.update_components, ["labels"]),
 ])
 def test_a_rerun_leaves_the_tables_unchanged(spark, awkward_dir, tmp_path, job, names):
@@ -41,17 +44,17 @@ def test_changes_survive_a_stop_and_ignore_older_ones_in_a_later_run(spark, awkw
     output = str(tmp_path / "tables")
     deletion = feed("first", change(1, "b", hour=5, op="delete"))
     assert collection.apply_paper_changes(spark, deletion, output).collect() == [("a", "b", "removed")]
-    before = contents(spark, output, "papers", "citations")
+    before = contents(spark, output, PAPERS, CITATIONS)
 
     later = feed("second", change(2, "b", ["a"], hour=4), change(3, "c", ["a", "b"]))
     with monkeypatch.context() as patch, pytest.raises(TypeError):
         patch.setattr(FileSystem, "write", None)
         collection.apply_paper_changes(spark, later, output)
-    assert contents(spark, output, "papers", "citations") == before
+    assert contents(spark, output, PAPERS, CITATIONS) == before
 
     assert bag(collection.apply_paper_changes(spark, later, output)) == bag([("a", "c", "added"), ("c", "a", "added")])
     tables = TableSet(spark, output)
-    assert bag(tables.read("citations")) == bag(citations(tables.read("papers")))
+    assert bag(CITATIONS.read(tables)) == bag(citations(PAPERS.read(tables)))
 
 
 def test_validation_sets_offenders_aside(spark, awkward_dir, tmp_path):

@@ -1,6 +1,7 @@
 """Reading, profiling, splitting and repairing files. All damaged texts here are made up for the tests."""
 
 import json
+import random
 from collections import Counter
 from pathlib import Path
 
@@ -14,6 +15,7 @@ from citeweave.schema import ALL_FIELDS
 from citeweave.sinks.paper_files import write_paper_files
 from citeweave.sources.deliveries import paper_records, read_delivery, read_paper_lines
 from citeweave.sources.files import read_text_files
+from citeweave.sources.large_arrays import read_large_arrays
 from citeweave.sources.salvage import salvage_body
 from citeweave.sources.tables import read_table
 from citeweave.storage.tables import TableSet
@@ -173,3 +175,45 @@ def test_split_job_returns_the_collection_unchanged(spark, awkward_dir):
 def test_json_records_read_back_as_their_rows(spark, awkward_dir):
     encoded = stages.json_records(spark, awkward_dir).collect()
     assert bag(json.loads(row.record) for row in encoded) == bag(stages.core_columns(spark, awkward_dir))
+
+
+def tricky_records(n_records: int) -> list[dict]:
+    rng = random.Random(10)
+
+    def text() -> str:
+        return "".join(rng.choices(['"', "\\", "{", "}", "},{", "]", "数", "\n", " "], k=rng.choice([0, 5, 300])))
+
+    return [{"id": f"p{n}", "title": text(), "authors": [{"name": text()}, {}], text(): {}} for n in range(n_records)]
+
+
+@pytest.fixture
+def tiny_chunks(configure):
+    configure({"spark.sql.files.maxPartitionBytes": 3000, "spark.sql.execution.arrow.maxRecordsPerBatch": 40})
+
+
+def test_large_arrays_are_read_in_parts_whatever_their_layout(spark, tmp_path, tiny_chunks):
+    records = tricky_records(60)
+    (tmp_path / "compact.json").write_bytes(json.dumps(records, ensure_ascii=False, separators=(",", ":")).encode())
+    (tmp_path / "indented.json").write_text(f" {json.dumps(records, indent=1)}\n")
+    (tmp_path / "none.json").write_text("[ ]")
+    parts = [json.loads(row.body) for row in read_large_arrays(spark, str(tmp_path)).collect()]
+    assert max(map(len, parts)) < 10
+    assert sorted(json.dumps(record) for part in parts for record in part) == sorted(map(json.dumps, records * 2))
+
+
+def test_splitting_a_cut_array_keeps_exactly_its_complete_records(spark, tmp_path):
+    source, output = tmp_path / "cut", str(tmp_path / "split")
+    source.mkdir()
+    body = '[{"id": "a", "venue": {"raw": "}"}}, {"id": "é\\"", "year": 12}]'.encode()
+    for cut in range(1, len(body) + 1):
+        (source / f"{cut}.json").write_bytes(body[:cut])
+    main(["split", str(source), output])
+    expected = [(record["id"], record.get("year")) for cut in range(len(body) + 1) for record in recover(body[:cut])]
+    assert bag(paper_records(read_text_files(spark, output)).select("id", "year")) == bag(expected)
+
+
+def test_a_large_file_in_which_no_record_ends_is_refused(spark, tmp_path, tiny_chunks, monkeypatch):
+    monkeypatch.setattr("citeweave.sources.large_arrays.MAX_RECORD_BYTES", 5000)
+    (tmp_path / "object.json").write_text(json.dumps({"papers": tricky_records(60)}))
+    with pytest.raises(ValueError, match="no record ends"):
+        read_large_arrays(spark, str(tmp_path))

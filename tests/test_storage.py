@@ -5,7 +5,8 @@ from unittest import mock
 
 import pytest
 
-from citeweave.storage import merged
+from citeweave.operators.keyed import KeyedTable
+from citeweave.storage.merged import MergedTable
 from citeweave.storage.scratch import scratch_scope, shared_folder, snapshot
 from citeweave.storage.tables import TableSet, write_tables
 from tests.comparing import bag
@@ -60,8 +61,8 @@ def test_a_writer_that_was_overtaken_cannot_commit(spark, tmp_path):
 
 
 def test_merged_tables_are_compacted_without_changing(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(merged, "MAX_APPENDS", 2)
-    counts = merged.MergedTable("counts", "id bigint, n bigint", lambda rows: rows.groupBy("id").sum("n").toDF("id", "n"))
+    monkeypatch.setattr("citeweave.storage.tables.MAX_APPENDS", 2)
+    counts = MergedTable("counts", "id bigint, n bigint", lambda rows: rows.groupBy("id").sum("n").toDF("id", "n"))
     tables = TableSet(spark, str(tmp_path))
     assert counts.read(tables).collect() == []
     for size in (1, 2, 3, 3):
@@ -69,3 +70,17 @@ def test_merged_tables_are_compacted_without_changing(spark, tmp_path, monkeypat
             counts.add(tables, spark.range(size).selectExpr("id", "1L AS n"))
     assert bag(counts.read(tables)) == bag([(0, 4), (1, 3), (2, 2)])
     assert len(tables.folders("counts")) <= 2
+
+
+def test_keyed_tables_replace_delete_and_revive_across_compactions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("citeweave.storage.tables.MAX_APPENDS", 3)
+    notes, tables = KeyedTable("notes", ("id",)), TableSet(spark, str(tmp_path))
+    expected = [(None, "no key"), (1, "first"), (1, "second"), (2, "other")]
+    with tables.transaction():
+        notes.replace(tables, spark.createDataFrame(expected, "id bigint, note string"))
+    for key, note in [(1, "revised"), (2, None), (3, "added"), (2, "revived"), (1, None)]:
+        with tables.transaction():
+            notes.merge(tables, spark.createDataFrame([(key, note)], "id bigint, note string"), "note IS NULL")
+        expected = [row for row in expected if row[0] != key] + ([(key, note)] if note else [])
+        assert bag(notes.read(tables)) == bag(expected)
+    assert len(tables.folders("notes")) <= 3

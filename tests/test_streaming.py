@@ -10,7 +10,6 @@ from pyspark.errors import StreamingQueryException
 
 from citeweave.cli import main
 from citeweave.plans import streams
-from citeweave.storage import merged
 from citeweave.storage.files import FileSystem
 from citeweave.storage.tables import TableSet
 from citeweave.streaming.daily_top import LATE_CHANGES
@@ -52,7 +51,7 @@ def scattered(spark, churn, tmp_path_factory) -> str:
     streams.stream_components,
 ])
 def test_stops_just_before_and_just_after_a_commit_change_nothing(spark, churn, scattered, tmp_path, monkeypatch, job):
-    monkeypatch.setattr(merged, "MAX_APPENDS", 2)
+    monkeypatch.setattr("citeweave.storage.tables.MAX_APPENDS", 2)
     write, stops = FileSystem.write, ["after", "before"]
 
     def write_or_stop(files, path, pieces, replace):
