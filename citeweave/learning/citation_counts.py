@@ -66,7 +66,7 @@ def predict_counts(papers: DataFrame) -> DataFrame:
     )
 
 
-def judge_counts(predictions: DataFrame) -> dict:
+def evaluate_counts(predictions: DataFrame) -> dict:
     """The root mean squared error on the papers with a known count, beside that of guessing their mean."""
     return predictions.selectExpr(
         "count(known_log) AS n_held_out",

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from citeweave.functions.text import normalized_name, words
 
-# Models are judged on the papers of every fifth year, and never trained on them.
+# Models are evaluated on the papers of every fifth year, and never trained on them.
 IS_HELD_OUT = "coalesce(year % 5 = 0, false)"
 
 

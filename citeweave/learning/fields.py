@@ -7,7 +7,7 @@ from citeweave.learning import features
 from citeweave.learning.voting import count_votes, elect, learn_votes
 from citeweave.operators.citations import distinct_values, field_mentions, paper_years
 from citeweave.operators.joins import lookup
-from citeweave.storage.scratch import materialize, snapshot
+from citeweave.storage.scratch import snapshot
 
 
 def main_fields(papers: DataFrame) -> DataFrame:
@@ -38,7 +38,7 @@ def predict_fields(papers: DataFrame) -> DataFrame:
     return predictions.select("paper_id", "known_field", F.coalesce("label", commonest).alias("predicted_field"))
 
 
-def judge_fields(predictions: DataFrame) -> dict:
+def evaluate_fields(predictions: DataFrame) -> dict:
     """The accuracy on the papers with a known field, beside that of always naming their commonest."""
     by_field = predictions.where("known_field IS NOT NULL").groupBy("known_field").agg(
         F.expr("count(1) AS n_papers"), F.expr("count_if(predicted_field = known_field) AS n_right")

@@ -93,7 +93,7 @@ def recommend(papers: DataFrame, history: History, k: int) -> DataFrame:
     return top_per_group(best, ["paper_id"], [F.desc("score"), "dst"], k).selectExpr("paper_id", "place", "dst AS suggested_id")
 
 
-def judge_suggestions(papers: DataFrame, history: History, suggestions: DataFrame, k: int) -> dict:
+def evaluate_suggestions(papers: DataFrame, history: History, suggestions: DataFrame, k: int) -> dict:
     """How many suggestions are really cited, beside suggesting the most cited old papers to everyone."""
     actual = lookup(references(papers).toDF("paper_id", "dst"), history.new, "paper_id", "left_semi").distinct()
     suggested = suggestions.selectExpr("paper_id", "suggested_id AS dst", "place")

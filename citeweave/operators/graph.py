@@ -26,10 +26,13 @@ class Graph:
 
     vertices: DataFrame
     edges: DataFrame
+    has_stored_edges: bool = False
 
     def with_stored_edges(self) -> "Graph":
         """The same graph with its edges computed once, for work that reads them repeatedly."""
-        return Graph(self.vertices, materialize(self.edges))
+        if self.has_stored_edges:
+            return self
+        return Graph(self.vertices, materialize(self.edges), has_stored_edges=True)
 
     def elements(self) -> DataFrame:
         """The whole graph as one table, with rows of `kind` vertex and edge."""
@@ -81,7 +84,8 @@ def open_graph(papers: DataFrame, vid: IdFunction = vertex_id) -> Graph:
     """The graph of all references. A cited paper without a record is a vertex of nulls."""
     edges = materialize(reference_edges(papers, vid))
     cited = edges.selectExpr("dst AS vid")
-    return Graph(merge_vertices(paper_vertices(papers, vid).unionByName(cited, allowMissingColumns=True)), edges)
+    records = paper_vertices(papers, vid).unionByName(cited, allowMissingColumns=True)
+    return Graph(merge_vertices(records), edges, has_stored_edges=True)
 
 
 def graph_from_edges(edges: DataFrame, **attributes: Column) -> Graph:
@@ -117,7 +121,7 @@ def vertices_of_degree(edges: DataFrame, min_degree: int) -> DataFrame:
 
 
 def filter_by_degree(graph: Graph, min_degree: int) -> Graph:
-    """Keep the vertices of at least `min_degree`, judged once on the unfiltered graph.
+    """Keep the vertices of at least `min_degree`, measured once on the unfiltered graph.
 
     A kept vertex may therefore be left without edges. A threshold of 0 keeps isolated vertices too.
     """

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from citeweave.operators.citations import paper_ids, references
 from citeweave.operators.components import find_components
 from citeweave.operators.joins import lookup, not_yet_in, with_both_ends
+from citeweave.session import concurrently
 from citeweave.storage.merged import MergedTable
 from citeweave.storage.scratch import materialize
 from citeweave.storage.tables import TableSet
@@ -40,11 +41,15 @@ def grow_components(tables: TableSet, papers: DataFrame) -> None:
     links = materialize(with_both_ends(links, current, "left"))
 
     unresolved = links.where("dst_component_id IS NULL").select("src", "dst").distinct()
-    EARLY_REFERENCES.add(tables, not_yet_in(unresolved, early, ["src", "dst"]))
-
     bridges = links.selectExpr("src_component_id AS src", "dst_component_id AS dst")
-    merged = find_components(current.select("component_id").distinct(), bridges).labels(min_size=2)
-    renamed = merged.where("vid != component_id").selectExpr("vid AS component_id", "component_id AS merged_id")
+    merged, _ = concurrently(
+        tables.spark,
+        lambda: find_components(current.select("component_id").distinct(), bridges),
+        lambda: EARLY_REFERENCES.add(tables, not_yet_in(unresolved, early, ["src", "dst"])),
+    )
+
+    absorbed = merged.labels(min_size=2).where("vid != component_id")
+    renamed = absorbed.selectExpr("vid AS component_id", "component_id AS merged_id")
     # A superseded row holds a label that is no longer in use, so only current rows are renamed.
     rows = stored.selectExpr("*", "false AS is_new").union(unlinked.selectExpr("*", "true"))
     changed = lookup(rows, renamed, "component_id", "left").where("is_new OR merged_id IS NOT NULL")

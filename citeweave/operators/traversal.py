@@ -9,6 +9,9 @@ from citeweave.operators.adjacency import Adjacency
 from citeweave.operators.joins import lookup
 from citeweave.storage.scratch import Snapshot, read_together, snapshot
 
+# In a deep search the levels seen so far are joined into one table once there are this many.
+MAX_SEEN_TABLES = 12
+
 
 def next_level(edges: Adjacency, frontier: DataFrame, seen: DataFrame, **carried: str) -> DataFrame:
     """(origin, node, hops) one step beyond the frontier, leaving out the (origin, node) in `seen`.
@@ -29,12 +32,15 @@ def breadth_first(
     Along symmetric edges a step can only lead back to the last two levels, so only those are read.
     """
     levels = [snapshot(starts.selectExpr("origin", "node", "0L AS hops", *carried))]
+    seen = levels[:]
     while max_hops is None or len(levels) <= max_hops:
-        seen = read_together(levels[-2:] if is_symmetric else levels)
-        level = snapshot(next_level(edges, levels[-1].rows, seen, **carried))
+        level = snapshot(next_level(edges, levels[-1].rows, read_together(seen), **carried))
         if not level.count:
             break
         levels.append(level)
+        seen = levels[-2:] if is_symmetric else [*seen, level]
+        if len(seen) > MAX_SEEN_TABLES:
+            seen = [snapshot(read_together(seen))]
     return levels
 
 

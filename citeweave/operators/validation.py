@@ -33,13 +33,13 @@ def broken_rules(papers: DataFrame) -> DataFrame:
     by_row = doubtful.groupBy("row_key").agg(
         F.expr("any(n_copies IS NULL) AS cites_absent"), F.expr("any(first_year > year) AS cites_later")
     )
-    judged = lookup(rows.join(by_row, "row_key", "left"), known.where("n_copies > 1"), "id", "left")
+    checked = lookup(rows.join(by_row, "row_key", "left"), known.where("n_copies > 1"), "id", "left")
     names = ", ".join(f"if({condition}, '{rule}', NULL)" for rule, condition in RULES.items())
-    return judged.selectExpr("id", f"array_compact(array({names})) AS rules")
+    return checked.selectExpr("id", f"array_compact(array({names})) AS rules")
 
 
-def count_breaches(judged: DataFrame) -> DataFrame:
+def count_breaches(checked: DataFrame) -> DataFrame:
     """(rule, n_rows, n_total) over the rows of `broken_rules`, including rules that none breaks."""
     breaches = [f"count_if(array_contains(rules, '{rule}')) AS {rule}" for rule in RULES]
-    counts = judged.selectExpr("count(1) AS n_total", *breaches)
+    counts = checked.selectExpr("count(1) AS n_total", *breaches)
     return counts.unpivot("n_total", list(RULES), "rule", "n_rows").select("rule", "n_rows", "n_total")

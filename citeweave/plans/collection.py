@@ -10,6 +10,7 @@ from citeweave.operators.joins import with_both_ends
 from citeweave.operators.updates import CITATIONS, PAPERS, apply_changes, consolidate, upsert_papers
 from citeweave.operators.validation import broken_rules, count_breaches
 from citeweave.schema import ALL_FIELDS, check_paper_schema
+from citeweave.session import concurrently
 from citeweave.sources.deliveries import read_delivery
 from citeweave.sources.salvage import salvage_files, salvaged_papers
 from citeweave.sources.tables import read_table
@@ -21,13 +22,13 @@ def validate_papers(spark: SparkSession, data_dir: str, output: str | None = Non
     """Count the rows that break each rule. Rows without an id are quarantined, other offenders listed."""
     papers = read_table(spark, data_dir, "papers")
     check_paper_schema(papers)
-    judged = materialize(broken_rules(papers))
+    checked = materialize(broken_rules(papers))
     write_tables(
         output_folder(spark, output, "validation"),
         quarantine=papers.where("id IS NULL"),
-        offenders=judged.where("id IS NOT NULL AND size(rules) > 0"),
+        offenders=checked.where("id IS NOT NULL AND size(rules) > 0"),
     )
-    return count_breaches(judged)
+    return count_breaches(checked)
 
 
 def build_graph_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -61,8 +62,11 @@ def apply_paper_changes(spark: SparkSession, data_dir: str, output: str | None =
     if CITATIONS.name not in tables:
         papers = read_table(spark, data_dir, "papers")
         with tables.transaction():
-            PAPERS.replace(tables, papers)
-            CITATIONS.replace(tables, citations(papers))
+            concurrently(
+                spark,
+                lambda: PAPERS.replace(tables, papers),
+                lambda: CITATIONS.replace(tables, citations(papers)),
+            )
     with tables.transaction():
         moved = apply_changes(tables, read_table(spark, data_dir, "paper_changes"))
     return moved.toDF("src_id", "dst_id", "action")

@@ -1,10 +1,13 @@
 """The graph jobs: from a delivery of paper files to the files that a viewer draws."""
 
+from collections.abc import Callable
 from enum import StrEnum
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from citeweave.functions.ids import IdFunction, vertex_id
+from citeweave.operators.citations import paper_ids
 from citeweave.operators.components import graph_components, graph_of_components, label_records
 from citeweave.operators.graph import (
     Graph,
@@ -16,11 +19,12 @@ from citeweave.operators.graph import (
     stack_kinds,
 )
 from citeweave.operators.joins import with_end
-from citeweave.schema import ANALYST_FIELDS, GRAPH_FIELDS
+from citeweave.schema import ANALYST_FIELDS
+from citeweave.session import concurrently
 from citeweave.sinks import viewers
 from citeweave.sinks.documents import write_json_array
 from citeweave.sinks.reports import write_report
-from citeweave.sources.deliveries import Delivery, read_delivery
+from citeweave.sources.deliveries import paper_records, read_delivery
 from citeweave.sources.tables import read_table
 from citeweave.storage.scratch import materialize, output_folder, snapshot
 
@@ -42,50 +46,77 @@ class Format(StrEnum):
     CSV = "csv"
 
 
-def _report(prefix: str, delivery: Delivery, **figures) -> None:
-    """Write `_rejected.json`, which names the invalid files, and the figures as `_report.json`."""
-    write_json_array(f"{prefix}_rejected.json", delivery.rejected.select("file_name"))
-    counts = {"n_records": delivery.n_records, "n_rejected_files": delivery.n_rejected}
-    write_report(delivery.records.sparkSession, f"{prefix}_report.json", **counts, **figures)
-
-
-def _export_whole(delivery: Delivery, prefix: str, file_format: Format, min_degree: int, vid: IdFunction) -> DataFrame:
-    kept = filter_by_degree(closed_graph(delivery.records, vid), min_degree)
-    vertices, edges = snapshot(kept.vertices), snapshot(kept.edges)
-    if file_format is Format.JSON:
-        nodes = viewers.titled_vertices(vertices.rows).selectExpr("vid AS id", "title AS label")
-        vertex_file, edge_file = viewers.write_json_pair(prefix, nodes, viewers.edge_ends(edges.rows))
-        written = stack_kinds(
-            vertex=vertex_file.read_json_records("id bigint, label string"),
-            edge=edge_file.read_json_records("source bigint, target bigint"),
-        )
-    else:
-        labels = viewers.vertex_labels(vertices.rows).select("label")
-        vertex_file, edge_file = viewers.write_csv_pair(prefix, labels, viewers.edge_labels(Graph(vertices.rows, edges.rows)))
-        written = stack_kinds(
-            metadata=vertex_file.read_csv_records("id string, color string, size bigint"),
-            edge=edge_file.read_csv_records("source string, target string"),
-        )
-    _report(prefix, delivery, n_vertices=vertices.count, n_edges=edges.count)
-    return written
+class _Outcome(NamedTuple):
+    """What a job returns, and the figures that it adds to its report."""
 
+    rows: DataFrame
+    figures: dict
 
-def _export_components(delivery: Delivery, prefix: str, file_format: Format, min_size: int, vid: IdFunction) -> DataFrame:
-    components = graph_components(closed_graph(delivery.records, vid))
-    overview = graph_of_components(components, min_size)
-    ids, edges = overview.vertices.selectExpr("vid AS id"), viewers.edge_ends(overview.edges)
-    if file_format is Format.JSON:
-        vertex_file, _ = viewers.write_json_pair(prefix, ids, edges)
-    else:
-        vertex_file, _ = viewers.write_csv_pair(f"{prefix}_cc", ids, edges)
 
-    papers = paper_vertices(delivery.records, vid).select("vid", "paper_id").distinct()
-    members = label_records(papers, components, min_size).selectExpr("paper_id", "component_id", "size AS n_vertices")
-    members = materialize(members)
-    viewers.write_member_lists(f"{prefix}_components.json", members.select("component_id", "paper_id"), "componentId")
-    largest = [row.asDict() for row in components.largest(N_REPORTED).collect()]
-    _report(prefix, delivery, largest_components=largest, n_components_kept=vertex_file.counts[0])
-    return members
+def _run(files: DataFrame, prefix: str, job: Callable[[DataFrame], _Outcome]) -> DataFrame:
+    """Parse a delivery and run a job on its records.
+
+    Beside the job's own files, `_rejected.json` names the invalid input files and `_report.json` holds
+    the figures.
+    """
+    spark, delivery = files.sparkSession, read_delivery(files)
+    outcome, _ = concurrently(
+        spark,
+        lambda: job(delivery.records),
+        lambda: write_json_array(f"{prefix}_rejected.json", delivery.rejected.select("file_name")),
+    )
+    counts = {"n_records": delivery.n_records, "n_rejected_files": delivery.n_rejected}
+    write_report(spark, f"{prefix}_report.json", **counts, **outcome.figures)
+    return outcome.rows
+
+
+def _write_whole_json(graph: Graph, prefix: str, min_degree: int) -> _Outcome:
+    """Untitled vertices are left out of the file, but their edges stay."""
+    kept = filter_by_degree(graph, min_degree)
+    vertices = snapshot(kept.vertices)
+    nodes = viewers.titled_vertices(vertices.rows).selectExpr("vid AS id", "title AS label")
+    vertex_file, edge_file = viewers.write_json_pair(prefix, nodes, viewers.edge_ends(kept.edges))
+    written = stack_kinds(
+        vertex=vertex_file.read_json_records("id bigint, label string"),
+        edge=edge_file.read_json_records("source bigint, target bigint"),
+    )
+    return _Outcome(written, {"n_vertices": vertices.count, "n_edges": edge_file.counts[0]})
+
+
+def _write_whole_csv(graph: Graph, prefix: str, min_degree: int) -> _Outcome:
+    """Titles are the keys here, so untitled vertices are left out together with their edges."""
+    graph = graph.with_stored_edges()
+    labels = materialize(viewers.vertex_labels(filter_by_degree(graph, min_degree).vertices))
+    ids, edges = labels.selectExpr("label AS id"), viewers.edge_labels(graph.edges, labels)
+    vertex_file, edge_file = viewers.write_csv_pair(prefix, ids, edges)
+    figures = {"n_vertices": vertex_file.counts[0], "n_edges": edge_file.counts[0]}
+    return _Outcome(stack_kinds(metadata=viewers.styled(ids), edge=edges), figures)
+
+
+def _write_components(records: DataFrame, prefix: str, file_format: Format, min_size: int, vid: IdFunction) -> _Outcome:
+    components = graph_components(closed_graph(records, vid))
+
+    def write_overview() -> int:
+        overview = graph_of_components(components, min_size)
+        ids, edges = overview.vertices.selectExpr("vid AS id"), viewers.edge_ends(overview.edges)
+        if file_format is Format.JSON:
+            vertex_file, _ = viewers.write_json_pair(prefix, ids, edges)
+        else:
+            vertex_file, _ = viewers.write_csv_pair(f"{prefix}_cc", ids, edges)
+        return vertex_file.counts[0]
+
+    def write_members() -> DataFrame:
+        papers = paper_ids(records).withColumn("vid", vid("paper_id"))
+        labelled = label_records(papers, components, min_size)
+        members = materialize(labelled.selectExpr("paper_id", "component_id", "size AS n_vertices"))
+        lists = members.select("component_id", "paper_id")
+        viewers.write_member_lists(f"{prefix}_components.json", lists, "componentId")
+        return members
+
+    n_kept, members, largest = concurrently(
+        records.sparkSession, write_overview, write_members, lambda: components.largest(N_REPORTED).collect()
+    )
+    return _Outcome(members, {"largest_components": [row.asDict() for row in largest], "n_components_kept": n_kept})
 
 
 def export_graph(
@@ -97,9 +128,15 @@ def export_graph(
     Mode `components` keeps the components of `threshold` or more vertices, also writes their member
     lists, and returns (paper_id, component_id, n_vertices) for each member.
     """
-    export = _export_whole if Mode(mode) is Mode.WHOLE else _export_components
-    file_format = Format(file_format)
-    return export(read_delivery(files), prefix, file_format, threshold, vid)
+    mode, file_format = Mode(mode), Format(file_format)
+
+    def job(records: DataFrame) -> _Outcome:
+        if mode is Mode.COMPONENTS:
+            return _write_components(records, prefix, file_format, threshold, vid)
+        write = _write_whole_json if file_format is Format.JSON else _write_whole_csv
+        return write(closed_graph(records, vid), prefix, threshold)
+
+    return _run(files, prefix, job)
 
 
 def export_positioned(files: DataFrame, prefix: str, vid: IdFunction = vertex_id) -> DataFrame:
@@ -107,26 +144,43 @@ def export_positioned(files: DataFrame, prefix: str, vid: IdFunction = vertex_id
 
     A reference becomes an edge if its vertex id is that of some node.
     """
-    delivery = read_delivery(files)
-    nodes = paper_vertices(delivery.records, vid)
-    edges = with_end(reference_edges(delivery.records, vid), nodes.select("vid").distinct(), "dst", "left_semi")
-    document = viewers.write_positioned_document(f"{prefix}.json", Graph(nodes, edges).with_stored_edges())
-    _report(prefix, delivery, n_nodes=document.counts[0], n_edges=document.counts[1])
-    schema = "id string, label string, x double, y double, size bigint, source bigint, target bigint"
-    return document.read_json_records(schema).selectExpr(
-        "if(source IS NULL, 'node', 'edge') AS kind", "bigint(if(source IS NULL, id, NULL)) AS node_id",
-        "label", "x", "y", "size", "if(source IS NULL, NULL, id) AS edge_id", "source", "target",
-    )
+
+    def job(records: DataFrame) -> _Outcome:
+        nodes = paper_vertices(records, vid)
+        edges = with_end(reference_edges(records, vid), nodes.select("vid").distinct(), "dst", "left_semi")
+        document = viewers.write_positioned_document(f"{prefix}.json", Graph(nodes, edges).with_stored_edges())
+        schema = "id string, label string, x double, y double, size bigint, source bigint, target bigint"
+        elements = document.read_json_records(schema).selectExpr(
+            "if(source IS NULL, 'node', 'edge') AS kind",
+            "bigint(if(source IS NULL, id, NULL)) AS node_id",
+            "label",
+            "x",
+            "y",
+            "size",
+            "if(source IS NULL, NULL, id) AS edge_id",
+            "source",
+            "target",
+        )
+        return _Outcome(elements, {"n_nodes": document.counts[0], "n_edges": document.counts[1]})
+
+    return _run(files, prefix, job)
 
 
 def export_node_link(files: DataFrame, prefix: str, vid: IdFunction = vertex_id) -> DataFrame:
     """Write the unfiltered graph as the node-link document `<prefix>.json`; return its elements."""
-    delivery = read_delivery(files)
-    document = viewers.write_node_link_document(f"{prefix}.json", closed_graph(delivery.records, vid))
-    _report(prefix, delivery, n_nodes=document.counts[0], n_links=document.counts[1])
-    schema = "id bigint, paperId string, title string, year bigint, source bigint, target bigint, relationship string"
-    elements = document.read_json_records(schema).withColumnRenamed("paperId", "paper_id")
-    return elements.selectExpr("if(source IS NULL, 'node', 'link') AS kind", "*")
+
+    def job(records: DataFrame) -> _Outcome:
+        document = viewers.write_node_link_document(f"{prefix}.json", closed_graph(records, vid))
+        node_schema = "id bigint, paperId string, title string, year bigint"
+        link_schema = "source bigint, target bigint, relationship string"
+        elements = (
+            document.read_json_records(f"{node_schema}, {link_schema}")
+            .withColumnRenamed("paperId", "paper_id")
+            .selectExpr("if(source IS NULL, 'node', 'link') AS kind", "*")
+        )
+        return _Outcome(elements, {"n_nodes": document.counts[0], "n_links": document.counts[1]})
+
+    return _run(files, prefix, job)
 
 
 def label_open_graph(files: DataFrame, prefix: str, vid: IdFunction = vertex_id) -> DataFrame:
@@ -134,18 +188,20 @@ def label_open_graph(files: DataFrame, prefix: str, vid: IdFunction = vertex_id)
 
     The report shows the schema, one record and ten labelled records, for a first look at a delivery.
     """
-    delivery = read_delivery(files, ANALYST_FIELDS)
-    records = delivery.records.select(*GRAPH_FIELDS)
-    labelled = label_records(paper_vertices(records, vid), graph_components(open_graph(records, vid)))
-    labelled = materialize(labelled.select("component_id", "paper_id", "title", "year"))
-    _report(
-        prefix,
-        delivery,
-        schema=dict(delivery.records.dtypes),
-        sample_records=[row.asDict(recursive=True) for row in delivery.records.take(1)],
-        labelled_records=[row.asDict() for row in labelled.take(N_REPORTED)],
-    )
-    return labelled
+
+    def job(records: DataFrame) -> _Outcome:
+        components = graph_components(open_graph(records, vid))
+        labelled = label_records(paper_vertices(records, vid), components)
+        labelled = materialize(labelled.select("component_id", "paper_id", "title", "year"))
+        wide_records = paper_records(files, ANALYST_FIELDS)
+        figures = {
+            "schema": dict(wide_records.dtypes),
+            "sample_records": [row.asDict(recursive=True) for row in wide_records.take(1)],
+            "labelled_records": [row.asDict() for row in labelled.take(N_REPORTED)],
+        }
+        return _Outcome(labelled, figures)
+
+    return _run(files, prefix, job)
 
 
 def _files_and_prefix(spark: SparkSession, data_dir: str, output: str | None) -> tuple[DataFrame, str]:

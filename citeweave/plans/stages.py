@@ -193,7 +193,8 @@ def sanitize_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def edge_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edges with cleaned titles for ends, as a delimited export holds them."""
-    return viewers.edge_labels(_graph(spark, data_dir))
+    whole = _graph(spark, data_dir)
+    return viewers.edge_labels(whole.edges, viewers.vertex_labels(whole.vertices))
 
 
 def number_edges(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,11 +9,13 @@ target is replaced in one step, after all the work has succeeded.
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeweave.functions.codecs import DELIMITER, delimited_record, json_record
+from citeweave.session import concurrently
 from citeweave.storage.files import FileSlice, OwnFolder
 from citeweave.storage.scratch import measured
 
@@ -42,7 +44,7 @@ class Document:
 
     spark: SparkSession
     location: str
-    counts: list[int]
+    counts: Sequence[int]
 
     def read_json_records(self, schema: str) -> DataFrame:
         """The records of all the document's arrays. Each has its own line, so the scan splits."""
@@ -50,31 +52,28 @@ class Document:
         records = lines.selectExpr("trim(LEADING ',' FROM value) AS text").where("text LIKE '{%}'")
         return records.select(F.from_json("text", schema).alias("record")).select("record.*")
 
-    def read_csv_records(self, schema: str) -> DataFrame:
-        """The rows of a delimited document, with empty, padded and multi-line values unchanged."""
-        is_whole = self.location.endswith(".csv")
-        return self.spark.read.csv(
-            self.location, schema, sep=DELIMITER, header=is_whole, multiLine=True, lineSep="\n", escape='"',
-            nullValue="\0", recursiveFileLookup=True, pathGlobFilter="*" if is_whole else "part-*",
-        )
+
+def _write_lines(section: Section, parts: OwnFolder, folder: str) -> tuple[int, list[FileSlice]]:
+    """Have the executors write a section's lines. Returns their number and the files that hold them."""
+    lines, observation = measured(section.lines)
+    lines.write.text(folder, compression="none")
+    files = [file for file in parts.list_files(folder) if file.size]
+    if files:
+        files[0] = files[0]._replace(start=len(section.separator))
+    return observation.get["count"], files
 
 
 def write_document(path: str, sections: Sequence[Section], closing: str = "") -> Document:
     """Write the sections in order, then `closing`, replacing an earlier document at `path`."""
     spark = sections[0].lines.sparkSession
     parts = OwnFolder(spark, f"{path}.parts")
-    texts = {f"{parts.path}/{len(sections):02d}-a": closing}
-    files: dict[str, FileSlice] = {}
-    counts = []
-    for number, section in enumerate(sections):
-        texts[f"{parts.path}/{number:02d}-a"] = section.opening
-        folder = f"{parts.path}/{number:02d}-b"
-        lines, observation = measured(section.lines)
-        lines.write.text(folder, compression="none")
-        counts.append(observation.get["count"])
-        filled = [file for file in parts.list_files(folder) if file.size]
-        files |= {file.path: file for file in filled}
-        files |= {file.path: file._replace(start=len(section.separator)) for file in filled[:1]}
+    starts = [f"{parts.path}/{number:02d}" for number in range(len(sections))]
+    writes = [partial(_write_lines, section, parts, f"{start}-rows") for section, start in zip(sections, starts)]
+    counts, file_lists = zip(*concurrently(spark, *writes))
+
+    texts = {f"{start}-opening": section.opening for section, start in zip(sections, starts)}
+    texts[f"{parts.path}/closing"] = closing
+    files = {file.path: file for files in file_lists for file in files}
 
     limit = int(spark.conf.get(SINGLE_FILE_SETTING, str(DEFAULT_SINGLE_FILE_BYTES)))
     if sum(file.size for file in files.values()) <= limit:
@@ -82,7 +81,8 @@ def write_document(path: str, sections: Sequence[Section], closing: str = "") ->
         parts.remove()
         return Document(spark, path, counts)
 
-    for piece_path, piece in (texts | {file.path: file for file in files.values() if file.start}).items():
+    first_files = {file.path: file for file in files.values() if file.start}
+    for piece_path, piece in (texts | first_files).items():
         parts.write(piece_path, [piece])
     parts.write(path, [json.dumps({"parts": parts.path.rpartition("/")[2]}), "\n"])
     return Document(spark, parts.path, counts)

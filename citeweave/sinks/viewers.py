@@ -35,10 +35,9 @@ def vertex_labels(vertices: DataFrame) -> DataFrame:
     return titled_vertices(vertices).select("vid", title_label("title").alias("label"))
 
 
-def edge_labels(graph: Graph) -> DataFrame:
-    """(source, target) as cleaned titles, for the edges whose ends both have a title."""
-    labelled = with_both_ends(graph.edges, vertex_labels(graph.vertices))
-    return labelled.selectExpr("src_label AS source", "dst_label AS target")
+def edge_labels(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    """(source, target) as labels, for the edges whose ends are both among the `vertex_labels`."""
+    return with_both_ends(edges, labels).selectExpr("src_label AS source", "dst_label AS target")
 
 
 def numbered_edges(edges: DataFrame) -> DataFrame:

@@ -63,7 +63,13 @@ class FileSystem:
                     self._copy(piece, target)
         finally:
             target.close()
-        self._rename(draft, self._path(path), replace)
+        if not self.exists(path):
+            if not self._files.rename(draft, self._path(path)):
+                raise OSError(f"could not create {path}")
+        elif replace:
+            self._rename_over(draft, self._path(path))
+        else:
+            raise FileExistsError(f"{path} already exists")
 
     def _copy(self, piece: FileSlice, target) -> None:
         source = self._files.open(self._path(piece.path))
@@ -73,10 +79,10 @@ class FileSystem:
         finally:
             source.close()
 
-    def _rename(self, source, target, replace: bool) -> None:
+    def _rename_over(self, source, target) -> None:
         option = self._hadoop_class("fs.Options$Rename")
         options = self._context._gateway.new_array(option, 1)
-        options[0] = option.OVERWRITE if replace else option.NONE
+        options[0] = option.OVERWRITE
         context = self._hadoop_class("fs.FileContext").getFileContext(self._files.getUri(), self._settings)
         context.rename(self._files.makeQualified(source), self._files.makeQualified(target), options)
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from citeweave.operators.updates import LATEST_CHANGES, latest_changes
+from citeweave.session import concurrently
 from citeweave.storage.merged import MergedTable
 from citeweave.storage.tables import TableSet
 
@@ -16,8 +17,11 @@ QUARANTINE = MergedTable("quarantine", FEED_SCHEMA, lambda changes: changes.dist
 
 def merge_changes(tables: TableSet, changes: DataFrame) -> None:
     """Merge a batch of upserts and deletes, setting aside the changes that name no paper."""
-    LATEST_CHANGES.add(tables, latest_changes(changes))
-    QUARANTINE.add(tables, changes.where("id IS NULL"))
+    concurrently(
+        tables.spark,
+        lambda: LATEST_CHANGES.add(tables, latest_changes(changes)),
+        lambda: QUARANTINE.add(tables, changes.where("id IS NULL")),
+    )
 
 
 def live_papers(tables: TableSet) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeweave.schema import ALL_FIELDS
+from citeweave.session import concurrently
 from citeweave.sources.deliveries import accepted_records, parse_paper_files, rejected_files
 from citeweave.storage.merged import MergedTable
 from citeweave.storage.scratch import materialize
@@ -15,11 +16,15 @@ LEDGER = MergedTable("ledger", "file_name string, status string, n_records bigin
 def load_files(tables: TableSet, files: DataFrame) -> None:
     """Append a batch of (file_name, body) to tables `papers`, `quarantine` and `ledger`."""
     parsed = materialize(parse_paper_files(files, ALL_FIELDS))
-    tables.append("papers", accepted_records(parsed))
-    tables.append("quarantine", rejected_files(parsed))
-    LEDGER.add(tables, parsed.groupBy("file_name").agg(
+    entries = parsed.groupBy("file_name").agg(
         F.expr("if(count(rejected_body) = 0, 'loaded', 'rejected') AS status"),
         F.expr("count(ordinal) AS n_records"),
         F.expr("count(ordinal) - count(id) AS n_null_ids"),
         F.expr("coalesce(sum(array_size(refs)), 0) AS n_references"),
-    ))
+    )
+    concurrently(
+        tables.spark,
+        lambda: tables.append("papers", accepted_records(parsed)),
+        lambda: tables.append("quarantine", rejected_files(parsed)),
+        lambda: LEDGER.add(tables, entries),
+    )

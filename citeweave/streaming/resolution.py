@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeweave.operators.joins import lookup, not_yet_in
+from citeweave.session import concurrently
 from citeweave.storage.merged import MergedTable
 from citeweave.storage.scratch import materialize
 from citeweave.storage.tables import TableSet
@@ -29,9 +30,13 @@ def resolve_references(stored_ids: DataFrame, tables: TableSet, changes: DataFra
     """Record a batch, and write the edges it completes. `stored_ids` are the papers known all along."""
     upserts = changes.where("id IS NOT NULL AND op != 'delete'")
     waiting = MENTIONS.added_rows(tables)
-    arrived = ARRIVALS.add(tables, _first_arrivals(upserts.selectExpr("id AS dst_id", "received_at AS arrived_at")))
+    arrivals = upserts.selectExpr("id AS dst_id", "received_at AS arrived_at")
     pairs = upserts.selectExpr("id AS src_id", "explode(refs) AS dst_id", "received_at AS mentioned_at")
-    mentioned = MENTIONS.add(tables, _first_mentions(pairs.where("src_id != dst_id")))
+    arrived, mentioned = concurrently(
+        tables.spark,
+        lambda: ARRIVALS.add(tables, _first_arrivals(arrivals)),
+        lambda: MENTIONS.add(tables, _first_mentions(pairs.where("src_id != dst_id"))),
+    )
 
     woken = lookup(waiting, arrived, "dst_id", "left_semi")
     candidates = materialize(mentioned.unionByName(woken).select("src_id", "dst_id").distinct())
@@ -52,5 +57,5 @@ def reference_states(tables: TableSet) -> DataFrame:
         "dst_id",
         "coalesce(status, 'waiting') AS status",
         """CASE status WHEN 'stored' THEN 0
-           WHEN 'arrived' THEN greatest(timestampdiff(SECOND, mentioned_at, arrived_at), 0) END AS wait_seconds""",
+           WHEN 'arrived' THEN greatest(bigint(arrived_at - mentioned_at), 0) END AS wait_seconds""",
     )

@@ -27,7 +27,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    """A collection of a few thousand papers: enough to judge estimates and models."""
+    """A collection of a few thousand papers: enough to evaluate estimates and models."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -143,20 +143,28 @@ def test_a_failed_write_leaves_the_earlier_file(spark, tmp_path):
     assert load(tmp_path / "ids.json") == [{"id": 0}]
 
 
-@pytest.mark.parametrize("limit", [10, 10_000])
-def test_awkward_labels_read_back_unchanged(spark, tmp_path, configure, limit):
-    configure({SINGLE_FILE_SETTING: limit})
-    rows = [(source, target) for source in LABELS for target in LABELS]
-    document = write_csv(f"{tmp_path}/edges.csv", spark.createDataFrame(rows, "source string, target string"))
-    assert bag(document.read_csv_records("source string, target string")) == bag(rows)
+def joined_parts(target: Path) -> bytes:
+    folder = target.parent / load(target)["parts"]
+    return b"".join(path.read_bytes() for path in sorted(folder.rglob("[!._]*")) if path.is_file())
+
+
+@pytest.mark.parametrize("is_oversized", [False, True])
+def test_awkward_labels_read_back_unchanged(spark, tmp_path, configure, is_oversized):
+    configure({SINGLE_FILE_SETTING: 10 if is_oversized else 10_000})
+    rows, path = [(source, target) for source in LABELS for target in LABELS], tmp_path / "edges.csv"
+    write_csv(str(path), spark.createDataFrame(rows, "source string, target string"))
+    if is_oversized:
+        (tmp_path / "joined.csv").write_bytes(joined_parts(path))
+        path = tmp_path / "joined.csv"
+    assert bag(load_csv(path)) == bag([("source", "target"), *rows])
+    options = {"sep": ";", "header": True, "multiLine": True, "lineSep": "\n", "escape": '"', "nullValue": "\0"}
+    assert bag(spark.read.csv(str(path), **options)) == bag(rows)
 
 
 def test_an_oversized_document_stays_in_parts_that_join_to_valid_json(spark, tmp_path, configure):
     configure({SINGLE_FILE_SETTING: 100})
     document = write_json_object(f"{tmp_path}/graph.json", nodes=spark.range(0, 50, 1, 4), edges=spark.range(50, 60, 1, 2))
-    folder = tmp_path / load(tmp_path / "graph.json")["parts"]
-    parts = sorted(path for path in folder.rglob("[!._]*") if path.is_file())
-    joined = json.loads(b"".join(part.read_bytes() for part in parts))
+    joined = json.loads(joined_parts(tmp_path / "graph.json"))
     assert joined == {"nodes": [{"id": n} for n in range(50)], "edges": [{"id": n} for n in range(50, 60)]}
     assert bag(document.read_json_records("id bigint")) == bag(spark.range(60))
 

@@ -55,7 +55,7 @@ def test_the_latest_commit_is_found_in_a_history_of_any_length(spark, tmp_path):
 def test_a_writer_that_was_overtaken_cannot_commit(spark, tmp_path):
     overtaken = TableSet(spark, str(tmp_path))
     write_tables(str(tmp_path), numbers=spark.range(3))
-    with pytest.raises(Exception, match="already exists"), overtaken.transaction():
+    with pytest.raises(FileExistsError), overtaken.transaction():
         overtaken.replace("numbers", spark.range(1))
     assert overtaken.read("numbers").count() == 3
 
