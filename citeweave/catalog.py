@@ -12,7 +12,10 @@ from citeweave import plans
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the job modules whose first parameters are (spark, data_dir)."""
-    modules = [importlib.import_module(f"{plans.__name__}.{module.name}") for module in pkgutil.iter_modules(plans.__path__)]
+    modules = [
+        importlib.import_module(f"{plans.__name__}.{module.name}")
+        for module in pkgutil.iter_modules(plans.__path__)
+    ]
     return {
         name: function
         for module in modules

@@ -37,7 +37,9 @@ def export(spark: SparkSession, args: Namespace) -> None:
     """Export the graph of paper files, or its components, as a pair of JSON or CSV files."""
     default = exports.MIN_COMPONENT_SIZE if args.mode == exports.Mode.COMPONENTS else 0
     threshold = default if args.threshold is None else args.threshold
-    exports.export_graph(_paper_files(spark, args), args.output, args.mode, args.format, threshold, args.vid)
+    exports.export_graph(
+        _paper_files(spark, args), args.output, args.mode, args.format, threshold, args.vid
+    )
 
 
 def positioned(spark: SparkSession, args: Namespace) -> None:
@@ -52,7 +54,9 @@ def node_link(spark: SparkSession, args: Namespace) -> None:
 
 def label(spark: SparkSession, args: Namespace) -> None:
     """Label the records of paper files with their components, linking through absent papers too."""
-    labels = exports.label_open_graph(_paper_files(spark, args), f"{args.output}/delivery", args.vid)
+    labels = exports.label_open_graph(
+        _paper_files(spark, args), f"{args.output}/delivery", args.vid
+    )
     write_tables(args.output, labels=labels)
 
 
@@ -91,31 +95,53 @@ def build_parser() -> argparse.ArgumentParser:
     subparsers = parser.add_subparsers(required=True, metavar="command")
     commands = {}
     for action in (export, positioned, node_link, label, load, repair, split, watch, run):
-        command = subparsers.add_parser(action.__name__.replace("_", "-"), help=action.__doc__, description=action.__doc__)
+        command = subparsers.add_parser(
+            action.__name__.replace("_", "-"), help=action.__doc__, description=action.__doc__
+        )
         command.set_defaults(action=action)
         if action is run:
-            command.add_argument("job", choices=sorted(jobs()), metavar="job", help="one of: %(choices)s")
-        command.add_argument("input", help="a data folder" if action is run else "a file, a folder or a glob")
-        command.add_argument("output", help="a folder, or for exports the start of each file's path")
+            command.add_argument(
+                "job", choices=sorted(jobs()), metavar="job", help="one of: %(choices)s"
+            )
+        command.add_argument(
+            "input", help="a data folder" if action is run else "a file, a folder or a glob"
+        )
+        command.add_argument(
+            "output", help="a folder, or for exports the start of each file's path"
+        )
         commands[action] = command
 
     for action in (export, positioned, node_link, label, load):
         commands[action].add_argument(
-            "--layout", choices=_READERS, default="arrays",
+            "--layout",
+            choices=_READERS,
+            default="arrays",
             help="a JSON array in each file, a record on each line, or arrays too large for one task",
         )
     for action in (export, positioned, node_link, label):
         commands[action].add_argument(
-            "--wide-ids", dest="vid", action="store_const", const=wide_vertex_id, default=vertex_id,
+            "--wide-ids",
+            dest="vid",
+            action="store_const",
+            const=wide_vertex_id,
+            default=vertex_id,
             help="use 64-bit vertex ids, so that papers of a large collection do not share a vertex",
         )
-    commands[export].add_argument("--mode", choices=[mode.value for mode in exports.Mode], default="components")
-    commands[export].add_argument("--format", choices=[name.value for name in exports.Format], default="json")
     commands[export].add_argument(
-        "--threshold", type=int, help="least component size (default 50), or least degree in mode whole (default 0)"
+        "--mode", choices=[mode.value for mode in exports.Mode], default="components"
+    )
+    commands[export].add_argument(
+        "--format", choices=[name.value for name in exports.Format], default="json"
+    )
+    commands[export].add_argument(
+        "--threshold",
+        type=int,
+        help="least component size (default 50), or least degree in mode whole (default 0)",
     )
     commands[watch].add_argument("--files-per-batch", type=int, default=1000)
-    commands[watch].add_argument("--interval", help="keep polling this often, such as '1 minute', rather than stop")
+    commands[watch].add_argument(
+        "--interval", help="keep polling this often, such as '1 minute', rather than stop"
+    )
     return parser
 
 

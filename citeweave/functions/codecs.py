@@ -17,7 +17,9 @@ _STRICT_JSON = {
 }
 
 
-def with_parsed_json(rows: DataFrame, text: str, name: str, fields: str, is_array: bool) -> DataFrame:
+def with_parsed_json(
+    rows: DataFrame, text: str, name: str, fields: str, is_array: bool
+) -> DataFrame:
     """Add a column `name` with `text` parsed as an object of `fields`, or as an array of such.
 
     It is null unless the whole text is exactly one JSON value of that shape. `from_json` alone

@@ -1,8 +1,8 @@
 """Assigning author mentions that lack an id to known authors.
 
-Every clue is tied to a form of the name: the name alone, or the name at an organisation, in a venue,
-beside a co-author, or on or citing a work. Mentions with an id teach whom each clue points to, so
-the people who share a common name are never compared pair by pair.
+Every clue is tied to a form of the name: the name alone, or the name at an organisation, in a
+venue, beside a co-author, or on or citing a work. Mentions with an id teach whom each clue points
+to, so the people who share a common name are never compared pair by pair.
 """
 
 from pyspark.sql import DataFrame
@@ -15,11 +15,12 @@ from citeweave.operators.citations import identified
 from citeweave.operators.joins import lookup
 from citeweave.storage.scratch import materialize
 
-# A clue votes only for an author with more than this share of its mentions, and a mention is assigned
-# only to an author with more than this share of its votes.
+# A clue votes only for an author with more than this share of its mentions, and a mention is
+# assigned only to an author with more than this share of its votes.
 MIN_SHARE = 0.5
 
-# The co-authors who say most about a mention: those next to it, and those who lead and close the list.
+# The co-authors who say most about a mention: those next to it, and those who lead and close the
+# list.
 _BYLINE = """
     transform(authors, (author, i) -> struct(
         bigint(i) AS position, author IS NULL AS is_blank, nullif(author.id, '') AS label, author.name, author.org,
@@ -29,7 +30,11 @@ _BYLINE = """
 
 def _mentions(papers: DataFrame) -> DataFrame:
     """(subject, label, short_name, full_name, context). A name with only an initial has no full form."""
-    rows = identified(papers).select("paper_id", "authors", F.concat(features.venue_clues(), features.work_clues()).alias("shared"))
+    rows = identified(papers).select(
+        "paper_id",
+        "authors",
+        F.concat(features.venue_clues(), features.work_clues()).alias("shared"),
+    )
     listed = rows.selectExpr("paper_id", "shared", f"inline({_BYLINE})").where("NOT is_blank")
     given_name_first = F.regexp_replace("name", r"^([^,]*),(.*)$", "$2 $1")
     named = listed.withColumn("parts", words(given_name_first))
@@ -50,15 +55,21 @@ def _mentions(papers: DataFrame) -> DataFrame:
 
 def _with_clues(mentions: DataFrame) -> DataFrame:
     forms = mentions.selectExpr("*", "explode(array_compact(array(short_name, full_name))) AS form")
-    return forms.selectExpr("*", "explode(context) AS detail").selectExpr("*", "xxhash64(form, detail) AS clue")
+    return forms.selectExpr("*", "explode(context) AS detail").selectExpr(
+        "*", "xxhash64(form, detail) AS clue"
+    )
 
 
 def _without_other_first_names(scores: DataFrame, known: DataFrame) -> DataFrame:
     """Drop the authors who have a spelled-out first name, but never the one in the mention."""
     spelled = known.where("full_name IS NOT NULL").select("label", "full_name").distinct()
     scores = scores.withColumn("full_name", F.col("subject.full_name"))
-    scores = lookup(scores, spelled.selectExpr("*", "true AS is_same"), ["label", "full_name"], "left")
-    scores = lookup(scores, spelled.selectExpr("label", "true AS is_spelled").distinct(), "label", "left")
+    scores = lookup(
+        scores, spelled.selectExpr("*", "true AS is_same"), ["label", "full_name"], "left"
+    )
+    scores = lookup(
+        scores, spelled.selectExpr("label", "true AS is_spelled").distinct(), "label", "left"
+    )
     return scores.where("full_name IS NULL OR is_spelled IS NULL OR is_same")
 
 
@@ -69,11 +80,20 @@ def match_mentions(papers: DataFrame) -> DataFrame:
     others. Both columns are null where no known author is a clear match.
     """
     mentions = materialize(_mentions(papers))
-    unknown = mentions.where("label IS NULL").withColumn("subject", F.expr("struct(subject.*, full_name)"))
-    known = lookup(mentions.where("label IS NOT NULL"), unknown.select("short_name").distinct(), "short_name", "left_semi")
+    unknown = mentions.where("label IS NULL").withColumn(
+        "subject", F.expr("struct(subject.*, full_name)")
+    )
+    known = lookup(
+        mentions.where("label IS NOT NULL"),
+        unknown.select("short_name").distinct(),
+        "short_name",
+        "left_semi",
+    )
 
     cases = materialize(_with_clues(unknown).select("subject", "clue").distinct())
-    examples = _with_clues(known).selectExpr("subject.paper_id", "clue", "label", f"{MIN_SHARE}D AS prior")
+    examples = _with_clues(known).selectExpr(
+        "subject.paper_id", "clue", "label", f"{MIN_SHARE}D AS prior"
+    )
     examples = lookup(examples, cases.select("clue").distinct(), "clue", "left_semi").distinct()
     scores = _without_other_first_names(count_votes(cases, learn_votes(examples)), known)
 

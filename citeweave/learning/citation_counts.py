@@ -34,7 +34,11 @@ def _facts(papers: DataFrame) -> Snapshot:
         F.expr("max(array_size(authors.id)) AS n_authors"),
         F.expr("ln(1D + max(n_citation) FILTER (WHERE n_citation >= 0)) AS known_log"),
     )
-    linked = facts.join(degrees(references(papers).distinct()).withColumnRenamed("vid", "paper_id"), "paper_id", "left")
+    linked = facts.join(
+        degrees(references(papers).distinct()).withColumnRenamed("vid", "paper_id"),
+        "paper_id",
+        "left",
+    )
     return snapshot(
         linked.selectExpr("*", f"if({IS_HELD_OUT}, NULL, known_log) AS target"),
         n_examples="count(target)",
@@ -50,17 +54,29 @@ def predict_counts(papers: DataFrame) -> DataFrame:
     """
     facts = _facts(papers)
     elapsed = f"{facts.figures['present']}D - year"
-    aged = facts.rows.selectExpr("*", f"if({elapsed} BETWEEN -5 AND 150, greatest({elapsed}, 0), NULL) AS age")
+    aged = facts.rows.selectExpr(
+        "*", f"if({elapsed} BETWEEN -5 AND 150, greatest({elapsed}, 0), NULL) AS age"
+    )
     rows = aged.withColumns({name: F.expr(sql) for name, sql in _FEATURES.items()})
 
     trend = F.lit(0.0)
     if facts.figures["n_examples"]:
-        examples = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(rows.where("target IS NOT NULL"))
+        examples = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(
+            rows.where("target IS NOT NULL")
+        )
         model = LinearRegression(labelCol="target", solver="normal", regParam=1e-3).fit(examples)
-        trend = sum((F.col(name) * float(weight) for name, weight in zip(_FEATURES, model.coefficients.toArray())), F.lit(model.intercept))
+        trend = sum(
+            (
+                F.col(name) * float(weight)
+                for name, weight in zip(_FEATURES, model.coefficients.toArray())
+            ),
+            F.lit(model.intercept),
+        )
     rows = rows.withColumn("trend", trend)
 
-    effects = rows.groupBy("venue").agg(F.expr(f"sum(target - trend) / (count(target) + {VENUE_CAUTION}) AS effect"))
+    effects = rows.groupBy("venue").agg(
+        F.expr(f"sum(target - trend) / (count(target) + {VENUE_CAUTION}) AS effect")
+    )
     return lookup(rows.where("target IS NULL"), effects, "venue", "left").selectExpr(
         "paper_id", "known_log", "greatest(trend + coalesce(effect, 0), 0) AS predicted_log"
     )

@@ -12,19 +12,32 @@ from citeweave.storage.scratch import snapshot
 
 def main_fields(papers: DataFrame) -> DataFrame:
     """(paper_id, field): the field of highest weight, ties going to the smallest name."""
-    return field_mentions(papers).groupBy("paper_id").agg(F.expr("min_by(field, struct(-weight, field)) AS field"))
+    return (
+        field_mentions(papers)
+        .groupBy("paper_id")
+        .agg(F.expr("min_by(field, struct(-weight, field)) AS field"))
+    )
 
 
 def predict_fields(papers: DataFrame) -> DataFrame:
     """(paper_id, known_field, predicted_field) for the papers that are held out or have no field."""
     facts = paper_years(papers).join(main_fields(papers), "paper_id", "left")
-    facts = facts.selectExpr("paper_id", "field", f"if({features.IS_HELD_OUT}, NULL, field) AS label")
+    facts = facts.selectExpr(
+        "paper_id", "field", f"if({features.IS_HELD_OUT}, NULL, field) AS label"
+    )
     facts = snapshot(facts, n_examples="count(label)")
-    priors = facts.rows.where("label IS NOT NULL").groupBy("label").agg(F.expr(f"count(1) / {facts.figures['n_examples']} AS prior"))
+    priors = (
+        facts.rows.where("label IS NOT NULL")
+        .groupBy("label")
+        .agg(F.expr(f"count(1) / {facts.figures['n_examples']} AS prior"))
+    )
     commonest = priors.selectExpr("min_by(label, struct(-prior, label))").scalar()
 
     listed = F.concat(
-        features.clues("word", features.paper_words()), features.author_clues(), features.venue_clues(), features.work_clues()
+        features.clues("word", features.paper_words()),
+        features.author_clues(),
+        features.venue_clues(),
+        features.work_clues(),
     )
     whole, loose = distinct_values(papers, listed)
     lists = whole.union(loose.selectExpr("paper_id", "array(value)"))
@@ -32,10 +45,14 @@ def predict_fields(papers: DataFrame) -> DataFrame:
     votes = learn_votes(examples.selectExpr("explode(values) AS clue", "label", "prior"))
 
     cases = facts.rows.where("label IS NULL").selectExpr("paper_id", "field AS known_field")
-    asked = lookup(lists, cases, "paper_id", "left_semi").selectExpr("paper_id AS subject", "explode(values) AS clue")
+    asked = lookup(lists, cases, "paper_id", "left_semi").selectExpr(
+        "paper_id AS subject", "explode(values) AS clue"
+    )
     elected = elect(count_votes(asked, votes))
     predictions = cases.join(elected.selectExpr("subject AS paper_id", "label"), "paper_id", "left")
-    return predictions.select("paper_id", "known_field", F.coalesce("label", commonest).alias("predicted_field"))
+    return predictions.select(
+        "paper_id", "known_field", F.coalesce("label", commonest).alias("predicted_field")
+    )
 
 
 def evaluate_fields(predictions: DataFrame) -> dict:

@@ -1,9 +1,9 @@
 """Suggesting which older papers a new paper will cite.
 
 A paper has contexts: each of its authors and organisations, its venue, its main field, and the
-collection as a whole. For every context the model knows what share of its old papers cite each work.
-A work's score for a new paper is its best share in any of the paper's contexts. Because that is a
-maximum, the best few works of each context are enough to find the best few overall, exactly.
+collection as a whole. For every context the model knows what share of its old papers cite each
+work. A work's score for a new paper is its best share in any of the paper's contexts. Because that
+is a maximum, the best few works of each context are enough to find the best few overall, exactly.
 """
 
 from dataclasses import dataclass
@@ -37,13 +37,23 @@ class History:
     def before(cls, papers: DataFrame, first_new_year: int) -> "History":
         """Split the papers by year. Those without one are neither old nor new."""
         years = materialize(paper_years(papers))
-        old, new = (years.where(f"year {relation} {first_new_year}").select("paper_id") for relation in ("<", ">="))
+        old, new = (
+            years.where(f"year {relation} {first_new_year}").select("paper_id")
+            for relation in ("<", ">=")
+        )
         return cls(old, new, materialize(restrict_edges(references(papers), old).distinct()))
 
     def most_cited(self, k: int) -> DataFrame:
         """(dst, n_citing) of the `k` old papers that old papers cite most, ties going to the smaller id."""
-        votes = self.citations.selectExpr("dst", "1 AS vote").union(self.old.selectExpr("paper_id", "0"))
-        return votes.groupBy("dst").agg(F.expr("sum(vote) AS n_citing")).orderBy(F.desc("n_citing"), "dst").limit(k)
+        votes = self.citations.selectExpr("dst", "1 AS vote").union(
+            self.old.selectExpr("paper_id", "0")
+        )
+        return (
+            votes.groupBy("dst")
+            .agg(F.expr("sum(vote) AS n_citing"))
+            .orderBy(F.desc("n_citing"), "dst")
+            .limit(k)
+        )
 
 
 def _record_contexts(papers: DataFrame) -> DataFrame:
@@ -56,7 +66,10 @@ def _record_contexts(papers: DataFrame) -> DataFrame:
         features.clues("field", F.array("field")),
     )
     return rows.select(
-        "paper_id", "refs", features.author_clues().alias("authors"), F.array_distinct(contexts).alias("contexts")
+        "paper_id",
+        "refs",
+        features.author_clues().alias("authors"),
+        F.array_distinct(contexts).alias("contexts"),
     )
 
 
@@ -67,14 +80,28 @@ def _favourites(records: DataFrame, old: DataFrame, k: int) -> DataFrame:
     the rows even if very many of them carry one id.
     """
     records = lookup(records, old, "paper_id", "left_semi")
-    listed = records.selectExpr("paper_id", "contexts", "explode(refs) AS dst").where("dst != paper_id")
+    listed = (
+        records.selectExpr("paper_id", "contexts", "explode(refs) AS dst").where("dst != paper_id")
+    )
     cited = with_end(listed, old, "dst", "left_semi").selectExpr(
         "paper_id", "explode(contexts) AS context", "dst", "1 AS weight"
     )
     written = records.selectExpr("paper_id", "explode(authors)", "paper_id", str(AUTHORSHIP_WEIGHT))
-    weights = cited.union(written).distinct().groupBy("context", "dst").agg(F.expr("sum(weight) AS weight"))
-    sizes = records.selectExpr("paper_id", "explode(contexts) AS context").distinct().groupBy("context").count()
-    leaders = top_per_group(weights, ["context"], [F.desc("weight"), "dst"], k).join(sizes, "context")
+    weights = (
+        cited.union(written)
+        .distinct()
+        .groupBy("context", "dst")
+        .agg(F.expr("sum(weight) AS weight"))
+    )
+    sizes = (
+        records.selectExpr("paper_id", "explode(contexts) AS context")
+        .distinct()
+        .groupBy("context")
+        .count()
+    )
+    leaders = (
+        top_per_group(weights, ["context"], [F.desc("weight"), "dst"], k).join(sizes, "context")
+    )
     return leaders.selectExpr("context", "dst", f"weight / (count + {CAUTION}) AS score")
 
 
@@ -87,15 +114,31 @@ def recommend(papers: DataFrame, history: History, k: int) -> DataFrame:
 
     n_old = history.old.selectExpr(f"count(1) + {CAUTION}").scalar()
     classics = history.most_cited(k).selectExpr("collect_list(struct(dst, n_citing))").scalar()
-    general = history.new.select("paper_id", classics.alias("classics")).selectExpr("paper_id", "inline(classics)")
-    scores = personal.select("paper_id", "dst", "score").union(general.select("paper_id", "dst", F.col("n_citing") / n_old))
+    general = history.new.select("paper_id", classics.alias("classics")).selectExpr(
+        "paper_id", "inline(classics)"
+    )
+    scores = personal.select("paper_id", "dst", "score").union(
+        general.select("paper_id", "dst", F.col("n_citing") / n_old)
+    )
     best = scores.groupBy("paper_id", "dst").agg(F.expr("max(score) AS score"))
-    return top_per_group(best, ["paper_id"], [F.desc("score"), "dst"], k).selectExpr("paper_id", "place", "dst AS suggested_id")
+    return top_per_group(best, ["paper_id"], [F.desc("score"), "dst"], k).selectExpr(
+        "paper_id", "place", "dst AS suggested_id"
+    )
 
 
-def evaluate_suggestions(papers: DataFrame, history: History, suggestions: DataFrame, k: int) -> dict:
+def evaluate_suggestions(
+    papers: DataFrame, history: History, suggestions: DataFrame, k: int
+) -> dict:
     """How many suggestions are really cited, beside suggesting the most cited old papers to everyone."""
-    actual = lookup(references(papers).toDF("paper_id", "dst"), history.new, "paper_id", "left_semi").distinct()
+    actual = lookup(
+        references(papers).toDF("paper_id", "dst"), history.new, "paper_id", "left_semi"
+    ).distinct()
     suggested = suggestions.selectExpr("paper_id", "suggested_id AS dst", "place")
-    marked = actual.join(suggested, ["paper_id", "dst"], "left").join(F.broadcast(history.most_cited(k)), "dst", "left")
-    return marked.selectExpr("count(place) AS hits", "count(n_citing) AS baseline_hits").first().asDict()
+    marked = actual.join(suggested, ["paper_id", "dst"], "left").join(
+        F.broadcast(history.most_cited(k)), "dst", "left"
+    )
+    return (
+        marked.selectExpr("count(place) AS hits", "count(n_citing) AS baseline_hits")
+        .first()
+        .asDict()
+    )

@@ -30,10 +30,14 @@ class Topics:
 
 def _word_vectors(texts: DataFrame, terms: Sequence[str], weights: np.ndarray) -> DataFrame:
     """Stored (paper_id, features) for the rows of (paper_id, values) that have any of the terms."""
-    unknown = StopWordsRemover(inputCol="values", outputCol="unknown", stopWords=terms, caseSensitive=True)
+    unknown = StopWordsRemover(
+        inputCol="values", outputCol="unknown", stopWords=terms, caseSensitive=True
+    )
     usable = unknown.transform(texts).where("size(unknown) < size(values)")
     counted = CountVectorizerModel.from_vocabulary(terms, "values", "counts").transform(usable)
-    weighted = ElementwiseProduct(scalingVec=Vectors.dense(weights), inputCol="counts", outputCol="features")
+    weighted = ElementwiseProduct(
+        scalingVec=Vectors.dense(weights), inputCol="counts", outputCol="features"
+    )
     return materialize(weighted.transform(counted).select("paper_id", "features"))
 
 
@@ -42,7 +46,12 @@ def find_topics(papers: DataFrame, n_topics: int, seed: int = 0) -> Topics:
     ids = snapshot(paper_ids(papers))
     by_lot = F.expr(f"pmod(xxhash64(paper_id), {n_topics})")
     whole, loose = distinct_values(papers, paper_words())
-    usage = whole.selectExpr("explode(values) AS value").union(loose.select("value")).groupBy("value").count()
+    usage = (
+        whole.selectExpr("explode(values) AS value")
+        .union(loose.select("value"))
+        .groupBy("value")
+        .count()
+    )
     vocabulary = snapshot(usage.orderBy(F.desc("count"), "value").limit(VOCABULARY_SIZE))
     if not vocabulary.count:
         return Topics(ids.rows.withColumn("topic", by_lot), {})
@@ -53,9 +62,15 @@ def find_topics(papers: DataFrame, n_topics: int, seed: int = 0) -> Topics:
     vectors = _word_vectors(texts, terms, np.log((ids.count + 1) / np.array(n_using)))
     model = KMeans(k=n_topics, distanceMeasure="cosine", maxIter=20, seed=seed).fit(vectors)
 
-    placed = ids.rows.join(model.transform(vectors).select("paper_id", "prediction"), "paper_id", "left")
+    placed = ids.rows.join(
+        model.transform(vectors).select("paper_id", "prediction"), "paper_id", "left"
+    )
     leading = {
-        topic: [terms[index] for index in np.argsort(-centre)[:N_LEADING_WORDS] if centre[index] > 0]
+        topic: [
+            terms[index] for index in np.argsort(-centre)[:N_LEADING_WORDS] if centre[index] > 0
+        ]
         for topic, centre in enumerate(model.clusterCenters())
     }
-    return Topics(placed.select("paper_id", F.coalesce("prediction", by_lot).alias("topic")), leading)
+    return Topics(
+        placed.select("paper_id", F.coalesce("prediction", by_lot).alias("topic")), leading
+    )

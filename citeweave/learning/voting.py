@@ -20,23 +20,32 @@ def learn_votes(examples: DataFrame) -> DataFrame:
     """
     counts = examples.groupBy("clue", "label", "prior").count()
     leaders = counts.groupBy("clue").agg(
-        F.expr("sum(count) AS n_examples"), F.expr("min_by(struct(label, prior, count), struct(-count, label)) AS leader")
+        F.expr("sum(count) AS n_examples"),
+        F.expr("min_by(struct(label, prior, count), struct(-count, label)) AS leader"),
     )
     strength = f"(leader.count - n_examples * leader.prior) / (n_examples + {CAUTION})"
-    return leaders.selectExpr("clue", "leader.label", f"{strength} AS strength").where("strength > 0")
+    return (
+        leaders.selectExpr("clue", "leader.label", f"{strength} AS strength").where("strength > 0")
+    )
 
 
 def count_votes(cases: DataFrame, votes: DataFrame) -> DataFrame:
     """(subject, label, score) for rows of (subject, clue). Decimals make the sums independent of order."""
     cast = lookup(cases, votes.hint("merge"), "clue")
-    return cast.groupBy("subject", "label").agg(F.expr("sum(CAST(strength AS decimal(8, 7))) AS score"))
+    return cast.groupBy("subject", "label").agg(
+        F.expr("sum(CAST(strength AS decimal(8, 7))) AS score")
+    )
 
 
 def elect(scores: DataFrame) -> DataFrame:
     """(subject, label, score, share): each subject's best label, and its share of all the votes."""
     outcome = scores.groupBy("subject").agg(
-        F.expr("sum(score) AS total"), F.expr("min_by(struct(label, score), struct(-score, label)) AS winner")
+        F.expr("sum(score) AS total"),
+        F.expr("min_by(struct(label, score), struct(-score, label)) AS winner"),
     )
     return outcome.selectExpr(
-        "subject", "winner.label", "double(winner.score) AS score", "double(try_divide(winner.score, total)) AS share"
+        "subject",
+        "winner.label",
+        "double(winner.score) AS score",
+        "double(try_divide(winner.score, total)) AS share",
     )

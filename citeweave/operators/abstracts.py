@@ -27,8 +27,16 @@ def abstracts_from_index(papers: DataFrame) -> DataFrame:
     indexed = papers.where("indexed_abstract != ''")
     parsed = with_parsed_json(indexed, "indexed_abstract", "parsed", _INDEX_FIELDS, is_array=False)
     # Unusable rows are dropped by exploding nothing, since a filter would parse the text again.
-    claims = parsed.selectExpr("id", "parsed.IndexLength AS length", f"explode(if({_IS_USABLE}, array({_CLAIMS}), NULL)) AS claims")
+    claims = parsed.selectExpr(
+        "id",
+        "parsed.IndexLength AS length",
+        f"explode(if({_IS_USABLE}, array({_CLAIMS}), NULL)) AS claims",
+    )
     words = claims.selectExpr(
-        "id", "length", "filter(claims, (claim, i) -> i = 0 OR claims[i - 1].position < claim.position).word AS words"
+        "id",
+        "length",
+        "filter(claims, (claim, i) -> i = 0 OR claims[i - 1].position < claim.position).word AS words",
+    )
+    return words.selectExpr(
+        "id", "array_join(words, ' ') AS abstract", "greatest(length, 0) - size(words) AS n_gaps"
     )
-    return words.selectExpr("id", "array_join(words, ' ') AS abstract", "greatest(length, 0) - size(words) AS n_gaps")

@@ -62,8 +62,8 @@ def field_mentions(papers: DataFrame) -> DataFrame:
 def distinct_values(papers: DataFrame, values: Column) -> tuple[DataFrame, DataFrame]:
     """The distinct values of a list, such as words, over each paper's rows.
 
-    Returns (paper_id, values) for the papers that have one row, and (paper_id, value) for the others.
-    Only the values of those few are shuffled.
+    Returns (paper_id, values) for the papers that have one row, and (paper_id, value) for the
+    others. Only the values of those few are shuffled.
     """
     rows = identified(papers)
     repeated = rows.groupBy("paper_id").count().where("count > 1")
@@ -80,7 +80,11 @@ def references(papers: DataFrame) -> DataFrame:
 
 def citations(papers: DataFrame) -> DataFrame:
     """(src, dst) of each citation, as paper ids."""
-    return lookup(references(papers), paper_ids(papers).toDF("dst"), "dst", "left_semi").select("src", "dst").distinct()
+    return (
+        lookup(references(papers), paper_ids(papers).toDF("dst"), "dst", "left_semi")
+        .select("src", "dst")
+        .distinct()
+    )
 
 
 @dataclass(frozen=True)
@@ -96,13 +100,19 @@ class Links:
     @classmethod
     def of(cls, edges: DataFrame) -> "Links":
         """Store (src, dst) rows without loops, merging repeats."""
-        ends = edges.selectExpr("least(src, dst) AS low", "greatest(src, dst) AS high", "src < dst AS up")
-        pairs = snapshot(ends.groupBy("low", "high").agg(F.expr("any(up) AS up"), F.expr("any(NOT up) AS down")))
+        ends = edges.selectExpr(
+            "least(src, dst) AS low", "greatest(src, dst) AS high", "src < dst AS up"
+        )
+        pairs = snapshot(
+            ends.groupBy("low", "high").agg(F.expr("any(up) AS up"), F.expr("any(NOT up) AS down"))
+        )
         return cls(pairs.rows, pairs.count)
 
     def directed(self) -> DataFrame:
         """(src, dst) from each citing paper to the cited one."""
-        both = self.pairs.selectExpr("stack(2, low, high, up, high, low, down) AS (src, dst, cites)")
+        both = self.pairs.selectExpr(
+            "stack(2, low, high, up, high, low, down) AS (src, dst, cites)"
+        )
         return both.where("cites").drop("cites")
 
     def symmetric(self) -> DataFrame:
@@ -142,7 +152,9 @@ class Network:
 def citation_network(papers: DataFrame) -> Network:
     """Number the papers and store their citations."""
     numbered = number_rows(paper_ids(papers), ["paper_id"], "node")
-    edges = with_both_ends(references(papers), numbered.rows).selectExpr("src_node AS src", "dst_node AS dst")
+    edges = with_both_ends(references(papers), numbered.rows).selectExpr(
+        "src_node AS src", "dst_node AS dst"
+    )
     return Network(numbered.rows, numbered.count, Links.of(edges))
 
 

@@ -13,18 +13,28 @@ from citeweave.storage.scratch import materialize, snapshot
 def count_triangles(network: Network) -> DataFrame:
     """(node, degree, n_triangles) of every node.
 
-    Each link points to its end of higher degree. No node then points to more than the square root of
-    twice the number of links, so the lists stay short even for hubs, and each triangle is found once.
+    Each link points to its end of higher degree. No node then points to more than the square root
+    of twice the number of links, so the lists stay short even for hubs, and each triangle is found
+    once.
     """
     degrees = materialize(out_degrees(network.nodes, network.links.symmetric()))
     links = with_both_ends(network.links.pairs.selectExpr("low AS src", "high AS dst"), degrees)
-    upward = links.selectExpr("if(src_degree <= dst_degree, src, dst) AS node", "if(src_degree <= dst_degree, dst, src) AS above")
+    upward = links.selectExpr(
+        "if(src_degree <= dst_degree, src, dst) AS node",
+        "if(src_degree <= dst_degree, dst, src) AS above",
+    )
     lists = materialize(upward.groupBy("node").agg(F.expr("collect_list(above) AS above")))
 
-    sides = lists.where("size(above) > 1").selectExpr("node AS src", "above AS src_above", "explode(above) AS dst")
-    apexes = with_end(sides, lists, "dst").selectExpr("src", "dst", "explode(array_intersect(src_above, dst_above)) AS apex")
+    sides = lists.where("size(above) > 1").selectExpr(
+        "node AS src", "above AS src_above", "explode(above) AS dst"
+    )
+    apexes = with_end(sides, lists, "dst").selectExpr(
+        "src", "dst", "explode(array_intersect(src_above, dst_above)) AS apex"
+    )
     corners = apexes.selectExpr("explode(array(src, dst, apex)) AS node").groupBy("node").count()
-    return degrees.join(corners, "node", "left").selectExpr("node", "degree", "coalesce(count, 0) AS n_triangles")
+    return degrees.join(corners, "node", "left").selectExpr(
+        "node", "degree", "coalesce(count, 0) AS n_triangles"
+    )
 
 
 def dense_core(network: Network, k: int, max_passes: int = 10_000) -> DataFrame:
@@ -36,7 +46,9 @@ def dense_core(network: Network, k: int, max_passes: int = 10_000) -> DataFrame:
     neighbours = network.links.symmetric()
     figures = {"n_weak": f"count(if(core_degree < {k}, 1, NULL))"}
     degrees = neighbours.groupBy("src").count()
-    state = snapshot(degrees.selectExpr("src AS node", "count AS degree", "count AS core_degree"), **figures)
+    state = snapshot(
+        degrees.selectExpr("src AS node", "count AS degree", "count AS core_degree"), **figures
+    )
 
     with adjacency(neighbours, 2 * network.links.count) as edges:
 

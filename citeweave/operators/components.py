@@ -1,11 +1,12 @@
 """Connected components by repeated contraction.
 
 A pass sends every vertex's edges to one task (several, for a hub). The task merges whatever is
-connected among its edges and names each cluster after its member of lowest random priority. Clusters
-that share a vertex are linked, and those links are the smaller graph of the next pass. As in
-randomised contraction (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020),
-a pass is expected to remove a constant share of the vertices whatever the graph's shape, so a chain
-of any length takes a logarithmic number of passes. Merging within tasks only speeds that up.
+connected among its edges and names each cluster after its member of lowest random priority.
+Clusters that share a vertex are linked, and those links are the smaller graph of the next pass. As
+in randomised contraction (Bögeholz, Brand and Todor, "In-database connected component analysis",
+2020), a pass is expected to remove a constant share of the vertices whatever the graph's shape, so
+a chain of any length takes a logarithmic number of passes. Merging within tasks only speeds that
+up.
 """
 
 import functools
@@ -36,7 +37,9 @@ class Components:
     n_vertices: int
 
     def _clusters(self) -> DataFrame:
-        return self.members.groupBy("cluster").agg(F.expr("min(vid) AS component_id"), F.expr("count(1) AS size"))
+        return self.members.groupBy("cluster").agg(
+            F.expr("min(vid) AS component_id"), F.expr("count(1) AS size")
+        )
 
     def sizes(self, min_size: int = 1) -> DataFrame:
         """(component_id, size) of the components of at least `min_size`, named by their smallest vid."""
@@ -75,13 +78,18 @@ def _merge_chunk(edges: pa.Table) -> pa.RecordBatch:
     vertices = ends.dictionary.take(order)
     src, dst = np.split(np.argsort(order)[codes], 2)
     cluster = _smallest_connected(len(vertices), src, dst)
-    # Two tasks see each edge. Only one reports its far end, so links do not multiply between passes.
+    # Two tasks see each edge. Only one reports its far end, so links do not multiply between
+    # passes.
     is_reported = np.zeros(len(vertices), bool)
     is_reported[src] = is_reported[dst[src_priority <= dst_priority]] = True
-    return pa.record_batch({"vid": vertices.filter(is_reported), "cluster": vertices.take(cluster[is_reported])})
+    return pa.record_batch(
+        {"vid": vertices.filter(is_reported), "cluster": vertices.take(cluster[is_reported])}
+    )
 
 
-def _merge_batches(edges_per_chunk: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _merge_batches(
+    edges_per_chunk: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     chunk, n_edges = [], 0
     for batch in batches:
         chunk.append(batch)
@@ -99,12 +107,18 @@ def _contract(edges: DataFrame, seed: int) -> Snapshot:
     clusters = (
         edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
         .hint("rebalance", "src")
-        .selectExpr("*", f"xxhash64(src, {seed}) AS src_priority", f"xxhash64(dst, {seed}) AS dst_priority")
-        .mapInArrow(functools.partial(_merge_batches, EDGES_PER_CHUNK), f"vid {id_type}, cluster {id_type}")
+        .selectExpr(
+            "*", f"xxhash64(src, {seed}) AS src_priority", f"xxhash64(dst, {seed}) AS dst_priority"
+        )
+        .mapInArrow(
+            functools.partial(_merge_batches, EDGES_PER_CHUNK), f"vid {id_type}, cluster {id_type}"
+        )
     )
     # A chunk reports a vertex once, so even a hub has only one row per chunk in this window.
     by_vertex = "OVER (PARTITION BY vid ORDER BY cluster)"
-    placed = clusters.selectExpr("*", f"min(cluster) {by_vertex} AS home", f"lag(cluster) {by_vertex} AS previous")
+    placed = clusters.selectExpr(
+        "*", f"min(cluster) {by_vertex} AS home", f"lag(cluster) {by_vertex} AS previous"
+    )
     distinct = placed.where("cluster IS DISTINCT FROM previous").drop("previous")
     return snapshot(distinct, n_links="count(nullif(cluster, home))")
 
@@ -117,7 +131,12 @@ def find_components(ids: DataFrame, edges: DataFrame, max_passes: int = 100) ->
         if len(passes) == max_passes:
             raise NotConvergedError(f"components were still merging after {max_passes} passes")
         passes.append(_contract(links, seed=len(passes)))
-        links = passes[-1].rows.where("cluster != home").selectExpr("cluster AS src", "home AS dst").distinct()
+        links = (
+            passes[-1]
+            .rows.where("cluster != home")
+            .selectExpr("cluster AS src", "home AS dst")
+            .distinct()
+        )
 
     # Follow each vertex through the passes, starting with the last and smallest.
     homes = [each.rows.where("cluster = home").select("vid", "home") for each in passes]
@@ -138,8 +157,12 @@ def graph_components(graph: Graph) -> Components:
 
 def giant_component(network: Network) -> DataFrame:
     """(node) for the members of a network's largest component."""
-    members = find_components(network.nodes, network.links.pairs.selectExpr("low AS src", "high AS dst")).members
-    sizes = members.groupBy("cluster").agg(F.expr("count(1) AS size"), F.expr("min(vid) AS first_node"))
+    members = find_components(
+        network.nodes, network.links.pairs.selectExpr("low AS src", "high AS dst")
+    ).members
+    sizes = members.groupBy("cluster").agg(
+        F.expr("count(1) AS size"), F.expr("min(vid) AS first_node")
+    )
     largest = sizes.orderBy(F.desc("size"), "first_node").limit(1)
     return members.join(F.broadcast(largest), "cluster", "left_semi").selectExpr("vid AS node")
 
@@ -151,7 +174,11 @@ def label_records(records: DataFrame, components: Components, min_size: int = 1)
 
 def linked_members(graph: Graph, components: Components, min_size: int) -> DataFrame:
     """(vid, component_id, degree) of the vertices that have an edge and a large enough component."""
-    return components.labels(min_size).join(degrees(graph.edges), "vid").select("vid", "component_id", "degree")
+    return (
+        components.labels(min_size)
+        .join(degrees(graph.edges), "vid")
+        .select("vid", "component_id", "degree")
+    )
 
 
 def member_pages(members: DataFrame, page_size: int = 1000) -> DataFrame:
@@ -161,12 +188,17 @@ def member_pages(members: DataFrame, page_size: int = 1000) -> DataFrame:
     """
     numbered = number_rows(members, ["component_id", "paper_id"], "number").rows
     starts = numbered.groupBy("component_id").agg(F.expr("min(number) AS start"))
-    pages = lookup(numbered, starts, "component_id").groupBy("component_id", F.expr(f"(number - start) DIV {page_size} AS page"))
+    pages = lookup(numbered, starts, "component_id").groupBy(
+        "component_id", F.expr(f"(number - start) DIV {page_size} AS page")
+    )
     return pages.agg(F.expr("sort_array(collect_list(paper_id)) AS papers"))
 
 
 def graph_of_components(components: Components, min_size: int = 1) -> Graph:
     """A vertex (vid, size) for each large enough component. No edge crosses between components."""
     vertices = components.sizes(min_size).toDF("vid", "size")
-    edges = vertices.selectExpr("vid AS src", "vid AS dst", f"'{INTER_COMPONENT}' AS relationship").where("false")
+    edges = (
+        vertices.selectExpr("vid AS src", "vid AS dst", f"'{INTER_COMPONENT}' AS relationship")
+        .where("false")
+    )
     return Graph(vertices, edges)

@@ -2,8 +2,9 @@
 
 A pass ranks the nodes, best connected first, and finds for each the lowest rank upstream and the
 lowest downstream. Members of a group agree on both. Where the two are equal, the node is in that
-rank's group. The other nodes fall into regions by their pair of ranks, and no cycle leaves a region.
-Tasks finish the small regions on their own; regions that are too large go into another pass.
+rank's group. The other nodes fall into regions by their pair of ranks, and no cycle leaves a
+region. Tasks finish the small regions on their own; regions that are too large go into another
+pass.
 """
 
 import math
@@ -31,20 +32,32 @@ def _lowest_ranks(ranks: DataFrame, n_ranks: int, edges: Snapshot) -> DataFrame:
     Both directions run together: node 2r is rank r along the edges, and 2r + 1 against them.
     """
     nodes = ranks.selectExpr("explode(array(2 * rank, 2 * rank + 1)) AS node")
-    both_ways = edges.rows.selectExpr("stack(2, 2 * src, 2 * dst, 2 * dst + 1, 2 * src + 1) AS (src, dst)")
+    both_ways = edges.rows.selectExpr(
+        "stack(2, 2 * src, 2 * dst, 2 * dst + 1, 2 * src + 1) AS (src, dst)"
+    )
     rows, state = nodes.selectExpr("node", "node AS lowest"), None
     with adjacency(with_loops(both_ways, nodes), 2 * (edges.count + n_ranks)) as links:
         while state is None or state.figures["n_changed"]:
             for _ in range(STEPS_PER_SNAPSHOT):
-                rows = links.follow(rows).groupBy("dst").agg(
-                    F.expr("min(lowest) AS lowest"), F.expr("min(lowest) FILTER (WHERE src = dst) AS before")
-                ).withColumnRenamed("dst", "node")
+                rows = (
+                    links.follow(rows)
+                    .groupBy("dst")
+                    .agg(
+                        F.expr("min(lowest) AS lowest"),
+                        F.expr("min(lowest) FILTER (WHERE src = dst) AS before"),
+                    )
+                    .withColumnRenamed("dst", "node")
+                )
             state, earlier = snapshot(rows, n_changed="count(nullif(lowest, before))"), state
             if earlier:
                 earlier.discard()
             # What reaches a node's label also reaches the node. This jump shortens long chains.
-            jumps = state.rows.where("lowest != node").selectExpr("node AS lowest", "lowest AS further")
-            rows = lookup(state.rows, jumps, "lowest", "left").selectExpr("node", "coalesce(further, lowest) AS lowest")
+            jumps = state.rows.where("lowest != node").selectExpr(
+                "node AS lowest", "lowest AS further"
+            )
+            rows = lookup(state.rows, jumps, "lowest", "left").selectExpr(
+                "node", "coalesce(further, lowest) AS lowest"
+            )
     return state.rows.groupBy(F.expr("node DIV 2 AS rank")).agg(
         F.expr("min(lowest DIV 2) FILTER (WHERE node % 2 = 0) AS upstream"),
         F.expr("min(lowest DIV 2) FILTER (WHERE node % 2 = 1) AS downstream"),
@@ -53,12 +66,20 @@ def _lowest_ranks(ranks: DataFrame, n_ranks: int, edges: Snapshot) -> DataFrame:
 
 def _regions(edges: DataFrame, seed: int) -> DataFrame:
     """(node, upstream, downstream) for the nodes with edges both in and out; no other is on a cycle."""
-    through = degrees(edges).where("in_degree > 0 AND out_degree > 0").selectExpr(
-        "vid AS node", "-floor(log2(in_degree) + log2(out_degree)) AS tier", f"xxhash64(vid, {seed}) AS lot"
+    through = (
+        degrees(edges)
+        .where("in_degree > 0 AND out_degree > 0")
+        .selectExpr(
+            "vid AS node",
+            "-floor(log2(in_degree) + log2(out_degree)) AS tier",
+            f"xxhash64(vid, {seed}) AS lot",
+        )
     )
     ranked = number_rows(through, ["tier", "lot", "node"], "rank")
     ranks = ranked.rows.select("node", "rank")
-    between = snapshot(with_both_ends(edges, ranks).selectExpr("src_rank AS src", "dst_rank AS dst"))
+    between = snapshot(
+        with_both_ends(edges, ranks).selectExpr("src_rank AS src", "dst_rank AS dst")
+    )
     return materialize(ranks.join(_lowest_ranks(ranks, ranked.count, between), "rank").drop("rank"))
 
 
@@ -90,14 +111,22 @@ def _solve_regions(edges: pa.Table) -> pa.Table:
     return pa.table({"node": list(leaders), "leader": list(leaders.values())})
 
 
-def strong_groups(edges: DataFrame, max_region_edges: int = MAX_REGION_EDGES, max_passes: int = 200) -> DataFrame:
+def strong_groups(
+    edges: DataFrame, max_region_edges: int = MAX_REGION_EDGES, max_passes: int = 200
+) -> DataFrame:
     """(node, first_node, size) for the nodes in groups of two or more, given (src, dst) numbers."""
     found = []
     for number in range(max_passes):
         regions = _regions(edges, seed=number)
-        found.append(regions.where("upstream = downstream").selectExpr("node", f"{number} AS pass", "upstream AS leader"))
-
-        unsettled = regions.where("upstream != downstream").selectExpr("node", "struct(upstream, downstream) AS region")
+        found.append(
+            regions.where("upstream = downstream").selectExpr(
+                "node", f"{number} AS pass", "upstream AS leader"
+            )
+        )
+
+        unsettled = regions.where("upstream != downstream").selectExpr(
+            "node", "struct(upstream, downstream) AS region"
+        )
         inner = with_both_ends(edges, unsettled).where("src_region = dst_region")
         inner = materialize(inner.selectExpr("src", "dst", "src_region AS region"))
         sizes = inner.groupBy("region").agg(F.expr(f"count(1) > {max_region_edges} AS is_large"))
@@ -105,9 +134,16 @@ def strong_groups(edges: DataFrame, max_region_edges: int = MAX_REGION_EDGES, ma
 
         n_small = sized.count - sized.figures["n_large"]
         if n_small:
-            n_tasks = max(math.ceil(n_small / max_region_edges), edges.sparkSession.sparkContext.defaultParallelism)
-            small = sized.rows.where("NOT is_large").selectExpr("src", "dst", f"pmod(xxhash64(region), {n_tasks}) AS task")
-            solved = small.groupBy("task").applyInArrow(_solve_regions, "node bigint, leader bigint")
+            n_tasks = max(
+                math.ceil(n_small / max_region_edges),
+                edges.sparkSession.sparkContext.defaultParallelism,
+            )
+            small = sized.rows.where("NOT is_large").selectExpr(
+                "src", "dst", f"pmod(xxhash64(region), {n_tasks}) AS task"
+            )
+            solved = small.groupBy("task").applyInArrow(
+                _solve_regions, "node bigint, leader bigint"
+            )
             found.append(solved.selectExpr("node", "-1 AS pass", "leader"))
         if not sized.figures["n_large"]:
             break
@@ -116,5 +152,9 @@ def strong_groups(edges: DataFrame, max_region_edges: int = MAX_REGION_EDGES, ma
         raise NotConvergedError(f"regions were still splitting after {max_passes} passes")
 
     members = materialize(reduce(lambda earlier, later: earlier.union(later), found))
-    groups = members.groupBy("pass", "leader").agg(F.expr("min(node) AS first_node"), F.expr("count(1) AS size"))
-    return lookup(members, groups.where("size > 1"), ["pass", "leader"]).select("node", "first_node", "size")
+    groups = members.groupBy("pass", "leader").agg(
+        F.expr("min(node) AS first_node"), F.expr("count(1) AS size")
+    )
+    return lookup(members, groups.where("size > 1"), ["pass", "leader"]).select(
+        "node", "first_node", "size"
+    )

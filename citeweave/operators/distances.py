@@ -13,25 +13,37 @@ def pairs_within_hops(network: Network, max_hops: int, sketch_bits: int = 10) ->
     """For 0 to `max_hops` steps, about how many ordered pairs of nodes are at most that far apart.
 
     Each node keeps a HyperLogLog sketch of the nodes near it, and a step merges the sketches of its
-    neighbours (Boldi, Rosa and Vigna, "HyperANF", 2011). The standard error is at most
-    1.04 / sqrt(2^sketch_bits). The counts for 0 and 1 step are exact.
+    neighbours (Boldi, Rosa and Vigna, "HyperANF", 2011). The standard error is at most 1.04 /
+    sqrt(2^sketch_bits). The counts for 0 and 1 step are exact.
     """
     near = with_loops(network.links.symmetric(), network.nodes)
     counts = [network.n_papers, network.n_papers + 2 * network.links.count]
     with adjacency(near, counts[1]) as edges:
 
         def widen(sketches: DataFrame) -> DataFrame:
-            return edges.follow(sketches).groupBy(F.expr("dst AS node")).agg(F.expr("hll_union_agg(sketch) AS sketch"))
+            return (
+                edges.follow(sketches)
+                .groupBy(F.expr("dst AS node"))
+                .agg(F.expr("hll_union_agg(sketch) AS sketch"))
+            )
 
-        state = snapshot(near.groupBy(F.expr("src AS node")).agg(F.expr(f"hll_sketch_agg(dst, {sketch_bits}) AS sketch")))
+        state = snapshot(
+            near.groupBy(F.expr("src AS node")).agg(
+                F.expr(f"hll_sketch_agg(dst, {sketch_bits}) AS sketch")
+            )
+        )
         while len(counts) <= max_hops:
-            state = advance(state, widen, 1, n_pairs="coalesce(sum(hll_sketch_estimate(sketch)), 0)")
+            state = advance(
+                state, widen, 1, n_pairs="coalesce(sum(hll_sketch_estimate(sketch)), 0)"
+            )
             counts.append(max(counts[-1], state.figures["n_pairs"]))
         state.discard()
     return counts[: max_hops + 1]
 
 
-def estimate_betweenness(links: Links, nodes: DataFrame, n_sources: int, seed: int = 0) -> DataFrame:
+def estimate_betweenness(
+    links: Links, nodes: DataFrame, n_sources: int, seed: int = 0
+) -> DataFrame:
     """(node, betweenness): about what share of the shortest paths among `nodes` pass through each.
 
     `nodes` must be one connected component. Shortest paths are counted from a random sample of
@@ -46,16 +58,24 @@ def estimate_betweenness(links: Links, nodes: DataFrame, n_sources: int, seed: i
         levels = breadth_first(edges, starts, is_symmetric=True, n_paths="sum(n_paths)")
         credited = [snapshot(levels[-1].rows.selectExpr("*", "0D AS credit"))]
         for level in reversed(levels[1:-1]):
-            owed = credited[-1].rows.selectExpr("origin", "node", "(1 + credit) / (n_paths * hops) AS owed")
+            owed = credited[-1].rows.selectExpr(
+                "origin", "node", "(1 + credit) / (n_paths * hops) AS owed"
+            )
             received = edges.follow(owed).selectExpr("origin", "dst AS node", "owed")
-            merged = level.rows.unionByName(received, allowMissingColumns=True).groupBy("origin", "node").agg(
-                F.expr("max(hops) AS hops"),
-                F.expr("max(n_paths) AS n_paths"),
-                F.expr("max(hops * n_paths) * coalesce(sum(owed), 0) AS credit"),
+            merged = (
+                level.rows.unionByName(received, allowMissingColumns=True)
+                .groupBy("origin", "node")
+                .agg(
+                    F.expr("max(hops) AS hops"),
+                    F.expr("max(n_paths) AS n_paths"),
+                    F.expr("max(hops * n_paths) * coalesce(sum(owed), 0) AS credit"),
+                )
             )
             credited.append(snapshot(merged.where("hops IS NOT NULL")))
 
     n_pairs = max((nodes.count - 1) * (nodes.count - 2) / 2, 1)
     scale = nodes.count / max(levels[0].count, 1) / n_pairs
-    credits = read_together(credited).select("node", "credit").union(nodes.rows.selectExpr("node", "0D"))
+    credits = (
+        read_together(credited).select("node", "credit").union(nodes.rows.selectExpr("node", "0D"))
+    )
     return credits.groupBy("node").agg((F.sum("credit") * scale).alias("betweenness"))

@@ -12,12 +12,16 @@ BUCKETS_PER_CANDIDATE = 64
 def frequent_values(values: DataFrame, one_in: int) -> DataFrame:
     """(value, count, n_total) for the values that fill at least one in `one_in` rows of a column.
 
-    A first pass counts hash buckets, so every task sends a bounded number of counts. A second counts
-    only the values in heavy buckets (Fang et al., "Computing iceberg queries efficiently", 1998).
-    The long tail is never shuffled, and the counts come out exact.
+    A first pass counts hash buckets, so every task sends a bounded number of counts. A second
+    counts only the values in heavy buckets (Fang et al., "Computing iceberg queries efficiently",
+    1998). The long tail is never shuffled, and the counts come out exact.
     """
-    bucketed = values.toDF("value").selectExpr("value", f"pmod(xxhash64(value), {BUCKETS_PER_CANDIDATE * one_in}) AS bucket")
-    buckets = snapshot(bucketed.groupBy("bucket").agg(F.expr("count(1) AS size")), n_total="coalesce(sum(size), 0)")
+    bucketed = values.toDF("value").selectExpr(
+        "value", f"pmod(xxhash64(value), {BUCKETS_PER_CANDIDATE * one_in}) AS bucket"
+    )
+    buckets = snapshot(
+        bucketed.groupBy("bucket").agg(F.expr("count(1) AS size")), n_total="coalesce(sum(size), 0)"
+    )
     n_total = buckets.figures["n_total"]
     # No more than `one_in` buckets can each hold that share of the rows.
     heavy = F.broadcast(buckets.rows.where(f"size * {one_in} >= {n_total}"))

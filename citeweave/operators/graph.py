@@ -1,7 +1,7 @@
 """The citation graph as viewers get it: hashed vertex ids, and one edge for every reference.
 
-Repeated references and self-citations are edges too, and papers whose ids hash alike share a vertex.
-For analyses of distinct papers and distinct citations, see `citeweave.operators.citations`.
+Repeated references and self-citations are edges too, and papers whose ids hash alike share a
+vertex. For analyses of distinct papers and distinct citations, see `citeweave.operators.citations`.
 """
 
 from dataclasses import dataclass
@@ -64,12 +64,19 @@ def _references(papers: DataFrame, vid: IdFunction) -> DataFrame:
 
 def reference_edges(papers: DataFrame, vid: IdFunction = vertex_id) -> DataFrame:
     """An edge for every reference, whether or not the cited paper is known."""
-    return _references(papers, vid).select("src", vid("ref").alias("dst"), F.lit(CITES).alias("relationship"))
+    return _references(papers, vid).select(
+        "src", vid("ref").alias("dst"), F.lit(CITES).alias("relationship")
+    )
 
 
 def citation_edges(papers: DataFrame, vid: IdFunction = vertex_id) -> DataFrame:
     """An edge for every reference that is exactly the id of some record."""
-    known = papers.where("id IS NOT NULL").selectExpr("id AS ref").distinct().withColumn("dst", vid("ref"))
+    known = (
+        papers.where("id IS NOT NULL")
+        .selectExpr("id AS ref")
+        .distinct()
+        .withColumn("dst", vid("ref"))
+    )
     # Spark's size estimates ignore `explode`, so without the hint it may broadcast all references.
     found = lookup(_references(papers, vid), known.hint("merge"), "ref")
     return found.select("src", "dst", F.lit(CITES).alias("relationship"))
@@ -90,12 +97,17 @@ def open_graph(papers: DataFrame, vid: IdFunction = vertex_id) -> Graph:
 
 def graph_from_edges(edges: DataFrame, **attributes: Column) -> Graph:
     """The graph whose vertices are the ends of the edges, all with the given attributes."""
-    return Graph(edges.selectExpr("explode(array(src, dst)) AS vid").distinct().withColumns(attributes), edges)
+    return Graph(
+        edges.selectExpr("explode(array(src, dst)) AS vid").distinct().withColumns(attributes),
+        edges,
+    )
 
 
 def induced_subgraph(graph: Graph, ids: DataFrame) -> Graph:
     """The vertices in a one-column frame of vids, and the edges between them."""
-    return Graph(graph.vertices.join(ids.toDF("vid"), "vid", "left_semi"), restrict_edges(graph.edges, ids))
+    return Graph(
+        graph.vertices.join(ids.toDF("vid"), "vid", "left_semi"), restrict_edges(graph.edges, ids)
+    )
 
 
 def degrees(edges: DataFrame) -> DataFrame:
@@ -138,7 +150,9 @@ def degree_histogram(graph: Graph) -> DataFrame:
     """
     graph = graph.with_stored_edges()
     known = materialize(all_degrees(graph))
-    edges = with_both_ends(graph.edges, known).selectExpr("least(src_degree, dst_degree) AS degree", "1 AS is_edge")
+    edges = with_both_ends(graph.edges, known).selectExpr(
+        "least(src_degree, dst_degree) AS degree", "1 AS is_edge"
+    )
     return edges.union(known.selectExpr("degree", "0")).groupBy("degree").agg(
         F.expr("count(1) - sum(is_edge) AS n_at"), F.expr("sum(is_edge) AS n_edges_at")
     )
@@ -147,7 +161,9 @@ def degree_histogram(graph: Graph) -> DataFrame:
 def count_graph(graph: Graph) -> DataFrame:
     """One row of (n_vertices, n_edges)."""
     elements = graph.vertices.selectExpr("false AS is_edge").union(graph.edges.selectExpr("true"))
-    return elements.selectExpr("count_if(NOT is_edge) AS n_vertices", "count_if(is_edge) AS n_edges")
+    return elements.selectExpr(
+        "count_if(NOT is_edge) AS n_vertices", "count_if(is_edge) AS n_edges"
+    )
 
 
 def merge_edges(edges: DataFrame) -> DataFrame:
@@ -157,13 +173,17 @@ def merge_edges(edges: DataFrame) -> DataFrame:
 
 def edge_groups(edges: DataFrame, groups: DataFrame) -> DataFrame:
     """(src, dst, src_group, dst_group) for the edges whose ends are both in a (vertex, group) frame."""
-    return with_both_ends(edges, groups.toDF("vertex", "group")).select("src", "dst", "src_group", "dst_group")
+    return with_both_ends(edges, groups.toDF("vertex", "group")).select(
+        "src", "dst", "src_group", "dst_group"
+    )
 
 
 def contract_edges(edges: DataFrame, groups: DataFrame) -> DataFrame:
     """The edges that cross between groups, repeats included, with the groups as their ends."""
     crossing = edge_groups(edges, groups).where("src_group != dst_group")
-    return crossing.selectExpr("src_group AS src", "dst_group AS dst", f"'{INTER_COMPONENT}' AS relationship")
+    return crossing.selectExpr(
+        "src_group AS src", "dst_group AS dst", f"'{INTER_COMPONENT}' AS relationship"
+    )
 
 
 def check_edge_ends(graph: Graph) -> None:

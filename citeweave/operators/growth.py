@@ -19,7 +19,8 @@ def _smallest_labels(labels: DataFrame) -> DataFrame:
 # Components only merge, so a paper's current label is the smallest it ever had.
 LABELS = MergedTable("labels", "paper_id string, component_id string", _smallest_labels)
 
-# References whose target was unknown when they came. Each is taken up when its target first arrives.
+# References whose target was unknown when they came. Each is taken up when its target first
+# arrives.
 EARLY_REFERENCES = MergedTable("early_references", "src string, dst string")
 
 
@@ -53,4 +54,6 @@ def grow_components(tables: TableSet, papers: DataFrame) -> None:
     # A superseded row holds a label that is no longer in use, so only current rows are renamed.
     rows = stored.selectExpr("*", "false AS is_new").union(unlinked.selectExpr("*", "true"))
     changed = lookup(rows, renamed, "component_id", "left").where("is_new OR merged_id IS NOT NULL")
-    LABELS.add(tables, changed.selectExpr("paper_id", "coalesce(merged_id, component_id) AS component_id"))
+    LABELS.add(
+        tables, changed.selectExpr("paper_id", "coalesce(merged_id, component_id) AS component_id")
+    )

@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
+) -> DataFrame:
     """An equi-join in which adaptive execution can always split hot keys over many tasks.
 
-    Spark splits a skewed partition only if both inputs are shuffled for this join alone and no later
-    step relies on the join's partitioning. A table that was just grouped by the join key breaks the
-    first rule, and grouping by that key afterwards breaks the second. Passing the keys through
-    `least(key, NULL)`, which changes no value, hides the partitioning at both places. A side that
-    Spark finds small is still broadcast.
+    Spark splits a skewed partition only if both inputs are shuffled for this join alone and no
+    later step relies on the join's partitioning. A table that was just grouped by the join key
+    breaks the first rule, and grouping by that key afterwards breaks the second. Passing the keys
+    through `least(key, NULL)`, which changes no value, hides the partitioning at both places. A
+    side that Spark finds small is still broadcast.
     """
     keys = [on] if isinstance(on, str) else list(on)
     opaque = {key: F.expr(f"least({key}, NULL)") for key in keys}
@@ -22,7 +24,9 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
 
 def with_end(edges: DataFrame, table: DataFrame, end: str, how: str = "inner") -> DataFrame:
     """Join a table, keyed by its first column, to one end. Its other columns get the prefix `<end>_`."""
-    return lookup(edges, table.toDF(end, *(f"{end}_{column}" for column in table.columns[1:])), end, how)
+    return lookup(
+        edges, table.toDF(end, *(f"{end}_{column}" for column in table.columns[1:])), end, how
+    )
 
 
 def with_both_ends(edges: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
@@ -39,7 +43,10 @@ def with_shorter_end(edges: DataFrame, members: DataFrame) -> DataFrame:
     key = members.columns[0]
     sized = with_both_ends(edges, members.groupBy(key).count())
     oriented = sized.selectExpr(
-        "src", "dst", f"if(src_count <= dst_count, src, dst) AS {key}", "if(src_count <= dst_count, dst, src) AS anchor"
+        "src",
+        "dst",
+        f"if(src_count <= dst_count, src, dst) AS {key}",
+        "if(src_count <= dst_count, dst, src) AS anchor",
     )
     return lookup(oriented, members, key).drop(key)
 

@@ -24,8 +24,12 @@ class KeyedTable:
         rows = tables.read(self.name)
         columns = rows.drop("version", "is_deleted").columns
         if len(tables.folders(self.name)) > 1:
-            newest = rows.where("version > 0").groupBy(*self.keys).agg(F.expr("max(version) AS newest"))
-            rows = lookup(rows, newest, self.keys, "left").where("version = coalesce(newest, 0) AND NOT is_deleted")
+            newest = (
+                rows.where("version > 0").groupBy(*self.keys).agg(F.expr("max(version) AS newest"))
+            )
+            rows = lookup(rows, newest, self.keys, "left").where(
+                "version = coalesce(newest, 0) AND NOT is_deleted"
+            )
         return rows.select(*columns)
 
     def replace(self, tables: TableSet, rows: DataFrame) -> None:
@@ -39,5 +43,7 @@ class KeyedTable:
         """
         if tables.needs_compaction(self.name):
             self.replace(tables, self.read(tables))
-        update = rows.selectExpr("*", f"{is_deleted} AS is_deleted", f"{len(tables.folders(self.name))} AS version")
+        update = rows.selectExpr(
+            "*", f"{is_deleted} AS is_deleted", f"{len(tables.folders(self.name))} AS version"
+        )
         return tables.append(self.name, update.to(tables.read(self.name).schema))

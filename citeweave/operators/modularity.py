@@ -39,20 +39,39 @@ class Hierarchy:
 
         Any of `nodes` without links forms a community of its own at every level.
         """
-        paths = ", ".join(f"array({', '.join(self.levels[start:])})" for start in range(len(self.levels)))
-        placed = materialize(self.members.selectExpr("node", f"posexplode(array({paths})) AS (depth, path)"))
-        names = placed.groupBy("path").agg(F.expr("min(node) AS community"), F.expr("count(1) AS size"))
-        linked = lookup(placed, names, "path").selectExpr("depth + 1L AS level", "node", "community", "size")
+        paths = ", ".join(
+            f"array({', '.join(self.levels[start:])})" for start in range(len(self.levels))
+        )
+        placed = materialize(
+            self.members.selectExpr("node", f"posexplode(array({paths})) AS (depth, path)")
+        )
+        names = placed.groupBy("path").agg(
+            F.expr("min(node) AS community"), F.expr("count(1) AS size")
+        )
+        linked = lookup(placed, names, "path").selectExpr(
+            "depth + 1L AS level", "node", "community", "size"
+        )
         unlinked = nodes.join(placed.where("depth = 0"), "node", "left_anti")
-        return linked.union(unlinked.selectExpr(f"explode(sequence(1L, {len(self.levels)}))", "node", "node", "1L"))
+        return linked.union(
+            unlinked.selectExpr(f"explode(sequence(1L, {len(self.levels)}))", "node", "node", "1L")
+        )
 
 
 def _store_level(edges: DataFrame) -> Snapshot:
     """Merge symmetric (src, dst, weight) rows. Every node gets a loop that carries its `volume`."""
-    rows = edges.selectExpr("src", "stack(2, dst, weight, NULL, src, 0L, weight) AS (dst, weight, volume)")
-    merged = rows.groupBy("src", "dst").agg(F.expr("sum(weight) AS weight"), F.expr("sum(volume) AS volume"))
-    inside, by_chance = "sum(if(src = dst, weight, 0)) / sum(weight)", "sum(pow(volume, 2)) / pow(sum(weight), 2)"
-    return snapshot(merged, total="coalesce(sum(weight), 1)", modularity=f"coalesce({inside} - {by_chance}, 0)")
+    rows = edges.selectExpr(
+        "src", "stack(2, dst, weight, NULL, src, 0L, weight) AS (dst, weight, volume)"
+    )
+    merged = rows.groupBy("src", "dst").agg(
+        F.expr("sum(weight) AS weight"), F.expr("sum(volume) AS volume")
+    )
+    inside, by_chance = (
+        "sum(if(src = dst, weight, 0)) / sum(weight)",
+        "sum(pow(volume, 2)) / pow(sum(weight), 2)",
+    )
+    return snapshot(
+        merged, total="coalesce(sum(weight), 1)", modularity=f"coalesce({inside} - {by_chance}, 0)"
+    )
 
 
 def _contract(level: Snapshot, communities: DataFrame) -> Snapshot:
@@ -67,23 +86,39 @@ def _volumes(level: Snapshot) -> DataFrame:
 def _best_moves(messages: DataFrame, total_weight: int) -> DataFrame:
     """(node, community, volume, turn) after one sweep, given the communities in and around each node."""
     is_heard = f"src = dst OR pmod(xxhash64(dst, turn), 100) < {MOVING_PERCENT}"
-    options = messages.where(is_heard).groupBy("dst", "dst_volume", "turn", "community", "mass").agg(
-        F.expr("sum(if(src = dst, 0, weight)) AS weight"), F.expr("any(src = dst) AS is_own")
+    options = (
+        messages.where(is_heard)
+        .groupBy("dst", "dst_volume", "turn", "community", "mass")
+        .agg(F.expr("sum(if(src = dst, 0, weight)) AS weight"), F.expr("any(src = dst) AS is_own"))
     )
     gain = f"weight - dst_volume * ((mass - if(is_own, dst_volume, 0)) / {total_weight})"
-    chosen = options.groupBy("dst", "dst_volume", "turn").agg(F.expr(f"max(({gain}, is_own, community)) AS best"))
-    return chosen.selectExpr("dst AS node", "best.community", "dst_volume AS volume", "turn + 1 AS turn")
+    chosen = options.groupBy("dst", "dst_volume", "turn").agg(
+        F.expr(f"max(({gain}, is_own, community)) AS best")
+    )
+    return chosen.selectExpr(
+        "dst AS node", "best.community", "dst_volume AS volume", "turn + 1 AS turn"
+    )
 
 
 def _move_nodes(level: Snapshot, start: DataFrame, number: int) -> DataFrame:
     """Improve a stored assignment (node, community, volume) of a level's nodes."""
-    with adjacency(with_end(level.rows.drop("volume"), _volumes(level), "dst"), level.count) as edges:
+    with adjacency(
+        with_end(level.rows.drop("volume"), _volumes(level), "dst"), level.count
+    ) as edges:
 
         def sweep(nodes: DataFrame) -> DataFrame:
             masses = nodes.groupBy("community").agg(F.expr("sum(volume) AS mass"))
-            return _best_moves(edges.follow(lookup(nodes, masses, "community")), level.figures["total"])
-
-        state = snapshot(sweep(start.selectExpr("node", "community", "volume", f"{number * SWEEPS_PER_LEVEL} AS turn")))
+            return _best_moves(
+                edges.follow(lookup(nodes, masses, "community")), level.figures["total"]
+            )
+
+        state = snapshot(
+            sweep(
+                start.selectExpr(
+                    "node", "community", "volume", f"{number * SWEEPS_PER_LEVEL} AS turn"
+                )
+            )
+        )
         for _ in range(SWEEPS_PER_LEVEL - 1):
             state = advance(state, sweep, 1)
     return state.rows.select("node", "community")
@@ -99,7 +134,9 @@ def modularity_hierarchy(links: DataFrame) -> Hierarchy:
         gain = coarser.figures["modularity"] - level.figures["modularity"]
         if gain > 0 or not names:
             names.append(f"level_{len(names) + 1}")
-            members = lookup(members, moved.toDF("community", names[-1]), "community").withColumn("community", F.col(names[-1]))
+            members = lookup(members, moved.toDF("community", names[-1]), "community").withColumn(
+                "community", F.col(names[-1])
+            )
         if gain <= MIN_RELATIVE_GAIN * abs(coarser.figures["modularity"]):
             break
         level = coarser
@@ -112,6 +149,12 @@ def modularity_hierarchy(links: DataFrame) -> Hierarchy:
 def modularity_by_level(links: DataFrame, assignment: DataFrame) -> DataFrame:
     """(level, modularity) of stored (level, node, community) rows, over symmetric (src, dst) rows."""
     starts = lookup(links, assignment.selectExpr("level", "node AS src", "community"), "src")
-    ends = lookup(starts, assignment.selectExpr("level", "node AS dst", "community AS far"), ["level", "dst"])
-    sums = ends.groupBy("level", "community").agg(F.expr("count(1) AS mass"), F.expr("count_if(far = community) AS inside"))
-    return sums.groupBy("level").agg(F.expr("sum(inside) / sum(mass) - sum(pow(mass, 2)) / pow(sum(mass), 2) AS modularity"))
+    ends = lookup(
+        starts, assignment.selectExpr("level", "node AS dst", "community AS far"), ["level", "dst"]
+    )
+    sums = ends.groupBy("level", "community").agg(
+        F.expr("count(1) AS mass"), F.expr("count_if(far = community) AS inside")
+    )
+    return sums.groupBy("level").agg(
+        F.expr("sum(inside) / sum(mass) - sum(pow(mass, 2)) / pow(sum(mass), 2) AS modularity")
+    )

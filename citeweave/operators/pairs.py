@@ -21,7 +21,9 @@ def pairs_within(members: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     members = members.toDF("grp", "item")
     sizes = members.groupBy("grp").agg(F.expr("count(1) AS group_size")).where("group_size > 1")
     n_blocks = f"ceil(group_size / {block_size})"
-    placed = lookup(members, sizes, "grp").selectExpr("*", f"pmod(xxhash64(item), {n_blocks}) AS block")
+    placed = lookup(members, sizes, "grp").selectExpr(
+        "*", f"pmod(xxhash64(item), {n_blocks}) AS block"
+    )
     copies = placed.selectExpr("*", f"explode(sequence(0, {n_blocks} - 1)) AS other").selectExpr(
         "*", "least(block, other) AS low", "greatest(block, other) AS high"
     )
@@ -35,7 +37,9 @@ def pairs_within(members: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
         )
     )
     return (
-        tiles.selectExpr("grp", "group_size", "low = high AS is_one_block", "rights", "explode(lefts) AS x")
+        tiles.selectExpr(
+            "grp", "group_size", "low = high AS is_one_block", "rights", "explode(lefts) AS x"
+        )
         .selectExpr("grp", "group_size", "is_one_block", "x", "explode(rights) AS y")
         .where("NOT is_one_block OR x < y")
         .selectExpr("grp", "group_size", "least(x, y) AS a", "greatest(x, y) AS b")
@@ -44,7 +48,9 @@ def pairs_within(members: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
 
 def _with_frequency(members: DataFrame) -> DataFrame:
     """(item, element, frequency) for the elements that at least two items have."""
-    frequencies = members.groupBy("element").agg(F.expr("count(1) AS frequency")).where("frequency > 1")
+    frequencies = (
+        members.groupBy("element").agg(F.expr("count(1) AS frequency")).where("frequency > 1")
+    )
     return materialize(lookup(members, frequencies, "element"))
 
 
@@ -64,7 +70,9 @@ def overlapping_pairs(members: DataFrame, min_common: int) -> DataFrame:
     if min_common < 2:
         raise ValueError("min_common must be at least 2")
     members = members.toDF("item", "element")
-    shared = _with_frequency(members).selectExpr("item", "element", "struct(frequency, element) AS rarity")
+    shared = _with_frequency(members).selectExpr(
+        "item", "element", "struct(frequency, element) AS rarity"
+    )
     last = top_per_group(shared, ["item"], [F.desc("rarity")], min_common - 1)
     tails = last.groupBy("item").agg(F.expr("sort_array(collect_list(rarity)) AS tail"))
     outlines = members.groupBy("item").agg(
@@ -73,7 +81,9 @@ def overlapping_pairs(members: DataFrame, min_common: int) -> DataFrame:
     items = materialize(tails.join(outlines, "item"))
 
     heads = lookup(shared, items, "item").where("rarity < tail[0]").select("element", "item")
-    candidates = pairs_within(materialize(heads)).groupBy("a", "b").agg(F.expr("count(1) AS n_in_heads"))
+    candidates = (
+        pairs_within(materialize(heads)).groupBy("a", "b").agg(F.expr("count(1) AS n_in_heads"))
+    )
     sides = with_both_ends(candidates.toDF("src", "dst", "n_in_heads"), items).selectExpr(
         "src AS a", "dst AS b", "src_size AS size_a", "dst_size AS size_b", "n_in_heads",
         """if(src_tail[0] < dst_tail[0],
@@ -85,18 +95,26 @@ def overlapping_pairs(members: DataFrame, min_common: int) -> DataFrame:
     possible = f"filter(probe.elements, e -> probe.signature & {_signature_bit('e')} != 0)"
     hopeful = sides.where(f"n_in_heads + size({possible}) >= {min_common}")
     probes = hopeful.selectExpr(*pair, "probe.item", "explode(probe.elements) AS element")
-    checked = lookup(probes, shared.selectExpr("item", "element", "true AS is_common"), ["item", "element"], "left")
+    checked = lookup(
+        probes,
+        shared.selectExpr("item", "element", "true AS is_common"),
+        ["item", "element"],
+        "left",
+    )
     counted = checked.groupBy(*pair).agg(F.expr("n_in_heads + count(is_common) AS n_common"))
-    return counted.where(f"n_common >= {min_common}").select("a", "b", "n_common", "size_a", "size_b")
+    return counted.where(f"n_common >= {min_common}").select(
+        "a", "b", "n_common", "size_a", "size_b"
+    )
 
 
 def similar_pairs(members: DataFrame, min_similarity: float, min_size: int = 1) -> DataFrame:
     """(a, b, similarity) for all items of at least `min_size` whose Jaccard similarity is high enough.
 
     `members` holds distinct (item, element) rows and should be stored. This is the prefix and
-    position filter of Xiao et al., "Efficient similarity joins for near duplicate detection" (2008),
-    which misses no pair: from their rarest common element on, both items must still have enough
-    elements left to reach the overlap they need, so frequent elements rarely produce candidates.
+    position filter of Xiao et al., "Efficient similarity joins for near duplicate detection"
+    (2008), which misses no pair: from their rarest common element on, both items must still have
+    enough elements left to reach the overlap they need, so frequent elements rarely produce
+    candidates.
     """
     members = members.toDF("item", "element")
     sizes = members.groupBy("item").agg(F.expr("count(1) AS size")).where(f"size >= {min_size}")
@@ -104,11 +122,14 @@ def similar_pairs(members: DataFrame, min_similarity: float, min_size: int = 1)
     # The filters may let a pair too many through, but rounding must never make them drop one.
     bound = f"{min_similarity * (1 - 1e-9)!r}D"
 
-    # Elements of equal frequency share a position, so this window sees a histogram and not whole sets.
+    # Elements of equal frequency share a position, so this window sees a histogram and not whole
+    # sets.
     histogram = shared.groupBy("item", "size", "frequency").agg(F.expr("count(1) AS n_elements"))
     n_left = F.sum("n_elements").over(Window.partitionBy("item").orderBy(F.desc("frequency")))
     positions = histogram.withColumn("n_left", n_left).where(f"n_left >= {bound} * size")
-    prefixes = lookup(shared, positions.select("item", "frequency", "n_left"), ["item", "frequency"])
+    prefixes = lookup(
+        shared, positions.select("item", "frequency", "n_left"), ["item", "frequency"]
+    )
 
     candidates = (
         pairs_within(materialize(prefixes).selectExpr("element", "struct(item, size, n_left)"))
@@ -119,5 +140,7 @@ def similar_pairs(members: DataFrame, min_similarity: float, min_size: int = 1)
     elements = shared.select("item", "element")
     listed = lookup(candidates, elements.toDF("a", "element"), "a")
     common = lookup(listed, elements.toDF("b", "element"), ["b", "element"])
-    scored = common.groupBy("a", "b", "n_both").agg(F.expr("count(1) / (n_both - count(1)) AS similarity"))
+    scored = common.groupBy("a", "b", "n_both").agg(
+        F.expr("count(1) / (n_both - count(1)) AS similarity")
+    )
     return scored.where(F.col("similarity") >= min_similarity).drop("n_both")

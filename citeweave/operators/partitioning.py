@@ -23,34 +23,55 @@ def _trade(messages: DataFrame) -> DataFrame:
     keenest of one side is matched with the keenest of the other, and so on while the pair gains.
     """
     tally = messages.groupBy("dst", "piece").agg(
-        F.expr("count_if(src != dst) AS n_links"), F.expr("max(lot) FILTER (WHERE src = dst) AS lot")
+        F.expr("count_if(src != dst) AS n_links"),
+        F.expr("max(lot) FILTER (WHERE src = dst) AS lot"),
     )
     views = tally.groupBy("dst").agg(
         F.expr("max(struct(n_links, piece, lot)) FILTER (WHERE lot IS NOT NULL) AS here"),
         F.expr("max(struct(n_links, piece, lot)) FILTER (WHERE lot IS NULL) AS there"),
     )
     wishes = views.selectExpr(
-        "dst AS node", "here.piece", "here.lot", "there.n_links - here.n_links AS gain",
+        "dst AS node",
+        "here.piece",
+        "here.lot",
+        "there.n_links - here.n_links AS gain",
         f"if(there IS NOT NULL AND pmod(here.lot, 100) < {MOVING_PERCENT}, there.piece, here.piece) AS wanted",
     )
     # These windows see at most the nodes of two pieces.
-    border = wishes.selectExpr("*", "least(piece, wanted) AS low", "greatest(piece, wanted) AS high").repartition("low", "high")
-    queued = border.selectExpr("*", "row_number() OVER (PARTITION BY low, high, piece ORDER BY gain DESC, node) AS turn")
+    border = (
+        wishes.selectExpr("*", "least(piece, wanted) AS low", "greatest(piece, wanted) AS high")
+        .repartition("low", "high")
+    )
+    queued = border.selectExpr(
+        "*", "row_number() OVER (PARTITION BY low, high, piece ORDER BY gain DESC, node) AS turn"
+    )
     match = "OVER (PARTITION BY low, high, turn)"
     return queued.selectExpr(
-        "node", f"if(count(1) {match} = 2 AND sum(gain) {match} > 0, wanted, piece) AS piece", "xxhash64(lot) AS lot"
+        "node",
+        f"if(count(1) {match} = 2 AND sum(gain) {match} > 0, wanted, piece) AS piece",
+        "xxhash64(lot) AS lot",
     )
 
 
-def balanced_pieces(links: DataFrame, nodes: DataFrame, max_size: int, n_trades: int = 5) -> DataFrame:
+def balanced_pieces(
+    links: DataFrame, nodes: DataFrame, max_size: int, n_trades: int = 5
+) -> DataFrame:
     """(node, piece): as few pieces of at most `max_size` as will do, differing in size by at most one.
 
     `links` are the distinct, symmetric (src, dst) rows among `nodes`.
     """
     links = snapshot(links)
     hierarchy = modularity_hierarchy(links.rows)
-    line = number_rows(nodes.join(hierarchy.members, "node", "left"), [*reversed(hierarchy.levels), "node"], "position")
+    line = number_rows(
+        nodes.join(hierarchy.members, "node", "left"),
+        [*reversed(hierarchy.levels), "node"],
+        "position",
+    )
     piece = f"CAST(position AS decimal(19)) * {math.ceil(line.count / max_size)} DIV {max(line.count, 1)} AS piece"
     state = snapshot(line.rows.selectExpr("node", piece, "xxhash64(node) AS lot"))
-    with adjacency(with_loops(links.rows, line.rows.select("node")), links.count + line.count) as edges:
-        return advance(state, lambda pieces: _trade(edges.follow(pieces)), n_trades).rows.drop("lot")
+    with adjacency(
+        with_loops(links.rows, line.rows.select("node")), links.count + line.count
+    ) as edges:
+        return (
+            advance(state, lambda pieces: _trade(edges.follow(pieces)), n_trades).rows.drop("lot")
+        )

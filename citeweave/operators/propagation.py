@@ -25,7 +25,9 @@ def propagate_labels(network: Network, n_steps: int = 5) -> DataFrame:
 
         def vote(labels: DataFrame) -> DataFrame:
             tally = edges.follow(labels).groupBy("dst", "label").count()
-            winners = tally.groupBy("dst").agg(F.expr("min(struct(-count AS deficit, label)) AS winner"))
+            winners = tally.groupBy("dst").agg(
+                F.expr("min(struct(-count AS deficit, label)) AS winner")
+            )
             return winners.selectExpr("dst AS node", "winner.label")
 
         labels = advance(state, vote, n_steps - 1).rows

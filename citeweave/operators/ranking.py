@@ -26,7 +26,9 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Nu
     Each partition of a distributed sort numbers its own rows and adds the sizes of the partitions
     before it. Those sizes, one number per partition, are all that is collected.
     """
-    stored = snapshot(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()), last=f"max({name})")
+    stored = snapshot(
+        rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()), last=f"max({name})"
+    )
     ordered = stored.rows
     if stored.figures["last"] in (None, stored.count - 1):
         return Numbered(ordered, stored.count)
@@ -39,14 +41,20 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Nu
     return Numbered(ordered.withColumn(name, number), stored.count)
 
 
-def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
+def top_per_group(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], k: int
+) -> DataFrame:
     """The first `k` rows of each group, with their `place` from 1.
 
     For `k` up to 1,000 Spark applies the limit in every task before it shuffles, so a huge group
     sends only `k` rows per task.
     """
     place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-    return rows.withColumn("place", place).where(f"place <= {k}").withColumn("place", F.expr("bigint(place)"))
+    return (
+        rows.withColumn("place", place)
+        .where(f"place <= {k}")
+        .withColumn("place", F.expr("bigint(place)"))
+    )
 
 
 def top_rows(rows: DataFrame, order: Sequence[Column | str], k: int) -> DataFrame:
@@ -62,4 +70,6 @@ def totals_from(histogram: DataFrame, key: str, **sums: str) -> DataFrame:
     least `k (k - 1) / 2`, even 10^12 counted things make fewer than 1.5 million rows.
     """
     at_least = Window.orderBy(F.desc(key)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return histogram.withColumns({name: F.sum(F.expr(sql)).over(at_least) for name, sql in sums.items()})
+    return histogram.withColumns(
+        {name: F.sum(F.expr(sql)).over(at_least) for name, sql in sums.items()}
+    )

@@ -18,14 +18,22 @@ def next_level(edges: Adjacency, frontier: DataFrame, seen: DataFrame, **carried
 
     `carried` names further columns, each with the SQL aggregate that merges what reaches a node.
     """
-    reached = edges.follow(frontier).selectExpr("origin", "dst AS node", "hops + 1 AS hops", *carried)
-    arrivals = reached.unionByName(seen.selectExpr("origin", "node", "-1L AS hops"), allowMissingColumns=True)
+    reached = edges.follow(frontier).selectExpr(
+        "origin", "dst AS node", "hops + 1 AS hops", *carried
+    )
+    arrivals = reached.unionByName(
+        seen.selectExpr("origin", "node", "-1L AS hops"), allowMissingColumns=True
+    )
     merges = [F.expr(f"{sql} AS {name}") for name, sql in {"hops": "min(hops)", **carried}.items()]
     return arrivals.groupBy("origin", "node").agg(*merges).where("hops > 0")
 
 
 def breadth_first(
-    edges: Adjacency, starts: DataFrame, is_symmetric: bool, max_hops: int | None = None, **carried: str
+    edges: Adjacency,
+    starts: DataFrame,
+    is_symmetric: bool,
+    max_hops: int | None = None,
+    **carried: str,
 ) -> list[Snapshot]:
     """The levels (origin, node, hops) of a search from distinct (origin, node) rows, nearest first.
 
@@ -49,16 +57,29 @@ def _meet(pairs: DataFrame, recent: DataFrame, depth: int) -> DataFrame:
 
     Without one, the pair `is_open` as long as both of its searches still find new nodes.
     """
-    sides = pairs.selectExpr("origin_a", "origin_b", "stack(2, true, origin_a, false, origin_b) AS (is_a, origin)")
-    at_node = lookup(recent, sides, "origin").groupBy("origin_a", "origin_b", "node").agg(
-        F.expr("min(path) FILTER (WHERE is_a) AS path_a"), F.expr("min(path) FILTER (WHERE NOT is_a) AS path_b")
+    sides = pairs.selectExpr(
+        "origin_a", "origin_b", "stack(2, true, origin_a, false, origin_b) AS (is_a, origin)"
+    )
+    at_node = (
+        lookup(recent, sides, "origin")
+        .groupBy("origin_a", "origin_b", "node")
+        .agg(
+            F.expr("min(path) FILTER (WHERE is_a) AS path_a"),
+            F.expr("min(path) FILTER (WHERE NOT is_a) AS path_b"),
+        )
+    )
+    joined = at_node.withColumn(
+        "chain", F.expr("concat(path_a, reverse(slice(path_b, 1, size(path_b) - 1)))")
     )
-    joined = at_node.withColumn("chain", F.expr("concat(path_a, reverse(slice(path_b, 1, size(path_b) - 1)))"))
     outcomes = joined.groupBy("origin_a", "origin_b").agg(
-        F.expr("min(struct(size(chain) AS length, chain)) FILTER (WHERE chain IS NOT NULL) AS best"),
+        F.expr(
+            "min(struct(size(chain) AS length, chain)) FILTER (WHERE chain IS NOT NULL) AS best"
+        ),
         F.expr(f"max(size(path_a)) > {depth} AND max(size(path_b)) > {depth} AS is_growing"),
     )
-    return outcomes.selectExpr("origin_a", "origin_b", "best.chain AS path", "best IS NULL AND is_growing AS is_open")
+    return outcomes.selectExpr(
+        "origin_a", "origin_b", "best.chain AS path", "best IS NULL AND is_growing AS is_open"
+    )
 
 
 def shortest_chains(edges: Adjacency, starts: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -77,6 +98,9 @@ def shortest_chains(edges: Adjacency, starts: DataFrame, pairs: DataFrame) -> Da
         pairs = outcomes[-1].rows.where("is_open")
         wanted = pairs.selectExpr("explode(array(origin_a, origin_b)) AS origin")
         frontier = lookup(recent[-1].rows, wanted, "origin", "left_semi")
-        recent = [recent[-1], snapshot(next_level(edges, frontier, seen, path="array_append(min(path), node)"))]
+        recent = [
+            recent[-1],
+            snapshot(next_level(edges, frontier, seen, path="array_append(min(path), node)")),
+        ]
     found = read_together(outcomes).where("path IS NOT NULL")
     return found.selectExpr("origin_a", "origin_b", "size(path) - 1L AS hops", "path")

@@ -25,7 +25,11 @@ def consolidate(papers: DataFrame) -> DataFrame:
     cited = rows.selectExpr("id", "explode(refs) AS ref").distinct()
     lists = cited.groupBy("id").agg(F.expr("sort_array(collect_list(ref)) AS refs"))
     return kept.join(lists, "id", "left").selectExpr(
-        "id", "kept.title", "kept.year", "coalesce(refs, array()) AS refs", *(f"kept.{column}" for column in others)
+        "id",
+        "kept.title",
+        "kept.year",
+        "coalesce(refs, array()) AS refs",
+        *(f"kept.{column}" for column in others),
     )
 
 
@@ -41,7 +45,9 @@ def upsert_papers(tables: TableSet, records: DataFrame) -> DataFrame:
 
 def latest_changes(changes: DataFrame) -> DataFrame:
     """The current change of each id: the greatest by (changed_at, change_id), whenever it arrived."""
-    latest = F.expr("max_by(struct(changed_at, change_id, op, title, year, refs), (changed_at, change_id)) AS latest")
+    latest = F.expr(
+        "max_by(struct(changed_at, change_id, op, title, year, refs), (changed_at, change_id)) AS latest"
+    )
     return changes.where("id IS NOT NULL").groupBy("id").agg(latest).select("id", "latest.*")
 
 
@@ -56,8 +62,12 @@ LATEST_CHANGES = MergedTable(
 def newer_changes(changes: DataFrame, applied: DataFrame) -> DataFrame:
     """The current changes that are newer than all applied ones, each with the one it `replaces`."""
     earlier = latest_changes(applied.join(changes.select("id").distinct(), "id", "left_semi"))
-    paired = latest_changes(changes).join(earlier.selectExpr("id", "struct(*) AS replaces"), "id", "left")
-    return paired.where("replaces IS NULL OR (changed_at, change_id) > (replaces.changed_at, replaces.change_id)")
+    paired = latest_changes(changes).join(
+        earlier.selectExpr("id", "struct(*) AS replaces"), "id", "left"
+    )
+    return paired.where(
+        "replaces IS NULL OR (changed_at, change_id) > (replaces.changed_at, replaces.change_id)"
+    )
 
 
 def _touching(edges: DataFrame, changes: DataFrame) -> DataFrame:
@@ -70,8 +80,8 @@ def apply_changes(tables: TableSet, changes: DataFrame) -> DataFrame:
     """Within a transaction, merge a feed into the stored papers and citations.
 
     Only citations with a changed paper at one end are worked out again. Each id's version is
-    remembered, so replays and late, older changes do nothing in later runs either. Returns
-    (src, dst, action) for the citations that were `added` or `removed`.
+    remembered, so replays and late, older changes do nothing in later runs either. Returns (src,
+    dst, action) for the citations that were `added` or `removed`.
     """
     fresh = newer_changes(changes, LATEST_CHANGES.added_rows(tables))
     fresh = LATEST_CHANGES.add(tables, fresh.drop("replaces"))

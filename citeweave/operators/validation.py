@@ -23,17 +23,30 @@ def broken_rules(papers: DataFrame) -> DataFrame:
     """(id, rules) for every row of the table, with the names of the rules it breaks, if any."""
     # Rows have no key of their own. They get one that holds because it is stored at once.
     rows = materialize(
-        papers.selectExpr("monotonically_increasing_id() AS row_key", "id", "title IS NULL AS has_no_title", "year", "refs")
+        papers.selectExpr(
+            "monotonically_increasing_id() AS row_key",
+            "id",
+            "title IS NULL AS has_no_title",
+            "year",
+            "refs",
+        )
+    )
+    known = (
+        rows.where("id IS NOT NULL")
+        .groupBy("id")
+        .agg(F.expr("count(1) AS n_copies"), F.expr("min(year) AS first_year"))
     )
-    known = rows.where("id IS NOT NULL").groupBy("id").agg(F.expr("count(1) AS n_copies"), F.expr("min(year) AS first_year"))
     known = materialize(known)
 
     cited = rows.selectExpr("row_key", "year", "explode(refs) AS id").where("id IS NOT NULL")
     doubtful = lookup(cited, known, "id", "left").where("n_copies IS NULL OR first_year > year")
     by_row = doubtful.groupBy("row_key").agg(
-        F.expr("any(n_copies IS NULL) AS cites_absent"), F.expr("any(first_year > year) AS cites_later")
+        F.expr("any(n_copies IS NULL) AS cites_absent"),
+        F.expr("any(first_year > year) AS cites_later"),
+    )
+    checked = lookup(
+        rows.join(by_row, "row_key", "left"), known.where("n_copies > 1"), "id", "left"
     )
-    checked = lookup(rows.join(by_row, "row_key", "left"), known.where("n_copies > 1"), "id", "left")
     names = ", ".join(f"if({condition}, '{rule}', NULL)" for rule, condition in RULES.items())
     return checked.selectExpr("id", f"array_compact(array({names})) AS rules")
 
@@ -42,4 +55,6 @@ def count_breaches(checked: DataFrame) -> DataFrame:
     """(rule, n_rows, n_total) over the rows of `broken_rules`, including rules that none breaks."""
     breaches = [f"count_if(array_contains(rules, '{rule}')) AS {rule}" for rule in RULES]
     counts = checked.selectExpr("count(1) AS n_total", *breaches)
-    return counts.unpivot("n_total", list(RULES), "rule", "n_rows").select("rule", "n_rows", "n_total")
+    return counts.unpivot("n_total", list(RULES), "rule", "n_rows").select(
+        "rule", "n_rows", "n_total"
+    )

@@ -15,10 +15,10 @@ def pagerank(network: Network, tolerance: float = 0.009, max_steps: int = 500) -
     """(node, score), summing to 1, with every single score within `tolerance` of the exact one.
 
     Papers that cite nothing spread their score evenly, which only scales the solution. It is thus
-    proportional to the sum over k of (damping x citations)^k applied to a vector of ones, and a step
-    passes on each node's latest `gain`. Once no gain exceeds the tolerance, all that is still to come
-    adds less than that share to any node's total. Tiny gains are held back until they add up, so
-    after the first few steps most edges carry nothing.
+    proportional to the sum over k of (damping x citations)^k applied to a vector of ones, and a
+    step passes on each node's latest `gain`. Once no gain exceeds the tolerance, all that is still
+    to come adds less than that share to any node's total. Tiny gains are held back until they add
+    up, so after the first few steps most edges carry nothing.
     """
     citations = network.links.directed()
     nodes = materialize(out_degrees(network.nodes, citations))
@@ -29,7 +29,9 @@ def pagerank(network: Network, tolerance: float = 0.009, max_steps: int = 500) -
         def step(state: DataFrame) -> DataFrame:
             held = f"if(gain < {tolerance / 4}D, gain, 0)"
             share = f"{DAMPING}D * (gain - {held}) / greatest(degree, 1)"
-            sent = edges.follow(state.selectExpr("node", "total", f"{held} AS held", f"{share} AS share"))
+            sent = edges.follow(
+                state.selectExpr("node", "total", f"{held} AS held", f"{share} AS share")
+            )
             received = sent.where("src = dst OR share > 0").groupBy("dst").agg(
                 F.expr("sum(if(src = dst, total, share)) AS total"),
                 F.expr("sum(if(src = dst, held, share)) AS gain"),
@@ -54,23 +56,40 @@ def walk_scores(network: Network, starts: DataFrame, n_steps: int = 10) -> DataF
     up (1 - damping) x damping^k times the chance of being at the node after k steps.
     """
     neighbours = network.links.symmetric()
-    nodes = out_degrees(network.nodes, neighbours).join(starts.selectExpr("node", "true AS is_start"), "node", "left")
+    nodes = out_degrees(network.nodes, neighbours).join(
+        starts.selectExpr("node", "true AS is_start"), "node", "left"
+    )
     nodes = snapshot(nodes, n_starts="count(is_start)")
     # Nodes that the walk cannot have reached yet hold null, which sums leave out.
     first = f"if(is_start, {(1 - DAMPING) / max(nodes.figures['n_starts'], 1)!r}D, NULL)"
-    state = snapshot(nodes.rows.selectExpr("node", f"{first} AS score", f"{first} AS gain", "degree", "is_start"))
+    state = snapshot(
+        nodes.rows.selectExpr("node", f"{first} AS score", f"{first} AS gain", "degree", "is_start")
+    )
 
-    with adjacency(with_loops(neighbours, network.nodes), 2 * network.links.count + network.n_papers) as edges:
+    with adjacency(
+        with_loops(neighbours, network.nodes), 2 * network.links.count + network.n_papers
+    ) as edges:
 
         def step(state: DataFrame) -> DataFrame:
-            sent = edges.follow(state.selectExpr("*", f"{DAMPING}D * gain / greatest(degree, 1) AS share"))
+            sent = edges.follow(
+                state.selectExpr("*", f"{DAMPING}D * gain / greatest(degree, 1) AS share")
+            )
             received = sent.groupBy("dst").agg(
                 F.expr("sum(share) FILTER (WHERE src != dst OR degree = 0) AS gain"),
-                *(F.expr(f"max({own}) FILTER (WHERE src = dst) AS {own}") for own in ("score", "degree", "is_start")),
+                *(
+                    F.expr(f"max({own}) FILTER (WHERE src = dst) AS {own}")
+                    for own in ("score", "degree", "is_start")
+                ),
             )
             return received.selectExpr(
-                "dst AS node", "coalesce(score + gain, score, gain) AS score", "gain", "degree", "is_start"
+                "dst AS node",
+                "coalesce(score + gain, score, gain) AS score",
+                "gain",
+                "degree",
+                "is_start",
             )
 
         state = advance(state, step, n_steps)
-    return state.rows.where("score IS NOT NULL").selectExpr("node", "score", "is_start IS NOT NULL AS is_start")
+    return state.rows.where("score IS NOT NULL").selectExpr(
+        "node", "score", "is_start IS NOT NULL AS is_start"
+    )

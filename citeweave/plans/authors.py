@@ -33,10 +33,18 @@ def coauthor_components(spark: SparkSession, data_dir: str) -> DataFrame:
     anchors = materialize(bylines.groupBy("paper_id").agg(F.expr("min(author_id) AS vid")))
     links = lookup(bylines, anchors, "paper_id").selectExpr("author_id AS src", "vid AS dst")
     members = find_components(bylines.select("author_id").distinct(), links).members
-    networks = members.join(anchors.groupBy("vid").count(), "vid", "left").groupBy("cluster").agg(
-        F.expr("min(vid) AS network_id"), F.expr("count(1) AS n_authors"), F.expr("sum(count) AS n_papers")
+    networks = (
+        members.join(anchors.groupBy("vid").count(), "vid", "left")
+        .groupBy("cluster")
+        .agg(
+            F.expr("min(vid) AS network_id"),
+            F.expr("count(1) AS n_authors"),
+            F.expr("sum(count) AS n_papers"),
+        )
+    )
+    return lookup(members, networks, "cluster").selectExpr(
+        "vid AS author_id", "network_id", "n_authors", "n_papers"
     )
-    return lookup(members, networks, "cluster").selectExpr("vid AS author_id", "network_id", "n_authors", "n_papers")
 
 
 def author_impact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,13 +53,24 @@ def author_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     bylines, cited = materialize(paper_authors(papers)), materialize(citations(papers))
     received = cited.groupBy("dst").count().toDF("paper_id", "n_received")
     at_anchor = bylines.toDF("anchor", "author_id")
-    at_both_ends = lookup(with_shorter_end(cited, bylines), at_anchor, at_anchor.columns, "left_semi")
+    at_both_ends = lookup(
+        with_shorter_end(cited, bylines), at_anchor, at_anchor.columns, "left_semi"
+    )
     own = at_both_ends.groupBy("dst", "author_id").count().toDF("paper_id", "author_id", "n_own")
-    works = lookup(bylines, received, "paper_id", "left").join(own, ["paper_id", "author_id"], "left").fillna(0)
+    works = (
+        lookup(bylines, received, "paper_id", "left")
+        .join(own, ["paper_id", "author_id"], "left")
+        .fillna(0)
+    )
 
-    # The h-index needs only how many papers have each citation count, which is short for any author.
-    histogram = works.groupBy("author_id", "n_received").agg(F.expr("count(1) AS n_papers"), F.expr("sum(n_own) AS n_own"))
-    ranked = histogram.selectExpr("*", "sum(n_papers) OVER (PARTITION BY author_id ORDER BY n_received DESC) AS n_at_least")
+    # The h-index needs only how many papers have each citation count, which is short for any
+    # author.
+    histogram = works.groupBy("author_id", "n_received").agg(
+        F.expr("count(1) AS n_papers"), F.expr("sum(n_own) AS n_own")
+    )
+    ranked = histogram.selectExpr(
+        "*", "sum(n_papers) OVER (PARTITION BY author_id ORDER BY n_received DESC) AS n_at_least"
+    )
     return ranked.groupBy("author_id").agg(
         F.expr("sum(n_papers) AS n_papers"),
         F.expr("sum(n_papers * n_received) AS n_citations"),
@@ -67,4 +86,6 @@ def organisation_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = pairs_within(affiliations).groupBy("a", "b").agg(F.expr("count(1) AS n_papers"))
     for side in "ab":
         pairs = lookup(pairs, output.toDF(side, f"n_{side}"), side)
-    return pairs.selectExpr("a AS org_a", "b AS org_b", "n_papers", "n_papers / (n_a + n_b - n_papers) AS overlap")
+    return pairs.selectExpr(
+        "a AS org_a", "b AS org_b", "n_papers", "n_papers / (n_a + n_b - n_papers) AS overlap"
+    )

@@ -12,17 +12,24 @@ def triangle_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each paper's neighbours, the triangles it is in, and its clustering coefficient."""
     network = citation_network(read_table(spark, data_dir, "papers"))
     return network.with_ids(count_triangles(network), paper_id="node").selectExpr(
-        "paper_id", "degree AS n_neighbours", "n_triangles", "if(degree < 2, 0, 2 * n_triangles / (degree * (degree - 1D))) AS clustering"
+        "paper_id",
+        "degree AS n_neighbours",
+        "n_triangles",
+        "if(degree < 2, 0, 2 * n_triangles / (degree * (degree - 1D))) AS clustering",
     )
 
 
 def degree_core(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The core in which every paper keeps five neighbours, which one degree filter does not ensure."""
     network = citation_network(read_table(spark, data_dir, "papers"))
-    return network.with_ids(dense_core(network, k), paper_id="node").toDF("paper_id", "n_neighbours", "n_core_neighbours")
+    return network.with_ids(dense_core(network, k), paper_id="node").toDF(
+        "paper_id", "n_neighbours", "n_core_neighbours"
+    )
 
 
 def citation_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of papers that cite each other in circles, a sign of companion papers or wrong links."""
     network = citation_network(read_table(spark, data_dir, "papers"))
-    return network.with_ids(strong_groups(network.links.directed()), paper_id="node", group_id="first_node")
+    return network.with_ids(
+        strong_groups(network.links.directed()), paper_id="node", group_id="first_node"
+    )

@@ -47,7 +47,9 @@ def merge_delivery(spark: SparkSession, data_dir: str, output: str | None = None
     tables = TableSet(spark, output_folder(spark, output, "collection"))
     if PAPERS.name not in tables:
         with tables.transaction():
-            PAPERS.replace(tables, consolidate(read_table(spark, data_dir, "papers").select(*ALL_FIELDS)))
+            PAPERS.replace(
+                tables, consolidate(read_table(spark, data_dir, "papers").select(*ALL_FIELDS))
+            )
     delivery = read_delivery(read_table(spark, data_dir, "dump_files"), ALL_FIELDS)
     with tables.transaction():
         actions = upsert_papers(tables, delivery.records.drop("file_name"))
@@ -72,10 +74,14 @@ def apply_paper_changes(spark: SparkSession, data_dir: str, output: str | None =
     return moved.toDF("src_id", "dst_id", "action")
 
 
-def repair_and_link_papers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def repair_and_link_papers(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Add the records recovered from cut files to the collection, and list the citations gained."""
     stored = read_table(spark, data_dir, "papers")
-    recovered = materialize(salvaged_papers(salvage_files(read_table(spark, data_dir, "cut_files")), ["id", "refs"]))
+    recovered = materialize(
+        salvaged_papers(salvage_files(read_table(spark, data_dir, "cut_files")), ["id", "refs"])
+    )
 
     def with_novelty(old: DataFrame, added: DataFrame) -> DataFrame:
         rows = old.selectExpr("*", "false AS is_new").union(added.selectExpr("*", "true"))
@@ -84,7 +90,11 @@ def repair_and_link_papers(spark: SparkSession, data_dir: str, output: str | Non
     ids = with_novelty(stored.select("id"), recovered.select("id"))
     linked = with_both_ends(with_novelty(references(stored), references(recovered)), ids)
     linked = linked.selectExpr(
-        "src AS src_id", "dst AS dst_id", "src_is_new", "dst_is_new", "is_new OR dst_is_new AS is_gained"
+        "src AS src_id",
+        "dst AS dst_id",
+        "src_is_new",
+        "dst_is_new",
+        "is_new OR dst_is_new AS is_gained",
     )
     tables = write_tables(output_folder(spark, output, "linked"), citations=linked)
     return tables.read("citations").where("is_gained").drop("is_gained")
@@ -92,4 +102,6 @@ def repair_and_link_papers(spark: SparkSession, data_dir: str, output: str | Non
 
 def rebuild_abstracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn abstracts that are stored as inverted indexes back into text."""
-    return abstracts_from_index(read_table(spark, data_dir, "papers").where("id IS NOT NULL")).distinct()
+    return abstracts_from_index(
+        read_table(spark, data_dir, "papers").where("id IS NOT NULL")
+    ).distinct()

@@ -2,11 +2,13 @@
 
 from citeweave.plans.common_sql import CITATIONS, CURRENT_CHANGES, GRAPH, RECORDS, STORED, statement
 
-VALIDATE_PAPERS = statement("""
+VALIDATE_PAPERS = statement(
+    """
     numbered AS MATERIALIZED (SELECT row_number() OVER () AS n, id, title, year, refs FROM papers),
     listed AS MATERIALIZED (SELECT n, id, year, unnest(refs) AS ref FROM numbered),
     known AS MATERIALIZED (
-        SELECT id, count(*) AS n_rows, min(year) AS year FROM papers WHERE id IS NOT NULL GROUP BY id)""", """
+        SELECT id, count(*) AS n_rows, min(year) AS year FROM papers WHERE id IS NOT NULL GROUP BY id)""",
+    """
     SELECT *, (SELECT count(*) FROM papers) AS n_total FROM (
         SELECT 'null_id' AS rule, count(*) AS n_rows FROM papers WHERE id IS NULL
         UNION ALL SELECT 'null_title', count(*) FROM papers WHERE title IS NULL
@@ -19,32 +21,48 @@ VALIDATE_PAPERS = statement("""
         UNION ALL SELECT 'absent_reference', count(DISTINCT n)
                   FROM listed ANTI JOIN known ON known.id = ref WHERE ref IS NOT NULL
         UNION ALL SELECT 'later_reference', count(DISTINCT n)
-                  FROM listed JOIN known ON known.id = ref WHERE known.year > listed.year)""")
+                  FROM listed JOIN known ON known.id = ref WHERE known.year > listed.year)""",
+)
 
-BUILD_GRAPH_TABLES = statement(STORED, GRAPH, """
-    SELECT vid, paper_id, title, year, out_degree AS n_edges FROM vertices JOIN degrees USING (vid)""")
+BUILD_GRAPH_TABLES = statement(
+    STORED,
+    GRAPH,
+    """
+    SELECT vid, paper_id, title, year, out_degree AS n_edges FROM vertices JOIN degrees USING (vid)""",
+)
 
-MERGE_DELIVERY = statement(RECORDS, """
+MERGE_DELIVERY = statement(
+    RECORDS,
+    """
     winners AS MATERIALIZED (
         SELECT id, title, year, refs, if(EXISTS (FROM papers WHERE papers.id = records.id), 'updated', 'inserted') AS action
         FROM records WHERE id IS NOT NULL
         UNION ALL
         SELECT id, title, year, refs, 'kept' FROM papers ANTI JOIN records USING (id) WHERE id IS NOT NULL),
-    lists AS (SELECT id, list_sort(list_distinct(flatten(list(coalesce(refs, []))))) AS refs FROM winners GROUP BY id)""", """
+    lists AS (SELECT id, list_sort(list_distinct(flatten(list(coalesce(refs, []))))) AS refs FROM winners GROUP BY id)""",
+    """
     SELECT id, title, year, lists.refs, action FROM winners JOIN lists USING (id)
-    QUALIFY row_number() OVER (PARTITION BY id ORDER BY title NULLS LAST, year NULLS LAST) = 1""")
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY title NULLS LAST, year NULLS LAST) = 1""",
+)
 
-APPLY_PAPER_CHANGES = statement(STORED, CITATIONS, CURRENT_CHANGES, """
+APPLY_PAPER_CHANGES = statement(
+    STORED,
+    CITATIONS,
+    CURRENT_CHANGES,
+    """
     changed AS MATERIALIZED (
         SELECT id, refs FROM papers ANTI JOIN current_changes USING (id)
         UNION ALL SELECT id, refs FROM current_changes WHERE op != 'delete'),
     later AS MATERIALIZED (
         SELECT DISTINCT * FROM (SELECT id AS src, unnest(refs) AS dst FROM changed)
-        WHERE src != dst AND dst IN (SELECT id FROM changed))""", """
+        WHERE src != dst AND dst IN (SELECT id FROM changed))""",
+    """
     SELECT src AS src_id, dst AS dst_id, 'added' AS action FROM (FROM later EXCEPT FROM citations)
-    UNION ALL SELECT src, dst, 'removed' FROM (FROM citations EXCEPT FROM later)""")
+    UNION ALL SELECT src, dst, 'removed' FROM (FROM citations EXCEPT FROM later)""",
+)
 
-REBUILD_ABSTRACTS = statement("""
+REBUILD_ABSTRACTS = statement(
+    """
     documents AS MATERIALIZED (
         SELECT row_number() OVER () AS n, id, indexed_abstract AS doc FROM papers
         WHERE id IS NOT NULL AND json_valid(indexed_abstract)),
@@ -57,6 +75,8 @@ REBUILD_ABSTRACTS = statement("""
         SELECT n, p, min(word) AS word FROM (
             SELECT n, n_words, entry.key AS word, unnest(entry.value) AS p
             FROM (SELECT n, n_words, unnest(map_entries(positions)) AS entry FROM indexes))
-        WHERE p >= 0 AND p < n_words GROUP BY n, p)""", """
+        WHERE p >= 0 AND p < n_words GROUP BY n, p)""",
+    """
     SELECT DISTINCT id, coalesce(string_agg(word, ' ' ORDER BY p), '') AS abstract, greatest(n_words, 0) - count(p) AS n_gaps
-    FROM indexes LEFT JOIN claims USING (n) GROUP BY n, id, n_words""")
+    FROM indexes LEFT JOIN claims USING (n) GROUP BY n, id, n_words""",
+)

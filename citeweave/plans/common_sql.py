@@ -76,7 +76,9 @@ GRAPH = f"""{MENTIONS},
                         (SELECT count(*) FROM edges WHERE src = vid) AS out_degree
             FROM vertices))"""
 
-COMPONENTS = f"{GRAPH}, {components('labels', 'SELECT vid FROM vertices', 'SELECT src, dst FROM edges')}"
+COMPONENTS = (
+    f"{GRAPH}, {components('labels', 'SELECT vid FROM vertices', 'SELECT src, dst FROM edges')}"
+)
 
 CITATIONS = f"""{MENTIONS},
     citations AS MATERIALIZED (SELECT DISTINCT id AS src, ref AS dst FROM mentions WHERE ref != id AND ref IN (FROM ids)),

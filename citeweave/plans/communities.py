@@ -20,44 +20,72 @@ def citation_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.with_ids(propagate_labels(network), paper_id="node", community_id="label")
 
 
-def export_community_graph(spark: SparkSession, data_dir: str, output: str | None = None, min_size: int = 50) -> DataFrame:
+def export_community_graph(
+    spark: SparkSession, data_dir: str, output: str | None = None, min_size: int = 50
+) -> DataFrame:
     """Export an overview with a node per large community, the citations between them and their members."""
     network = citation_network(read_table(spark, data_dir, "papers"))
     kept = propagate_labels(network).where(f"size >= {min_size}")
     members = materialize(network.with_ids(kept, community="label").join(network.papers, "node"))
     between = with_both_ends(network.links.directed(), members.select("node", "community", "size"))
     flows = materialize(
-        between.groupBy("src_community", "dst_community", "src_size", "dst_size").count().selectExpr(
-            "src_community AS source", "dst_community AS target", "count AS n_citations",
-            "src_size AS source_size", "dst_size AS target_size",
+        between.groupBy("src_community", "dst_community", "src_size", "dst_size")
+        .count()
+        .selectExpr(
+            "src_community AS source",
+            "dst_community AS target",
+            "count AS n_citations",
+            "src_size AS source_size",
+            "dst_size AS target_size",
         )
     )
     prefix = f"{output_folder(spark, output, 'communities')}/communities"
     nodes = members.selectExpr("community AS id", "size").distinct()
-    write_json_pair(prefix, nodes, flows.where("source != target").select("source", "target", "n_citations"))
-    write_member_lists(f"{prefix}_members.json", members.select("community", "paper_id"), "communityId")
+    write_json_pair(
+        prefix, nodes, flows.where("source != target").select("source", "target", "n_citations")
+    )
+    write_member_lists(
+        f"{prefix}_members.json", members.select("community", "paper_id"), "communityId"
+    )
     return flows
 
 
-def modularity_communities(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def modularity_communities(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Each paper's research community at every level, from fine (1) to coarse; report their modularity.
 
-    A community is named after its smallest paper id, and lies within one community of the next level.
+    A community is named after its smallest paper id, and lies within one community of the next
+    level.
     """
     network = citation_network(read_table(spark, data_dir, "papers"))
-    assignment = materialize(modularity_hierarchy(network.links.symmetric()).assignment(network.nodes))
+    assignment = materialize(
+        modularity_hierarchy(network.links.symmetric()).assignment(network.nodes)
+    )
     scores = modularity_by_level(network.links.symmetric(), assignment).collect()
-    write_report(spark, f"{output_folder(spark, output, 'modularity')}/report.json", levels=[row.asDict() for row in sorted(scores)])
-    return network.with_ids(assignment, paper_id="node", community_id="community").select("paper_id", "level", "community_id", "size")
+    write_report(
+        spark,
+        f"{output_folder(spark, output, 'modularity')}/report.json",
+        levels=[row.asDict() for row in sorted(scores)],
+    )
+    return network.with_ids(assignment, paper_id="node", community_id="community").select(
+        "paper_id", "level", "community_id", "size"
+    )
 
 
-def split_giant_component(spark: SparkSession, data_dir: str, output: str | None = None, max_size: int = 1000) -> DataFrame:
+def split_giant_component(
+    spark: SparkSession, data_dir: str, output: str | None = None, max_size: int = 1000
+) -> DataFrame:
     """Cut the giant component into equal pieces of at most 1,000 papers; report the links that were cut."""
     network = citation_network(read_table(spark, data_dir, "papers"))
     giant = materialize(giant_component(network))
-    pieces = balanced_pieces(with_end(network.links.symmetric(), giant, "src", "left_semi"), giant, max_size)
+    pieces = balanced_pieces(
+        with_end(network.links.symmetric(), giant, "src", "left_semi"), giant, max_size
+    )
     cut = with_both_ends(network.links.directed(), pieces).selectExpr(
         "count(1) AS n_citations", "count_if(src_piece != dst_piece) AS n_cut_citations"
     )
-    write_report(spark, f"{output_folder(spark, output, 'pieces')}/report.json", **cut.first().asDict())
+    write_report(
+        spark, f"{output_folder(spark, output, 'pieces')}/report.json", **cut.first().asDict()
+    )
     return network.with_ids(pieces, paper_id="node")

@@ -15,8 +15,13 @@ _COMMUNITIES = """
 
 CITATION_COMMUNITIES = statement(STORED, CITATIONS, _COMMUNITIES, "SELECT * FROM communities")
 
-EXPORT_COMMUNITY_GRAPH = statement(STORED, CITATIONS, _COMMUNITIES, """
+EXPORT_COMMUNITY_GRAPH = statement(
+    STORED,
+    CITATIONS,
+    _COMMUNITIES,
+    """
     SELECT s.community_id AS source, d.community_id AS target, count(*) AS n_citations,
            s.size AS source_size, d.size AS target_size
     FROM citations JOIN communities s ON s.paper_id = src JOIN communities d ON d.paper_id = dst
-    WHERE s.size >= 50 AND d.size >= 50 GROUP BY ALL""")
+    WHERE s.size >= 50 AND d.size >= 50 GROUP BY ALL""",
+)

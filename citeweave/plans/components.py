@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeweave.operators.citations import paper_years, references
-from citeweave.operators.components import Components, find_components, graph_components, linked_members
+from citeweave.operators.components import (
+    Components,
+    find_components,
+    graph_components,
+    linked_members,
+)
 from citeweave.operators.graph import closed_graph, degrees, filter_by_degree
 from citeweave.operators.growth import LABELS, grow_components
 from citeweave.operators.joins import with_both_ends, with_end
@@ -29,17 +34,26 @@ def connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return _components(spark, data_dir).labels()
 
 
-def largest_components(spark: SparkSession, data_dir: str, min_size: int = MIN_COMPONENT_SIZE) -> DataFrame:
+def largest_components(
+    spark: SparkSession, data_dir: str, min_size: int = MIN_COMPONENT_SIZE
+) -> DataFrame:
     """The ten largest components, their share of the graph, and how many components reach 50 vertices."""
     components = _components(spark, data_dir)
     sizes = snapshot(components.sizes(), n_large=f"count(if(size >= {min_size}, 1, NULL))")
     return top_rows(sizes.rows, [F.desc("size"), "component_id"], N_REPORTED).selectExpr(
-        "place", "component_id", "size", f"size / {components.n_vertices} AS share", f"{sizes.figures['n_large']}L AS n_large"
+        "place",
+        "component_id",
+        "size",
+        f"size / {components.n_vertices} AS share",
+        f"{sizes.figures['n_large']}L AS n_large",
     )
 
 
 def large_component_subgraph(
-    spark: SparkSession, data_dir: str, output: str | None = None, min_size: int = MIN_COMPONENT_SIZE
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    min_size: int = MIN_COMPONENT_SIZE,
 ) -> DataFrame:
     """Drop isolated papers and small islands, and store the vertices and edges that remain."""
     graph = closed_graph(read_table(spark, data_dir, "papers")).with_stored_edges()
@@ -54,21 +68,29 @@ def large_component_subgraph(
 
 def component_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How component sizes are spread, and what each minimum size would keep."""
-    histogram = _components(spark, data_dir).sizes().groupBy("size").agg(F.expr("count(1) AS n_components"))
-    return totals_from(histogram, "size", n_components_kept="n_components", n_vertices_kept="size * n_components")
+    histogram = (
+        _components(spark, data_dir).sizes().groupBy("size").agg(F.expr("count(1) AS n_components"))
+    )
+    return totals_from(
+        histogram, "size", n_components_kept="n_components", n_vertices_kept="size * n_components"
+    )
 
 
 def component_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each component of two or more vertices by its size, years and best-connected paper."""
     graph = closed_graph(read_table(spark, data_dir, "papers")).with_stored_edges()
-    members = graph.vertices.join(degrees(graph.edges), "vid").join(graph_components(graph).members, "vid")
+    members = graph.vertices.join(degrees(graph.edges), "vid").join(
+        graph_components(graph).members, "vid"
+    )
     profiles = members.groupBy("cluster").agg(
         F.expr("min(vid) AS component_id"),
         F.expr("count(1) AS n_vertices"),
         F.expr("sum(out_degree) AS n_edges"),
         F.expr("min(year) AS first_year"),
         F.expr("max(year) AS last_year"),
-        F.expr("min_by(struct(paper_id AS hub_id, title AS hub_title, degree AS hub_degree), struct(-degree, vid)) AS hub"),
+        F.expr(
+            "min_by(struct(paper_id AS hub_id, title AS hub_title, degree AS hub_degree), struct(-degree, vid)) AS hub"
+        ),
     )
     return profiles.where("n_vertices > 1").select("*", "hub.*").drop("cluster", "hub")
 
@@ -79,29 +101,54 @@ def filtered_graph_components(spark: SparkSession, data_dir: str, min_degree: in
     return graph_components(graph).labels()
 
 
-def component_growth(spark: SparkSession, data_dir: str, cutoffs: Sequence[int] = CUTOFF_YEARS) -> DataFrame:
+def component_growth(
+    spark: SparkSession, data_dir: str, cutoffs: Sequence[int] = CUTOFF_YEARS
+) -> DataFrame:
     """How the giant component emerged: the size and components of the graph up to every tenth year.
 
     The graphs of all cutoffs are laid side by side as one, so that a single search serves them all.
     """
     papers = read_table(spark, data_dir, "papers")
-    dated = number_rows(paper_years(papers).where(f"year <= {max(cutoffs)}"), ["paper_id"], "node").rows
+    dated = number_rows(
+        paper_years(papers).where(f"year <= {max(cutoffs)}"), ["paper_id"], "node"
+    ).rows
     cited = with_both_ends(references(papers), dated)
-    cited = materialize(cited.selectExpr("src_node", "dst_node", "greatest(src_year, dst_year) AS year").distinct())
+    cited = materialize(
+        cited.selectExpr("src_node", "dst_node", "greatest(src_year, dst_year) AS year").distinct()
+    )
 
     n_layers = len(cutoffs)
-    layers = f"posexplode(array({', '.join(f'{year}L' for year in cutoffs)})) AS (layer, cutoff_year)"
-    nodes, edges = (rows.selectExpr("*", layers).where("year <= cutoff_year") for rows in (dated, cited))
+    layers = (
+        f"posexplode(array({', '.join(f'{year}L' for year in cutoffs)})) AS (layer, cutoff_year)"
+    )
+    nodes, edges = (
+        rows.selectExpr("*", layers).where("year <= cutoff_year") for rows in (dated, cited)
+    )
     components = find_components(
         nodes.selectExpr(f"node * {n_layers} + layer"),
-        edges.selectExpr(f"src_node * {n_layers} + layer AS src", f"dst_node * {n_layers} + layer AS dst"),
+        edges.selectExpr(
+            f"src_node * {n_layers} + layer AS src", f"dst_node * {n_layers} + layer AS dst"
+        ),
     )
-    per_layer = components.sizes().groupBy(F.expr(f"component_id % {n_layers} AS layer")).agg(
-        F.expr("sum(size) AS n_papers"), F.expr("count(1) AS n_components"), F.expr("max(size) AS largest_size")
+    per_layer = (
+        components.sizes()
+        .groupBy(F.expr(f"component_id % {n_layers} AS layer"))
+        .agg(
+            F.expr("sum(size) AS n_papers"),
+            F.expr("count(1) AS n_components"),
+            F.expr("max(size) AS largest_size"),
+        )
     )
     n_citations = edges.groupBy("layer").agg(F.expr("count(1) AS n_citations"))
-    report = spark.sql(f"SELECT {layers}").join(per_layer, "layer", "left").join(n_citations, "layer", "left")
-    return report.select("cutoff_year", "n_papers", "n_citations", "n_components", "largest_size").fillna(0)
+    report = (
+        spark.sql(f"SELECT {layers}")
+        .join(per_layer, "layer", "left")
+        .join(n_citations, "layer", "left")
+    )
+    return (
+        report.select("cutoff_year", "n_papers", "n_citations", "n_components", "largest_size")
+        .fillna(0)
+    )
 
 
 def update_components(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

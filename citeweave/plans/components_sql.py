@@ -1,39 +1,69 @@
 """What the jobs in `components` return, in DuckDB SQL."""
 
-from citeweave.plans.common_sql import CITATIONS, COMPONENTS, GRAPH, RECORDS, STORED, components, statement
+from citeweave.plans.common_sql import (
+    CITATIONS,
+    COMPONENTS,
+    GRAPH,
+    RECORDS,
+    STORED,
+    components,
+    statement,
+)
 
 _SIZES = "sizes AS MATERIALIZED (SELECT DISTINCT component_id, size FROM labels)"
 
 CONNECTED_COMPONENTS = statement(STORED, COMPONENTS, "SELECT * FROM labels")
 
-LARGEST_COMPONENTS = statement(STORED, COMPONENTS, _SIZES, """
+LARGEST_COMPONENTS = statement(
+    STORED,
+    COMPONENTS,
+    _SIZES,
+    """
     SELECT row_number() OVER (ORDER BY size DESC, component_id) AS place, component_id, size,
            size / (SELECT count(*) FROM vertices) AS share, (SELECT count(*) FROM sizes WHERE size >= 50) AS n_large
-    FROM sizes QUALIFY place <= 10""")
+    FROM sizes QUALIFY place <= 10""",
+)
 
-LARGE_COMPONENT_SUBGRAPH = statement(STORED, COMPONENTS, """
+LARGE_COMPONENT_SUBGRAPH = statement(
+    STORED,
+    COMPONENTS,
+    """
     SELECT vid, component_id, degree, paper_id
-    FROM labels JOIN degrees USING (vid) JOIN vertices USING (vid) WHERE size >= 50""")
+    FROM labels JOIN degrees USING (vid) JOIN vertices USING (vid) WHERE size >= 50""",
+)
 
-COMPONENT_SIZE_DISTRIBUTION = statement(STORED, COMPONENTS, _SIZES, """
+COMPONENT_SIZE_DISTRIBUTION = statement(
+    STORED,
+    COMPONENTS,
+    _SIZES,
+    """
     SELECT k AS size, n_components,
            (SELECT count(*) FROM sizes WHERE size >= k) AS n_components_kept,
            (SELECT count(*) FROM labels WHERE size >= k) AS n_vertices_kept
-    FROM (SELECT size AS k, count(*) AS n_components FROM sizes GROUP BY size)""")
+    FROM (SELECT size AS k, count(*) AS n_components FROM sizes GROUP BY size)""",
+)
 
-COMPONENT_PROFILES = statement(STORED, COMPONENTS, """
+COMPONENT_PROFILES = statement(
+    STORED,
+    COMPONENTS,
+    """
     SELECT component_id, size AS n_vertices, (sum(out_degree) OVER whole)::BIGINT AS n_edges,
            min(year) OVER whole AS first_year, max(year) OVER whole AS last_year,
            paper_id AS hub_id, title AS hub_title, degree AS hub_degree
     FROM labels JOIN degrees USING (vid) JOIN vertices USING (vid) WHERE size > 1
     WINDOW whole AS (PARTITION BY component_id)
-    QUALIFY row_number() OVER (PARTITION BY component_id ORDER BY degree DESC, vid) = 1""")
+    QUALIFY row_number() OVER (PARTITION BY component_id ORDER BY degree DESC, vid) = 1""",
+)
 
 FILTERED_GRAPH_COMPONENTS = statement(
     STORED,
     GRAPH,
     "kept AS (SELECT vid FROM degrees WHERE degree >= 5)",
-    components("labels", "FROM kept", "SELECT src, dst FROM edges WHERE src IN (FROM kept) AND dst IN (FROM kept)"),
+    components(
+        "labels",
+        "FROM kept",
+        "SELECT src, dst FROM edges WHERE src IN (FROM kept) AND dst IN (FROM kept)",
+    ),
     "SELECT * FROM labels",
 )
 

@@ -20,14 +20,18 @@ from citeweave.storage.scratch import materialize, output_folder
 
 def _citations_between(papers: DataFrame, groups: DataFrame) -> DataFrame:
     """(src, dst, n_edges) between different groups. Only papers have a group, so absent ones drop out."""
-    return materialize(merge_edges(contract_edges(references(papers).distinct(), groups)).drop("relationship"))
+    return materialize(
+        merge_edges(contract_edges(references(papers).distinct(), groups)).drop("relationship")
+    )
 
 
 def year_citation_graph(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Citations between publication years, also written as semicolon-separated files for a viewer."""
     papers = read_table(spark, data_dir, "papers")
     graph = graph_from_edges(_citations_between(papers, paper_years(papers)))
-    write_csv_pair(f"{output_folder(spark, output, 'years')}/years", graph.vertices, edge_ends(graph.edges))
+    write_csv_pair(
+        f"{output_folder(spark, output, 'years')}/years", graph.vertices, edge_ends(graph.edges)
+    )
     return graph.edges.toDF("src_year", "dst_year", "n_citations")
 
 
@@ -47,9 +51,18 @@ def field_citation_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     The fields of a paper's neighbours are summed before they are paired with its own.
     """
     papers = read_table(spark, data_dir, "papers")
-    weights = field_mentions(papers).where("weight > 0").groupBy("paper_id", "field").agg(F.expr("max(weight) AS weight"))
+    weights = (
+        field_mentions(papers)
+        .where("weight > 0")
+        .groupBy("paper_id", "field")
+        .agg(F.expr("max(weight) AS weight"))
+    )
     totals = weights.groupBy("paper_id").agg(F.expr("sum(weight) AS total"))
-    shares = materialize(lookup(weights, totals, "paper_id").selectExpr("paper_id", "field", "weight / total AS share"))
+    shares = materialize(
+        lookup(weights, totals, "paper_id").selectExpr(
+            "paper_id", "field", "weight / total AS share"
+        )
+    )
     sides = with_shorter_end(references(papers).distinct(), shares)
     sums = sides.groupBy("anchor", F.expr("anchor = dst AS is_cited"), "field").agg(
         F.expr("count(1) AS n_citations"), F.expr("sum(share) AS share")
@@ -58,7 +71,9 @@ def field_citation_graph(spark: SparkSession, data_dir: str) -> DataFrame:
         F.expr("if(is_cited, field, anchor_field) AS src_field"),
         F.expr("if(is_cited, anchor_field, field) AS dst_field"),
     )
-    return pairs.agg(F.expr("sum(n_citations) AS n_citations"), F.expr("sum(share * anchor_share) AS flow"))
+    return pairs.agg(
+        F.expr("sum(n_citations) AS n_citations"), F.expr("sum(share * anchor_share) AS flow")
+    )
 
 
 def author_citation_graph(spark: SparkSession, data_dir: str) -> DataFrame:

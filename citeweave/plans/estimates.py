@@ -35,34 +35,68 @@ def approx_yearly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     kinds = {"papers": "array(id)", "cited": "refs", "authors": "array_remove(authors.id, '')"}
     rows = read_table(spark, data_dir, "papers").where("id IS NOT NULL")
-    lists = rows.selectExpr("year", f"posexplode(array({', '.join(kinds.values())})) AS (kind, listed)")
+    lists = rows.selectExpr(
+        "year", f"posexplode(array({', '.join(kinds.values())})) AS (kind, listed)"
+    )
     # Values are hashed first, because the sketches would pass over an empty string.
     values = lists.selectExpr("year", "kind", "explode(listed) AS value").where("value IS NOT NULL")
-    yearly = materialize(values.groupBy("year").agg(
-        F.expr("count_if(kind = 0) AS n_rows"),
-        *(
-            F.expr(f"hll_sketch_agg(xxhash64(value), {SKETCH_BITS}) FILTER (WHERE kind = {kind}) AS {name}")
-            for kind, name in enumerate(kinds)
-        ),
-    ))
-    overall = yearly.selectExpr("'all'", "coalesce(sum(n_rows), 0)", *(f"hll_union_agg({name})" for name in kinds))
-    periods = yearly.selectExpr("coalesce(string(year), 'unknown') AS period", "n_rows", *kinds).union(overall)
-    return periods.selectExpr("period", "n_rows", *(f"hll_sketch_estimate({name}) AS n_{name}" for name in kinds))
+    yearly = materialize(
+        values.groupBy("year").agg(
+            F.expr("count_if(kind = 0) AS n_rows"),
+            *(
+                F.expr(
+                    f"hll_sketch_agg(xxhash64(value), {SKETCH_BITS}) FILTER (WHERE kind = {kind}) AS {name}"
+                )
+                for kind, name in enumerate(kinds)
+            ),
+        )
+    )
+    overall = yearly.selectExpr(
+        "'all'", "coalesce(sum(n_rows), 0)", *(f"hll_union_agg({name})" for name in kinds)
+    )
+    periods = (
+        yearly.selectExpr("coalesce(string(year), 'unknown') AS period", "n_rows", *kinds)
+        .union(overall)
+    )
+    return periods.selectExpr(
+        "period", "n_rows", *(f"hll_sketch_estimate({name}) AS n_{name}" for name in kinds)
+    )
 
 
 def approx_venue_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different papers and authors cite each venue."""
     papers = read_table(spark, data_dir, "papers")
     venues = materialize(paper_venues(papers))
-    citing = with_end(references(papers), venues, "dst").selectExpr("src AS paper_id", "dst_venue AS venue").distinct()
+    citing = (
+        with_end(references(papers), venues, "dst")
+        .selectExpr("src AS paper_id", "dst_venue AS venue")
+        .distinct()
+    )
     # A paper's authors travel to each venue it cites as one sketch, however many they are.
-    named = identified(papers).selectExpr("paper_id", "explode(authors.id) AS author_id").where("author_id != ''")
-    bylines = named.groupBy("paper_id").agg(F.expr(f"hll_sketch_agg(author_id, {SKETCH_BITS}) AS authors"))
-    reach = lookup(citing, bylines, "paper_id", "left").groupBy("venue").agg(
-        F.expr(f"hll_sketch_estimate(hll_sketch_agg(xxhash64(paper_id), {SKETCH_BITS})) AS n_citing_papers"),
-        F.expr("hll_sketch_estimate(hll_union_agg(authors)) AS n_citing_authors"),
+    named = (
+        identified(papers)
+        .selectExpr("paper_id", "explode(authors.id) AS author_id")
+        .where("author_id != ''")
+    )
+    bylines = named.groupBy("paper_id").agg(
+        F.expr(f"hll_sketch_agg(author_id, {SKETCH_BITS}) AS authors")
+    )
+    reach = (
+        lookup(citing, bylines, "paper_id", "left")
+        .groupBy("venue")
+        .agg(
+            F.expr(
+                f"hll_sketch_estimate(hll_sketch_agg(xxhash64(paper_id), {SKETCH_BITS})) AS n_citing_papers"
+            ),
+            F.expr("hll_sketch_estimate(hll_union_agg(authors)) AS n_citing_authors"),
+        )
+    )
+    return (
+        venues.groupBy("venue")
+        .agg(F.expr("count(1) AS n_papers"))
+        .join(reach, "venue", "left")
+        .fillna(0)
     )
-    return venues.groupBy("venue").agg(F.expr("count(1) AS n_papers")).join(reach, "venue", "left").fillna(0)
 
 
 def approx_degree_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +104,8 @@ def approx_degree_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     per_mille = f"array({', '.join(f'{rank}L' for rank in QUANTILES_PER_MILLE)})"
     shares = [rank / 1000 for rank in QUANTILES_PER_MILLE]
     summary = all_degrees(closed_graph(read_table(spark, data_dir, "papers"))).agg(
-        F.percentile_approx("degree", shares, QUANTILE_ACCURACY).alias("degrees"), F.expr("count(1) AS n_vertices")
+        F.percentile_approx("degree", shares, QUANTILE_ACCURACY).alias("degrees"),
+        F.expr("count(1) AS n_vertices"),
     )
     lines = summary.selectExpr("*", f"posexplode({per_mille}) AS (position, per_mille)")
     return lines.selectExpr("per_mille", "degrees[position] AS degree", "n_vertices")
@@ -78,7 +113,11 @@ def approx_degree_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_most_referenced(spark: SparkSession, data_dir: str) -> DataFrame:
     """The works that take at least a thousandth of all references: the hubs that skew graph jobs."""
-    cited = read_table(spark, data_dir, "papers").selectExpr("explode(refs) AS ref_id").where("ref_id IS NOT NULL")
+    cited = (
+        read_table(spark, data_dir, "papers")
+        .selectExpr("explode(refs) AS ref_id")
+        .where("ref_id IS NOT NULL")
+    )
     return frequent_values(cited, one_in=1000).toDF("ref_id", "n_references", "n_total")
 
 
@@ -95,7 +134,13 @@ def sample_graph_for_viewer(
     """A uniform, repeatable sample of citations, written with its papers for a browser viewer."""
     papers = read_table(spark, data_dir, "papers")
     cited = snapshot(citations(papers))
-    sample = materialize(cited.rows.orderBy(F.xxhash64("src", "dst", F.lit(seed)), "src", "dst").limit(size))
+    sample = materialize(
+        cited.rows.orderBy(F.xxhash64("src", "dst", F.lit(seed)), "src", "dst").limit(size)
+    )
     ends = lookup(papers, sample.selectExpr("explode(array(src, dst)) AS id"), "id", "left_semi")
-    write_json_pair(f"{output_folder(spark, output, 'sample')}/sample", paper_titles(ends).toDF("id", "label"), edge_ends(sample))
+    write_json_pair(
+        f"{output_folder(spark, output, 'sample')}/sample",
+        paper_titles(ends).toDF("id", "label"),
+        edge_ends(sample),
+    )
     return sample.selectExpr("src AS src_id", "dst AS dst_id", f"{cited.count}L AS n_total")

@@ -14,7 +14,13 @@ EXACT_YEARLY_COUNTS = """
            coalesce(len(list_distinct(flatten(list(list_transform(authors, lambda a: nullif(a.id, '')))))), 0) AS n_authors
     FROM papers WHERE id IS NOT NULL GROUP BY ROLLUP (year)"""
 
-EXACT_VENUE_REACH = statement(STORED, CITATIONS, BYLINES, VENUES, """
+EXACT_VENUE_REACH = statement(
+    STORED,
+    CITATIONS,
+    BYLINES,
+    VENUES,
+    """
     SELECT venue, count(DISTINCT venues.id) AS n_papers, count(DISTINCT src) AS n_citing_papers,
            count(DISTINCT author_id) AS n_citing_authors
-    FROM venues LEFT JOIN citations ON dst = venues.id LEFT JOIN bylines ON bylines.id = src GROUP BY venue""")
+    FROM venues LEFT JOIN citations ON dst = venues.id LEFT JOIN bylines ON bylines.id = src GROUP BY venue""",
+)

@@ -56,8 +56,8 @@ class _Outcome(NamedTuple):
 def _run(files: DataFrame, prefix: str, job: Callable[[DataFrame], _Outcome]) -> DataFrame:
     """Parse a delivery and run a job on its records.
 
-    Beside the job's own files, `_rejected.json` names the invalid input files and `_report.json` holds
-    the figures.
+    Beside the job's own files, `_rejected.json` names the invalid input files and `_report.json`
+    holds the figures.
     """
     spark, delivery = files.sparkSession, read_delivery(files)
     outcome, _ = concurrently(
@@ -93,7 +93,9 @@ def _write_whole_csv(graph: Graph, prefix: str, min_degree: int) -> _Outcome:
     return _Outcome(stack_kinds(metadata=viewers.styled(ids), edge=edges), figures)
 
 
-def _write_components(records: DataFrame, prefix: str, file_format: Format, min_size: int, vid: IdFunction) -> _Outcome:
+def _write_components(
+    records: DataFrame, prefix: str, file_format: Format, min_size: int, vid: IdFunction
+) -> _Outcome:
     components = graph_components(closed_graph(records, vid))
 
     def write_overview() -> int:
@@ -114,13 +116,24 @@ def _write_components(records: DataFrame, prefix: str, file_format: Format, min_
         return members
 
     n_kept, members, largest = concurrently(
-        records.sparkSession, write_overview, write_members, lambda: components.largest(N_REPORTED).collect()
+        records.sparkSession,
+        write_overview,
+        write_members,
+        lambda: components.largest(N_REPORTED).collect(),
+    )
+    return _Outcome(
+        members,
+        {"largest_components": [row.asDict() for row in largest], "n_components_kept": n_kept},
     )
-    return _Outcome(members, {"largest_components": [row.asDict() for row in largest], "n_components_kept": n_kept})
 
 
 def export_graph(
-    files: DataFrame, prefix: str, mode: Mode | str, file_format: Format | str, threshold: int, vid: IdFunction = vertex_id
+    files: DataFrame,
+    prefix: str,
+    mode: Mode | str,
+    file_format: Format | str,
+    threshold: int,
+    vid: IdFunction = vertex_id,
 ) -> DataFrame:
     """Build the citation graph of (file_name, body) rows and write it as files starting with `prefix`.
 
@@ -147,9 +160,15 @@ def export_positioned(files: DataFrame, prefix: str, vid: IdFunction = vertex_id
 
     def job(records: DataFrame) -> _Outcome:
         nodes = paper_vertices(records, vid)
-        edges = with_end(reference_edges(records, vid), nodes.select("vid").distinct(), "dst", "left_semi")
-        document = viewers.write_positioned_document(f"{prefix}.json", Graph(nodes, edges).with_stored_edges())
-        schema = "id string, label string, x double, y double, size bigint, source bigint, target bigint"
+        edges = with_end(
+            reference_edges(records, vid), nodes.select("vid").distinct(), "dst", "left_semi"
+        )
+        document = viewers.write_positioned_document(
+            f"{prefix}.json", Graph(nodes, edges).with_stored_edges()
+        )
+        schema = (
+            "id string, label string, x double, y double, size bigint, source bigint, target bigint"
+        )
         elements = document.read_json_records(schema).selectExpr(
             "if(source IS NULL, 'node', 'edge') AS kind",
             "bigint(if(source IS NULL, id, NULL)) AS node_id",
@@ -186,7 +205,8 @@ def export_node_link(files: DataFrame, prefix: str, vid: IdFunction = vertex_id)
 def label_open_graph(files: DataFrame, prefix: str, vid: IdFunction = vertex_id) -> DataFrame:
     """(component_id, paper_id, title, year) of every record, where absent papers also connect.
 
-    The report shows the schema, one record and ten labelled records, for a first look at a delivery.
+    The report shows the schema, one record and ten labelled records, for a first look at a
+    delivery.
     """
 
     def job(records: DataFrame) -> _Outcome:
@@ -204,42 +224,72 @@ def label_open_graph(files: DataFrame, prefix: str, vid: IdFunction = vertex_id)
     return _run(files, prefix, job)
 
 
-def _files_and_prefix(spark: SparkSession, data_dir: str, output: str | None) -> tuple[DataFrame, str]:
-    return read_table(spark, data_dir, "dump_files"), f"{output_folder(spark, output, 'export')}/graph"
+def _files_and_prefix(
+    spark: SparkSession, data_dir: str, output: str | None
+) -> tuple[DataFrame, str]:
+    return (
+        read_table(spark, data_dir, "dump_files"),
+        f"{output_folder(spark, output, 'export')}/graph",
+    )
 
 
-def export_components_json(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def export_components_json(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The main job: export a delivery's components of at least 50 vertices, and their members, as JSON."""
-    return export_graph(*_files_and_prefix(spark, data_dir, output), Mode.COMPONENTS, Format.JSON, MIN_COMPONENT_SIZE)
+    return export_graph(
+        *_files_and_prefix(spark, data_dir, output),
+        Mode.COMPONENTS,
+        Format.JSON,
+        MIN_COMPONENT_SIZE,
+    )
 
 
-def export_components_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def export_components_csv(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Export a delivery's components of at least 50 vertices as semicolon-separated files."""
-    members = export_graph(*_files_and_prefix(spark, data_dir, output), Mode.COMPONENTS, Format.CSV, MIN_COMPONENT_SIZE)
+    members = export_graph(
+        *_files_and_prefix(spark, data_dir, output), Mode.COMPONENTS, Format.CSV, MIN_COMPONENT_SIZE
+    )
     counts = members.groupBy("component_id").count().toDF("id", "n_papers")
     return viewers.styled(counts).select("id", "color", "size", "n_papers")
 
 
-def export_whole_graph_json(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def export_whole_graph_json(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Export a delivery's papers of degree at least 3, and the edges between them, as JSON."""
-    return export_graph(*_files_and_prefix(spark, data_dir, output), Mode.WHOLE, Format.JSON, threshold=3)
+    return export_graph(
+        *_files_and_prefix(spark, data_dir, output), Mode.WHOLE, Format.JSON, threshold=3
+    )
 
 
-def export_whole_graph_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def export_whole_graph_csv(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Export a delivery's papers of degree at least 5 as files keyed by their cleaned titles."""
-    return export_graph(*_files_and_prefix(spark, data_dir, output), Mode.WHOLE, Format.CSV, threshold=5)
+    return export_graph(
+        *_files_and_prefix(spark, data_dir, output), Mode.WHOLE, Format.CSV, threshold=5
+    )
 
 
-def export_positioned_graph(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def export_positioned_graph(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Export a delivery as one document of scattered nodes and numbered edges."""
     return export_positioned(*_files_and_prefix(spark, data_dir, output))
 
 
-def export_node_link_graph(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def export_node_link_graph(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Export a delivery's whole graph as one document that keeps paper ids, titles and years."""
     return export_node_link(*_files_and_prefix(spark, data_dir, output))
 
 
-def label_open_graph_components(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def label_open_graph_components(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Label each delivered record with its component, counting links through papers that are absent."""
     return label_open_graph(*_files_and_prefix(spark, data_dir, output))

@@ -21,7 +21,12 @@ def load_delivery(files: DataFrame, output: str) -> DataFrame:
     """Replace tables `papers` and `quarantine` with the records and the invalid files of a delivery."""
     delivery = read_delivery(files, ANALYST_FIELDS)
     tables = write_tables(output, papers=delivery.records, quarantine=delivery.rejected)
-    write_report(files.sparkSession, f"{output}/report.json", n_records=delivery.n_records, n_rejected_files=delivery.n_rejected)
+    write_report(
+        files.sparkSession,
+        f"{output}/report.json",
+        n_records=delivery.n_records,
+        n_rejected_files=delivery.n_rejected,
+    )
     return tables.read("papers")
 
 
@@ -34,7 +39,9 @@ def repair_files(files: DataFrame, output: str) -> DataFrame:
 
 def load_paper_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load a delivery into a typed table of the fields that analysts use, quarantining invalid files."""
-    return load_delivery(read_table(spark, data_dir, "dump_files"), output_folder(spark, output, "delivery"))
+    return load_delivery(
+        read_table(spark, data_dir, "dump_files"), output_folder(spark, output, "delivery")
+    )
 
 
 def infer_paper_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +51,9 @@ def infer_paper_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_paper_dump(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Split the collection into small JSON files that graph jobs can read in parallel; read them back."""
-    folder = write_paper_files(read_table(spark, data_dir, "papers"), output_folder(spark, output, "split"))
+    folder = write_paper_files(
+        read_table(spark, data_dir, "papers"), output_folder(spark, output, "split")
+    )
     return read_valid_files(spark, folder, GRAPH_FIELDS)
 
 
@@ -81,5 +90,7 @@ def check_saved_graphs(spark: SparkSession, data_dir: str) -> DataFrame:
         F.expr("sum(if(kind = 'edge', count, 0)) AS n_edges"),
         F.expr("sum(if(kind = 'node', count - 1, 0)) AS n_repeated_nodes"),
         F.expr("sum(if(kind = 'edge', count - 1, 0)) AS n_repeated_edges"),
-        F.expr("sum(if(kind = 'edge' AND (has_source AND has_target) IS NULL, count, 0)) AS n_dangling_edges"),
+        F.expr(
+            "sum(if(kind = 'edge' AND (has_source AND has_target) IS NULL, count, 0)) AS n_dangling_edges"
+        ),
     )

@@ -26,12 +26,17 @@ _SAVED_ELEMENTS = r"""
             SELECT graph_name, unnest(from_json(edges, '[{"source": "BIGINT", "target": "BIGINT"}]')) AS e
             FROM lists WHERE is_valid))"""
 
-LOAD_SAVED_GRAPHS = statement(_SAVED_ELEMENTS, """
+LOAD_SAVED_GRAPHS = statement(
+    _SAVED_ELEMENTS,
+    """
     SELECT graph_name, 'node' AS kind, id, label FROM node_rows
     UNION ALL BY NAME
-    SELECT graph_name, 'edge' AS kind, source, target FROM edge_rows""")
+    SELECT graph_name, 'edge' AS kind, source, target FROM edge_rows""",
+)
 
-CHECK_SAVED_GRAPHS = statement(_SAVED_ELEMENTS, """
+CHECK_SAVED_GRAPHS = statement(
+    _SAVED_ELEMENTS,
+    """
     SELECT g AS graph_name,
            (SELECT count(*) FROM lists WHERE graph_name = g AND NOT is_valid) AS n_bad_files,
            (SELECT count(*) FROM node_rows WHERE graph_name = g) AS n_nodes,
@@ -41,4 +46,5 @@ CHECK_SAVED_GRAPHS = statement(_SAVED_ELEMENTS, """
            (SELECT count(*) FROM edge_rows WHERE graph_name = g AND NOT (
                 EXISTS (FROM node_rows WHERE graph_name = g AND id = source) AND
                 EXISTS (FROM node_rows WHERE graph_name = g AND id = target))) AS n_dangling_edges
-    FROM (SELECT DISTINCT graph_name AS g FROM lists)""")
+    FROM (SELECT DISTINCT graph_name AS g FROM lists)""",
+)

@@ -15,7 +15,11 @@ from citeweave.sources.tables import read_table
 def most_cited_per_year(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Each year's ten most cited papers in the collection, beside the source's own citation count."""
     papers = read_table(spark, data_dir, "papers")
-    facts = identified(papers).groupBy("paper_id").agg(F.expr("min(year) AS year"), F.expr("max(n_citation) AS n_reported"))
+    facts = (
+        identified(papers)
+        .groupBy("paper_id")
+        .agg(F.expr("min(year) AS year"), F.expr("max(n_citation) AS n_reported"))
+    )
     received = references(papers).distinct().groupBy("dst").count().toDF("paper_id", "n_citing")
     cited = facts.where("year IS NOT NULL").join(received, "paper_id")
     ranked = top_per_group(cited, ["year"], [F.desc("n_citing"), "paper_id"], k)
@@ -32,7 +36,12 @@ def related_paper_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How close papers are, through citations, to the work of the watched researchers."""
     papers = read_table(spark, data_dir, "papers")
     network = citation_network(papers)
-    theirs = lookup(paper_authors(papers), read_table(spark, data_dir, "watched_authors"), "author_id", "left_semi")
+    theirs = lookup(
+        paper_authors(papers),
+        read_table(spark, data_dir, "watched_authors"),
+        "author_id",
+        "left_semi",
+    )
     starts = network.papers.join(theirs, "paper_id", "left_semi").select("node")
     return network.with_ids(walk_scores(network, starts), paper_id="node")
 

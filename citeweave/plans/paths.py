@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from citeweave.operators.adjacency import adjacency
-from citeweave.operators.citations import citation_network, paper_authors, paper_ids, paper_links, paper_titles
+from citeweave.operators.citations import (
+    citation_network,
+    paper_authors,
+    paper_ids,
+    paper_links,
+    paper_titles,
+)
 from citeweave.operators.joins import lookup
 from citeweave.operators.pairs import pairs_within
 from citeweave.operators.traversal import breadth_first, shortest_chains
@@ -27,13 +33,19 @@ def _requested_papers(papers: DataFrame, ids: DataFrame) -> DataFrame:
 def shortest_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """A shortest chain of citations, in either direction, between each requested pair of papers."""
     papers = read_table(spark, data_dir, "papers")
-    requests = read_table(spark, data_dir, "path_requests").selectExpr("request_id", "from_id AS origin_a", "to_id AS origin_b")
-    starts = materialize(_requested_papers(papers, requests.selectExpr("explode(array(origin_a, origin_b))")))
+    requests = read_table(spark, data_dir, "path_requests").selectExpr(
+        "request_id", "from_id AS origin_a", "to_id AS origin_b"
+    )
+    starts = materialize(
+        _requested_papers(papers, requests.selectExpr("explode(array(origin_a, origin_b))"))
+    )
     chains = _chains(papers, starts, requests.select("origin_a", "origin_b").distinct())
 
     answers = requests.join(chains, ["origin_a", "origin_b"], "left")
     for side in "ab":
-        answers = answers.join(starts.toDF(f"origin_{side}", f"paper_{side}"), f"origin_{side}", "left")
+        answers = answers.join(
+            starts.toDF(f"origin_{side}", f"paper_{side}"), f"origin_{side}", "left"
+        )
     return answers.selectExpr(
         "request_id",
         """CASE WHEN paper_a IS NULL OR paper_b IS NULL THEN 'unknown_paper'
@@ -46,9 +58,17 @@ def shortest_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 def researcher_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each pair of watched researchers, a shortest chain of citations between their papers."""
     papers = read_table(spark, data_dir, "papers")
-    watched = materialize(read_table(spark, data_dir, "watched_authors").select("author_id").dropna().distinct())
-    starts = lookup(paper_authors(papers), watched, "author_id", "left_semi").selectExpr("author_id AS origin", "paper_id AS node")
-    pairs = materialize(pairs_within(watched.selectExpr("'watched'", "author_id")).selectExpr("a AS origin_a", "b AS origin_b"))
+    watched = materialize(
+        read_table(spark, data_dir, "watched_authors").select("author_id").dropna().distinct()
+    )
+    starts = lookup(paper_authors(papers), watched, "author_id", "left_semi").selectExpr(
+        "author_id AS origin", "paper_id AS node"
+    )
+    pairs = materialize(
+        pairs_within(watched.selectExpr("'watched'", "author_id")).selectExpr(
+            "a AS origin_a", "b AS origin_b"
+        )
+    )
     answers = pairs.join(_chains(papers, starts, pairs), ["origin_a", "origin_b"], "left")
     return answers.toDF("author_a", "author_b", "hops", "path")
 
@@ -57,28 +77,38 @@ def citation_ancestry(spark: SparkSession, data_dir: str) -> DataFrame:
     """All the work that each requested paper builds on, with the least number of citations to it."""
     network = citation_network(read_table(spark, data_dir, "papers"))
     requested = read_table(spark, data_dir, "path_requests").selectExpr("from_id AS paper_id")
-    starts = network.papers.join(requested, "paper_id", "left_semi").selectExpr("node AS origin", "node")
+    starts = network.papers.join(requested, "paper_id", "left_semi").selectExpr(
+        "node AS origin", "node"
+    )
     with adjacency(network.links.directed(), network.links.count) as edges:
         reached = read_together(breadth_first(edges, starts, is_symmetric=False))
     ancestors = reached.where("hops > 0").withColumnRenamed("hops", "depth")
     return network.with_ids(ancestors, start_id="origin", ancestor_id="node")
 
 
-def paper_neighbourhoods(spark: SparkSession, data_dir: str, output: str | None = None, max_hops: int = 2) -> DataFrame:
+def paper_neighbourhoods(
+    spark: SparkSession, data_dir: str, output: str | None = None, max_hops: int = 2
+) -> DataFrame:
     """Cut out the papers within two steps of each requested paper, and write each piece for a viewer."""
     papers = read_table(spark, data_dir, "papers")
     links = paper_links(papers)
-    centres = _requested_papers(papers, read_table(spark, data_dir, "path_requests").select("from_id"))
+    centres = _requested_papers(
+        papers, read_table(spark, data_dir, "path_requests").select("from_id")
+    )
     with adjacency(links.symmetric(), 2 * links.count) as edges:
         near = read_together(breadth_first(edges, centres, is_symmetric=True, max_hops=max_hops))
     near = near.toDF("centre_id", "paper_id", "hops")
 
     leaving = lookup(links.directed(), near.selectExpr("centre_id", "paper_id AS src"), "src")
-    inside = lookup(leaving, near.selectExpr("centre_id", "paper_id AS dst"), ["centre_id", "dst"], "left_semi")
+    inside = lookup(
+        leaving, near.selectExpr("centre_id", "paper_id AS dst"), ["centre_id", "dst"], "left_semi"
+    )
     write_json_pairs_by(
         output_folder(spark, output, "neighbourhoods"),
         "centre_id",
-        near.join(paper_titles(papers), "paper_id").selectExpr("centre_id", "paper_id AS id", "title AS label", "hops"),
+        near.join(paper_titles(papers), "paper_id").selectExpr(
+            "centre_id", "paper_id AS id", "title AS label", "hops"
+        ),
         inside.selectExpr("centre_id", "src AS source", "dst AS target"),
     )
     return near

@@ -13,7 +13,10 @@ def co_cited_pairs(spark: SparkSession, data_dir: str, min_together: int = 3) ->
     network = citation_network(read_table(spark, data_dir, "papers"))
     pairs = overlapping_pairs(network.links.directed().select("dst", "src"), min_together)
     return network.with_ids(pairs, paper_a="a", paper_b="b").selectExpr(
-        "paper_a", "paper_b", "n_common AS n_together", "n_common / sqrt(double(size_a) * size_b) AS similarity"
+        "paper_a",
+        "paper_b",
+        "n_common AS n_together",
+        "n_common / sqrt(double(size_a) * size_b) AS similarity",
     )
 
 
@@ -22,12 +25,19 @@ def shared_reference_pairs(spark: SparkSession, data_dir: str, min_shared: int =
     network = citation_network(read_table(spark, data_dir, "papers"))
     pairs = overlapping_pairs(network.links.directed(), min_shared)
     return network.with_ids(pairs, paper_a="a", paper_b="b").selectExpr(
-        "paper_a", "paper_b", "n_common AS n_shared", "n_common / (size_a + size_b - n_common) AS overlap"
+        "paper_a",
+        "paper_b",
+        "n_common AS n_shared",
+        "n_common / (size_a + size_b - n_common) AS overlap",
     )
 
 
-def similar_reference_lists(spark: SparkSession, data_dir: str, min_similarity: float = 0.5, min_size: int = 5) -> DataFrame:
+def similar_reference_lists(
+    spark: SparkSession, data_dir: str, min_similarity: float = 0.5, min_size: int = 5
+) -> DataFrame:
     """All pairs of papers whose reference lists largely agree, such as two versions of one work."""
-    listed = identified(read_table(spark, data_dir, "papers")).selectExpr("paper_id", "explode(refs) AS ref")
+    listed = identified(read_table(spark, data_dir, "papers")).selectExpr(
+        "paper_id", "explode(refs) AS ref"
+    )
     sets = materialize(listed.where("ref != ''").distinct())
     return similar_pairs(sets, min_similarity, min_size).toDF("paper_a", "paper_b", "similarity")

@@ -48,7 +48,9 @@ def wide_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def preview(spark: SparkSession, data_dir: str, n_rows: int = 10) -> DataFrame:
     """The first records by id, title and year: the same ones on every run."""
     order = ["id", "title", "year"]
-    return _papers(spark, data_dir).select(*order).orderBy(*map(F.asc_nulls_last, order)).limit(n_rows)
+    return (
+        _papers(spark, data_dir).select(*order).orderBy(*map(F.asc_nulls_last, order)).limit(n_rows)
+    )
 
 
 def paper_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +102,9 @@ def graph_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.count_graph(_graph(spark, data_dir))
 
 
-def min_degree_vertices(spark: SparkSession, data_dir: str, min_degree: int = MIN_DEGREE) -> DataFrame:
+def min_degree_vertices(
+    spark: SparkSession, data_dir: str, min_degree: int = MIN_DEGREE
+) -> DataFrame:
     """The vertices that pass the degree filter."""
     return graph.vertices_of_degree(_graph(spark, data_dir).edges, min_degree)
 
@@ -117,7 +121,9 @@ def labelled_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def restrict_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edges that a viewer can attach at both ends, since both have a title."""
-    return joins.restrict_edges(_graph(spark, data_dir).edges, labelled_vertices(spark, data_dir).select("vid"))
+    return joins.restrict_edges(
+        _graph(spark, data_dir).edges, labelled_vertices(spark, data_dir).select("vid")
+    )
 
 
 def induced_subgraph(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,7 +147,9 @@ def large_components(spark: SparkSession, data_dir: str, min_size: int = MIN_SIZ
     return _components(spark, data_dir).sizes(min_size)
 
 
-def large_component_count(spark: SparkSession, data_dir: str, min_size: int = MIN_SIZE) -> DataFrame:
+def large_component_count(
+    spark: SparkSession, data_dir: str, min_size: int = MIN_SIZE
+) -> DataFrame:
     """How many components pass the size filter."""
     return large_components(spark, data_dir, min_size).selectExpr("count(1) AS n_components")
 
@@ -153,7 +161,9 @@ def component_graph(spark: SparkSession, data_dir: str, min_size: int = MIN_SIZE
 
 def papers_with_component(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record that has an id, with its component."""
-    labelled = components.label_records(paper_vertices(spark, data_dir), _components(spark, data_dir))
+    labelled = components.label_records(
+        paper_vertices(spark, data_dir), _components(spark, data_dir)
+    )
     return labelled.select("component_id", "paper_id", "title", "year")
 
 
@@ -165,14 +175,18 @@ def component_members(spark: SparkSession, data_dir: str, min_size: int = MIN_SI
 
 def component_papers(spark: SparkSession, data_dir: str, min_size: int = MIN_SIZE) -> DataFrame:
     """The sorted paper ids of each component that passes the size filter, in pages of 1,000."""
-    members = components.label_records(vertex_ids(spark, data_dir), _components(spark, data_dir), min_size)
+    members = components.label_records(
+        vertex_ids(spark, data_dir), _components(spark, data_dir), min_size
+    )
     return components.member_pages(members.select("component_id", "paper_id"))
 
 
 def edge_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every edge with the components of its two ends, which are always the same."""
     stored = _graph(spark, data_dir).with_stored_edges()
-    return graph.edge_groups(stored.edges, components.graph_components(stored).labels().drop("size"))
+    return graph.edge_groups(
+        stored.edges, components.graph_components(stored).labels().drop("size")
+    )
 
 
 def contract_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,4 +233,6 @@ def json_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delimited_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of a metadata file for the whole graph."""
-    return style_vertices(spark, data_dir).select("vid", delimited_record("label", "color", "size").alias("line"))
+    return style_vertices(spark, data_dir).select(
+        "vid", delimited_record("label", "color", "size").alias("line")
+    )

@@ -22,43 +22,70 @@ N_BATCHES = 3
 _ARRIVAL_ORDER = {"dump_files": "file_name", "paper_changes": "received_at"}
 
 
-def _replay(spark: SparkSession, data_dir: str, feed: str, update: BatchUpdate, output: str | None, n_batches: int) -> TableSet:
+def _replay(
+    spark: SparkSession,
+    data_dir: str,
+    feed: str,
+    update: BatchUpdate,
+    output: str | None,
+    n_batches: int,
+) -> TableSet:
     folder = output_folder(spark, output, "stream")
-    stream = replay_table(spark, table_path(data_dir, feed), _ARRIVAL_ORDER[feed], f"{folder}/feed", n_batches)
+    stream = replay_table(
+        spark, table_path(data_dir, feed), _ARRIVAL_ORDER[feed], f"{folder}/feed", n_batches
+    )
     return catch_up(stream, folder, update)
 
 
-def stream_paper_files(spark: SparkSession, data_dir: str, output: str | None = None, n_batches: int = N_BATCHES) -> DataFrame:
+def stream_paper_files(
+    spark: SparkSession, data_dir: str, output: str | None = None, n_batches: int = N_BATCHES
+) -> DataFrame:
     """Load each arriving paper file exactly once, keeping a ledger of what was loaded or rejected."""
-    return paper_files.LEDGER.read(_replay(spark, data_dir, "dump_files", paper_files.load_files, output, n_batches))
+    return paper_files.LEDGER.read(
+        _replay(spark, data_dir, "dump_files", paper_files.load_files, output, n_batches)
+    )
 
 
-def stream_latest_papers(spark: SparkSession, data_dir: str, output: str | None = None, n_batches: int = N_BATCHES) -> DataFrame:
+def stream_latest_papers(
+    spark: SparkSession, data_dir: str, output: str | None = None, n_batches: int = N_BATCHES
+) -> DataFrame:
     """Keep each paper's current state from upserts and deletes that come late, out of order and repeated."""
-    tables = _replay(spark, data_dir, "paper_changes", latest_papers.merge_changes, output, n_batches)
+    tables = _replay(
+        spark, data_dir, "paper_changes", latest_papers.merge_changes, output, n_batches
+    )
     return latest_papers.live_papers(tables)
 
 
-def stream_daily_top_cited(spark: SparkSession, data_dir: str, output: str | None = None, n_batches: int = N_BATCHES) -> DataFrame:
+def stream_daily_top_cited(
+    spark: SparkSession, data_dir: str, output: str | None = None, n_batches: int = N_BATCHES
+) -> DataFrame:
     """Track the ten works most cited by each day's changes, setting aside those over a day late."""
     tables = _replay(spark, data_dir, "paper_changes", daily_top.count_citations, output, n_batches)
     return daily_top.TOP_CITED.read(tables)
 
 
-def stream_resolved_citations(spark: SparkSession, data_dir: str, output: str | None = None, n_batches: int = N_BATCHES) -> DataFrame:
+def stream_resolved_citations(
+    spark: SparkSession, data_dir: str, output: str | None = None, n_batches: int = N_BATCHES
+) -> DataFrame:
     """Turn incoming references into edges once the cited paper is known, and keep the rest waiting."""
     stored_ids = materialize(paper_ids(read_table(spark, data_dir, "papers")))
     update = functools.partial(resolution.resolve_references, stored_ids)
-    return resolution.reference_states(_replay(spark, data_dir, "paper_changes", update, output, n_batches))
+    return resolution.reference_states(
+        _replay(spark, data_dir, "paper_changes", update, output, n_batches)
+    )
 
 
-def stream_degree_filter(spark: SparkSession, data_dir: str, output: str | None = None, n_batches: int = N_BATCHES) -> DataFrame:
+def stream_degree_filter(
+    spark: SparkSession, data_dir: str, output: str | None = None, n_batches: int = N_BATCHES
+) -> DataFrame:
     """Keep the papers of degree at least 3 current while papers are added, revised and withdrawn."""
     tables = _replay(spark, data_dir, "paper_changes", degrees.update_degrees, output, n_batches)
     return degrees.papers_of_degree(tables, min_degree=3)
 
 
-def stream_components(spark: SparkSession, data_dir: str, output: str | None = None, n_batches: int = N_BATCHES) -> DataFrame:
+def stream_components(
+    spark: SparkSession, data_dir: str, output: str | None = None, n_batches: int = N_BATCHES
+) -> DataFrame:
     """Keep connected components current as papers stream in. Deletions are ignored: the graph only grows."""
 
     def add_upserts(tables: TableSet, changes: DataFrame) -> None:

@@ -8,13 +8,21 @@ from pyspark.sql import functions as F
 from citeweave.functions.ids import vertex_id
 from citeweave.functions.text import title_label
 from citeweave.operators.citations import paper_ids
-from citeweave.operators.graph import citation_edges, closed_graph, degree_histogram, degrees, merge_edges
+from citeweave.operators.graph import (
+    citation_edges,
+    closed_graph,
+    degree_histogram,
+    degrees,
+    merge_edges,
+)
 from citeweave.operators.joins import lookup
 from citeweave.operators.ranking import totals_from
 from citeweave.sources.tables import read_table
 
 
-def degree_filter_report(spark: SparkSession, data_dir: str, thresholds: Sequence[int] = (0, 3, 5)) -> DataFrame:
+def degree_filter_report(
+    spark: SparkSession, data_dir: str, thresholds: Sequence[int] = (0, 3, 5)
+) -> DataFrame:
     """How many vertices and edges remain with no degree filter, at degree 3 and at degree 5."""
     papers = read_table(spark, data_dir, "papers")
     totals = papers.selectExpr("count(1) AS n_papers", "count(DISTINCT id) AS n_ids")
@@ -31,7 +39,9 @@ def degree_filter_report(spark: SparkSession, data_dir: str, thresholds: Sequenc
 def degree_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The degree distribution and the graph's size at every threshold, for choosing one that can be drawn."""
     histogram = degree_histogram(closed_graph(read_table(spark, data_dir, "papers")))
-    return totals_from(histogram, "degree", n_vertices="n_at", n_edges="n_edges_at").drop("n_edges_at")
+    return (
+        totals_from(histogram, "degree", n_vertices="n_at", n_edges="n_edges_at").drop("n_edges_at")
+    )
 
 
 def vertex_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,8 +58,14 @@ def missing_cited_papers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cited ids that the collection lacks, and whether each would get a vertex of its own."""
     papers = read_table(spark, data_dir, "papers")
     ids = paper_ids(papers).toDF("ref_id")
-    mentions = papers.where("id IS NOT NULL").selectExpr("id", "explode(refs) AS ref_id").where("ref_id IS NOT NULL")
-    cited = mentions.groupBy("ref_id").agg(F.expr("count(1) AS n_references"), F.expr("count(DISTINCT id) AS n_citing"))
+    mentions = (
+        papers.where("id IS NOT NULL")
+        .selectExpr("id", "explode(refs) AS ref_id")
+        .where("ref_id IS NOT NULL")
+    )
+    cited = mentions.groupBy("ref_id").agg(
+        F.expr("count(1) AS n_references"), F.expr("count(DISTINCT id) AS n_citing")
+    )
     missing = cited.join(ids, "ref_id", "left_anti").withColumn("vid", vertex_id("ref_id"))
     taken = ids.select(vertex_id("ref_id").alias("vid"), F.expr("true AS is_taken")).distinct()
     return lookup(missing, taken, "vid", "left").selectExpr(
@@ -63,13 +79,17 @@ def vertex_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     vertices = ids.groupBy(vertex_id("id").alias("vid")).agg(
         F.expr("sum(count) AS n_rows"), F.expr("sort_array(collect_list(id)) AS paper_ids")
     )
-    return vertices.where("n_rows > 1").selectExpr("*", "if(size(paper_ids) > 1, 'collision', 'repeated_id') AS cause")
+    return vertices.where("n_rows > 1").selectExpr(
+        "*", "if(size(paper_ids) > 1, 'collision', 'repeated_id') AS cause"
+    )
 
 
 def title_label_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Different papers that a title-keyed export would draw as one node, as their cleaned titles agree."""
     titled = read_table(spark, data_dir, "papers").where("id IS NOT NULL AND title IS NOT NULL")
     labels = titled.groupBy(title_label("title").alias("label")).agg(
-        F.expr("count(DISTINCT id) AS n_papers"), F.expr("count(DISTINCT title) AS n_titles"), F.expr("min(id) AS first_id")
+        F.expr("count(DISTINCT id) AS n_papers"),
+        F.expr("count(DISTINCT title) AS n_titles"),
+        F.expr("min(id) AS first_id"),
     )
     return labels.where("n_papers > 1")

@@ -21,7 +21,11 @@ SETTINGS = {
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and partition counts are left to `spark-submit`."""
-    return SparkSession.builder.appName("citeweave").config(map=SETTINGS | (settings or {})).getOrCreate()
+    return (
+        SparkSession.builder.appName("citeweave")
+        .config(map=SETTINGS | (settings or {}))
+        .getOrCreate()
+    )
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -33,5 +37,7 @@ def concurrently(spark: SparkSession, *actions: Callable) -> list:
     """Run independent Spark actions side by side, so that none leaves the cluster idle at its end."""
     inheriting = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(actions)) as pool:
-        started = [pool.submit(contextvars.copy_context().run, inheriting(action)) for action in actions]
+        started = [
+            pool.submit(contextvars.copy_context().run, inheriting(action)) for action in actions
+        ]
     return [action.result() for action in started]

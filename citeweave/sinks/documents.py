@@ -1,9 +1,9 @@
 """Single JSON and CSV files, encoded and written by all executors in parallel.
 
-Executors write the lines of a document as parts. If the parts are small enough for a viewer to load,
-their bytes are joined into one file. Otherwise they stay in a folder beside the target, where their
-concatenation in path order is the document, and the target only names that folder. Either way the
-target is replaced in one step, after all the work has succeeded.
+Executors write the lines of a document as parts. If the parts are small enough for a viewer to
+load, their bytes are joined into one file. Otherwise they stay in a folder beside the target, where
+their concatenation in path order is the document, and the target only names that folder. Either way
+the target is replaced in one step, after all the work has succeeded.
 """
 
 import json
@@ -68,7 +68,10 @@ def write_document(path: str, sections: Sequence[Section], closing: str = "") ->
     spark = sections[0].lines.sparkSession
     parts = OwnFolder(spark, f"{path}.parts")
     starts = [f"{parts.path}/{number:02d}" for number in range(len(sections))]
-    writes = [partial(_write_lines, section, parts, f"{start}-rows") for section, start in zip(sections, starts)]
+    writes = [
+        partial(_write_lines, section, parts, f"{start}-rows")
+        for section, start in zip(sections, starts)
+    ]
     counts, file_lists = zip(*concurrently(spark, *writes))
 
     texts = {f"{start}-opening": section.opening for section, start in zip(sections, starts)}

@@ -19,10 +19,14 @@ BYTES_PER_FILE = 4 << 20
 
 
 def _array_body(records: list[bytes]) -> pa.RecordBatch:
-    return pa.record_batch({"body": pa.array([b"[\n" + b",\n".join(records) + b"\n]"], pa.string())})
+    return pa.record_batch(
+        {"body": pa.array([b"[\n" + b",\n".join(records) + b"\n]"], pa.string())}
+    )
 
 
-def _pack_batches(records_per_file: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pack_batches(
+    records_per_file: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     pending, n_bytes = [], 0
     for batch in batches:
         for record in batch["record"].to_pylist():
@@ -35,7 +39,9 @@ def _pack_batches(records_per_file: int, batches: Iterator[pa.RecordBatch]) -> I
         yield _array_body(pending)
 
 
-def write_record_files(texts: DataFrame, path: str, records_per_file: int = RECORDS_PER_FILE) -> str:
+def write_record_files(
+    texts: DataFrame, path: str, records_per_file: int = RECORDS_PER_FILE
+) -> str:
     """Pack the JSON texts of column `record` into array files, without a shuffle.
 
     Returns the folder of the new files. Readers given `path` see these and no earlier run's.
@@ -53,7 +59,11 @@ def write_record_files(texts: DataFrame, path: str, records_per_file: int = RECO
     return folder
 
 
-def write_paper_files(papers: DataFrame, path: str, records_per_file: int = RECORDS_PER_FILE) -> str:
+def write_paper_files(
+    papers: DataFrame, path: str, records_per_file: int = RECORDS_PER_FILE
+) -> str:
     """Write every row of a paper table, with all its columns, as `write_record_files` does."""
     columns = [F.col(column).alias(json_key(column)) for column in papers.columns]
-    return write_record_files(papers.select(json_record(*columns).alias("record")), path, records_per_file)
+    return write_record_files(
+        papers.select(json_record(*columns).alias("record")), path, records_per_file
+    )

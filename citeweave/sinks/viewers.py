@@ -48,7 +48,9 @@ def numbered_edges(edges: DataFrame) -> DataFrame:
 
 def positioned_nodes(vertices: DataFrame, seed: int = 0) -> DataFrame:
     """(id, label, x, y, size), scattered over the canvas."""
-    nodes = vertices.selectExpr("vid AS id", "title AS label").withColumns(random_position("id", seed))
+    nodes = vertices.selectExpr("vid AS id", "title AS label").withColumns(
+        random_position("id", seed)
+    )
     return nodes.withColumn("size", F.lit(POSITIONED_NODE_SIZE).cast("long"))
 
 
@@ -71,7 +73,9 @@ def write_json_pairs_by(folder: str, key: str, nodes: DataFrame, edges: DataFram
     published = TableSet(nodes.sparkSession, folder)
     with published.transaction():
         for name, rows in {"vertices": nodes, "edges": edges}.items():
-            rows.hint("rebalance", key).write.partitionBy(key).json(published.new_folder(name), ignoreNullFields=False)
+            rows.hint("rebalance", key).write.partitionBy(key).json(
+                published.new_folder(name), ignoreNullFields=False
+            )
     return published
 
 
@@ -86,7 +90,9 @@ def write_csv_pair(prefix: str, ids: DataFrame, edges: DataFrame) -> list[Docume
 
 def write_positioned_document(path: str, graph: Graph, seed: int = 0) -> Document:
     """Write {nodes: [{id, label, x, y, size}], edges: [{id, source, target}]}."""
-    return write_json_object(path, nodes=positioned_nodes(graph.vertices, seed), edges=numbered_edges(graph.edges))
+    return write_json_object(
+        path, nodes=positioned_nodes(graph.vertices, seed), edges=numbered_edges(graph.edges)
+    )
 
 
 def write_node_link_document(path: str, graph: Graph) -> Document:
@@ -105,7 +111,9 @@ def write_member_lists(path: str, members: DataFrame, group_key: str) -> Documen
     of a sorted text, and the first and last member of a group also open and close its object.
     """
     members = members.toDF("grp", "paper_id")
-    bounds = members.groupBy("grp").agg(F.min("paper_id").alias("first_id"), F.max("paper_id").alias("last_id"))
+    bounds = members.groupBy("grp").agg(
+        F.min("paper_id").alias("first_id"), F.max("paper_id").alias("last_id")
+    )
 
     def encoded(column: str) -> str:
         return f"regexp_extract(to_json(array({column})), '(?s).(.*).', 1)"

@@ -28,7 +28,9 @@ def parse_paper_files(files: DataFrame, fields: Sequence[str]) -> DataFrame:
     """
     parsed = with_parsed_json(files, "body", "records", json_schema(fields), is_array=True)
     return (
-        parsed.selectExpr("file_name", "if(records IS NULL, body, NULL) AS rejected_body", "records")
+        parsed.selectExpr(
+            "file_name", "if(records IS NULL, body, NULL) AS rejected_body", "records"
+        )
         .selectExpr("file_name", "rejected_body", "posexplode_outer(records) AS (ordinal, record)")
         .selectExpr("file_name", "rejected_body", "ordinal", *record_columns("record", fields))
     )
@@ -41,7 +43,9 @@ def accepted_records(parsed: DataFrame) -> DataFrame:
 
 def rejected_files(parsed: DataFrame) -> DataFrame:
     """The (file_name, body) of the invalid files among the rows of `parse_paper_files`."""
-    return parsed.where("rejected_body IS NOT NULL").selectExpr("file_name", "rejected_body AS body")
+    return parsed.where("rejected_body IS NOT NULL").selectExpr(
+        "file_name", "rejected_body AS body"
+    )
 
 
 def paper_records(files: DataFrame, fields: Sequence[str] = GRAPH_FIELDS) -> DataFrame:
@@ -52,7 +56,9 @@ def paper_records(files: DataFrame, fields: Sequence[str] = GRAPH_FIELDS) -> Dat
 def read_delivery(files: DataFrame, fields: Sequence[str] = GRAPH_FIELDS) -> Delivery:
     """Parse the files once, so that later steps read columns and not JSON."""
     parsed = snapshot(
-        parse_paper_files(files, fields), n_records="count(ordinal)", n_rejected="count(rejected_body)"
+        parse_paper_files(files, fields),
+        n_records="count(ordinal)",
+        n_rejected="count(rejected_body)",
     )
     return Delivery(
         accepted_records(parsed.rows),
@@ -64,7 +70,9 @@ def read_delivery(files: DataFrame, fields: Sequence[str] = GRAPH_FIELDS) -> Del
 
 def read_valid_files(spark: SparkSession, path: str, fields: Sequence[str]) -> DataFrame:
     """`file_name` and the given fields of array files that are known to be valid. Any other fails the job."""
-    records = spark.read.json(path, json_schema(fields), multiLine=True, mode="FAILFAST", recursiveFileLookup=True)
+    records = spark.read.json(
+        path, json_schema(fields), multiLine=True, mode="FAILFAST", recursiveFileLookup=True
+    )
     return records.select("_metadata.file_name", "*").toDF("file_name", *fields)
 
 

@@ -35,7 +35,9 @@ def watch_text_files(spark: SparkSession, folder: str, files_per_batch: int) ->
     """A stream of the files that appear in a folder. Spark passes over files of zero bytes."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
     files = reader.option("maxFilesPerTrigger", files_per_batch).load(folder)
-    return files.select(_file_name("_metadata.file_path"), F.col("content").cast("string").alias("body"))
+    return files.select(
+        _file_name("_metadata.file_path"), F.col("content").cast("string").alias("body")
+    )
 
 
 def _file_name(uri: str):

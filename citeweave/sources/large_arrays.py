@@ -34,7 +34,12 @@ def _braces(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
     codes = np.frombuffer(_ESCAPE.sub(b"  ", text), np.uint8)
     quotes = np.flatnonzero(codes == _QUOTE)
     positions = np.flatnonzero((codes == _OPEN) | (codes == _CLOSE))
-    return positions, np.where(codes[positions] == _OPEN, 1, -1), np.searchsorted(quotes, positions) % 2, len(quotes)
+    return (
+        positions,
+        np.where(codes[positions] == _OPEN, 1, -1),
+        np.searchsorted(quotes, positions) % 2,
+        len(quotes),
+    )
 
 
 def _summary(text: bytes) -> dict:
@@ -53,26 +58,38 @@ def _chunk_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     """Rejoin the consecutive pieces of each batch into chunks, which all end in a closing brace."""
     for number, batch in enumerate(batches):
         pieces = zip(*(column.to_pylist() for column in batch.columns))
-        for (file_name, file_size, block), run in itertools.groupby(pieces, key=lambda piece: piece[:3]):
+        for (file_name, file_size, block), run in itertools.groupby(
+            pieces, key=lambda piece: piece[:3]
+        ):
             text = b"}".join(piece[3] for piece in run) + b"}"
-            place = {"file_name": file_name, "file_size": file_size, "block": block, "number": number}
+            place = {
+                "file_name": file_name,
+                "file_size": file_size,
+                "block": block,
+                "number": number,
+            }
             yield pa.RecordBatch.from_pylist([{**place, "text": text, **_summary(text)}])
 
 
 def _starting_states(chunks: DataFrame) -> DataFrame:
     """Each chunk's `in_string`, `depth` and true `length`, and the `seam` that its start belongs to.
 
-    A seam is the text from one chunk's last record end to the next chunk's first. These windows see a
-    few numbers for every chunk of a file, and none of its text.
+    A seam is the text from one chunk's last record end to the next chunk's first. These windows see
+    a few numbers for every chunk of a file, and none of its text.
     """
     before = "OVER (PARTITION BY file_name ORDER BY block, number ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    quoted = chunks.drop("text").selectExpr("*", f"int(coalesce(sum(n_quotes) {before}, 0) % 2) AS in_string")
+    quoted = chunks.drop("text").selectExpr(
+        "*", f"int(coalesce(sum(n_quotes) {before}, 0) % 2) AS in_string"
+    )
     nested = quoted.selectExpr("*", f"coalesce(sum(change[in_string]) {before}, 0) AS depth")
-    # The last piece of a file was also given a closing brace, which is real only if the sizes agree.
+    # The last piece of a file was also given a closing brace, which is real only if the sizes
+    # agree.
     total = "sum(length) OVER (PARTITION BY file_name)"
     length = f"length - int(length + coalesce(sum(length) {before}, 0) = {total} AND {total} != file_size)"
     seam = f"count_if(depth + lowest[in_string] <= 0) {before}"
-    return nested.selectExpr(*_PLACE, "in_string", "depth", f"{length} AS length", f"{seam} AS seam")
+    return nested.selectExpr(
+        *_PLACE, "in_string", "depth", f"{length} AS length", f"{seam} AS seam"
+    )
 
 
 def _cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,10 +99,15 @@ def _cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         positions, steps, parity, _ = _braces(text)
         is_real = parity == chunk["in_string"]
         ends = positions[is_real][chunk["depth"] + steps[is_real].cumsum() == 0] + 1
-        parts = [text[: ends[0]], text[ends[0] : ends[-1]], text[ends[-1] :]] if len(ends) else [text]
+        parts = (
+            [text[: ends[0]], text[ends[0] : ends[-1]], text[ends[-1] :]] if len(ends) else [text]
+        )
         place = {key: chunk[key] for key in _PLACE}
         yield pa.RecordBatch.from_pylist(
-            [{**place, "part": number, "text": part} for number, part in enumerate(parts, 2 * chunk["seam"])]
+            [
+                {**place, "part": number, "text": part}
+                for number, part in enumerate(parts, 2 * chunk["seam"])
+            ]
         )
 
 
@@ -100,17 +122,26 @@ def read_large_arrays(spark: SparkSession, path: str) -> DataFrame:
     )
     chunks = materialize(pieces.mapInArrow(_chunk_batches, _CHUNK_SCHEMA))
     placed = chunks.select(*_PLACE, "text").join(_starting_states(chunks), _PLACE)
-    parts = placed.mapInArrow(_cut_batches, "file_name string, block bigint, number bigint, part bigint, text binary")
+    parts = placed.mapInArrow(
+        _cut_batches, "file_name string, block bigint, number bigint, part bigint, text binary"
+    )
     parts = materialize(parts)
 
     seams = parts.where("part % 2 = 0").groupBy("file_name", "part")
-    overlong = seams.agg(F.expr("sum(octet_length(text)) AS n_bytes")).where(f"n_bytes > {MAX_RECORD_BYTES}").first()
+    overlong = (
+        seams.agg(F.expr("sum(octet_length(text)) AS n_bytes"))
+        .where(f"n_bytes > {MAX_RECORD_BYTES}")
+        .first()
+    )
     if overlong:
-        raise ValueError(f"{overlong.file_name} has {overlong.n_bytes} bytes in which no record ends")
+        raise ValueError(
+            f"{overlong.file_name} has {overlong.n_bytes} bytes in which no record ends"
+        )
     joined = seams.agg(F.expr("listagg(text) WITHIN GROUP (ORDER BY block, number) AS text"))
 
     texts = parts.where("part % 2 = 1").select(*joined.columns).union(joined)
-    # Each part starts with the bracket or comma before its first record; the last is only the bracket.
+    # Each part starts with the bracket or comma before its first record; the last is only the
+    # bracket.
     filled = texts.where(r"octet_length(text) > 0 AND string(text) NOT RLIKE r'\A\s*\[?\s*\]\s*\z'")
     return filled.selectExpr(
         "concat(file_name, '#', part) AS file_name",

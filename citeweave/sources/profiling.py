@@ -27,7 +27,11 @@ def _records(body: bytes) -> list[dict]:
         parsed = json.loads(body.decode(), parse_constant=reject_constant, parse_int=len)
     except (ValueError, RecursionError):
         return []
-    return [record for record in parsed if isinstance(record, dict)] if isinstance(parsed, list) else []
+    return (
+        [record for record in parsed if isinstance(record, dict)]
+        if isinstance(parsed, list)
+        else []
+    )
 
 
 def _typed_paths(record: dict) -> Iterator[tuple[str, type]]:

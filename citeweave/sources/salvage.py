@@ -78,14 +78,18 @@ def salvage_files(files: DataFrame) -> DataFrame:
     The status is `intact`, `repaired` if some record was saved, `invalid` if none was although a
     bracket closes somewhere, or `no_closing_bracket`.
     """
-    sized = files.selectExpr("file_name", "bigint(octet_length(body)) AS n_bytes", "binary(body) AS body")
+    sized = files.selectExpr(
+        "file_name", "bigint(octet_length(body)) AS n_bytes", "binary(body) AS body"
+    )
     schema = "file_name string, n_bytes bigint, status string, records array<string>"
     return sized.mapInArrow(_salvage_batches, schema)
 
 
 def salvage_report(salvaged: DataFrame) -> DataFrame:
     """(file_name, status, n_records, n_bytes) for the rows of `salvage_files`."""
-    return salvaged.selectExpr("file_name", "status", "bigint(size(records)) AS n_records", "n_bytes")
+    return salvaged.selectExpr(
+        "file_name", "status", "bigint(size(records)) AS n_records", "n_bytes"
+    )
 
 
 def salvaged_texts(salvaged: DataFrame) -> DataFrame:
@@ -96,5 +100,7 @@ def salvaged_texts(salvaged: DataFrame) -> DataFrame:
 
 def salvaged_papers(salvaged: DataFrame, fields: Sequence[str] = GRAPH_FIELDS) -> DataFrame:
     """(file_name, ordinal) and the given paper fields of each recovered record."""
-    parsed = salvaged_texts(salvaged).withColumn("record", F.from_json("record", json_schema(fields)))
+    parsed = salvaged_texts(salvaged).withColumn(
+        "record", F.from_json("record", json_schema(fields))
+    )
     return parsed.selectExpr("file_name", "ordinal", *record_columns("record", fields))

@@ -7,7 +7,9 @@ from citeweave.functions.codecs import with_parsed_json
 
 _FILE_NAME = r"(?s)\A(.*?)(_vertices|_edges|)\.json\z"
 _EDGES = "array<struct<source: bigint, target: bigint>>"
-_DOCUMENT = f"nodes array<struct<id: bigint, label: string, title: string>>, edges {_EDGES}, links {_EDGES}"
+_DOCUMENT = (
+    f"nodes array<struct<id: bigint, label: string, title: string>>, edges {_EDGES}, links {_EDGES}"
+)
 _ELEMENT = "id bigint, label string, title string, source bigint, target bigint"
 
 
@@ -43,7 +45,13 @@ def parse_saved_graphs(files: DataFrame) -> DataFrame:
         "*", "forall(nodes, n -> n IS NOT NULL) AND forall(edges, e -> e IS NOT NULL) AS is_valid"
     )
 
-    def element(kind: str, node: str = "NULL", label: str = "NULL", source: str = "NULL", target: str = "NULL"):
+    def element(
+        kind: str,
+        node: str = "NULL",
+        label: str = "NULL",
+        source: str = "NULL",
+        target: str = "NULL",
+    ):
         return f"""struct('{kind}' AS kind, bigint({node}) AS id, string({label}) AS label,
                           bigint({source}) AS source, bigint({target}) AS target)"""
 

@@ -31,7 +31,9 @@ class FileSystem:
 
     def list_files(self, folder: str) -> list[FileSlice]:
         """The data files directly in a folder, by name. Markers such as `_SUCCESS` are left out."""
-        names = {entry.getPath().getName(): entry for entry in self._files.listStatus(self._path(folder))}
+        names = {
+            entry.getPath().getName(): entry for entry in self._files.listStatus(self._path(folder))
+        }
         return [
             FileSlice(f"{folder}/{name}", names[name].getLen())
             for name in sorted(names)
@@ -83,8 +85,12 @@ class FileSystem:
         option = self._hadoop_class("fs.Options$Rename")
         options = self._context._gateway.new_array(option, 1)
         options[0] = option.OVERWRITE
-        context = self._hadoop_class("fs.FileContext").getFileContext(self._files.getUri(), self._settings)
-        context.rename(self._files.makeQualified(source), self._files.makeQualified(target), options)
+        context = self._hadoop_class("fs.FileContext").getFileContext(
+            self._files.getUri(), self._settings
+        )
+        context.rename(
+            self._files.makeQualified(source), self._files.makeQualified(target), options
+        )
 
 
 class OwnFolder(FileSystem):

@@ -25,7 +25,9 @@ class MergedTable:
         """The rows as they are stored, so that a reader can pick some keys before combining them."""
         if self.name in tables:
             return tables.read(self.name)
-        return tables.spark.sql(f"SELECT inline(CAST(array() AS array<struct<{self.schema}>>)) WHERE false")
+        return tables.spark.sql(
+            f"SELECT inline(CAST(array() AS array<struct<{self.schema}>>)) WHERE false"
+        )
 
     def read(self, tables: TableSet) -> DataFrame:
         """The table's content."""

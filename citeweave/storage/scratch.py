@@ -35,7 +35,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, output: str | None, job: str) -> str:
     """Where a job writes: `output` if given, else a new folder inside the shared one."""
-    return output.rstrip("/") if output else unique_path(f"{shared_folder(spark)}/citeweave-output/{job}")
+    return (
+        output.rstrip("/")
+        if output
+        else unique_path(f"{shared_folder(spark)}/citeweave-output/{job}")
+    )
 
 
 @functools.cache
@@ -78,7 +82,9 @@ class Snapshot:
 def measured(frame: DataFrame, **figures: str) -> tuple[DataFrame, Observation]:
     """Have the next action on the frame also compute `count` and the given SQL aggregates."""
     observation = Observation()
-    aggregates = [F.expr(f"{sql} AS {name}") for name, sql in {"count": "count(1)", **figures}.items()]
+    aggregates = [
+        F.expr(f"{sql} AS {name}") for name, sql in {"count": "count(1)", **figures}.items()
+    ]
     return frame.observe(observation, *aggregates), observation
 
 
@@ -89,7 +95,9 @@ def snapshot(frame: DataFrame, **figures: str) -> Snapshot:
     observed, observation = measured(frame, **figures)
     observed.write.parquet(folder.path)
     found = observation.get
-    return Snapshot(spark.read.schema(frame.schema).parquet(folder.path), found["count"], found, folder)
+    return Snapshot(
+        spark.read.schema(frame.schema).parquet(folder.path), found["count"], found, folder
+    )
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -100,4 +108,6 @@ def materialize(frame: DataFrame) -> DataFrame:
 def read_together(snapshots: list[Snapshot]) -> DataFrame:
     """The rows of several snapshots of one schema, as a single scan."""
     first = snapshots[0].rows
-    return first.sparkSession.read.schema(first.schema).parquet(*(each.folder.path for each in snapshots))
+    return first.sparkSession.read.schema(first.schema).parquet(
+        *(each.folder.path for each in snapshots)
+    )

@@ -75,7 +75,9 @@ class TableSet:
             yield
             if batch is not None:
                 self._state["batch"] = batch
-            self._files.write(self._commit_path(self._n_commits), [json.dumps(self._state)], replace=False)
+            self._files.write(
+                self._commit_path(self._n_commits), [json.dumps(self._state)], replace=False
+            )
         except BaseException:
             self._load()
             raise
@@ -94,7 +96,9 @@ class TableSet:
 
     def replace_all(self, **tables: DataFrame) -> list[DataFrame]:
         """As `replace`, for several tables that are written side by side."""
-        return concurrently(self.spark, *(partial(self.replace, name, rows) for name, rows in tables.items()))
+        return concurrently(
+            self.spark, *(partial(self.replace, name, rows) for name, rows in tables.items())
+        )
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Within a transaction, add `rows` to the table. Returns them as written."""

@@ -25,7 +25,9 @@ def _highest_counts(counts: DataFrame) -> DataFrame:
 LATE_CHANGES = MergedTable("late_changes", FEED_SCHEMA, lambda changes: changes.distinct())
 COUNTED = MergedTable("counted", "change_day date, cited_id string, citing_id string")
 COUNTS = MergedTable("counts", "change_day date, cited_id string, n_citing bigint", _highest_counts)
-TOP_CITED = MergedTable("top_cited", "change_day date, place bigint, cited_id string, n_citing bigint")
+TOP_CITED = MergedTable(
+    "top_cited", "change_day date, place bigint, cited_id string, n_citing bigint"
+)
 
 
 def count_citations(tables: TableSet, changes: DataFrame) -> None:
@@ -41,12 +43,18 @@ def count_citations(tables: TableSet, changes: DataFrame) -> None:
     )
     # This filter reaches the Parquet scans, which then skip the history of other days.
     is_open_day = F.col("change_day").between(cited.figures["first_day"], cited.figures["last_day"])
-    fresh = COUNTED.add(tables, not_yet_in(cited.rows, COUNTED.read(tables).where(is_open_day), cited.rows.columns))
+    fresh = COUNTED.add(
+        tables, not_yet_in(cited.rows, COUNTED.read(tables).where(is_open_day), cited.rows.columns)
+    )
 
     key = ["change_day", "cited_id"]
     gains = fresh.groupBy(*key).agg(F.expr("count(1) AS n_citing"))
-    earlier = _highest_counts(COUNTS.added_rows(tables).where(is_open_day).join(gains, key, "left_semi"))
-    raised = COUNTS.add(tables, gains.union(earlier).groupBy(*key).agg(F.expr("sum(n_citing) AS n_citing")))
+    earlier = _highest_counts(
+        COUNTS.added_rows(tables).where(is_open_day).join(gains, key, "left_semi")
+    )
+    raised = COUNTS.add(
+        tables, gains.union(earlier).groupBy(*key).agg(F.expr("sum(n_citing) AS n_citing"))
+    )
 
     # Counts only grow, so a day's new leaders are among its old ones and the works just raised.
     contenders = _highest_counts(TOP_CITED.read(tables).drop("place").union(raised))

@@ -11,19 +11,32 @@ from citeweave.storage.tables import TableSet
 
 
 def _net_references(references: DataFrame) -> DataFrame:
-    return references.groupBy("src", "dst").agg(F.expr("sum(n_copies) AS n_copies")).where("n_copies != 0")
+    return (
+        references.groupBy("src", "dst")
+        .agg(F.expr("sum(n_copies) AS n_copies"))
+        .where("n_copies != 0")
+    )
 
 
 def _net_degrees(degrees: DataFrame) -> DataFrame:
-    sums = [F.expr(f"coalesce(sum({column}), 0) AS {column}") for column in ("live", "in_degree", "out_degree")]
-    return degrees.groupBy("paper_id").agg(*sums).where("live != 0 OR in_degree != 0 OR out_degree != 0")
+    sums = [
+        F.expr(f"coalesce(sum({column}), 0) AS {column}")
+        for column in ("live", "in_degree", "out_degree")
+    ]
+    return (
+        degrees.groupBy("paper_id")
+        .agg(*sums)
+        .where("live != 0 OR in_degree != 0 OR out_degree != 0")
+    )
 
 
 # The references of live papers, whether or not their targets are live.
 REFERENCES = MergedTable("references", "src string, dst string, n_copies bigint", _net_references)
 
 # `live` sums to 1 or 0. In-degrees are kept for absent papers too, ready for when they arrive.
-DEGREES = MergedTable("degrees", "paper_id string, live bigint, in_degree bigint, out_degree bigint", _net_degrees)
+DEGREES = MergedTable(
+    "degrees", "paper_id string, live bigint, in_degree bigint, out_degree bigint", _net_degrees
+)
 
 
 def update_degrees(tables: TableSet, changes: DataFrame) -> None:
@@ -36,11 +49,18 @@ def update_degrees(tables: TableSet, changes: DataFrame) -> None:
     fresh = materialize(newer_changes(changes, LATEST_CHANGES.added_rows(tables)))
     LATEST_CHANGES.add(tables, fresh.drop("replaces"))
 
-    versions = fresh.selectExpr("id", "stack(2, 1L, op, refs, -1L, replaces.op, replaces.refs) AS (sign, op, refs)")
+    versions = fresh.selectExpr(
+        "id", "stack(2, 1L, op, refs, -1L, replaces.op, replaces.refs) AS (sign, op, refs)"
+    )
     versions = versions.where("op != 'delete'")
-    moved = versions.selectExpr("id AS src", "explode(refs) AS dst", "sign AS n_copies").where("dst IS NOT NULL")
+    moved = (
+        versions.selectExpr("id AS src", "explode(refs) AS dst", "sign AS n_copies")
+        .where("dst IS NOT NULL")
+    )
     moved = REFERENCES.add(tables, _net_references(moved))
-    flips = fresh.selectExpr("id AS dst", "bigint(op != 'delete') - if(replaces.op != 'delete', 1, 0) AS live")
+    flips = fresh.selectExpr(
+        "id AS dst", "bigint(op != 'delete') - if(replaces.op != 'delete', 1, 0) AS live"
+    )
     flips = flips.where("live != 0")
 
     liveness = flips.union(old_degrees.where("live != 0").select("paper_id", "live"))

@@ -10,7 +10,10 @@ from citeweave.storage.merged import MergedTable
 from citeweave.storage.scratch import materialize
 from citeweave.storage.tables import TableSet
 
-LEDGER = MergedTable("ledger", "file_name string, status string, n_records bigint, n_null_ids bigint, n_references bigint")
+LEDGER = MergedTable(
+    "ledger",
+    "file_name string, status string, n_records bigint, n_null_ids bigint, n_references bigint",
+)
 
 
 def load_files(tables: TableSet, files: DataFrame) -> None:

@@ -19,7 +19,9 @@ def _first_arrivals(arrivals: DataFrame) -> DataFrame:
 
 
 # Times are kept apart from the edges, since a later batch may still bring an earlier time.
-MENTIONS = MergedTable("mentions", "src_id string, dst_id string, mentioned_at timestamp_ntz", _first_mentions)
+MENTIONS = MergedTable(
+    "mentions", "src_id string, dst_id string, mentioned_at timestamp_ntz", _first_mentions
+)
 ARRIVALS = MergedTable("arrivals", "dst_id string, arrived_at timestamp_ntz", _first_arrivals)
 
 # Each resolved pair, written once. The mentions that are not here are waiting.
@@ -31,7 +33,9 @@ def resolve_references(stored_ids: DataFrame, tables: TableSet, changes: DataFra
     upserts = changes.where("id IS NOT NULL AND op != 'delete'")
     waiting = MENTIONS.added_rows(tables)
     arrivals = upserts.selectExpr("id AS dst_id", "received_at AS arrived_at")
-    pairs = upserts.selectExpr("id AS src_id", "explode(refs) AS dst_id", "received_at AS mentioned_at")
+    pairs = upserts.selectExpr(
+        "id AS src_id", "explode(refs) AS dst_id", "received_at AS mentioned_at"
+    )
     arrived, mentioned = concurrently(
         tables.spark,
         lambda: ARRIVALS.add(tables, _first_arrivals(arrivals)),
@@ -42,8 +46,10 @@ def resolve_references(stored_ids: DataFrame, tables: TableSet, changes: DataFra
     candidates = materialize(mentioned.unionByName(woken).select("src_id", "dst_id").distinct())
     known = stored_ids.toDF("dst_id").selectExpr("dst_id", "true AS is_stored")
     known = known.union(ARRIVALS.added_rows(tables).selectExpr("dst_id", "false"))
-    targets = known.join(candidates.select("dst_id").distinct(), "dst_id", "left_semi").groupBy("dst_id").agg(
-        F.expr("if(any(is_stored), 'stored', 'arrived') AS status")
+    targets = (
+        known.join(candidates.select("dst_id").distinct(), "dst_id", "left_semi")
+        .groupBy("dst_id")
+        .agg(F.expr("if(any(is_stored), 'stored', 'arrived') AS status"))
     )
     unwritten = not_yet_in(candidates, EDGES.read(tables), ["src_id", "dst_id"])
     EDGES.add(tables, lookup(unwritten, targets, "dst_id").select("src_id", "dst_id", "status"))

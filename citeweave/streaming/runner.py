@@ -12,11 +12,14 @@ from citeweave.storage.tables import TableSet
 BatchUpdate = Callable[[TableSet, DataFrame], None]
 
 
-def start_updates(stream: DataFrame, path: str, update: BatchUpdate, interval: str | None = None) -> StreamingQuery:
+def start_updates(
+    stream: DataFrame, path: str, update: BatchUpdate, interval: str | None = None
+) -> StreamingQuery:
     """Fold each batch of a stream into the tables under `path`, resuming where an earlier run stopped.
 
-    A batch's writes and its number are committed together, so a batch that Spark delivers again after
-    a failure is skipped. The query polls every `interval`, or else ends once it has caught up.
+    A batch's writes and its number are committed together, so a batch that Spark delivers again
+    after a failure is skipped. The query polls every `interval`, or else ends once it has caught
+    up.
     """
     spark = stream.sparkSession
     tables = TableSet(spark, path)
@@ -25,12 +28,17 @@ def start_updates(stream: DataFrame, path: str, update: BatchUpdate, interval: s
         if number <= tables.last_batch:
             return
         with scratch_scope(spark), tables.transaction(batch=number):
-            # The source is read once, and the update runs in the caller's session with its settings.
+            # The source is read once, and the update runs in the caller's session with its
+            # settings.
             stored = snapshot(batch)
             update(tables, spark.read.schema(batch.schema).parquet(stored.folder.path))
 
-    writer = stream.writeStream.foreachBatch(commit_batch).option("checkpointLocation", f"{path}/_progress")
-    return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
+    writer = stream.writeStream.foreachBatch(commit_batch).option(
+        "checkpointLocation", f"{path}/_progress"
+    )
+    return (
+        writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    ).start()
 
 
 def catch_up(stream: DataFrame, path: str, update: BatchUpdate) -> TableSet:
@@ -39,11 +47,13 @@ def catch_up(stream: DataFrame, path: str, update: BatchUpdate) -> TableSet:
     return TableSet(stream.sparkSession, path)
 
 
-def replay_table(spark: SparkSession, table: str, order: str, staging: str, n_batches: int) -> DataFrame:
+def replay_table(
+    spark: SparkSession, table: str, order: str, staging: str, n_batches: int
+) -> DataFrame:
     """A stored Parquet table as a stream of about `n_batches` batches.
 
-    Batches are made of whole files. A table with too few is first laid out under `staging` in ranges
-    of the column `order`; that happens once, so a resumed stream sees the same files.
+    Batches are made of whole files. A table with too few is first laid out under `staging` in
+    ranges of the column `order`; that happens once, so a resumed stream sees the same files.
     """
     rows = spark.read.parquet(table)
     if len(rows.inputFiles()) < max(n_batches, 2):
@@ -53,4 +63,8 @@ def replay_table(spark: SparkSession, table: str, order: str, staging: str, n_ba
                 staged.replace("rows", rows.repartitionByRange(n_batches, order))
         rows, table = staged.read("rows"), staged.folders("rows")[0]
     files_per_batch = math.ceil(len(rows.inputFiles()) / n_batches)
-    return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch).parquet(table)
+    return (
+        spark.readStream.schema(rows.schema)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .parquet(table)
+    )

@@ -56,10 +56,14 @@ def betweenness(nodes: set, links: dict) -> dict:
         depth = distances(links, [source])
         n_paths, credit = {}, {}
         for node in depth:
-            n_paths[node] = sum(n_paths[other] for other in links[node] if depth[other] < depth[node]) or 1
+            n_paths[node] = (
+                sum(n_paths[other] for other in links[node] if depth[other] < depth[node]) or 1
+            )
         for node in list(depth)[:0:-1]:
             further = [other for other in links[node] if depth[other] > depth[node]]
-            credit[node] = sum(n_paths[node] / n_paths[other] * (1 + credit[other]) for other in further)
+            credit[node] = sum(
+                n_paths[node] / n_paths[other] * (1 + credit[other]) for other in further
+            )
             totals[node] += credit[node] / ((len(nodes) - 1) * (len(nodes) - 2))
     return totals
 

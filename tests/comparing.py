@@ -35,4 +35,7 @@ def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
 def sql_of(job) -> str | None:
     """The SQL that states a job's result: the constant of its name in the sibling `_sql` module."""
     sibling = f"{job.__module__}_sql"
-    return importlib.util.find_spec(sibling) and getattr(importlib.import_module(sibling), job.__name__.upper(), None)
+    return (
+        importlib.util.find_spec(sibling)
+        and getattr(importlib.import_module(sibling), job.__name__.upper(), None)
+    )

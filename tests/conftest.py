@@ -34,7 +34,9 @@ def sample_dir() -> str:
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> str:
     """The smallest sample tables, with hand-made rows added for every irregularity that jobs must handle."""
-    return write_awkward_tables(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001", tmp_path_factory.mktemp("awkward"))
+    return write_awkward_tables(
+        Path(os.environ["TEST_DATA_DIR"]) / "sf0.001", tmp_path_factory.mktemp("awkward")
+    )
 
 
 @pytest.fixture
@@ -58,6 +60,11 @@ def configure(spark):
 @pytest.fixture
 def as_if_large(configure, monkeypatch):
     """Make small inputs take the routes of large ones: many partitions, no broadcasts, cached edges, hubs."""
-    configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.coalescePartitions.enabled": False})
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.adaptive.coalescePartitions.enabled": False,
+        }
+    )
     monkeypatch.setattr("citeweave.operators.adjacency.SMALL_GRAPH_EDGES", 0)
     monkeypatch.setattr("citeweave.operators.adjacency.MIN_HUB_EDGES", 0)

@@ -7,7 +7,15 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-TABLES = ("papers", "dump_files", "cut_files", "paper_changes", "saved_graphs", "path_requests", "watched_authors")
+TABLES = (
+    "papers",
+    "dump_files",
+    "cut_files",
+    "paper_changes",
+    "saved_graphs",
+    "path_requests",
+    "watched_authors",
+)
 
 
 def paper(paper_id, title=None, year=None, refs=None, **others) -> dict:
@@ -26,7 +34,12 @@ def as_record(row: dict) -> dict:
 def change(change_id, paper_id, refs=None, hour=0, delay=timedelta(), op="upsert") -> dict:
     changed_at = datetime(2024, 1, 5) + timedelta(hours=hour)
     times = {"changed_at": changed_at, "received_at": changed_at + delay}
-    return {"change_id": 9_000_000 + change_id, "op": op, **times, **paper(paper_id, f"v{change_id}", None, refs)}
+    return {
+        "change_id": 9_000_000 + change_id,
+        "op": op,
+        **times,
+        **paper(paper_id, f"v{change_id}", None, refs),
+    }
 
 
 # "Aa" and "BB" have the same vertex id, and "x" is cited but absent.
@@ -42,8 +55,13 @@ EDGE_CASES = [
 ]
 
 _CLIQUE_TITLES = ["", " padded ", "two\r\nlines", "tab\tand\x0bvertical\r", "!?", None, "{braces}"]
-_CLIQUE = [paper(f"k{n}", title, 1999, [f"k{m}" for m in range(7)]) for n, title in enumerate(_CLIQUE_TITLES)]
-_CHAIN = [paper(f"link{n:02d}", f"Part {n}", 1975 + n % 50, [f"link{n + 1:02d}"]) for n in range(55)]
+_CLIQUE = [
+    paper(f"k{n}", title, 1999, [f"k{m}" for m in range(7)])
+    for n, title in enumerate(_CLIQUE_TITLES)
+]
+_CHAIN = [
+    paper(f"link{n:02d}", f"Part {n}", 1975 + n % 50, [f"link{n + 1:02d}"]) for n in range(55)
+]
 
 
 def _indexed(length, index) -> str:
@@ -65,16 +83,42 @@ _ODD_PAPERS = [
 
 _DESCRIBED_PAPERS = [
     paper(
-        "g", "Odd lists", 2010, ["h", "a"],
-        authors=[None, author("", "A. Nobody", " Made-up Lab "), author("u1", "Una One", "MADE-UP LAB"),
-                 author("u1"), author("u2", None, "Other Lab"), author(None, None, "")],
-        fos=[None, {"name": "F", "w": float("nan")}, {"name": "G", "w": float("inf")}, {"name": None, "w": 1.0},
-             {"name": "H", "w": 0.0}, {"name": "I", "w": 0.25}, {"name": "I", "w": 0.5}, {"name": "", "w": 0.5}],
-        venue={"raw": "  Made-up VENUE "}, keywords=[None, ""],
+        "g",
+        "Odd lists",
+        2010,
+        ["h", "a"],
+        authors=[
+            None,
+            author("", "A. Nobody", " Made-up Lab "),
+            author("u1", "Una One", "MADE-UP LAB"),
+            author("u1"),
+            author("u2", None, "Other Lab"),
+            author(None, None, ""),
+        ],
+        fos=[
+            None,
+            {"name": "F", "w": float("nan")},
+            {"name": "G", "w": float("inf")},
+            {"name": None, "w": 1.0},
+            {"name": "H", "w": 0.0},
+            {"name": "I", "w": 0.25},
+            {"name": "I", "w": 0.5},
+            {"name": "", "w": 0.5},
+        ],
+        venue={"raw": "  Made-up VENUE "},
+        keywords=[None, ""],
         indexed_abstract=_indexed(5, {"the": [0, 3], "The": [0], "end": [4, 5, -1], "unused": []}),
     ),
-    paper("h", "Cited", 2011, ["g"], authors=[author("u2")], fos=[{"name": "I", "w": 2.0}], venue={"raw": None},
-          indexed_abstract=_indexed(2, {})),
+    paper(
+        "h",
+        "Cited",
+        2011,
+        ["g"],
+        authors=[author("u2")],
+        fos=[{"name": "I", "w": 2.0}],
+        venue={"raw": None},
+        indexed_abstract=_indexed(2, {}),
+    ),
     paper("i", indexed_abstract=_indexed(3, {"cut": [0]})[:-2]),
     paper("j", indexed_abstract=_indexed(1, {"trailing": [0]}) + " junk"),
     paper("l", indexed_abstract=_indexed(1.0, {"fraction": [0]})),
@@ -138,9 +182,13 @@ AWKWARD_ROWS = {
     ],
     "path_requests": [
         {"request_id": 100 + n, "from_id": start, "to_id": end}
-        for n, (start, end) in enumerate([("link49", "link42"), ("f", "f"), ("x", "x"), (None, None), ("g", "k3"), ("d", "a")])
+        for n, (start, end) in enumerate(
+            [("link49", "link42"), ("f", "f"), ("x", "x"), (None, None), ("g", "k3"), ("d", "a")]
+        )
+    ],
+    "watched_authors": [
+        {"author_id": author_id, "author_name": None} for author_id in ("u1", "u2", "", "no papers")
     ],
-    "watched_authors": [{"author_id": author_id, "author_name": None} for author_id in ("u1", "u2", "", "no papers")],
 }
 
 
@@ -162,5 +210,7 @@ def write_data_dir(like: str, target: Path, **tables: list[dict]) -> str:
     target.mkdir(exist_ok=True)
     for name in TABLES:
         schema = pq.read_schema(f"{like}/{name}.parquet")
-        pq.write_table(pa.Table.from_pylist(tables.get(name, []), schema), target / f"{name}.parquet")
+        pq.write_table(
+            pa.Table.from_pylist(tables.get(name, []), schema), target / f"{name}.parquet"
+        )
     return str(target)

@@ -38,24 +38,38 @@ def check_chain(row, links, starts: set, ends: set) -> None:
 
 def test_shortest_paths(spark, awkward_dir):
     ids, cited = brute_force.ids_and_citations(read_rows(awkward_dir, "papers"))
-    requests = {row["request_id"]: (row["from_id"], row["to_id"]) for row in read_rows(awkward_dir, "path_requests")}
+    requests = {
+        row["request_id"]: (row["from_id"], row["to_id"])
+        for row in read_rows(awkward_dir, "path_requests")
+    }
     answers = paths.shortest_paths(spark, awkward_dir).collect()
     assert sorted(row.request_id for row in answers) == sorted(requests)
     for row in answers:
         start, end = requests[row.request_id]
         check_chain(row, brute_force.neighbours(cited), {start} & ids, {end} & ids)
-        assert row.status == ("unknown_paper" if {start, end} - ids else "no_path" if row.hops is None else "found")
+        assert row.status == (
+            "unknown_paper" if {start, end} - ids else "no_path" if row.hops is None else "found"
+        )
 
 
 def test_researcher_paths(spark, awkward_dir):
     rows = read_rows(awkward_dir, "papers")
     ids, cited = brute_force.ids_and_citations(rows)
-    written = brute_force.successors((a["id"], row["id"]) for row in rows for a in row["authors"] or [] if a and a["id"])
-    watched = sorted({row["author_id"] for row in read_rows(awkward_dir, "watched_authors")} - {None})
+    written = brute_force.successors(
+        (a["id"], row["id"]) for row in rows for a in row["authors"] or [] if a and a["id"]
+    )
+    watched = sorted(
+        {row["author_id"] for row in read_rows(awkward_dir, "watched_authors")} - {None}
+    )
     answers = paths.researcher_paths(spark, awkward_dir).collect()
     assert sorted(row[:2] for row in answers) == list(itertools.combinations(watched, 2))
     for row in answers:
-        check_chain(row, brute_force.neighbours(cited), written[row.author_a] & ids, written[row.author_b] & ids)
+        check_chain(
+            row,
+            brute_force.neighbours(cited),
+            written[row.author_a] & ids,
+            written[row.author_b] & ids,
+        )
 
 
 def test_pagerank_is_within_a_percent_of_the_solved_equations(spark, awkward_dir):
@@ -63,7 +77,9 @@ def test_pagerank_is_within_a_percent_of_the_solved_equations(spark, awkward_dir
     index, targets = {paper_id: n for n, paper_id in enumerate(ids)}, brute_force.successors(cited)
     moves = np.zeros((len(ids), len(ids)))
     for src in ids:
-        moves[[index[dst] for dst in targets[src] or ids], index[src]] = 1 / len(targets[src] or ids)
+        moves[[index[dst] for dst in targets[src] or ids], index[src]] = (
+            1 / len(targets[src] or ids)
+        )
     exact = np.linalg.solve(np.eye(len(ids)) - 0.85 * moves, np.full(len(ids), 0.15 / len(ids)))
 
     scores = dict(influence.paper_pagerank(spark, awkward_dir).collect())
@@ -73,7 +89,9 @@ def test_pagerank_is_within_a_percent_of_the_solved_equations(spark, awkward_dir
 
 
 def test_unfinished_iterations_are_errors(spark):
-    ring = network_of(spark, [(n, (n + 1) % 12) for n in range(12)] + [(n, n + 1) for n in range(11, 20)])
+    ring = network_of(
+        spark, [(n, (n + 1) % 12) for n in range(12)] + [(n, n + 1) for n in range(11, 20)]
+    )
     with pytest.raises(NotConvergedError):
         pagerank(ring, max_steps=1)
     with pytest.raises(NotConvergedError):
@@ -84,14 +102,21 @@ def test_strong_groups_when_regions_need_several_passes(spark):
     rng = random.Random(4)
     ring = [(n, 100 + (n + 1) % 100) for n in range(100, 200)]
     chained_pairs = [(n, n + 1) for n in range(40)] + [(n + 1, n) for n in range(0, 40, 2)]
-    edges = {*ring, *chained_pairs, (5, 150), *((rng.randrange(300, 400), rng.randrange(300, 400)) for _ in range(160))}
+    edges = {
+        *ring,
+        *chained_pairs,
+        (5, 150),
+        *((rng.randrange(300, 400), rng.randrange(300, 400)) for _ in range(160)),
+    }
     edges = [(src, dst) for src, dst in edges if src != dst]
     targets = brute_force.successors(edges)
     reach = {node: brute_force.distances(targets, [node]) for edge in edges for node in edge}
     groups = {node: [other for other in reach[node] if node in reach[other]] for node in reach}
 
     frame = spark.createDataFrame(edges, ["src", "dst"])
-    expected = bag((node, min(group), len(group)) for node, group in groups.items() if len(group) > 1)
+    expected = bag(
+        (node, min(group), len(group)) for node, group in groups.items() if len(group) > 1
+    )
     assert bag(strong_groups(frame, max_region_edges=6)) == expected
     with pytest.raises(NotConvergedError):
         strong_groups(frame, max_region_edges=1, max_passes=1)
@@ -99,15 +124,24 @@ def test_strong_groups_when_regions_need_several_passes(spark):
 
 def test_betweenness_is_exact_when_every_node_is_a_source(spark, as_if_large):
     rng = random.Random(5)
-    edges = {(n, rng.randrange(n)) for n in range(1, 40) for _ in range(2)} | {(n, 0) for n in range(1, 25)}
+    edges = (
+        {(n, rng.randrange(n)) for n in range(1, 40) for _ in range(2)}
+        | {(n, 0) for n in range(1, 25)}
+    )
     links = Links.of(spark.createDataFrame(list(edges), ["src", "dst"]))
     found = dict(estimate_betweenness(links, spark.range(40).toDF("node"), n_sources=40).collect())
-    assert found == pytest.approx(brute_force.betweenness(set(range(40)), brute_force.neighbours(edges)))
+    assert found == pytest.approx(
+        brute_force.betweenness(set(range(40)), brute_force.neighbours(edges))
+    )
 
 
 def test_sampled_betweenness_finds_the_main_bridges(spark, awkward_dir):
     ids, cited = brute_force.ids_and_citations(read_rows(awkward_dir, "papers"))
-    exact = Counter(brute_force.betweenness(brute_force.components(ids, cited)[0], brute_force.neighbours(cited)))
+    exact = Counter(
+        brute_force.betweenness(
+            brute_force.components(ids, cited)[0], brute_force.neighbours(cited)
+        )
+    )
     found = Counter(dict(influence.approx_bridge_papers(spark, awkward_dir).collect()))
     assert found.keys() == exact.keys()
     assert len(dict(found.most_common(10)).keys() & dict(exact.most_common(10))) >= 8
@@ -117,14 +151,30 @@ def test_sampled_betweenness_finds_the_main_bridges(spark, awkward_dir):
 def test_modularity_communities_are_nested_and_far_better_than_chance(spark, sample_dir, tmp_path):
     ids, cited = brute_force.ids_and_citations(read_rows(sample_dir, "papers"))
     rows = communities.modularity_communities(spark, sample_dir, str(tmp_path)).collect()
-    levels = [{row.paper_id: row.community_id for row in rows if row.level == n} for n in sorted({row.level for row in rows})]
-    assert len(levels) > 1 and len(rows) == len(levels) * len(ids) and all(level.keys() == ids for level in levels)
+    levels = [
+        {row.paper_id: row.community_id for row in rows if row.level == n}
+        for n in sorted({row.level for row in rows})
+    ]
+    assert (
+        len(levels) > 1
+        and len(rows) == len(levels) * len(ids)
+        and all(level.keys() == ids for level in levels)
+    )
     for fine, coarse in itertools.pairwise(levels):
-        assert all(coarse[paper_id] == coarse[fine[paper_id]] <= fine[paper_id] <= paper_id for paper_id in ids)
+        assert all(
+            coarse[paper_id] == coarse[fine[paper_id]] <= fine[paper_id] <= paper_id
+            for paper_id in ids
+        )
 
     scores = [brute_force.modularity(brute_force.neighbours(cited), level) for level in levels]
     assert scores == sorted(scores) and scores[-1] > 0.6
-    assert [level["modularity"] for level in json.loads((tmp_path / "report.json").read_text())["levels"]] == pytest.approx(scores)
+    assert (
+        [
+            level["modularity"]
+            for level in json.loads((tmp_path / "report.json").read_text())["levels"]
+        ]
+        == pytest.approx(scores)
+    )
 
 
 def test_pieces_of_the_giant_component_are_even_and_cut_few_citations(spark, sample_dir):

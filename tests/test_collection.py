@@ -36,14 +36,20 @@ def test_a_rerun_leaves_the_tables_unchanged(spark, awkward_dir, tmp_path, job,
     assert all(first) and contents(spark, tmp_path, *names) == first
 
 
-def test_changes_survive_a_stop_and_ignore_older_ones_in_a_later_run(spark, awkward_dir, tmp_path, monkeypatch):
+def test_changes_survive_a_stop_and_ignore_older_ones_in_a_later_run(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
     def feed(name, *changes):
         stored = [paper("a", refs=["b", "c"]), paper("b")]
-        return write_data_dir(awkward_dir, tmp_path / name, papers=stored, paper_changes=list(changes))
+        return write_data_dir(
+            awkward_dir, tmp_path / name, papers=stored, paper_changes=list(changes)
+        )
 
     output = str(tmp_path / "tables")
     deletion = feed("first", change(1, "b", hour=5, op="delete"))
-    assert collection.apply_paper_changes(spark, deletion, output).collect() == [("a", "b", "removed")]
+    assert (
+        collection.apply_paper_changes(spark, deletion, output).collect() == [("a", "b", "removed")]
+    )
     before = contents(spark, output, PAPERS, CITATIONS)
 
     later = feed("second", change(2, "b", ["a"], hour=4), change(3, "c", ["a", "b"]))
@@ -52,22 +58,47 @@ def test_changes_survive_a_stop_and_ignore_older_ones_in_a_later_run(spark, awkw
         collection.apply_paper_changes(spark, later, output)
     assert contents(spark, output, PAPERS, CITATIONS) == before
 
-    assert bag(collection.apply_paper_changes(spark, later, output)) == bag([("a", "c", "added"), ("c", "a", "added")])
+    assert bag(collection.apply_paper_changes(spark, later, output)) == bag(
+        [("a", "c", "added"), ("c", "a", "added")]
+    )
     tables = TableSet(spark, output)
     assert bag(CITATIONS.read(tables)) == bag(citations(PAPERS.read(tables)))
 
 
 def test_validation_sets_offenders_aside(spark, awkward_dir, tmp_path):
-    rows = [paper("a", "A", 2000, ["b", "b", "a", None, "x"]), paper("b", "B", 2001), paper(None, "Nameless", 2000)]
-    main(["run", "validate_papers", write_data_dir(awkward_dir, tmp_path / "data", papers=rows), str(tmp_path / "out")])
+    rows = [
+        paper("a", "A", 2000, ["b", "b", "a", None, "x"]),
+        paper("b", "B", 2001),
+        paper(None, "Nameless", 2000),
+    ]
+    main(
+        [
+            "run",
+            "validate_papers",
+            write_data_dir(awkward_dir, tmp_path / "data", papers=rows),
+            str(tmp_path / "out"),
+        ]
+    )
     tables = TableSet(spark, str(tmp_path / "out"))
-    rules = ["null_reference", "repeated_reference", "self_reference", "absent_reference", "later_reference"]
+    rules = [
+        "null_reference",
+        "repeated_reference",
+        "self_reference",
+        "absent_reference",
+        "later_reference",
+    ]
     assert tables.read("offenders").collect() == [("a", rules)]
     assert [row.title for row in tables.read("quarantine").collect()] == ["Nameless"]
-    assert {row.rule for row in tables.read("result").where("n_rows = 1").collect()} == {"null_id", *rules}
+    assert (
+        {row.rule for row in tables.read("result").where("n_rows = 1").collect()}
+        == {"null_id", *rules}
+    )
 
 
 def test_a_table_with_other_columns_or_types_is_refused(spark, awkward_dir):
     papers = read_table(spark, awkward_dir, "papers")
-    with pytest.raises(SchemaMismatchError, match="year should be bigint but is string; doi should be string but is missing"):
+    with pytest.raises(
+        SchemaMismatchError,
+        match="year should be bigint but is string; doi should be string but is missing",
+    ):
         check_paper_schema(papers.withColumn("year", papers.year.cast("string")).drop("doi"))

@@ -21,17 +21,29 @@ def test_distinct_counts_are_within_five_percent(spark, request, folder, job, sq
     data_dir = request.getfixturevalue(folder)
     found, exact = sorted(job(spark, data_dir).collect()), sorted(run_sql(data_dir, sql)[1])
     assert [row[:2] for row in found] == [row[:2] for row in exact]
-    assert [n for row in found for n in row[2:]] == pytest.approx([n for row in exact for n in row[2:]], rel=0.05)
+    assert [n for row in found for n in row[2:]] == pytest.approx(
+        [n for row in exact for n in row[2:]], rel=0.05
+    )
 
 
 def test_degree_quantiles_have_the_right_ranks(spark, sample_dir):
-    degrees = [row[0] for row in run_sql(sample_dir, structure_sql.DEGREE_THRESHOLD_SWEEP)[1] for _ in range(row[1])]
+    degrees = [
+        row[0]
+        for row in run_sql(sample_dir, structure_sql.DEGREE_THRESHOLD_SWEEP)[1]
+        for _ in range(row[1])
+    ]
     rows = estimates.approx_degree_quantiles(spark, sample_dir).collect()
     assert [row.per_mille for row in rows] == [250, 500, 750, 900, 990, 999]
     for row in rows:
         assert row.n_vertices == len(degrees)
-        assert sum(degree < row.degree for degree in degrees) <= (row.per_mille + 1) / 1000 * len(degrees)
-        assert sum(degree <= row.degree for degree in degrees) >= (row.per_mille - 1) / 1000 * len(degrees)
+        assert (
+            sum(degree < row.degree for degree in degrees)
+            <= (row.per_mille + 1) / 1000 * len(degrees)
+        )
+        assert (
+            sum(degree <= row.degree for degree in degrees)
+            >= (row.per_mille - 1) / 1000 * len(degrees)
+        )
 
 
 @pytest.mark.parametrize("folder", ["awkward_dir", "sample_dir"])
@@ -47,7 +59,9 @@ def test_pairs_within_each_number_of_hops(spark, request, folder):
             for other in links[paper_id]:
                 near[paper_id] |= before[other]
 
-    found = [row.n_pairs for row in sorted(estimates.approx_hop_distribution(spark, data_dir).collect())]
+    found = [
+        row.n_pairs for row in sorted(estimates.approx_hop_distribution(spark, data_dir).collect())
+    ]
     assert found[:2] == exact[:2] and found == sorted(found)
     assert found == pytest.approx(exact, rel=0.1)
 
@@ -57,13 +71,21 @@ def test_the_sample_is_uniform_written_and_independent_of_row_order(spark, sampl
     _, cited = brute_force.ids_and_citations(rows)
     drawn = estimates.sample_graph_for_viewer(spark, sample_dir, str(tmp_path)).collect()
     sample = {row[:2] for row in drawn}
-    assert len(drawn) == len(sample) == 5000 and sample <= cited and {row.n_total for row in drawn} == {len(cited)}
+    assert (
+        len(drawn) == len(sample) == 5000
+        and sample <= cited
+        and {row.n_total for row in drawn} == {len(cited)}
+    )
     for hub, n_citing in Counter(dst for _, dst in cited).most_common(3):
-        assert sum(dst == hub for _, dst in sample) / 5000 == pytest.approx(n_citing / len(cited), abs=0.01)
+        assert sum(dst == hub for _, dst in sample) / 5000 == pytest.approx(
+            n_citing / len(cited), abs=0.01
+        )
 
     assert bag(json.loads((tmp_path / "sample_edges.json").read_bytes())) == bag(sample)
     nodes = json.loads((tmp_path / "sample_vertices.json").read_bytes())
     assert sorted(node["id"] for node in nodes) == sorted({end for pair in sample for end in pair})
 
-    shuffled = write_data_dir(sample_dir, tmp_path / "shuffled", papers=random.Random(6).sample(rows, len(rows)))
+    shuffled = write_data_dir(
+        sample_dir, tmp_path / "shuffled", papers=random.Random(6).sample(rows, len(rows))
+    )
     assert bag(estimates.sample_graph_for_viewer(spark, shuffled)) == bag(drawn)

@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 
 from citeweave.cli import main
 from citeweave.plans import communities, contractions, exports, paths
-from citeweave.sinks.documents import SINGLE_FILE_SETTING, write_csv, write_json_array, write_json_object
+from citeweave.sinks.documents import (
+    SINGLE_FILE_SETTING,
+    write_csv,
+    write_json_array,
+    write_json_object,
+)
 from citeweave.sinks.viewers import write_member_lists
 from citeweave.sources.files import read_text_files
 from citeweave.sources.saved_graphs import parse_saved_graphs
@@ -35,7 +40,9 @@ def export(spark, tmp_path):
     """A function that runs a command on the edge cases and one cut file, and returns the output prefix."""
     source = tmp_path / "input"
     source.mkdir()
-    (source / "papers.json").write_text(json.dumps([as_record(row) for row in EDGE_CASES], indent=2))
+    (source / "papers.json").write_text(
+        json.dumps([as_record(row) for row in EDGE_CASES], indent=2)
+    )
     # This file is cut on purpose.
     (source / "cut.json").write_text('[{"id": "x"}, {"id"')
 
@@ -49,9 +56,23 @@ def export(spark, tmp_path):
 def test_whole_graph_as_json_then_replaced_by_an_empty_one(spark, export):
     prefix = export("export", "--mode", "whole")
     assert {"id": 97, "label": 'Alpha; "one"'} in load(f"{prefix}_vertices.json")
-    assert sorted(node["id"] for node in load(f"{prefix}_vertices.json")) == [97, 98, 100, 101, 102, 2112]
-    assert bag(load(f"{prefix}_edges.json")) == bag([(97, 98), (97, 98), (98, 99), (100, 100), (2112, 2112)])
-    assert load(f"{prefix}_report.json") == {"n_records": 8, "n_rejected_files": 1, "n_vertices": 7, "n_edges": 5}
+    assert sorted(node["id"] for node in load(f"{prefix}_vertices.json")) == [
+        97,
+        98,
+        100,
+        101,
+        102,
+        2112,
+    ]
+    assert bag(load(f"{prefix}_edges.json")) == bag(
+        [(97, 98), (97, 98), (98, 99), (100, 100), (2112, 2112)]
+    )
+    assert load(f"{prefix}_report.json") == {
+        "n_records": 8,
+        "n_rejected_files": 1,
+        "n_vertices": 7,
+        "n_edges": 5,
+    }
     assert [Path(row["file_name"]).name for row in load(f"{prefix}_rejected.json")] == ["cut.json"]
     loaded = parse_saved_graphs(read_text_files(spark, f"{prefix}_{{vertices,edges}}.json"))
     assert dict(loaded.groupBy("kind").count().collect()) == {"file": 2, "node": 6, "edge": 5}
@@ -65,20 +86,35 @@ def test_whole_graph_as_csv(export):
     prefix = export("export", "--mode", "whole", "--format", "csv")
     header, *edges = load_csv(f"{prefix}_edges.csv")
     assert header == ["source", "target"]
-    assert bag(edges) == bag([("Alpha one", "Bta")] * 2 + [("Same", "Same"), ("Line\nbreak", "Line\nbreak")])
+    assert bag(edges) == bag(
+        [("Alpha one", "Bta")] * 2 + [("Same", "Same"), ("Line\nbreak", "Line\nbreak")]
+    )
     header, *nodes = load_csv(f"{prefix}_metadata.csv")
     assert header == ["id", "color", "size"]
-    assert bag(nodes) == bag((label, "red", "10") for label in ("Alpha one", "Bta", "Same", "Same", "", "Line\nbreak"))
+    assert bag(nodes) == bag(
+        (label, "red", "10") for label in ("Alpha one", "Bta", "Same", "Same", "", "Line\nbreak")
+    )
 
 
 def test_components_as_json_then_replaced_by_none(export):
     prefix = export("export", "--threshold", "1")
-    assert sorted(node["id"] for node in load(f"{prefix}_vertices.json")) == [97, 100, 101, 102, 2112]
+    assert sorted(node["id"] for node in load(f"{prefix}_vertices.json")) == [
+        97,
+        100,
+        101,
+        102,
+        2112,
+    ]
     assert load(f"{prefix}_edges.json") == []
     members = {97: ["a", "b", "c"], 100: ["d"], 101: ["e"], 102: ["f"], 2112: ["Aa", "BB"]}
-    assert load(f"{prefix}_components.json") == [{"componentId": key, "papers": ids} for key, ids in members.items()]
+    assert load(f"{prefix}_components.json") == [
+        {"componentId": key, "papers": ids} for key, ids in members.items()
+    ]
     report = load(f"{prefix}_report.json")
-    assert report["largest_components"][0] == {"component_id": 97, "size": 3} and report["n_components_kept"] == 5
+    assert (
+        report["largest_components"][0] == {"component_id": 97, "size": 3}
+        and report["n_components_kept"] == 5
+    )
 
     export("export")
     assert load(f"{prefix}_vertices.json") == load(f"{prefix}_components.json") == []
@@ -88,7 +124,9 @@ def test_components_as_csv_with_wide_ids(export):
     prefix = export("export", "--format", "csv", "--threshold", "2", "--wide-ids")
     members = {row["componentId"]: row["papers"] for row in load(f"{prefix}_components.json")}
     assert sorted(members.values()) == [["Aa", "BB"], ["a", "b", "c"]]
-    assert bag(load_csv(f"{prefix}_cc_metadata.csv")[1:]) == bag((str(key), "red", "10") for key in members)
+    assert bag(load_csv(f"{prefix}_cc_metadata.csv")[1:]) == bag(
+        (str(key), "red", "10") for key in members
+    )
     assert Path(f"{prefix}_cc_edges.csv").read_text() == "source;target\n"
 
 
@@ -102,33 +140,65 @@ def test_node_link_document(export):
 def test_absent_papers_connect_in_the_open_graph(spark, export):
     folder = export("label")
     labels = TableSet(spark, folder).read("labels")
-    assert {row.paper_id for row in labels.where("component_id = 97").collect()} == {"a", "b", "c", "e"}
+    assert (
+        {row.paper_id for row in labels.where("component_id = 97").collect()}
+        == {"a", "b", "c", "e"}
+    )
     report = load(f"{folder}/delivery_report.json")
-    assert (report["schema"]["year"], len(report["sample_records"]), len(report["labelled_records"])) == ("bigint", 1, 8)
+    assert (
+        (report["schema"]["year"], len(report["sample_records"]), len(report["labelled_records"]))
+        == ("bigint", 1, 8)
+    )
 
 
 def test_positioned_document_matches_references_by_vertex_id(spark, tmp_path):
     # "C#" is no paper's id, but it has the vertex id of "Aa".
     rows = [*EDGE_CASES, EDGE_CASES[0], paper("g", refs=["C#"]), paper(None, refs=["a"])]
-    delivery = spark.createDataFrame([("papers.json", json.dumps([as_record(row) for row in rows]))], "file_name string, body string")
+    delivery = spark.createDataFrame(
+        [("papers.json", json.dumps([as_record(row) for row in rows]))],
+        "file_name string, body string",
+    )
     returned = exports.export_positioned(delivery, f"{tmp_path}/graph")
     document = load(tmp_path / "graph.json")
 
     nodes = [(string_hash(row["id"]), row["title"], 3) for row in rows[:-1]]
-    cited = [(string_hash(row["id"]), string_hash(ref)) for row in rows[:-1] for ref in row["refs"] or [] if ref not in (None, "x")]
-    assert bag((node["id"], node["label"], node["size"]) for node in document["nodes"]) == bag(nodes)
+    cited = [
+        (string_hash(row["id"]), string_hash(ref))
+        for row in rows[:-1]
+        for ref in row["refs"] or []
+        if ref not in (None, "x")
+    ]
+    assert (
+        bag((node["id"], node["label"], node["size"]) for node in document["nodes"]) == bag(nodes)
+    )
     assert all(0 <= node["x"] < 800 and 0 <= node["y"] < 600 for node in document["nodes"])
     assert bag((edge["source"], edge["target"]) for edge in document["edges"]) == bag(cited)
-    assert {edge["id"] for edge in document["edges"]} == {f"e{number}" for number in range(len(cited))}
-    assert bag(returned.where("kind = 'node'").select("node_id", "label", "x", "y", "size")) == bag(document["nodes"])
-    assert bag(returned.where("kind = 'edge'").select("edge_id", "source", "target")) == bag(document["edges"])
+    assert {edge["id"] for edge in document["edges"]} == {
+        f"e{number}" for number in range(len(cited))
+    }
+    assert (
+        bag(returned.where("kind = 'node'").select("node_id", "label", "x", "y", "size"))
+        == bag(document["nodes"])
+    )
+    assert (
+        bag(returned.where("kind = 'edge'").select("edge_id", "source", "target"))
+        == bag(document["edges"])
+    )
 
 
 def test_member_lists_span_partitions(spark, tmp_path, as_if_large):
-    members = {'big "one"': sorted(f"p\\{n}\n" for n in range(200)), "pair": ["", "]}"], "single": ["数"]}
-    rows = spark.createDataFrame([(group, member) for group, ids in members.items() for member in ids])
+    members = {
+        'big "one"': sorted(f"p\\{n}\n" for n in range(200)),
+        "pair": ["", "]}"],
+        "single": ["数"],
+    }
+    rows = spark.createDataFrame(
+        [(group, member) for group, ids in members.items() for member in ids]
+    )
     write_member_lists(f"{tmp_path}/members.json", rows, "key")
-    assert load(tmp_path / "members.json") == [{"key": group, "papers": ids} for group, ids in members.items()]
+    assert load(tmp_path / "members.json") == [
+        {"key": group, "papers": ids} for group, ids in members.items()
+    ]
 
 
 def test_an_array_is_valid_when_its_first_partitions_are_empty(spark, tmp_path):
@@ -139,7 +209,10 @@ def test_an_array_is_valid_when_its_first_partitions_are_empty(spark, tmp_path):
 def test_a_failed_write_leaves_the_earlier_file(spark, tmp_path):
     write_json_array(f"{tmp_path}/ids.json", spark.range(1))
     with pytest.raises(Exception, match="made-up failure"):
-        write_json_array(f"{tmp_path}/ids.json", spark.range(1).select(F.raise_error("made-up failure").cast("int").alias("id")))
+        write_json_array(
+            f"{tmp_path}/ids.json",
+            spark.range(1).select(F.raise_error("made-up failure").cast("int").alias("id")),
+        )
     assert load(tmp_path / "ids.json") == [{"id": 0}]
 
 
@@ -151,36 +224,61 @@ def joined_parts(target: Path) -> bytes:
 @pytest.mark.parametrize("is_oversized", [False, True])
 def test_awkward_labels_read_back_unchanged(spark, tmp_path, configure, is_oversized):
     configure({SINGLE_FILE_SETTING: 10 if is_oversized else 10_000})
-    rows, path = [(source, target) for source in LABELS for target in LABELS], tmp_path / "edges.csv"
+    rows, path = (
+        [(source, target) for source in LABELS for target in LABELS],
+        tmp_path / "edges.csv",
+    )
     write_csv(str(path), spark.createDataFrame(rows, "source string, target string"))
     if is_oversized:
         (tmp_path / "joined.csv").write_bytes(joined_parts(path))
         path = tmp_path / "joined.csv"
     assert bag(load_csv(path)) == bag([("source", "target"), *rows])
-    options = {"sep": ";", "header": True, "multiLine": True, "lineSep": "\n", "escape": '"', "nullValue": "\0"}
+    options = {
+        "sep": ";",
+        "header": True,
+        "multiLine": True,
+        "lineSep": "\n",
+        "escape": '"',
+        "nullValue": "\0",
+    }
     assert bag(spark.read.csv(str(path), **options)) == bag(rows)
 
 
 def test_an_oversized_document_stays_in_parts_that_join_to_valid_json(spark, tmp_path, configure):
     configure({SINGLE_FILE_SETTING: 100})
-    document = write_json_object(f"{tmp_path}/graph.json", nodes=spark.range(0, 50, 1, 4), edges=spark.range(50, 60, 1, 2))
+    document = write_json_object(
+        f"{tmp_path}/graph.json", nodes=spark.range(0, 50, 1, 4), edges=spark.range(50, 60, 1, 2)
+    )
     joined = json.loads(joined_parts(tmp_path / "graph.json"))
-    assert joined == {"nodes": [{"id": n} for n in range(50)], "edges": [{"id": n} for n in range(50, 60)]}
+    assert joined == {
+        "nodes": [{"id": n} for n in range(50)],
+        "edges": [{"id": n} for n in range(50, 60)],
+    }
     assert bag(document.read_json_records("id bigint")) == bag(spark.range(60))
 
 
 def test_year_graph_files(spark, awkward_dir, tmp_path):
-    edges = [(str(row.src_year), str(row.dst_year)) for row in contractions.year_citation_graph(spark, awkward_dir, str(tmp_path)).collect()]
+    edges = [
+        (str(row.src_year), str(row.dst_year))
+        for row in contractions.year_citation_graph(spark, awkward_dir, str(tmp_path)).collect()
+    ]
     assert bag(load_csv(tmp_path / "years_edges.csv")) == bag([("source", "target"), *edges])
     years = {year for edge in edges for year in edge}
-    assert bag(load_csv(tmp_path / "years_metadata.csv")[1:]) == bag((year, "red", "10") for year in years)
+    assert bag(load_csv(tmp_path / "years_metadata.csv")[1:]) == bag(
+        (year, "red", "10") for year in years
+    )
 
 
 def test_community_graph_files(spark, sample_dir, tmp_path):
     flows = communities.export_community_graph(spark, sample_dir, str(tmp_path))
-    assert bag(load(tmp_path / "communities_edges.json")) == bag(flows.where("source != target").drop("source_size", "target_size"))
+    assert bag(load(tmp_path / "communities_edges.json")) == bag(
+        flows.where("source != target").drop("source_size", "target_size")
+    )
     sizes = {node["id"]: node["size"] for node in load(tmp_path / "communities_vertices.json")}
-    assert sizes == {row["communityId"]: len(row["papers"]) for row in load(tmp_path / "communities_members.json")}
+    assert sizes == {
+        row["communityId"]: len(row["papers"])
+        for row in load(tmp_path / "communities_members.json")
+    }
     assert len(sizes) > 1 and min(sizes.values()) >= 50
 
 
@@ -189,7 +287,11 @@ def test_neighbourhood_files_hold_the_citations_among_their_papers(spark, awkwar
     members = {row.paper_id for row in near.collect()}
     published = TableSet(spark, str(tmp_path))
     nodes, edges = (
-        [json.loads(line) for part in Path(*published.folders(name)).glob("centre_id=g/part-*") for line in part.read_bytes().splitlines()]
+        [
+            json.loads(line)
+            for part in Path(*published.folders(name)).glob("centre_id=g/part-*")
+            for line in part.read_bytes().splitlines()
+        ]
         for name in ("vertices", "edges")
     )
     _, cited = ids_and_citations(read_rows(awkward_dir, "papers"))

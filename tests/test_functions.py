@@ -13,17 +13,32 @@ from tests.brute_force import string_hash
 
 
 def evaluate(spark, expression, texts) -> dict:
-    return dict(spark.createDataFrame([(text,) for text in texts], "text string").select("text", expression).collect())
+    return dict(
+        spark.createDataFrame([(text,) for text in texts], "text string")
+        .select("text", expression)
+        .collect()
+    )
 
 
 def test_vertex_ids_of_known_strings(spark):
-    known = {"Aa": 2112, "BB": 2112, "": 0, "é": 233, "\U0001f600": 1772899, "polygenelubricants": -(2**31), None: None}
+    known = {
+        "Aa": 2112,
+        "BB": 2112,
+        "": 0,
+        "é": 233,
+        "\U0001f600": 1772899,
+        "polygenelubricants": -(2**31),
+        None: None,
+    }
     assert evaluate(spark, vertex_id("text"), known) == known
 
 
 def test_vertex_ids_of_arbitrary_strings(spark):
     rng = random.Random(1)
-    texts = ["".join(rng.choices("0af \n\r\0é数\uffff\U00010000\U0010ffff", k=rng.randrange(80))) for _ in range(300)]
+    texts = [
+        "".join(rng.choices("0af \n\r\0é数\uffff\U00010000\U0010ffff", k=rng.randrange(80)))
+        for _ in range(300)
+    ]
     assert evaluate(spark, vertex_id("text"), texts) == {text: string_hash(text) for text in texts}
 
 
@@ -33,7 +48,12 @@ def test_wide_ids_separate_what_narrow_ones_merge(spark):
 
 
 def test_labels_keep_only_ascii_letters_digits_and_white_space(spark):
-    labels = {"Béta; 2": "Bta 2", " a\t\x0b\x0c\r\n": " a\t\x0b\x0c\r\n", "数\xa0\u2003_": "", None: None}
+    labels = {
+        "Béta; 2": "Bta 2",
+        " a\t\x0b\x0c\r\n": " a\t\x0b\x0c\r\n",
+        "数\xa0\u2003_": "",
+        None: None,
+    }
     assert evaluate(spark, title_label("text"), labels) == labels
 
 
@@ -43,15 +63,31 @@ def test_names_lose_case_and_outer_spaces_only(spark):
 
 
 def test_words_ignore_case_and_punctuation(spark):
-    assert evaluate(spark, words("text"), ["Über-Graph, 2D"]) == {"Über-Graph, 2D": ["über", "graph", "2d"]}
+    assert evaluate(spark, words("text"), ["Über-Graph, 2D"]) == {
+        "Über-Graph, 2D": ["über", "graph", "2d"]
+    }
 
 
 def test_only_exactly_one_array_parses(spark):
     # The malformed texts are made up for the test.
     valid = ['[{"n": 1}]', ' \r\n[{"n": 1, "other": [{}]}, {}]\n', "[]", '[{"_seal": "any"}]']
     invalid = [
-        "", "null", '{"n": 1}', '[{"n": 1}', '[{"n": 1},]', '[{"n": 1}] x', "[]]", "[],[]", "[],[]]}", "[1]",
-        '[]],"pair":[[]', '[]],"x":[[]', "[{'n': 1}]", '[{"other": NaN}]', '[{"n": "one"}]', '[{"other": "a\nb"}]',
+        "",
+        "null",
+        '{"n": 1}',
+        '[{"n": 1}',
+        '[{"n": 1},]',
+        '[{"n": 1}] x',
+        "[]]",
+        "[],[]",
+        "[],[]]}",
+        "[1]",
+        '[]],"pair":[[]',
+        '[]],"x":[[]',
+        "[{'n': 1}]",
+        '[{"other": NaN}]',
+        '[{"n": "one"}]',
+        '[{"other": "a\nb"}]',
     ]
     texts = spark.createDataFrame([(text,) for text in valid + invalid], "text string")
     parsed = with_parsed_json(texts, "text", "items", "n bigint", is_array=True)
@@ -59,17 +95,34 @@ def test_only_exactly_one_array_parses(spark):
 
 
 def test_malformed_abstract_indexes_are_skipped(spark):
-    indexes = ['{"a": [1], "B": [1]}', '{"a": null}', '{"a": [null]}', '{"a": [0.5]}', '{"a": ["0"]}', '{"a": 0}', "[]"]
+    indexes = [
+        '{"a": [1], "B": [1]}',
+        '{"a": null}',
+        '{"a": [null]}',
+        '{"a": [0.5]}',
+        '{"a": ["0"]}',
+        '{"a": 0}',
+        "[]",
+    ]
     rows = [(index, f'{{"IndexLength": 2, "InvertedIndex": {index}}}') for index in indexes]
-    rebuilt = abstracts_from_index(spark.createDataFrame(rows, "id string, indexed_abstract string"))
+    rebuilt = abstracts_from_index(
+        spark.createDataFrame(rows, "id string, indexed_abstract string")
+    )
     assert rebuilt.collect() == [(indexes[0], "B", 1)]
 
 
 def test_encoded_records(spark):
-    row = spark.createDataFrame([("plain text", 'a;"b"', "", None, 7)], "a string, b string, c string, d string, e int")
-    assert row.select(delimited_record(*row.columns), json_record("b", "d", F.array("e").alias("list"))).first() == (
-        'plain text;"a;""b""";"";;7',
-        '{"b":"a;\\"b\\"","d":null,"list":[7]}',
+    row = spark.createDataFrame(
+        [("plain text", 'a;"b"', "", None, 7)], "a string, b string, c string, d string, e int"
+    )
+    assert (
+        row.select(
+            delimited_record(*row.columns), json_record("b", "d", F.array("e").alias("list"))
+        ).first()
+        == (
+            'plain text;"a;""b""";"";;7',
+            '{"b":"a;\\"b\\"","d":null,"list":[7]}',
+        )
     )
 
 

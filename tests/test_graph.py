@@ -13,7 +13,9 @@ from tests.datasets import EDGE_CASES
 
 @pytest.fixture(scope="module")
 def papers(spark):
-    return spark.createDataFrame(EDGE_CASES, "id string, title string, year bigint, refs array<string>")
+    return spark.createDataFrame(
+        EDGE_CASES, "id string, title string, year bigint, refs array<string>"
+    )
 
 
 def test_degrees_count_repeats_and_loops(papers):
@@ -23,7 +25,10 @@ def test_degrees_count_repeats_and_loops(papers):
 
 @pytest.mark.parametrize("min_degree, counts", [(0, (7, 5)), (2, (4, 4)), (3, (1, 0))])
 def test_the_degree_filter_applies_once(papers, min_degree, counts):
-    assert graph.count_graph(graph.filter_by_degree(graph.closed_graph(papers), min_degree)).first() == counts
+    assert (
+        graph.count_graph(graph.filter_by_degree(graph.closed_graph(papers), min_degree)).first()
+        == counts
+    )
 
 
 def test_the_open_graph_gives_absent_papers_a_vertex(papers):
@@ -40,19 +45,30 @@ def mixed_edges() -> list[tuple[int, int]]:
     rng = random.Random(2)
     chain = [(n, n + 1) for n in range(-3000, -1)]
     star = [(n, 2000) for n in range(2500)]
-    return chain + star + [(rng.randrange(3000, 6000), rng.randrange(3000, 6000)) for _ in range(2000)]
+    return (
+        chain + star + [(rng.randrange(3000, 6000), rng.randrange(3000, 6000)) for _ in range(2000)]
+    )
 
 
 @pytest.mark.parametrize("name", [int, str])
-def test_components_of_chains_stars_and_random_parts(spark, as_if_large, configure, monkeypatch, name):
+def test_components_of_chains_stars_and_random_parts(
+    spark, as_if_large, configure, monkeypatch, name
+):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 50})
     monkeypatch.setattr(components, "EDGES_PER_CHUNK", 300)
-    nodes, edges = [name(n) for n in range(-3000, 6000)], [(name(src), name(dst)) for src, dst in mixed_edges()]
+    nodes, edges = (
+        [name(n) for n in range(-3000, 6000)],
+        [(name(src), name(dst)) for src, dst in mixed_edges()],
+    )
     found = components.find_components(
-        spark.createDataFrame([(node,) for node in nodes]), spark.createDataFrame(edges, ["src", "dst"]), max_passes=20
+        spark.createDataFrame([(node,) for node in nodes]),
+        spark.createDataFrame(edges, ["src", "dst"]),
+        max_passes=20,
     )
     groups = [(group, min(group)) for group in brute_force.components(nodes, edges)]
-    assert bag(found.labels()) == bag((node, first, len(group)) for group, first in groups for node in group)
+    assert bag(found.labels()) == bag(
+        (node, first, len(group)) for group, first in groups for node in group
+    )
 
 
 def test_unfinished_components_are_an_error(spark, as_if_large):
@@ -62,7 +78,9 @@ def test_unfinished_components_are_an_error(spark, as_if_large):
 
 
 def test_member_pages_are_bounded_and_in_order(spark, as_if_large):
-    members = spark.createDataFrame([(n % 2 if n < 4 else 0, f"p{n}") for n in range(8)], "component_id bigint, paper_id string")
+    members = spark.createDataFrame(
+        [(n % 2 if n < 4 else 0, f"p{n}") for n in range(8)], "component_id bigint, paper_id string"
+    )
     assert bag(components.member_pages(members, page_size=4)) == bag(
         [(0, 0, ["p0", "p2", "p4", "p5"]), (0, 1, ["p6", "p7"]), (1, 0, ["p1", "p3"])]
     )

@@ -17,4 +17,8 @@ def test_job_matches_its_sql(spark, awkward_dir, name):
     assert bag(result) == bag(rows)
 
     plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [node for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython") if node in plan]
+    assert not [
+        node
+        for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+        if node in plan
+    ]

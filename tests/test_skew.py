@@ -21,7 +21,9 @@ def final_plan(frame) -> str:
 
 
 def skewed(spark, n_rows: int):
-    return spark.range(0, n_rows, 1, 8).selectExpr("if(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS value")
+    return spark.range(0, n_rows, 1, 8).selectExpr(
+        "if(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS value"
+    )
 
 
 def test_a_hot_key_is_split_even_between_two_aggregations_on_it(spark, as_if_large, configure):
@@ -32,8 +34,12 @@ def test_a_hot_key_is_split_even_between_two_aggregations_on_it(spark, as_if_lar
     })
     rows = skewed(spark, 60_000)
     sizes = rows.groupBy("key").count()
-    assert "skew=true" in final_plan(lookup(rows, sizes, "key").groupBy("key").max("value", "count"))
-    assert "skew=true" not in final_plan(rows.join(sizes, "key").groupBy("key").max("value", "count"))
+    assert "skew=true" in final_plan(
+        lookup(rows, sizes, "key").groupBy("key").max("value", "count")
+    )
+    assert "skew=true" not in final_plan(
+        rows.join(sizes, "key").groupBy("key").max("value", "count")
+    )
 
 
 def test_top_rows_of_groups_are_limited_before_the_shuffle(spark):
@@ -47,7 +53,10 @@ def test_hub_edges_are_spread_and_other_edges_stay_in_place(spark, as_if_large):
     state = spark.range(3000).selectExpr("id AS node", "id + 1 AS value")
     with adjacency(edges, 3000) as laid_out:
         for part in (laid_out.ordinary, laid_out.of_hubs):
-            assert max(row["count"] for row in part.groupBy(F.spark_partition_id()).count().collect()) < 400
+            assert (
+                max(row["count"] for row in part.groupBy(F.spark_partition_id()).count().collect())
+                < 400
+            )
         assert bag(laid_out.follow(state)) == bag(edges.selectExpr("*", "src + 1"))
         # Only the state and the hubs' side are shuffled for the two joins.
         assert final_plan(laid_out.follow(state)).count("ENSURE_REQUIREMENTS") == 3
@@ -61,22 +70,39 @@ def test_rows_are_numbered_in_order_across_partitions(spark, as_if_large):
 
 def test_pairs_of_a_large_group_come_from_many_tasks(spark):
     groups = {"large": range(60), "small": range(3), "single": range(1)}
-    members = spark.createDataFrame([(name, item) for name, items in groups.items() for item in items])
+    members = spark.createDataFrame(
+        [(name, item) for name, items in groups.items() for item in items]
+    )
     pairs = pairs_within(members, block_size=8).withColumn("task", F.spark_partition_id()).collect()
     assert bag(row[:4] for row in pairs) == bag(
-        (name, len(items), a, b) for name, items in groups.items() for a, b in itertools.combinations(items, 2)
+        (name, len(items), a, b)
+        for name, items in groups.items()
+        for a, b in itertools.combinations(items, 2)
     )
     assert len({row.task for row in pairs}) > 4
 
 
 def sets_with_hubs() -> dict[int, set]:
     rng = random.Random(3)
-    sets = {item: {0, 1, *rng.sample(range(2, 30), rng.randrange(8))} - {rng.randrange(3)} for item in range(150)}
-    return sets | {200: set(range(100)), 201: set(range(40, 45)), 202: set(range(40, 45)), 203: set(range(40, 50))}
+    sets = {
+        item: {0, 1, *rng.sample(range(2, 30), rng.randrange(8))} - {rng.randrange(3)}
+        for item in range(150)
+    }
+    return (
+        sets
+        | {
+            200: set(range(100)),
+            201: set(range(40, 45)),
+            202: set(range(40, 45)),
+            203: set(range(40, 50)),
+        }
+    )
 
 
 def as_members(spark, sets):
-    return spark.createDataFrame([(item, element) for item, elements in sets.items() for element in elements])
+    return spark.createDataFrame(
+        [(item, element) for item, elements in sets.items() for element in elements]
+    )
 
 
 def test_overlapping_pairs_are_exact_with_hubs_on_both_sides(spark, as_if_large):
@@ -90,14 +116,19 @@ def test_overlapping_pairs_are_exact_with_hubs_on_both_sides(spark, as_if_large)
 
 def test_similar_pairs_are_exact_at_the_threshold(spark, as_if_large):
     sets = {item: elements for item, elements in sets_with_hubs().items() if len(elements) >= 4}
-    scores = [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in itertools.combinations(sets, 2)]
+    scores = [
+        (a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
+        for a, b in itertools.combinations(sets, 2)
+    ]
     assert (201, 203, 0.5) in scores
     found = similar_pairs(as_members(spark, sets_with_hubs()), 0.5, min_size=4)
     assert bag(found) == bag(pair for pair in scores if pair[2] >= 0.5)
 
 
 def test_frequent_values_are_exact_at_the_threshold(spark):
-    values = spark.range(1000).selectExpr("CASE WHEN id < 100 THEN -1 WHEN id < 199 THEN -2 ELSE id END")
+    values = spark.range(1000).selectExpr(
+        "CASE WHEN id < 100 THEN -1 WHEN id < 199 THEN -2 ELSE id END"
+    )
     assert frequent_values(values, one_in=10).collect() == [(-1, 100, 1000)]
 
 

@@ -67,7 +67,11 @@ def test_status_of_a_damaged_body(body, status, n_records):
 
 
 _texts = st.text('a"\\{}[],é数\n', max_size=6)
-_records = st.dictionaries(_texts, _texts | st.lists(st.dictionaries(_texts, st.integers(), max_size=2), max_size=2), max_size=3)
+_records = st.dictionaries(
+    _texts,
+    _texts | st.lists(st.dictionaries(_texts, st.integers(), max_size=2), max_size=2),
+    max_size=3,
+)
 
 
 @given(st.lists(_records, max_size=4))
@@ -79,7 +83,9 @@ def test_a_cut_at_any_byte_keeps_exactly_the_records_before_it(records):
     body += b"]"
     for cut in range(len(body) + 1):
         status, texts = salvage_body(body[:cut])
-        assert list(map(json.loads, texts)) == [record for record, end in zip(records, ends) if end <= cut]
+        assert list(map(json.loads, texts)) == [
+            record for record, end in zip(records, ends) if end <= cut
+        ]
         assert (status == "intact") == (cut == len(body))
 
 
@@ -91,16 +97,28 @@ def test_repair_jobs_agree_with_trying_every_cut(spark, awkward_dir):
         for name, records in recovered.items()
         for ordinal, record in enumerate(records)
     )
-    assert bag(files.repair_report(spark, awkward_dir).selectExpr("file_name", "status = 'intact'", "n_records", "n_bytes")) == bag(
-        (name, isinstance(parse(body), list | dict), len(recovered[name]), len(body)) for name, body in bodies.items()
+    assert (
+        bag(
+            files.repair_report(spark, awkward_dir).selectExpr(
+                "file_name", "status = 'intact'", "n_records", "n_bytes"
+            )
+        )
+        == bag(
+            (name, isinstance(parse(body), list | dict), len(recovered[name]), len(body))
+            for name, body in bodies.items()
+        )
     )
 
 
 def test_recovered_records_add_citations_in_both_directions(spark, awkward_dir):
     stored = read_rows(awkward_dir, "papers")
-    records = [record for row in read_rows(awkward_dir, "cut_files") for record in recover(row["body"])]
+    records = [
+        record for row in read_rows(awkward_dir, "cut_files") for record in recover(row["body"])
+    ]
     ids, before = ids_and_citations(stored)
-    _, after = ids_and_citations(stored + [paper(record.get("id"), refs=record.get("references")) for record in records])
+    _, after = ids_and_citations(
+        stored + [paper(record.get("id"), refs=record.get("references")) for record in records]
+    )
     assert {("a", "x"), ("x", "a"), ("x", "y"), ("c", "a")} <= after - before
     assert bag(collection.repair_and_link_papers(spark, awkward_dir)) == bag(
         (src, dst, src not in ids, dst not in ids) for src, dst in after - before
@@ -112,24 +130,47 @@ def test_repaired_files_keep_all_fields_and_replace_an_earlier_run(spark, tmp_pa
     source.mkdir()
     (source / "empty.json").write_bytes(b"")
     for doi in ("first", "second"):
-        (source / "cut.json").write_text(f'[{{\n "id": "é",\n "doi": "{doi}"\n}}, {{"id": "lost', encoding="utf-8")
+        (source / "cut.json").write_text(
+            f'[{{\n "id": "é",\n "doi": "{doi}"\n}}, {{"id": "lost', encoding="utf-8"
+        )
         main(["repair", str(source), output])
-    assert paper_records(read_text_files(spark, output), ["id", "doi"]).drop("file_name").collect() == [("é", "second")]
-    assert bag(TableSet(spark, output).read("outcomes").select("status")) == bag([("repaired",), ("no_closing_bracket",)])
+    assert (
+        paper_records(read_text_files(spark, output), ["id", "doi"]).drop("file_name").collect()
+        == [("é", "second")]
+    )
+    assert bag(TableSet(spark, output).read("outcomes").select("status")) == bag(
+        [("repaired",), ("no_closing_bracket",)]
+    )
 
 
 def test_empty_cut_and_undecodable_files_are_rejected_by_name(spark, tmp_path):
-    bodies = {"a b+%.json": b'[{"id": "a"}]', "empty é.json": b"", "cut.json": b'[{"id": "b"},', "bytes.json": b'[{"id": "\xff"}]'}
+    bodies = {
+        "a b+%.json": b'[{"id": "a"}]',
+        "empty é.json": b"",
+        "cut.json": b'[{"id": "b"},',
+        "bytes.json": b'[{"id": "\xff"}]',
+    }
     for name, body in bodies.items():
         (tmp_path / name).write_bytes(body)
     delivery = read_delivery(read_text_files(spark, f"{tmp_path}/*.json"))
-    assert [(Path(row.file_name).name, row.id) for row in delivery.records.collect()] == [("a b+%.json", "a")]
-    assert sorted(Path(name).name for (name,) in delivery.rejected.select("file_name").collect()) == sorted(list(bodies)[1:])
+    assert (
+        [(Path(row.file_name).name, row.id) for row in delivery.records.collect()]
+        == [("a b+%.json", "a")]
+    )
+    assert (
+        sorted(Path(name).name for (name,) in delivery.rejected.select("file_name").collect())
+        == sorted(list(bodies)[1:])
+    )
 
 
 def test_json_lines_give_the_same_records_as_an_array(spark, tmp_path):
-    (tmp_path / "papers.jsonl").write_text("\n\n".join(json.dumps(as_record(row)) for row in EDGE_CASES))
-    assert bag(paper_records(read_paper_lines(spark, str(tmp_path))).drop("file_name")) == bag(EDGE_CASES)
+    (tmp_path / "papers.jsonl").write_text(
+        "\n\n".join(json.dumps(as_record(row)) for row in EDGE_CASES)
+    )
+    assert (
+        bag(paper_records(read_paper_lines(spark, str(tmp_path))).drop("file_name"))
+        == bag(EDGE_CASES)
+    )
 
 
 def test_an_indexed_abstract_reads_the_same_as_text_or_as_an_object(spark, awkward_dir):
@@ -137,12 +178,29 @@ def test_an_indexed_abstract_reads_the_same_as_text_or_as_an_object(spark, awkwa
         return json.dumps((parse(value) or value) if isinstance(value, str) else value)
 
     bodies = [parse(row["body"]) or [] for row in read_rows(awkward_dir, "dump_files")]
-    expected = [(record.get("id"), decoded(record.get("indexed_abstract"))) for records in bodies for record in records]
-    assert bag((row.id, decoded(row.indexed_abstract)) for row in stages.read_papers(spark, awkward_dir).collect()) == bag(expected)
+    expected = [
+        (record.get("id"), decoded(record.get("indexed_abstract")))
+        for records in bodies
+        for record in records
+    ]
+    assert (
+        bag(
+            (row.id, decoded(row.indexed_abstract))
+            for row in stages.read_papers(spark, awkward_dir).collect()
+        )
+        == bag(expected)
+    )
 
 
 def test_field_profile_counts_every_value(spark, awkward_dir):
-    names = {dict: "object", list: "array", str: "string", bool: "boolean", int: "long", float: "double"}
+    names = {
+        dict: "object",
+        list: "array",
+        str: "string",
+        bool: "boolean",
+        int: "long",
+        float: "double",
+    }
     counts = Counter()
 
     def visit(path, value):
@@ -156,7 +214,9 @@ def test_field_profile_counts_every_value(spark, awkward_dir):
         for record in parse(row["body"]) or []:
             visit("", record)
     assert counts["ID", "string"] == counts["indexed_abstract.The[]", "double"] == 1
-    assert bag(files.infer_paper_schema(spark, awkward_dir)) == bag((*key, n) for key, n in counts.items() if n)
+    assert bag(files.infer_paper_schema(spark, awkward_dir)) == bag(
+        (*key, n) for key, n in counts.items() if n
+    )
 
 
 def test_split_files_are_bounded_arrays_that_hold_every_field(spark, awkward_dir, tmp_path):
@@ -165,40 +225,63 @@ def test_split_files_are_bounded_arrays_that_hold_every_field(spark, awkward_dir
     folder = write_paper_files(papers.repartition(3), str(tmp_path), records_per_file=50)
     sizes = [len(json.loads(path.read_bytes())) for path in Path(folder).rglob("part-*")]
     assert 1 <= min(sizes) and max(sizes) == 50
-    assert bag(paper_records(read_text_files(spark, str(tmp_path)), ALL_FIELDS).drop("file_name")) == bag(papers)
+    assert (
+        bag(paper_records(read_text_files(spark, str(tmp_path)), ALL_FIELDS).drop("file_name"))
+        == bag(papers)
+    )
 
 
 def test_split_job_returns_the_collection_unchanged(spark, awkward_dir):
-    assert bag(files.split_paper_dump(spark, awkward_dir).drop("file_name")) == bag(stages.core_columns(spark, awkward_dir))
+    assert bag(files.split_paper_dump(spark, awkward_dir).drop("file_name")) == bag(
+        stages.core_columns(spark, awkward_dir)
+    )
 
 
 def test_json_records_read_back_as_their_rows(spark, awkward_dir):
     encoded = stages.json_records(spark, awkward_dir).collect()
-    assert bag(json.loads(row.record) for row in encoded) == bag(stages.core_columns(spark, awkward_dir))
+    assert bag(json.loads(row.record) for row in encoded) == bag(
+        stages.core_columns(spark, awkward_dir)
+    )
 
 
 def tricky_records(n_records: int) -> list[dict]:
     rng = random.Random(10)
 
     def text() -> str:
-        return "".join(rng.choices(['"', "\\", "{", "}", "},{", "]", "数", "\n", " "], k=rng.choice([0, 5, 300])))
+        return "".join(
+            rng.choices(
+                ['"', "\\", "{", "}", "},{", "]", "数", "\n", " "], k=rng.choice([0, 5, 300])
+            )
+        )
 
-    return [{"id": f"p{n}", "title": text(), "authors": [{"name": text()}, {}], text(): {}} for n in range(n_records)]
+    return [
+        {"id": f"p{n}", "title": text(), "authors": [{"name": text()}, {}], text(): {}}
+        for n in range(n_records)
+    ]
 
 
 @pytest.fixture
 def tiny_chunks(configure):
-    configure({"spark.sql.files.maxPartitionBytes": 3000, "spark.sql.execution.arrow.maxRecordsPerBatch": 40})
+    configure(
+        {
+            "spark.sql.files.maxPartitionBytes": 3000,
+            "spark.sql.execution.arrow.maxRecordsPerBatch": 40,
+        }
+    )
 
 
 def test_large_arrays_are_read_in_parts_whatever_their_layout(spark, tmp_path, tiny_chunks):
     records = tricky_records(60)
-    (tmp_path / "compact.json").write_bytes(json.dumps(records, ensure_ascii=False, separators=(",", ":")).encode())
+    (tmp_path / "compact.json").write_bytes(
+        json.dumps(records, ensure_ascii=False, separators=(",", ":")).encode()
+    )
     (tmp_path / "indented.json").write_text(f" {json.dumps(records, indent=1)}\n")
     (tmp_path / "none.json").write_text("[ ]")
     parts = [json.loads(row.body) for row in read_large_arrays(spark, str(tmp_path)).collect()]
     assert max(map(len, parts)) < 10
-    assert sorted(json.dumps(record) for part in parts for record in part) == sorted(map(json.dumps, records * 2))
+    assert sorted(json.dumps(record) for part in parts for record in part) == sorted(
+        map(json.dumps, records * 2)
+    )
 
 
 def test_splitting_a_cut_array_keeps_exactly_its_complete_records(spark, tmp_path):
@@ -208,7 +291,11 @@ def test_splitting_a_cut_array_keeps_exactly_its_complete_records(spark, tmp_pat
     for cut in range(1, len(body) + 1):
         (source / f"{cut}.json").write_bytes(body[:cut])
     main(["split", str(source), output])
-    expected = [(record["id"], record.get("year")) for cut in range(len(body) + 1) for record in recover(body[:cut])]
+    expected = [
+        (record["id"], record.get("year"))
+        for cut in range(len(body) + 1)
+        for record in recover(body[:cut])
+    ]
     assert bag(paper_records(read_text_files(spark, output)).select("id", "year")) == bag(expected)
 
 

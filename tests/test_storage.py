@@ -22,7 +22,9 @@ def test_snapshots_lie_in_the_configured_folder_and_carry_their_figures(spark):
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
-    cluster = mock.Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    cluster = mock.Mock(
+        **{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None}
+    )
     cluster.sparkContext.master = master
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
@@ -62,7 +64,9 @@ def test_a_writer_that_was_overtaken_cannot_commit(spark, tmp_path):
 
 def test_merged_tables_are_compacted_without_changing(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("citeweave.storage.tables.MAX_APPENDS", 2)
-    counts = MergedTable("counts", "id bigint, n bigint", lambda rows: rows.groupBy("id").sum("n").toDF("id", "n"))
+    counts = MergedTable(
+        "counts", "id bigint, n bigint", lambda rows: rows.groupBy("id").sum("n").toDF("id", "n")
+    )
     tables = TableSet(spark, str(tmp_path))
     assert counts.read(tables).collect() == []
     for size in (1, 2, 3, 3):
@@ -80,7 +84,11 @@ def test_keyed_tables_replace_delete_and_revive_across_compactions(spark, tmp_pa
         notes.replace(tables, spark.createDataFrame(expected, "id bigint, note string"))
     for key, note in [(1, "revised"), (2, None), (3, "added"), (2, "revived"), (1, None)]:
         with tables.transaction():
-            notes.merge(tables, spark.createDataFrame([(key, note)], "id bigint, note string"), "note IS NULL")
+            notes.merge(
+                tables,
+                spark.createDataFrame([(key, note)], "id bigint, note string"),
+                "note IS NULL",
+            )
         expected = [row for row in expected if row[0] != key] + ([(key, note)] if note else [])
         assert bag(notes.read(tables)) == bag(expected)
     assert len(tables.folders("notes")) <= 3

@@ -24,13 +24,25 @@ def churn(awkward_dir, tmp_path_factory) -> str:
     rng, ids = random.Random(9), [None, *(f"p{n}" for n in range(45))]
     changes = [
         change(
-            number, rng.choice(ids[:40]), rng.choices(ids, k=rng.choice([0, 1, 1, 6])), hour=rng.randrange(48),
-            delay=timedelta(seconds=rng.uniform(0, 200_000)), op=rng.choice(["upsert"] * 3 + ["delete"]),
+            number,
+            rng.choice(ids[:40]),
+            rng.choices(ids, k=rng.choice([0, 1, 1, 6])),
+            hour=rng.randrange(48),
+            delay=timedelta(seconds=rng.uniform(0, 200_000)),
+            op=rng.choice(["upsert"] * 3 + ["delete"]),
         )
         for number in range(120)
     ]
-    tables = {"papers": [paper("p1"), paper("p44")], "dump_files": read_rows(awkward_dir, "dump_files")}
-    return write_data_dir(awkward_dir, tmp_path_factory.mktemp("churn"), paper_changes=changes + changes[:30], **tables)
+    tables = {
+        "papers": [paper("p1"), paper("p44")],
+        "dump_files": read_rows(awkward_dir, "dump_files"),
+    }
+    return write_data_dir(
+        awkward_dir,
+        tmp_path_factory.mktemp("churn"),
+        paper_changes=changes + changes[:30],
+        **tables,
+    )
 
 
 @pytest.fixture(scope="module")
@@ -38,7 +50,9 @@ def scattered(spark, churn, tmp_path_factory) -> str:
     """The same tables with their rows dealt over three files, so that replays fall in different batches."""
     folder = tmp_path_factory.mktemp("scattered")
     for name in ("papers", "dump_files", "paper_changes"):
-        spark.read.parquet(f"{churn}/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
+        spark.read.parquet(f"{churn}/{name}.parquet").repartition(3).write.parquet(
+            f"{folder}/{name}.parquet"
+        )
     return str(folder)
 
 
@@ -50,7 +64,9 @@ def scattered(spark, churn, tmp_path_factory) -> str:
     streams.stream_degree_filter,
     streams.stream_components,
 ])
-def test_stops_just_before_and_just_after_a_commit_change_nothing(spark, churn, scattered, tmp_path, monkeypatch, job):
+def test_stops_just_before_and_just_after_a_commit_change_nothing(
+    spark, churn, scattered, tmp_path, monkeypatch, job
+):
     monkeypatch.setattr("citeweave.storage.tables.MAX_APPENDS", 2)
     write, stops = FileSystem.write, ["after", "before"]
 
@@ -91,8 +107,14 @@ def test_a_watched_folder_loads_each_file_once(spark, tmp_path):
     main(["watch", str(inbox), output])
 
     tables = TableSet(spark, output)
-    assert bag((Path(row.file_name).name, *row[1:]) for row in tables.read("ledger").collect()) == bag(
-        [("first.json", "loaded", 2, 1, 2), ("copy.json", "loaded", 2, 1, 2), ("cut.json", "rejected", 0, 0, 0)]
+    assert (
+        bag((Path(row.file_name).name, *row[1:]) for row in tables.read("ledger").collect()) == bag(
+            [
+                ("first.json", "loaded", 2, 1, 2),
+                ("copy.json", "loaded", 2, 1, 2),
+                ("cut.json", "rejected", 0, 0, 0),
+            ]
+        )
     )
     assert tables.read("papers").count() == 4
     assert [row.body for row in tables.read("quarantine").collect()] == [body[:-1]]
