@@ -21,14 +21,14 @@ class Numbered(NamedTuple):
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Numbered:
-    """Number the rows from 0 without gaps, in the given order.
+    """Number the rows from 0 without gaps, in the given order. An empty order needs no shuffle.
 
-    Each partition of a distributed sort numbers its own rows and adds the sizes of the partitions
-    before it. Those sizes, one number per partition, are all that is collected.
+    Each partition numbers its own rows and adds the sizes of the partitions before it. Those sizes,
+    one number per partition, are all that is collected.
     """
-    stored = snapshot(
-        rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()), last=f"max({name})"
-    )
+    if order:
+        rows = rows.orderBy(*order)
+    stored = snapshot(rows.withColumn(name, F.monotonically_increasing_id()), last=f"max({name})")
     ordered = stored.rows
     if stored.figures["last"] in (None, stored.count - 1):
         return Numbered(ordered, stored.count)

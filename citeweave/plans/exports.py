@@ -163,9 +163,7 @@ def export_positioned(files: DataFrame, prefix: str, vid: IdFunction = vertex_id
         edges = with_end(
             reference_edges(records, vid), nodes.select("vid").distinct(), "dst", "left_semi"
         )
-        document = viewers.write_positioned_document(
-            f"{prefix}.json", Graph(nodes, edges).with_stored_edges()
-        )
+        document = viewers.write_positioned_document(f"{prefix}.json", Graph(nodes, edges))
         schema = (
             "id string, label string, x double, y double, size bigint, source bigint, target bigint"
         )

@@ -213,7 +213,7 @@ def edge_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def number_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edges with the ids `e0`, `e1`, ... of a positioned document."""
-    return viewers.numbered_edges(_graph(spark, data_dir).with_stored_edges().edges)
+    return viewers.numbered_edges(_graph(spark, data_dir).with_stored_edges().edges, by_ends=True)
 
 
 def random_positions(spark: SparkSession, data_dir: str) -> DataFrame:

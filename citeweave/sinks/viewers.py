@@ -40,9 +40,17 @@ def edge_labels(edges: DataFrame, labels: DataFrame) -> DataFrame:
     return with_both_ends(edges, labels).selectExpr("src_label AS source", "dst_label AS target")
 
 
-def numbered_edges(edges: DataFrame) -> DataFrame:
-    """(id, source, target) with ids `e0`, `e1`, ... in the order of the ends."""
-    numbered = number_rows(edge_ends(edges), ["source", "target"], "number").rows
+def numbered_edges(edges: DataFrame, by_ends: bool = False) -> DataFrame:
+    """(id, source, target) with ids `e0`, `e1`, ...
+
+    With `by_ends`, stored edges are sorted first, so that every run gives them the same ids. Copies
+    of an edge get distinct sort keys, since equal keys would all fall to one task.
+    """
+    ends, order = edge_ends(edges), []
+    if by_ends:
+        ends = ends.withColumn("copy", F.monotonically_increasing_id())
+        order = ends.columns
+    numbered = number_rows(ends, order, "number").rows
     return numbered.selectExpr("concat('e', number) AS id", "source", "target")
 
 

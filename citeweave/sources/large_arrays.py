@@ -1,8 +1,8 @@
-"""Reading JSON arrays that are too large for one task, such as a whole collection in a single file.
+"""Reading JSON arrays that are too large for one task, such as a whole collection in one file.
 
 A task that starts in the middle of a file cannot tell whether it is inside a string, nor how deeply
-it is nested. So every chunk first reports what it does to both, for either case. Running sums over
-these few numbers give each chunk its true state, and with it the places where records end.
+it is nested. So every chunk reports what it does to both, and where it is least nested, for either
+case. Running sums over these few numbers then tell which case is true and where records end.
 """
 
 import itertools
@@ -11,139 +11,130 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from citeweave.storage.scratch import materialize
+from citeweave.storage.scratch import materialize, snapshot
 
 # A stretch this long without the end of a record means that the file is no array of papers.
 MAX_RECORD_BYTES = 256 << 20
 
+# Chunks run to megabytes, and Parquet readers take thousands of a file's rows at a time.
+CHUNKS_PER_FILE = 4
+
 _ESCAPE = re.compile(rb"\\.", re.DOTALL)
 _QUOTE, _OPEN, _CLOSE = b'"{}'
 
 _PLACE = ["file_name", "block", "number"]
-_CHUNK_SCHEMA = (
-    "file_name string, file_size bigint, block bigint, number bigint, text binary, "
-    "length bigint, n_quotes bigint, change array<bigint>, lowest array<bigint>"
-)
+_CHUNK_SCHEMA = """
+    file_name string, file_size bigint, block bigint, number bigint, text binary, length bigint,
+    n_quotes bigint,
+    cases array<struct<change: bigint, lowest: bigint, first_end: bigint, last_end: bigint>>
+"""
 
 
-def _braces(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
-    """Each brace's position, its step in depth and the parity of the quotes before it; and all quotes."""
-    codes = np.frombuffer(_ESCAPE.sub(b"  ", text), np.uint8)
-    quotes = np.flatnonzero(codes == _QUOTE)
-    positions = np.flatnonzero((codes == _OPEN) | (codes == _CLOSE))
-    return (
-        positions,
-        np.where(codes[positions] == _OPEN, 1, -1),
-        np.searchsorted(quotes, positions) % 2,
-        len(quotes),
-    )
+def _nesting(positions: np.ndarray, steps: np.ndarray) -> dict:
+    """Describe a run of braces: its net change in depth, and where it closes to its lowest."""
+    depths, ends = steps.cumsum()[steps < 0], positions[steps < 0] + 1
+    lowest = depths.min(initial=1)
+    ends = ends[depths == lowest].tolist() or [0]
+    return {"change": steps.sum(), "lowest": lowest, "first_end": ends[0], "last_end": ends[-1]}
 
 
 def _summary(text: bytes) -> dict:
-    """A chunk's change in depth and its lowest depth after a closing brace, from outside and inside a string."""
-    _, steps, parity, n_quotes = _braces(text)
-    cases = [steps[parity == in_string] for in_string in (0, 1)]
-    return {
-        "length": len(text),
-        "n_quotes": n_quotes,
-        "change": [case.sum() for case in cases],
-        "lowest": [case.cumsum()[case < 0].min(initial=MAX_RECORD_BYTES) for case in cases],
-    }
+    """Count a chunk's quotes, and give its nesting if it starts outside and inside a string."""
+    codes = np.frombuffer(_ESCAPE.sub(b"  ", text), np.uint8)
+    quotes = np.flatnonzero(codes == _QUOTE)
+    braces = np.flatnonzero((codes == _OPEN) | (codes == _CLOSE))
+    steps = np.where(codes[braces] == _OPEN, 1, -1)
+    parity = np.searchsorted(quotes, braces) % 2
+    cases = [_nesting(braces[parity == case], steps[parity == case]) for case in (0, 1)]
+    return {"length": len(text), "n_quotes": len(quotes), "cases": cases}
 
 
 def _chunk_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rejoin the consecutive pieces of each batch into chunks, which all end in a closing brace."""
+    """Rejoin the pieces of each batch and file block into a chunk that ends in a closing brace."""
     for number, batch in enumerate(batches):
-        pieces = zip(*(column.to_pylist() for column in batch.columns))
-        for (file_name, file_size, block), run in itertools.groupby(
-            pieces, key=lambda piece: piece[:3]
-        ):
-            text = b"}".join(piece[3] for piece in run) + b"}"
-            place = {
-                "file_name": file_name,
-                "file_size": file_size,
-                "block": block,
-                "number": number,
-            }
-            yield pa.RecordBatch.from_pylist([{**place, "text": text, **_summary(text)}])
-
-
-def _starting_states(chunks: DataFrame) -> DataFrame:
-    """Each chunk's `in_string`, `depth` and true `length`, and the `seam` that its start belongs to.
-
-    A seam is the text from one chunk's last record end to the next chunk's first. These windows see
-    a few numbers for every chunk of a file, and none of its text.
+        runs = [pc.run_end_encode(field).run_ends.to_pylist() for field in batch["origin"].flatten()]
+        for start, end in itertools.pairwise(sorted({0}.union(*runs))):
+            text = b"}".join([*batch["piece"][start:end].to_pylist(), b""])
+            chunk = {**batch["origin"][start].as_py(), "number": number, "text": text, **_summary(text)}
+            yield pa.RecordBatch.from_pylist([chunk])
+
+
+def _spans(chunks: DataFrame) -> DataFrame:
+    """Divide each chunk at its first and last record end, into rows of (part, start, n_bytes).
+
+    Odd parts are whole records within a chunk. Even ones are seams, which run from one chunk's last
+    record end to the next one's first. The windows see a few numbers per chunk, and no text.
     """
-    before = "OVER (PARTITION BY file_name ORDER BY block, number ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    quoted = chunks.drop("text").selectExpr(
-        "*", f"int(coalesce(sum(n_quotes) {before}, 0) % 2) AS in_string"
+    whole_file = Window.partitionBy("file_name")
+    earlier = whole_file.orderBy("block", "number").rowsBetween(Window.unboundedPreceding, -1)
+
+    def sum_before(sql: str):
+        return F.coalesce(F.sum(F.expr(sql)).over(earlier), F.lit(0))
+
+    placed = (
+        chunks.withColumn("nesting", F.col("cases")[(sum_before("n_quotes") % 2).cast("int")])
+        .withColumn("has_end", sum_before("nesting.change") + F.col("nesting.lowest") <= 0)
+        .withColumn("seam", 2 * sum_before("int(has_end)"))
+        .withColumn("offset", sum_before("length"))
+        .withColumn("total", F.sum("length").over(whole_file))
     )
-    nested = quoted.selectExpr("*", f"coalesce(sum(change[in_string]) {before}, 0) AS depth")
-    # The last piece of a file was also given a closing brace, which is real only if the sizes
-    # agree.
-    total = "sum(length) OVER (PARTITION BY file_name)"
-    length = f"length - int(length + coalesce(sum(length) {before}, 0) = {total} AND {total} != file_size)"
-    seam = f"count_if(depth + lowest[in_string] <= 0) {before}"
-    return nested.selectExpr(
-        *_PLACE, "in_string", "depth", f"{length} AS length", f"{seam} AS seam"
+    # The last piece of a file was also given a brace, which is real only if the sizes agree.
+    length = "length - int(offset + length = total AND total != file_size)"
+    cuts = f"if(has_end, array(nesting.first_end, nesting.last_end, {length}), array({length}))"
+    return (
+        placed.selectExpr(*_PLACE, "seam", f"{cuts} AS cuts")
+        .selectExpr("*", "posexplode(cuts) AS (i, cut)")
+        .selectExpr(*_PLACE, "seam + i AS part", "coalesce(get(cuts, i - 1), 0) AS start", "cut")
+        .selectExpr(*_PLACE, "part", "start", "cut - start AS n_bytes")
+        .where("n_bytes > 0")
     )
 
 
-def _cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut each chunk at its first and last record end. Seams get the even part numbers."""
-    for chunk in itertools.chain.from_iterable(batch.to_pylist() for batch in batches):
-        text = chunk["text"][: chunk["length"]]
-        positions, steps, parity, _ = _braces(text)
-        is_real = parity == chunk["in_string"]
-        ends = positions[is_real][chunk["depth"] + steps[is_real].cumsum() == 0] + 1
-        parts = (
-            [text[: ends[0]], text[ends[0] : ends[-1]], text[ends[-1] :]] if len(ends) else [text]
-        )
-        place = {key: chunk[key] for key in _PLACE}
-        yield pa.RecordBatch.from_pylist(
-            [
-                {**place, "part": number, "text": part}
-                for number, part in enumerate(parts, 2 * chunk["seam"])
-            ]
-        )
+def _check_seams(spans: DataFrame) -> None:
+    """Raise before a seam that no task could hold is put together."""
+    sizes = spans.groupBy("file_name", "part").agg(F.expr("sum(n_bytes) AS n_bytes"))
+    seam = sizes.where(f"n_bytes > {MAX_RECORD_BYTES}").first()
+    if seam:
+        raise ValueError(f"{seam.file_name} has {seam.n_bytes} bytes in which no record ends")
+
+
+def _as_arrays(parts: DataFrame) -> DataFrame:
+    """Put brackets around each part, in place of the bracket or comma before its first record.
+
+    A part that holds nothing but the end of its file's array is dropped.
+    """
+    text = F.col("text").cast("string")
+    separator = F.regexp_extract(text, r"\A\s*[\[,]", 0)
+    records = F.substr("text", F.length(separator) + 1).cast("string")
+    return parts.where(~text.rlike(r"\A\s*\[?\s*\]\s*\z")).select(
+        F.concat_ws("#", "file_name", "part").alias("file_name"),
+        F.concat(F.lit("["), records, F.lit("]")).alias("body"),
+    )
 
 
 def read_large_arrays(spark: SparkSession, path: str) -> DataFrame:
-    """JSON arrays of objects, of any size and layout, as many small arrays in rows of (file_name, body).
+    """Read JSON arrays of objects, of any size and layout, as many small (file_name, body) arrays.
 
     A name is the file's with `#` and a part number. Of a file that was cut, only the last part is
     invalid, so every complete record is kept.
     """
     pieces = spark.read.text(path, lineSep="}").selectExpr(
-        "_metadata.file_path", "_metadata.file_size", "_metadata.file_block_start", "binary(value)"
-    )
-    chunks = materialize(pieces.mapInArrow(_chunk_batches, _CHUNK_SCHEMA))
-    placed = chunks.select(*_PLACE, "text").join(_starting_states(chunks), _PLACE)
-    parts = placed.mapInArrow(
-        _cut_batches, "file_name string, block bigint, number bigint, part bigint, text binary"
-    )
-    parts = materialize(parts)
-
-    seams = parts.where("part % 2 = 0").groupBy("file_name", "part")
-    overlong = (
-        seams.agg(F.expr("sum(octet_length(text)) AS n_bytes"))
-        .where(f"n_bytes > {MAX_RECORD_BYTES}")
-        .first()
+        """struct(_metadata.file_path AS file_name, _metadata.file_size,
+                  _metadata.file_block_start AS block) AS origin""",
+        "binary(value) AS piece",
     )
-    if overlong:
-        raise ValueError(
-            f"{overlong.file_name} has {overlong.n_bytes} bytes in which no record ends"
-        )
-    joined = seams.agg(F.expr("listagg(text) WITHIN GROUP (ORDER BY block, number) AS text"))
-
-    texts = parts.where("part % 2 = 1").select(*joined.columns).union(joined)
-    # Each part starts with the bracket or comma before its first record; the last is only the
-    # bracket.
-    filled = texts.where(r"octet_length(text) > 0 AND string(text) NOT RLIKE r'\A\s*\[?\s*\]\s*\z'")
-    return filled.selectExpr(
-        "concat(file_name, '#', part) AS file_name",
-        r"concat('[', string(substr(text, length(regexp_extract(string(text), r'\A\s*[\[,]', 0)) + 1)), ']') AS body",
+    chunks = snapshot(pieces.mapInArrow(_chunk_batches, _CHUNK_SCHEMA), CHUNKS_PER_FILE).rows
+    spans = materialize(_spans(chunks.drop("text")))
+    _check_seams(spans)
+
+    parts = chunks.join(spans, _PLACE).withColumn("text", F.expr("substr(text, start + 1, n_bytes)"))
+    seams = (
+        parts.where("part % 2 = 0")
+        .groupBy("file_name", "part")
+        .agg(F.expr("listagg(text) WITHIN GROUP (ORDER BY block, number) AS text"))
     )
+    return _as_arrays(parts.where("part % 2 = 1").select(*seams.columns).union(seams))

@@ -73,28 +73,33 @@ def _salvage_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def salvage_files(files: DataFrame) -> DataFrame:
-    """(file_name, n_bytes, status, records) for rows of (file_name, body as bytes).
+    """Give a row for each record saved from (file_name, body) rows, and for each file without any.
 
-    The status is `intact`, `repaired` if some record was saved, `invalid` if none was although a
-    bracket closes somewhere, or `no_closing_bracket`.
+    `record` is the JSON text it had in its file and `ordinal` its place there. The other columns
+    describe the file. Its `status` is `intact`, `repaired` if some record was saved, `invalid` if
+    none was although a bracket closes somewhere, or `no_closing_bracket`.
     """
     sized = files.selectExpr(
         "file_name", "bigint(octet_length(body)) AS n_bytes", "binary(body) AS body"
     )
     schema = "file_name string, n_bytes bigint, status string, records array<string>"
-    return sized.mapInArrow(_salvage_batches, schema)
+    return (
+        sized.mapInArrow(_salvage_batches, schema)
+        .selectExpr("*", "bigint(size(records)) AS n_records")
+        .selectExpr("*", "posexplode_outer(records) AS (ordinal, record)")
+        .drop("records")
+    )
 
 
 def salvage_report(salvaged: DataFrame) -> DataFrame:
-    """(file_name, status, n_records, n_bytes) for the rows of `salvage_files`."""
-    return salvaged.selectExpr(
-        "file_name", "status", "bigint(size(records)) AS n_records", "n_bytes"
-    )
+    """(file_name, status, n_records, n_bytes) of each file in `salvage_files`."""
+    first_rows = salvaged.where("ordinal IS NULL OR ordinal = 0")
+    return first_rows.select("file_name", "status", "n_records", "n_bytes")
 
 
 def salvaged_texts(salvaged: DataFrame) -> DataFrame:
-    """(file_name, ordinal, record): each recovered record as the JSON text it had in its file."""
-    records = salvaged.selectExpr("file_name", "posexplode(records) AS (ordinal, record)")
+    """(file_name, ordinal, record) of each record in `salvage_files`."""
+    records = salvaged.where("ordinal IS NOT NULL")
     return records.selectExpr("file_name", "bigint(ordinal) AS ordinal", "record")
 
 

@@ -88,16 +88,18 @@ def measured(frame: DataFrame, **figures: str) -> tuple[DataFrame, Observation]:
     return frame.observe(observation, *aggregates), observation
 
 
-def snapshot(frame: DataFrame, **figures: str) -> Snapshot:
-    """Write a scratch table, computing the named SQL aggregates in the same pass."""
+def snapshot(frame: DataFrame, rows_per_file: int = 0, **figures: str) -> Snapshot:
+    """Write a scratch table, computing the named SQL aggregates in the same pass.
+
+    `rows_per_file` is for very large rows; 0 leaves the files as large as the partitions.
+    """
     spark = frame.sparkSession
     folder = OwnFolder(spark, f"{_scratch_folder(spark)}/table")
     observed, observation = measured(frame, **figures)
-    observed.write.parquet(folder.path)
+    observed.write.option("maxRecordsPerFile", rows_per_file).parquet(folder.path)
+    rows = spark.read.schema(frame.schema).parquet(folder.path)
     found = observation.get
-    return Snapshot(
-        spark.read.schema(frame.schema).parquet(folder.path), found["count"], found, folder
-    )
+    return Snapshot(rows, found["count"], found, folder)
 
 
 def materialize(frame: DataFrame) -> DataFrame:
