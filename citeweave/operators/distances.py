@@ -1,12 +1,11 @@
-"""Estimates about shortest paths whose exact form would need a search from every paper."""
+"""How many pairs of papers lie near each other, without a search from every paper."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeweave.operators.adjacency import adjacency, advance, with_loops
-from citeweave.operators.citations import Links, Network
-from citeweave.operators.traversal import breadth_first
-from citeweave.storage.scratch import read_together, snapshot
+from citeweave.operators.citations import Network
+from citeweave.storage.scratch import snapshot
 
 
 def pairs_within_hops(network: Network, max_hops: int, sketch_bits: int = 10) -> list[int]:
@@ -39,43 +38,3 @@ def pairs_within_hops(network: Network, max_hops: int, sketch_bits: int = 10) ->
             counts.append(max(counts[-1], state.figures["n_pairs"]))
         state.discard()
     return counts[: max_hops + 1]
-
-
-def estimate_betweenness(
-    links: Links, nodes: DataFrame, n_sources: int, seed: int = 0
-) -> DataFrame:
-    """(node, betweenness): about what share of the shortest paths among `nodes` pass through each.
-
-    `nodes` must be one connected component. Shortest paths are counted from a random sample of
-    sources and credited backwards level by level (Brandes, 2001). A node's credit for a path grows
-    with its distance from the source, which keeps the estimate unbiased without favouring the
-    sources' own neighbours (Geisberger, Sanders and Schultes, 2008).
-    """
-    nodes = snapshot(nodes)
-    sources = nodes.rows.orderBy(F.xxhash64("node", F.lit(seed))).limit(n_sources)
-    with adjacency(links.symmetric(), 2 * links.count) as edges:
-        starts = sources.selectExpr("node AS origin", "node", "1D AS n_paths")
-        levels = breadth_first(edges, starts, is_symmetric=True, n_paths="sum(n_paths)")
-        credited = [snapshot(levels[-1].rows.selectExpr("*", "0D AS credit"))]
-        for level in reversed(levels[1:-1]):
-            owed = credited[-1].rows.selectExpr(
-                "origin", "node", "(1 + credit) / (n_paths * hops) AS owed"
-            )
-            received = edges.follow(owed).selectExpr("origin", "dst AS node", "owed")
-            merged = (
-                level.rows.unionByName(received, allowMissingColumns=True)
-                .groupBy("origin", "node")
-                .agg(
-                    F.expr("max(hops) AS hops"),
-                    F.expr("max(n_paths) AS n_paths"),
-                    F.expr("max(hops * n_paths) * coalesce(sum(owed), 0) AS credit"),
-                )
-            )
-            credited.append(snapshot(merged.where("hops IS NOT NULL")))
-
-    n_pairs = max((nodes.count - 1) * (nodes.count - 2) / 2, 1)
-    scale = nodes.count / max(levels[0].count, 1) / n_pairs
-    credits = (
-        read_together(credited).select("node", "credit").union(nodes.rows.selectExpr("node", "0D"))
-    )
-    return credits.groupBy("node").agg((F.sum("credit") * scale).alias("betweenness"))

@@ -1,7 +1,5 @@
 """Breadth-first search from many origins at once, and shortest chains between pairs of them."""
 
-import itertools
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,94 +11,83 @@ from citeweave.storage.scratch import Snapshot, read_together, snapshot
 MAX_SEEN_TABLES = 12
 
 
-def next_level(edges: Adjacency, frontier: DataFrame, seen: DataFrame, **carried: str) -> DataFrame:
-    """(origin, node, hops) one step beyond the frontier, leaving out the (origin, node) in `seen`.
+def _next_level(edges: Adjacency, frontier: DataFrame, seen: DataFrame) -> Snapshot:
+    """Store (origin, node, hops) one step beyond the frontier, leaving out what is in `seen`.
 
-    `carried` names further columns, each with the SQL aggregate that merges what reaches a node.
+    If the frontier has a `path` to each node, the smallest path to each new node is carried on.
     """
+    carried, merges = [], [F.expr("min(hops) AS hops")]
+    if "path" in frontier.columns:
+        carried.append("path")
+        merges.append(F.expr("array_append(min(path), node) AS path"))
     reached = edges.follow(frontier).selectExpr(
         "origin", "dst AS node", "hops + 1 AS hops", *carried
     )
-    arrivals = reached.unionByName(
-        seen.selectExpr("origin", "node", "-1L AS hops"), allowMissingColumns=True
+    blocked = seen.selectExpr("origin", "node", "-1L AS hops")
+    return snapshot(
+        reached.unionByName(blocked, allowMissingColumns=True)
+        .groupBy("origin", "node")
+        .agg(*merges)
+        .where("hops > 0")
     )
-    merges = [F.expr(f"{sql} AS {name}") for name, sql in {"hops": "min(hops)", **carried}.items()]
-    return arrivals.groupBy("origin", "node").agg(*merges).where("hops > 0")
 
 
 def breadth_first(
-    edges: Adjacency,
-    starts: DataFrame,
-    is_symmetric: bool,
-    max_hops: int | None = None,
-    **carried: str,
-) -> list[Snapshot]:
-    """The levels (origin, node, hops) of a search from distinct (origin, node) rows, nearest first.
+    edges: Adjacency, starts: DataFrame, is_symmetric: bool, max_hops: int | None = None
+) -> DataFrame:
+    """Return (origin, node, hops) for all that can be reached from distinct (origin, node) rows.
 
     Along symmetric edges a step can only lead back to the last two levels, so only those are read.
     """
-    levels = [snapshot(starts.selectExpr("origin", "node", "0L AS hops", *carried))]
+    levels = [snapshot(starts.selectExpr("origin", "node", "0L AS hops"))]
     seen = levels[:]
-    while max_hops is None or len(levels) <= max_hops:
-        level = snapshot(next_level(edges, levels[-1].rows, read_together(seen), **carried))
-        if not level.count:
-            break
-        levels.append(level)
-        seen = levels[-2:] if is_symmetric else [*seen, level]
+    while levels[-1].count and (max_hops is None or len(levels) <= max_hops):
+        levels.append(_next_level(edges, levels[-1].rows, read_together(seen)))
+        seen = levels[-2:] if is_symmetric else [*seen, levels[-1]]
         if len(seen) > MAX_SEEN_TABLES:
             seen = [snapshot(read_together(seen))]
-    return levels
+    return read_together(levels)
 
 
-def _meet(pairs: DataFrame, recent: DataFrame, depth: int) -> DataFrame:
-    """Each pair's shortest `path` through a node in the recent levels of both its origins.
+def _meet(pairs: DataFrame, recent: DataFrame, depth: int) -> Snapshot:
+    """Store each pair's shortest `path` through a node in the recent levels of both its origins.
 
     Without one, the pair `is_open` as long as both of its searches still find new nodes.
     """
-    sides = pairs.selectExpr(
-        "origin_a", "origin_b", "stack(2, true, origin_a, false, origin_b) AS (is_a, origin)"
-    )
+    pair = ["origin_a", "origin_b"]
+    sides = pairs.selectExpr(*pair, "stack(2, true, origin_a, false, origin_b) AS (is_a, origin)")
     at_node = (
         lookup(recent, sides, "origin")
-        .groupBy("origin_a", "origin_b", "node")
+        .groupBy(*pair, "node")
         .agg(
             F.expr("min(path) FILTER (WHERE is_a) AS path_a"),
             F.expr("min(path) FILTER (WHERE NOT is_a) AS path_b"),
         )
+        .withColumn("path", F.expr("concat(path_a, reverse(slice(path_b, 1, size(path_b) - 1)))"))
     )
-    joined = at_node.withColumn(
-        "chain", F.expr("concat(path_a, reverse(slice(path_b, 1, size(path_b) - 1)))")
-    )
-    outcomes = joined.groupBy("origin_a", "origin_b").agg(
-        F.expr(
-            "min(struct(size(chain) AS length, chain)) FILTER (WHERE chain IS NOT NULL) AS best"
-        ),
+    outcomes = at_node.groupBy(*pair).agg(
+        F.expr("min_by(path, (size(path), path)) FILTER (WHERE path IS NOT NULL) AS path"),
         F.expr(f"max(size(path_a)) > {depth} AND max(size(path_b)) > {depth} AS is_growing"),
     )
-    return outcomes.selectExpr(
-        "origin_a", "origin_b", "best.chain AS path", "best IS NULL AND is_growing AS is_open"
+    return snapshot(
+        outcomes.selectExpr(*pair, "path", "path IS NULL AND is_growing AS is_open"),
+        n_open="count(nullif(is_open, false))",
     )
 
 
 def shortest_chains(edges: Adjacency, starts: DataFrame, pairs: DataFrame) -> DataFrame:
-    """(origin_a, origin_b, hops, path) for the distinct pairs of origins that symmetric edges join.
+    """Return (origin_a, origin_b, hops, path) for the distinct pairs that symmetric edges join.
 
     `starts` gives the nodes of each origin. The search runs from both ends, which halves its depth,
     and an origin is searched once however many pairs it is in, and only while one of them is open.
     """
-    recent = [snapshot(starts.selectExpr("origin", "node", "0L AS hops", "array(node) AS path"))]
-    outcomes = []
-    for depth in itertools.count():
-        seen = read_together(recent)
-        outcomes.append(snapshot(_meet(pairs, seen, depth), n_open="count(nullif(is_open, false))"))
-        if not outcomes[-1].figures["n_open"]:
-            break
+    levels = [snapshot(starts.selectExpr("origin", "node", "0L AS hops", "array(node) AS path"))]
+    outcomes = [_meet(pairs, levels[0].rows, depth=0)]
+    while outcomes[-1].figures["n_open"]:
         pairs = outcomes[-1].rows.where("is_open")
         wanted = pairs.selectExpr("explode(array(origin_a, origin_b)) AS origin")
-        frontier = lookup(recent[-1].rows, wanted, "origin", "left_semi")
-        recent = [
-            recent[-1],
-            snapshot(next_level(edges, frontier, seen, path="array_append(min(path), node)")),
-        ]
+        frontier = lookup(levels[-1].rows, wanted, "origin", "left_semi")
+        levels.append(_next_level(edges, frontier, read_together(levels[-2:])))
+        outcomes.append(_meet(pairs, read_together(levels[-2:]), depth=len(levels) - 1))
     found = read_together(outcomes).where("path IS NOT NULL")
     return found.selectExpr("origin_a", "origin_b", "size(path) - 1L AS hops", "path")

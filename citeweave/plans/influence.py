@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citeweave.operators.betweenness import estimate_betweenness
 from citeweave.operators.citations import citation_network, identified, paper_authors, references
 from citeweave.operators.components import giant_component
-from citeweave.operators.distances import estimate_betweenness
 from citeweave.operators.joins import lookup
 from citeweave.operators.ranking import top_per_group
 from citeweave.operators.walks import pagerank, walk_scores

@@ -15,7 +15,7 @@ from citeweave.operators.pairs import pairs_within
 from citeweave.operators.traversal import breadth_first, shortest_chains
 from citeweave.sinks.viewers import write_json_pairs_by
 from citeweave.sources.tables import read_table
-from citeweave.storage.scratch import materialize, output_folder, read_together
+from citeweave.storage.scratch import materialize, output_folder
 
 
 def _chains(papers: DataFrame, starts: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -81,7 +81,7 @@ def citation_ancestry(spark: SparkSession, data_dir: str) -> DataFrame:
         "node AS origin", "node"
     )
     with adjacency(network.links.directed(), network.links.count) as edges:
-        reached = read_together(breadth_first(edges, starts, is_symmetric=False))
+        reached = breadth_first(edges, starts, is_symmetric=False)
     ancestors = reached.where("hops > 0").withColumnRenamed("hops", "depth")
     return network.with_ids(ancestors, start_id="origin", ancestor_id="node")
 
@@ -96,7 +96,7 @@ def paper_neighbourhoods(
         papers, read_table(spark, data_dir, "path_requests").select("from_id")
     )
     with adjacency(links.symmetric(), 2 * links.count) as edges:
-        near = read_together(breadth_first(edges, centres, is_symmetric=True, max_hops=max_hops))
+        near = breadth_first(edges, centres, is_symmetric=True, max_hops=max_hops)
     near = near.toDF("centre_id", "paper_id", "hops")
 
     leaving = lookup(links.directed(), near.selectExpr("centre_id", "paper_id AS src"), "src")

@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from citeweave.storage.scratch import materialize, snapshot
 
@@ -27,11 +28,19 @@ _ESCAPE = re.compile(rb"\\.", re.DOTALL)
 _QUOTE, _OPEN, _CLOSE = b'"{}'
 
 _PLACE = ["file_name", "block", "number"]
-_CHUNK_SCHEMA = """
-    file_name string, file_size bigint, block bigint, number bigint, text binary, length bigint,
-    n_quotes bigint,
-    cases array<struct<change: bigint, lowest: bigint, first_end: bigint, last_end: bigint>>
-"""
+_NESTING = pa.struct(dict.fromkeys(["change", "lowest", "first_end", "last_end"], pa.int64()))
+_CHUNK_SCHEMA = pa.schema(
+    {
+        "file_name": pa.string(),
+        "file_size": pa.int64(),
+        "block": pa.int64(),
+        "number": pa.int64(),
+        "text": pa.binary(),
+        "length": pa.int64(),
+        "n_quotes": pa.int64(),
+        "cases": pa.list_(_NESTING),
+    }
+)
 
 
 def _nesting(positions: np.ndarray, steps: np.ndarray) -> dict:
@@ -54,13 +63,17 @@ def _summary(text: bytes) -> dict:
 
 
 def _chunk_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rejoin the pieces of each batch and file block into a chunk that ends in a closing brace."""
+    """Join the pieces of each batch and file block into a chunk, restoring the braces between them."""
+    previous = None
     for number, batch in enumerate(batches):
-        runs = [pc.run_end_encode(field).run_ends.to_pylist() for field in batch["origin"].flatten()]
+        runs = [pc.run_end_encode(key).run_ends.to_pylist() for key in batch["origin"].flatten()]
         for start, end in itertools.pairwise(sorted({0}.union(*runs))):
-            text = b"}".join([*batch["piece"][start:end].to_pylist(), b""])
-            chunk = {**batch["origin"][start].as_py(), "number": number, "text": text, **_summary(text)}
-            yield pa.RecordBatch.from_pylist([chunk])
+            origin = batch["origin"][start].as_py()
+            lead = [] if origin["block"] == 0 and origin != previous else [b""]
+            text = b"}".join(lead + batch["piece"][start:end].to_pylist())
+            chunk = {**origin, "number": number, "text": text, **_summary(text)}
+            yield pa.RecordBatch.from_pylist([chunk], _CHUNK_SCHEMA)
+            previous = origin
 
 
 def _spans(chunks: DataFrame) -> DataFrame:
@@ -82,8 +95,8 @@ def _spans(chunks: DataFrame) -> DataFrame:
         .withColumn("offset", sum_before("length"))
         .withColumn("total", F.sum("length").over(whole_file))
     )
-    # The last piece of a file was also given a brace, which is real only if the sizes agree.
-    length = "length - int(offset + length = total AND total != file_size)"
+    # A brace at the very end of a file has no piece after it, and shows only in the file's size.
+    length = "length + int(offset + length = total AND total + 1 = file_size)"
     cuts = f"if(has_end, array(nesting.first_end, nesting.last_end, {length}), array({length}))"
     return (
         placed.selectExpr(*_PLACE, "seam", f"{cuts} AS cuts")
@@ -127,11 +140,13 @@ def read_large_arrays(spark: SparkSession, path: str) -> DataFrame:
                   _metadata.file_block_start AS block) AS origin""",
         "binary(value) AS piece",
     )
-    chunks = snapshot(pieces.mapInArrow(_chunk_batches, _CHUNK_SCHEMA), CHUNKS_PER_FILE).rows
+    described = pieces.mapInArrow(_chunk_batches, from_arrow_schema(_CHUNK_SCHEMA))
+    chunks = snapshot(described, CHUNKS_PER_FILE).rows
     spans = materialize(_spans(chunks.drop("text")))
     _check_seams(spans)
 
-    parts = chunks.join(spans, _PLACE).withColumn("text", F.expr("substr(text, start + 1, n_bytes)"))
+    text = F.expr("substr(concat(text, binary('}')), start + 1, n_bytes)")
+    parts = chunks.join(spans, _PLACE).withColumn("text", text)
     seams = (
         parts.where("part % 2 = 0")
         .groupBy("file_name", "part")

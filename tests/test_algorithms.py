@@ -9,10 +9,10 @@ import numpy as np
 import pytest
 
 from citeweave.errors import NotConvergedError
+from citeweave.operators.betweenness import estimate_betweenness
 from citeweave.operators.citations import Links, citation_network
 from citeweave.operators.cohesion import dense_core
 from citeweave.operators.cycles import strong_groups
-from citeweave.operators.distances import estimate_betweenness
 from citeweave.operators.walks import pagerank
 from citeweave.plans import communities, influence, paths
 from tests import brute_force
