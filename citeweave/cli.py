@@ -1,4 +1,4 @@
-"""Build, analyse and export citation graphs. Paths may be on any file system that Spark can reach."""
+"""Build, analyse and export citation graphs on any file system that Spark can reach."""
 
 import argparse
 import inspect
@@ -66,7 +66,7 @@ def load(spark: SparkSession, args: Namespace) -> None:
 
 
 def repair(spark: SparkSession, args: Namespace) -> None:
-    """Write the complete records of damaged files as valid paper files, with a table of outcomes."""
+    """Write the complete records of damaged files as valid paper files."""
     _repair(read_binary_files(spark, args.input), args.output)
 
 

@@ -29,7 +29,11 @@ _BYLINE = """
 
 
 def _mentions(papers: DataFrame) -> DataFrame:
-    """(subject, label, short_name, full_name, context). A name with only an initial has no full form."""
+    """List every author mention with the forms of its name and the clues around it.
+
+    A name with only an initial has no full form. Returns (subject, label, short_name, full_name,
+    context).
+    """
     rows = identified(papers).select(
         "paper_id",
         "authors",
@@ -74,10 +78,11 @@ def _without_other_first_names(scores: DataFrame, known: DataFrame) -> DataFrame
 
 
 def match_mentions(papers: DataFrame) -> DataFrame:
-    """(paper_id, position, name, org, author_id, confidence) for each distinct mention without an id.
+    """Find the known author behind each distinct mention that has no id.
 
     `confidence` grows from 0 towards 1 with the evidence for the author and falls with that for
-    others. Both columns are null where no known author is a clear match.
+    others. Both columns are null where no known author is a clear match. Returns (paper_id,
+    position, name, org, author_id, confidence).
     """
     mentions = materialize(_mentions(papers))
     unknown = mentions.where("label IS NULL").withColumn(

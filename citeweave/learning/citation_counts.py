@@ -1,4 +1,4 @@
-"""Predicting a paper's worldwide citation count from its place in the graph, its age and its venue."""
+"""Predicting a paper's worldwide citation count from its links, its age and its venue."""
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -48,7 +48,7 @@ def _facts(papers: DataFrame) -> Snapshot:
 
 
 def predict_counts(papers: DataFrame) -> DataFrame:
-    """(paper_id, known_log, predicted_log), as ln(1 + count), for the papers not trained on.
+    """Return (paper_id, known_log, predicted_log), as ln(1 + count), for the papers not trained on.
 
     A linear model is fitted first. Each venue then adds the shrunken mean of its papers' residuals.
     """
@@ -83,7 +83,7 @@ def predict_counts(papers: DataFrame) -> DataFrame:
 
 
 def evaluate_counts(predictions: DataFrame) -> dict:
-    """The root mean squared error on the papers with a known count, beside that of guessing their mean."""
+    """Measure the root mean squared error on known counts, and that of guessing their mean."""
     return predictions.selectExpr(
         "count(known_log) AS n_held_out",
         "sqrt(avg(pow(predicted_log - known_log, 2))) AS error",

@@ -36,5 +36,8 @@ def venue_clues() -> Column:
 
 
 def work_clues() -> Column:
-    """The paper itself and what it cites. Two papers share one if either cites the other, or both a third."""
+    """The paper itself and what it cites.
+
+    Two papers share one of these clues if either cites the other, or both cite a third.
+    """
     return clues("work", F.expr("array_append(coalesce(refs, array()), paper_id)"))

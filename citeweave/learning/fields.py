@@ -11,7 +11,7 @@ from citeweave.storage.scratch import snapshot
 
 
 def main_fields(papers: DataFrame) -> DataFrame:
-    """(paper_id, field): the field of highest weight, ties going to the smallest name."""
+    """Return (paper_id, field): the field of highest weight, ties going to the smallest name."""
     return (
         field_mentions(papers)
         .groupBy("paper_id")
@@ -20,7 +20,10 @@ def main_fields(papers: DataFrame) -> DataFrame:
 
 
 def predict_fields(papers: DataFrame) -> DataFrame:
-    """(paper_id, known_field, predicted_field) for the papers that are held out or have no field."""
+    """Predict the field of every paper that is held out or has none.
+
+    Returns (paper_id, known_field, predicted_field).
+    """
     facts = paper_years(papers).join(main_fields(papers), "paper_id", "left")
     facts = facts.selectExpr(
         "paper_id", "field", f"if({features.IS_HELD_OUT}, NULL, field) AS label"
@@ -56,7 +59,7 @@ def predict_fields(papers: DataFrame) -> DataFrame:
 
 
 def evaluate_fields(predictions: DataFrame) -> dict:
-    """The accuracy on the papers with a known field, beside that of always naming their commonest."""
+    """Measure the accuracy on known fields, and that of always naming the commonest."""
     by_field = predictions.where("known_field IS NOT NULL").groupBy("known_field").agg(
         F.expr("count(1) AS n_papers"), F.expr("count_if(predicted_field = known_field) AS n_right")
     )

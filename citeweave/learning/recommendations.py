@@ -27,7 +27,7 @@ AUTHORSHIP_WEIGHT = 2
 
 @dataclass(frozen=True)
 class History:
-    """The collection split at a year: old and new (paper_id), and the (src, dst) citations among the old."""
+    """The collection split at a year into old and new papers, with the citations among the old."""
 
     old: DataFrame
     new: DataFrame
@@ -44,7 +44,10 @@ class History:
         return cls(old, new, materialize(restrict_edges(references(papers), old).distinct()))
 
     def most_cited(self, k: int) -> DataFrame:
-        """(dst, n_citing) of the `k` old papers that old papers cite most, ties going to the smaller id."""
+        """Find the `k` old papers that old papers cite most, ties going to the smaller id.
+
+        Returns (dst, n_citing).
+        """
         votes = self.citations.selectExpr("dst", "1 AS vote").union(
             self.old.selectExpr("paper_id", "0")
         )
@@ -57,7 +60,10 @@ class History:
 
 
 def _record_contexts(papers: DataFrame) -> DataFrame:
-    """(paper_id, refs, authors, contexts) of every row, leaving out the context that all papers share."""
+    """List the contexts of every row, leaving out the one that all papers share.
+
+    Returns (paper_id, refs, authors, contexts).
+    """
     rows = lookup(identified(papers), main_fields(papers), "paper_id", "left")
     contexts = F.concat(
         features.author_clues(),
@@ -74,7 +80,7 @@ def _record_contexts(papers: DataFrame) -> DataFrame:
 
 
 def _favourites(records: DataFrame, old: DataFrame, k: int) -> DataFrame:
-    """(context, dst, score) for the `k` works that the old papers of each context cite most.
+    """Return (context, dst, score) for the `k` works that the old papers of each context cite most.
 
     A reference counts for the contexts of the row that lists it, so the work stays proportional to
     the rows even if very many of them carry one id.
@@ -106,7 +112,7 @@ def _favourites(records: DataFrame, old: DataFrame, k: int) -> DataFrame:
 
 
 def recommend(papers: DataFrame, history: History, k: int) -> DataFrame:
-    """(paper_id, place, suggested_id): the `k` best old papers for each new one."""
+    """Return (paper_id, place, suggested_id): the `k` best old papers for each new one."""
     records = materialize(_record_contexts(papers))
     asking = lookup(records, history.new, "paper_id", "left_semi")
     contexts = asking.selectExpr("paper_id", "explode(contexts) AS context").distinct()
@@ -129,7 +135,7 @@ def recommend(papers: DataFrame, history: History, k: int) -> DataFrame:
 def evaluate_suggestions(
     papers: DataFrame, history: History, suggestions: DataFrame, k: int
 ) -> dict:
-    """How many suggestions are really cited, beside suggesting the most cited old papers to everyone."""
+    """Count the suggestions that are really cited, and those of a most-cited list for all."""
     actual = lookup(
         references(papers).toDF("paper_id", "dst"), history.new, "paper_id", "left_semi"
     ).distinct()

@@ -22,7 +22,7 @@ N_LEADING_WORDS = 10
 
 @dataclass(frozen=True)
 class Topics:
-    """(paper_id, topic) of every paper, and the words that weigh most in each topic."""
+    """Return (paper_id, topic) of every paper, and the words that weigh most in each topic."""
 
     assignments: DataFrame
     leading_words: dict[int, list[str]]
@@ -42,7 +42,10 @@ def _word_vectors(texts: DataFrame, terms: Sequence[str], weights: np.ndarray) -
 
 
 def find_topics(papers: DataFrame, n_topics: int, seed: int = 0) -> Topics:
-    """Cluster the papers by title, keywords and abstract. Those without known words are spread evenly."""
+    """Cluster the papers by title, keywords and abstract.
+
+    Papers without any known word are spread evenly over the topics.
+    """
     ids = snapshot(paper_ids(papers))
     by_lot = F.expr(f"pmod(xxhash64(paper_id), {n_topics})")
     whole, loose = distinct_values(papers, paper_words())

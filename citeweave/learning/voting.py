@@ -14,9 +14,10 @@ CAUTION = 2
 
 
 def learn_votes(examples: DataFrame) -> DataFrame:
-    """(clue, label, strength) from rows of (clue, label, prior), one for each clue of each example.
+    """Learn each clue's vote from rows of (clue, label, prior), one per clue of each example.
 
-    A vote is as strong as the label's share of the clue's examples exceeds its `prior`.
+    A vote is as strong as the label's share of the clue's examples exceeds its `prior`. Returns
+    (clue, label, strength).
     """
     counts = examples.groupBy("clue", "label", "prior").count()
     leaders = counts.groupBy("clue").agg(
@@ -30,7 +31,11 @@ def learn_votes(examples: DataFrame) -> DataFrame:
 
 
 def count_votes(cases: DataFrame, votes: DataFrame) -> DataFrame:
-    """(subject, label, score) for rows of (subject, clue). Decimals make the sums independent of order."""
+    """Add up the votes for rows of (subject, clue).
+
+    The sums are decimals, so they do not depend on the order of the rows. Returns (subject, label,
+    score).
+    """
     cast = lookup(cases, votes.hint("merge"), "clue")
     return cast.groupBy("subject", "label").agg(
         F.expr("sum(CAST(strength AS decimal(8, 7))) AS score")
@@ -38,7 +43,10 @@ def count_votes(cases: DataFrame, votes: DataFrame) -> DataFrame:
 
 
 def elect(scores: DataFrame) -> DataFrame:
-    """(subject, label, score, share): each subject's best label, and its share of all the votes."""
+    """Pick each subject's best label, with its share of all the subject's votes.
+
+    Returns (subject, label, score, share).
+    """
     outcome = scores.groupBy("subject").agg(
         F.expr("sum(score) AS total"),
         F.expr("min_by(struct(label, score), struct(-score, label)) AS winner"),

@@ -19,10 +19,10 @@ _CLAIMS = """
 
 
 def abstracts_from_index(papers: DataFrame) -> DataFrame:
-    """(id, abstract, n_gaps) for each row with a well-formed `indexed_abstract`, without a shuffle.
+    """Rebuild the text of each well-formed `indexed_abstract`, without a shuffle.
 
     Positions beyond the stated length are ignored, the smallest of several words for one position
-    wins, and `n_gaps` counts the positions that no word claims.
+    wins, and `n_gaps` counts the positions that no word claims. Returns (id, abstract, n_gaps).
     """
     indexed = papers.where("indexed_abstract != ''")
     parsed = with_parsed_json(indexed, "indexed_abstract", "parsed", _INDEX_FIELDS, is_array=False)

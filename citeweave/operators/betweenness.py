@@ -28,7 +28,7 @@ def _sums(columns: list[str]) -> list:
 
 
 def _count_paths(edges: Adjacency, sources: DataFrame, paths: list[str]) -> list[Snapshot]:
-    """Return a table per distance, with each source's number of shortest paths to nodes that far."""
+    """Store a table per distance, counting each source's shortest paths to nodes that far."""
     reached = " + ".join(f"if({column} > 0, {1 << bit}L, 0L)" for bit, column in enumerate(paths))
     unseen = [f"if(seen & {1 << bit}L = 0, {name}, 0D) AS {name}" for bit, name in enumerate(paths)]
     merges = [F.expr("coalesce(bit_or(reached), 0) AS seen"), *_sums(paths)]
@@ -64,7 +64,9 @@ def _credit_paths(edges: Adjacency, levels: list[Snapshot], paths: list[str]) ->
             f"if({n} > 0, {due} + 1 / ({n} * hops), 0D) AS {due}" for n, due in zip(paths, owed)
         ]
         level = level.withColumn("hops", F.lit(hops))
-        credited.append(snapshot(level.selectExpr("node", f"hops * ({credit}) AS credit", *passed_on)))
+        credited.append(
+            snapshot(level.selectExpr("node", f"hops * ({credit}) AS credit", *passed_on))
+        )
     return credited
 
 

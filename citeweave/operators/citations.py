@@ -21,22 +21,25 @@ def identified(papers: DataFrame) -> DataFrame:
 
 
 def paper_ids(papers: DataFrame) -> DataFrame:
-    """(paper_id) of each paper."""
+    """Return (paper_id) of each paper."""
     return identified(papers).select("paper_id").distinct()
 
 
 def paper_years(papers: DataFrame) -> DataFrame:
-    """(paper_id, year) of each paper: the smallest year among its rows, or null."""
+    """Return (paper_id, year) of each paper: the smallest year among its rows, or null."""
     return identified(papers).groupBy("paper_id").agg(F.expr("min(year) AS year"))
 
 
 def paper_titles(papers: DataFrame) -> DataFrame:
-    """(paper_id, title) of each paper: the smallest title among its rows, or null."""
+    """Return (paper_id, title) of each paper: the smallest title among its rows, or null."""
     return identified(papers).groupBy("paper_id").agg(F.expr("min(title) AS title"))
 
 
 def paper_venues(papers: DataFrame) -> DataFrame:
-    """(paper_id, venue) of each paper that has one: the smallest normalised name among its rows."""
+    """Give each paper that has a venue the smallest normalised name among its rows.
+
+    Returns (paper_id, venue).
+    """
     named = identified(papers).select("paper_id", normalized_name("venue.raw").alias("venue"))
     return named.where("venue IS NOT NULL").groupBy("paper_id").agg(F.expr("min(venue) AS venue"))
 
@@ -54,7 +57,10 @@ def paper_organisations(papers: DataFrame) -> DataFrame:
 
 
 def field_mentions(papers: DataFrame) -> DataFrame:
-    """(paper_id, field, weight) for every field of study that has a name and a finite weight."""
+    """List every field of study that has a name and a finite weight.
+
+    Returns (paper_id, field, weight).
+    """
     mentions = identified(papers).selectExpr("paper_id", "inline(fos) AS (field, weight)")
     return mentions.where("field IS NOT NULL AND abs(weight) < double('inf')")
 
@@ -74,12 +80,15 @@ def distinct_values(papers: DataFrame, values: Column) -> tuple[DataFrame, DataF
 
 
 def references(papers: DataFrame) -> DataFrame:
-    """(src, dst) for every reference of a paper to another id, known or not, repeats included."""
+    """List every reference of a paper to another id, known or not, repeats included.
+
+    Returns (src, dst).
+    """
     return papers.selectExpr("id AS src", "explode(refs) AS dst").where("src != dst")
 
 
 def citations(papers: DataFrame) -> DataFrame:
-    """(src, dst) of each citation, as paper ids."""
+    """Return (src, dst) of each citation, as paper ids."""
     return (
         lookup(references(papers), paper_ids(papers).toDF("dst"), "dst", "left_semi")
         .select("src", "dst")
@@ -109,14 +118,17 @@ class Links:
         return cls(pairs.rows, pairs.count)
 
     def directed(self) -> DataFrame:
-        """(src, dst) from each citing paper to the cited one."""
+        """Return (src, dst) from each citing paper to the cited one."""
         both = self.pairs.selectExpr(
             "stack(2, low, high, up, high, low, down) AS (src, dst, cites)"
         )
         return both.where("cites").drop("cites")
 
     def symmetric(self) -> DataFrame:
-        """(src, dst) from each paper to each of its neighbours, whichever cites the other."""
+        """Return (src, dst) from each paper to each neighbour, whichever cites the other.
+
+        Returns (src, dst).
+        """
         return self.pairs.selectExpr("stack(2, low, high, high, low) AS (src, dst)")
 
 
@@ -139,7 +151,7 @@ class Network:
 
     @property
     def nodes(self) -> DataFrame:
-        """(node) of each paper."""
+        """Return (node) of each paper."""
         return self.papers.select("node")
 
     def with_ids(self, rows: DataFrame, **columns: str) -> DataFrame:
@@ -159,6 +171,6 @@ def citation_network(papers: DataFrame) -> Network:
 
 
 def out_degrees(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """(node, degree): how many edges start at each node, 0 included."""
+    """Return (node, degree): how many edges start at each node, 0 included."""
     starts = edges.selectExpr("src AS node", "1 AS n_edges").union(nodes.selectExpr("node", "0"))
     return starts.groupBy("node").agg(F.expr("sum(n_edges) AS degree"))

@@ -11,7 +11,7 @@ from citeweave.storage.scratch import materialize, snapshot
 
 
 def count_triangles(network: Network) -> DataFrame:
-    """(node, degree, n_triangles) of every node.
+    """Return (node, degree, n_triangles) of every node.
 
     Each link points to its end of higher degree. No node then points to more than the square root
     of twice the number of links, so the lists stay short even for hubs, and each triangle is found
@@ -38,10 +38,10 @@ def count_triangles(network: Network) -> DataFrame:
 
 
 def dense_core(network: Network, k: int, max_passes: int = 10_000) -> DataFrame:
-    """(node, degree, core_degree) for the largest set in which every node has `k` neighbours.
+    """Find the largest set of nodes in which each has `k` neighbours.
 
     Nodes with too few are peeled off until none is left. A pass follows only the edges of the nodes
-    it removes.
+    it removes. Returns (node, degree, core_degree).
     """
     neighbours = network.links.symmetric()
     figures = {"n_weak": f"count(if(core_degree < {k}, 1, NULL))"}

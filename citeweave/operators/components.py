@@ -31,7 +31,10 @@ EDGES_PER_CHUNK = 2_000_000
 
 @dataclass(frozen=True)
 class Components:
-    """A graph's components. `members` pairs each `vid` with a `cluster`, some vertex of its component."""
+    """A graph's components.
+
+    `members` pairs each `vid` with a `cluster`, which is one arbitrary vertex of its component.
+    """
 
     members: DataFrame
     n_vertices: int
@@ -42,16 +45,25 @@ class Components:
         )
 
     def sizes(self, min_size: int = 1) -> DataFrame:
-        """(component_id, size) of the components of at least `min_size`, named by their smallest vid."""
+        """List the components of at least `min_size`, each named by its smallest vid.
+
+        Returns (component_id, size).
+        """
         return self._clusters().where(f"size >= {min_size}").select("component_id", "size")
 
     def labels(self, min_size: int = 1) -> DataFrame:
-        """(vid, component_id, size) for the vertices of the components of at least `min_size`."""
+        """Label the vertices of the components of at least `min_size`.
+
+        Returns (vid, component_id, size).
+        """
         large = self._clusters().where(f"size >= {min_size}")
         return lookup(self.members, large, "cluster").select("vid", "component_id", "size")
 
     def largest(self, k: int) -> DataFrame:
-        """(component_id, size) of the `k` largest components, ties going to the smaller id."""
+        """List the `k` largest components, ties going to the smaller id.
+
+        Returns (component_id, size).
+        """
         return self.sizes().orderBy(F.desc("size"), "component_id").limit(k)
 
 
@@ -102,7 +114,11 @@ def _merge_batches(
 
 
 def _contract(edges: DataFrame, seed: int) -> Snapshot:
-    """One pass: (vid, cluster, home) for each cluster a vertex fell into, `home` being its first."""
+    """Run one pass.
+
+    Stores (vid, cluster, home) for each cluster that a vertex fell into, `home` being the smallest
+    of them.
+    """
     id_type = edges.schema["src"].dataType.simpleString()
     clusters = (
         edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
@@ -124,7 +140,10 @@ def _contract(edges: DataFrame, seed: int) -> Snapshot:
 
 
 def find_components(ids: DataFrame, edges: DataFrame, max_passes: int = 100) -> Components:
-    """The components, ignoring direction, of distinct vertex ids (numbers or strings) and (src, dst)."""
+    """Find the connected components of (src, dst) edges, ignoring direction.
+
+    `ids` is one column of distinct vertex ids, which may be numbers or strings.
+    """
     passes: list[Snapshot] = []
     links = edges.where("src != dst")
     while not passes or passes[-1].figures["n_links"]:
@@ -156,7 +175,7 @@ def graph_components(graph: Graph) -> Components:
 
 
 def giant_component(network: Network) -> DataFrame:
-    """(node) for the members of a network's largest component."""
+    """Return (node) for the members of a network's largest component."""
     members = find_components(
         network.nodes, network.links.pairs.selectExpr("low AS src", "high AS dst")
     ).members
@@ -168,12 +187,15 @@ def giant_component(network: Network) -> DataFrame:
 
 
 def label_records(records: DataFrame, components: Components, min_size: int = 1) -> DataFrame:
-    """Add `component_id` and `size` to the rows whose `vid` is in a component of at least `min_size`."""
+    """Keep the rows whose `vid` is in a large enough component, adding its id and `size`."""
     return lookup(records, components.labels(min_size), "vid")
 
 
 def linked_members(graph: Graph, components: Components, min_size: int) -> DataFrame:
-    """(vid, component_id, degree) of the vertices that have an edge and a large enough component."""
+    """List the vertices that have an edge and a large enough component.
+
+    Returns (vid, component_id, degree).
+    """
     return (
         components.labels(min_size)
         .join(degrees(graph.edges), "vid")
@@ -182,9 +204,9 @@ def linked_members(graph: Graph, components: Components, min_size: int) -> DataF
 
 
 def member_pages(members: DataFrame, page_size: int = 1000) -> DataFrame:
-    """(component_id, page, papers) for rows of (component_id, paper_id): sorted lists, cut into pages.
+    """Gather rows of (component_id, paper_id) into sorted lists, cut into pages.
 
-    The members of a giant component would not fit in one row.
+    The members of a giant component would not fit in one row. Returns (component_id, page, papers).
     """
     numbered = number_rows(members, ["component_id", "paper_id"], "number").rows
     starts = numbered.groupBy("component_id").agg(F.expr("min(number) AS start"))

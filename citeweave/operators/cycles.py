@@ -27,9 +27,10 @@ MAX_REGION_EDGES = 200_000
 
 
 def _lowest_ranks(ranks: DataFrame, n_ranks: int, edges: Snapshot) -> DataFrame:
-    """(rank, upstream, downstream): the lowest rank that reaches each rank, and that it reaches.
+    """Find the lowest rank that reaches each rank, and the lowest that it reaches.
 
     Both directions run together: node 2r is rank r along the edges, and 2r + 1 against them.
+    Returns (rank, upstream, downstream).
     """
     nodes = ranks.selectExpr("explode(array(2 * rank, 2 * rank + 1)) AS node")
     both_ways = edges.rows.selectExpr(
@@ -65,7 +66,10 @@ def _lowest_ranks(ranks: DataFrame, n_ranks: int, edges: Snapshot) -> DataFrame:
 
 
 def _regions(edges: DataFrame, seed: int) -> DataFrame:
-    """(node, upstream, downstream) for the nodes with edges both in and out; no other is on a cycle."""
+    """Place the nodes with edges both in and out; no other node is on a cycle.
+
+    Returns (node, upstream, downstream).
+    """
     through = (
         degrees(edges)
         .where("in_degree > 0 AND out_degree > 0")
@@ -114,7 +118,10 @@ def _solve_regions(edges: pa.Table) -> pa.Table:
 def strong_groups(
     edges: DataFrame, max_region_edges: int = MAX_REGION_EDGES, max_passes: int = 200
 ) -> DataFrame:
-    """(node, first_node, size) for the nodes in groups of two or more, given (src, dst) numbers."""
+    """Find the nodes in groups of two or more, given (src, dst) edges between numbers.
+
+    Returns (node, first_node, size).
+    """
     found = []
     for number in range(max_passes):
         regions = _regions(edges, seed=number)

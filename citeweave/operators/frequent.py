@@ -10,11 +10,12 @@ BUCKETS_PER_CANDIDATE = 64
 
 
 def frequent_values(values: DataFrame, one_in: int) -> DataFrame:
-    """(value, count, n_total) for the values that fill at least one in `one_in` rows of a column.
+    """Count the values that fill at least one in `one_in` rows of a column.
 
     A first pass counts hash buckets, so every task sends a bounded number of counts. A second
     counts only the values in heavy buckets (Fang et al., "Computing iceberg queries efficiently",
-    1998). The long tail is never shuffled, and the counts come out exact.
+    1998). The long tail is never shuffled, and the counts come out exact. Returns (value, count,
+    n_total).
     """
     bucketed = values.toDF("value").selectExpr(
         "value", f"pmod(xxhash64(value), {BUCKETS_PER_CANDIDATE * one_in}) AS bucket"

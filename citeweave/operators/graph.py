@@ -46,7 +46,7 @@ def stack_kinds(**kinds: DataFrame) -> DataFrame:
 
 
 def paper_vertices(papers: DataFrame, vid: IdFunction = vertex_id) -> DataFrame:
-    """(vid, paper_id, title, year) for every record that has an id, repeats included."""
+    """Return (vid, paper_id, title, year) for every record that has an id, repeats included."""
     identified = papers.where("id IS NOT NULL")
     return identified.select(vid("id").alias("vid"), F.expr("id AS paper_id"), "title", "year")
 
@@ -111,7 +111,10 @@ def induced_subgraph(graph: Graph, ids: DataFrame) -> Graph:
 
 
 def degrees(edges: DataFrame) -> DataFrame:
-    """(vid, in_degree, out_degree, degree) of the vertices that have an edge. A loop counts twice."""
+    """Count the edge ends of the vertices that have any. A loop counts twice.
+
+    Returns (vid, in_degree, out_degree, degree).
+    """
     ends = edges.selectExpr("posexplode(array(src, dst)) AS (is_target, vid)")
     return ends.groupBy("vid").agg(
         F.expr("sum(is_target) AS in_degree"),
@@ -121,7 +124,7 @@ def degrees(edges: DataFrame) -> DataFrame:
 
 
 def all_degrees(graph: Graph) -> DataFrame:
-    """(vid, degree) of every vertex, with 0 for the isolated ones."""
+    """Return (vid, degree) of every vertex, with 0 for the isolated ones."""
     ends = graph.edges.selectExpr("explode(array(src, dst)) AS vid", "1 AS n_ends")
     counted = ends.union(graph.vertices.selectExpr("vid", "0"))
     return counted.groupBy("vid").agg(F.expr("sum(n_ends) AS degree"))
@@ -144,9 +147,10 @@ def filter_by_degree(graph: Graph, min_degree: int) -> Graph:
 
 
 def degree_histogram(graph: Graph) -> DataFrame:
-    """(degree, n_at, n_edges_at): the vertices of each degree and the edges whose weaker end has it.
+    """Count, for each degree, its vertices and the edges whose weaker end has it.
 
-    A degree filter keeps exactly what is counted at or above its threshold.
+    A degree filter keeps exactly what is counted at or above its threshold. Returns (degree, n_at,
+    n_edges_at).
     """
     graph = graph.with_stored_edges()
     known = materialize(all_degrees(graph))
@@ -172,7 +176,10 @@ def merge_edges(edges: DataFrame) -> DataFrame:
 
 
 def edge_groups(edges: DataFrame, groups: DataFrame) -> DataFrame:
-    """(src, dst, src_group, dst_group) for the edges whose ends are both in a (vertex, group) frame."""
+    """Look up both ends of each edge in a (vertex, group) frame, dropping edges that lack one.
+
+    Returns (src, dst, src_group, dst_group).
+    """
     return with_both_ends(edges, groups.toDF("vertex", "group")).select(
         "src", "dst", "src_group", "dst_group"
     )

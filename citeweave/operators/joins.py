@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key, such as a much-cited paper, holds a large share of rows."""
+"""Joins that stay balanced when one key, such as a much-cited paper, holds many rows."""
 
 from collections.abc import Sequence
 
@@ -23,7 +23,10 @@ def lookup(
 
 
 def with_end(edges: DataFrame, table: DataFrame, end: str, how: str = "inner") -> DataFrame:
-    """Join a table, keyed by its first column, to one end. Its other columns get the prefix `<end>_`."""
+    """Join a table, keyed by its first column, to one end of each edge.
+
+    The table's other columns get the prefix `<end>_`.
+    """
     return lookup(
         edges, table.toDF(end, *(f"{end}_{column}" for column in table.columns[1:])), end, how
     )

@@ -20,7 +20,7 @@ class KeyedTable:
     keys: tuple[str, ...]
 
     def read(self, tables: TableSet) -> DataFrame:
-        """The table's content. While updates are few, the bulk of it is scanned and not shuffled."""
+        """The table's content. While updates are few, its bulk is scanned and not shuffled."""
         rows = tables.read(self.name)
         columns = rows.drop("version", "is_deleted").columns
         if len(tables.folders(self.name)) > 1:
@@ -37,7 +37,7 @@ class KeyedTable:
         tables.replace(self.name, rows.selectExpr("*", "false AS is_deleted", "0 AS version"))
 
     def merge(self, tables: TableSet, rows: DataFrame, is_deleted: str = "false") -> DataFrame:
-        """Within a transaction, replace all rows of the given keys, or delete them where a condition holds.
+        """Within a transaction, replace all rows of the given keys, or delete them if `is_deleted`.
 
         Missing columns become null. Returns the update as written, with its column `is_deleted`.
         """

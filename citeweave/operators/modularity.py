@@ -35,7 +35,7 @@ class Hierarchy:
     levels: list[str]
 
     def assignment(self, nodes: DataFrame) -> DataFrame:
-        """(level, node, community, size), a community being named by its smallest node.
+        """Return (level, node, community, size), a community being named by its smallest node.
 
         Any of `nodes` without links forms a community of its own at every level.
         """
@@ -84,7 +84,10 @@ def _volumes(level: Snapshot) -> DataFrame:
 
 
 def _best_moves(messages: DataFrame, total_weight: int) -> DataFrame:
-    """(node, community, volume, turn) after one sweep, given the communities in and around each node."""
+    """Run one sweep, given the communities of each node and of its neighbours.
+
+    Returns (node, community, volume, turn).
+    """
     is_heard = f"src = dst OR pmod(xxhash64(dst, turn), 100) < {MOVING_PERCENT}"
     options = (
         messages.where(is_heard)
@@ -147,7 +150,10 @@ def modularity_hierarchy(links: DataFrame) -> Hierarchy:
 
 
 def modularity_by_level(links: DataFrame, assignment: DataFrame) -> DataFrame:
-    """(level, modularity) of stored (level, node, community) rows, over symmetric (src, dst) rows."""
+    """Score stored (level, node, community) rows over symmetric (src, dst) links.
+
+    Returns (level, modularity).
+    """
     starts = lookup(links, assignment.selectExpr("level", "node AS src", "community"), "src")
     ends = lookup(
         starts, assignment.selectExpr("level", "node AS dst", "community AS far"), ["level", "dst"]

@@ -13,10 +13,10 @@ BLOCK_SIZE = 128
 
 
 def pairs_within(members: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """(grp, group_size, a, b), with a < b, for distinct rows of (group, item). Both may be structs.
+    """Pair the items of each group, with a < b, given distinct (group, item) rows of any types.
 
     Use it where the pairs are the result, or on groups that a filter has already thinned out. The
-    rows are read twice, so they should be stored.
+    rows are read twice, so they should be stored. Returns (grp, group_size, a, b).
     """
     members = members.toDF("grp", "item")
     sizes = members.groupBy("grp").agg(F.expr("count(1) AS group_size")).where("group_size > 1")
@@ -47,7 +47,7 @@ def pairs_within(members: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
 
 
 def _with_frequency(members: DataFrame) -> DataFrame:
-    """(item, element, frequency) for the elements that at least two items have."""
+    """Return (item, element, frequency) for the elements that at least two items have."""
     frequencies = (
         members.groupBy("element").agg(F.expr("count(1) AS frequency")).where("frequency > 1")
     )
@@ -55,17 +55,18 @@ def _with_frequency(members: DataFrame) -> DataFrame:
 
 
 def _signature_bit(element: str) -> str:
-    """An element's bit in a 64-bit outline of a set. Where the bit is clear, the element is absent."""
+    """An element's bit in the 64-bit signature of a set. A clear bit proves it absent."""
     return f"shiftleft(1L, hash({element}) & 63)"
 
 
 def overlapping_pairs(members: DataFrame, min_common: int) -> DataFrame:
-    """(a, b, n_common, size_a, size_b) for all items with at least `min_common` common elements.
+    """Find all pairs of items that have at least `min_common` elements in common.
 
     `members` holds distinct (item, element) rows and should be stored. With elements ordered from
     rare to frequent, call an item's last `min_common` - 1 its tail. The first common element of a
     qualifying pair is in neither tail, so tails, and with them the hubs, produce no candidates. The
-    count is then completed by looking up the few elements of the tail that starts earlier.
+    count is then completed by looking up the few elements of the tail that starts earlier. Returns
+    (a, b, n_common, size_a, size_b).
     """
     if min_common < 2:
         raise ValueError("min_common must be at least 2")
@@ -108,13 +109,13 @@ def overlapping_pairs(members: DataFrame, min_common: int) -> DataFrame:
 
 
 def similar_pairs(members: DataFrame, min_similarity: float, min_size: int = 1) -> DataFrame:
-    """(a, b, similarity) for all items of at least `min_size` whose Jaccard similarity is high enough.
+    """Find all pairs of items of at least `min_size` whose Jaccard similarity is high enough.
 
     `members` holds distinct (item, element) rows and should be stored. This is the prefix and
     position filter of Xiao et al., "Efficient similarity joins for near duplicate detection"
     (2008), which misses no pair: from their rarest common element on, both items must still have
     enough elements left to reach the overlap they need, so frequent elements rarely produce
-    candidates.
+    candidates. Returns (a, b, similarity).
     """
     members = members.toDF("item", "element")
     sizes = members.groupBy("item").agg(F.expr("count(1) AS size")).where(f"size >= {min_size}")

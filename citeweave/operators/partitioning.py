@@ -17,10 +17,11 @@ from citeweave.storage.scratch import snapshot
 
 
 def _trade(messages: DataFrame) -> DataFrame:
-    """(node, piece, lot) after one exchange, given each node's messages from itself and its neighbours.
+    """Run one exchange, given the pieces of each node and of its neighbours.
 
     A node asks for the other piece that holds most of its neighbours. Between two pieces, the
     keenest of one side is matched with the keenest of the other, and so on while the pair gains.
+    Returns (node, piece, lot).
     """
     tally = messages.groupBy("dst", "piece").agg(
         F.expr("count_if(src != dst) AS n_links"),
@@ -56,9 +57,9 @@ def _trade(messages: DataFrame) -> DataFrame:
 def balanced_pieces(
     links: DataFrame, nodes: DataFrame, max_size: int, n_trades: int = 5
 ) -> DataFrame:
-    """(node, piece): as few pieces of at most `max_size` as will do, differing in size by at most one.
+    """Cut nodes into as few pieces of at most `max_size` as will do, equal in size to within one.
 
-    `links` are the distinct, symmetric (src, dst) rows among `nodes`.
+    `links` are the distinct, symmetric (src, dst) rows among `nodes`. Returns (node, piece).
     """
     links = snapshot(links)
     hierarchy = modularity_hierarchy(links.rows)

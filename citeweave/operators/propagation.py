@@ -10,10 +10,10 @@ from citeweave.storage.scratch import snapshot
 
 
 def propagate_labels(network: Network, n_steps: int = 5) -> DataFrame:
-    """(node, label, size) after `n_steps` votes, `size` being the number of nodes with that label.
+    """Label the nodes by `n_steps` votes, and count the nodes of each label.
 
     Every node starts as its own label. In a step all nodes at once take the commonest label among
-    themselves and their neighbours, with ties going to the smallest.
+    themselves and their neighbours, with ties going to the smallest. Returns (node, label, size).
     """
     if n_steps < 1:
         raise ValueError("n_steps must be at least 1")

@@ -17,7 +17,7 @@ CITATIONS = KeyedTable("citations", ("src", "dst"))
 
 
 def consolidate(papers: DataFrame) -> DataFrame:
-    """One row per id: its smallest by title and year, with the sorted references of all its rows."""
+    """Keep each id's smallest row by title and year, with the references of all its rows."""
     rows = papers.where("id IS NOT NULL")
     others = [column for column in papers.columns if column not in GRAPH_FIELDS]
     kept = rows.groupBy("id").agg(smallest_row("title", "year", *others).alias("kept"))
@@ -34,7 +34,7 @@ def consolidate(papers: DataFrame) -> DataFrame:
 
 
 def upsert_papers(tables: TableSet, records: DataFrame) -> DataFrame:
-    """Within a transaction, let delivered records replace or join the stored papers, one row per id.
+    """Within a transaction, let delivered records replace or join the stored papers by id.
 
     Returns (id, action) for each delivered id, the action being `inserted` or `updated`.
     """
@@ -44,7 +44,7 @@ def upsert_papers(tables: TableSet, records: DataFrame) -> DataFrame:
 
 
 def latest_changes(changes: DataFrame) -> DataFrame:
-    """The current change of each id: the greatest by (changed_at, change_id), whenever it arrived."""
+    """Keep each id's greatest change by (changed_at, change_id), whenever it arrived."""
     latest = F.expr(
         "max_by(struct(changed_at, change_id, op, title, year, refs), (changed_at, change_id)) AS latest"
     )

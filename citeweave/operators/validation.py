@@ -20,7 +20,10 @@ RULES = {
 
 
 def broken_rules(papers: DataFrame) -> DataFrame:
-    """(id, rules) for every row of the table, with the names of the rules it breaks, if any."""
+    """Name the rules, if any, that each row of the table breaks.
+
+    Returns (id, rules).
+    """
     # Rows have no key of their own. They get one that holds because it is stored at once.
     rows = materialize(
         papers.selectExpr(
@@ -52,7 +55,10 @@ def broken_rules(papers: DataFrame) -> DataFrame:
 
 
 def count_breaches(checked: DataFrame) -> DataFrame:
-    """(rule, n_rows, n_total) over the rows of `broken_rules`, including rules that none breaks."""
+    """Count the rows of `broken_rules` under each rule, including rules that none breaks.
+
+    Returns (rule, n_rows, n_total).
+    """
     breaches = [f"count_if(array_contains(rules, '{rule}')) AS {rule}" for rule in RULES]
     counts = checked.selectExpr("count(1) AS n_total", *breaches)
     return counts.unpivot("n_total", list(RULES), "rule", "n_rows").select(

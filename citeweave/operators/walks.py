@@ -12,13 +12,13 @@ DAMPING = 0.85
 
 
 def pagerank(network: Network, tolerance: float = 0.009, max_steps: int = 500) -> DataFrame:
-    """(node, score), summing to 1, with every single score within `tolerance` of the exact one.
+    """Compute scores that sum to 1, every single one within `tolerance` of the exact value.
 
     Papers that cite nothing spread their score evenly, which only scales the solution. It is thus
     proportional to the sum over k of (damping x citations)^k applied to a vector of ones, and a
     step passes on each node's latest `gain`. Once no gain exceeds the tolerance, all that is still
     to come adds less than that share to any node's total. Tiny gains are held back until they add
-    up, so after the first few steps most edges carry nothing.
+    up, so after the first few steps most edges carry nothing. Returns (node, score).
     """
     citations = network.links.directed()
     nodes = materialize(out_degrees(network.nodes, citations))
@@ -50,10 +50,11 @@ def pagerank(network: Network, tolerance: float = 0.009, max_steps: int = 500) -
 
 
 def walk_scores(network: Network, starts: DataFrame, n_steps: int = 10) -> DataFrame:
-    """(node, score, is_start) for the nodes within `n_steps` of the distinct nodes in `starts`.
+    """Score the nodes within `n_steps` of the distinct nodes in `starts`.
 
     A walk begins at any start and moves to any neighbour, or stays if there is none. The score adds
-    up (1 - damping) x damping^k times the chance of being at the node after k steps.
+    up (1 - damping) x damping^k times the chance of being at the node after k steps. Returns (node,
+    score, is_start).
     """
     neighbours = network.links.symmetric()
     nodes = out_degrees(network.nodes, neighbours).join(

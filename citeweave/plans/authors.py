@@ -12,7 +12,11 @@ from citeweave.storage.scratch import materialize
 
 
 def coauthor_graph(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Authors who wrote together. A paper with k authors adds 1 / (k - 1) to each pair's strength."""
+    """Build the graph of authors who wrote papers together.
+
+    A paper with k authors adds 1 / (k - 1) to each pair's strength, so huge collaborations make
+    weak ties. Returns (author_a, author_b, n_papers, strength, first_year, last_year).
+    """
     papers = read_table(spark, data_dir, "papers")
     bylines = materialize(lookup(paper_authors(papers), paper_years(papers), "paper_id"))
     pairs = pairs_within(bylines.selectExpr("struct(paper_id, year)", "author_id"))
@@ -25,9 +29,10 @@ def coauthor_graph(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def coauthor_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The networks of authors that joint papers connect.
+    """Group authors into the networks that joint papers connect.
 
     Linking a paper's authors to just one of them connects as much as linking all pairs would.
+    Returns (author_id, network_id, n_authors, n_papers).
     """
     bylines = materialize(paper_authors(read_table(spark, data_dir, "papers")))
     anchors = materialize(bylines.groupBy("paper_id").agg(F.expr("min(author_id) AS vid")))
@@ -48,7 +53,10 @@ def coauthor_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def author_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each author's papers, citations, self-citations and h-index within the collection."""
+    """Measure each author's impact by the citations within the collection.
+
+    Returns (author_id, n_papers, n_citations, n_self_citations, h_index).
+    """
     papers = read_table(spark, data_dir, "papers")
     bylines, cited = materialize(paper_authors(papers)), materialize(citations(papers))
     received = cited.groupBy("dst").count().toDF("paper_id", "n_received")
@@ -80,7 +88,11 @@ def author_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def organisation_graph(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Organisations whose members publish together, with the overlap of their sets of papers."""
+    """Build the graph of organisations whose members publish together.
+
+    Returns (org_a, org_b, n_papers, overlap), the overlap being the joint papers' share of all
+    papers of the two.
+    """
     affiliations = materialize(paper_organisations(read_table(spark, data_dir, "papers")))
     output = affiliations.groupBy("org").count()
     pairs = pairs_within(affiliations).groupBy("a", "b").agg(F.expr("count(1) AS n_papers"))

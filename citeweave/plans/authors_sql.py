@@ -7,7 +7,8 @@ COAUTHOR_GRAPH = statement(
     CITATIONS,
     BYLINES,
     """
-    SELECT a.author_id AS author_a, b.author_id AS author_b, count(*) AS n_papers, sum(1 / (k - 1)) AS strength,
+    SELECT a.author_id AS author_a, b.author_id AS author_b, count(*) AS n_papers,
+           sum(1 / (k - 1)) AS strength,
            min(year) AS first_year, max(year) AS last_year
     FROM bylines a JOIN bylines b USING (id) JOIN years USING (id)
     JOIN (SELECT id, count(*) AS k FROM bylines GROUP BY id) USING (id)
@@ -24,7 +25,8 @@ COAUTHOR_COMPONENTS = statement(
     ),
     """SELECT vid AS author_id, component_id AS network_id, size AS n_authors, n_papers
        FROM labels JOIN (
-           SELECT component_id, count(DISTINCT id) AS n_papers FROM bylines JOIN labels ON vid = author_id GROUP BY ALL
+           SELECT component_id, count(DISTINCT id) AS n_papers FROM bylines
+           JOIN labels ON vid = author_id GROUP BY ALL
        ) USING (component_id)""",
 )
 
@@ -40,7 +42,8 @@ AUTHOR_IMPACT = statement(
         LEFT JOIN bylines own ON own.id = src AND own.author_id = w.author_id
         GROUP BY w.author_id, w.id)""",
     """
-    SELECT author_id, count(*) AS n_papers, sum(n_received)::BIGINT AS n_citations, sum(n_own)::BIGINT AS n_self_citations,
+    SELECT author_id, count(*) AS n_papers, sum(n_received)::BIGINT AS n_citations,
+           sum(n_own)::BIGINT AS n_self_citations,
            count(*) FILTER (WHERE n_received >= place) AS h_index
     FROM works GROUP BY author_id""",
 )
@@ -49,9 +52,12 @@ ORGANISATION_GRAPH = statement(
     """
     affiliations AS MATERIALIZED (
         SELECT *, count(*) OVER (PARTITION BY org) AS n FROM (
-            SELECT DISTINCT id, lower(trim(author.org, ' ')) AS org FROM (SELECT id, unnest(authors) AS author FROM papers)
+            SELECT DISTINCT id, lower(trim(author.org, ' ')) AS org
+            FROM (SELECT id, unnest(authors) AS author FROM papers)
             WHERE id IS NOT NULL AND trim(author.org, ' ') != ''))""",
     """
-    SELECT a.org AS org_a, b.org AS org_b, count(*) AS n_papers, count(*) / (a.n + b.n - count(*)) AS overlap
-    FROM affiliations a JOIN affiliations b USING (id) WHERE a.org < b.org GROUP BY a.org, b.org, a.n, b.n""",
+    SELECT a.org AS org_a, b.org AS org_b, count(*) AS n_papers,
+           count(*) / (a.n + b.n - count(*)) AS overlap
+    FROM affiliations a JOIN affiliations b USING (id) WHERE a.org < b.org
+    GROUP BY a.org, b.org, a.n, b.n""",
 )

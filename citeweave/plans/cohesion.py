@@ -9,7 +9,11 @@ from citeweave.sources.tables import read_table
 
 
 def triangle_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each paper's neighbours, the triangles it is in, and its clustering coefficient."""
+    """Measure how tightly knit each paper's neighbourhood is.
+
+    Returns (paper_id, n_neighbours, n_triangles, clustering), the last being the share of its pairs
+    of neighbours that are neighbours themselves.
+    """
     network = citation_network(read_table(spark, data_dir, "papers"))
     return network.with_ids(count_triangles(network), paper_id="node").selectExpr(
         "paper_id",
@@ -20,7 +24,11 @@ def triangle_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def degree_core(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """The core in which every paper keeps five neighbours, which one degree filter does not ensure."""
+    """Find the core in which every paper keeps five neighbours.
+
+    A single degree filter does not ensure that, as it also removes neighbours. Returns (paper_id,
+    n_neighbours, n_core_neighbours).
+    """
     network = citation_network(read_table(spark, data_dir, "papers"))
     return network.with_ids(dense_core(network, k), paper_id="node").toDF(
         "paper_id", "n_neighbours", "n_core_neighbours"
@@ -28,7 +36,10 @@ def degree_core(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
 
 
 def citation_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of papers that cite each other in circles, a sign of companion papers or wrong links."""
+    """Find papers that cite each other in circles, a sign of companion papers or wrong links.
+
+    Returns (paper_id, group_id, size), a group being named after its smallest id.
+    """
     network = citation_network(read_table(spark, data_dir, "papers"))
     return network.with_ids(
         strong_groups(network.links.directed()), paper_id="node", group_id="first_node"

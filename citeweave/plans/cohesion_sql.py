@@ -10,7 +10,8 @@ TRIANGLE_COUNTS = statement(
     _DEGREES,
     """
     corners AS (
-        SELECT a.src AS id, count(*) AS n FROM neighbours a JOIN neighbours b ON a.src = b.src AND a.dst < b.dst
+        SELECT a.src AS id, count(*) AS n FROM neighbours a
+        JOIN neighbours b ON a.src = b.src AND a.dst < b.dst
         JOIN neighbours c ON c.src = a.dst AND c.dst = b.dst GROUP BY a.src)""",
     """
     SELECT id AS paper_id, degree AS n_neighbours, coalesce(n, 0) AS n_triangles,
@@ -32,15 +33,18 @@ DEGREE_CORE = statement(
         WHERE EXISTS (FROM peeled)
         GROUP BY dst, degree HAVING degree - count(*) < 5)""",
     """
-    SELECT id AS paper_id, degree AS n_neighbours, count(*) AS n_core_neighbours FROM degrees JOIN neighbours ON src = id
-    WHERE src NOT IN (SELECT id FROM peeled) AND dst NOT IN (SELECT id FROM peeled) GROUP BY id, degree""",
+    SELECT id AS paper_id, degree AS n_neighbours, count(*) AS n_core_neighbours FROM degrees
+    JOIN neighbours ON src = id
+    WHERE src NOT IN (SELECT id FROM peeled) AND dst NOT IN (SELECT id FROM peeled)
+    GROUP BY id, degree""",
 )
 
 CITATION_CYCLES = statement(
     STORED,
     CITATIONS,
     """
-    reach(a, b) AS (SELECT src, dst FROM citations UNION SELECT a, dst FROM reach JOIN citations ON src = b)""",
+    reach(a, b) AS (SELECT src, dst FROM citations UNION SELECT a, dst FROM reach
+        JOIN citations ON src = b)""",
     """
     SELECT there.a AS paper_id, min(there.b) AS group_id, count(*) AS size
     FROM reach there JOIN reach back ON back.a = there.b AND back.b = there.a GROUP BY there.a""",

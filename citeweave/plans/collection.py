@@ -19,7 +19,12 @@ from citeweave.storage.tables import TableSet, write_tables
 
 
 def validate_papers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Count the rows that break each rule. Rows without an id are quarantined, other offenders listed."""
+    """Find the paper records that would break or distort the citation graph.
+
+    Fails if the table does not have the paper schema. Rows without an id go to table `quarantine`,
+    and table `offenders` lists the rules that each other row breaks. Returns (rule, n_rows,
+    n_total).
+    """
     papers = read_table(spark, data_dir, "papers")
     check_paper_schema(papers)
     checked = materialize(broken_rules(papers))
@@ -32,7 +37,11 @@ def validate_papers(spark: SparkSession, data_dir: str, output: str | None = Non
 
 
 def build_graph_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the graph as vertex and edge tables, which are published only if every edge has its ends."""
+    """Build the graph once and store it as tables `vertices` and `edges` for later jobs.
+
+    Both are published together, and only if both ends of every edge are vertices. Returns the
+    stored vertices, each with the number `n_edges` of edges that start at it.
+    """
     graph = closed_graph(read_table(spark, data_dir, "papers"))
     tables = TableSet(spark, output_folder(spark, output, "graph"))
     with tables.transaction():
@@ -43,7 +52,12 @@ def build_graph_tables(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def merge_delivery(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Upsert a delivery by id into the collection in `output`, which starts as the `papers` table."""
+    """Upsert a delivery by id into the collection in `output`, which starts as `papers`.
+
+    Delivered records replace the stored ones of their id, and invalid files are quarantined.
+    Returns (id, title, year, refs, action) for the merged table, the action being `inserted`,
+    `updated` or `kept`.
+    """
     tables = TableSet(spark, output_folder(spark, output, "collection"))
     if PAPERS.name not in tables:
         with tables.transaction():
@@ -59,7 +73,12 @@ def merge_delivery(spark: SparkSession, data_dir: str, output: str | None = None
 
 
 def apply_paper_changes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Merge revisions and withdrawals into stored tables; list the citations that appeared or vanished."""
+    """Merge revisions and withdrawals into the paper and citation tables in `output`.
+
+    Deleting a paper also removes the citations to it, and a new paper turns stored references to it
+    into citations. Returns (src_id, dst_id, action) for the citations that were `added` or
+    `removed`.
+    """
     tables = TableSet(spark, output_folder(spark, output, "collection"))
     if CITATIONS.name not in tables:
         papers = read_table(spark, data_dir, "papers")
@@ -77,7 +96,11 @@ def apply_paper_changes(spark: SparkSession, data_dir: str, output: str | None =
 def repair_and_link_papers(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Add the records recovered from cut files to the collection, and list the citations gained."""
+    """Add the records recovered from cut files to the collection, to see what the repair gains.
+
+    Writes the enlarged table `citations`. Returns (src_id, dst_id, src_is_new, dst_is_new) for
+    those that the collection did not have before.
+    """
     stored = read_table(spark, data_dir, "papers")
     recovered = materialize(
         salvaged_papers(salvage_files(read_table(spark, data_dir, "cut_files")), ["id", "refs"])
@@ -101,7 +124,10 @@ def repair_and_link_papers(
 
 
 def rebuild_abstracts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn abstracts that are stored as inverted indexes back into text."""
+    """Turn abstracts that are stored as inverted indexes back into readable text.
+
+    Returns the distinct (id, abstract, n_gaps), where `n_gaps` counts the missing words.
+    """
     return abstracts_from_index(
         read_table(spark, data_dir, "papers").where("id IS NOT NULL")
     ).distinct()

@@ -7,7 +7,8 @@ VALIDATE_PAPERS = statement(
     numbered AS MATERIALIZED (SELECT row_number() OVER () AS n, id, title, year, refs FROM papers),
     listed AS MATERIALIZED (SELECT n, id, year, unnest(refs) AS ref FROM numbered),
     known AS MATERIALIZED (
-        SELECT id, count(*) AS n_rows, min(year) AS year FROM papers WHERE id IS NOT NULL GROUP BY id)""",
+        SELECT id, count(*) AS n_rows, min(year) AS year FROM papers WHERE id IS NOT NULL
+        GROUP BY id)""",
     """
     SELECT *, (SELECT count(*) FROM papers) AS n_total FROM (
         SELECT 'null_id' AS rule, count(*) AS n_rows FROM papers WHERE id IS NULL
@@ -28,18 +29,24 @@ BUILD_GRAPH_TABLES = statement(
     STORED,
     GRAPH,
     """
-    SELECT vid, paper_id, title, year, out_degree AS n_edges FROM vertices JOIN degrees USING (vid)""",
+    SELECT vid, paper_id, title, year, out_degree AS n_edges FROM vertices
+    JOIN degrees USING (vid)""",
 )
 
 MERGE_DELIVERY = statement(
     RECORDS,
     """
     winners AS MATERIALIZED (
-        SELECT id, title, year, refs, if(EXISTS (FROM papers WHERE papers.id = records.id), 'updated', 'inserted') AS action
+        SELECT id, title, year, refs,
+               if(EXISTS (FROM papers WHERE papers.id = records.id), 'updated',
+                   'inserted') AS action
         FROM records WHERE id IS NOT NULL
         UNION ALL
-        SELECT id, title, year, refs, 'kept' FROM papers ANTI JOIN records USING (id) WHERE id IS NOT NULL),
-    lists AS (SELECT id, list_sort(list_distinct(flatten(list(coalesce(refs, []))))) AS refs FROM winners GROUP BY id)""",
+        SELECT id, title, year, refs, 'kept' FROM papers ANTI JOIN records USING (id)
+        WHERE id IS NOT NULL),
+    lists AS (
+        SELECT id, list_sort(list_distinct(flatten(list(coalesce(refs, []))))) AS refs FROM winners
+        GROUP BY id)""",
     """
     SELECT id, title, year, lists.refs, action FROM winners JOIN lists USING (id)
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY title NULLS LAST, year NULLS LAST) = 1""",
@@ -70,13 +77,15 @@ REBUILD_ABSTRACTS = statement(
         SELECT n, id, (doc ->> 'IndexLength')::BIGINT AS n_words,
                from_json(doc -> 'InvertedIndex', '"MAP(VARCHAR, BIGINT[])"') AS positions
         FROM documents
-        WHERE json_type(doc, 'IndexLength') IN ('BIGINT', 'UBIGINT') AND json_type(doc, 'InvertedIndex') = 'OBJECT'),
+        WHERE json_type(doc, 'IndexLength') IN ('BIGINT', 'UBIGINT')
+            AND json_type(doc, 'InvertedIndex') = 'OBJECT'),
     claims AS (
         SELECT n, p, min(word) AS word FROM (
             SELECT n, n_words, entry.key AS word, unnest(entry.value) AS p
             FROM (SELECT n, n_words, unnest(map_entries(positions)) AS entry FROM indexes))
         WHERE p >= 0 AND p < n_words GROUP BY n, p)""",
     """
-    SELECT DISTINCT id, coalesce(string_agg(word, ' ' ORDER BY p), '') AS abstract, greatest(n_words, 0) - count(p) AS n_gaps
+    SELECT DISTINCT id, coalesce(string_agg(word, ' ' ORDER BY p), '') AS abstract,
+           greatest(n_words, 0) - count(p) AS n_gaps
     FROM indexes LEFT JOIN claims USING (n) GROUP BY n, id, n_words""",
 )

@@ -14,7 +14,8 @@ def vid(text: str) -> str:
     return f"""((list_reduce(
         list_prepend(0::BIGINT, flatten(list_transform(
             list_transform(range(1, length({text}) + 1), lambda i: unicode(({text})[i])::BIGINT),
-            lambda c: if(c < 65536, [c], [55296 + (c - 65536) // 1024, 56320 + (c - 65536) % 1024])))),
+            lambda c: if(c < 65536, [c], [55296 + (c - 65536) // 1024,
+                56320 + (c - 65536) % 1024])))),
         lambda h, unit: (31 * h + unit) % 4294967296) + 2147483648) % 4294967296 - 2147483648)"""
 
 
@@ -44,32 +45,39 @@ STORED = "source AS (SELECT * FROM papers)"
 
 RECORDS = """
     parsed_files AS MATERIALIZED (
-        SELECT file_name, CASE WHEN json_valid(body) THEN CASE WHEN json_type(body) = 'ARRAY' THEN from_json(body, '[{
+        SELECT file_name, CASE WHEN json_valid(body) THEN CASE WHEN json_type(body) = 'ARRAY'
+               THEN from_json(body, '[{
             "id": "VARCHAR", "title": "VARCHAR", "doi": "VARCHAR", "keywords": ["VARCHAR"],
             "n_citation": "BIGINT", "year": "BIGINT", "issn": "VARCHAR", "url": ["VARCHAR"],
-            "abstract": "VARCHAR", "authors": [{"id": "VARCHAR", "name": "VARCHAR", "org": "VARCHAR"}],
-            "doc_type": "VARCHAR", "v12_authors": [{"id": "BIGINT", "name": "VARCHAR", "org": "VARCHAR"}],
+            "abstract": "VARCHAR",
+            "authors": [{"id": "VARCHAR", "name": "VARCHAR", "org": "VARCHAR"}],
+            "doc_type": "VARCHAR",
+            "v12_authors": [{"id": "BIGINT", "name": "VARCHAR", "org": "VARCHAR"}],
             "references": ["VARCHAR"], "v12_id": "BIGINT"}]') END END AS items
         FROM dump_files),
     records AS MATERIALIZED (
         SELECT * RENAME ("references" AS refs)
-        FROM (SELECT file_name, item.* FROM (SELECT file_name, unnest(items) AS item FROM parsed_files)))"""
+        FROM (SELECT file_name, item.*
+            FROM (SELECT file_name, unnest(items) AS item FROM parsed_files)))"""
 
 DELIVERED = f"{RECORDS}, source AS (SELECT * FROM records)"
 
 MENTIONS = """
     ids AS MATERIALIZED (SELECT DISTINCT id FROM source WHERE id IS NOT NULL),
     mentions AS MATERIALIZED (
-        SELECT * FROM (SELECT id, unnest(refs) AS ref FROM source) WHERE id IS NOT NULL AND ref IS NOT NULL)"""
+        SELECT * FROM (SELECT id, unnest(refs) AS ref FROM source)
+        WHERE id IS NOT NULL AND ref IS NOT NULL)"""
 
 GRAPH = f"""{MENTIONS},
     vertex_rows AS MATERIALIZED (
         SELECT {vid("id")} AS vid, id AS paper_id, title, year FROM source WHERE id IS NOT NULL),
     vertices AS MATERIALIZED (
         SELECT * FROM vertex_rows
-        QUALIFY row_number() OVER (PARTITION BY vid ORDER BY paper_id, title NULLS LAST, year NULLS LAST) = 1),
+        QUALIFY row_number() OVER (PARTITION BY vid ORDER BY paper_id, title NULLS LAST,
+            year NULLS LAST) = 1),
     all_edges AS MATERIALIZED (SELECT {vid("id")} AS src, {vid("ref")} AS dst, ref FROM mentions),
-    edges AS MATERIALIZED (SELECT src, dst, 'cites' AS relationship FROM all_edges WHERE ref IN (FROM ids)),
+    edges AS MATERIALIZED (
+        SELECT src, dst, 'cites' AS relationship FROM all_edges WHERE ref IN (FROM ids)),
     degrees AS MATERIALIZED (
         SELECT *, in_degree + out_degree AS degree FROM (
             SELECT vid, (SELECT count(*) FROM edges WHERE dst = vid) AS in_degree,
@@ -81,13 +89,16 @@ COMPONENTS = (
 )
 
 CITATIONS = f"""{MENTIONS},
-    citations AS MATERIALIZED (SELECT DISTINCT id AS src, ref AS dst FROM mentions WHERE ref != id AND ref IN (FROM ids)),
-    neighbours AS MATERIALIZED (SELECT src, dst FROM citations UNION SELECT dst, src FROM citations),
+    citations AS MATERIALIZED (
+        SELECT DISTINCT id AS src, ref AS dst FROM mentions WHERE ref != id AND ref IN (FROM ids)),
+    neighbours AS MATERIALIZED (
+        SELECT src, dst FROM citations UNION SELECT dst, src FROM citations),
     years AS (SELECT id, min(year) AS year FROM source WHERE id IS NOT NULL GROUP BY id)"""
 
 BYLINES = """
     bylines AS MATERIALIZED (
-        SELECT DISTINCT id, author.id AS author_id FROM (SELECT id, unnest(authors) AS author FROM source)
+        SELECT DISTINCT id, author.id AS author_id
+        FROM (SELECT id, unnest(authors) AS author FROM source)
         WHERE id IS NOT NULL AND author.id != '')"""
 
 VENUES = """

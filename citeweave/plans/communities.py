@@ -15,7 +15,10 @@ from citeweave.storage.scratch import materialize, output_folder
 
 
 def citation_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each paper's community after five steps of label propagation."""
+    """Break the giant component into communities by five steps of label propagation.
+
+    Returns (paper_id, community_id, size) for every paper.
+    """
     network = citation_network(read_table(spark, data_dir, "papers"))
     return network.with_ids(propagate_labels(network), paper_id="node", community_id="label")
 
@@ -23,7 +26,13 @@ def citation_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_community_graph(
     spark: SparkSession, data_dir: str, output: str | None = None, min_size: int = 50
 ) -> DataFrame:
-    """Export an overview with a node per large community, the citations between them and their members."""
+    """Export an overview graph with a node per large community.
+
+    Unlike components, communities cite each other, so this graph has edges. Writes
+    `communities_vertices.json`, `communities_edges.json` and `communities_members.json`. Returns
+    (source, target, n_citations, source_size, target_size), including the citations inside each
+    community.
+    """
     network = citation_network(read_table(spark, data_dir, "papers"))
     kept = propagate_labels(network).where(f"size >= {min_size}")
     members = materialize(network.with_ids(kept, community="label").join(network.papers, "node"))
@@ -53,10 +62,11 @@ def export_community_graph(
 def modularity_communities(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Each paper's research community at every level, from fine (1) to coarse; report their modularity.
+    """Find research communities at several levels, from fine (1) to coarse.
 
     A community is named after its smallest paper id, and lies within one community of the next
-    level.
+    level. `report.json` gives each level's modularity. Returns (paper_id, level, community_id,
+    size).
     """
     network = citation_network(read_table(spark, data_dir, "papers"))
     assignment = materialize(
@@ -76,7 +86,10 @@ def modularity_communities(
 def split_giant_component(
     spark: SparkSession, data_dir: str, output: str | None = None, max_size: int = 1000
 ) -> DataFrame:
-    """Cut the giant component into equal pieces of at most 1,000 papers; report the links that were cut."""
+    """Cut the giant component into equal pieces that a viewer can draw.
+
+    `report.json` tells how many citations run between pieces. Returns (paper_id, piece).
+    """
     network = citation_network(read_table(spark, data_dir, "papers"))
     giant = materialize(giant_component(network))
     pieces = balanced_pieces(

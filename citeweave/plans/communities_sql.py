@@ -8,10 +8,12 @@ _COMMUNITIES = """
         SELECT 0, id, id FROM ids
         UNION ALL
         SELECT step + 1, dst, first(label ORDER BY n DESC, label)
-        FROM (SELECT step, dst, label, count(*) AS n FROM steps JOIN voters ON src = id WHERE step < 5 GROUP BY ALL)
+        FROM (SELECT step, dst, label, count(*) AS n FROM steps JOIN voters ON src = id
+            WHERE step < 5 GROUP BY ALL)
         GROUP BY step, dst),
     communities AS MATERIALIZED (
-        SELECT id AS paper_id, label AS community_id, count(*) OVER (PARTITION BY label) AS size FROM steps WHERE step = 5)"""
+        SELECT id AS paper_id, label AS community_id, count(*) OVER (PARTITION BY label) AS size
+        FROM steps WHERE step = 5)"""
 
 CITATION_COMMUNITIES = statement(STORED, CITATIONS, _COMMUNITIES, "SELECT * FROM communities")
 

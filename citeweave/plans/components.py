@@ -30,14 +30,21 @@ def _components(spark: SparkSession, data_dir: str) -> Components:
 
 
 def connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label every vertex with its connected component and that component's size."""
+    """Label every vertex with its connected component, ignoring the direction of citations.
+
+    Returns (vid, component_id, size). A component is named after its smallest vid.
+    """
     return _components(spark, data_dir).labels()
 
 
 def largest_components(
     spark: SparkSession, data_dir: str, min_size: int = MIN_COMPONENT_SIZE
 ) -> DataFrame:
-    """The ten largest components, their share of the graph, and how many components reach 50 vertices."""
+    """Rank the ten largest components, to show how far one of them dominates the graph.
+
+    Returns (place, component_id, size, share, n_large), where `n_large` counts all components of at
+    least `min_size` vertices.
+    """
     components = _components(spark, data_dir)
     sizes = snapshot(components.sizes(), n_large=f"count(if(size >= {min_size}, 1, NULL))")
     return top_rows(sizes.rows, [F.desc("size"), "component_id"], N_REPORTED).selectExpr(
@@ -55,7 +62,10 @@ def large_component_subgraph(
     output: str | None = None,
     min_size: int = MIN_COMPONENT_SIZE,
 ) -> DataFrame:
-    """Drop isolated papers and small islands, and store the vertices and edges that remain."""
+    """Drop isolated papers and small islands, and store the `vertices` and `edges` that remain.
+
+    Returns (vid, component_id, degree, paper_id) for the kept vertices.
+    """
     graph = closed_graph(read_table(spark, data_dir, "papers")).with_stored_edges()
     members = linked_members(graph, graph_components(graph), min_size)
     tables = TableSet(spark, output_folder(spark, output, "subgraph"))
@@ -67,7 +77,10 @@ def large_component_subgraph(
 
 
 def component_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How component sizes are spread, and what each minimum size would keep."""
+    """Show how component sizes are spread, and what each minimum size would keep.
+
+    Returns (size, n_components, n_components_kept, n_vertices_kept).
+    """
     histogram = (
         _components(spark, data_dir).sizes().groupBy("size").agg(F.expr("count(1) AS n_components"))
     )
@@ -77,7 +90,11 @@ def component_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def component_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe each component of two or more vertices by its size, years and best-connected paper."""
+    """Describe each component of two or more vertices, so that its id means something.
+
+    Returns its numbers of vertices and edges, its first and last year, and the id, title and degree
+    of its best-connected paper.
+    """
     graph = closed_graph(read_table(spark, data_dir, "papers")).with_stored_edges()
     members = graph.vertices.join(degrees(graph.edges), "vid").join(
         graph_components(graph).members, "vid"
@@ -96,7 +113,10 @@ def component_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filtered_graph_components(spark: SparkSession, data_dir: str, min_degree: int = 5) -> DataFrame:
-    """The components of what a viewer would show after the degree filter."""
+    """Find the components of what a viewer would show after the degree filter.
+
+    Returns (vid, component_id, size) for every kept vertex, even one left without edges.
+    """
     graph = filter_by_degree(closed_graph(read_table(spark, data_dir, "papers")), min_degree)
     return graph_components(graph).labels()
 
@@ -104,9 +124,10 @@ def filtered_graph_components(spark: SparkSession, data_dir: str, min_degree: in
 def component_growth(
     spark: SparkSession, data_dir: str, cutoffs: Sequence[int] = CUTOFF_YEARS
 ) -> DataFrame:
-    """How the giant component emerged: the size and components of the graph up to every tenth year.
+    """Show how the giant component emerged, from the graph of the papers up to every tenth year.
 
     The graphs of all cutoffs are laid side by side as one, so that a single search serves them all.
+    Returns (cutoff_year, n_papers, n_citations, n_components, largest_size).
     """
     papers = read_table(spark, data_dir, "papers")
     dated = number_rows(
@@ -152,7 +173,11 @@ def component_growth(
 
 
 def update_components(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Update stored component labels with a delivery, showing each paper's label before and after."""
+    """Update the component labels in `output` with a delivery, and show which components merged.
+
+    The labels start as those of `papers`; after that only new links are searched. Returns
+    (paper_id, component_id, old_component_id), the last being null for a new paper.
+    """
     tables = TableSet(spark, output_folder(spark, output, "labels"))
     if LABELS.name not in tables:
         with tables.transaction():

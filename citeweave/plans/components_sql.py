@@ -20,7 +20,8 @@ LARGEST_COMPONENTS = statement(
     _SIZES,
     """
     SELECT row_number() OVER (ORDER BY size DESC, component_id) AS place, component_id, size,
-           size / (SELECT count(*) FROM vertices) AS share, (SELECT count(*) FROM sizes WHERE size >= 50) AS n_large
+           size / (SELECT count(*) FROM vertices) AS share,
+           (SELECT count(*) FROM sizes WHERE size >= 50) AS n_large
     FROM sizes QUALIFY place <= 10""",
 )
 
@@ -71,12 +72,15 @@ COMPONENT_GROWTH = statement(
     STORED,
     CITATIONS,
     """cutoffs AS (SELECT unnest([1980, 1990, 2000, 2010, 2020])::BIGINT AS k),
-    members AS MATERIALIZED (SELECT k AS cutoff, id, k || ':' || id AS vid FROM years JOIN cutoffs ON year <= k),
+    members AS MATERIALIZED (
+        SELECT k AS cutoff, id, k || ':' || id AS vid FROM years JOIN cutoffs ON year <= k),
     cited AS MATERIALIZED (
         SELECT s.cutoff, s.vid AS a, d.vid AS b
-        FROM citations JOIN members s ON s.id = src JOIN members d ON d.id = dst AND d.cutoff = s.cutoff)""",
+        FROM citations JOIN members s ON s.id = src
+        JOIN members d ON d.id = dst AND d.cutoff = s.cutoff)""",
     components("labels", "SELECT vid FROM members", "SELECT a, b FROM cited"),
-    """SELECT k AS cutoff_year, count(vid) AS n_papers, (SELECT count(*) FROM cited WHERE cited.cutoff = k) AS n_citations,
+    """SELECT k AS cutoff_year, count(vid) AS n_papers,
+              (SELECT count(*) FROM cited WHERE cited.cutoff = k) AS n_citations,
               count(DISTINCT component_id) AS n_components, coalesce(max(size), 0) AS largest_size
        FROM cutoffs LEFT JOIN (members JOIN labels USING (vid)) ON cutoff = k GROUP BY k""",
 )

@@ -19,14 +19,21 @@ from citeweave.storage.scratch import materialize, output_folder
 
 
 def _citations_between(papers: DataFrame, groups: DataFrame) -> DataFrame:
-    """(src, dst, n_edges) between different groups. Only papers have a group, so absent ones drop out."""
+    """Count the citations between different groups as (src, dst, n_edges).
+
+    Only papers have a group, so references to absent ones drop out.
+    """
     return materialize(
         merge_edges(contract_edges(references(papers).distinct(), groups)).drop("relationship")
     )
 
 
 def year_citation_graph(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Citations between publication years, also written as semicolon-separated files for a viewer."""
+    """Contract the graph by publication year, into one that is small enough to draw whole.
+
+    Citations within a year are left out. Writes `years_edges.csv` and `years_metadata.csv`, and
+    returns (src_year, dst_year, n_citations).
+    """
     papers = read_table(spark, data_dir, "papers")
     graph = graph_from_edges(_citations_between(papers, paper_years(papers)))
     write_csv_pair(
@@ -36,7 +43,11 @@ def year_citation_graph(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def venue_citation_graph(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which journals and conferences cite which, with each target's share of a venue's citations."""
+    """Contract the graph by venue, to show which journals and conferences cite which.
+
+    Citations within a venue are left out. Returns (src_venue, dst_venue, n_citations, share); the
+    shares of a citing venue sum to 1.
+    """
     papers = read_table(spark, data_dir, "papers")
     edges = _citations_between(papers, materialize(paper_venues(papers)))
     totals = edges.groupBy("src").agg(F.expr("sum(n_edges) AS total"))
@@ -46,9 +57,11 @@ def venue_citation_graph(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def field_citation_graph(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How knowledge flows between fields of study, each citation being split by the fields' weights.
+    """Contract the graph by field of study, to show how knowledge flows between fields.
 
-    The fields of a paper's neighbours are summed before they are paired with its own.
+    Each citation is a flow of 1, split by the field weights of its two papers. The fields of a
+    paper's neighbours are summed before they are paired with its own. Returns (src_field,
+    dst_field, n_citations, flow).
     """
     papers = read_table(spark, data_dir, "papers")
     weights = (
@@ -77,7 +90,11 @@ def field_citation_graph(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def author_citation_graph(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Who cites whom. Citations are summed per citing author and cited paper before they fan out."""
+    """Contract the graph by author, to show who cites whom.
+
+    Citations are summed per citing author and cited paper before they fan out to that paper's
+    authors. Returns (src_author, dst_author, n_citations, n_cited_papers) for different authors.
+    """
     papers = read_table(spark, data_dir, "papers")
     authors = materialize(paper_authors(papers).toDF("paper_id", "author"))
     incoming = with_end(citations(papers), authors, "src").groupBy("dst", "src_author").count()

@@ -7,7 +7,8 @@ YEAR_CITATION_GRAPH = statement(
     CITATIONS,
     """
     SELECT s.year AS src_year, d.year AS dst_year, count(*) AS n_citations
-    FROM citations JOIN years s ON s.id = src JOIN years d ON d.id = dst WHERE s.year != d.year GROUP BY ALL""",
+    FROM citations JOIN years s ON s.id = src JOIN years d ON d.id = dst WHERE s.year != d.year
+    GROUP BY ALL""",
 )
 
 VENUE_CITATION_GRAPH = statement(
@@ -30,7 +31,8 @@ FIELD_CITATION_GRAPH = statement(
         FROM (SELECT id, unnest(fos) AS f FROM papers)
         WHERE f.name IS NOT NULL AND isfinite(f.w) AND f.w > 0 GROUP BY id, f.name)""",
     """
-    SELECT s.field AS src_field, d.field AS dst_field, count(*) AS n_citations, sum(s.share * d.share) AS flow
+    SELECT s.field AS src_field, d.field AS dst_field, count(*) AS n_citations,
+           sum(s.share * d.share) AS flow
     FROM citations JOIN shares s ON s.id = src JOIN shares d ON d.id = dst GROUP BY ALL""",
 )
 

@@ -29,9 +29,10 @@ QUANTILE_ACCURACY = 10_000
 
 
 def approx_yearly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many distinct papers, cited works and authors there are, per year and overall.
+    """Size up a collection: its distinct papers, cited works and authors, per year and overall.
 
-    One scan builds a sketch of each kind per year. The overall figures come from merging those.
+    One scan builds a sketch of each kind per year, and the line `all` comes from merging those.
+    Returns (period, n_rows, n_papers, n_cited, n_authors); only `n_rows` is exact.
     """
     kinds = {"papers": "array(id)", "cited": "refs", "authors": "array_remove(authors.id, '')"}
     rows = read_table(spark, data_dir, "papers").where("id IS NOT NULL")
@@ -64,7 +65,10 @@ def approx_yearly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_venue_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many different papers and authors cite each venue."""
+    """Estimate how many different papers and authors cite each venue.
+
+    Returns (venue, n_papers, n_citing_papers, n_citing_authors); only `n_papers` is exact.
+    """
     papers = read_table(spark, data_dir, "papers")
     venues = materialize(paper_venues(papers))
     citing = (
@@ -100,7 +104,10 @@ def approx_venue_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_degree_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quantiles of the vertex degrees, for picking a minimum degree that keeps a wanted share."""
+    """Estimate degree quantiles, to pick a minimum degree that keeps a wanted share of vertices.
+
+    Returns (per_mille, degree, n_vertices). Isolated vertices count, with degree 0.
+    """
     per_mille = f"array({', '.join(f'{rank}L' for rank in QUANTILES_PER_MILLE)})"
     shares = [rank / 1000 for rank in QUANTILES_PER_MILLE]
     summary = all_degrees(closed_graph(read_table(spark, data_dir, "papers"))).agg(
@@ -112,7 +119,10 @@ def approx_degree_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_most_referenced(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The works that take at least a thousandth of all references: the hubs that skew graph jobs."""
+    """Spot the hubs that will skew graph jobs: works with a thousandth or more of all references.
+
+    Returns (ref_id, n_references, n_total).
+    """
     cited = (
         read_table(spark, data_dir, "papers")
         .selectExpr("explode(refs) AS ref_id")
@@ -122,7 +132,10 @@ def approx_most_referenced(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_hop_distribution(spark: SparkSession, data_dir: str, max_hops: int = 6) -> DataFrame:
-    """About how many ordered pairs of papers lie within each number of citation steps."""
+    """Estimate how closely knit the graph is, from the pairs of papers within each distance.
+
+    Returns (hops, n_pairs), counting ordered pairs and each paper with itself.
+    """
     counts = pairs_within_hops(citation_network(read_table(spark, data_dir, "papers")), max_hops)
     lines = ", ".join(f"({hops}L, {n_pairs}L)" for hops, n_pairs in enumerate(counts))
     return spark.sql(f"VALUES {lines} AS distribution(hops, n_pairs)")
@@ -131,7 +144,11 @@ def approx_hop_distribution(spark: SparkSession, data_dir: str, max_hops: int =
 def sample_graph_for_viewer(
     spark: SparkSession, data_dir: str, output: str | None = None, size: int = 5000, seed: int = 0
 ) -> DataFrame:
-    """A uniform, repeatable sample of citations, written with its papers for a browser viewer."""
+    """Draw a uniform, repeatable sample of citations that is small enough for a browser.
+
+    Writes `sample_vertices.json` and `sample_edges.json`. Returns (src_id, dst_id, n_total), with
+    the number of all citations on every row.
+    """
     papers = read_table(spark, data_dir, "papers")
     cited = snapshot(citations(papers))
     sample = materialize(

@@ -1,4 +1,4 @@
-"""The one job in `estimates` whose result is exact, and the true values behind others, in DuckDB SQL."""
+"""The true values behind the jobs in `estimates`, in DuckDB SQL."""
 
 from citeweave.plans.common_sql import BYLINES, CITATIONS, STORED, VENUES, statement
 
@@ -8,10 +8,12 @@ APPROX_MOST_REFERENCED = """
     GROUP BY ref QUALIFY n_references * 1000 >= n_total"""
 
 EXACT_YEARLY_COUNTS = """
-    SELECT if(grouping(year) = 1, 'all', coalesce(year::VARCHAR, 'unknown')) AS period, count(*) AS n_rows,
+    SELECT if(grouping(year) = 1, 'all', coalesce(year::VARCHAR, 'unknown')) AS period,
+           count(*) AS n_rows,
            count(DISTINCT id) AS n_papers,
            coalesce(len(list_distinct(flatten(list(refs)))), 0) AS n_cited,
-           coalesce(len(list_distinct(flatten(list(list_transform(authors, lambda a: nullif(a.id, '')))))), 0) AS n_authors
+           coalesce(len(list_distinct(flatten(list(list_transform(authors,
+               lambda a: nullif(a.id, '')))))), 0) AS n_authors
     FROM papers WHERE id IS NOT NULL GROUP BY ROLLUP (year)"""
 
 EXACT_VENUE_REACH = statement(
@@ -22,5 +24,6 @@ EXACT_VENUE_REACH = statement(
     """
     SELECT venue, count(DISTINCT venues.id) AS n_papers, count(DISTINCT src) AS n_citing_papers,
            count(DISTINCT author_id) AS n_citing_authors
-    FROM venues LEFT JOIN citations ON dst = venues.id LEFT JOIN bylines ON bylines.id = src GROUP BY venue""",
+    FROM venues LEFT JOIN citations ON dst = venues.id LEFT JOIN bylines ON bylines.id = src
+    GROUP BY venue""",
 )

@@ -135,7 +135,7 @@ def export_graph(
     threshold: int,
     vid: IdFunction = vertex_id,
 ) -> DataFrame:
-    """Build the citation graph of (file_name, body) rows and write it as files starting with `prefix`.
+    """Build the citation graph of (file_name, body) rows and write it under a path `prefix`.
 
     Mode `whole` keeps the papers of degree `threshold` or more and returns the written elements.
     Mode `components` keeps the components of `threshold` or more vertices, also writes their member
@@ -184,7 +184,7 @@ def export_positioned(files: DataFrame, prefix: str, vid: IdFunction = vertex_id
 
 
 def export_node_link(files: DataFrame, prefix: str, vid: IdFunction = vertex_id) -> DataFrame:
-    """Write the unfiltered graph as the node-link document `<prefix>.json`; return its elements."""
+    """Write the unfiltered graph as the document `<prefix>.json`; return its elements."""
 
     def job(records: DataFrame) -> _Outcome:
         document = viewers.write_node_link_document(f"{prefix}.json", closed_graph(records, vid))
@@ -201,10 +201,10 @@ def export_node_link(files: DataFrame, prefix: str, vid: IdFunction = vertex_id)
 
 
 def label_open_graph(files: DataFrame, prefix: str, vid: IdFunction = vertex_id) -> DataFrame:
-    """(component_id, paper_id, title, year) of every record, where absent papers also connect.
+    """Label every record with its component in the graph where absent papers also connect.
 
     The report shows the schema, one record and ten labelled records, for a first look at a
-    delivery.
+    delivery. Returns (component_id, paper_id, title, year).
     """
 
     def job(records: DataFrame) -> _Outcome:
@@ -234,7 +234,12 @@ def _files_and_prefix(
 def export_components_json(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """The main job: export a delivery's components of at least 50 vertices, and their members, as JSON."""
+    """Export a delivery's components of at least 50 vertices as JSON. This is the main job.
+
+    Writes `graph_vertices.json` with a node per component, `graph_edges.json`, which is empty
+    because no citation crosses components, and the member lists `graph_components.json`. Returns
+    (paper_id, component_id, n_vertices) for each member.
+    """
     return export_graph(
         *_files_and_prefix(spark, data_dir, output),
         Mode.COMPONENTS,
@@ -246,7 +251,12 @@ def export_components_json(
 def export_components_csv(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Export a delivery's components of at least 50 vertices as semicolon-separated files."""
+    """Export a delivery's components of at least 50 vertices as semicolon-separated files.
+
+    Writes `graph_cc_metadata.csv`, `graph_cc_edges.csv` and the member lists
+    `graph_components.json`. Returns the metadata lines (id, color, size), each with the length
+    `n_papers` of its member list.
+    """
     members = export_graph(
         *_files_and_prefix(spark, data_dir, output), Mode.COMPONENTS, Format.CSV, MIN_COMPONENT_SIZE
     )
@@ -257,7 +267,11 @@ def export_components_csv(
 def export_whole_graph_json(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Export a delivery's papers of degree at least 3, and the edges between them, as JSON."""
+    """Export a delivery's papers of degree at least 3, and the edges between them, as JSON.
+
+    The filter thins the graph enough for a browser. Writes `graph_vertices.json` and
+    `graph_edges.json`, and returns their elements as (kind, id, label, source, target).
+    """
     return export_graph(
         *_files_and_prefix(spark, data_dir, output), Mode.WHOLE, Format.JSON, threshold=3
     )
@@ -266,7 +280,11 @@ def export_whole_graph_json(
 def export_whole_graph_csv(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Export a delivery's papers of degree at least 5 as files keyed by their cleaned titles."""
+    """Export a delivery's papers of degree at least 5 for viewers that key nodes by their label.
+
+    Writes `graph_metadata.csv` and `graph_edges.csv` with cleaned titles in place of ids, and
+    returns their lines as (kind, id, color, size, source, target).
+    """
     return export_graph(
         *_files_and_prefix(spark, data_dir, output), Mode.WHOLE, Format.CSV, threshold=5
     )
@@ -275,19 +293,31 @@ def export_whole_graph_csv(
 def export_positioned_graph(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Export a delivery as one document of scattered nodes and numbered edges."""
+    """Export a delivery for viewers that need node positions and edge ids.
+
+    Writes `graph.json`, with a randomly placed node per record, and returns its elements as (kind,
+    node_id, label, x, y, size, edge_id, source, target).
+    """
     return export_positioned(*_files_and_prefix(spark, data_dir, output))
 
 
 def export_node_link_graph(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Export a delivery's whole graph as one document that keeps paper ids, titles and years."""
+    """Export a delivery's unfiltered graph as one document that keeps ids, titles and years.
+
+    Writes `graph.json` and returns its elements as (kind, id, paper_id, title, year, source,
+    target, relationship).
+    """
     return export_node_link(*_files_and_prefix(spark, data_dir, output))
 
 
 def label_open_graph_components(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Label each delivered record with its component, counting links through papers that are absent."""
+    """Label each delivered record with its component, counting links through absent papers.
+
+    A delivery is only a slice of the literature, so two records that cite the same missing work are
+    still related. Returns (component_id, paper_id, title, year).
+    """
     return label_open_graph(*_files_and_prefix(spark, data_dir, output))

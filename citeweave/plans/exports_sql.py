@@ -14,7 +14,8 @@ EXPORT_COMPONENTS_CSV = statement(
     DELIVERED,
     COMPONENTS,
     """
-    SELECT component_id AS id, 'red' AS color, 10::BIGINT AS size, count(DISTINCT paper_id) AS n_papers
+    SELECT component_id AS id, 'red' AS color, 10::BIGINT AS size,
+           count(DISTINCT paper_id) AS n_papers
     FROM vertex_rows JOIN labels USING (vid) WHERE labels.size >= 50 GROUP BY component_id""",
 )
 
@@ -23,10 +24,12 @@ EXPORT_WHOLE_GRAPH_JSON = statement(
     GRAPH,
     "kept AS (SELECT vid FROM degrees WHERE degree >= 3)",
     """
-    SELECT 'vertex' AS kind, vid AS id, title AS label, NULL::BIGINT AS source, NULL::BIGINT AS target
+    SELECT 'vertex' AS kind, vid AS id, title AS label, NULL::BIGINT AS source,
+           NULL::BIGINT AS target
     FROM vertices WHERE vid IN (FROM kept) AND title IS NOT NULL
     UNION ALL
-    SELECT 'edge', NULL, NULL, src, dst FROM edges WHERE src IN (FROM kept) AND dst IN (FROM kept)""",
+    SELECT 'edge', NULL, NULL, src, dst FROM edges
+    WHERE src IN (FROM kept) AND dst IN (FROM kept)""",
 )
 
 EXPORT_WHOLE_GRAPH_CSV = statement(
@@ -41,7 +44,8 @@ EXPORT_WHOLE_GRAPH_CSV = statement(
            NULL::VARCHAR AS source, NULL::VARCHAR AS target
     FROM kept
     UNION ALL
-    SELECT 'edge', NULL, NULL, NULL, s.label, d.label FROM edges JOIN kept s ON s.vid = src JOIN kept d ON d.vid = dst""",
+    SELECT 'edge', NULL, NULL, NULL, s.label, d.label FROM edges JOIN kept s ON s.vid = src
+    JOIN kept d ON d.vid = dst""",
 )
 
 EXPORT_NODE_LINK_GRAPH = statement(

@@ -18,7 +18,7 @@ from citeweave.storage.tables import write_tables
 
 
 def load_delivery(files: DataFrame, output: str) -> DataFrame:
-    """Replace tables `papers` and `quarantine` with the records and the invalid files of a delivery."""
+    """Replace tables `papers` and `quarantine` with a delivery's records and invalid files."""
     delivery = read_delivery(files, ANALYST_FIELDS)
     tables = write_tables(output, papers=delivery.records, quarantine=delivery.rejected)
     write_report(
@@ -31,26 +31,37 @@ def load_delivery(files: DataFrame, output: str) -> DataFrame:
 
 
 def repair_files(files: DataFrame, output: str) -> DataFrame:
-    """Write what can be saved from damaged files as valid paper files; return `salvage_files` of them."""
+    """Write what can be saved from damaged files as valid ones; return their `salvage_files`."""
     salvaged = materialize(salvage_files(files))
     write_record_files(salvaged_texts(salvaged), output)
     return salvaged
 
 
 def load_paper_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load a delivery into a typed table of the fields that analysts use, quarantining invalid files."""
+    """Load a delivery into a typed table of the fourteen fields that analysts use.
+
+    A file that is not a valid JSON array gives no record and goes to table `quarantine`. A rerun
+    replaces both tables. Returns table `papers`, in which each record has its `file_name`.
+    """
     return load_delivery(
         read_table(spark, data_dir, "dump_files"), output_folder(spark, output, "delivery")
     )
 
 
 def infer_paper_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Discover a delivery's nested fields, case-sensitively, with the types they take and how often."""
+    """Discover a delivery's nested fields, to notice new keys and changed types before a load.
+
+    Keys are case-sensitive. Returns (path, json_type, n_values).
+    """
     return profile_fields(read_table(spark, data_dir, "dump_files"))
 
 
 def split_paper_dump(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Split the collection into small JSON files that graph jobs can read in parallel; read them back."""
+    """Split the collection into small JSON files that graph jobs can read in parallel.
+
+    Each file is a complete array of at most 10,000 records with all their fields. Returns
+    (file_name, id, title, year, refs) as read back from the files.
+    """
     folder = write_paper_files(
         read_table(spark, data_dir, "papers"), output_folder(spark, output, "split")
     )
@@ -58,18 +69,29 @@ def split_paper_dump(spark: SparkSession, data_dir: str, output: str | None = No
 
 
 def repair_cut_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Recover the complete records from cut files and write them as valid JSON."""
+    """Recover the complete records that come before the damage in each cut file.
+
+    They are written, with all their fields, as valid paper files. Returns (file_name, ordinal, id,
+    title, year, refs).
+    """
     files = read_table(spark, data_dir, "cut_files")
     return salvaged_papers(repair_files(files, output_folder(spark, output, "repaired")))
 
 
 def repair_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for each cut file whether it is intact, repaired or beyond repair."""
+    """Tell for each cut file whether it is intact, repaired or has to be sent again.
+
+    Returns (file_name, status, n_records, n_bytes).
+    """
     return salvage_report(salvage_files(read_table(spark, data_dir, "cut_files")))
 
 
 def load_saved_graphs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load exported viewer files back into rows of nodes and edges, and name the unreadable files."""
+    """Load exported viewer files, whether pairs or single documents, back into rows.
+
+    Unreadable files are named in `rejected.json`. Returns (graph_name, kind, id, label, source,
+    target) for every node and edge, repeats included.
+    """
     elements = materialize(parse_saved_graphs(read_table(spark, data_dir, "saved_graphs")))
     rejected = elements.where("kind = 'bad_file'").select("file_name")
     write_json_array(f"{output_folder(spark, output, 'saved-graphs')}/rejected.json", rejected)
@@ -77,7 +99,11 @@ def load_saved_graphs(spark: SparkSession, data_dir: str, output: str | None = N
 
 
 def check_saved_graphs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, for each exported graph, the faults that would make a viewer reject it."""
+    """Count, for each exported graph, the faults that would make a viewer reject it.
+
+    These are unreadable files, repeated nodes, repeated edges, and edges with an end that is no
+    node of the graph. Returns one row per `graph_name`.
+    """
     elements = parse_saved_graphs(read_table(spark, data_dir, "saved_graphs"))
     distinct = materialize(elements.groupBy("graph_name", "kind", "id", "source", "target").count())
     nodes, checked = distinct.where("kind = 'node'"), distinct

@@ -12,18 +12,24 @@ _SAVED_ELEMENTS = r"""
         FROM saved_graphs WHERE file_name LIKE '%.json'),
     lists AS MATERIALIZED (
         SELECT graph_name,
-               CASE part WHEN '_vertices' THEN doc WHEN '_edges' THEN '[]'::JSON ELSE doc -> 'nodes' END AS nodes,
+               CASE part WHEN '_vertices' THEN doc WHEN '_edges' THEN '[]'::JSON
+               ELSE doc -> 'nodes' END AS nodes,
                CASE part WHEN '_edges' THEN doc WHEN '_vertices' THEN '[]'::JSON
-                    ELSE coalesce(json_extract(doc, 'edges'), json_extract(doc, 'links')) END AS edges,
-               coalesce(json_type(nodes) = 'ARRAY' AND json_type(edges) = 'ARRAY', false) AS is_valid
+                    ELSE coalesce(json_extract(doc, 'edges'),
+                        json_extract(doc, 'links')) END AS edges,
+               coalesce(json_type(nodes) = 'ARRAY' AND json_type(edges) = 'ARRAY',
+                   false) AS is_valid
         FROM named),
     node_rows AS MATERIALIZED (
         SELECT graph_name, n.id, coalesce(n.label, n.title) AS label FROM (
-            SELECT graph_name, unnest(from_json(nodes, '[{"id": "BIGINT", "label": "VARCHAR", "title": "VARCHAR"}]')) AS n
+            SELECT graph_name,
+                   unnest(from_json(nodes,
+                       '[{"id": "BIGINT", "label": "VARCHAR", "title": "VARCHAR"}]')) AS n
             FROM lists WHERE is_valid)),
     edge_rows AS MATERIALIZED (
         SELECT graph_name, e.source, e.target FROM (
-            SELECT graph_name, unnest(from_json(edges, '[{"source": "BIGINT", "target": "BIGINT"}]')) AS e
+            SELECT graph_name,
+                   unnest(from_json(edges, '[{"source": "BIGINT", "target": "BIGINT"}]')) AS e
             FROM lists WHERE is_valid))"""
 
 LOAD_SAVED_GRAPHS = statement(
@@ -41,8 +47,10 @@ CHECK_SAVED_GRAPHS = statement(
            (SELECT count(*) FROM lists WHERE graph_name = g AND NOT is_valid) AS n_bad_files,
            (SELECT count(*) FROM node_rows WHERE graph_name = g) AS n_nodes,
            (SELECT count(*) FROM edge_rows WHERE graph_name = g) AS n_edges,
-           (SELECT count(*) - count(DISTINCT id) FROM node_rows WHERE graph_name = g) AS n_repeated_nodes,
-           (SELECT count(*) - count(DISTINCT (source, target)) FROM edge_rows WHERE graph_name = g) AS n_repeated_edges,
+           (SELECT count(*) - count(DISTINCT id) FROM node_rows
+               WHERE graph_name = g) AS n_repeated_nodes,
+           (SELECT count(*) - count(DISTINCT (source, target)) FROM edge_rows
+               WHERE graph_name = g) AS n_repeated_edges,
            (SELECT count(*) FROM edge_rows WHERE graph_name = g AND NOT (
                 EXISTS (FROM node_rows WHERE graph_name = g AND id = source) AND
                 EXISTS (FROM node_rows WHERE graph_name = g AND id = target))) AS n_dangling_edges

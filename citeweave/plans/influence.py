@@ -13,7 +13,11 @@ from citeweave.sources.tables import read_table
 
 
 def most_cited_per_year(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """Each year's ten most cited papers in the collection, beside the source's own citation count."""
+    """Rank each year's ten most cited papers, counting citations within the collection.
+
+    Returns (year, place, paper_id, n_citing, n_reported), the last being the source's own worldwide
+    count.
+    """
     papers = read_table(spark, data_dir, "papers")
     facts = (
         identified(papers)
@@ -27,13 +31,19 @@ def most_cited_per_year(spark: SparkSession, data_dir: str, k: int = 10) -> Data
 
 
 def paper_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every paper's influence by PageRank, each score within 1% of the exact one."""
+    """Score every paper's influence by PageRank over its citations.
+
+    Returns (paper_id, score). The scores sum to 1, and each is within 1% of the exact one.
+    """
     network = citation_network(read_table(spark, data_dir, "papers"))
     return network.with_ids(pagerank(network), paper_id="node")
 
 
 def related_paper_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How close papers are, through citations, to the work of the watched researchers."""
+    """Score papers by their closeness, through citations, to the watched researchers' work.
+
+    Returns (paper_id, score, is_start) for the papers within ten steps of that work.
+    """
     papers = read_table(spark, data_dir, "papers")
     network = citation_network(papers)
     theirs = lookup(
@@ -47,7 +57,11 @@ def related_paper_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_bridge_papers(spark: SparkSession, data_dir: str, n_sources: int = 32) -> DataFrame:
-    """For each paper of the giant component, about what share of its shortest paths pass through it."""
+    """Estimate which papers hold the giant component together.
+
+    Returns (paper_id, betweenness) for all its papers: about what share of the shortest paths
+    between other papers pass through each.
+    """
     network = citation_network(read_table(spark, data_dir, "papers"))
     scores = estimate_betweenness(network.links, giant_component(network), n_sources)
     return network.with_ids(scores, paper_id="node")

@@ -25,13 +25,16 @@ def _chains(papers: DataFrame, starts: DataFrame, pairs: DataFrame) -> DataFrame
 
 
 def _requested_papers(papers: DataFrame, ids: DataFrame) -> DataFrame:
-    """(origin, node), both the paper's id, for each of the given ids that is a paper."""
+    """Return (origin, node), both the paper's id, for each given id that is a paper."""
     found = lookup(papers.select("id"), ids.toDF("id"), "id", "left_semi")
     return paper_ids(found).selectExpr("paper_id AS origin", "paper_id AS node")
 
 
 def shortest_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A shortest chain of citations, in either direction, between each requested pair of papers."""
+    """Find a shortest chain of citations, in either direction, for each requested pair of papers.
+
+    Returns (request_id, status, hops, path). The status is `found`, `no_path` or `unknown_paper`.
+    """
     papers = read_table(spark, data_dir, "papers")
     requests = read_table(spark, data_dir, "path_requests").selectExpr(
         "request_id", "from_id AS origin_a", "to_id AS origin_b"
@@ -56,7 +59,11 @@ def shortest_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def researcher_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each pair of watched researchers, a shortest chain of citations between their papers."""
+    """Find how the papers of each two watched researchers are connected through citations.
+
+    Returns (author_a, author_b, hops, path) with a shortest chain from any paper of the one to any
+    of the other, or nulls if there is none.
+    """
     papers = read_table(spark, data_dir, "papers")
     watched = materialize(
         read_table(spark, data_dir, "watched_authors").select("author_id").dropna().distinct()
@@ -74,7 +81,10 @@ def researcher_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def citation_ancestry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All the work that each requested paper builds on, with the least number of citations to it."""
+    """List all the work that each requested paper builds on, directly or through other papers.
+
+    Returns (start_id, ancestor_id, depth), the depth being the least number of citations followed.
+    """
     network = citation_network(read_table(spark, data_dir, "papers"))
     requested = read_table(spark, data_dir, "path_requests").selectExpr("from_id AS paper_id")
     starts = network.papers.join(requested, "paper_id", "left_semi").selectExpr(
@@ -89,7 +99,11 @@ def citation_ancestry(spark: SparkSession, data_dir: str) -> DataFrame:
 def paper_neighbourhoods(
     spark: SparkSession, data_dir: str, output: str | None = None, max_hops: int = 2
 ) -> DataFrame:
-    """Cut out the papers within two steps of each requested paper, and write each piece for a viewer."""
+    """Cut out the papers within two steps of each requested paper, as a piece for a viewer.
+
+    Writes `vertices` and `edges` as JSON Lines, with a subfolder per centre. Returns (centre_id,
+    paper_id, hops).
+    """
     papers = read_table(spark, data_dir, "papers")
     links = paper_links(papers)
     centres = _requested_papers(

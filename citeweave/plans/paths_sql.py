@@ -14,7 +14,8 @@ CITATION_ANCESTRY = statement(
         UNION ALL
         SELECT DISTINCT r.start_id, dst, r.depth + 1
         FROM reached r JOIN citations ON src = r.ancestor_id
-        ANTI JOIN recurring.reached known ON known.start_id = r.start_id AND known.ancestor_id = dst)""",
+        ANTI JOIN recurring.reached known ON known.start_id = r.start_id
+            AND known.ancestor_id = dst)""",
     """
     SELECT * FROM reached WHERE depth > 0""",
 )
@@ -27,6 +28,7 @@ PAPER_NEIGHBOURHOODS = statement(
     SELECT centre_id, paper_id, min(hops)::BIGINT AS hops FROM (
         SELECT id AS centre_id, id AS paper_id, 0 AS hops FROM starts
         UNION ALL SELECT id, dst, 1 FROM starts JOIN neighbours ON src = id
-        UNION ALL SELECT id, b.dst, 2 FROM starts JOIN neighbours a ON a.src = id JOIN neighbours b ON b.src = a.dst)
+        UNION ALL SELECT id, b.dst, 2 FROM starts JOIN neighbours a ON a.src = id
+        JOIN neighbours b ON b.src = a.dst)
     GROUP BY ALL""",
 )

@@ -9,7 +9,11 @@ from citeweave.storage.scratch import materialize
 
 
 def co_cited_pairs(spark: SparkSession, data_dir: str, min_together: int = 3) -> DataFrame:
-    """Pairs of papers that at least three papers cite together, with their cosine similarity."""
+    """Find pairs of papers that at least three papers cite together, a sign of related work.
+
+    Returns (paper_a, paper_b, n_together, similarity), the similarity being the cosine of their
+    sets of citing papers.
+    """
     network = citation_network(read_table(spark, data_dir, "papers"))
     pairs = overlapping_pairs(network.links.directed().select("dst", "src"), min_together)
     return network.with_ids(pairs, paper_a="a", paper_b="b").selectExpr(
@@ -21,7 +25,11 @@ def co_cited_pairs(spark: SparkSession, data_dir: str, min_together: int = 3) ->
 
 
 def shared_reference_pairs(spark: SparkSession, data_dir: str, min_shared: int = 3) -> DataFrame:
-    """Pairs of papers that cite at least three papers in common, with the overlap of what they cite."""
+    """Find pairs of papers that build on at least three of the same papers.
+
+    Returns (paper_a, paper_b, n_shared, overlap), the overlap being the common papers' share of all
+    that the two cite.
+    """
     network = citation_network(read_table(spark, data_dir, "papers"))
     pairs = overlapping_pairs(network.links.directed(), min_shared)
     return network.with_ids(pairs, paper_a="a", paper_b="b").selectExpr(
@@ -35,7 +43,11 @@ def shared_reference_pairs(spark: SparkSession, data_dir: str, min_shared: int =
 def similar_reference_lists(
     spark: SparkSession, data_dir: str, min_similarity: float = 0.5, min_size: int = 5
 ) -> DataFrame:
-    """All pairs of papers whose reference lists largely agree, such as two versions of one work."""
+    """Find papers whose reference lists largely agree, such as two versions of one work.
+
+    References to absent papers count too. Returns (paper_a, paper_b, similarity) for every pair
+    whose Jaccard similarity is high enough.
+    """
     listed = identified(read_table(spark, data_dir, "papers")).selectExpr(
         "paper_id", "explode(refs) AS ref"
     )

@@ -59,7 +59,7 @@ def paper_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many distinct ids there are, and how many vertices they make with 32-bit and 64-bit ids."""
+    """The number of distinct ids, and of the vertices they make with 32 and with 64 bits."""
     return paper_ids(_papers(spark, data_dir)).agg(
         F.expr("count(1) AS n_ids"),
         F.count_distinct(vertex_id("paper_id")).alias("n_vids"),
@@ -68,7 +68,7 @@ def distinct_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vertex_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each distinct paper id with its vertex id, for tracing an exported node back to its paper."""
+    """Each distinct paper id with its vertex id, to trace an exported node to its paper."""
     return paper_ids(_papers(spark, data_dir)).withColumn("vid", vertex_id("paper_id"))
 
 

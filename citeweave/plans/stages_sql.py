@@ -15,12 +15,14 @@ _ALL_EDGES = "SELECT src, dst, 'cites' AS relationship FROM all_edges"
 _YEAR_EDGES = """
     year_edges AS MATERIALIZED (
         SELECT s.year AS src, d.year AS dst, 'inter-component' AS relationship
-        FROM edges e JOIN vertices s ON s.vid = e.src JOIN vertices d ON d.vid = e.dst WHERE s.year != d.year)"""
+        FROM edges e JOIN vertices s ON s.vid = e.src JOIN vertices d ON d.vid = e.dst
+        WHERE s.year != d.year)"""
 
 CORE_COLUMNS = "SELECT id, title, year, refs FROM papers"
 
 WIDE_COLUMNS = """
-    SELECT id, title, doi, keywords, n_citation, year, issn, url, abstract, authors, doc_type, v12_authors, refs, v12_id
+    SELECT id, title, doi, keywords, n_citation, year, issn, url, abstract, authors, doc_type,
+           v12_authors, refs, v12_id
     FROM papers"""
 
 PREVIEW = "SELECT id, title, year FROM papers ORDER BY id NULLS LAST, title NULLS LAST, year NULLS LAST LIMIT 10"
@@ -31,7 +33,8 @@ DISTINCT_IDS = statement(
     STORED,
     GRAPH,
     """
-    SELECT count(DISTINCT paper_id) AS n_ids, count(DISTINCT vid) AS n_vids, n_ids AS n_wide_vids FROM vertex_rows""",
+    SELECT count(DISTINCT paper_id) AS n_ids, count(DISTINCT vid) AS n_vids, n_ids AS n_wide_vids
+    FROM vertex_rows""",
 )
 
 VERTEX_IDS = statement(STORED, GRAPH, "SELECT DISTINCT paper_id, vid FROM vertex_rows")
@@ -57,7 +60,8 @@ GRAPH_COUNTS = statement(
     STORED,
     GRAPH,
     """
-    SELECT (SELECT count(*) FROM vertices) AS n_vertices, (SELECT count(*) FROM edges) AS n_edges""",
+    SELECT (SELECT count(*) FROM vertices) AS n_vertices,
+           (SELECT count(*) FROM edges) AS n_edges""",
 )
 
 MIN_DEGREE_VERTICES = statement(STORED, GRAPH, "SELECT vid FROM degrees WHERE degree >= 3")
@@ -94,7 +98,8 @@ COMPONENT_GRAPH = statement(
     _elements(
         "SELECT DISTINCT component_id AS vid, size FROM labels WHERE size >= 5",
         """SELECT s.component_id AS src, d.component_id AS dst, 'inter-component' AS relationship
-       FROM edges e JOIN labels s ON s.vid = e.src JOIN labels d ON d.vid = e.dst WHERE s.component_id != d.component_id""",
+       FROM edges e JOIN labels s ON s.vid = e.src JOIN labels d ON d.vid = e.dst
+       WHERE s.component_id != d.component_id""",
     ),
 )
 
@@ -109,7 +114,8 @@ COMPONENT_MEMBERS = statement(
     STORED,
     COMPONENTS,
     """
-    SELECT vid, component_id, degree FROM labels JOIN degrees USING (vid) WHERE size >= 5 AND degree > 0""",
+    SELECT vid, component_id, degree FROM labels JOIN degrees USING (vid)
+    WHERE size >= 5 AND degree > 0""",
 )
 
 COMPONENT_PAPERS = statement(
@@ -118,7 +124,8 @@ COMPONENT_PAPERS = statement(
     """
     SELECT component_id, page, list(paper_id ORDER BY paper_id) AS papers FROM (
         SELECT *, (row_number() OVER (PARTITION BY component_id ORDER BY paper_id) - 1) // 1000 AS page
-        FROM (SELECT DISTINCT component_id, paper_id FROM vertex_rows JOIN labels USING (vid) WHERE size >= 5))
+        FROM (SELECT DISTINCT component_id, paper_id FROM vertex_rows JOIN labels USING (vid)
+            WHERE size >= 5))
     GROUP BY ALL""",
 )
 
@@ -148,14 +155,16 @@ EDGE_TITLES = statement(
     GRAPH,
     _TITLED,
     """
-    SELECT s.label AS source, d.label AS target FROM edges JOIN titled s ON s.vid = src JOIN titled d ON d.vid = dst""",
+    SELECT s.label AS source, d.label AS target FROM edges JOIN titled s ON s.vid = src
+    JOIN titled d ON d.vid = dst""",
 )
 
 NUMBER_EDGES = statement(
     STORED,
     GRAPH,
     """
-    SELECT 'e' || (row_number() OVER (ORDER BY src, dst) - 1) AS id, src AS source, dst AS target FROM edges""",
+    SELECT 'e' || (row_number() OVER (ORDER BY src, dst) - 1) AS id, src AS source, dst AS target
+    FROM edges""",
 )
 
 STYLE_VERTICES = statement(
@@ -167,6 +176,7 @@ DELIMITED_RECORDS = statement(
     GRAPH,
     _TITLED,
     r"""
-    SELECT vid, if(regexp_matches(label, '^$|^[ \t-\r]|[ \t-\r]$|[\r\n]'), '"' || label || '"', label) || ';red;10' AS line
+    SELECT vid, if(regexp_matches(label, '^$|^[ \t-\r]|[ \t-\r]$|[\r\n]'), '"' || label || '"',
+               label) || ';red;10' AS line
     FROM titled""",
 )

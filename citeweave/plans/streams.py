@@ -40,7 +40,10 @@ def _replay(
 def stream_paper_files(
     spark: SparkSession, data_dir: str, output: str | None = None, n_batches: int = N_BATCHES
 ) -> DataFrame:
-    """Load each arriving paper file exactly once, keeping a ledger of what was loaded or rejected."""
+    """Load each arriving paper file exactly once into table `papers`, or into `quarantine`.
+
+    Returns the ledger (file_name, status, n_records, n_null_ids, n_references).
+    """
     return paper_files.LEDGER.read(
         _replay(spark, data_dir, "dump_files", paper_files.load_files, output, n_batches)
     )
@@ -49,7 +52,11 @@ def stream_paper_files(
 def stream_latest_papers(
     spark: SparkSession, data_dir: str, output: str | None = None, n_batches: int = N_BATCHES
 ) -> DataFrame:
-    """Keep each paper's current state from upserts and deletes that come late, out of order and repeated."""
+    """Keep each paper's current state from changes that come late, out of order and repeated.
+
+    Changes without an id are quarantined. Returns (id, change_id, title, year, refs) for the papers
+    that are not deleted.
+    """
     tables = _replay(
         spark, data_dir, "paper_changes", latest_papers.merge_changes, output, n_batches
     )
@@ -59,7 +66,11 @@ def stream_latest_papers(
 def stream_daily_top_cited(
     spark: SparkSession, data_dir: str, output: str | None = None, n_batches: int = N_BATCHES
 ) -> DataFrame:
-    """Track the ten works most cited by each day's changes, setting aside those over a day late."""
+    """Track the ten works most cited by each day's incoming papers.
+
+    Changes that come over 24 hours late go to table `late_changes` instead. Returns (change_day,
+    place, cited_id, n_citing).
+    """
     tables = _replay(spark, data_dir, "paper_changes", daily_top.count_citations, output, n_batches)
     return daily_top.TOP_CITED.read(tables)
 
@@ -67,7 +78,11 @@ def stream_daily_top_cited(
 def stream_resolved_citations(
     spark: SparkSession, data_dir: str, output: str | None = None, n_batches: int = N_BATCHES
 ) -> DataFrame:
-    """Turn incoming references into edges once the cited paper is known, and keep the rest waiting."""
+    """Turn incoming references into edges once the cited paper is known; keep the rest waiting.
+
+    Each resolved pair is written once to table `edges`. Returns (src_id, dst_id, status,
+    wait_seconds) for all pairs.
+    """
     stored_ids = materialize(paper_ids(read_table(spark, data_dir, "papers")))
     update = functools.partial(resolution.resolve_references, stored_ids)
     return resolution.reference_states(
@@ -78,7 +93,10 @@ def stream_resolved_citations(
 def stream_degree_filter(
     spark: SparkSession, data_dir: str, output: str | None = None, n_batches: int = N_BATCHES
 ) -> DataFrame:
-    """Keep the papers of degree at least 3 current while papers are added, revised and withdrawn."""
+    """Keep the papers of degree at least 3 current while papers are added, revised and withdrawn.
+
+    Returns (paper_id, in_degree, out_degree, degree).
+    """
     tables = _replay(spark, data_dir, "paper_changes", degrees.update_degrees, output, n_batches)
     return degrees.papers_of_degree(tables, min_degree=3)
 
@@ -86,7 +104,10 @@ def stream_degree_filter(
 def stream_components(
     spark: SparkSession, data_dir: str, output: str | None = None, n_batches: int = N_BATCHES
 ) -> DataFrame:
-    """Keep connected components current as papers stream in. Deletions are ignored: the graph only grows."""
+    """Keep connected components current as papers stream in.
+
+    Deletions are ignored, so the graph only grows. Returns (paper_id, component_id, size).
+    """
 
     def add_upserts(tables: TableSet, changes: DataFrame) -> None:
         grow_components(tables, changes.where("op != 'delete'"))

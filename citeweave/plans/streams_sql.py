@@ -7,9 +7,11 @@ _UPSERTS = "source AS (SELECT * FROM paper_changes WHERE id IS NOT NULL AND op !
 STREAM_PAPER_FILES = statement(
     RECORDS,
     """
-    SELECT file_name, if(items IS NULL, 'rejected', 'loaded') AS status, coalesce(len(items), 0) AS n_records,
+    SELECT file_name, if(items IS NULL, 'rejected', 'loaded') AS status,
+           coalesce(len(items), 0) AS n_records,
            coalesce(len(list_filter(items, lambda r: r.id IS NULL)), 0) AS n_null_ids,
-           coalesce(list_sum(list_transform(items, lambda r: len(r."references"))), 0)::BIGINT AS n_references
+           coalesce(list_sum(list_transform(items, lambda r: len(r."references"))),
+               0)::BIGINT AS n_references
     FROM parsed_files""",
 )
 
@@ -22,7 +24,9 @@ STREAM_LATEST_PAPERS = statement(
 STREAM_DAILY_TOP_CITED = statement(
     _UPSERTS,
     """
-    SELECT change_day, row_number() OVER (PARTITION BY change_day ORDER BY count(DISTINCT id) DESC, cited_id) AS place,
+    SELECT change_day,
+           row_number() OVER (PARTITION BY change_day ORDER BY count(DISTINCT id) DESC,
+               cited_id) AS place,
            cited_id, count(DISTINCT id) AS n_citing
     FROM (SELECT changed_at::DATE AS change_day, id, unnest(refs) AS cited_id FROM source
           WHERE received_at <= changed_at + INTERVAL 24 HOURS)
@@ -34,14 +38,16 @@ STREAM_RESOLVED_CITATIONS = statement(
     """
     pairs AS (
         SELECT id AS src_id, ref AS dst_id, min(received_at) AS mentioned_at
-        FROM (SELECT id, received_at, unnest(refs) AS ref FROM source) WHERE ref != id GROUP BY ALL),
+        FROM (SELECT id, received_at, unnest(refs) AS ref FROM source) WHERE ref != id
+        GROUP BY ALL),
     arrivals AS (SELECT id AS dst_id, min(received_at) AS arrived_at FROM source GROUP BY id)""",
     """
     SELECT src_id, dst_id,
            CASE WHEN dst_id IN (SELECT id FROM papers) THEN 'stored'
                 WHEN arrived_at IS NOT NULL THEN 'arrived' ELSE 'waiting' END AS status,
            CASE WHEN dst_id IN (SELECT id FROM papers) THEN 0
-                WHEN arrived_at IS NOT NULL THEN greatest((epoch_us(arrived_at) - epoch_us(mentioned_at)) // 1000000, 0)
+                WHEN arrived_at IS NOT NULL
+                    THEN greatest((epoch_us(arrived_at) - epoch_us(mentioned_at)) // 1000000, 0)
            END AS wait_seconds
     FROM pairs LEFT JOIN arrivals USING (dst_id)""",
 )
@@ -50,7 +56,9 @@ STREAM_DEGREE_FILTER = statement(
     CURRENT_CHANGES,
     """
     live AS MATERIALIZED (SELECT id, refs FROM current_changes WHERE op != 'delete'),
-    edges AS MATERIALIZED (FROM (SELECT id AS src, unnest(refs) AS dst FROM live) WHERE dst IN (SELECT id FROM live))""",
+    edges AS MATERIALIZED (
+        FROM (SELECT id AS src, unnest(refs) AS dst FROM live)
+        WHERE dst IN (SELECT id FROM live))""",
     """
     SELECT *, in_degree + out_degree AS degree FROM (
         SELECT id AS paper_id, (SELECT count(*) FROM edges WHERE dst = id) AS in_degree,

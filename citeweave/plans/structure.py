@@ -23,7 +23,11 @@ from citeweave.sources.tables import read_table
 def degree_filter_report(
     spark: SparkSession, data_dir: str, thresholds: Sequence[int] = (0, 3, 5)
 ) -> DataFrame:
-    """How many vertices and edges remain with no degree filter, at degree 3 and at degree 5."""
+    """Tell how many vertices and edges remain with no degree filter, at degree 3 and at 5.
+
+    Returns (min_degree, n_papers, n_ids, n_vertices, n_edges), with the table's rows and distinct
+    ids on every line for comparison.
+    """
     papers = read_table(spark, data_dir, "papers")
     totals = papers.selectExpr("count(1) AS n_papers", "count(DISTINCT id) AS n_ids")
     tallies = degree_histogram(closed_graph(papers)).unionByName(totals, allowMissingColumns=True)
@@ -37,7 +41,11 @@ def degree_filter_report(
 
 
 def degree_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The degree distribution and the graph's size at every threshold, for choosing one that can be drawn."""
+    """Give the graph's size at every degree threshold, to choose one that a viewer can draw.
+
+    Returns (degree, n_at, n_vertices, n_edges): the vertices of exactly that degree, and what a
+    filter at that degree keeps.
+    """
     histogram = degree_histogram(closed_graph(read_table(spark, data_dir, "papers")))
     return (
         totals_from(histogram, "degree", n_vertices="n_at", n_edges="n_edges_at").drop("n_edges_at")
@@ -45,17 +53,27 @@ def degree_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vertex_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The in-degree, out-degree and total degree of every vertex that has an edge."""
+    """Give every vertex that has an edge its degrees; a self-citation counts in both directions.
+
+    Returns (vid, in_degree, out_degree, degree).
+    """
     return degrees(citation_edges(read_table(spark, data_dir, "papers")))
 
 
 def distinct_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The graph's edges with repeats merged and counted."""
+    """Merge the graph's repeated edges, which viewers would draw on top of each other.
+
+    Returns (src, dst, relationship, n_edges).
+    """
     return merge_edges(citation_edges(read_table(spark, data_dir, "papers")))
 
 
 def missing_cited_papers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cited ids that the collection lacks, and whether each would get a vertex of its own."""
+    """List the cited ids that the collection lacks, to see which are worth acquiring.
+
+    Returns (ref_id, vid, n_references, n_citing, is_placeholder). The last is false where the id
+    would land on the vertex of a known paper.
+    """
     papers = read_table(spark, data_dir, "papers")
     ids = paper_ids(papers).toDF("ref_id")
     mentions = (
@@ -74,7 +92,11 @@ def missing_cited_papers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vertex_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Why there are fewer vertices than records: repeated ids, and different ids with one hash."""
+    """Explain why the graph has fewer vertices than the table has records.
+
+    Returns (vid, n_rows, paper_ids, cause) for each vertex made of several rows. The cause is
+    `repeated_id`, or `collision` if different ids have one hash.
+    """
     ids = read_table(spark, data_dir, "papers").where("id IS NOT NULL").groupBy("id").count()
     vertices = ids.groupBy(vertex_id("id").alias("vid")).agg(
         F.expr("sum(count) AS n_rows"), F.expr("sort_array(collect_list(id)) AS paper_ids")
@@ -85,7 +107,10 @@ def vertex_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def title_label_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Different papers that a title-keyed export would draw as one node, as their cleaned titles agree."""
+    """Find different papers that a title-keyed export would draw as one node.
+
+    Returns (label, n_papers, n_titles, first_id) for each cleaned title that several ids have.
+    """
     titled = read_table(spark, data_dir, "papers").where("id IS NOT NULL AND title IS NOT NULL")
     labels = titled.groupBy(title_label("title").alias("label")).agg(
         F.expr("count(DISTINCT id) AS n_papers"),

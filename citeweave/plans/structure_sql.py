@@ -42,7 +42,8 @@ MISSING_CITED_PAPERS = statement(
     GRAPH,
     f"""
     SELECT *, vid NOT IN (SELECT vid FROM vertices) AS is_placeholder FROM (
-        SELECT ref AS ref_id, {vid("ref")} AS vid, count(*) AS n_references, count(DISTINCT id) AS n_citing
+        SELECT ref AS ref_id, {vid("ref")} AS vid, count(*) AS n_references,
+               count(DISTINCT id) AS n_citing
         FROM mentions WHERE ref NOT IN (FROM ids) GROUP BY ref)""",
 )
 
@@ -56,5 +57,6 @@ VERTEX_ID_COLLISIONS = statement(
 )
 
 TITLE_LABEL_CLASHES = f"""
-    SELECT {label("title")} AS label, count(DISTINCT id) AS n_papers, count(DISTINCT title) AS n_titles, min(id) AS first_id
+    SELECT {label("title")} AS label, count(DISTINCT id) AS n_papers,
+           count(DISTINCT title) AS n_titles, min(id) AS first_id
     FROM papers WHERE id IS NOT NULL AND title IS NOT NULL GROUP BY 1 HAVING n_papers > 1"""

@@ -1,4 +1,4 @@
-"""Starting a Spark session and sharing it. Library functions use whichever session they are given."""
+"""Starting and sharing a Spark session. Library functions use whichever one they are given."""
 
 import contextvars
 from collections.abc import Callable
@@ -34,7 +34,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def concurrently(spark: SparkSession, *actions: Callable) -> list:
-    """Run independent Spark actions side by side, so that none leaves the cluster idle at its end."""
+    """Run independent Spark actions side by side, so that none leaves the cluster idle."""
     inheriting = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(actions)) as pool:
         started = [

@@ -54,7 +54,7 @@ class Document:
 
 
 def _write_lines(section: Section, parts: OwnFolder, folder: str) -> tuple[int, list[FileSlice]]:
-    """Have the executors write a section's lines. Returns their number and the files that hold them."""
+    """Have the executors write a section's lines; return their number and their files."""
     lines, observation = measured(section.lines)
     lines.write.text(folder, compression="none")
     files = [file for file in parts.list_files(folder) if file.size]

@@ -26,22 +26,25 @@ def titled_vertices(vertices: DataFrame) -> DataFrame:
 
 
 def edge_ends(edges: DataFrame) -> DataFrame:
-    """(source, target), the names that viewers give the ends of an edge."""
+    """Return (source, target), the names that viewers give the ends of an edge."""
     return edges.selectExpr("src AS source", "dst AS target")
 
 
 def vertex_labels(vertices: DataFrame) -> DataFrame:
-    """(vid, label): the cleaned title of each titled vertex."""
+    """Return (vid, label): the cleaned title of each titled vertex."""
     return titled_vertices(vertices).select("vid", title_label("title").alias("label"))
 
 
 def edge_labels(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    """(source, target) as labels, for the edges whose ends are both among the `vertex_labels`."""
+    """Replace both ends of each edge by their `vertex_labels`, dropping edges that lack one.
+
+    Returns (source, target).
+    """
     return with_both_ends(edges, labels).selectExpr("src_label AS source", "dst_label AS target")
 
 
 def numbered_edges(edges: DataFrame, by_ends: bool = False) -> DataFrame:
-    """(id, source, target) with ids `e0`, `e1`, ...
+    """Return (id, source, target) with ids `e0`, `e1`, ...
 
     With `by_ends`, stored edges are sorted first, so that every run gives them the same ids. Copies
     of an edge get distinct sort keys, since equal keys would all fall to one task.
@@ -55,7 +58,7 @@ def numbered_edges(edges: DataFrame, by_ends: bool = False) -> DataFrame:
 
 
 def positioned_nodes(vertices: DataFrame, seed: int = 0) -> DataFrame:
-    """(id, label, x, y, size), scattered over the canvas."""
+    """Return (id, label, x, y, size), scattered over the canvas."""
     nodes = vertices.selectExpr("vid AS id", "title AS label").withColumns(
         random_position("id", seed)
     )
@@ -77,7 +80,7 @@ def write_json_pair(prefix: str, nodes: DataFrame, edges: DataFrame) -> list[Doc
 
 
 def write_json_pairs_by(folder: str, key: str, nodes: DataFrame, edges: DataFrame) -> TableSet:
-    """Write many graphs at once, as JSON Lines with a subfolder for each value of the column `key`."""
+    """Write many graphs at once, as JSON Lines with a subfolder for each value of `key`."""
     published = TableSet(nodes.sparkSession, folder)
     with published.transaction():
         for name, rows in {"vertices": nodes, "edges": edges}.items():

@@ -69,7 +69,7 @@ def read_delivery(files: DataFrame, fields: Sequence[str] = GRAPH_FIELDS) -> Del
 
 
 def read_valid_files(spark: SparkSession, path: str, fields: Sequence[str]) -> DataFrame:
-    """`file_name` and the given fields of array files that are known to be valid. Any other fails the job."""
+    """Read `file_name` and the given fields from array files. An invalid one fails the job."""
     records = spark.read.json(
         path, json_schema(fields), multiLine=True, mode="FAILFAST", recursiveFileLookup=True
     )

@@ -63,7 +63,7 @@ def _summary(text: bytes) -> dict:
 
 
 def _chunk_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join the pieces of each batch and file block into a chunk, restoring the braces between them."""
+    """Join the pieces of each batch and file block into a chunk, restoring their braces."""
     previous = None
     for number, batch in enumerate(batches):
         runs = [pc.run_end_encode(key).run_ends.to_pylist() for key in batch["origin"].flatten()]

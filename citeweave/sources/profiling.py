@@ -59,7 +59,10 @@ def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def profile_fields(files: DataFrame) -> DataFrame:
-    """(path, json_type, n_values) over all records of the valid files, as in `authors[].name`."""
+    """Count the values of each type under each path, such as `authors[].name`, in valid files.
+
+    Returns (path, json_type, n_values).
+    """
     bodies = files.selectExpr("binary(body) AS body")
     counts = bodies.mapInArrow(_count_batches, "path string, json_type string, n_values bigint")
     return counts.groupBy("path", "json_type").agg(F.sum("n_values").alias("n_values"))

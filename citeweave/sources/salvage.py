@@ -92,19 +92,19 @@ def salvage_files(files: DataFrame) -> DataFrame:
 
 
 def salvage_report(salvaged: DataFrame) -> DataFrame:
-    """(file_name, status, n_records, n_bytes) of each file in `salvage_files`."""
+    """Return (file_name, status, n_records, n_bytes) of each file in `salvage_files`."""
     first_rows = salvaged.where("ordinal IS NULL OR ordinal = 0")
     return first_rows.select("file_name", "status", "n_records", "n_bytes")
 
 
 def salvaged_texts(salvaged: DataFrame) -> DataFrame:
-    """(file_name, ordinal, record) of each record in `salvage_files`."""
+    """Return (file_name, ordinal, record) of each record in `salvage_files`."""
     records = salvaged.where("ordinal IS NOT NULL")
     return records.selectExpr("file_name", "bigint(ordinal) AS ordinal", "record")
 
 
 def salvaged_papers(salvaged: DataFrame, fields: Sequence[str] = GRAPH_FIELDS) -> DataFrame:
-    """(file_name, ordinal) and the given paper fields of each recovered record."""
+    """Return (file_name, ordinal) and the given paper fields of each recovered record."""
     parsed = salvaged_texts(salvaged).withColumn(
         "record", F.from_json("record", json_schema(fields))
     )

@@ -14,7 +14,7 @@ _ELEMENT = "id bigint, label string, title string, source bigint, target bigint"
 
 
 def _node_and_edge_lists(files: DataFrame) -> DataFrame:
-    """Each file's `nodes` and `edges`. At least one is null if the file lacks its expected shape."""
+    """Parse each file's `nodes` and `edges`. One is null if the file lacks its shape."""
     named = files.where(F.col("file_name").rlike(_FILE_NAME)).withColumns({
         "graph_name": F.regexp_extract("file_name", _FILE_NAME, 1),
         "role": F.regexp_extract("file_name", _FILE_NAME, 2),
@@ -35,11 +35,12 @@ def _node_and_edge_lists(files: DataFrame) -> DataFrame:
 
 
 def parse_saved_graphs(files: DataFrame) -> DataFrame:
-    """(file_name, graph_name, kind, id, label, source, target) for rows of (file_name, body).
+    """Turn (file_name, body) rows into rows of nodes and edges.
 
     `G_vertices.json` and `G_edges.json` are arrays; any other `G.json` is an object with `nodes`
     and either `edges` or `links`. Besides rows of kind `node` and `edge`, every such file gives one
     row of kind `file`, or only a row of kind `bad_file` if it is not valid JSON of its shape.
+    Returns (file_name, graph_name, kind, id, label, source, target).
     """
     lists = _node_and_edge_lists(files).selectExpr(
         "*", "forall(nodes, n -> n IS NOT NULL) AND forall(edges, e -> e IS NOT NULL) AS is_valid"

@@ -22,7 +22,7 @@ class MergedTable:
     combine: Callable[[DataFrame], DataFrame] | None = None
 
     def added_rows(self, tables: TableSet) -> DataFrame:
-        """The rows as they are stored, so that a reader can pick some keys before combining them."""
+        """The rows as stored, so that a reader can pick some keys before combining them."""
         if self.name in tables:
             return tables.read(self.name)
         return tables.spark.sql(

@@ -1,4 +1,4 @@
-"""Degrees in the graph of live papers, kept current by adding the difference that each batch makes."""
+"""Degrees in the graph of live papers, kept current by adding each batch's difference."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -73,6 +73,9 @@ def update_degrees(tables: TableSet, changes: DataFrame) -> None:
 
 
 def papers_of_degree(tables: TableSet, min_degree: int) -> DataFrame:
-    """(paper_id, in_degree, out_degree, degree) of the live papers of at least `min_degree`."""
+    """List the live papers of at least `min_degree`.
+
+    Returns (paper_id, in_degree, out_degree, degree).
+    """
     live = DEGREES.read(tables).where("live = 1").drop("live")
     return live.selectExpr("*", "in_degree + out_degree AS degree").where(f"degree >= {min_degree}")

@@ -25,7 +25,7 @@ def merge_changes(tables: TableSet, changes: DataFrame) -> None:
 
 
 def live_papers(tables: TableSet) -> DataFrame:
-    """(id, change_id, title, year, refs) of the papers that are not deleted."""
+    """Return (id, change_id, title, year, refs) of the papers that are not deleted."""
     return (
         LATEST_CHANGES.read(tables)
         .where("op != 'delete'")

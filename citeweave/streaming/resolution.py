@@ -29,7 +29,7 @@ EDGES = MergedTable("edges", "src_id string, dst_id string, status string")
 
 
 def resolve_references(stored_ids: DataFrame, tables: TableSet, changes: DataFrame) -> None:
-    """Record a batch, and write the edges it completes. `stored_ids` are the papers known all along."""
+    """Record a batch, and write the edges it completes. `stored_ids` are known all along."""
     upserts = changes.where("id IS NOT NULL AND op != 'delete'")
     waiting = MENTIONS.added_rows(tables)
     arrivals = upserts.selectExpr("id AS dst_id", "received_at AS arrived_at")
@@ -56,7 +56,10 @@ def resolve_references(stored_ids: DataFrame, tables: TableSet, changes: DataFra
 
 
 def reference_states(tables: TableSet) -> DataFrame:
-    """(src_id, dst_id, status, wait_seconds) of every pair: `stored`, `arrived` or still `waiting`."""
+    """Tell whether each cited paper was `stored`, has `arrived`, or keeps its pair `waiting`.
+
+    Returns (src_id, dst_id, status, wait_seconds).
+    """
     pairs = MENTIONS.read(tables).join(EDGES.read(tables), ["src_id", "dst_id"], "left")
     return lookup(pairs, ARRIVALS.read(tables), "dst_id", "left").selectExpr(
         "src_id",

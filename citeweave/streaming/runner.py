@@ -15,7 +15,7 @@ BatchUpdate = Callable[[TableSet, DataFrame], None]
 def start_updates(
     stream: DataFrame, path: str, update: BatchUpdate, interval: str | None = None
 ) -> StreamingQuery:
-    """Fold each batch of a stream into the tables under `path`, resuming where an earlier run stopped.
+    """Fold each batch of a stream into the tables under `path`, resuming after an earlier run.
 
     A batch's writes and its number are committed together, so a batch that Spark delivers again
     after a failure is skipped. The query polls every `interval`, or else ends once it has caught

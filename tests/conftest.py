@@ -33,7 +33,7 @@ def sample_dir() -> str:
 
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> str:
-    """The smallest sample tables, with hand-made rows added for every irregularity that jobs must handle."""
+    """The smallest sample tables, with hand-made rows for every irregularity."""
     return write_awkward_tables(
         Path(os.environ["TEST_DATA_DIR"]) / "sf0.001", tmp_path_factory.mktemp("awkward")
     )
@@ -59,7 +59,7 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure, monkeypatch):
-    """Make small inputs take the routes of large ones: many partitions, no broadcasts, cached edges, hubs."""
+    """Give small inputs the plans of large ones: many partitions, no broadcasts, hubs."""
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": -1,

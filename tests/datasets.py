@@ -206,7 +206,7 @@ def read_rows(data_dir: str, name: str) -> list[dict]:
 
 
 def write_data_dir(like: str, target: Path, **tables: list[dict]) -> str:
-    """A data folder with the schemas of `like`. It holds the given rows, and its other tables are empty."""
+    """A data folder with the schemas of `like`, holding only the given rows."""
     target.mkdir(exist_ok=True)
     for name in TABLES:
         schema = pq.read_schema(f"{like}/{name}.parquet")

@@ -37,7 +37,7 @@ def load_csv(path) -> list[list[str]]:
 
 @pytest.fixture
 def export(spark, tmp_path):
-    """A function that runs a command on the edge cases and one cut file, and returns the output prefix."""
+    """A function that exports the edge cases and one cut file, and returns the prefix."""
     source = tmp_path / "input"
     source.mkdir()
     (source / "papers.json").write_text(

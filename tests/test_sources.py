@@ -1,4 +1,4 @@
-"""Reading, profiling, splitting and repairing files. All damaged texts here are made up for the tests."""
+"""Reading, splitting and repairing files. All damaged texts here are made up for the tests."""
 
 import json
 import random

@@ -20,7 +20,7 @@ from tests.datasets import change, paper, read_rows, write_data_dir
 
 @pytest.fixture(scope="module")
 def churn(awkward_dir, tmp_path_factory) -> str:
-    """A feed that revises, deletes and revives a few papers, arriving in no relation to its times."""
+    """A feed that revises, deletes and revives a few papers, arriving out of order."""
     rng, ids = random.Random(9), [None, *(f"p{n}" for n in range(45))]
     changes = [
         change(
@@ -47,7 +47,7 @@ def churn(awkward_dir, tmp_path_factory) -> str:
 
 @pytest.fixture(scope="module")
 def scattered(spark, churn, tmp_path_factory) -> str:
-    """The same tables with their rows dealt over three files, so that replays fall in different batches."""
+    """The same tables dealt over three files, so that replays fall in different batches."""
     folder = tmp_path_factory.mktemp("scattered")
     for name in ("papers", "dump_files", "paper_changes"):
         spark.read.parquet(f"{churn}/{name}.parquet").repartition(3).write.parquet(
