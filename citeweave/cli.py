@@ -116,7 +116,7 @@ def build_parser() -> argparse.ArgumentParser:
             "--layout",
             choices=_READERS,
             default="arrays",
-            help="a JSON array in each file, a record on each line, or arrays too large for one task",
+            help="an array per file, a record per line, or arrays too large for one task",
         )
     for action in (export, positioned, node_link, label):
         commands[action].add_argument(
@@ -125,7 +125,7 @@ def build_parser() -> argparse.ArgumentParser:
             action="store_const",
             const=wide_vertex_id,
             default=vertex_id,
-            help="use 64-bit vertex ids, so that papers of a large collection do not share a vertex",
+            help="use 64-bit vertex ids, which keep the papers of a large collection apart",
         )
     commands[export].add_argument(
         "--mode", choices=[mode.value for mode in exports.Mode], default="components"

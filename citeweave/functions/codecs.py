@@ -23,18 +23,19 @@ def with_parsed_json(
     """Add a column `name` with `text` parsed as an object of `fields`, or as an array of such.
 
     It is null unless the whole text is exactly one JSON value of that shape. `from_json` alone
-    ignores whatever follows the first value, so the text is parsed as the first element of a list
-    whose second is a seal made from the text's hash. Only a clean value leaves the seal in place.
+    ignores whatever follows the first value, so the text is parsed as the first element of a pair
+    whose second is a seal of the same shape. Only a clean value leaves the seal in its place.
     """
-    record = f"struct<{fields}, {_SEAL} bigint>"
-    opening, closing = ("[", "]") if is_array else ("", "")
-    sealed = F.expr(f"""concat(
-        '{{"{_PAIR}":[', try_validate_utf8({text}), ',{opening}{{"{_SEAL}":', xxhash64({text}), '}}{closing}]}}')""")
-    schema = f"{_PAIR} array<{f'array<{record}>' if is_array else record}>, {_CORRUPT} string"
+    shape, seal = f"struct<{fields}, {_SEAL} boolean>", f'{{"{_SEAL}":true}}'
     pair = f"{name}.{_PAIR}"
-    seal = f"get(get({pair}, 1), 0).{_SEAL}" if is_array else f"get({pair}, 1).{_SEAL}"
-    is_clean = f"{name}.{_CORRUPT} IS NULL AND size({pair}) = 2 AND {seal} = xxhash64({text})"
+    second = f"get({pair}, 1)"
+    if is_array:
+        shape, seal, second = f"array<{shape}>", f"[{seal}]", f"get({second}, 0)"
+
+    sealed = F.concat(F.lit(f'{{"{_PAIR}":['), F.try_validate_utf8(text), F.lit(f",{seal}]}}"))
+    schema = f"{_PAIR} array<{shape}>, {_CORRUPT} string"
     parsed = rows.withColumn(name, F.from_json(sealed, schema, _STRICT_JSON))
+    is_clean = f"{name}.{_CORRUPT} IS NULL AND {second}.{_SEAL}"
     return parsed.withColumn(name, F.expr(f"if({is_clean}, {pair}[0], NULL)"))
 
 

@@ -21,10 +21,10 @@ MIN_SHARE = 0.5
 
 # The co-authors who say most about a mention: those next to it, and those who lead and close the
 # list.
-_BYLINE = """
-    transform(authors, (author, i) -> struct(
-        bigint(i) AS position, author IS NULL AS is_blank, nullif(author.id, '') AS label, author.name, author.org,
-        transform(array_remove(array(0, i - 1, i + 1, size(authors) - 1), i), j -> get(authors, j).id) AS colleagues))
+_COLLEAGUES = """
+    transform(
+        array_remove(array(0, position - 1, position + 1, size(authors) - 1), position),
+        other -> get(authors, other).id)
 """
 
 
@@ -34,47 +34,49 @@ def _mentions(papers: DataFrame) -> DataFrame:
     A name with only an initial has no full form. Returns (subject, label, short_name, full_name,
     context).
     """
-    rows = identified(papers).select(
-        "paper_id",
-        "authors",
-        F.concat(features.venue_clues(), features.work_clues()).alias("shared"),
-    )
-    listed = rows.selectExpr("paper_id", "shared", f"inline({_BYLINE})").where("NOT is_blank")
-    given_name_first = F.regexp_replace("name", r"^([^,]*),(.*)$", "$2 $1")
-    named = listed.withColumn("parts", words(given_name_first))
+    shared = F.concat(features.venue_clues(), features.work_clues())
+    byline = f"transform(authors, (author, position) -> (author, position, {_COLLEAGUES}))"
     context = F.concat(
-        F.array(F.lit(0).cast("long")),
-        features.clues("org", F.array(normalized_name("org"))),
+        F.expr("array(xxhash64('name alone'))"),
+        features.clues("org", F.array(normalized_name("author.org"))),
         features.clues("author", "colleagues"),
         "shared",
     )
-    return named.withColumn("context", context).selectExpr(
-        "struct(paper_id, position, name, org) AS subject",
-        "label",
-        "concat(left(get(parts, 0), 1), ' ', try_element_at(parts, -1)) AS short_name",
-        "if(length(get(parts, 0)) > 1, concat(parts[0], ' ', element_at(parts, -1)), NULL) AS full_name",
-        "context",
+    given_name_first = F.regexp_replace("author.name", r"^([^,]*),(.*)$", "$2 $1")
+    given, family = "get(parts, 0)", "try_element_at(parts, -1)"
+    return (
+        identified(papers)
+        .withColumn("shared", shared)
+        .selectExpr("paper_id", "shared", f"inline({byline}) AS (author, position, colleagues)")
+        .where("author IS NOT NULL")
+        .withColumns({"parts": words(given_name_first), "context": context})
+        .selectExpr(
+            "struct(paper_id, bigint(position) AS position, author.name, author.org) AS subject",
+            "nullif(author.id, '') AS label",
+            f"concat(left({given}, 1), ' ', {family}) AS short_name",
+            f"if(length({given}) > 1, concat({given}, ' ', {family}), NULL) AS full_name",
+            "context",
+        )
     )
 
 
 def _with_clues(mentions: DataFrame) -> DataFrame:
-    forms = mentions.selectExpr("*", "explode(array_compact(array(short_name, full_name))) AS form")
-    return forms.selectExpr("*", "explode(context) AS detail").selectExpr(
-        "*", "xxhash64(form, detail) AS clue"
+    """Repeat each mention with a `clue` for every form of its name and detail of its context."""
+    return (
+        mentions.selectExpr("*", "explode(array_compact(array(short_name, full_name))) AS form")
+        .selectExpr("*", "explode(context) AS detail")
+        .selectExpr("*", "xxhash64(form, detail) AS clue")
     )
 
 
 def _without_other_first_names(scores: DataFrame, known: DataFrame) -> DataFrame:
     """Drop the authors who have a spelled-out first name, but never the one in the mention."""
-    spelled = known.where("full_name IS NOT NULL").select("label", "full_name").distinct()
-    scores = scores.withColumn("full_name", F.col("subject.full_name"))
-    scores = lookup(
-        scores, spelled.selectExpr("*", "true AS is_same"), ["label", "full_name"], "left"
-    )
-    scores = lookup(
-        scores, spelled.selectExpr("label", "true AS is_spelled").distinct(), "label", "left"
-    )
-    return scores.where("full_name IS NULL OR is_spelled IS NULL OR is_same")
+    spellings = known.where("full_name IS NOT NULL").select("label", "full_name").distinct()
+    same = spellings.selectExpr("*", "true AS is_same")
+    spelled = spellings.selectExpr("label", "true AS is_spelled").distinct()
+    compared = lookup(scores.select("*", "subject.full_name"), same, spellings.columns, "left")
+    compared = lookup(compared, spelled, "label", "left")
+    return compared.where("full_name IS NULL OR is_spelled IS NULL OR is_same")
 
 
 def match_mentions(papers: DataFrame) -> DataFrame:
@@ -103,7 +105,16 @@ def match_mentions(papers: DataFrame) -> DataFrame:
     scores = _without_other_first_names(count_votes(cases, learn_votes(examples)), known)
 
     matches = elect(scores).where(f"share > {MIN_SHARE}")
-    return unknown.select("subject").distinct().join(matches, "subject", "left").selectExpr(
-        "subject.paper_id", "subject.position", "subject.name", "subject.org",
-        "label AS author_id", f"share * (1 - exp(-score / {1 - MIN_SHARE})) AS confidence",
+    return (
+        unknown.select("subject")
+        .distinct()
+        .join(matches, "subject", "left")
+        .selectExpr(
+            "subject.paper_id",
+            "subject.position",
+            "subject.name",
+            "subject.org",
+            "label AS author_id",
+            f"share * (1 - exp(-score / {1 - MIN_SHARE})) AS confidence",
+        )
     )

@@ -28,11 +28,15 @@ _FEATURES = {
 
 def _facts(papers: DataFrame) -> Snapshot:
     """One row per paper. `target` is its `known_log` if the model may learn from it, else null."""
-    facts = identified(papers).groupBy("paper_id").agg(
-        F.expr("min(year) AS year"),
-        F.min(normalized_name("venue.raw")).alias("venue"),
-        F.expr("max(array_size(authors.id)) AS n_authors"),
-        F.expr("ln(1D + max(n_citation) FILTER (WHERE n_citation >= 0)) AS known_log"),
+    facts = (
+        identified(papers)
+        .groupBy("paper_id")
+        .agg(
+            F.expr("min(year) AS year"),
+            F.min(normalized_name("venue.raw")).alias("venue"),
+            F.expr("max(array_size(authors.id)) AS n_authors"),
+            F.expr("ln(1D + max(n_citation) FILTER (WHERE n_citation >= 0)) AS known_log"),
+        )
     )
     linked = facts.join(
         degrees(references(papers).distinct()).withColumnRenamed("vid", "paper_id"),
@@ -84,8 +88,12 @@ def predict_counts(papers: DataFrame) -> DataFrame:
 
 def evaluate_counts(predictions: DataFrame) -> dict:
     """Measure the root mean squared error on known counts, and that of guessing their mean."""
-    return predictions.selectExpr(
-        "count(known_log) AS n_held_out",
-        "sqrt(avg(pow(predicted_log - known_log, 2))) AS error",
-        "stddev_pop(known_log) AS baseline_error",
-    ).first().asDict()
+    return (
+        predictions.selectExpr(
+            "count(known_log) AS n_held_out",
+            "sqrt(avg(pow(predicted_log - known_log, 2))) AS error",
+            "stddev_pop(known_log) AS baseline_error",
+        )
+        .first()
+        .asDict()
+    )

@@ -63,8 +63,12 @@ def evaluate_fields(predictions: DataFrame) -> dict:
     by_field = predictions.where("known_field IS NOT NULL").groupBy("known_field").agg(
         F.expr("count(1) AS n_papers"), F.expr("count_if(predicted_field = known_field) AS n_right")
     )
-    return by_field.selectExpr(
-        "coalesce(sum(n_papers), 0) AS n_held_out",
-        "sum(n_right) / sum(n_papers) AS accuracy",
-        "max(n_papers) / sum(n_papers) AS baseline_accuracy",
-    ).first().asDict()
+    return (
+        by_field.selectExpr(
+            "coalesce(sum(n_papers), 0) AS n_held_out",
+            "sum(n_right) / sum(n_papers) AS accuracy",
+            "max(n_papers) / sum(n_papers) AS baseline_accuracy",
+        )
+        .first()
+        .asDict()
+    )

@@ -17,6 +17,8 @@ _CLAIMS = """
         p -> struct(p AS position, entry.key AS word)))))
 """
 
+_WINNERS = "filter(claims, (claim, i) -> i = 0 OR claims[i - 1].position < claim.position)"
+
 
 def abstracts_from_index(papers: DataFrame) -> DataFrame:
     """Rebuild the text of each well-formed `indexed_abstract`, without a shuffle.
@@ -27,16 +29,9 @@ def abstracts_from_index(papers: DataFrame) -> DataFrame:
     indexed = papers.where("indexed_abstract != ''")
     parsed = with_parsed_json(indexed, "indexed_abstract", "parsed", _INDEX_FIELDS, is_array=False)
     # Unusable rows are dropped by exploding nothing, since a filter would parse the text again.
-    claims = parsed.selectExpr(
-        "id",
-        "parsed.IndexLength AS length",
-        f"explode(if({_IS_USABLE}, array({_CLAIMS}), NULL)) AS claims",
-    )
-    words = claims.selectExpr(
-        "id",
-        "length",
-        "filter(claims, (claim, i) -> i = 0 OR claims[i - 1].position < claim.position).word AS words",
-    )
-    return words.selectExpr(
-        "id", "array_join(words, ' ') AS abstract", "greatest(length, 0) - size(words) AS n_gaps"
+    return (
+        parsed.selectExpr("*", "greatest(parsed.IndexLength, 0) AS length")
+        .selectExpr("id", "length", f"explode(if({_IS_USABLE}, array({_CLAIMS}), NULL)) AS claims")
+        .selectExpr("id", "length", f"{_WINNERS}.word AS words")
+        .selectExpr("id", "array_join(words, ' ') AS abstract", "length - size(words) AS n_gaps")
     )

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeweave.errors import NotConvergedError
-from citeweave.operators.adjacency import STEPS_PER_SNAPSHOT, adjacency, with_loops
+from citeweave.operators.adjacency import STEPS_PER_SNAPSHOT, Adjacency, adjacency, with_loops
 from citeweave.operators.graph import degrees
 from citeweave.operators.joins import lookup, with_both_ends
 from citeweave.operators.ranking import number_rows
@@ -26,6 +26,27 @@ from citeweave.storage.scratch import Snapshot, materialize, snapshot
 MAX_REGION_EDGES = 200_000
 
 
+def _spread(links: Adjacency, labels: DataFrame) -> Snapshot:
+    """Pass each node's `lowest` label on for a few steps, counting the changes of the last."""
+    for _ in range(STEPS_PER_SNAPSHOT):
+        labels = (
+            links.follow(labels)
+            .groupBy(F.expr("dst AS node"))
+            .agg(
+                F.expr("min(lowest) AS lowest"),
+                F.expr("min(lowest) FILTER (WHERE src = dst) AS before"),
+            )
+        )
+    return snapshot(labels, n_changed="count(nullif(lowest, before))")
+
+
+def _jump(labels: DataFrame) -> DataFrame:
+    """Give each node its label's label, which also reaches it. This shortens long chains."""
+    jumps = labels.where("lowest != node").selectExpr("node AS lowest", "lowest AS further")
+    followed = lookup(labels, jumps, "lowest", "left")
+    return followed.selectExpr("node", "coalesce(further, lowest) AS lowest")
+
+
 def _lowest_ranks(ranks: DataFrame, n_ranks: int, edges: Snapshot) -> DataFrame:
     """Find the lowest rank that reaches each rank, and the lowest that it reaches.
 
@@ -36,29 +57,11 @@ def _lowest_ranks(ranks: DataFrame, n_ranks: int, edges: Snapshot) -> DataFrame:
     both_ways = edges.rows.selectExpr(
         "stack(2, 2 * src, 2 * dst, 2 * dst + 1, 2 * src + 1) AS (src, dst)"
     )
-    rows, state = nodes.selectExpr("node", "node AS lowest"), None
     with adjacency(with_loops(both_ways, nodes), 2 * (edges.count + n_ranks)) as links:
-        while state is None or state.figures["n_changed"]:
-            for _ in range(STEPS_PER_SNAPSHOT):
-                rows = (
-                    links.follow(rows)
-                    .groupBy("dst")
-                    .agg(
-                        F.expr("min(lowest) AS lowest"),
-                        F.expr("min(lowest) FILTER (WHERE src = dst) AS before"),
-                    )
-                    .withColumnRenamed("dst", "node")
-                )
-            state, earlier = snapshot(rows, n_changed="count(nullif(lowest, before))"), state
-            if earlier:
-                earlier.discard()
-            # What reaches a node's label also reaches the node. This jump shortens long chains.
-            jumps = state.rows.where("lowest != node").selectExpr(
-                "node AS lowest", "lowest AS further"
-            )
-            rows = lookup(state.rows, jumps, "lowest", "left").selectExpr(
-                "node", "coalesce(further, lowest) AS lowest"
-            )
+        state = _spread(links, nodes.selectExpr("node", "node AS lowest"))
+        while state.figures["n_changed"]:
+            state, earlier = _spread(links, _jump(state.rows)), state
+            earlier.discard()
     return state.rows.groupBy(F.expr("node DIV 2 AS rank")).agg(
         F.expr("min(lowest DIV 2) FILTER (WHERE node % 2 = 0) AS upstream"),
         F.expr("min(lowest DIV 2) FILTER (WHERE node % 2 = 1) AS downstream"),
@@ -115,6 +118,38 @@ def _solve_regions(edges: pa.Table) -> pa.Table:
     return pa.table({"node": list(leaders), "leader": list(leaders.values())})
 
 
+def _edges_within_regions(edges: DataFrame, regions: DataFrame, max_edges: int) -> Snapshot:
+    """Store the edges that stay inside an unsettled `region`, and whether that one `is_large`."""
+    unsettled = regions.where("upstream != downstream")
+    places = unsettled.selectExpr("node", "struct(upstream, downstream) AS region")
+    inner = with_both_ends(edges, places).where("src_region = dst_region")
+    inner = materialize(inner.selectExpr("src", "dst", "src_region AS region"))
+    sizes = inner.groupBy("region").agg(F.expr(f"count(1) > {max_edges} AS is_large"))
+    return snapshot(lookup(inner, sizes, "region"), n_small="count(nullif(is_large, true))")
+
+
+def _solve_small_regions(edges: Snapshot, max_edges: int) -> DataFrame:
+    """Deal the small regions to tasks of about `max_edges` each; return (node, leader)."""
+    n_tasks = math.ceil(edges.figures["n_small"] / max_edges)
+    n_tasks = max(n_tasks, edges.rows.sparkSession.sparkContext.defaultParallelism)
+    return (
+        edges.rows.where("NOT is_large")
+        .selectExpr("src", "dst", f"pmod(xxhash64(region), {n_tasks}) AS task")
+        .groupBy("task")
+        .applyInArrow(_solve_regions, "node bigint, leader bigint")
+    )
+
+
+def _named_groups(found: list[DataFrame]) -> DataFrame:
+    """Combine frames of (node, leader), whose leaders are unique only within each frame."""
+    tagged = [rows.selectExpr("node", f"({n}, leader) AS grp") for n, rows in enumerate(found)]
+    members = materialize(reduce(lambda earlier, later: earlier.union(later), tagged))
+    groups = members.groupBy("grp").agg(
+        F.expr("min(node) AS first_node"), F.expr("count(1) AS size")
+    )
+    return lookup(members, groups.where("size > 1"), "grp").select("node", "first_node", "size")
+
+
 def strong_groups(
     edges: DataFrame, max_region_edges: int = MAX_REGION_EDGES, max_passes: int = 200
 ) -> DataFrame:
@@ -125,43 +160,12 @@ def strong_groups(
     found = []
     for number in range(max_passes):
         regions = _regions(edges, seed=number)
-        found.append(
-            regions.where("upstream = downstream").selectExpr(
-                "node", f"{number} AS pass", "upstream AS leader"
-            )
-        )
-
-        unsettled = regions.where("upstream != downstream").selectExpr(
-            "node", "struct(upstream, downstream) AS region"
-        )
-        inner = with_both_ends(edges, unsettled).where("src_region = dst_region")
-        inner = materialize(inner.selectExpr("src", "dst", "src_region AS region"))
-        sizes = inner.groupBy("region").agg(F.expr(f"count(1) > {max_region_edges} AS is_large"))
-        sized = snapshot(lookup(inner, sizes, "region"), n_large="count(nullif(is_large, false))")
-
-        n_small = sized.count - sized.figures["n_large"]
-        if n_small:
-            n_tasks = max(
-                math.ceil(n_small / max_region_edges),
-                edges.sparkSession.sparkContext.defaultParallelism,
-            )
-            small = sized.rows.where("NOT is_large").selectExpr(
-                "src", "dst", f"pmod(xxhash64(region), {n_tasks}) AS task"
-            )
-            solved = small.groupBy("task").applyInArrow(
-                _solve_regions, "node bigint, leader bigint"
-            )
-            found.append(solved.selectExpr("node", "-1 AS pass", "leader"))
-        if not sized.figures["n_large"]:
-            break
-        edges = sized.rows.where("is_large").select("src", "dst")
-    else:
-        raise NotConvergedError(f"regions were still splitting after {max_passes} passes")
-
-    members = materialize(reduce(lambda earlier, later: earlier.union(later), found))
-    groups = members.groupBy("pass", "leader").agg(
-        F.expr("min(node) AS first_node"), F.expr("count(1) AS size")
-    )
-    return lookup(members, groups.where("size > 1"), ["pass", "leader"]).select(
-        "node", "first_node", "size"
-    )
+        settled = regions.where("upstream = downstream")
+        found.append(settled.selectExpr("node", "upstream AS leader"))
+
+        inner = _edges_within_regions(edges, regions, max_region_edges)
+        found.append(_solve_small_regions(inner, max_region_edges))
+        if inner.figures["n_small"] == inner.count:
+            return _named_groups(found)
+        edges = inner.rows.where("is_large").select("src", "dst")
+    raise NotConvergedError(f"regions were still splitting after {max_passes} passes")

@@ -5,6 +5,8 @@ all nodes moving at once. In a sweep a random part of the nodes each join the ne
 that raises modularity most; the rest stand still, which keeps pairs from swapping places forever.
 Communities then become the nodes of the next level. At the end single papers may move once more,
 which repairs merges that were made too early.
+
+A node's `volume` is the weight of its edges, and a community's `mass` the volume of its nodes.
 """
 
 from dataclasses import dataclass
@@ -59,16 +61,14 @@ class Hierarchy:
 
 def _store_level(edges: DataFrame) -> Snapshot:
     """Merge symmetric (src, dst, weight) rows. Every node gets a loop that carries its `volume`."""
-    rows = edges.selectExpr(
-        "src", "stack(2, dst, weight, NULL, src, 0L, weight) AS (dst, weight, volume)"
-    )
-    merged = rows.groupBy("src", "dst").agg(
-        F.expr("sum(weight) AS weight"), F.expr("sum(volume) AS volume")
-    )
-    inside, by_chance = (
-        "sum(if(src = dst, weight, 0)) / sum(weight)",
-        "sum(pow(volume, 2)) / pow(sum(weight), 2)",
+    and_loop = "stack(2, dst, weight, NULL, src, 0L, weight) AS (dst, weight, volume)"
+    merged = (
+        edges.selectExpr("src", and_loop)
+        .groupBy("src", "dst")
+        .agg(F.expr("sum(weight) AS weight"), F.expr("sum(volume) AS volume"))
     )
+    inside = "sum(if(src = dst, weight, 0)) / sum(weight)"
+    by_chance = "sum(pow(volume, 2)) / pow(sum(weight), 2)"
     return snapshot(
         merged, total="coalesce(sum(weight), 1)", modularity=f"coalesce({inside} - {by_chance}, 0)"
     )
@@ -105,23 +105,17 @@ def _best_moves(messages: DataFrame, total_weight: int) -> DataFrame:
 
 def _move_nodes(level: Snapshot, start: DataFrame, number: int) -> DataFrame:
     """Improve a stored assignment (node, community, volume) of a level's nodes."""
-    with adjacency(
-        with_end(level.rows.drop("volume"), _volumes(level), "dst"), level.count
-    ) as edges:
+    start = start.withColumn("turn", F.lit(number * SWEEPS_PER_LEVEL))
+    weighted = with_end(level.rows.drop("volume"), _volumes(level), "dst")
+    with adjacency(weighted, level.count) as edges:
 
         def sweep(nodes: DataFrame) -> DataFrame:
             masses = nodes.groupBy("community").agg(F.expr("sum(volume) AS mass"))
-            return _best_moves(
-                edges.follow(lookup(nodes, masses, "community")), level.figures["total"]
-            )
-
-        state = snapshot(
-            sweep(
-                start.selectExpr(
-                    "node", "community", "volume", f"{number * SWEEPS_PER_LEVEL} AS turn"
-                )
-            )
-        )
+            messages = edges.follow(lookup(nodes, masses, "community"))
+            return _best_moves(messages, level.figures["total"])
+
+        # A sweep reads its input twice, so each one is stored.
+        state = snapshot(sweep(start))
         for _ in range(SWEEPS_PER_LEVEL - 1):
             state = advance(state, sweep, 1)
     return state.rows.select("node", "community")
@@ -137,9 +131,8 @@ def modularity_hierarchy(links: DataFrame) -> Hierarchy:
         gain = coarser.figures["modularity"] - level.figures["modularity"]
         if gain > 0 or not names:
             names.append(f"level_{len(names) + 1}")
-            members = lookup(members, moved.toDF("community", names[-1]), "community").withColumn(
-                "community", F.col(names[-1])
-            )
+            members = lookup(members, moved.toDF("community", names[-1]), "community")
+            members = members.withColumn("community", F.col(names[-1]))
         if gain <= MIN_RELATIVE_GAIN * abs(coarser.figures["modularity"]):
             break
         level = coarser

@@ -12,20 +12,33 @@ from citeweave.storage.scratch import materialize
 BLOCK_SIZE = 128
 
 
-def pairs_within(members: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+def pairs_within(
+    members: DataFrame, anchors: str = "true", block_size: int = BLOCK_SIZE
+) -> DataFrame:
     """Pair the items of each group, with a < b, given distinct (group, item) rows of any types.
 
     Use it where the pairs are the result, or on groups that a filter has already thinned out. The
-    rows are read twice, so they should be stored. Returns (grp, group_size, a, b).
+    rows are read twice, so they should be stored. Only pairs with an `item` that meets the
+    condition `anchors` are formed. Returns (grp, group_size, a, b).
     """
-    members = members.toDF("grp", "item")
-    sizes = members.groupBy("grp").agg(F.expr("count(1) AS group_size")).where("group_size > 1")
-    n_blocks = f"ceil(group_size / {block_size})"
-    placed = lookup(members, sizes, "grp").selectExpr(
-        "*", f"pmod(xxhash64(item), {n_blocks}) AS block"
+    members = members.toDF("grp", "item").withColumn("is_anchor", F.expr(anchors))
+    layouts = (
+        members.groupBy("grp")
+        .agg(
+            F.expr("count(1) AS group_size"),
+            F.expr(f"ceil(count_if(is_anchor) / {block_size}) AS anchor_blocks"),
+            F.expr(f"ceil(count_if(NOT is_anchor) / {block_size}) AS other_blocks"),
+        )
+        .where("group_size > 1 AND anchor_blocks > 0")
     )
-    copies = placed.selectExpr("*", f"explode(sequence(0, {n_blocks} - 1)) AS other").selectExpr(
-        "*", "least(block, other) AS low", "greatest(block, other) AS high"
+    # Anchors fill blocks 0, 1, ... and meet every block. The others fill -1, -2, ... and meet
+    # those.
+    block = "if(is_anchor, pmod(hash(item), anchor_blocks), -1 - pmod(hash(item), other_blocks))"
+    partners = "sequence(if(is_anchor, -other_blocks, 0), anchor_blocks - 1)"
+    copies = (
+        lookup(members, layouts, "grp")
+        .selectExpr("*", f"{block} AS block", f"explode({partners}) AS partner")
+        .selectExpr("*", "least(block, partner) AS low", "greatest(block, partner) AS high")
     )
     # A fixed partition count keeps Spark from merging partitions that look small but will multiply.
     tiles = (
@@ -37,11 +50,9 @@ def pairs_within(members: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
         )
     )
     return (
-        tiles.selectExpr(
-            "grp", "group_size", "low = high AS is_one_block", "rights", "explode(lefts) AS x"
-        )
-        .selectExpr("grp", "group_size", "is_one_block", "x", "explode(rights) AS y")
-        .where("NOT is_one_block OR x < y")
+        tiles.selectExpr("*", "explode(lefts) AS x")
+        .selectExpr("*", "explode(rights) AS y")
+        .where("low < high OR x < y")
         .selectExpr("grp", "group_size", "least(x, y) AS a", "greatest(x, y) AS b")
     )
 
@@ -59,6 +70,31 @@ def _signature_bit(element: str) -> str:
     return f"shiftleft(1L, hash({element}) & 63)"
 
 
+def _outlines(members: DataFrame, shared: DataFrame, tail_length: int) -> DataFrame:
+    """Store each item's `tail` of most frequent elements, its `size` and its `signature`."""
+    last = top_per_group(shared, ["item"], [F.desc("rarity")], tail_length)
+    tails = last.groupBy("item").agg(F.expr("sort_array(collect_list(rarity)) AS tail"))
+    summaries = members.groupBy("item").agg(
+        F.expr("count(1) AS size"), F.expr(f"bit_or({_signature_bit('element')}) AS signature")
+    )
+    return materialize(tails.join(summaries, "item"))
+
+
+def _with_probes(candidates: DataFrame, outlines: DataFrame) -> DataFrame:
+    """Give each candidate the `elements` of its earlier tail, and the `item` to seek them in."""
+    a_is_earlier = "src_tail[0] < dst_tail[0]"
+    return with_both_ends(candidates.toDF("src", "dst", "n_in_heads"), outlines).selectExpr(
+        "src AS a",
+        "dst AS b",
+        "src_size AS size_a",
+        "dst_size AS size_b",
+        "n_in_heads",
+        f"if({a_is_earlier}, src_tail, dst_tail).element AS elements",
+        f"if({a_is_earlier}, dst, src) AS item",
+        f"if({a_is_earlier}, dst_signature, src_signature) AS signature",
+    )
+
+
 def overlapping_pairs(members: DataFrame, min_common: int) -> DataFrame:
     """Find all pairs of items that have at least `min_common` elements in common.
 
@@ -71,40 +107,26 @@ def overlapping_pairs(members: DataFrame, min_common: int) -> DataFrame:
     if min_common < 2:
         raise ValueError("min_common must be at least 2")
     members = members.toDF("item", "element")
-    shared = _with_frequency(members).selectExpr(
-        "item", "element", "struct(frequency, element) AS rarity"
-    )
-    last = top_per_group(shared, ["item"], [F.desc("rarity")], min_common - 1)
-    tails = last.groupBy("item").agg(F.expr("sort_array(collect_list(rarity)) AS tail"))
-    outlines = members.groupBy("item").agg(
-        F.expr("count(1) AS size"), F.expr(f"bit_or({_signature_bit('element')}) AS signature")
-    )
-    items = materialize(tails.join(outlines, "item"))
+    shared = _with_frequency(members).withColumn("rarity", F.struct("frequency", "element"))
+    outlines = _outlines(members, shared, min_common - 1)
 
-    heads = lookup(shared, items, "item").where("rarity < tail[0]").select("element", "item")
+    heads = lookup(shared, outlines, "item").where("rarity < tail[0]")
     candidates = (
-        pairs_within(materialize(heads)).groupBy("a", "b").agg(F.expr("count(1) AS n_in_heads"))
-    )
-    sides = with_both_ends(candidates.toDF("src", "dst", "n_in_heads"), items).selectExpr(
-        "src AS a", "dst AS b", "src_size AS size_a", "dst_size AS size_b", "n_in_heads",
-        """if(src_tail[0] < dst_tail[0],
-              struct(src_tail.element AS elements, dst AS item, dst_signature AS signature),
-              struct(dst_tail.element AS elements, src AS item, src_signature AS signature)) AS probe""",
+        pairs_within(materialize(heads.select("element", "item"))).groupBy("a", "b").count()
     )
 
-    pair = ["a", "b", "size_a", "size_b", "n_in_heads"]
-    possible = f"filter(probe.elements, e -> probe.signature & {_signature_bit('e')} != 0)"
-    hopeful = sides.where(f"n_in_heads + size({possible}) >= {min_common}")
-    probes = hopeful.selectExpr(*pair, "probe.item", "explode(probe.elements) AS element")
-    checked = lookup(
-        probes,
-        shared.selectExpr("item", "element", "true AS is_common"),
-        ["item", "element"],
-        "left",
+    maybe_common = f"filter(elements, e -> signature & {_signature_bit('e')} != 0)"
+    probes = (
+        _with_probes(candidates, outlines)
+        .where(f"n_in_heads + size({maybe_common}) >= {min_common}")
+        .selectExpr("*", "explode(elements) AS element")
     )
-    counted = checked.groupBy(*pair).agg(F.expr("n_in_heads + count(is_common) AS n_common"))
-    return counted.where(f"n_common >= {min_common}").select(
-        "a", "b", "n_common", "size_a", "size_b"
+    return (
+        lookup(probes, shared, ["item", "element"], "left")
+        .groupBy("a", "b", "size_a", "size_b", "n_in_heads")
+        .agg(F.expr("n_in_heads + count(frequency) AS n_common"))
+        .where(f"n_common >= {min_common}")
+        .select("a", "b", "n_common", "size_a", "size_b")
     )
 
 
@@ -128,12 +150,12 @@ def similar_pairs(members: DataFrame, min_similarity: float, min_size: int = 1)
     histogram = shared.groupBy("item", "size", "frequency").agg(F.expr("count(1) AS n_elements"))
     n_left = F.sum("n_elements").over(Window.partitionBy("item").orderBy(F.desc("frequency")))
     positions = histogram.withColumn("n_left", n_left).where(f"n_left >= {bound} * size")
-    prefixes = lookup(
-        shared, positions.select("item", "frequency", "n_left"), ["item", "frequency"]
-    )
+    prefixes = materialize(lookup(shared, positions, ["item", "size", "frequency"]))
 
+    # The smaller item of a pair needs at least the overlap that it would with one of its own size.
+    can_be_smaller = f"item.n_left * (1 + {bound}) >= {bound} * 2 * item.size"
     candidates = (
-        pairs_within(materialize(prefixes).selectExpr("element", "struct(item, size, n_left)"))
+        pairs_within(prefixes.selectExpr("element", "struct(item, size, n_left)"), can_be_smaller)
         .where(f"least(a.n_left, b.n_left) * (1 + {bound}) >= {bound} * (a.size + b.size)")
         .selectExpr("a.item AS a", "b.item AS b", "a.size + b.size AS n_both")
         .distinct()

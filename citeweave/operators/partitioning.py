@@ -31,12 +31,13 @@ def _trade(messages: DataFrame) -> DataFrame:
         F.expr("max(struct(n_links, piece, lot)) FILTER (WHERE lot IS NOT NULL) AS here"),
         F.expr("max(struct(n_links, piece, lot)) FILTER (WHERE lot IS NULL) AS there"),
     )
+    is_willing = f"there IS NOT NULL AND pmod(here.lot, 100) < {MOVING_PERCENT}"
     wishes = views.selectExpr(
         "dst AS node",
         "here.piece",
         "here.lot",
         "there.n_links - here.n_links AS gain",
-        f"if(there IS NOT NULL AND pmod(here.lot, 100) < {MOVING_PERCENT}, there.piece, here.piece) AS wanted",
+        f"if({is_willing}, there.piece, here.piece) AS wanted",
     )
     # These windows see at most the nodes of two pieces.
     border = (
@@ -61,18 +62,14 @@ def balanced_pieces(
 
     `links` are the distinct, symmetric (src, dst) rows among `nodes`. Returns (node, piece).
     """
-    links = snapshot(links)
-    hierarchy = modularity_hierarchy(links.rows)
-    line = number_rows(
-        nodes.join(hierarchy.members, "node", "left"),
-        [*reversed(hierarchy.levels), "node"],
-        "position",
-    )
-    piece = f"CAST(position AS decimal(19)) * {math.ceil(line.count / max_size)} DIV {max(line.count, 1)} AS piece"
-    state = snapshot(line.rows.selectExpr("node", piece, "xxhash64(node) AS lot"))
-    with adjacency(
-        with_loops(links.rows, line.rows.select("node")), links.count + line.count
-    ) as edges:
-        return (
-            advance(state, lambda pieces: _trade(edges.follow(pieces)), n_trades).rows.drop("lot")
-        )
+    stored = snapshot(links)
+    hierarchy = modularity_hierarchy(stored.rows)
+    placed = nodes.join(hierarchy.members, "node", "left")
+    line = number_rows(placed, [*reversed(hierarchy.levels), "node"], "position")
+
+    n_pieces = math.ceil(line.count / max_size)
+    piece = f"CAST(position AS decimal(19)) * {n_pieces} DIV {max(line.count, 1)}"
+    state = snapshot(line.rows.selectExpr("node", f"{piece} AS piece", "xxhash64(node) AS lot"))
+    with adjacency(with_loops(stored.rows, nodes), stored.count + line.count) as edges:
+        state = advance(state, lambda pieces: _trade(edges.follow(pieces)), n_trades)
+    return state.rows.drop("lot")

@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from citeweave.storage.scratch import snapshot
+from citeweave.storage.scratch import Snapshot, snapshot
 
 # `monotonically_increasing_id` keeps the row's place in its partition in this many low bits.
 _ROW_BITS = 33
@@ -63,6 +63,22 @@ def top_rows(rows: DataFrame, order: Sequence[Column | str], k: int) -> DataFram
     return leaders.withColumn("place", F.row_number().over(Window.orderBy(*order)).cast("long"))
 
 
+def uniform_sample(table: Snapshot, size: int, seed: int) -> DataFrame:
+    """Store the `size` distinct rows of lowest hash: the same ones whatever the order of the rows.
+
+    Only rows under a bound are ranked, so that tasks do not each send `size` of their own. The
+    bound should let twice the needed rows through, and is raised if it ever does not suffice.
+    """
+    lot = F.xxhash64(*table.rows.columns, F.lit(seed))
+    share = 2 * size / max(table.count, 1)
+    while True:
+        entrants = table.rows.where(lot / 2.0**64 + 0.5 <= share)
+        sample = snapshot(entrants.orderBy(lot, *entrants.columns).limit(size))
+        if sample.count == min(size, table.count):
+            return sample.rows
+        share *= 4
+
+
 def totals_from(histogram: DataFrame, key: str, **sums: str) -> DataFrame:
     """Add to each row of a histogram the named sums over the rows whose key is at least its own.
 

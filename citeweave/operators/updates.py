@@ -45,16 +45,16 @@ def upsert_papers(tables: TableSet, records: DataFrame) -> DataFrame:
 
 def latest_changes(changes: DataFrame) -> DataFrame:
     """Keep each id's greatest change by (changed_at, change_id), whenever it arrived."""
-    latest = F.expr(
-        "max_by(struct(changed_at, change_id, op, title, year, refs), (changed_at, change_id)) AS latest"
-    )
+    change = F.struct("changed_at", "change_id", "op", "title", "year", "refs")
+    latest = F.max_by(change, F.struct("changed_at", "change_id")).alias("latest")
     return changes.where("id IS NOT NULL").groupBy("id").agg(latest).select("id", "latest.*")
 
 
 # Deletions stay in this table, so that an older upsert that arrives later cannot revive a paper.
 LATEST_CHANGES = MergedTable(
     "latest_changes",
-    "id string, changed_at timestamp_ntz, change_id bigint, op string, title string, year bigint, refs array<string>",
+    "id string, changed_at timestamp_ntz, change_id bigint, op string, "
+    "title string, year bigint, refs array<string>",
     latest_changes,
 )
 

@@ -32,10 +32,14 @@ def pagerank(network: Network, tolerance: float = 0.009, max_steps: int = 500) -
             sent = edges.follow(
                 state.selectExpr("node", "total", f"{held} AS held", f"{share} AS share")
             )
-            received = sent.where("src = dst OR share > 0").groupBy("dst").agg(
-                F.expr("sum(if(src = dst, total, share)) AS total"),
-                F.expr("sum(if(src = dst, held, share)) AS gain"),
-                F.expr("max(degree) AS degree"),
+            received = (
+                sent.where("src = dst OR share > 0")
+                .groupBy("dst")
+                .agg(
+                    F.expr("sum(if(src = dst, total, share)) AS total"),
+                    F.expr("sum(if(src = dst, held, share)) AS gain"),
+                    F.expr("max(degree) AS degree"),
+                )
             )
             return received.withColumnRenamed("dst", "node")
 

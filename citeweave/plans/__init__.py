@@ -1,4 +1,4 @@
-"""Jobs: functions of (spark, data_dir) that read the tables of a data folder and return a DataFrame.
+"""Jobs: functions of (spark, data_dir) that read a data folder's tables and return a DataFrame.
 
 Jobs that also write files take an `output` folder; without one they make a new folder inside
 `spark.checkpoint.dir`. Each `<module>_sql` states the results of its sibling module in plain DuckDB

@@ -2,7 +2,9 @@
 
 from citeweave.plans.common_sql import CITATIONS, STORED, statement
 
-_DEGREES = "degrees AS MATERIALIZED (SELECT id, count(dst) AS degree FROM ids LEFT JOIN neighbours ON src = id GROUP BY id)"
+_DEGREES = """
+    degrees AS MATERIALIZED (
+        SELECT id, count(dst) AS degree FROM ids LEFT JOIN neighbours ON src = id GROUP BY id)"""
 
 TRIANGLE_COUNTS = statement(
     STORED,

@@ -99,15 +99,14 @@ def component_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     members = graph.vertices.join(degrees(graph.edges), "vid").join(
         graph_components(graph).members, "vid"
     )
+    hub = "struct(paper_id AS hub_id, title AS hub_title, degree AS hub_degree)"
     profiles = members.groupBy("cluster").agg(
         F.expr("min(vid) AS component_id"),
         F.expr("count(1) AS n_vertices"),
         F.expr("sum(out_degree) AS n_edges"),
         F.expr("min(year) AS first_year"),
         F.expr("max(year) AS last_year"),
-        F.expr(
-            "min_by(struct(paper_id AS hub_id, title AS hub_title, degree AS hub_degree), struct(-degree, vid)) AS hub"
-        ),
+        F.expr(f"min_by({hub}, struct(-degree, vid)) AS hub"),
     )
     return profiles.where("n_vertices > 1").select("*", "hub.*").drop("cluster", "hub")
 

@@ -93,7 +93,8 @@ UPDATE_COMPONENTS = statement(
     components(
         "earlier",
         "SELECT id FROM papers WHERE id IS NOT NULL",
-        "FROM (SELECT id, unnest(refs) AS ref FROM papers) WHERE id IS NOT NULL AND ref IN (SELECT id FROM papers)",
+        """FROM (SELECT id, unnest(refs) AS ref FROM papers)
+           WHERE id IS NOT NULL AND ref IN (SELECT id FROM papers)""",
     ),
     """SELECT vid AS paper_id, later.component_id, earlier.component_id AS old_component_id
        FROM later LEFT JOIN earlier USING (vid)""",

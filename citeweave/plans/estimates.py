@@ -15,6 +15,7 @@ from citeweave.operators.distances import pairs_within_hops
 from citeweave.operators.frequent import frequent_values
 from citeweave.operators.graph import all_degrees, closed_graph
 from citeweave.operators.joins import lookup, with_end
+from citeweave.operators.ranking import uniform_sample
 from citeweave.sinks.viewers import edge_ends, write_json_pair
 from citeweave.sources.tables import read_table
 from citeweave.storage.scratch import materialize, output_folder, snapshot
@@ -28,6 +29,11 @@ QUANTILES_PER_MILLE = (250, 500, 750, 900, 990, 999)
 QUANTILE_ACCURACY = 10_000
 
 
+def _sketch(value: str) -> str:
+    """An aggregate that sketches distinct values. Hashing them first makes empty strings count."""
+    return f"hll_sketch_agg(if({value} IS NULL, NULL, xxhash64({value})), {SKETCH_BITS})"
+
+
 def approx_yearly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size up a collection: its distinct papers, cited works and authors, per year and overall.
 
@@ -35,31 +41,23 @@ def approx_yearly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns (period, n_rows, n_papers, n_cited, n_authors); only `n_rows` is exact.
     """
     kinds = {"papers": "array(id)", "cited": "refs", "authors": "array_remove(authors.id, '')"}
-    rows = read_table(spark, data_dir, "papers").where("id IS NOT NULL")
-    lists = rows.selectExpr(
-        "year", f"posexplode(array({', '.join(kinds.values())})) AS (kind, listed)"
-    )
-    # Values are hashed first, because the sketches would pass over an empty string.
-    values = lists.selectExpr("year", "kind", "explode(listed) AS value").where("value IS NOT NULL")
+    sketches = [
+        F.expr(f"{_sketch('value')} FILTER (WHERE kind = {kind}) AS {name}")
+        for kind, name in enumerate(kinds)
+    ]
     yearly = materialize(
-        values.groupBy("year").agg(
-            F.expr("count_if(kind = 0) AS n_rows"),
-            *(
-                F.expr(
-                    f"hll_sketch_agg(xxhash64(value), {SKETCH_BITS}) FILTER (WHERE kind = {kind}) AS {name}"
-                )
-                for kind, name in enumerate(kinds)
-            ),
-        )
+        read_table(spark, data_dir, "papers")
+        .where("id IS NOT NULL")
+        .selectExpr("year", f"posexplode(array({', '.join(kinds.values())})) AS (kind, listed)")
+        .selectExpr("year", "kind", "explode(listed) AS value")
+        .groupBy("year")
+        .agg(F.expr("count_if(kind = 0) AS n_rows"), *sketches)
+        .selectExpr("coalesce(string(year), 'unknown') AS period", "n_rows", *kinds)
     )
     overall = yearly.selectExpr(
         "'all'", "coalesce(sum(n_rows), 0)", *(f"hll_union_agg({name})" for name in kinds)
     )
-    periods = (
-        yearly.selectExpr("coalesce(string(year), 'unknown') AS period", "n_rows", *kinds)
-        .union(overall)
-    )
-    return periods.selectExpr(
+    return yearly.union(overall).selectExpr(
         "period", "n_rows", *(f"hll_sketch_estimate({name}) AS n_{name}" for name in kinds)
     )
 
@@ -82,16 +80,12 @@ def approx_venue_reach(spark: SparkSession, data_dir: str) -> DataFrame:
         .selectExpr("paper_id", "explode(authors.id) AS author_id")
         .where("author_id != ''")
     )
-    bylines = named.groupBy("paper_id").agg(
-        F.expr(f"hll_sketch_agg(author_id, {SKETCH_BITS}) AS authors")
-    )
+    bylines = named.groupBy("paper_id").agg(F.expr(f"{_sketch('author_id')} AS authors"))
     reach = (
         lookup(citing, bylines, "paper_id", "left")
         .groupBy("venue")
         .agg(
-            F.expr(
-                f"hll_sketch_estimate(hll_sketch_agg(xxhash64(paper_id), {SKETCH_BITS})) AS n_citing_papers"
-            ),
+            F.expr(f"hll_sketch_estimate({_sketch('paper_id')}) AS n_citing_papers"),
             F.expr("hll_sketch_estimate(hll_union_agg(authors)) AS n_citing_authors"),
         )
     )
@@ -151,9 +145,7 @@ def sample_graph_for_viewer(
     """
     papers = read_table(spark, data_dir, "papers")
     cited = snapshot(citations(papers))
-    sample = materialize(
-        cited.rows.orderBy(F.xxhash64("src", "dst", F.lit(seed)), "src", "dst").limit(size)
-    )
+    sample = uniform_sample(cited, size, seed)
     ends = lookup(papers, sample.selectExpr("explode(array(src, dst)) AS id"), "id", "left_semi")
     write_json_pair(
         f"{output_folder(spark, output, 'sample')}/sample",

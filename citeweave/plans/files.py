@@ -110,13 +110,12 @@ def check_saved_graphs(spark: SparkSession, data_dir: str) -> DataFrame:
     for end in ("source", "target"):
         found = nodes.selectExpr("graph_name", f"id AS {end}", f"true AS has_{end}")
         checked = lookup(checked, found, ["graph_name", end], "left")
+    lacks_end = "has_source IS NULL OR has_target IS NULL"
     return checked.groupBy("graph_name").agg(
         F.expr("sum(if(kind = 'bad_file', count, 0)) AS n_bad_files"),
         F.expr("sum(if(kind = 'node', count, 0)) AS n_nodes"),
         F.expr("sum(if(kind = 'edge', count, 0)) AS n_edges"),
         F.expr("sum(if(kind = 'node', count - 1, 0)) AS n_repeated_nodes"),
         F.expr("sum(if(kind = 'edge', count - 1, 0)) AS n_repeated_edges"),
-        F.expr(
-            "sum(if(kind = 'edge' AND (has_source AND has_target) IS NULL, count, 0)) AS n_dangling_edges"
-        ),
+        F.expr(f"sum(if(kind = 'edge' AND ({lacks_end}), count, 0)) AS n_dangling_edges"),
     )

@@ -4,10 +4,15 @@ from citeweave.plans.common_sql import COMPONENTS, GRAPH, STORED, label, stateme
 
 
 def _elements(vertices: str, edges: str) -> str:
-    return f"SELECT 'vertex' AS kind, * FROM ({vertices}) UNION ALL BY NAME SELECT 'edge' AS kind, * FROM ({edges})"
+    return f"""
+        SELECT 'vertex' AS kind, * FROM ({vertices})
+        UNION ALL BY NAME
+        SELECT 'edge' AS kind, * FROM ({edges})"""
 
 
-_TITLED = f"titled AS MATERIALIZED (SELECT *, {label('title')} AS label FROM vertices WHERE title IS NOT NULL)"
+_TITLED = f"""
+    titled AS MATERIALIZED (
+        SELECT *, {label("title")} AS label FROM vertices WHERE title IS NOT NULL)"""
 _TITLED_EDGES = (
     "FROM edges WHERE src IN (SELECT vid FROM titled) AND dst IN (SELECT vid FROM titled)"
 )
@@ -25,7 +30,9 @@ WIDE_COLUMNS = """
            v12_authors, refs, v12_id
     FROM papers"""
 
-PREVIEW = "SELECT id, title, year FROM papers ORDER BY id NULLS LAST, title NULLS LAST, year NULLS LAST LIMIT 10"
+PREVIEW = """
+    SELECT id, title, year FROM papers
+    ORDER BY id NULLS LAST, title NULLS LAST, year NULLS LAST LIMIT 10"""
 
 PAPER_COUNT = "SELECT count(*) AS n_papers FROM papers"
 
@@ -51,7 +58,8 @@ OPEN_GRAPH = statement(
     STORED,
     GRAPH,
     _elements(
-        "FROM vertices UNION ALL BY NAME (SELECT dst AS vid FROM all_edges EXCEPT SELECT vid FROM vertices)",
+        """FROM vertices
+           UNION ALL BY NAME (SELECT dst AS vid FROM all_edges EXCEPT SELECT vid FROM vertices)""",
         _ALL_EDGES,
     ),
 )
@@ -123,7 +131,8 @@ COMPONENT_PAPERS = statement(
     COMPONENTS,
     """
     SELECT component_id, page, list(paper_id ORDER BY paper_id) AS papers FROM (
-        SELECT *, (row_number() OVER (PARTITION BY component_id ORDER BY paper_id) - 1) // 1000 AS page
+        SELECT *,
+               (row_number() OVER (PARTITION BY component_id ORDER BY paper_id) - 1) // 1000 AS page
         FROM (SELECT DISTINCT component_id, paper_id FROM vertex_rows JOIN labels USING (vid)
             WHERE size >= 5))
     GROUP BY ALL""",

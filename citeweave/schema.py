@@ -40,8 +40,20 @@ GRAPH_FIELDS = ("id", "title", "year", "refs")
 
 # What analysts get when a delivery is loaded into a table.
 ANALYST_FIELDS = (
-    "id", "title", "doi", "keywords", "n_citation", "year", "issn", "url", "abstract", "authors",
-    "doc_type", "v12_authors", "refs", "v12_id",
+    "id",
+    "title",
+    "doi",
+    "keywords",
+    "n_citation",
+    "year",
+    "issn",
+    "url",
+    "abstract",
+    "authors",
+    "doc_type",
+    "v12_authors",
+    "refs",
+    "v12_id",
 )
 
 

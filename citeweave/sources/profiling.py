@@ -51,11 +51,15 @@ def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         for body in batch["body"]:
             for record in _records(body.as_py()):
                 counts.update(_typed_paths(record))
-        yield pa.record_batch({
-            "path": pa.array([path.encode(errors="replace") for path, _ in counts], pa.string()),
-            "json_type": pa.array([_JSON_TYPES[kind] for _, kind in counts], pa.string()),
-            "n_values": pa.array(counts.values(), pa.int64()),
-        })
+        yield pa.record_batch(
+            {
+                "path": pa.array(
+                    [path.encode(errors="replace") for path, _ in counts], pa.string()
+                ),
+                "json_type": pa.array([_JSON_TYPES[kind] for _, kind in counts], pa.string()),
+                "n_values": pa.array(counts.values(), pa.int64()),
+            }
+        )
 
 
 def profile_fields(files: DataFrame) -> DataFrame:

@@ -64,12 +64,14 @@ def salvage_body(body: bytes) -> tuple[str, list[str]]:
 def _salvage_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         outcomes = [salvage_body(body.as_py()) for body in batch["body"]]
-        yield pa.record_batch({
-            "file_name": batch["file_name"],
-            "n_bytes": batch["n_bytes"],
-            "status": pa.array([status for status, _ in outcomes], pa.string()),
-            "records": pa.array([records for _, records in outcomes], pa.list_(pa.string())),
-        })
+        yield pa.record_batch(
+            {
+                "file_name": batch["file_name"],
+                "n_bytes": batch["n_bytes"],
+                "status": pa.array([status for status, _ in outcomes], pa.string()),
+                "records": pa.array([records for _, records in outcomes], pa.list_(pa.string())),
+            }
+        )
 
 
 def salvage_files(files: DataFrame) -> DataFrame:

@@ -1,37 +1,40 @@
 """Graphs that were exported for a viewer, as a pair of array files or as one document."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citeweave.functions.codecs import with_parsed_json
 
 _FILE_NAME = r"(?s)\A(.*?)(_vertices|_edges|)\.json\z"
-_EDGES = "array<struct<source: bigint, target: bigint>>"
+
+_NODE = "id bigint, label string, title string"
+_EDGE = "source bigint, target bigint"
 _DOCUMENT = (
-    f"nodes array<struct<id: bigint, label: string, title: string>>, edges {_EDGES}, links {_EDGES}"
+    f"nodes array<struct<{_NODE}>>, edges array<struct<{_EDGE}>>, links array<struct<{_EDGE}>>"
 )
-_ELEMENT = "id bigint, label string, title string, source bigint, target bigint"
+_ELEMENT_TYPES = {"id": "bigint", "label": "string", "source": "bigint", "target": "bigint"}
 
 
-def _node_and_edge_lists(files: DataFrame) -> DataFrame:
-    """Parse each file's `nodes` and `edges`. One is null if the file lacks its shape."""
-    named = files.where(F.col("file_name").rlike(_FILE_NAME)).withColumns({
-        "graph_name": F.regexp_extract("file_name", _FILE_NAME, 1),
-        "role": F.regexp_extract("file_name", _FILE_NAME, 2),
-    })
-    texts = named.selectExpr(
-        "*", "if(role = '', body, NULL) AS document_text", "if(role = '', NULL, body) AS array_text"
-    )
-    parsed = with_parsed_json(texts, "document_text", "document", _DOCUMENT, is_array=False)
-    parsed = with_parsed_json(parsed, "array_text", "items", _ELEMENT, is_array=True)
-    return parsed.selectExpr(
-        "file_name",
-        "graph_name",
-        """CASE role WHEN '' THEN document.nodes WHEN '_edges' THEN array()
-           ELSE transform(items, i -> if(i IS NULL, NULL, struct(i.id, i.label, i.title))) END AS nodes""",
-        """CASE role WHEN '' THEN coalesce(document.edges, document.links) WHEN '_vertices' THEN array()
-           ELSE transform(items, i -> if(i IS NULL, NULL, struct(i.source, i.target))) END AS edges""",
-    )
+def _element(kind: str, **values: Column) -> Column:
+    """A row of the result as a struct, with nulls for the values that are not given."""
+    fields = [
+        values[name].alias(name) if name in values else F.expr(f"{type_}(NULL) AS {name}")
+        for name, type_ in _ELEMENT_TYPES.items()
+    ]
+    return F.struct(F.expr(f"'{kind}' AS kind"), *fields)
+
+
+def _node(node: Column) -> Column:
+    return _element("node", id=node["id"], label=F.coalesce(node["label"], node["title"]))
+
+
+def _edge(edge: Column) -> Column:
+    return _element("edge", source=edge["source"], target=edge["target"])
+
+
+def _objects(array: str) -> Column:
+    """An array expression, or null if any of its elements is null rather than an object."""
+    return F.expr(f"if(forall({array}, item -> item IS NOT NULL), {array}, NULL)")
 
 
 def parse_saved_graphs(files: DataFrame) -> DataFrame:
@@ -42,26 +45,26 @@ def parse_saved_graphs(files: DataFrame) -> DataFrame:
     row of kind `file`, or only a row of kind `bad_file` if it is not valid JSON of its shape.
     Returns (file_name, graph_name, kind, id, label, source, target).
     """
-    lists = _node_and_edge_lists(files).selectExpr(
-        "*", "forall(nodes, n -> n IS NOT NULL) AND forall(edges, e -> e IS NOT NULL) AS is_valid"
+    named = (
+        files.where(F.col("file_name").rlike(_FILE_NAME))
+        .withColumn("graph_name", F.regexp_extract("file_name", _FILE_NAME, 1))
+        .withColumn("role", F.regexp_extract("file_name", _FILE_NAME, 2))
+        .withColumn("object_text", F.expr("if(role = '', body, NULL)"))
+        .withColumn("array_text", F.expr("if(role != '', body, NULL)"))
     )
+    parsed = with_parsed_json(named, "object_text", "document", _DOCUMENT, is_array=False)
+    parsed = with_parsed_json(parsed, "array_text", "items", f"{_NODE}, {_EDGE}", is_array=True)
 
-    def element(
-        kind: str,
-        node: str = "NULL",
-        label: str = "NULL",
-        source: str = "NULL",
-        target: str = "NULL",
-    ):
-        return f"""struct('{kind}' AS kind, bigint({node}) AS id, string({label}) AS label,
-                          bigint({source}) AS source, bigint({target}) AS target)"""
-
-    return lists.selectExpr(
-        "file_name",
-        "graph_name",
-        f"""inline(if(is_valid,
-                concat(array({element("file")}),
-                       transform(nodes, n -> {element("node", "n.id", "coalesce(n.label, n.title)")}),
-                       transform(edges, e -> {element("edge", source="e.source", target="e.target")})),
-                array({element("bad_file")})))""",
+    of_document = F.concat(
+        F.transform(_objects("document.nodes"), _node),
+        F.transform(_objects("coalesce(document.edges, document.links)"), _edge),
+    )
+    content = (
+        F.when(F.expr("role = '_vertices'"), F.transform(_objects("items"), _node))
+        .when(F.expr("role = '_edges'"), F.transform(_objects("items"), _edge))
+        .otherwise(of_document)
+    )
+    elements = F.coalesce(
+        F.concat(F.array(_element("file")), content), F.array(_element("bad_file"))
     )
+    return parsed.select("file_name", "graph_name", F.inline(elements))

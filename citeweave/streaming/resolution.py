@@ -65,6 +65,8 @@ def reference_states(tables: TableSet) -> DataFrame:
         "src_id",
         "dst_id",
         "coalesce(status, 'waiting') AS status",
-        """CASE status WHEN 'stored' THEN 0
-           WHEN 'arrived' THEN greatest(bigint(arrived_at - mentioned_at), 0) END AS wait_seconds""",
+        """CASE status
+             WHEN 'stored' THEN 0
+             WHEN 'arrived' THEN greatest(bigint(arrived_at - mentioned_at), 0)
+           END AS wait_seconds""",
     )

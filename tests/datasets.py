@@ -133,7 +133,8 @@ AWKWARD_ROWS = {
         for name, body in {
             "compact.json": json.dumps(_ODD_RECORDS, separators=(",", ":"), ensure_ascii=False),
             "indented.json": json.dumps(_ODD_RECORDS[:8], indent=2).replace("\n", "\r\n") + "\r\n",
-            "keys.json": '[{"ID": "upper", "id": "lower", "Title": 1.5, "indexed_abstract": {"The": [1e2, true]}}, {}]',
+            "keys.json": '[{"ID": "upper", "id": "lower", "Title": 1.5, '
+            '"indexed_abstract": {"The": [1e2, true]}}, {}]',
             "none.json": " [ ] ",
             "empty.json": "",
             "cut.json": '[{"id": "cut-1"}, {"id": "cut-2"}',
@@ -145,7 +146,9 @@ AWKWARD_ROWS = {
     "cut_files": [
         {"file_name": name, "body": body}
         for name, body in {
-            "in-character.json": '[{"id": "x", "references": ["a", "y"]}, {"id": "y"}, {"id": "é'.encode()[:-1],
+            "in-character.json": (
+                '[{"id": "x", "references": ["a", "y"]}, {"id": "y"}, {"id": "é'.encode()[:-1]
+            ),
             "known.json": b' {"id": "c", "references": ["a", "c"]}\0\0',
             "bad-byte.json": b'[{"id": "kept"}, {"id": "\xff"}, {"id": "lost"}]',
             "headless.json": b'"a"}, {"id": "never"}]',
@@ -169,11 +172,13 @@ AWKWARD_ROWS = {
         {"file_name": name, "body": body}
         for name, body in {
             "pair_vertices.json": '[{"id": 1}, {"id": 1, "label": ""}, {"id": 2, "label": null}]',
-            "pair_edges.json": '[{"source": 1, "target": 2}, {"source": 1, "target": 2}, {"source": 3, "target": 3}]',
+            "pair_edges.json": '[{"source": 1, "target": 2}, {"source": 1, "target": 2}, '
+            '{"source": 3, "target": 3}]',
             "half_vertices.json": '[{"id": 1}, {"id"',
             "half_edges.json": '[{"source": 1, "target": 1}]',
             "bare.json": '{"nodes": [], "links": []}',
-            "titled.json": '{"nodes": [{"id": 5, "title": "T"}], "links": [{"source": 5, "target": 6}]}',
+            "titled.json": '{"nodes": [{"id": 5, "title": "T"}], '
+            '"links": [{"source": 5, "target": 6}]}',
             "list.json": '[{"nodes": [], "edges": []}]',
             "object_edges.json": '{"source": 1, "target": 2}',
             "no-edges.json": '{"nodes": [{"id": 1}]}',

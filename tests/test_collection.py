@@ -22,13 +22,16 @@ def contents(spark, folder, *names) -> list:
     return [bag(frame.selectExpr("to_json(struct(*))")) for frame in frames]
 
 
-@pytest.mark.parametrize("job, names", [
-    (files.load_paper_files, ["papers", "quarantine"]),
-    (collection.build_graph_tables, ["vertices", "edges"]),
-    (collection.merge_delivery, [PAPERS, "quarantine"]),
-    (collection.apply_paper_changes, [PAPERS, CITATIONS]),
-    (components.update_components, ["labels"]),
-])
+@pytest.mark.parametrize(
+    "job, names",
+    [
+        (files.load_paper_files, ["papers", "quarantine"]),
+        (collection.build_graph_tables, ["vertices", "edges"]),
+        (collection.merge_delivery, [PAPERS, "quarantine"]),
+        (collection.apply_paper_changes, [PAPERS, CITATIONS]),
+        (components.update_components, ["labels"]),
+    ],
+)
 def test_a_rerun_leaves_the_tables_unchanged(spark, awkward_dir, tmp_path, job, names):
     job(spark, awkward_dir, str(tmp_path))
     first = contents(spark, tmp_path, *names)

@@ -13,10 +13,13 @@ from tests.datasets import read_rows, write_data_dir
 
 
 @pytest.mark.parametrize("folder", ["awkward_dir", "sample_dir"])
-@pytest.mark.parametrize("job, sql", [
-    pytest.param(estimates.approx_yearly_counts, estimates_sql.EXACT_YEARLY_COUNTS, id="years"),
-    pytest.param(estimates.approx_venue_reach, estimates_sql.EXACT_VENUE_REACH, id="venues"),
-])
+@pytest.mark.parametrize(
+    "job, sql",
+    [
+        pytest.param(estimates.approx_yearly_counts, estimates_sql.EXACT_YEARLY_COUNTS, id="years"),
+        pytest.param(estimates.approx_venue_reach, estimates_sql.EXACT_VENUE_REACH, id="venues"),
+    ],
+)
 def test_distinct_counts_are_within_five_percent(spark, request, folder, job, sql):
     data_dir = request.getfixturevalue(folder)
     found, exact = sorted(job(spark, data_dir).collect()), sorted(run_sql(data_dir, sql)[1])

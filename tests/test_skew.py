@@ -27,11 +27,13 @@ def skewed(spark, n_rows: int):
 
 
 def test_a_hot_key_is_split_even_between_two_aggregations_on_it(spark, as_if_large, configure):
-    configure({
-        "spark.sql.shuffle.partitions": 32,
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-    })
+    configure(
+        {
+            "spark.sql.shuffle.partitions": 32,
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        }
+    )
     rows = skewed(spark, 60_000)
     sizes = rows.groupBy("key").count()
     assert "skew=true" in final_plan(
@@ -82,6 +84,11 @@ def test_pairs_of_a_large_group_come_from_many_tasks(spark):
     assert len({row.task for row in pairs}) > 4
 
 
+def test_pairs_without_an_anchor_are_never_formed(spark):
+    members = spark.range(50_000).selectExpr("'everyone'", "id")
+    assert pairs_within(members, anchors="item < 2").count() == 2 * 49_998 + 1
+
+
 def sets_with_hubs() -> dict[int, set]:
     rng = random.Random(3)
     sets = {

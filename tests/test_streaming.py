@@ -56,14 +56,17 @@ def scattered(spark, churn, tmp_path_factory) -> str:
     return str(folder)
 
 
-@pytest.mark.parametrize("job", [
-    streams.stream_paper_files,
-    streams.stream_latest_papers,
-    streams.stream_daily_top_cited,
-    streams.stream_resolved_citations,
-    streams.stream_degree_filter,
-    streams.stream_components,
-])
+@pytest.mark.parametrize(
+    "job",
+    [
+        streams.stream_paper_files,
+        streams.stream_latest_papers,
+        streams.stream_daily_top_cited,
+        streams.stream_resolved_citations,
+        streams.stream_degree_filter,
+        streams.stream_components,
+    ],
+)
 def test_stops_just_before_and_just_after_a_commit_change_nothing(
     spark, churn, scattered, tmp_path, monkeypatch, job
 ):
@@ -86,10 +89,17 @@ def test_stops_just_before_and_just_after_a_commit_change_nothing(
     assert expected and bag(job(spark, scattered, str(tmp_path))) == expected
 
 
-@pytest.mark.parametrize("job, table, condition", [
-    (streams.stream_latest_papers, QUARANTINE, "id IS NULL"),
-    (streams.stream_daily_top_cited, LATE_CHANGES, "received_at > changed_at + INTERVAL 24 HOURS"),
-])
+@pytest.mark.parametrize(
+    "job, table, condition",
+    [
+        (streams.stream_latest_papers, QUARANTINE, "id IS NULL"),
+        (
+            streams.stream_daily_top_cited,
+            LATE_CHANGES,
+            "received_at > changed_at + INTERVAL 24 HOURS",
+        ),
+    ],
+)
 def test_side_tables_hold_each_unusable_change_once(spark, churn, tmp_path, job, table, condition):
     job(spark, churn, str(tmp_path), n_batches=2)
     expected = bag(run_sql(churn, f"SELECT DISTINCT * FROM paper_changes WHERE {condition}")[1])
