@@ -27,10 +27,11 @@ MAX_REGION_EDGES = 200_000
 
 
 def _spread(links: Adjacency, labels: DataFrame) -> Snapshot:
-    """Pass each node's `lowest` label on for a few steps, counting the changes of the last."""
+    """For a few steps, pass on each `lowest` label that is lower than it was `before`."""
     for _ in range(STEPS_PER_SNAPSHOT):
         labels = (
             links.follow(labels)
+            .where("src = dst OR lowest < before")
             .groupBy(F.expr("dst AS node"))
             .agg(
                 F.expr("min(lowest) AS lowest"),
@@ -44,7 +45,7 @@ def _jump(labels: DataFrame) -> DataFrame:
     """Give each node its label's label, which also reaches it. This shortens long chains."""
     jumps = labels.where("lowest != node").selectExpr("node AS lowest", "lowest AS further")
     followed = lookup(labels, jumps, "lowest", "left")
-    return followed.selectExpr("node", "coalesce(further, lowest) AS lowest")
+    return followed.selectExpr("node", "coalesce(further, lowest) AS lowest", "before")
 
 
 def _lowest_ranks(ranks: DataFrame, n_ranks: int, edges: Snapshot) -> DataFrame:
@@ -58,7 +59,7 @@ def _lowest_ranks(ranks: DataFrame, n_ranks: int, edges: Snapshot) -> DataFrame:
         "stack(2, 2 * src, 2 * dst, 2 * dst + 1, 2 * src + 1) AS (src, dst)"
     )
     with adjacency(with_loops(both_ways, nodes), 2 * (edges.count + n_ranks)) as links:
-        state = _spread(links, nodes.selectExpr("node", "node AS lowest"))
+        state = _spread(links, nodes.selectExpr("node", "node AS lowest", "node + 1 AS before"))
         while state.figures["n_changed"]:
             state, earlier = _spread(links, _jump(state.rows)), state
             earlier.discard()

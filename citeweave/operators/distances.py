@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citeweave.operators.adjacency import adjacency, advance, with_loops
+from citeweave.operators.adjacency import advance, neighbourhoods, with_loops
 from citeweave.operators.citations import Network
 from citeweave.storage.scratch import snapshot
 
@@ -17,7 +17,7 @@ def pairs_within_hops(network: Network, max_hops: int, sketch_bits: int = 10) ->
     """
     near = with_loops(network.links.symmetric(), network.nodes)
     counts = [network.n_papers, network.n_papers + 2 * network.links.count]
-    with adjacency(near, counts[1]) as edges:
+    with neighbourhoods(network) as edges:
 
         def widen(sketches: DataFrame) -> DataFrame:
             return (

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citeweave.operators.adjacency import adjacency, advance, with_loops
+from citeweave.operators.adjacency import advance, neighbourhoods, with_loops
 from citeweave.operators.citations import Network
 from citeweave.operators.joins import lookup
 from citeweave.storage.scratch import snapshot
@@ -21,7 +21,7 @@ def propagate_labels(network: Network, n_steps: int = 5) -> DataFrame:
     # All labels differ in the first vote, so the smallest wins without any counting.
     state = snapshot(voters.groupBy(F.expr("dst AS node")).agg(F.expr("min(src) AS label")))
 
-    with adjacency(voters, 2 * network.links.count + network.n_papers) as edges:
+    with neighbourhoods(network) as edges:
 
         def vote(labels: DataFrame) -> DataFrame:
             tally = edges.follow(labels).groupBy("dst", "label").count()

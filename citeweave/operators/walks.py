@@ -1,56 +1,86 @@
 """Scores from random walks along citations."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeweave.errors import NotConvergedError
-from citeweave.operators.adjacency import STEPS_PER_SNAPSHOT, adjacency, advance, with_loops
+from citeweave.operators.adjacency import (
+    STEPS_PER_SNAPSHOT,
+    Adjacency,
+    adjacency,
+    advance,
+    neighbourhoods,
+    with_loops,
+)
 from citeweave.operators.citations import Network, out_degrees
-from citeweave.storage.scratch import materialize, snapshot
+from citeweave.operators.joins import lookup
+from citeweave.storage.scratch import snapshot
 
 DAMPING = 0.85
 
 
+def _pass_on_gains(edges: Adjacency, state: DataFrame, min_gain: float) -> DataFrame:
+    """Advance (node, total, gain) by a few steps, in which gains under `min_gain` wait to add up.
+
+    Nodes with nothing to pass on join only the last step, so late steps touch little of the graph.
+    """
+    is_due = f"gain >= {min_gain}D"
+    rows = state.where(is_due)
+    for steps_left in reversed(range(STEPS_PER_SNAPSHOT)):
+        sent = (
+            edges.follow(rows)
+            .where(f"src = dst OR {is_due}")
+            .selectExpr(
+                "dst AS node",
+                "if(src = dst, total, gain * share) AS total",
+                f"if(src = dst, if({is_due}, 0, gain), gain * share) AS gain",
+            )
+        )
+        if not steps_left:
+            sent = sent.union(state.where(f"NOT {is_due}"))
+        rows = sent.groupBy("node").agg(F.expr("sum(total) AS total"), F.expr("sum(gain) AS gain"))
+    return rows
+
+
 def pagerank(network: Network, tolerance: float = 0.009, max_steps: int = 500) -> DataFrame:
     """Compute scores that sum to 1, every single one within `tolerance` of the exact value.
 
     Papers that cite nothing spread their score evenly, which only scales the solution. It is thus
     proportional to the sum over k of (damping x citations)^k applied to a vector of ones, and a
     step passes on each node's latest `gain`. Once no gain exceeds the tolerance, all that is still
-    to come adds less than that share to any node's total. Tiny gains are held back until they add
-    up, so after the first few steps most edges carry nothing. Returns (node, score).
+    to come adds less than that share to any node's total. Returns (node, score).
     """
     citations = network.links.directed()
-    nodes = materialize(out_degrees(network.nodes, citations))
+    shares = citations.groupBy("src").agg(F.expr(f"{DAMPING}D / count(1) AS share"))
+    weighted = with_loops(lookup(citations, shares, "src"), network.nodes)
     figures = {"largest_gain": "coalesce(max(gain), 0)", "mass": "sum(total)"}
+    state = snapshot(network.nodes.selectExpr("node", "1D AS total", "1D AS gain"), **figures)
 
-    with adjacency(with_loops(citations, nodes), network.links.count + network.n_papers) as edges:
+    with adjacency(weighted, network.links.count + network.n_papers) as edges:
+        for _ in range(0, max_steps, STEPS_PER_SNAPSHOT):
+            earlier = state
+            state = snapshot(_pass_on_gains(edges, earlier.rows, tolerance / 4), **figures)
+            earlier.discard()
+            if state.figures["largest_gain"] <= tolerance:
+                score = F.col("total") / F.lit(state.figures["mass"])
+                return state.rows.select("node", score.alias("score"))
+    raise NotConvergedError(f"PageRank was still changing after {max_steps} steps")
 
-        def step(state: DataFrame) -> DataFrame:
-            held = f"if(gain < {tolerance / 4}D, gain, 0)"
-            share = f"{DAMPING}D * (gain - {held}) / greatest(degree, 1)"
-            sent = edges.follow(
-                state.selectExpr("node", "total", f"{held} AS held", f"{share} AS share")
-            )
-            received = (
-                sent.where("src = dst OR share > 0")
-                .groupBy("dst")
-                .agg(
-                    F.expr("sum(if(src = dst, total, share)) AS total"),
-                    F.expr("sum(if(src = dst, held, share)) AS gain"),
-                    F.expr("max(degree) AS degree"),
-                )
-            )
-            return received.withColumnRenamed("dst", "node")
 
-        state = snapshot(nodes.selectExpr("node", "1D AS total", "1D AS gain", "degree"), **figures)
-        n_steps = 0
-        while state.figures["largest_gain"] > tolerance:
-            if n_steps >= max_steps:
-                raise NotConvergedError(f"PageRank was still changing after {max_steps} steps")
-            state = advance(state, step, STEPS_PER_SNAPSHOT, **figures)
-            n_steps += STEPS_PER_SNAPSHOT
-    return state.rows.select("node", (F.col("total") / F.lit(state.figures["mass"])).alias("score"))
+def _walk_one_step(edges: Adjacency, state: DataFrame) -> DataFrame:
+    """Spread each node's `gain` over its neighbours, and add what arrives to the `score`."""
+    own = [
+        F.expr(f"max({column}) FILTER (WHERE src = dst) AS {column}")
+        for column in ("score", "degree", "is_start")
+    ]
+    return (
+        edges.follow(state.selectExpr("*", f"{DAMPING}D * gain / greatest(degree, 1) AS share"))
+        .groupBy(F.expr("dst AS node"))
+        .agg(F.expr("sum(share) FILTER (WHERE src != dst OR degree = 0) AS gain"), *own)
+        .withColumn("score", F.expr("coalesce(score + gain, score, gain)"))
+    )
 
 
 def walk_scores(network: Network, starts: DataFrame, n_steps: int = 10) -> DataFrame:
@@ -61,40 +91,14 @@ def walk_scores(network: Network, starts: DataFrame, n_steps: int = 10) -> DataF
     score, is_start).
     """
     neighbours = network.links.symmetric()
-    nodes = out_degrees(network.nodes, neighbours).join(
-        starts.selectExpr("node", "true AS is_start"), "node", "left"
-    )
-    nodes = snapshot(nodes, n_starts="count(is_start)")
+    marks = starts.selectExpr("node", "true AS is_start")
+    marked = out_degrees(network.nodes, neighbours).join(marks, "node", "left")
+    nodes = snapshot(marked, n_starts="greatest(count(is_start), 1)")
     # Nodes that the walk cannot have reached yet hold null, which sums leave out.
-    first = f"if(is_start, {(1 - DAMPING) / max(nodes.figures['n_starts'], 1)!r}D, NULL)"
-    state = snapshot(
-        nodes.rows.selectExpr("node", f"{first} AS score", f"{first} AS gain", "degree", "is_start")
-    )
-
-    with adjacency(
-        with_loops(neighbours, network.nodes), 2 * network.links.count + network.n_papers
-    ) as edges:
+    first = F.when(F.col("is_start"), (1 - DAMPING) / nodes.figures["n_starts"])
+    state = snapshot(nodes.rows.withColumns({"score": first, "gain": first}))
 
-        def step(state: DataFrame) -> DataFrame:
-            sent = edges.follow(
-                state.selectExpr("*", f"{DAMPING}D * gain / greatest(degree, 1) AS share")
-            )
-            received = sent.groupBy("dst").agg(
-                F.expr("sum(share) FILTER (WHERE src != dst OR degree = 0) AS gain"),
-                *(
-                    F.expr(f"max({own}) FILTER (WHERE src = dst) AS {own}")
-                    for own in ("score", "degree", "is_start")
-                ),
-            )
-            return received.selectExpr(
-                "dst AS node",
-                "coalesce(score + gain, score, gain) AS score",
-                "gain",
-                "degree",
-                "is_start",
-            )
-
-        state = advance(state, step, n_steps)
-    return state.rows.where("score IS NOT NULL").selectExpr(
-        "node", "score", "is_start IS NOT NULL AS is_start"
-    )
+    with neighbourhoods(network) as edges:
+        state = advance(state, partial(_walk_one_step, edges), n_steps)
+    reached = state.rows.where("score IS NOT NULL")
+    return reached.selectExpr("node", "score", "is_start IS NOT NULL AS is_start")
