@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from citeweave.errors import DanglingEdgeError
 from citeweave.functions.aggregates import smallest_row
 from citeweave.functions.ids import IdFunction, vertex_id
+from citeweave.operators.citations import paper_ids
 from citeweave.operators.joins import lookup, restrict_edges, with_both_ends
 from citeweave.storage.scratch import materialize
 
@@ -71,15 +72,12 @@ def reference_edges(papers: DataFrame, vid: IdFunction = vertex_id) -> DataFrame
 
 def citation_edges(papers: DataFrame, vid: IdFunction = vertex_id) -> DataFrame:
     """An edge for every reference that is exactly the id of some record."""
-    known = (
-        papers.where("id IS NOT NULL")
-        .selectExpr("id AS ref")
-        .distinct()
-        .withColumn("dst", vid("ref"))
+    known = paper_ids(papers).toDF("ref").withColumn("dst", vid("ref"))
+    # Spark's size estimates ignore `explode`, so in an inner join it may broadcast all references.
+    # It cannot in an outer join, as long as no filter lets it turn that into an inner one.
+    return lookup(_references(papers, vid), known, "ref", "left").selectExpr(
+        "src", "explode(if(dst IS NULL, NULL, array(dst))) AS dst", f"'{CITES}' AS relationship"
     )
-    # Spark's size estimates ignore `explode`, so without the hint it may broadcast all references.
-    found = lookup(_references(papers, vid), known.hint("merge"), "ref")
-    return found.select("src", "dst", F.lit(CITES).alias("relationship"))
 
 
 def closed_graph(papers: DataFrame, vid: IdFunction = vertex_id) -> Graph:

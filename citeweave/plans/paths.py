@@ -13,7 +13,7 @@ from citeweave.operators.citations import (
 from citeweave.operators.joins import lookup
 from citeweave.operators.pairs import pairs_within
 from citeweave.operators.traversal import breadth_first, shortest_chains
-from citeweave.sinks.viewers import write_json_pairs_by
+from citeweave.sinks.viewers import edge_ends, write_json_pairs_by
 from citeweave.sources.tables import read_table
 from citeweave.storage.scratch import materialize, output_folder
 
@@ -65,18 +65,13 @@ def researcher_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     of the other, or nulls if there is none.
     """
     papers = read_table(spark, data_dir, "papers")
-    watched = materialize(
-        read_table(spark, data_dir, "watched_authors").select("author_id").dropna().distinct()
-    )
-    starts = lookup(paper_authors(papers), watched, "author_id", "left_semi").selectExpr(
-        "author_id AS origin", "paper_id AS node"
-    )
-    pairs = materialize(
-        pairs_within(watched.selectExpr("'watched'", "author_id")).selectExpr(
-            "a AS origin_a", "b AS origin_b"
-        )
-    )
-    answers = pairs.join(_chains(papers, starts, pairs), ["origin_a", "origin_b"], "left")
+    watched = read_table(spark, data_dir, "watched_authors").select("author_id").dropna().distinct()
+    written = lookup(paper_authors(papers), watched, "author_id", "left_semi")
+    starts = written.selectExpr("author_id AS origin", "paper_id AS node")
+
+    pairs = pairs_within(watched.selectExpr("'watched'", "author_id"))
+    pairs = materialize(pairs.selectExpr("a AS origin_a", "b AS origin_b"))
+    answers = pairs.join(_chains(papers, starts, pairs), pairs.columns, "left")
     return answers.toDF("author_a", "author_b", "hops", "path")
 
 
@@ -101,28 +96,24 @@ def paper_neighbourhoods(
 ) -> DataFrame:
     """Cut out the papers within two steps of each requested paper, as a piece for a viewer.
 
-    Writes `vertices` and `edges` as JSON Lines, with a subfolder per centre. Returns (centre_id,
-    paper_id, hops).
+    Writes a pair of JSON vertex and edge files per centre, numbered as in `index.json`. Returns
+    (centre_id, paper_id, hops).
     """
     papers = read_table(spark, data_dir, "papers")
+    requested = read_table(spark, data_dir, "path_requests").select("from_id")
     links = paper_links(papers)
-    centres = _requested_papers(
-        papers, read_table(spark, data_dir, "path_requests").select("from_id")
-    )
     with adjacency(links.symmetric(), 2 * links.count) as edges:
+        centres = _requested_papers(papers, requested)
         near = breadth_first(edges, centres, is_symmetric=True, max_hops=max_hops)
     near = near.toDF("centre_id", "paper_id", "hops")
 
-    leaving = lookup(links.directed(), near.selectExpr("centre_id", "paper_id AS src"), "src")
-    inside = lookup(
-        leaving, near.selectExpr("centre_id", "paper_id AS dst"), ["centre_id", "dst"], "left_semi"
-    )
-    write_json_pairs_by(
-        output_folder(spark, output, "neighbourhoods"),
-        "centre_id",
-        near.join(paper_titles(papers), "paper_id").selectExpr(
-            "centre_id", "paper_id AS id", "title AS label", "hops"
-        ),
-        inside.selectExpr("centre_id", "src AS source", "dst AS target"),
+    titled = lookup(near, paper_titles(papers), "paper_id")
+    nodes = titled.selectExpr("centre_id", "paper_id AS id", "title AS label", "hops")
+    leaving = lookup(
+        edge_ends(links.directed()), near.selectExpr("centre_id", "paper_id AS source"), "source"
     )
+    targets = near.selectExpr("centre_id", "paper_id AS target")
+    inside = lookup(leaving, targets, targets.columns, "left_semi").select(*leaving.columns)
+    folder = output_folder(spark, output, "neighbourhoods")
+    write_json_pairs_by(folder, near.where("hops = 0").select("centre_id"), nodes, inside)
     return near

@@ -6,17 +6,19 @@ their concatenation in path order is the document, and the target only names tha
 the target is replaced in one step, after all the work has succeeded.
 """
 
+import itertools
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeweave.functions.codecs import DELIMITER, delimited_record, json_record
 from citeweave.session import concurrently
-from citeweave.storage.files import FileSlice, OwnFolder
+from citeweave.storage.files import FileSlice, FileSystem, OwnFolder
 from citeweave.storage.scratch import measured
 
 SINGLE_FILE_SETTING = "spark.citeweave.maxSingleFileBytes"
@@ -53,46 +55,77 @@ class Document:
         return records.select(F.from_json("text", schema).alias("record")).select("record.*")
 
 
-def _write_lines(section: Section, parts: OwnFolder, folder: str) -> tuple[int, list[FileSlice]]:
-    """Have the executors write a section's lines; return their number and their files."""
-    lines, observation = measured(section.lines)
-    lines.write.text(folder, compression="none")
+def _filled_files(parts: OwnFolder, folder: str, separator: str) -> list[FileSlice]:
+    """The files in which the executors left lines, the first one without its leading separator."""
     files = [file for file in parts.list_files(folder) if file.size]
     if files:
-        files[0] = files[0]._replace(start=len(section.separator))
-    return observation.get["count"], files
+        files[0] = files[0]._replace(start=len(separator))
+    return files
+
+
+def _publish(
+    spark: SparkSession, path: str, folder: str, texts: dict[str, str], files: list[FileSlice]
+) -> bool:
+    """Make a document of texts and files, in the order of their paths within `folder`.
+
+    Returns whether they were joined at `path`, in which case the folder is no longer needed.
+    """
+    store = FileSystem(spark, path)
+    limit = int(spark.conf.get(SINGLE_FILE_SETTING, str(DEFAULT_SINGLE_FILE_BYTES)))
+    if sum(file.size for file in files) <= limit:
+        pieces = texts | {file.path: file for file in files}
+        store.write(path, [pieces[name] for name in sorted(pieces)])
+        return True
+
+    for name, piece in (texts | {file.path: file for file in files if file.start}).items():
+        store.write(name, [piece])
+    relative = folder.removeprefix(f"{path.rpartition('/')[0]}/")
+    store.write(path, [json.dumps({"parts": relative}), "\n"])
+    return False
+
+
+@contextmanager
+def _parts_beside(spark: SparkSession, path: str) -> Iterator[OwnFolder]:
+    """A new folder for the parts of a document, which is removed again if writing fails."""
+    parts = OwnFolder(spark, f"{path}.parts")
+    try:
+        yield parts
+    except Exception:
+        parts.remove()
+        raise
 
 
 def write_document(path: str, sections: Sequence[Section], closing: str = "") -> Document:
     """Write the sections in order, then `closing`, replacing an earlier document at `path`."""
     spark = sections[0].lines.sparkSession
-    parts = OwnFolder(spark, f"{path}.parts")
-    starts = [f"{parts.path}/{number:02d}" for number in range(len(sections))]
-    writes = [
-        partial(_write_lines, section, parts, f"{start}-rows")
-        for section, start in zip(sections, starts)
-    ]
-    counts, file_lists = zip(*concurrently(spark, *writes))
+    with _parts_beside(spark, path) as parts:
+
+        def write_lines(number: int) -> tuple[int, list[FileSlice]]:
+            folder = f"{parts.path}/{number:02d}-rows"
+            lines, observation = measured(sections[number].lines)
+            lines.write.text(folder, compression="none")
+            return (
+                observation.get["count"],
+                _filled_files(parts, folder, sections[number].separator),
+            )
 
-    texts = {f"{start}-opening": section.opening for section, start in zip(sections, starts)}
+        writes = [partial(write_lines, number) for number in range(len(sections))]
+        counts, file_lists = zip(*concurrently(spark, *writes))
+
+    texts = {f"{parts.path}/{n:02d}-opening": each.opening for n, each in enumerate(sections)}
     texts[f"{parts.path}/closing"] = closing
-    files = {file.path: file for files in file_lists for file in files}
+    if not _publish(spark, path, parts.path, texts, list(itertools.chain(*file_lists))):
+        return Document(spark, parts.path, counts)
+    parts.remove()
+    return Document(spark, path, counts)
 
-    limit = int(spark.conf.get(SINGLE_FILE_SETTING, str(DEFAULT_SINGLE_FILE_BYTES)))
-    if sum(file.size for file in files.values()) <= limit:
-        parts.write(path, [piece for _, piece in sorted((texts | files).items())])
-        parts.remove()
-        return Document(spark, path, counts)
 
-    first_files = {file.path: file for file in files.values() if file.start}
-    for piece_path, piece in (texts | first_files).items():
-        parts.write(piece_path, [piece])
-    parts.write(path, [json.dumps({"parts": parts.path.rpartition("/")[2]}), "\n"])
-    return Document(spark, parts.path, counts)
+def _json_line(columns: Sequence[str]) -> Column:
+    return F.concat(F.lit(","), json_record(*columns))
 
 
 def _json_section(opening: str, rows: DataFrame) -> Section:
-    return Section(opening, rows.select(F.concat(F.lit(","), json_record(*rows.columns))), ",")
+    return Section(opening, rows.select(_json_line(rows.columns)), ",")
 
 
 def write_json_array(path: str, rows: DataFrame) -> Document:
@@ -100,6 +133,27 @@ def write_json_array(path: str, rows: DataFrame) -> Document:
     return write_document(path, [_json_section("[\n", rows)], "]\n")
 
 
+def write_json_arrays(paths: Sequence[str], rows: DataFrame, number: str) -> None:
+    """Write several JSON arrays of one folder in a single pass. Column `number` indexes `paths`."""
+    if not paths:
+        return
+    spark = rows.sparkSession
+    lines = rows.select(number, _json_line(rows.drop(number).columns))
+    with _parts_beside(spark, paths[0]) as parts:
+        lines.hint("rebalance", number).write.partitionBy(number).text(
+            parts.path, compression="none"
+        )
+
+    joined = []
+    for index, path in enumerate(paths):
+        folder = f"{parts.path}/{number}={index}"
+        files = _filled_files(parts, folder, ",") if parts.exists(folder) else []
+        texts = {f"{folder}/head": "[\n", f"{folder}/tail": "]\n"}
+        joined.append(_publish(spark, path, folder, texts, files))
+    if all(joined):
+        parts.remove()
+
+
 def write_json_object(path: str, **arrays: DataFrame) -> Document:
     """Write one JSON object that holds an array of objects under each name."""
     sections = [

@@ -1,10 +1,11 @@
 """Folders of small paper files, each a complete JSON array that a task can read on its own."""
 
 import functools
+import math
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citeweave.functions.codecs import json_record
@@ -62,8 +63,14 @@ def write_record_files(
 def write_paper_files(
     papers: DataFrame, path: str, records_per_file: int = RECORDS_PER_FILE
 ) -> str:
-    """Write every row of a paper table, with all its columns, as `write_record_files` does."""
-    columns = [F.col(column).alias(json_key(column)) for column in papers.columns]
-    return write_record_files(
-        papers.select(json_record(*columns).alias("record")), path, records_per_file
-    )
+    """Write every row of a paper table, with all its columns, as `write_record_files` does.
+
+    JSON has no NaN or infinity, so such field weights are written as null.
+    """
+
+    def finite(field: Column) -> Column:
+        return field.withField("w", F.when(F.abs(field["w"]) < math.inf, field["w"]))
+
+    papers = papers.withColumn("fos", F.transform("fos", finite))
+    record = json_record(*(F.col(column).alias(json_key(column)) for column in papers.columns))
+    return write_record_files(papers.select(record.alias("record")), path, records_per_file)

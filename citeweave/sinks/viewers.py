@@ -15,9 +15,9 @@ from citeweave.sinks.documents import (
     write_csv,
     write_document,
     write_json_array,
+    write_json_arrays,
     write_json_object,
 )
-from citeweave.storage.tables import TableSet
 
 
 def titled_vertices(vertices: DataFrame) -> DataFrame:
@@ -79,15 +79,24 @@ def write_json_pair(prefix: str, nodes: DataFrame, edges: DataFrame) -> list[Doc
     )
 
 
-def write_json_pairs_by(folder: str, key: str, nodes: DataFrame, edges: DataFrame) -> TableSet:
-    """Write many graphs at once, as JSON Lines with a subfolder for each value of `key`."""
-    published = TableSet(nodes.sparkSession, folder)
-    with published.transaction():
-        for name, rows in {"vertices": nodes, "edges": edges}.items():
-            rows.hint("rebalance", key).write.partitionBy(key).json(
-                published.new_folder(name), ignoreNullFields=False
-            )
-    return published
+def write_json_pairs_by(folder: str, keys: DataFrame, nodes: DataFrame, edges: DataFrame) -> None:
+    """Write a JSON pair `<n>_vertices.json`, `<n>_edges.json` for each of the distinct `keys`.
+
+    Nodes and edges have the same column as `keys`. `index.json` gives each key's number.
+    """
+    (key,) = keys.columns
+    graphs = number_rows(keys, [key], "number")
+
+    def write(name: str, rows: DataFrame) -> None:
+        paths = [f"{folder}/{number}_{name}.json" for number in range(graphs.count)]
+        write_json_arrays(paths, lookup(rows, graphs.rows, key).drop(key), "number")
+
+    concurrently(
+        nodes.sparkSession,
+        lambda: write("vertices", nodes),
+        lambda: write("edges", edges),
+        lambda: write_json_array(f"{folder}/index.json", graphs.rows),
+    )
 
 
 def write_csv_pair(prefix: str, ids: DataFrame, edges: DataFrame) -> list[Document]:

@@ -15,6 +15,7 @@ from citeweave.operators.cohesion import dense_core
 from citeweave.operators.cycles import strong_groups
 from citeweave.operators.walks import pagerank
 from citeweave.plans import communities, influence, paths
+from citeweave.storage.files import OwnFolder
 from tests import brute_force
 from tests.comparing import bag
 from tests.datasets import read_rows
@@ -88,6 +89,25 @@ def test_pagerank_is_within_a_percent_of_the_solved_equations(spark, awkward_dir
     assert len({scores[paper_id] for paper_id in ids - {dst for _, dst in cited}}) == 1
 
 
+def test_a_loop_survives_losing_its_caches_and_shuffle_files(spark, as_if_large, monkeypatch):
+    remove, losses = OwnFolder.remove, []
+
+    def remove_and_lose_executor_state(folder) -> None:
+        remove(folder)
+        runtime = spark.sparkContext._jsc.sc().env()
+        cached_bytes = runtime.memoryManager().storageMemoryUsed()
+        for cache_id in spark.sparkContext._jsc.getPersistentRDDs():
+            runtime.blockManager().removeRdd(cache_id)
+        losses.append(cached_bytes - runtime.memoryManager().storageMemoryUsed())
+        runtime.mapOutputTracker().removeOutputsOnExecutor(runtime.executorId())
+
+    monkeypatch.setattr(OwnFolder, "remove", remove_and_lose_executor_state)
+    wheel = [(n, 0) for n in range(1, 41)] + [(n, n % 40 + 1) for n in range(1, 41)]
+    core = dense_core(network_of(spark, wheel + [(40, 41), (41, 42), (42, 43)]), 2)
+    assert len(losses) == 3 and min(losses) > 0
+    assert bag(core.drop("degree")) == bag([(0, 40), *((n, 3) for n in range(1, 41))])
+
+
 def test_unfinished_iterations_are_errors(spark):
     ring = network_of(
         spark, [(n, (n + 1) % 12) for n in range(12)] + [(n, n + 1) for n in range(11, 20)]

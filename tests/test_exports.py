@@ -19,7 +19,7 @@ from citeweave.sinks.viewers import write_member_lists
 from citeweave.sources.files import read_text_files
 from citeweave.sources.saved_graphs import parse_saved_graphs
 from citeweave.storage.tables import TableSet
-from tests.brute_force import ids_and_citations, string_hash
+from tests.brute_force import ids_and_citations, string_hash, successors
 from tests.comparing import bag
 from tests.datasets import EDGE_CASES, as_record, paper, read_rows
 
@@ -282,18 +282,20 @@ def test_community_graph_files(spark, sample_dir, tmp_path):
     assert len(sizes) > 1 and min(sizes.values()) >= 50
 
 
-def test_neighbourhood_files_hold_the_citations_among_their_papers(spark, awkward_dir, tmp_path):
-    near = paths.paper_neighbourhoods(spark, awkward_dir, str(tmp_path)).where("centre_id = 'g'")
-    members = {row.paper_id for row in near.collect()}
-    published = TableSet(spark, str(tmp_path))
-    nodes, edges = (
-        [
-            json.loads(line)
-            for part in Path(*published.folders(name)).glob("centre_id=g/part-*")
-            for line in part.read_bytes().splitlines()
-        ]
-        for name in ("vertices", "edges")
-    )
+def test_neighbourhood_files_hold_the_citations_among_their_papers(
+    spark, awkward_dir, tmp_path, configure
+):
+    def elements(name: str) -> list:
+        content = load(tmp_path / name)
+        return content if isinstance(content, list) else json.loads(joined_parts(tmp_path / name))
+
+    configure({SINGLE_FILE_SETTING: 20_000})
+    near = paths.paper_neighbourhoods(spark, awkward_dir, str(tmp_path))
+    members = successors(near.drop("hops").collect())
     _, cited = ids_and_citations(read_rows(awkward_dir, "papers"))
-    assert {node["id"] for node in nodes} == members
-    assert bag(edges) == bag(pair for pair in cited if members.issuperset(pair))
+    numbers = {line["centre_id"]: line["number"] for line in load(tmp_path / "index.json")}
+    assert numbers.keys() == members.keys() and list(tmp_path.glob("*.parts-*"))
+    for centre, number in numbers.items():
+        assert {node["id"] for node in elements(f"{number}_vertices.json")} == members[centre]
+        inside = filter(members[centre].issuperset, cited)
+        assert bag(elements(f"{number}_edges.json")) == bag(inside)

@@ -139,6 +139,7 @@ def test_frequent_values_are_exact_at_the_threshold(spark):
     assert frequent_values(values, one_in=10).collect() == [(-1, 100, 1000)]
 
 
-def test_graph_jobs_read_only_the_columns_they_need(spark, sample_dir):
+def test_graph_jobs_read_few_columns_and_never_broadcast_the_references(spark, sample_dir):
     plan = final_plan(structure.vertex_degrees(spark, sample_dir))
     assert "IsNotNull(id)" in plan and "title" not in plan and "abstract" not in plan
+    assert "LeftOuter, BuildRight" in plan

@@ -1,6 +1,7 @@
 """Reading, splitting and repairing files. All damaged texts here are made up for the tests."""
 
 import json
+import math
 import random
 from collections import Counter
 from pathlib import Path
@@ -223,15 +224,17 @@ def test_field_profile_counts_every_value(spark, awkward_dir):
 
 
 def test_split_files_are_bounded_arrays_that_hold_every_field(spark, awkward_dir, tmp_path):
-    papers = read_table(spark, awkward_dir, "papers").where("id IS DISTINCT FROM 'g'")
+    papers = read_table(spark, awkward_dir, "papers")
     write_paper_files(papers.limit(3), str(tmp_path))
     folder = write_paper_files(papers.repartition(3), str(tmp_path), records_per_file=50)
     sizes = [len(json.loads(path.read_bytes())) for path in Path(folder).rglob("part-*")]
     assert 1 <= min(sizes) and max(sizes) == 50
-    assert (
-        bag(paper_records(read_text_files(spark, str(tmp_path)), ALL_FIELDS).drop("file_name"))
-        == bag(papers)
-    )
+
+    expected = read_rows(awkward_dir, "papers")
+    for field in (field for row in expected for field in row["fos"] or [] if field):
+        field["w"] = field["w"] if math.isfinite(field["w"] or 0) else None
+    records = paper_records(read_text_files(spark, str(tmp_path)), ALL_FIELDS)
+    assert bag(records.drop("file_name")) == bag(expected)
 
 
 def test_split_job_returns_the_collection_unchanged(spark, awkward_dir):
