@@ -81,6 +81,7 @@ def _smallest_connected(n_vertices: int, left: np.ndarray, right: np.ndarray) ->
 
 
 def _merge_chunk(edges: pa.Table) -> pa.RecordBatch:
+    """Number a chunk's vertices by priority, connect them, and report their (vid, cluster)."""
     ends = pa.concat_arrays(edges["src"].chunks + edges["dst"].chunks).dictionary_encode()
     codes = ends.indices.to_numpy()
     src_priority, dst_priority = edges["src_priority"].to_numpy(), edges["dst_priority"].to_numpy()
@@ -90,8 +91,7 @@ def _merge_chunk(edges: pa.Table) -> pa.RecordBatch:
     vertices = ends.dictionary.take(order)
     src, dst = np.split(np.argsort(order)[codes], 2)
     cluster = _smallest_connected(len(vertices), src, dst)
-    # Two tasks see each edge. Only one reports its far end, so links do not multiply between
-    # passes.
+    # Two tasks see each edge. Only one reports its far end, so that links do not multiply.
     is_reported = np.zeros(len(vertices), bool)
     is_reported[src] = is_reported[dst[src_priority <= dst_priority]] = True
     return pa.record_batch(
@@ -120,15 +120,16 @@ def _contract(edges: DataFrame, seed: int) -> Snapshot:
     of them.
     """
     id_type = edges.schema["src"].dataType.simpleString()
+    merge = functools.partial(_merge_batches, EDGES_PER_CHUNK)
+    priorities = [f"xxhash64({end}, {seed}) AS {end}_priority" for end in ("src", "dst")]
+    # Sorting makes a task that is run again form the same chunks, and so the same clusters. Links
+    # would break if, after an executor is lost, readers saw two attempts that disagree.
     clusters = (
         edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
         .hint("rebalance", "src")
-        .selectExpr(
-            "*", f"xxhash64(src, {seed}) AS src_priority", f"xxhash64(dst, {seed}) AS dst_priority"
-        )
-        .mapInArrow(
-            functools.partial(_merge_batches, EDGES_PER_CHUNK), f"vid {id_type}, cluster {id_type}"
-        )
+        .sortWithinPartitions("src", "dst")
+        .selectExpr("*", *priorities)
+        .mapInArrow(merge, f"vid {id_type}, cluster {id_type}")
     )
     # A chunk reports a vertex once, so even a hub has only one row per chunk in this window.
     by_vertex = "OVER (PARTITION BY vid ORDER BY cluster)"
@@ -139,31 +140,29 @@ def _contract(edges: DataFrame, seed: int) -> Snapshot:
     return snapshot(distinct, n_links="count(nullif(cluster, home))")
 
 
+def _follow_passes(ids: DataFrame, passes: list[Snapshot]) -> DataFrame:
+    """Give each vertex its final `cluster`, joining the passes from the last and smallest on."""
+    homes = [each.rows.where("cluster = home").select("vid", "home") for each in passes]
+    final = homes.pop()
+    for earlier in reversed([ids.toDF("vid").selectExpr("vid", "vid AS home"), *homes]):
+        followed = lookup(earlier, final.toDF("home", "later"), "home", "left")
+        final = followed.selectExpr("vid", "coalesce(later, home) AS cluster")
+    return final
+
+
 def find_components(ids: DataFrame, edges: DataFrame, max_passes: int = 100) -> Components:
     """Find the connected components of (src, dst) edges, ignoring direction.
 
     `ids` is one column of distinct vertex ids, which may be numbers or strings.
     """
-    passes: list[Snapshot] = []
-    links = edges.where("src != dst")
-    while not passes or passes[-1].figures["n_links"]:
-        if len(passes) == max_passes:
+    passes = [_contract(edges.where("src != dst"), seed=0)]
+    while passes[-1].figures["n_links"]:
+        if len(passes) >= max_passes:
             raise NotConvergedError(f"components were still merging after {max_passes} passes")
-        passes.append(_contract(links, seed=len(passes)))
-        links = (
-            passes[-1]
-            .rows.where("cluster != home")
-            .selectExpr("cluster AS src", "home AS dst")
-            .distinct()
-        )
+        links = passes[-1].rows.selectExpr("cluster AS src", "home AS dst")
+        passes.append(_contract(links.where("src != dst").distinct(), seed=len(passes)))
 
-    # Follow each vertex through the passes, starting with the last and smallest.
-    homes = [each.rows.where("cluster = home").select("vid", "home") for each in passes]
-    final = homes.pop()
-    for earlier in reversed([ids.toDF("vid").selectExpr("vid", "vid AS home"), *homes]):
-        followed = lookup(earlier, final.toDF("home", "later"), "home", "left")
-        final = followed.selectExpr("vid", "coalesce(later, home) AS cluster")
-    members = snapshot(final)
+    members = snapshot(_follow_passes(ids, passes))
     for each in passes:
         each.discard()
     return Components(members.rows, members.count)
@@ -176,9 +175,7 @@ def graph_components(graph: Graph) -> Components:
 
 def giant_component(network: Network) -> DataFrame:
     """Return (node) for the members of a network's largest component."""
-    members = find_components(
-        network.nodes, network.links.pairs.selectExpr("low AS src", "high AS dst")
-    ).members
+    members = find_components(network.nodes, network.links.directed()).members
     sizes = members.groupBy("cluster").agg(
         F.expr("count(1) AS size"), F.expr("min(vid) AS first_node")
     )

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from citeweave.operators.joins import lookup
 from citeweave.storage.tables import TableSet
 
+# After this many updates the table is rewritten, so that readers have few versions to look up.
+MAX_VERSION = 15
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -23,7 +26,7 @@ class KeyedTable:
         """The table's content. While updates are few, its bulk is scanned and not shuffled."""
         rows = tables.read(self.name)
         columns = rows.drop("version", "is_deleted").columns
-        if len(tables.folders(self.name)) > 1:
+        if tables.n_appends(self.name):
             newest = (
                 rows.where("version > 0").groupBy(*self.keys).agg(F.expr("max(version) AS newest"))
             )
@@ -41,9 +44,9 @@ class KeyedTable:
 
         Missing columns become null. Returns the update as written, with its column `is_deleted`.
         """
-        if tables.needs_compaction(self.name):
+        if tables.n_appends(self.name) >= MAX_VERSION:
             self.replace(tables, self.read(tables))
         update = rows.selectExpr(
-            "*", f"{is_deleted} AS is_deleted", f"{len(tables.folders(self.name))} AS version"
+            "*", f"{is_deleted} AS is_deleted", f"{tables.n_appends(self.name) + 1} AS version"
         )
         return tables.append(self.name, update.to(tables.read(self.name).schema))

@@ -1,11 +1,10 @@
 """Tables that are updated by appending rows and combining them when they are read."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from citeweave.storage.tables import TableSet
+from citeweave.storage.tables import Combine, TableSet, keep_all
 
 
 @dataclass(frozen=True)
@@ -13,29 +12,25 @@ class MergedTable:
     """A table of a `TableSet` whose content is `combine` of all the rows ever added.
 
     An update thus costs as much as the change, not as much as the table. `combine` keeps the schema
-    and gives the same answer however its input was combined before, as sums and minima by key do.
-    Without it the table is a plain log, which is never rewritten.
+    and gives the same answer if parts of its input were combined before, as sums and minima by key
+    do.
     """
 
     name: str
     schema: str
-    combine: Callable[[DataFrame], DataFrame] | None = None
+    combine: Combine = keep_all
 
     def added_rows(self, tables: TableSet) -> DataFrame:
         """The rows as stored, so that a reader can pick some keys before combining them."""
         if self.name in tables:
             return tables.read(self.name)
-        return tables.spark.sql(
-            f"SELECT inline(CAST(array() AS array<struct<{self.schema}>>)) WHERE false"
-        )
+        nothing = f"CAST(array() AS array<struct<{self.schema}>>)"
+        return tables.spark.sql(f"SELECT inline({nothing}) WHERE false")
 
     def read(self, tables: TableSet) -> DataFrame:
         """The table's content."""
-        rows = self.added_rows(tables)
-        return self.combine(rows) if self.combine else rows
+        return self.combine(self.added_rows(tables))
 
     def add(self, tables: TableSet, rows: DataFrame) -> DataFrame:
         """Within a transaction, add rows with the table's columns. Returns them as written."""
-        if self.combine and tables.needs_compaction(self.name):
-            tables.replace(self.name, self.read(tables))
-        return tables.append(self.name, rows)
+        return tables.append(self.name, rows, self.combine)

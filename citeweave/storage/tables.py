@@ -6,7 +6,7 @@ each table, so a job that stops midway leaves the earlier tables exactly as they
 
 import bisect
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import partial
 
@@ -15,9 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 from citeweave.session import concurrently
 from citeweave.storage.files import FileSystem, unique_path
 
-# A table that takes updates is rewritten after this many appends, which bounds its rows per key.
+# Appended folders are merged in groups of this many, then the merged ones likewise, and so on. A
+# table of n appends thus has about log n folders, and each row is rewritten about log n times.
 MAX_APPENDS = 16
 
+Combine = Callable[[DataFrame], DataFrame]
+
+
+def keep_all(rows: DataFrame) -> DataFrame:
+    """How the rows of a plain log are combined."""
+    return rows
+
 
 class TableSet:
     """The tables under one path. One job at a time may write to them."""
@@ -44,7 +52,7 @@ class TableSet:
 
     def _load(self) -> None:
         self._n_commits = self._count_commits()
-        self._state = {"batch": -1, "folders": {}, "schemas": {}}
+        self._state = {"batch": -1, "folders": {}, "schemas": {}, "appends": {}}
         if self._n_commits:
             self._state = json.loads(self._files.read_text(self._commit_path(self._n_commits - 1)))
 
@@ -60,9 +68,9 @@ class TableSet:
         """The folders that hold a table now. Any others under its name are superseded."""
         return [f"{self.path}/{folder}" for folder in self._state["folders"].get(name, [])]
 
-    def needs_compaction(self, name: str) -> bool:
-        """Whether a table has been appended to so often that it should be rewritten."""
-        return len(self.folders(name)) >= MAX_APPENDS
+    def n_appends(self, name: str) -> int:
+        """How often a table has been appended to since it was last replaced."""
+        return self._state["appends"].get(name, 0)
 
     def read(self, name: str) -> DataFrame:
         """The rows of a table."""
@@ -92,6 +100,7 @@ class TableSet:
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Within a transaction, make `rows` the whole table. Returns them as written."""
+        self._state["appends"][name] = 0
         return self._write(name, rows, self.new_folder(name))
 
     def replace_all(self, **tables: DataFrame) -> list[DataFrame]:
@@ -100,9 +109,21 @@ class TableSet:
             self.spark, *(partial(self.replace, name, rows) for name, rows in tables.items())
         )
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Within a transaction, add `rows` to the table. Returns them as written."""
-        return self._write(name, rows, self.new_folder(name, keep_earlier=True))
+    def append(self, name: str, rows: DataFrame, combine: Combine = keep_all) -> DataFrame:
+        """Within a transaction, add `rows` to the table. Returns them as written.
+
+        When appended folders are merged, their rows pass through `combine`.
+        """
+        written = self._write(name, rows, self.new_folder(name, keep_earlier=True))
+        count = self._state["appends"][name] = self.n_appends(name) + 1
+        while count % MAX_APPENDS == 0:
+            newest = self.spark.read.schema(written.schema).parquet(
+                *self.folders(name)[-MAX_APPENDS:]
+            )
+            del self._state["folders"][name][-MAX_APPENDS:]
+            self._write(name, combine(newest), self.new_folder(name, keep_earlier=True))
+            count //= MAX_APPENDS
+        return written
 
     def _write(self, name: str, rows: DataFrame, folder: str) -> DataFrame:
         rows.write.parquet(folder)

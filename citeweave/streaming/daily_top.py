@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from citeweave.operators.joins import not_yet_in
 from citeweave.operators.ranking import top_per_group
+from citeweave.session import concurrently
 from citeweave.storage.merged import MergedTable
 from citeweave.storage.scratch import snapshot
 from citeweave.storage.tables import TableSet
@@ -30,33 +31,43 @@ TOP_CITED = MergedTable(
 )
 
 
-def count_citations(tables: TableSet, changes: DataFrame) -> None:
-    """Count a batch's citations that were not counted before, and bring the rankings up to date."""
-    LATE_CHANGES.add(tables, changes.where(f"NOT ({IS_ON_TIME})"))
-    cited = changes.where(f"op != 'delete' AND {IS_ON_TIME}").selectExpr(
-        "date(changed_at) AS change_day", "explode(refs) AS cited_id", "id AS citing_id"
-    )
+def _raise_counts(tables: TableSet, changes: DataFrame) -> DataFrame:
+    """Count the citations that were not counted before; return the totals that this raises."""
     cited = snapshot(
-        cited.where("cited_id != '' AND cited_id != citing_id").distinct(),
+        changes.selectExpr(
+            "date(changed_at) AS change_day", "explode(refs) AS cited_id", "id AS citing_id"
+        )
+        .where("cited_id != '' AND cited_id != citing_id")
+        .distinct(),
         first_day="min(change_day)",
         last_day="max(change_day)",
     )
     # This filter reaches the Parquet scans, which then skip the history of other days.
     is_open_day = F.col("change_day").between(cited.figures["first_day"], cited.figures["last_day"])
-    fresh = COUNTED.add(
-        tables, not_yet_in(cited.rows, COUNTED.read(tables).where(is_open_day), cited.rows.columns)
-    )
+    counted = COUNTED.read(tables).where(is_open_day)
+    fresh = COUNTED.add(tables, not_yet_in(cited.rows, counted, counted.columns))
 
     key = ["change_day", "cited_id"]
     gains = fresh.groupBy(*key).agg(F.expr("count(1) AS n_citing"))
-    earlier = _highest_counts(
-        COUNTS.added_rows(tables).where(is_open_day).join(gains, key, "left_semi")
-    )
-    raised = COUNTS.add(
-        tables, gains.union(earlier).groupBy(*key).agg(F.expr("sum(n_citing) AS n_citing"))
+    earlier = COUNTS.added_rows(tables).where(is_open_day).join(gains, key, "left_semi")
+    totals = (
+        gains.union(_highest_counts(earlier)).groupBy(*key).agg(F.expr("sum(n_citing) AS n_citing"))
     )
+    return COUNTS.add(tables, totals)
+
 
-    # Counts only grow, so a day's new leaders are among its old ones and the works just raised.
+def _update_rankings(tables: TableSet, raised: DataFrame) -> None:
+    """Counts only grow, so a day's new leaders are among its old ones and the works just raised."""
     contenders = _highest_counts(TOP_CITED.read(tables).drop("place").union(raised))
     ranked = top_per_group(contenders, ["change_day"], [F.desc("n_citing"), "cited_id"], PLACES)
     tables.replace(TOP_CITED.name, ranked.select("change_day", "place", "cited_id", "n_citing"))
+
+
+def count_citations(tables: TableSet, changes: DataFrame) -> None:
+    """Bring the rankings up to date with a batch, setting its late changes aside."""
+    on_time = changes.where(f"op != 'delete' AND {IS_ON_TIME}")
+    concurrently(
+        tables.spark,
+        lambda: _update_rankings(tables, _raise_counts(tables, on_time)),
+        lambda: LATE_CHANGES.add(tables, changes.where(f"NOT ({IS_ON_TIME})")),
+    )

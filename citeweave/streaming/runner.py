@@ -6,11 +6,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from citeweave.storage.files import FileSystem
 from citeweave.storage.scratch import scratch_scope, snapshot
 from citeweave.storage.tables import TableSet
 
 BatchUpdate = Callable[[TableSet, DataFrame], None]
 
+# A replayed table is laid out in files of about this size, so that many tasks share each batch.
+STAGED_FILE_BYTES = 2 << 20
+
 
 def start_updates(
     stream: DataFrame, path: str, update: BatchUpdate, interval: str | None = None
@@ -28,17 +32,17 @@ def start_updates(
         if number <= tables.last_batch:
             return
         with scratch_scope(spark), tables.transaction(batch=number):
-            # The source is read once, and the update runs in the caller's session with its
-            # settings.
+            # The source is read once, and the update runs with the caller's session settings.
             stored = snapshot(batch)
             update(tables, spark.read.schema(batch.schema).parquet(stored.folder.path))
 
-    writer = stream.writeStream.foreachBatch(commit_batch).option(
-        "checkpointLocation", f"{path}/_progress"
-    )
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
-        writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    ).start()
+        stream.writeStream.foreachBatch(commit_batch)
+        .option("checkpointLocation", f"{path}/_progress")
+        .trigger(**trigger)
+        .start()
+    )
 
 
 def catch_up(stream: DataFrame, path: str, update: BatchUpdate) -> TableSet:
@@ -59,8 +63,10 @@ def replay_table(
     if len(rows.inputFiles()) < max(n_batches, 2):
         staged = TableSet(spark, staging)
         if "rows" not in staged:
+            batch_bytes = FileSystem(spark, table).size(table) / n_batches
+            n_files = n_batches * math.ceil(batch_bytes / STAGED_FILE_BYTES)
             with staged.transaction():
-                staged.replace("rows", rows.repartitionByRange(n_batches, order))
+                staged.replace("rows", rows.repartitionByRange(n_files, order))
         rows, table = staged.read("rows"), staged.folders("rows")[0]
     files_per_batch = math.ceil(len(rows.inputFiles()) / n_batches)
     return (

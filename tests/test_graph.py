@@ -71,6 +71,18 @@ def test_components_of_chains_stars_and_random_parts(
     )
 
 
+def test_a_pass_forms_the_same_clusters_in_whatever_order_its_edges_arrive(
+    spark, configure, monkeypatch
+):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 50})
+    monkeypatch.setattr(components, "EDGES_PER_CHUNK", 300)
+    first, retried = (
+        bag(components._contract(spark.createDataFrame(edges, ["src", "dst"]), seed=0).rows)
+        for edges in (mixed_edges(), mixed_edges()[::-1])
+    )
+    assert first == retried
+
+
 def test_unfinished_components_are_an_error(spark, as_if_large):
     chain = spark.range(1000).selectExpr("id AS src", "id + 1 AS dst")
     with pytest.raises(NotConvergedError):

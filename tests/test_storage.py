@@ -76,8 +76,21 @@ def test_merged_tables_are_compacted_without_changing(spark, tmp_path, monkeypat
     assert len(tables.folders("counts")) <= 2
 
 
-def test_keyed_tables_replace_delete_and_revive_across_compactions(spark, tmp_path, monkeypatch):
+def test_a_long_log_keeps_few_folders_without_rewriting_its_oldest(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("citeweave.storage.tables.MAX_APPENDS", 3)
+    history = []
+    for number in range(13):
+        tables = TableSet(spark, str(tmp_path))
+        with tables.transaction():
+            tables.append("log", spark.range(number, number + 1, numPartitions=1))
+        history.append(tables.folders("log"))
+    assert list(map(len, history)) == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2, 3, 2, 3]
+    assert history[-1][0] == history[8][0]
+    assert bag(tables.read("log")) == bag(spark.range(13))
+
+
+def test_keyed_tables_replace_delete_and_revive_across_compactions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("citeweave.operators.keyed.MAX_VERSION", 2)
     notes, tables = KeyedTable("notes", ("id",)), TableSet(spark, str(tmp_path))
     expected = [(None, "no key"), (1, "first"), (1, "second"), (2, "other")]
     with tables.transaction():
