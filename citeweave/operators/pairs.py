@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from citeweave.operators.joins import lookup, with_both_ends
+from citeweave.operators.joins import lookup, with_both_ends, with_end
 from citeweave.operators.ranking import top_per_group
 from citeweave.session import shuffle_partitions
 from citeweave.storage.scratch import materialize
@@ -57,6 +57,35 @@ def pairs_within(
     )
 
 
+def in_blocks(members: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """Store (group, item) rows with a `block` number, which is null in groups that fit in one."""
+    group, item = members.columns
+    long_groups = members.groupBy(group).count().where(f"count > {block_size}")
+    block = f"pmod(hash({item}), ceil(count / {block_size})) AS block"
+    return materialize(lookup(members, long_groups, group, "left").selectExpr(group, item, block))
+
+
+def with_members(edges: DataFrame, members: DataFrame, end: str) -> DataFrame:
+    """Repeat each edge for every member of one end, given the members `in_blocks`.
+
+    Spark balances joins by their input, and cannot see that a few edges will multiply. So the edges
+    of long groups are first dealt out, block by block. The new column is `<end>_<item>`.
+    """
+    group, item, _ = members.columns
+    few = with_end(edges, members.where("block IS NULL").drop("block"), end)
+    blocks = (
+        members.where("block IS NOT NULL")
+        .groupBy(group, "block")
+        .agg(F.expr(f"collect_list({item}) AS items"))
+    )
+    many = (
+        with_end(edges, blocks, end)
+        .repartition(shuffle_partitions(edges.sparkSession), *edges.columns, f"{end}_block")
+        .selectExpr(*edges.columns, f"explode({end}_items) AS {end}_{item}")
+    )
+    return few.unionByName(many)
+
+
 def _with_frequency(members: DataFrame) -> DataFrame:
     """Return (item, element, frequency) for the elements that at least two items have."""
     frequencies = (

@@ -13,6 +13,7 @@ from citeweave.operators.citations import (
 )
 from citeweave.operators.graph import contract_edges, graph_from_edges, merge_edges
 from citeweave.operators.joins import lookup, with_end, with_shorter_end
+from citeweave.operators.pairs import in_blocks, with_members
 from citeweave.sinks.viewers import edge_ends, write_csv_pair
 from citeweave.sources.tables import read_table
 from citeweave.storage.scratch import materialize, output_folder
@@ -96,9 +97,12 @@ def author_citation_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     authors. Returns (src_author, dst_author, n_citations, n_cited_papers) for different authors.
     """
     papers = read_table(spark, data_dir, "papers")
-    authors = materialize(paper_authors(papers).toDF("paper_id", "author"))
-    incoming = with_end(citations(papers), authors, "src").groupBy("dst", "src_author").count()
-    pairs = with_end(incoming, authors, "dst").where("src_author != dst_author")
-    return pairs.groupBy("src_author", "dst_author").agg(
-        F.expr("sum(count) AS n_citations"), F.expr("count(1) AS n_cited_papers")
+    authors = in_blocks(paper_authors(papers).toDF("paper_id", "author"))
+    citing = with_members(materialize(citations(papers)), authors, "src")
+    incoming = materialize(citing.groupBy("dst", "src_author").count())
+    return (
+        with_members(incoming, authors, "dst")
+        .where("src_author != dst_author")
+        .groupBy("src_author", "dst_author")
+        .agg(F.expr("sum(count) AS n_citations"), F.expr("count(1) AS n_cited_papers"))
     )

@@ -7,8 +7,14 @@ from pyspark.sql import functions as F
 
 from citeweave.operators.adjacency import adjacency
 from citeweave.operators.frequent import frequent_values
-from citeweave.operators.joins import lookup
-from citeweave.operators.pairs import overlapping_pairs, pairs_within, similar_pairs
+from citeweave.operators.joins import lookup, with_shorter_end
+from citeweave.operators.pairs import (
+    in_blocks,
+    overlapping_pairs,
+    pairs_within,
+    similar_pairs,
+    with_members,
+)
 from citeweave.operators.ranking import number_rows, top_per_group
 from citeweave.plans import structure
 from tests.comparing import bag
@@ -89,6 +95,21 @@ def test_pairs_without_an_anchor_are_never_formed(spark):
     assert pairs_within(members, anchors="item < 2").count() == 2 * 49_998 + 1
 
 
+def test_one_edge_to_a_long_group_multiplies_in_many_tasks(spark):
+    members = spark.range(203).selectExpr("if(id < 3, 'short', 'long') AS grp", "id AS item")
+    edges = spark.createDataFrame([("a", "short"), ("a", "long"), ("a", "absent")], ["src", "dst"])
+    expanded = with_members(edges, in_blocks(members, block_size=8), "dst")
+    rows = expanded.select("dst", "dst_item", F.spark_partition_id().alias("task")).collect()
+    assert bag(row[:2] for row in rows) == bag(members)
+    assert len({row.task for row in rows if row.dst == "long"}) > 4
+
+
+def test_a_paper_with_many_edges_and_many_members_does_not_multiply_them(spark):
+    edges = spark.range(1, 1000).selectExpr("0L AS src", "id AS dst")
+    members = spark.range(1, 1000).selectExpr("explode(array(0L, id)) AS paper", "id AS author")
+    assert with_shorter_end(edges, members).count() == 999
+
+
 def sets_with_hubs() -> dict[int, set]:
     rng = random.Random(3)
     sets = {
