@@ -2,7 +2,7 @@
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citeweave.functions.text import normalized_name
@@ -51,6 +51,15 @@ def _facts(papers: DataFrame) -> Snapshot:
     )
 
 
+def _fit_trend(rows: DataFrame) -> Column:
+    """Fit a linear model to the rows that have a `target`, and return it as an expression."""
+    assembler = VectorAssembler(inputCols=list(_FEATURES), outputCol="features")
+    examples = assembler.transform(rows.where("target IS NOT NULL"))
+    model = LinearRegression(labelCol="target", solver="normal", regParam=1e-3).fit(examples)
+    weights = model.coefficients.toArray().tolist()
+    return model.intercept + sum(F.col(name) * weight for name, weight in zip(_FEATURES, weights))
+
+
 def predict_counts(papers: DataFrame) -> DataFrame:
     """Return (paper_id, known_log, predicted_log), as ln(1 + count), for the papers not trained on.
 
@@ -62,21 +71,7 @@ def predict_counts(papers: DataFrame) -> DataFrame:
         "*", f"if({elapsed} BETWEEN -5 AND 150, greatest({elapsed}, 0), NULL) AS age"
     )
     rows = aged.withColumns({name: F.expr(sql) for name, sql in _FEATURES.items()})
-
-    trend = F.lit(0.0)
-    if facts.figures["n_examples"]:
-        examples = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(
-            rows.where("target IS NOT NULL")
-        )
-        model = LinearRegression(labelCol="target", solver="normal", regParam=1e-3).fit(examples)
-        trend = sum(
-            (
-                F.col(name) * float(weight)
-                for name, weight in zip(_FEATURES, model.coefficients.toArray())
-            ),
-            F.lit(model.intercept),
-        )
-    rows = rows.withColumn("trend", trend)
+    rows = rows.withColumn("trend", _fit_trend(rows) if facts.figures["n_examples"] else F.lit(0.0))
 
     effects = rows.groupBy("venue").agg(
         F.expr(f"sum(target - trend) / (count(target) + {VENUE_CAUTION}) AS effect")

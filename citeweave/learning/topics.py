@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, StopWordsRemover
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
@@ -19,10 +19,14 @@ VOCABULARY_SIZE = 1 << 15
 
 N_LEADING_WORDS = 10
 
+# Every partition sends its own sums of all centres in each iteration, so partitions are kept large.
+PAPERS_PER_PARTITION = 200_000
+MIN_PARTITIONS = 8
+
 
 @dataclass(frozen=True)
 class Topics:
-    """Return (paper_id, topic) of every paper, and the words that weigh most in each topic."""
+    """The (paper_id, topic) of every paper, and the words that weigh most in each topic."""
 
     assignments: DataFrame
     leading_words: dict[int, list[str]]
@@ -30,15 +34,27 @@ class Topics:
 
 def _word_vectors(texts: DataFrame, terms: Sequence[str], weights: np.ndarray) -> DataFrame:
     """Stored (paper_id, features) for the rows of (paper_id, values) that have any of the terms."""
-    unknown = StopWordsRemover(
+    # Cosine distance is undefined for a zero vector. A row has a term if removing them shortens it.
+    remover = StopWordsRemover(
         inputCol="values", outputCol="unknown", stopWords=terms, caseSensitive=True
     )
-    usable = unknown.transform(texts).where("size(unknown) < size(values)")
+    usable = remover.transform(texts).where("size(unknown) < size(values)")
     counted = CountVectorizerModel.from_vocabulary(terms, "values", "counts").transform(usable)
-    weighted = ElementwiseProduct(
+    scaler = ElementwiseProduct(
         scalingVec=Vectors.dense(weights), inputCol="counts", outputCol="features"
     )
-    return materialize(weighted.transform(counted).select("paper_id", "features"))
+    return materialize(scaler.transform(counted).select("paper_id", "features"))
+
+
+def _fit(vectors: DataFrame, n_papers: int, n_topics: int, seed: int) -> KMeansModel:
+    """The first centres are drawn by position, so the rows are first given a fixed layout."""
+    n_partitions = max(MIN_PARTITIONS, n_papers // PAPERS_PER_PARTITION)
+    ordered = vectors.repartition(n_partitions, "paper_id").sortWithinPartitions("paper_id")
+    return KMeans(k=n_topics, distanceMeasure="cosine", maxIter=20, seed=seed).fit(ordered)
+
+
+def _leading_words(centre: np.ndarray, terms: Sequence[str]) -> list[str]:
+    return [terms[index] for index in np.argsort(-centre)[:N_LEADING_WORDS] if centre[index] > 0]
 
 
 def find_topics(papers: DataFrame, n_topics: int, seed: int = 0) -> Topics:
@@ -63,17 +79,10 @@ def find_topics(papers: DataFrame, n_topics: int, seed: int = 0) -> Topics:
     texts = whole.union(known.groupBy("paper_id").agg(F.collect_list("value")))
     terms, n_using = zip(*sorted(vocabulary.rows.collect()))
     vectors = _word_vectors(texts, terms, np.log((ids.count + 1) / np.array(n_using)))
-    model = KMeans(k=n_topics, distanceMeasure="cosine", maxIter=20, seed=seed).fit(vectors)
+    model = _fit(vectors, ids.count, n_topics, seed)
 
-    placed = ids.rows.join(
-        model.transform(vectors).select("paper_id", "prediction"), "paper_id", "left"
-    )
-    leading = {
-        topic: [
-            terms[index] for index in np.argsort(-centre)[:N_LEADING_WORDS] if centre[index] > 0
-        ]
-        for topic, centre in enumerate(model.clusterCenters())
-    }
-    return Topics(
-        placed.select("paper_id", F.coalesce("prediction", by_lot).alias("topic")), leading
+    assignments = ids.rows.join(model.transform(vectors), "paper_id", "left").select(
+        "paper_id", F.coalesce("prediction", by_lot).alias("topic")
     )
+    centres = enumerate(model.clusterCenters())
+    return Topics(assignments, {topic: _leading_words(centre, terms) for topic, centre in centres})

@@ -2,17 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeweave.operators.citations import paper_years, references
-from citeweave.operators.components import (
-    Components,
-    find_components,
-    graph_components,
-    linked_members,
-)
-from citeweave.operators.graph import closed_graph, degrees, filter_by_degree
+from citeweave.operators.components import Components, graph_components, linked_members
+from citeweave.operators.graph import Graph, closed_graph, degrees, filter_by_degree
 from citeweave.operators.growth import LABELS, grow_components
 from citeweave.operators.joins import with_both_ends, with_end
 from citeweave.operators.ranking import number_rows, top_rows, totals_from
@@ -120,6 +115,30 @@ def filtered_graph_components(spark: SparkSession, data_dir: str, min_degree: in
     return graph_components(graph).labels()
 
 
+def _layered_graph(papers: DataFrame, cutoffs: Sequence[int]) -> Graph:
+    """Lay the graphs up to each cutoff year side by side, as the layers of one graph.
+
+    A vertex's `layer`, the index of its cutoff, is its vid modulo the number of cutoffs.
+    """
+    dated = paper_years(papers).where(f"year <= {max(cutoffs)}")
+    nodes = number_rows(dated, [], "node").rows
+    cited = with_both_ends(references(papers), nodes).selectExpr(
+        "src_node", "dst_node", "greatest(src_year, dst_year) AS year"
+    )
+
+    def in_layers(rows: DataFrame, **ids: str) -> DataFrame:
+        layered = rows.select("*", _cutoff_rows(cutoffs)).where("year <= cutoff_year")
+        vids = [f"{node} * {len(cutoffs)} + layer AS {name}" for name, node in ids.items()]
+        return layered.selectExpr(*vids, "layer")
+
+    edges = in_layers(materialize(cited.distinct()), src="src_node", dst="dst_node")
+    return Graph(in_layers(nodes, vid="node"), edges)
+
+
+def _cutoff_rows(cutoffs: Sequence[int]) -> Column:
+    return F.posexplode(F.lit(list(cutoffs)).cast("array<bigint>")).alias("layer", "cutoff_year")
+
+
 def component_growth(
     spark: SparkSession, data_dir: str, cutoffs: Sequence[int] = CUTOFF_YEARS
 ) -> DataFrame:
@@ -128,45 +147,24 @@ def component_growth(
     The graphs of all cutoffs are laid side by side as one, so that a single search serves them all.
     Returns (cutoff_year, n_papers, n_citations, n_components, largest_size).
     """
-    papers = read_table(spark, data_dir, "papers")
-    dated = number_rows(
-        paper_years(papers).where(f"year <= {max(cutoffs)}"), ["paper_id"], "node"
-    ).rows
-    cited = with_both_ends(references(papers), dated)
-    cited = materialize(
-        cited.selectExpr("src_node", "dst_node", "greatest(src_year, dst_year) AS year").distinct()
-    )
-
-    n_layers = len(cutoffs)
-    layers = (
-        f"posexplode(array({', '.join(f'{year}L' for year in cutoffs)})) AS (layer, cutoff_year)"
-    )
-    nodes, edges = (
-        rows.selectExpr("*", layers).where("year <= cutoff_year") for rows in (dated, cited)
-    )
-    components = find_components(
-        nodes.selectExpr(f"node * {n_layers} + layer"),
-        edges.selectExpr(
-            f"src_node * {n_layers} + layer AS src", f"dst_node * {n_layers} + layer AS dst"
-        ),
-    )
-    per_layer = (
-        components.sizes()
-        .groupBy(F.expr(f"component_id % {n_layers} AS layer"))
+    graph = _layered_graph(read_table(spark, data_dir, "papers"), cutoffs)
+    components = (
+        graph_components(graph)
+        .sizes()
+        .groupBy(F.expr(f"component_id % {len(cutoffs)} AS layer"))
         .agg(
             F.expr("sum(size) AS n_papers"),
             F.expr("count(1) AS n_components"),
             F.expr("max(size) AS largest_size"),
         )
     )
-    n_citations = edges.groupBy("layer").agg(F.expr("count(1) AS n_citations"))
-    report = (
-        spark.sql(f"SELECT {layers}")
-        .join(per_layer, "layer", "left")
-        .join(n_citations, "layer", "left")
-    )
+    citations = graph.edges.groupBy("layer").agg(F.expr("count(1) AS n_citations"))
     return (
-        report.select("cutoff_year", "n_papers", "n_citations", "n_components", "largest_size")
+        spark.range(1)
+        .select(_cutoff_rows(cutoffs))
+        .join(components, "layer", "left")
+        .join(citations, "layer", "left")
+        .select("cutoff_year", "n_papers", "n_citations", "n_components", "largest_size")
         .fillna(0)
     )
 
