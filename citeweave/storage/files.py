@@ -40,6 +40,10 @@ class FileSystem:
             if not name.startswith(("_", "."))
         ]
 
+    def uri(self, path: str) -> str:
+        """The path with its scheme, as it can be given to readers other than Spark's."""
+        return self._files.makeQualified(self._path(path)).toUri().toString()
+
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at `path`."""
         return self._files.exists(self._path(path))
