@@ -31,10 +31,10 @@ def wrap_rows(docs: DataFrame, *columns: Column | str) -> DataFrame:
 
 def unwrap_rows(wrapped: DataFrame, **results: Column) -> DataFrame:
     """Restore the rows of `wrap_rows`, adding the results or replacing columns of their names."""
-    row = F.col("row")
-    for name, value in results.items():
-        row = row.withField(name, value)
-    return wrapped.select(F.inline(F.array(row)))
+    added = {name.lower(): value.alias(name) for name, value in results.items()}
+    names = wrapped.schema["row"].dataType.names
+    own = [added.pop(name.lower(), F.col("row")[name].alias(name)) for name in names]
+    return wrapped.select(*own, *added.values())
 
 
 def set_columns_aside(docs: DataFrame, *needed: str) -> DataFrame:
