@@ -1,9 +1,10 @@
 """A convolutional text classifier in NumPy.
 
 As in Kim, "Convolutional neural networks for sentence classification" (2014), filters of several
-widths slide over word vectors, and the strongest response of each feeds a logistic output. A word's
-vector is the sum of hashed embeddings of the word and of its first few bytes. So inflected forms
-share what is learned, and a collision in one bucket moves a word only a little.
+widths slide over word vectors, and max pooling feeds a logistic output. Pooling keeps the few
+strongest responses of each filter (Kalchbrenner et al., 2014), so that one stray word can count for
+less than several. A word's vector is the sum of hashed embeddings of the word and of its first few
+bytes. So inflected forms share what is learned, and a collision moves a word only a little.
 """
 
 from dataclasses import dataclass
@@ -30,7 +31,7 @@ POSITIONS_PER_STEP = 4096
 
 
 class Sequences(NamedTuple):
-    """Texts end to end, each followed by blank positions so that no filter spans two of them.
+    """Texts end to end, with blank positions around each so that no filter spans two of them.
 
     `buckets` has a row per hashed feature and a column per position; bucket 0 is the blank. The
     windows of text `i` start at the positions from `bounds[i]` up to the next bound.
@@ -48,7 +49,7 @@ def hash_texts(texts: pa.Array, n_buckets: int, gap: int) -> Sequences:
     """Hash all words of the texts into `n_buckets`, a power of two."""
     words = plain_words(texts)
     bounds = words.bounds + gap * np.arange(len(texts) + 1)
-    positions = np.arange(len(words.starts)) + gap * words.owners()
+    positions = np.arange(len(words.starts)) + gap * (words.owners() + 1)
     heads = first_bytes(eight_bytes(words.data)[words.starts], words.ends - words.starts)
     stems = [mix(first_bytes(heads, size) * GOLDEN + np.uint64(size)) for size in STEM_BYTES]
     buckets = np.zeros((1 + len(stems), bounds[-1] + gap), np.int32)
@@ -57,8 +58,22 @@ def hash_texts(texts: pa.Array, n_buckets: int, gap: int) -> Sequences:
     return Sequences(buckets, bounds)
 
 
+def max_pool(responses: np.ndarray, starts: np.ndarray, depth: int) -> np.ndarray:
+    """The `depth` largest distinct values in each row's stretches, by stretch, rank and row."""
+    sizes = np.diff(starts, append=responses.shape[1])
+    pooled = [np.maximum.reduceat(responses, starts, axis=1)]
+    while len(pooled) < depth:
+        responses = np.where(responses < np.repeat(pooled[-1], sizes, axis=1), responses, -np.inf)
+        pooled.append(np.maximum.reduceat(responses, starts, axis=1))
+    return np.transpose(pooled, (2, 0, 1))
+
+
 class ConvNet(NamedTuple):
-    """The weights. `filters[k]` weighs the k-th word of a window; narrow filters end in zeros."""
+    """The weights.
+
+    `filters[k]` weighs the k-th word of a window, so narrow filters end in zeros. `output[r]` weighs
+    the r-th strongest response of each filter.
+    """
 
     embeddings: np.ndarray
     filters: np.ndarray
@@ -85,29 +100,39 @@ class ConvNet(NamedTuple):
         """The probability of class 1 for each whole text."""
         sequences = self.hash(texts)
         owners = sequences.owners()
-        pooled = np.zeros((len(texts), len(self.output)), np.float32)
+        depth = len(self.output)
+        pooled = np.full((len(texts), *self.output.shape), -np.inf)
         for first in range(0, len(owners), POSITIONS_PER_STEP):
             some = owners[first : first + POSITIONS_PER_STEP]
             end = first + len(some) + len(self.filters) - 1
             starts = np.flatnonzero(is_run_start(some))
-            best = np.maximum.reduceat(self.convolve(sequences.buckets[:, first:end]), starts, 1)
-            pooled[some[starts]] = np.maximum(pooled[some[starts]], best.T)
-        hidden = np.maximum(pooled + self.filter_bias, 0).astype(np.float64)
-        return sigmoid((hidden * self.output).sum(axis=1) + self.output_bias)
+            best = max_pool(self.convolve(sequences.buckets[:, first:end]), starts, depth)
+            best[:1] = max_pool(np.concatenate([pooled[some[0]], best[0]]).T, starts[:1], depth)
+            pooled[some[starts]] = best
+        return self._chances(np.maximum(pooled + self.filter_bias, 0))
+
+    def _chances(self, hidden: np.ndarray) -> np.ndarray:
+        return sigmoid((hidden * self.output).sum(axis=(1, 2)) + self.output_bias)
 
     def gradients(self, texts: pa.Array, labels: np.ndarray) -> tuple["ConvNet", np.ndarray]:
         """The gradient of the mean logistic loss, and the buckets that its embedding rows are for.
 
-        It flows only through the window at which each filter responds most to each text.
+        It flows only through the windows that pooling picks.
         """
         buckets, bounds = self.hash(texts)
         responses = self.convolve(buckets)
-        peaks = np.array([a + responses[:, a:b].argmax(axis=1) for a, b in zip(bounds, bounds[1:])])
-        hidden = np.maximum(responses[np.arange(len(self.output)), peaks] + self.filter_bias, 0)
-        errors = (sigmoid(hidden @ self.output + self.output_bias) - labels) / len(labels)
-        by_filter = errors[:, None] * self.output * (hidden > 0)
-        seen = buckets[:, peaks[:, :, None] + np.arange(len(self.filters))]
-        by_word = np.einsum("tf,kdf->tfkd", by_filter, self.filters)
+        pooled = max_pool(responses, bounds[:-1], len(self.output))
+        peaks = np.array(
+            [
+                first + (responses[:, first:end] == own[:, :, None]).argmax(axis=2)
+                for own, first, end in zip(pooled, bounds, bounds[1:])
+            ]
+        )
+        hidden = np.maximum(pooled + self.filter_bias, 0)
+        errors = (self._chances(hidden) - labels) / len(labels)
+        by_filter = errors[:, None, None] * self.output * (hidden > 0)
+        seen = buckets[:, peaks[..., None] + np.arange(len(self.filters))]
+        by_word = np.einsum("trf,kdf->trfkd", by_filter, self.filters)
         rows, places = np.unique(seen, return_inverse=True)
         by_bucket = [
             np.bincount(places.ravel(), np.tile(column, len(buckets)), len(rows)) * (rows > 0)
@@ -115,9 +140,9 @@ class ConvNet(NamedTuple):
         ]
         gradient = ConvNet(
             np.column_stack(by_bucket),
-            np.einsum("tf,tfkd->kdf", by_filter, self.embed(seen)),
-            by_filter.sum(axis=0),
-            errors @ hidden,
+            np.einsum("trf,trfkd->kdf", by_filter, self.embed(seen)),
+            by_filter.sum(axis=(0, 1)),
+            np.tensordot(errors, hidden, 1),
             errors.sum(keepdims=True),
         )
         return gradient, rows
@@ -130,7 +155,8 @@ class Training:
     bucket_bits: int = 19
     dimensions: int = 8
     widths: tuple[int, ...] = (1, 2, 3)
-    filters_per_width: int = 8
+    filters_per_width: int = 4
+    pool_depth: int = 3
     epochs: int = 4
     min_steps: int = 300
     batch_size: int = 32
@@ -193,6 +219,6 @@ class Training:
             embeddings,
             filters * in_width,
             -random.random(n_filters, np.float32),
-            np.full(n_filters, 0.05, np.float32),
+            np.full((self.pool_depth, n_filters), 0.05, np.float32),
             np.log([odds], dtype=np.float32),
         )
