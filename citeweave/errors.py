@@ -11,3 +11,7 @@ class SchemaMismatchError(ValueError):
 
 class DanglingEdgeError(ValueError):
     """A graph has an edge with an end that is not one of its vertices."""
+
+
+class SharedVertexIdError(ValueError):
+    """Several papers are registered under one vertex id."""

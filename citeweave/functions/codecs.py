@@ -17,28 +17,46 @@ _STRICT_JSON = {
 }
 
 
-def with_parsed_json(
-    rows: DataFrame, text: str, name: str, fields: str, is_array: bool
+def _with_sealed_parse(
+    rows: DataFrame, text: str, name: str, shape: str, seal: str, is_seal: str
 ) -> DataFrame:
-    """Add a column `name` with `text` parsed as an object of `fields`, or as an array of such.
+    """Parse a text as the first element of a pair whose second is a `seal` of the same `shape`.
 
-    It is null unless the whole text is exactly one JSON value of that shape. `from_json` alone
-    ignores whatever follows the first value, so the text is parsed as the first element of a pair
-    whose second is a seal of the same shape. Only a clean value leaves the seal in its place.
+    `from_json` alone ignores whatever follows the first value. Only a clean value leaves the seal
+    in its place, as the condition `is_seal` on the element `{}` tells.
     """
-    shape, seal = f"struct<{fields}, {_SEAL} boolean>", f'{{"{_SEAL}":true}}'
     pair = f"{name}.{_PAIR}"
-    second = f"get({pair}, 1)"
-    if is_array:
-        shape, seal, second = f"array<{shape}>", f"[{seal}]", f"get({second}, 0)"
-
     sealed = F.concat(F.lit(f'{{"{_PAIR}":['), F.try_validate_utf8(text), F.lit(f",{seal}]}}"))
     schema = f"{_PAIR} array<{shape}>, {_CORRUPT} string"
     parsed = rows.withColumn(name, F.from_json(sealed, schema, _STRICT_JSON))
-    is_clean = f"{name}.{_CORRUPT} IS NULL AND {second}.{_SEAL}"
+    is_clean = f"{name}.{_CORRUPT} IS NULL AND {is_seal.format(f'get({pair}, 1)')}"
     return parsed.withColumn(name, F.expr(f"if({is_clean}, {pair}[0], NULL)"))
 
 
+def with_parsed_json(
+    rows: DataFrame, text: str, name: str, fields: str, is_array: bool
+) -> DataFrame:
+    """Add a column `name` with `text` parsed as an object of `fields`, or as an array of such.
+
+    It is null unless the whole text is exactly one JSON value of that shape.
+    """
+    shape, seal, holder = f"struct<{fields}, {_SEAL} boolean>", f'{{"{_SEAL}":true}}', "{}"
+    if is_array:
+        shape, seal, holder = f"array<{shape}>", f"[{seal}]", "get({}, 0)"
+    return _with_sealed_parse(rows, text, name, shape, seal, f"{holder}.{_SEAL}")
+
+
+def with_parsed_variants(rows: DataFrame, text: str, name: str) -> DataFrame:
+    """As `with_parsed_json`, for an array of any values, each of which becomes a variant."""
+    is_seal = f"string(get({{}}, 0)) = '{_SEAL}'"
+    return _with_sealed_parse(rows, text, name, "array<variant>", f'["{_SEAL}"]', is_seal)
+
+
+def on_one_line(text: str) -> Column:
+    """A valid JSON text without line breaks. They can only be white space there."""
+    return F.expr(rf"replace(replace({text}, '\n', ' '), '\r', ' ')")
+
+
 def json_record(*columns: Column | str) -> Column:
     """The columns as one compact JSON object. Nulls are written, so every record has every key."""
     return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})

@@ -20,3 +20,15 @@ def normalized_name(name: Column | str) -> Column:
 def words(text: Column | str) -> Column:
     """The runs of letters and digits in a text, in lower case."""
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+
+
+def safe_file_name(name: Column) -> Column:
+    """Percent-encode what would take a file out of its folder, or hide it from Spark's readers."""
+    for character in "%/\\:\0":
+        name = F.replace(name, F.lit(character), F.lit(f"%{ord(character):02X}"))
+    return F.regexp_replace(F.regexp_replace(name, r"\A_", "%5F"), r"\A\.", "%2E")
+
+
+def percent_decoded(text: Column | str) -> Column:
+    """Undo percent-encoding, as of `safe_file_name` or a URI. Other texts stay as they are."""
+    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)

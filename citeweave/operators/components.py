@@ -23,11 +23,13 @@ from citeweave.operators.citations import Network
 from citeweave.operators.graph import INTER_COMPONENT, Graph, degrees
 from citeweave.operators.joins import lookup
 from citeweave.operators.ranking import number_rows
-from citeweave.storage.scratch import Snapshot, snapshot
+from citeweave.storage.scratch import Snapshot, materialize, snapshot
 
 # A task merges about this many edges at a time, which bounds its memory however large its input is.
 EDGES_PER_CHUNK = 2_000_000
 
+MAX_PASSES = 100
+
 
 @dataclass(frozen=True)
 class Components:
@@ -140,31 +142,43 @@ def _contract(edges: DataFrame, seed: int) -> Snapshot:
     return snapshot(distinct, n_links="count(nullif(cluster, home))")
 
 
-def _follow_passes(ids: DataFrame, passes: list[Snapshot]) -> DataFrame:
-    """Give each vertex its final `cluster`, joining the passes from the last and smallest on."""
-    homes = [each.rows.where("cluster = home").select("vid", "home") for each in passes]
-    final = homes.pop()
-    for earlier in reversed([ids.toDF("vid").selectExpr("vid", "vid AS home"), *homes]):
+def _follow_passes(rows: DataFrame, passes: list[Snapshot]) -> DataFrame:
+    """Replace each row's `home` by its final `cluster`, joining from the last and smallest pass."""
+    *stages, final = rows, *(p.rows.where("cluster = home").select("vid", "home") for p in passes)
+    for earlier in reversed(stages):
         followed = lookup(earlier, final.toDF("home", "later"), "home", "left")
-        final = followed.selectExpr("vid", "coalesce(later, home) AS cluster")
-    return final
-
+        final = followed.selectExpr("* EXCEPT (home, later)", "coalesce(later, home) AS home")
+    return final.withColumnRenamed("home", "cluster")
 
-def find_components(ids: DataFrame, edges: DataFrame, max_passes: int = 100) -> Components:
-    """Find the connected components of (src, dst) edges, ignoring direction.
 
-    `ids` is one column of distinct vertex ids, which may be numbers or strings.
-    """
-    passes = [_contract(edges.where("src != dst"), seed=0)]
+def _contract_fully(edges: DataFrame, max_passes: int) -> list[Snapshot]:
+    passes = [_contract(edges, seed=0)]
     while passes[-1].figures["n_links"]:
         if len(passes) >= max_passes:
             raise NotConvergedError(f"components were still merging after {max_passes} passes")
         links = passes[-1].rows.selectExpr("cluster AS src", "home AS dst")
         passes.append(_contract(links.where("src != dst").distinct(), seed=len(passes)))
+    return passes
 
-    members = snapshot(_follow_passes(ids, passes))
+
+def with_clusters(rows: DataFrame, edges: DataFrame, max_passes: int = MAX_PASSES) -> Snapshot:
+    """Store rows with a `cluster` that is the same just where (src, dst) edges connect their `vid`.
+
+    Vertices may have several rows, or none.
+    """
+    passes = _contract_fully(edges.where("src != dst"), max_passes)
+    members = snapshot(_follow_passes(rows.selectExpr("*", "vid AS home"), passes))
     for each in passes:
         each.discard()
+    return members
+
+
+def find_components(ids: DataFrame, edges: DataFrame, max_passes: int = MAX_PASSES) -> Components:
+    """Find the connected components of (src, dst) edges, ignoring direction.
+
+    `ids` is one column of distinct vertex ids, which may be numbers or strings.
+    """
+    members = with_clusters(ids.toDF("vid"), edges, max_passes)
     return Components(members.rows, members.count)
 
 
@@ -173,6 +187,22 @@ def graph_components(graph: Graph) -> Components:
     return find_components(graph.vertices.select("vid"), graph.edges)
 
 
+def open_graph_labels(records: DataFrame, edges: DataFrame) -> DataFrame:
+    """Add the `component_id` of each record's `vid`, where edges may end at vids without a record.
+
+    Those can name a component too. The edges are computed once and not stored, since the first
+    pass lists all their ends.
+    """
+    passes = _contract_fully(edges, MAX_PASSES)
+    ends = passes[0].rows.where("cluster = home").select("vid", "home")
+    members = materialize(_follow_passes(ends, passes[1:]))
+    names = members.groupBy("cluster").agg(F.expr("min(vid) AS component_id"))
+    labels = lookup(members, names, "cluster").drop("cluster")
+    return lookup(records, labels, "vid", "left").withColumn(
+        "component_id", F.coalesce("component_id", "vid")
+    )
+
+
 def giant_component(network: Network) -> DataFrame:
     """Return (node) for the members of a network's largest component."""
     members = find_components(network.nodes, network.links.directed()).members

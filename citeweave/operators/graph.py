@@ -4,7 +4,7 @@ Repeated references and self-citations are edges too, and papers whose ids hash
 vertex. For analyses of distinct papers and distinct citations, see `citeweave.operators.citations`.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,17 +23,22 @@ INTER_COMPONENT = "inter-component"
 
 @dataclass(frozen=True)
 class Graph:
-    """A directed multigraph: vertices (vid, ...) and edges (src, dst, relationship)."""
+    """A directed multigraph: vertices (vid, ...) and edges (src, dst, relationship).
+
+    `records` are the rows that the vertices have yet to be merged from, if any. A subgraph picks
+    among those first, so that titles are merged only for the vertices that it keeps.
+    """
 
     vertices: DataFrame
     edges: DataFrame
     has_stored_edges: bool = False
+    records: DataFrame | None = None
 
     def with_stored_edges(self) -> "Graph":
         """The same graph with its edges computed once, for work that reads them repeatedly."""
         if self.has_stored_edges:
             return self
-        return Graph(self.vertices, materialize(self.edges), has_stored_edges=True)
+        return replace(self, edges=materialize(self.edges), has_stored_edges=True)
 
     def elements(self) -> DataFrame:
         """The whole graph as one table, with rows of `kind` vertex and edge."""
@@ -70,9 +75,19 @@ def reference_edges(papers: DataFrame, vid: IdFunction = vertex_id) -> DataFrame
     )
 
 
-def citation_edges(papers: DataFrame, vid: IdFunction = vertex_id) -> DataFrame:
-    """An edge for every reference that is exactly the id of some record."""
-    known = paper_ids(papers).toDF("ref").withColumn("dst", vid("ref"))
+def known_ids(papers: DataFrame, vid: IdFunction = vertex_id) -> DataFrame:
+    """Return (paper_id, vid) for each distinct id."""
+    return paper_ids(papers).withColumn("vid", vid("paper_id"))
+
+
+def citation_edges(
+    papers: DataFrame, vid: IdFunction = vertex_id, ids: DataFrame | None = None
+) -> DataFrame:
+    """An edge for every reference that is exactly the id of some record.
+
+    A caller that has stored the `known_ids` can pass them as `ids`.
+    """
+    known = (known_ids(papers, vid) if ids is None else ids).toDF("ref", "dst")
     # Spark's size estimates ignore `explode`, so in an inner join it may broadcast all references.
     # It cannot in an outer join, as long as no filter lets it turn that into an inner one.
     return lookup(_references(papers, vid), known, "ref", "left").selectExpr(
@@ -82,7 +97,8 @@ def citation_edges(papers: DataFrame, vid: IdFunction = vertex_id) -> DataFrame:
 
 def closed_graph(papers: DataFrame, vid: IdFunction = vertex_id) -> Graph:
     """The graph of the papers and the references among them."""
-    return Graph(merge_vertices(paper_vertices(papers, vid)), citation_edges(papers, vid))
+    records = paper_vertices(papers, vid)
+    return Graph(merge_vertices(records), citation_edges(papers, vid), records=records)
 
 
 def open_graph(papers: DataFrame, vid: IdFunction = vertex_id) -> Graph:
@@ -103,9 +119,11 @@ def graph_from_edges(edges: DataFrame, **attributes: Column) -> Graph:
 
 def induced_subgraph(graph: Graph, ids: DataFrame) -> Graph:
     """The vertices in a one-column frame of vids, and the edges between them."""
-    return Graph(
-        graph.vertices.join(ids.toDF("vid"), "vid", "left_semi"), restrict_edges(graph.edges, ids)
-    )
+    if graph.records is None:
+        vertices = graph.vertices.join(ids.toDF("vid"), "vid", "left_semi")
+    else:
+        vertices = merge_vertices(lookup(graph.records, ids.toDF("vid"), "vid", "left_semi"))
+    return Graph(vertices, restrict_edges(graph.edges, ids))
 
 
 def degrees(edges: DataFrame) -> DataFrame:

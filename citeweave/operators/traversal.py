@@ -3,31 +3,32 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citeweave.operators.adjacency import Adjacency
+from citeweave.operators.adjacency import STEPS_PER_SNAPSHOT, Adjacency
 from citeweave.operators.joins import lookup
-from citeweave.storage.scratch import Snapshot, read_together, snapshot
+from citeweave.storage.scratch import Snapshot, materialize, read_together, snapshot
 
 # In a deep search the levels seen so far are joined into one table once there are this many.
 MAX_SEEN_TABLES = 12
 
+_PAIR = ["origin_a", "origin_b"]
+
+
+def _first_level(starts: DataFrame) -> Snapshot:
+    return snapshot(starts.selectExpr("origin", "node", "0L AS hops", "node AS parent"))
+
 
 def _next_level(edges: Adjacency, frontier: DataFrame, seen: DataFrame) -> Snapshot:
-    """Store (origin, node, hops) one step beyond the frontier, leaving out what is in `seen`.
+    """Store (origin, node, hops, parent) one step beyond the frontier, but not what is in `seen`.
 
-    If the frontier has a `path` to each node, the smallest path to each new node is carried on.
+    A node's parent is the smallest node of the frontier that leads to it.
     """
-    carried, merges = [], [F.expr("min(hops) AS hops")]
-    if "path" in frontier.columns:
-        carried.append("path")
-        merges.append(F.expr("array_append(min(path), node) AS path"))
     reached = edges.follow(frontier).selectExpr(
-        "origin", "dst AS node", "hops + 1 AS hops", *carried
+        "origin", "dst AS node", "hops + 1 AS hops", "src AS parent"
     )
-    blocked = seen.selectExpr("origin", "node", "-1L AS hops")
     return snapshot(
-        reached.unionByName(blocked, allowMissingColumns=True)
+        reached.union(seen.selectExpr("origin", "node", "-1L", "NULL"))
         .groupBy("origin", "node")
-        .agg(*merges)
+        .agg(F.expr("min(hops) AS hops"), F.expr("min(parent) AS parent"))
         .where("hops > 0")
     )
 
@@ -39,39 +40,66 @@ def breadth_first(
 
     Along symmetric edges a step can only lead back to the last two levels, so only those are read.
     """
-    levels = [snapshot(starts.selectExpr("origin", "node", "0L AS hops"))]
+    levels = [_first_level(starts)]
     seen = levels[:]
     while levels[-1].count and (max_hops is None or len(levels) <= max_hops):
         levels.append(_next_level(edges, levels[-1].rows, read_together(seen)))
         seen = levels[-2:] if is_symmetric else [*seen, levels[-1]]
         if len(seen) > MAX_SEEN_TABLES:
             seen = [snapshot(read_together(seen))]
-    return read_together(levels)
+    return read_together(levels).drop("parent")
 
 
 def _meet(pairs: DataFrame, recent: DataFrame, depth: int) -> Snapshot:
-    """Store each pair's shortest `path` through a node in the recent levels of both its origins.
+    """Store each pair's best `meeting`: a node in the recent levels of both its origins.
 
     Without one, the pair `is_open` as long as both of its searches still find new nodes.
     """
-    pair = ["origin_a", "origin_b"]
-    sides = pairs.selectExpr(*pair, "stack(2, true, origin_a, false, origin_b) AS (is_a, origin)")
+    sides = pairs.selectExpr(*_PAIR, "stack(2, true, origin_a, false, origin_b) AS (is_a, origin)")
     at_node = (
         lookup(recent, sides, "origin")
-        .groupBy(*pair, "node")
+        .groupBy(*_PAIR, "node")
         .agg(
-            F.expr("min(path) FILTER (WHERE is_a) AS path_a"),
-            F.expr("min(path) FILTER (WHERE NOT is_a) AS path_b"),
+            F.expr("min(hops) FILTER (WHERE is_a) AS hops_a"),
+            F.expr("min(hops) FILTER (WHERE NOT is_a) AS hops_b"),
         )
-        .withColumn("path", F.expr("concat(path_a, reverse(slice(path_b, 1, size(path_b) - 1)))"))
+        .withColumn("hops", F.expr("hops_a + hops_b"))
     )
-    outcomes = at_node.groupBy(*pair).agg(
-        F.expr("min_by(path, (size(path), path)) FILTER (WHERE path IS NOT NULL) AS path"),
-        F.expr(f"max(size(path_a)) > {depth} AND max(size(path_b)) > {depth} AS is_growing"),
+    outcomes = at_node.groupBy(*_PAIR).agg(
+        F.expr("min(struct(hops, node, hops_a)) FILTER (WHERE hops IS NOT NULL) AS meeting"),
+        F.expr(f"max(hops_a) = {depth} AND max(hops_b) = {depth} AS is_growing"),
     )
     return snapshot(
-        outcomes.selectExpr(*pair, "path", "path IS NULL AND is_growing AS is_open"),
+        outcomes.selectExpr(*_PAIR, "meeting", "meeting IS NULL AND is_growing AS is_open"),
         n_open="count(nullif(is_open, false))",
+        deepest="max(greatest(meeting.hops_a, meeting.hops - meeting.hops_a))",
+    )
+
+
+def _walk_back(meetings: DataFrame, levels: list[Snapshot]) -> DataFrame:
+    """Follow the parents from each meeting to both origins. Returns the pair, `hops` and `path`."""
+    halves = meetings.selectExpr(
+        *_PAIR,
+        "stack(2, true, origin_a, false, origin_b) AS (is_a, origin)",
+        "meeting.node",
+        "array(meeting.node) AS half",
+    )
+    for steps, level in enumerate(reversed(levels[1:]), 1):
+        halves = lookup(halves, level.rows, ["origin", "node"], "left").selectExpr(
+            *_PAIR,
+            "is_a",
+            "origin",
+            "coalesce(parent, node) AS node",
+            "array_compact(array_prepend(half, parent)) AS half",
+        )
+        if steps % STEPS_PER_SNAPSHOT == 0:
+            halves = materialize(halves)
+    joined = halves.groupBy(*_PAIR).agg(
+        F.expr("min(half) FILTER (WHERE is_a) AS a"),
+        F.expr("min(half) FILTER (WHERE NOT is_a) AS b"),
+    )
+    return joined.selectExpr(
+        *_PAIR, "size(a) + size(b) - 2L AS hops", "a || slice(reverse(b), 2, size(b)) AS path"
     )
 
 
@@ -80,8 +108,9 @@ def shortest_chains(edges: Adjacency, starts: DataFrame, pairs: DataFrame) -> Da
 
     `starts` gives the nodes of each origin. The search runs from both ends, which halves its depth,
     and an origin is searched once however many pairs it is in, and only while one of them is open.
+    Nodes remember only a parent; paths are put together for the winning meetings alone.
     """
-    levels = [snapshot(starts.selectExpr("origin", "node", "0L AS hops", "array(node) AS path"))]
+    levels = [_first_level(starts)]
     outcomes = [_meet(pairs, levels[0].rows, depth=0)]
     while outcomes[-1].figures["n_open"]:
         pairs = outcomes[-1].rows.where("is_open")
@@ -89,5 +118,5 @@ def shortest_chains(edges: Adjacency, starts: DataFrame, pairs: DataFrame) -> Da
         frontier = lookup(levels[-1].rows, wanted, "origin", "left_semi")
         levels.append(_next_level(edges, frontier, read_together(levels[-2:])))
         outcomes.append(_meet(pairs, read_together(levels[-2:]), depth=len(levels) - 1))
-    found = read_together(outcomes).where("path IS NOT NULL")
-    return found.selectExpr("origin_a", "origin_b", "size(path) - 1L AS hops", "path")
+    deepest = max(each.figures["deepest"] or 0 for each in outcomes)
+    return _walk_back(read_together(outcomes).where("meeting IS NOT NULL"), levels[: deepest + 1])

@@ -8,8 +8,10 @@ from citeweave.operators.joins import with_both_ends, with_end
 from citeweave.operators.modularity import modularity_by_level, modularity_hierarchy
 from citeweave.operators.partitioning import balanced_pieces
 from citeweave.operators.propagation import propagate_labels
+from citeweave.sinks.documents import Layout
+from citeweave.sinks.member_lists import write_member_lists
 from citeweave.sinks.reports import write_report
-from citeweave.sinks.viewers import write_json_pair, write_member_lists
+from citeweave.sinks.viewers import write_json_pair
 from citeweave.sources.tables import read_table
 from citeweave.storage.scratch import materialize, output_folder
 
@@ -24,7 +26,11 @@ def citation_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_community_graph(
-    spark: SparkSession, data_dir: str, output: str | None = None, min_size: int = 50
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    min_size: int = 50,
+    layout: Layout = Layout.FILE,
 ) -> DataFrame:
     """Export an overview graph with a node per large community.
 
@@ -50,11 +56,10 @@ def export_community_graph(
     )
     prefix = f"{output_folder(spark, output, 'communities')}/communities"
     nodes = members.selectExpr("community AS id", "size").distinct()
-    write_json_pair(
-        prefix, nodes, flows.where("source != target").select("source", "target", "n_citations")
-    )
+    edges = flows.where("source != target").select("source", "target", "n_citations")
+    write_json_pair(prefix, nodes, edges, layout)
     write_member_lists(
-        f"{prefix}_members.json", members.select("community", "paper_id"), "communityId"
+        f"{prefix}_members.json", members.select("community", "paper_id"), "communityId", layout
     )
     return flows
 

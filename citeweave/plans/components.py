@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citeweave.functions.ids import IdFunction, vertex_id
 from citeweave.operators.citations import paper_years, references
 from citeweave.operators.components import Components, graph_components, linked_members
 from citeweave.operators.graph import Graph, closed_graph, degrees, filter_by_degree
@@ -20,27 +21,32 @@ from citeweave.storage.tables import TableSet
 CUTOFF_YEARS = (1980, 1990, 2000, 2010, 2020)
 
 
-def _components(spark: SparkSession, data_dir: str) -> Components:
-    return graph_components(closed_graph(read_table(spark, data_dir, "papers")))
+def _components(spark: SparkSession, data_dir: str, vid: IdFunction) -> Components:
+    return graph_components(closed_graph(read_table(spark, data_dir, "papers"), vid))
 
 
-def connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
+def connected_components(
+    spark: SparkSession, data_dir: str, vid: IdFunction = vertex_id
+) -> DataFrame:
     """Label every vertex with its connected component, ignoring the direction of citations.
 
     Returns (vid, component_id, size). A component is named after its smallest vid.
     """
-    return _components(spark, data_dir).labels()
+    return _components(spark, data_dir, vid).labels()
 
 
 def largest_components(
-    spark: SparkSession, data_dir: str, min_size: int = MIN_COMPONENT_SIZE
+    spark: SparkSession,
+    data_dir: str,
+    min_size: int = MIN_COMPONENT_SIZE,
+    vid: IdFunction = vertex_id,
 ) -> DataFrame:
     """Rank the ten largest components, to show how far one of them dominates the graph.
 
     Returns (place, component_id, size, share, n_large), where `n_large` counts all components of at
     least `min_size` vertices.
     """
-    components = _components(spark, data_dir)
+    components = _components(spark, data_dir, vid)
     sizes = snapshot(components.sizes(), n_large=f"count(if(size >= {min_size}, 1, NULL))")
     return top_rows(sizes.rows, [F.desc("size"), "component_id"], N_REPORTED).selectExpr(
         "place",
@@ -56,12 +62,13 @@ def large_component_subgraph(
     data_dir: str,
     output: str | None = None,
     min_size: int = MIN_COMPONENT_SIZE,
+    vid: IdFunction = vertex_id,
 ) -> DataFrame:
     """Drop isolated papers and small islands, and store the `vertices` and `edges` that remain.
 
     Returns (vid, component_id, degree, paper_id) for the kept vertices.
     """
-    graph = closed_graph(read_table(spark, data_dir, "papers")).with_stored_edges()
+    graph = closed_graph(read_table(spark, data_dir, "papers"), vid).with_stored_edges()
     members = linked_members(graph, graph_components(graph), min_size)
     tables = TableSet(spark, output_folder(spark, output, "subgraph"))
     with tables.transaction():
@@ -71,26 +78,29 @@ def large_component_subgraph(
     return vertices.select("vid", "component_id", "degree", "paper_id")
 
 
-def component_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def component_size_distribution(
+    spark: SparkSession, data_dir: str, vid: IdFunction = vertex_id
+) -> DataFrame:
     """Show how component sizes are spread, and what each minimum size would keep.
 
     Returns (size, n_components, n_components_kept, n_vertices_kept).
     """
-    histogram = (
-        _components(spark, data_dir).sizes().groupBy("size").agg(F.expr("count(1) AS n_components"))
-    )
+    sizes = _components(spark, data_dir, vid).sizes()
+    histogram = sizes.groupBy("size").agg(F.expr("count(1) AS n_components"))
     return totals_from(
         histogram, "size", n_components_kept="n_components", n_vertices_kept="size * n_components"
     )
 
 
-def component_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def component_profiles(
+    spark: SparkSession, data_dir: str, vid: IdFunction = vertex_id
+) -> DataFrame:
     """Describe each component of two or more vertices, so that its id means something.
 
     Returns its numbers of vertices and edges, its first and last year, and the id, title and degree
     of its best-connected paper.
     """
-    graph = closed_graph(read_table(spark, data_dir, "papers")).with_stored_edges()
+    graph = closed_graph(read_table(spark, data_dir, "papers"), vid).with_stored_edges()
     members = graph.vertices.join(degrees(graph.edges), "vid").join(
         graph_components(graph).members, "vid"
     )
@@ -106,12 +116,14 @@ def component_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.where("n_vertices > 1").select("*", "hub.*").drop("cluster", "hub")
 
 
-def filtered_graph_components(spark: SparkSession, data_dir: str, min_degree: int = 5) -> DataFrame:
+def filtered_graph_components(
+    spark: SparkSession, data_dir: str, min_degree: int = 5, vid: IdFunction = vertex_id
+) -> DataFrame:
     """Find the components of what a viewer would show after the degree filter.
 
     Returns (vid, component_id, size) for every kept vertex, even one left without edges.
     """
-    graph = filter_by_degree(closed_graph(read_table(spark, data_dir, "papers")), min_degree)
+    graph = filter_by_degree(closed_graph(read_table(spark, data_dir, "papers"), vid), min_degree)
     return graph_components(graph).labels()
 
 

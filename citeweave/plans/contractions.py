@@ -14,6 +14,7 @@ from citeweave.operators.citations import (
 from citeweave.operators.graph import contract_edges, graph_from_edges, merge_edges
 from citeweave.operators.joins import lookup, with_end, with_shorter_end
 from citeweave.operators.pairs import in_blocks, with_members
+from citeweave.sinks.documents import Layout
 from citeweave.sinks.viewers import edge_ends, write_csv_pair
 from citeweave.sources.tables import read_table
 from citeweave.storage.scratch import materialize, output_folder
@@ -29,7 +30,9 @@ def _citations_between(papers: DataFrame, groups: DataFrame) -> DataFrame:
     )
 
 
-def year_citation_graph(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def year_citation_graph(
+    spark: SparkSession, data_dir: str, output: str | None = None, layout: Layout = Layout.FILE
+) -> DataFrame:
     """Contract the graph by publication year, into one that is small enough to draw whole.
 
     Citations within a year are left out. Writes `years_edges.csv` and `years_metadata.csv`, and
@@ -37,9 +40,8 @@ def year_citation_graph(spark: SparkSession, data_dir: str, output: str | None =
     """
     papers = read_table(spark, data_dir, "papers")
     graph = graph_from_edges(_citations_between(papers, paper_years(papers)))
-    write_csv_pair(
-        f"{output_folder(spark, output, 'years')}/years", graph.vertices, edge_ends(graph.edges)
-    )
+    prefix = f"{output_folder(spark, output, 'years')}/years"
+    write_csv_pair(prefix, graph.vertices, edge_ends(graph.edges), layout)
     return graph.edges.toDF("src_year", "dst_year", "n_citations")
 
 

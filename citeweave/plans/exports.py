@@ -1,36 +1,42 @@
 """The graph jobs: from a delivery of paper files to the files that a viewer draws."""
 
 from collections.abc import Callable
+from dataclasses import replace
 from enum import StrEnum
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from citeweave.functions.ids import IdFunction, vertex_id
-from citeweave.operators.citations import paper_ids
-from citeweave.operators.components import graph_components, graph_of_components, label_records
+from citeweave.operators.components import open_graph_labels, with_clusters
 from citeweave.operators.graph import (
     Graph,
+    citation_edges,
     closed_graph,
     filter_by_degree,
-    open_graph,
+    known_ids,
     paper_vertices,
     reference_edges,
     stack_kinds,
 )
-from citeweave.operators.joins import with_end
+from citeweave.operators.joins import lookup, restrict_edges, with_end
 from citeweave.schema import ANALYST_FIELDS
 from citeweave.session import concurrently
 from citeweave.sinks import viewers
-from citeweave.sinks.documents import write_json_array
+from citeweave.sinks.documents import Layout, write_json_array
+from citeweave.sinks.graph_tables import write_graph_tables
+from citeweave.sinks.member_lists import LIST_BOUNDS, read_member_lists, write_member_lists
 from citeweave.sinks.reports import write_report
 from citeweave.sources.deliveries import paper_records, read_delivery
-from citeweave.sources.tables import read_table
+from citeweave.sources.tables import read_graph_tables, read_table
 from citeweave.storage.scratch import materialize, output_folder, snapshot
 
 MIN_COMPONENT_SIZE = 50
 N_REPORTED = 10
 
+_STYLE = "color string, size bigint"
+
 
 class Mode(StrEnum):
     """What is exported: the papers themselves, or one vertex for each connected component."""
@@ -70,12 +76,13 @@ def _run(files: DataFrame, prefix: str, job: Callable[[DataFrame], _Outcome]) ->
     return outcome.rows
 
 
-def _write_whole_json(graph: Graph, prefix: str, min_degree: int) -> _Outcome:
+def _write_whole_json(graph: Graph, prefix: str, min_degree: int, layout: Layout) -> _Outcome:
     """Untitled vertices are left out of the file, but their edges stay."""
     kept = filter_by_degree(graph, min_degree)
     vertices = snapshot(kept.vertices)
     nodes = viewers.titled_vertices(vertices.rows).selectExpr("vid AS id", "title AS label")
-    vertex_file, edge_file = viewers.write_json_pair(prefix, nodes, viewers.edge_ends(kept.edges))
+    edges = viewers.edge_ends(kept.edges)
+    vertex_file, edge_file = viewers.write_json_pair(prefix, nodes, edges, layout)
     written = stack_kinds(
         vertex=vertex_file.read_json_records("id bigint, label string"),
         edge=edge_file.read_json_records("source bigint, target bigint"),
@@ -83,76 +90,117 @@ def _write_whole_json(graph: Graph, prefix: str, min_degree: int) -> _Outcome:
     return _Outcome(written, {"n_vertices": vertices.count, "n_edges": edge_file.counts[0]})
 
 
-def _write_whole_csv(graph: Graph, prefix: str, min_degree: int) -> _Outcome:
+def _write_whole_csv(graph: Graph, prefix: str, min_degree: int, layout: Layout) -> _Outcome:
     """Titles are the keys here, so untitled vertices are left out together with their edges."""
     graph = graph.with_stored_edges()
     labels = materialize(viewers.vertex_labels(filter_by_degree(graph, min_degree).vertices))
     ids, edges = labels.selectExpr("label AS id"), viewers.edge_labels(graph.edges, labels)
-    vertex_file, edge_file = viewers.write_csv_pair(prefix, ids, edges)
-    figures = {"n_vertices": vertex_file.counts[0], "n_edges": edge_file.counts[0]}
-    return _Outcome(stack_kinds(metadata=viewers.styled(ids), edge=edges), figures)
+    vertex_file, edge_file = viewers.write_csv_pair(prefix, ids, edges, layout)
+    written = stack_kinds(
+        metadata=vertex_file.read_csv(f"id string, {_STYLE}"),
+        edge=edge_file.read_csv("source string, target string"),
+    )
+    return _Outcome(written, {"n_vertices": vertex_file.counts[0], "n_edges": edge_file.counts[0]})
 
 
 def _write_components(
-    records: DataFrame, prefix: str, file_format: Format, min_size: int, vid: IdFunction
+    graph: Graph, prefix: str, file_format: Format, min_size: int, layout: Layout
 ) -> _Outcome:
-    components = graph_components(closed_graph(records, vid))
-
-    def write_overview() -> int:
-        overview = graph_of_components(components, min_size)
-        ids, edges = overview.vertices.selectExpr("vid AS id"), viewers.edge_ends(overview.edges)
-        if file_format is Format.JSON:
-            vertex_file, _ = viewers.write_json_pair(prefix, ids, edges)
-        else:
-            vertex_file, _ = viewers.write_csv_pair(f"{prefix}_cc", ids, edges)
-        return vertex_file.counts[0]
-
-    def write_members() -> DataFrame:
-        papers = paper_ids(records).withColumn("vid", vid("paper_id"))
-        labelled = label_records(papers, components, min_size)
-        members = materialize(labelled.selectExpr("paper_id", "component_id", "size AS n_vertices"))
-        lists = members.select("component_id", "paper_id")
-        viewers.write_member_lists(f"{prefix}_components.json", lists, "componentId")
-        return members
-
-    n_kept, members, largest = concurrently(
-        records.sparkSession,
-        write_overview,
-        write_members,
-        lambda: components.largest(N_REPORTED).collect(),
+    """The vertices may have a row for each of the papers that share a vid; all are listed."""
+    papers = with_clusters(graph.vertices.select("vid", "paper_id"), graph.edges).rows
+    summary = "min(vid) AS component_id", "count(DISTINCT vid) AS size", *LIST_BOUNDS
+    components = materialize(papers.groupBy("cluster").agg(*map(F.expr, summary)))
+    kept = components.where(f"size >= {min_size}")
+
+    ids = kept.selectExpr("component_id AS id")
+    no_edges = ids.selectExpr("id AS source", "id AS target").where("false")
+    members = lookup(papers.where("paper_id IS NOT NULL"), kept, "cluster").select(
+        "component_id", "paper_id", "first_id", "last_id"
     )
-    return _Outcome(
-        members,
-        {"largest_components": [row.asDict() for row in largest], "n_components_kept": n_kept},
+    ranking = components.select("component_id", "size").orderBy(F.desc("size"), "component_id")
+    is_json = file_format is Format.JSON
+    write_pair = viewers.write_json_pair if is_json else viewers.write_csv_pair
+    (vertex_file, _), list_file, largest = concurrently(
+        papers.sparkSession,
+        lambda: write_pair(prefix if is_json else f"{prefix}_cc", ids, no_edges, layout),
+        lambda: write_member_lists(f"{prefix}_components.json", members, "componentId", layout),
+        lambda: ranking.take(N_REPORTED),
     )
 
+    listed = read_member_lists(list_file).toDF("component_id", "paper_id")
+    if is_json:
+        written = lookup(listed, kept, "component_id", "left").selectExpr(
+            "paper_id", "component_id", "size AS n_vertices"
+        )
+    else:
+        lengths = listed.groupBy("component_id").count().toDF("id", "n_papers")
+        written = vertex_file.read_csv(f"id bigint, {_STYLE}").join(lengths, "id", "left")
+    figures = {
+        "largest_components": [row.asDict() for row in largest],
+        "n_components_kept": vertex_file.counts[0],
+    }
+    return _Outcome(written, figures)
+
+
+def _write_graph(
+    graph: Graph, prefix: str, mode: Mode, file_format: Format, threshold: int, layout: Layout
+) -> _Outcome:
+    if mode is Mode.COMPONENTS:
+        return _write_components(graph, prefix, file_format, threshold, layout)
+    write = _write_whole_json if file_format is Format.JSON else _write_whole_csv
+    return write(graph, prefix, threshold, layout)
+
 
 def export_graph(
+    graph: Graph,
+    prefix: str,
+    mode: Mode | str = Mode.WHOLE,
+    file_format: Format | str = Format.JSON,
+    threshold: int = 0,
+    valid_ids: DataFrame | None = None,
+    layout: Layout = Layout.FILE,
+) -> DataFrame:
+    """Write a graph that is already built under a path `prefix`, and return what is read back.
+
+    Mode `whole` keeps the vertices of degree `threshold` or more and returns the files' elements.
+    Mode `components` keeps the components of `threshold` or more vertices and also writes their
+    member lists. It returns (paper_id, component_id, n_vertices) for each member in JSON, and (id,
+    color, size, n_papers) for each component in CSV. With a one-column frame of `valid_ids`, only
+    the edges between those count. `<prefix>_report.json` holds the figures.
+    """
+    if valid_ids is not None:
+        graph = replace(graph, edges=restrict_edges(graph.edges, valid_ids), has_stored_edges=False)
+    outcome = _write_graph(graph, prefix, Mode(mode), Format(file_format), threshold, layout)
+    write_report(graph.edges.sparkSession, f"{prefix}_report.json", **outcome.figures)
+    return outcome.rows
+
+
+def export_delivery(
     files: DataFrame,
     prefix: str,
     mode: Mode | str,
     file_format: Format | str,
     threshold: int,
     vid: IdFunction = vertex_id,
+    layout: Layout = Layout.FILE,
 ) -> DataFrame:
-    """Build the citation graph of (file_name, body) rows and write it under a path `prefix`.
-
-    Mode `whole` keeps the papers of degree `threshold` or more and returns the written elements.
-    Mode `components` keeps the components of `threshold` or more vertices, also writes their member
-    lists, and returns (paper_id, component_id, n_vertices) for each member.
-    """
+    """Build the citation graph of (file_name, body) rows, and write it as `export_graph` does."""
     mode, file_format = Mode(mode), Format(file_format)
 
     def job(records: DataFrame) -> _Outcome:
         if mode is Mode.COMPONENTS:
-            return _write_components(records, prefix, file_format, threshold, vid)
-        write = _write_whole_json if file_format is Format.JSON else _write_whole_csv
-        return write(closed_graph(records, vid), prefix, threshold)
+            ids = materialize(known_ids(records, vid))
+            graph = Graph(ids, citation_edges(records, vid, ids))
+        else:
+            graph = closed_graph(records, vid)
+        return _write_graph(graph, prefix, mode, file_format, threshold, layout)
 
     return _run(files, prefix, job)
 
 
-def export_positioned(files: DataFrame, prefix: str, vid: IdFunction = vertex_id) -> DataFrame:
+def export_positioned(
+    files: DataFrame, prefix: str, vid: IdFunction = vertex_id, layout: Layout = Layout.FILE
+) -> DataFrame:
     """Write `<prefix>.json` with a placed node for every record; return the written elements.
 
     A reference becomes an edge if its vertex id is that of some node.
@@ -163,7 +211,7 @@ def export_positioned(files: DataFrame, prefix: str, vid: IdFunction = vertex_id
         edges = with_end(
             reference_edges(records, vid), nodes.select("vid").distinct(), "dst", "left_semi"
         )
-        document = viewers.write_positioned_document(f"{prefix}.json", Graph(nodes, edges))
+        document = viewers.write_positioned_document(f"{prefix}.json", Graph(nodes, edges), layout)
         schema = (
             "id string, label string, x double, y double, size bigint, source bigint, target bigint"
         )
@@ -183,11 +231,14 @@ def export_positioned(files: DataFrame, prefix: str, vid: IdFunction = vertex_id
     return _run(files, prefix, job)
 
 
-def export_node_link(files: DataFrame, prefix: str, vid: IdFunction = vertex_id) -> DataFrame:
+def export_node_link(
+    files: DataFrame, prefix: str, vid: IdFunction = vertex_id, layout: Layout = Layout.FILE
+) -> DataFrame:
     """Write the unfiltered graph as the document `<prefix>.json`; return its elements."""
 
     def job(records: DataFrame) -> _Outcome:
-        document = viewers.write_node_link_document(f"{prefix}.json", closed_graph(records, vid))
+        graph = closed_graph(records, vid)
+        document = viewers.write_node_link_document(f"{prefix}.json", graph, layout)
         node_schema = "id bigint, paperId string, title string, year bigint"
         link_schema = "source bigint, target bigint, relationship string"
         elements = (
@@ -208,8 +259,7 @@ def label_open_graph(files: DataFrame, prefix: str, vid: IdFunction = vertex_id)
     """
 
     def job(records: DataFrame) -> _Outcome:
-        components = graph_components(open_graph(records, vid))
-        labelled = label_records(paper_vertices(records, vid), components)
+        labelled = open_graph_labels(paper_vertices(records, vid), reference_edges(records, vid))
         labelled = materialize(labelled.select("component_id", "paper_id", "title", "year"))
         wide_records = paper_records(files, ANALYST_FIELDS)
         figures = {
@@ -232,7 +282,11 @@ def _files_and_prefix(
 
 
 def export_components_json(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    vid: IdFunction = vertex_id,
+    layout: Layout = Layout.FILE,
 ) -> DataFrame:
     """Export a delivery's components of at least 50 vertices as JSON. This is the main job.
 
@@ -240,16 +294,18 @@ def export_components_json(
     because no citation crosses components, and the member lists `graph_components.json`. Returns
     (paper_id, component_id, n_vertices) for each member.
     """
-    return export_graph(
-        *_files_and_prefix(spark, data_dir, output),
-        Mode.COMPONENTS,
-        Format.JSON,
-        MIN_COMPONENT_SIZE,
+    files, prefix = _files_and_prefix(spark, data_dir, output)
+    return export_delivery(
+        files, prefix, Mode.COMPONENTS, Format.JSON, MIN_COMPONENT_SIZE, vid, layout
     )
 
 
 def export_components_csv(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    vid: IdFunction = vertex_id,
+    layout: Layout = Layout.FILE,
 ) -> DataFrame:
     """Export a delivery's components of at least 50 vertices as semicolon-separated files.
 
@@ -257,67 +313,107 @@ def export_components_csv(
     `graph_components.json`. Returns the metadata lines (id, color, size), each with the length
     `n_papers` of its member list.
     """
-    members = export_graph(
-        *_files_and_prefix(spark, data_dir, output), Mode.COMPONENTS, Format.CSV, MIN_COMPONENT_SIZE
+    files, prefix = _files_and_prefix(spark, data_dir, output)
+    return export_delivery(
+        files, prefix, Mode.COMPONENTS, Format.CSV, MIN_COMPONENT_SIZE, vid, layout
     )
-    counts = members.groupBy("component_id").count().toDF("id", "n_papers")
-    return viewers.styled(counts).select("id", "color", "size", "n_papers")
 
 
 def export_whole_graph_json(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    vid: IdFunction = vertex_id,
+    layout: Layout = Layout.FILE,
 ) -> DataFrame:
     """Export a delivery's papers of degree at least 3, and the edges between them, as JSON.
 
     The filter thins the graph enough for a browser. Writes `graph_vertices.json` and
     `graph_edges.json`, and returns their elements as (kind, id, label, source, target).
     """
-    return export_graph(
-        *_files_and_prefix(spark, data_dir, output), Mode.WHOLE, Format.JSON, threshold=3
-    )
+    files, prefix = _files_and_prefix(spark, data_dir, output)
+    return export_delivery(files, prefix, Mode.WHOLE, Format.JSON, 3, vid, layout)
 
 
 def export_whole_graph_csv(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    vid: IdFunction = vertex_id,
+    layout: Layout = Layout.FILE,
 ) -> DataFrame:
     """Export a delivery's papers of degree at least 5 for viewers that key nodes by their label.
 
     Writes `graph_metadata.csv` and `graph_edges.csv` with cleaned titles in place of ids, and
     returns their lines as (kind, id, color, size, source, target).
     """
-    return export_graph(
-        *_files_and_prefix(spark, data_dir, output), Mode.WHOLE, Format.CSV, threshold=5
-    )
+    files, prefix = _files_and_prefix(spark, data_dir, output)
+    return export_delivery(files, prefix, Mode.WHOLE, Format.CSV, 5, vid, layout)
 
 
 def export_positioned_graph(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    vid: IdFunction = vertex_id,
+    layout: Layout = Layout.FILE,
 ) -> DataFrame:
     """Export a delivery for viewers that need node positions and edge ids.
 
     Writes `graph.json`, with a randomly placed node per record, and returns its elements as (kind,
     node_id, label, x, y, size, edge_id, source, target).
     """
-    return export_positioned(*_files_and_prefix(spark, data_dir, output))
+    return export_positioned(*_files_and_prefix(spark, data_dir, output), vid, layout)
 
 
 def export_node_link_graph(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    vid: IdFunction = vertex_id,
+    layout: Layout = Layout.FILE,
 ) -> DataFrame:
     """Export a delivery's unfiltered graph as one document that keeps ids, titles and years.
 
     Writes `graph.json` and returns its elements as (kind, id, paper_id, title, year, source,
     target, relationship).
     """
-    return export_node_link(*_files_and_prefix(spark, data_dir, output))
+    return export_node_link(*_files_and_prefix(spark, data_dir, output), vid, layout)
 
 
 def label_open_graph_components(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, vid: IdFunction = vertex_id
 ) -> DataFrame:
     """Label each delivered record with its component, counting links through absent papers.
 
     A delivery is only a slice of the literature, so two records that cite the same missing work are
     still related. Returns (component_id, paper_id, title, year).
     """
-    return label_open_graph(*_files_and_prefix(spark, data_dir, output))
+    return label_open_graph(*_files_and_prefix(spark, data_dir, output), vid)
+
+
+def export_stored_graph(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    vid: IdFunction = vertex_id,
+    layout: Layout = Layout.FILE,
+) -> DataFrame:
+    """Store the collection's graph as tables, and export it from those alone in both formats.
+
+    Writes tables `vertices` and `edges`, a JSON pair with numeric ids and a CSV pair keyed by
+    cleaned titles. Returns the files' elements as (format, kind, id, label, source, target).
+    """
+    folder = output_folder(spark, output, "export")
+    write_graph_tables(folder, closed_graph(read_table(spark, data_dir, "papers"), vid))
+    graph, prefix = read_graph_tables(spark, folder), f"{folder}/graph"
+    as_json, as_csv = (
+        export_graph(graph, prefix, file_format=each, layout=layout) for each in Format
+    )
+    return as_json.selectExpr(
+        "'json' AS format", "kind", *(f"string({name}) AS {name}" for name in as_json.columns[1:])
+    ).union(
+        as_csv.selectExpr(
+            "'csv'", "if(kind = 'edge', kind, 'vertex')", "id", "NULL", "source", "target"
+        )
+    )

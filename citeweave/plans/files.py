@@ -3,19 +3,34 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citeweave.operators.joins import lookup
-from citeweave.schema import ANALYST_FIELDS, GRAPH_FIELDS
+from citeweave.operators.graph import stack_kinds
+from citeweave.operators.mending import count_faults, distinct_elements
+from citeweave.schema import ANALYST_FIELDS, GRAPH_FIELDS, json_key
+from citeweave.session import concurrently, configured
 from citeweave.sinks.documents import write_json_array
-from citeweave.sinks.paper_files import write_paper_files, write_record_files
+from citeweave.sinks.paper_files import RECORDS_PER_FILE, write_paper_files, write_record_files
 from citeweave.sinks.reports import write_report
+from citeweave.sinks.viewers import write_json_pairs
 from citeweave.sources.deliveries import read_delivery, read_valid_files
+from citeweave.sources.inferred import CASE_SENSITIVE, infer_table
+from citeweave.sources.large_arrays import Dump, block_chunks, read_dump
 from citeweave.sources.profiling import profile_fields
 from citeweave.sources.salvage import salvage_files, salvage_report, salvaged_papers, salvaged_texts
-from citeweave.sources.saved_graphs import parse_saved_graphs
+from citeweave.sources.saved_graphs import parse_saved_graphs, read_graph_folder
 from citeweave.sources.tables import read_table
 from citeweave.storage.scratch import materialize, output_folder
 from citeweave.storage.tables import write_tables
 
+# The fields, and their types, by which the records of an inferred table are reported.
+_REPORTED_TYPES = {
+    "id": "string",
+    "title": "string",
+    "refs": "array<string>",
+    "year": "string",
+    "n_citation": "string",
+    "volume": "string",
+}
+
 
 def load_delivery(files: DataFrame, output: str) -> DataFrame:
     """Replace tables `papers` and `quarantine` with a delivery's records and invalid files."""
@@ -37,6 +52,69 @@ def repair_files(files: DataFrame, output: str) -> DataFrame:
     return salvaged
 
 
+def split_dump(dump: Dump, output: str, records_per_file: int = RECORDS_PER_FILE) -> str:
+    """Write a dump's records as small paper files, and `_report.json`. Returns their folder."""
+    folder = write_record_files(dump.records, output, records_per_file)
+    figures = {"n_records": dump.n_records, "is_cut": dump.is_cut}
+    write_report(dump.records.sparkSession, f"{output}/_report.json", **figures)
+    return folder
+
+
+def load_inferred(dump: Dump, output: str) -> DataFrame:
+    """Replace table `papers` with a dump's records, under the schema that all of them suggest.
+
+    `report.json` shows that schema and one record. Returns rows of kind `field` with (field,
+    field_type, n_values), and of kind `record` with a few fields of each written row.
+    """
+    spark = dump.records.sparkSession
+    with configured(spark, CASE_SENSITIVE):
+        inferred = infer_table(dump.records)
+        # Parquet needs a column even if no record has a key.
+        rows = inferred.rows.selectExpr("*" if inferred.rows.columns else "string(NULL) AS id")
+        papers = write_tables(output, papers=rows).read("papers")
+        write_report(
+            spark,
+            f"{output}/report.json",
+            n_records=dump.n_records,
+            is_cut=dump.is_cut,
+            schema=dict(papers.dtypes),
+            sample_records=[text for (text,) in papers.selectExpr("to_json(struct(*))").take(1)],
+        )
+        reported = [inferred.field(json_key(name), kind) for name, kind in _REPORTED_TYPES.items()]
+        records = papers.select(reported).toDF(*_REPORTED_TYPES)
+        return materialize(stack_kinds(field=inferred.fields(), record=records))
+
+
+def mend_graphs(files: DataFrame, output: str) -> DataFrame:
+    """Replace `<output>/graphs` with a sound file pair for each graph in (file_name, body) rows.
+
+    `rejected.json` names the unreadable files, and `removed.json` counts what each graph lost.
+    Returns (graph_name, kind, id, label, source, target) for the elements that are read back.
+    """
+    spark, elements = files.sparkSession, materialize(parse_saved_graphs(files))
+    distinct = materialize(distinct_elements(elements))
+    nodes = distinct.where("kind = 'node'").select("graph_name", "id", "label")
+    edges = distinct.where("kind = 'edge' AND NOT is_dangling")
+    rejected = elements.where("kind = 'bad_file'").select("file_name")
+    removed = distinct.groupBy("graph_name").agg(
+        F.expr("sum(if(kind = 'node', count - 1, 0)) AS n_nodes"),
+        F.expr("sum(if(kind = 'edge', count - int(NOT is_dangling), 0)) AS n_edges"),
+    )
+    folder = f"{output}/graphs"
+    concurrently(
+        spark,
+        lambda: write_json_pairs(folder, nodes, edges.select("graph_name", "source", "target")),
+        lambda: write_json_array(f"{output}/rejected.json", rejected),
+        lambda: write_json_array(f"{output}/removed.json", removed),
+    )
+    written = parse_saved_graphs(read_graph_folder(spark, folder))
+    return written.where("kind != 'file'").drop("file_name")
+
+
+def _large_dump(spark: SparkSession, data_dir: str) -> Dump:
+    return read_dump(block_chunks(read_table(spark, data_dir, "large_dump")))
+
+
 def load_paper_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load a delivery into a typed table of the fourteen fields that analysts use.
 
@@ -68,6 +146,41 @@ def split_paper_dump(spark: SparkSession, data_dir: str, output: str | None = No
     return read_valid_files(spark, folder, GRAPH_FIELDS)
 
 
+def split_large_dump(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    records_per_file: int = RECORDS_PER_FILE,
+) -> DataFrame:
+    """Split one huge JSON array, possibly cut, into small valid files, using all executors.
+
+    Records keep all their keys and values, unknown and mistyped ones too. Returns (file_name, id,
+    title, refs, n_keys) as read back from the files.
+    """
+    output = output_folder(spark, output, "split")
+    lines = spark.read.text(split_dump(_large_dump(spark, data_dir), output, records_per_file))
+    return lines.selectExpr(
+        "_metadata.file_name", "explode(from_json(value, 'array<map<string, string>>')) AS record"
+    ).selectExpr(
+        "file_name",
+        "record.id",
+        "record.title",
+        "from_json(record['references'], 'array<string>') AS refs",
+        "bigint(size(record)) AS n_keys",
+    )
+
+
+def load_inferred_papers(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Load a raw dump under an inferred schema, so that mistyped values and new keys lose nothing.
+
+    Returns (kind, field, field_type, n_values, id, title, refs, year, n_citation, volume): a row
+    for each field of the written table, and one for each record.
+    """
+    return load_inferred(_large_dump(spark, data_dir), output_folder(spark, output, "inferred"))
+
+
 def repair_cut_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Recover the complete records that come before the damage in each cut file.
 
@@ -105,17 +218,14 @@ def check_saved_graphs(spark: SparkSession, data_dir: str) -> DataFrame:
     node of the graph. Returns one row per `graph_name`.
     """
     elements = parse_saved_graphs(read_table(spark, data_dir, "saved_graphs"))
-    distinct = materialize(elements.groupBy("graph_name", "kind", "id", "source", "target").count())
-    nodes, checked = distinct.where("kind = 'node'"), distinct
-    for end in ("source", "target"):
-        found = nodes.selectExpr("graph_name", f"id AS {end}", f"true AS has_{end}")
-        checked = lookup(checked, found, ["graph_name", end], "left")
-    lacks_end = "has_source IS NULL OR has_target IS NULL"
-    return checked.groupBy("graph_name").agg(
-        F.expr("sum(if(kind = 'bad_file', count, 0)) AS n_bad_files"),
-        F.expr("sum(if(kind = 'node', count, 0)) AS n_nodes"),
-        F.expr("sum(if(kind = 'edge', count, 0)) AS n_edges"),
-        F.expr("sum(if(kind = 'node', count - 1, 0)) AS n_repeated_nodes"),
-        F.expr("sum(if(kind = 'edge', count - 1, 0)) AS n_repeated_edges"),
-        F.expr(f"sum(if(kind = 'edge' AND ({lacks_end}), count, 0)) AS n_dangling_edges"),
-    )
+    return count_faults(distinct_elements(elements))
+
+
+def mend_saved_graphs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Rewrite saved graphs of any layout as file pairs that a viewer accepts.
+
+    Repeated nodes and edges are merged, edges to missing nodes are dropped, and so are graphs
+    without nodes. Returns (graph_name, kind, id, label, source, target) as read back.
+    """
+    files = read_table(spark, data_dir, "saved_graphs")
+    return mend_graphs(files, output_folder(spark, output, "mended"))

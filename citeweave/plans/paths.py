@@ -1,6 +1,7 @@
 """Jobs that follow chains of citations from requested papers and watched researchers."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from citeweave.operators.adjacency import adjacency
 from citeweave.operators.citations import (
@@ -10,18 +11,30 @@ from citeweave.operators.citations import (
     paper_links,
     paper_titles,
 )
-from citeweave.operators.joins import lookup
+from citeweave.operators.joins import lookup, with_both_ends
 from citeweave.operators.pairs import pairs_within
+from citeweave.operators.ranking import number_rows
 from citeweave.operators.traversal import breadth_first, shortest_chains
-from citeweave.sinks.viewers import edge_ends, write_json_pairs_by
+from citeweave.sinks.documents import write_json_array
+from citeweave.sinks.viewers import edge_ends, write_json_pairs
 from citeweave.sources.tables import read_table
 from citeweave.storage.scratch import materialize, output_folder
 
 
 def _chains(papers: DataFrame, starts: DataFrame, pairs: DataFrame) -> DataFrame:
-    links = paper_links(papers)
-    with adjacency(links.symmetric(), 2 * links.count) as edges:
-        return shortest_chains(edges, starts, pairs)
+    """As `shortest_chains`, with paper ids for nodes. The search itself runs on numbers alone."""
+    network = citation_network(papers)
+    starts = materialize(lookup(starts.toDF("name", "paper_id"), network.papers, "paper_id"))
+    origins = number_rows(starts.select("name").distinct(), [], "origin").rows
+    numbered = materialize(with_both_ends(pairs.toDF("src", "dst"), origins))
+    numbered = numbered.withColumnsRenamed({"src_origin": "origin_a", "dst_origin": "origin_b"})
+    with adjacency(network.links.symmetric(), 2 * network.links.count) as edges:
+        chains = shortest_chains(edges, lookup(starts, origins, "name"), numbered)
+    steps = chains.join(numbered, ["origin_a", "origin_b"]).selectExpr(
+        "src AS origin_a", "dst AS origin_b", "hops", "posexplode(path) AS (step, node)"
+    )
+    path = F.expr("sort_array(collect_list(struct(step, paper_id))).paper_id AS path")
+    return network.with_ids(steps, paper_id="node").groupBy(*pairs.columns, "hops").agg(path)
 
 
 def _requested_papers(papers: DataFrame, ids: DataFrame) -> DataFrame:
@@ -96,8 +109,8 @@ def paper_neighbourhoods(
 ) -> DataFrame:
     """Cut out the papers within two steps of each requested paper, as a piece for a viewer.
 
-    Writes a pair of JSON vertex and edge files per centre, numbered as in `index.json`. Returns
-    (centre_id, paper_id, hops).
+    The folder `graphs` gets a pair of JSON vertex and edge files per centre, numbered as in
+    `index.json`. Returns (centre_id, paper_id, hops).
     """
     papers = read_table(spark, data_dir, "papers")
     requested = read_table(spark, data_dir, "path_requests").select("from_id")
@@ -115,5 +128,9 @@ def paper_neighbourhoods(
     targets = near.selectExpr("centre_id", "paper_id AS target")
     inside = lookup(leaving, targets, targets.columns, "left_semi").select(*leaving.columns)
     folder = output_folder(spark, output, "neighbourhoods")
-    write_json_pairs_by(folder, near.where("hops = 0").select("centre_id"), nodes, inside)
+    index = number_rows(near.where("hops = 0").select("centre_id"), ["centre_id"], "number").rows
+    names = index.selectExpr("centre_id", "string(number) AS graph_name")
+    named = (lookup(rows, names, "centre_id").drop("centre_id") for rows in (nodes, inside))
+    write_json_pairs(f"{folder}/graphs", *named)
+    write_json_array(f"{folder}/index.json", index)
     return near

@@ -69,7 +69,7 @@ def distinct_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vertex_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct paper id with its vertex id, to trace an exported node to its paper."""
-    return paper_ids(_papers(spark, data_dir)).withColumn("vid", vertex_id("paper_id"))
+    return graph.known_ids(_papers(spark, data_dir))
 
 
 def paper_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,9 +121,8 @@ def labelled_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def restrict_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edges that a viewer can attach at both ends, since both have a title."""
-    return joins.restrict_edges(
-        _graph(spark, data_dir).edges, labelled_vertices(spark, data_dir).select("vid")
-    )
+    titled = materialize(labelled_vertices(spark, data_dir).select("vid"))
+    return joins.restrict_edges(_graph(spark, data_dir).edges, titled)
 
 
 def induced_subgraph(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,7 +191,7 @@ def edge_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def contract_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every edge between vertices of different years, with the years as its ends."""
     whole = _graph(spark, data_dir)
-    return graph.contract_edges(whole.edges, whole.vertices.select("vid", "year"))
+    return graph.contract_edges(whole.edges, materialize(whole.vertices.select("vid", "year")))
 
 
 def graph_from_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,7 +207,7 @@ def sanitize_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 def edge_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edges with cleaned titles for ends, as a delimited export holds them."""
     whole = _graph(spark, data_dir)
-    return viewers.edge_labels(whole.edges, viewers.vertex_labels(whole.vertices))
+    return viewers.edge_labels(whole.edges, materialize(viewers.vertex_labels(whole.vertices)))
 
 
 def number_edges(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citeweave.functions.ids import vertex_id
+from citeweave.functions.ids import IdFunction, vertex_id
 from citeweave.functions.text import title_label
 from citeweave.operators.citations import paper_ids
 from citeweave.operators.graph import (
@@ -21,7 +21,10 @@ from citeweave.sources.tables import read_table
 
 
 def degree_filter_report(
-    spark: SparkSession, data_dir: str, thresholds: Sequence[int] = (0, 3, 5)
+    spark: SparkSession,
+    data_dir: str,
+    thresholds: Sequence[int] = (0, 3, 5),
+    vid: IdFunction = vertex_id,
 ) -> DataFrame:
     """Tell how many vertices and edges remain with no degree filter, at degree 3 and at 5.
 
@@ -30,7 +33,8 @@ def degree_filter_report(
     """
     papers = read_table(spark, data_dir, "papers")
     totals = papers.selectExpr("count(1) AS n_papers", "count(DISTINCT id) AS n_ids")
-    tallies = degree_histogram(closed_graph(papers)).unionByName(totals, allowMissingColumns=True)
+    histogram = degree_histogram(closed_graph(papers, vid))
+    tallies = histogram.unionByName(totals, allowMissingColumns=True)
     lines = ", ".join(
         f"""struct({threshold}L AS min_degree, max(n_papers) AS n_papers, max(n_ids) AS n_ids,
                    sum(if(degree >= {threshold}, n_at, 0)) AS n_vertices,
@@ -40,35 +44,39 @@ def degree_filter_report(
     return tallies.selectExpr(f"array({lines}) AS lines").selectExpr("inline(lines)")
 
 
-def degree_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def degree_threshold_sweep(
+    spark: SparkSession, data_dir: str, vid: IdFunction = vertex_id
+) -> DataFrame:
     """Give the graph's size at every degree threshold, to choose one that a viewer can draw.
 
     Returns (degree, n_at, n_vertices, n_edges): the vertices of exactly that degree, and what a
     filter at that degree keeps.
     """
-    histogram = degree_histogram(closed_graph(read_table(spark, data_dir, "papers")))
+    histogram = degree_histogram(closed_graph(read_table(spark, data_dir, "papers"), vid))
     return (
         totals_from(histogram, "degree", n_vertices="n_at", n_edges="n_edges_at").drop("n_edges_at")
     )
 
 
-def vertex_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
+def vertex_degrees(spark: SparkSession, data_dir: str, vid: IdFunction = vertex_id) -> DataFrame:
     """Give every vertex that has an edge its degrees; a self-citation counts in both directions.
 
     Returns (vid, in_degree, out_degree, degree).
     """
-    return degrees(citation_edges(read_table(spark, data_dir, "papers")))
+    return degrees(citation_edges(read_table(spark, data_dir, "papers"), vid))
 
 
-def distinct_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+def distinct_edges(spark: SparkSession, data_dir: str, vid: IdFunction = vertex_id) -> DataFrame:
     """Merge the graph's repeated edges, which viewers would draw on top of each other.
 
     Returns (src, dst, relationship, n_edges).
     """
-    return merge_edges(citation_edges(read_table(spark, data_dir, "papers")))
+    return merge_edges(citation_edges(read_table(spark, data_dir, "papers"), vid))
 
 
-def missing_cited_papers(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_cited_papers(
+    spark: SparkSession, data_dir: str, vid: IdFunction = vertex_id
+) -> DataFrame:
     """List the cited ids that the collection lacks, to see which are worth acquiring.
 
     Returns (ref_id, vid, n_references, n_citing, is_placeholder). The last is false where the id
@@ -84,21 +92,23 @@ def missing_cited_papers(spark: SparkSession, data_dir: str) -> DataFrame:
     cited = mentions.groupBy("ref_id").agg(
         F.expr("count(1) AS n_references"), F.expr("count(DISTINCT id) AS n_citing")
     )
-    missing = cited.join(ids, "ref_id", "left_anti").withColumn("vid", vertex_id("ref_id"))
-    taken = ids.select(vertex_id("ref_id").alias("vid"), F.expr("true AS is_taken")).distinct()
+    missing = cited.join(ids, "ref_id", "left_anti").withColumn("vid", vid("ref_id"))
+    taken = ids.select(vid("ref_id").alias("vid"), F.expr("true AS is_taken")).distinct()
     return lookup(missing, taken, "vid", "left").selectExpr(
         "ref_id", "vid", "n_references", "n_citing", "is_taken IS NULL AS is_placeholder"
     )
 
 
-def vertex_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def vertex_id_collisions(
+    spark: SparkSession, data_dir: str, vid: IdFunction = vertex_id
+) -> DataFrame:
     """Explain why the graph has fewer vertices than the table has records.
 
     Returns (vid, n_rows, paper_ids, cause) for each vertex made of several rows. The cause is
     `repeated_id`, or `collision` if different ids have one hash.
     """
     ids = read_table(spark, data_dir, "papers").where("id IS NOT NULL").groupBy("id").count()
-    vertices = ids.groupBy(vertex_id("id").alias("vid")).agg(
+    vertices = ids.groupBy(vid("id").alias("vid")).agg(
         F.expr("sum(count) AS n_rows"), F.expr("sort_array(collect_list(id)) AS paper_ids")
     )
     return vertices.where("n_rows > 1").selectExpr(

@@ -1,30 +1,36 @@
-"""Single JSON and CSV files, encoded and written by all executors in parallel.
+"""JSON and CSV documents, encoded and written by all executors in parallel.
 
-Executors write the lines of a document as parts. If the parts are small enough for a viewer to
-load, their bytes are joined into one file. Otherwise they stay in a folder beside the target, where
-their concatenation in path order is the document, and the target only names that folder. Either way
-the target is replaced in one step, after all the work has succeeded.
+The caller chooses the `Layout`; the size of the data never does. In both, the target changes only
+after all the work has succeeded.
 """
 
-import itertools
-import json
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
+from enum import StrEnum
 from functools import partial
+from pathlib import PurePosixPath
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeweave.functions.codecs import DELIMITER, delimited_record, json_record
 from citeweave.session import concurrently
-from citeweave.storage.files import FileSlice, FileSystem, OwnFolder
+from citeweave.sinks.task_files import PartFormat, write_parts
+from citeweave.storage.files import FileSlice, OwnFolder, draft_beside, published_folder
 from citeweave.storage.scratch import measured
 
-SINGLE_FILE_SETTING = "spark.citeweave.maxSingleFileBytes"
+BYTES_PER_PART = 32 << 20
 
-# Browsers cannot hold a longer text in one string.
-DEFAULT_SINGLE_FILE_BYTES = 512 << 20
+
+class Layout(StrEnum):
+    """One file, as a viewer loads it, or a folder of parts that are each a valid document.
+
+    One file is assembled from the executors' pieces by the file system if it can concatenate, as
+    HDFS can, and otherwise by one streaming copy. Parts need neither, so they suit any size.
+    """
+
+    FILE = "file"
+    PARTS = "parts"
 
 
 @dataclass(frozen=True)
@@ -50,120 +56,90 @@ class Document:
 
     def read_json_records(self, schema: str) -> DataFrame:
         """The records of all the document's arrays. Each has its own line, so the scan splits."""
-        lines = self.spark.read.text(self.location, recursiveFileLookup=True)
+        lines = self.spark.read.text(self.location)
         records = lines.selectExpr("trim(LEADING ',' FROM value) AS text").where("text LIKE '{%}'")
         return records.select(F.from_json("text", schema).alias("record")).select("record.*")
 
+    def read_csv(self, schema: str) -> DataFrame:
+        """The rows below the header. Values may hold line breaks, so a task reads a whole file."""
+        return self.spark.read.csv(
+            self.location,
+            schema,
+            sep=DELIMITER,
+            header=True,
+            multiLine=True,
+            lineSep="\n",
+            escape='"',
+            nullValue="\0",
+            mode="FAILFAST",
+        )
 
-def _filled_files(parts: OwnFolder, folder: str, separator: str) -> list[FileSlice]:
-    """The files in which the executors left lines, the first one without its leading separator."""
-    files = [file for file in parts.list_files(folder) if file.size]
-    if files:
-        files[0] = files[0]._replace(start=len(separator))
-    return files
-
-
-def _publish(
-    spark: SparkSession, path: str, folder: str, texts: dict[str, str], files: list[FileSlice]
-) -> bool:
-    """Make a document of texts and files, in the order of their paths within `folder`.
 
-    Returns whether they were joined at `path`, in which case the folder is no longer needed.
-    """
-    store = FileSystem(spark, path)
-    limit = int(spark.conf.get(SINGLE_FILE_SETTING, str(DEFAULT_SINGLE_FILE_BYTES)))
-    if sum(file.size for file in files) <= limit:
-        pieces = texts | {file.path: file for file in files}
-        store.write(path, [pieces[name] for name in sorted(pieces)])
-        return True
-
-    for name, piece in (texts | {file.path: file for file in files if file.start}).items():
-        store.write(name, [piece])
-    relative = folder.removeprefix(f"{path.rpartition('/')[0]}/")
-    store.write(path, [json.dumps({"parts": relative}), "\n"])
-    return False
-
-
-@contextmanager
-def _parts_beside(spark: SparkSession, path: str) -> Iterator[OwnFolder]:
-    """A new folder for the parts of a document, which is removed again if writing fails."""
-    parts = OwnFolder(spark, f"{path}.parts")
-    try:
-        yield parts
-    except Exception:
-        parts.remove()
-        raise
-
-
-def write_document(path: str, sections: Sequence[Section], closing: str = "") -> Document:
-    """Write the sections in order, then `closing`, replacing an earlier document at `path`."""
+def _write_file(path: str, sections: Sequence[Section], closing: str) -> Sequence[int]:
     spark = sections[0].lines.sparkSession
-    with _parts_beside(spark, path) as parts:
 
-        def write_lines(number: int) -> tuple[int, list[FileSlice]]:
-            folder = f"{parts.path}/{number:02d}-rows"
-            lines, observation = measured(sections[number].lines)
-            lines.write.text(folder, compression="none")
-            return (
-                observation.get["count"],
-                _filled_files(parts, folder, sections[number].separator),
-            )
-
-        writes = [partial(write_lines, number) for number in range(len(sections))]
-        counts, file_lists = zip(*concurrently(spark, *writes))
-
-    texts = {f"{parts.path}/{n:02d}-opening": each.opening for n, each in enumerate(sections)}
-    texts[f"{parts.path}/closing"] = closing
-    if not _publish(spark, path, parts.path, texts, list(itertools.chain(*file_lists))):
-        return Document(spark, parts.path, counts)
-    parts.remove()
-    return Document(spark, path, counts)
-
-
-def _json_line(columns: Sequence[str]) -> Column:
-    return F.concat(F.lit(","), json_record(*columns))
+    def write_lines(draft: OwnFolder, number: int) -> tuple[int, list[str | FileSlice]]:
+        section, folder = sections[number], f"{draft.path}/section-{number}"
+        lines, observation = measured(section.lines)
+        lines.write.text(folder, compression="none")
+        files = [file for file in draft.list_files(folder) if file.size]
+        first = [file._replace(start=len(section.separator)) for file in files[:1]]
+        return observation.get["count"], [section.opening, *first, *files[1:]]
+
+    with draft_beside(spark, path) as draft:
+        writes = [partial(write_lines, draft, number) for number in range(len(sections))]
+        counts, pieces = zip(*concurrently(spark, *writes))
+        draft.assemble(path, [*(piece for some in pieces for piece in some), closing])
+    return counts
+
+
+def _write_parts(path: str, sections: Sequence[Section], closing: str) -> Sequence[int]:
+    spark, suffix = sections[0].lines.sparkSession, PurePosixPath(path).suffix
+    texts = [*(section.opening for section in sections), closing]
+
+    def write_lines(draft: OwnFolder, number: int) -> int:
+        head, tail = "".join(texts[: number + 1]), "".join(texts[number + 1 :])
+        form = PartFormat(head, sections[number].separator, tail, BYTES_PER_PART)
+        lines = sections[number].lines.toDF("line").selectExpr(r"line || '\n'")
+        return write_parts(lines, draft.path, f"-{number}{suffix}", form)
+
+    with published_folder(spark, path) as draft:
+        writes = [partial(write_lines, draft, number) for number in range(len(sections))]
+        counts = concurrently(spark, *writes)
+        if not any(counts):
+            draft.write(f"{draft.path}/part-empty{suffix}", texts)
+    return counts
+
+
+def write_document(
+    path: str, sections: Sequence[Section], closing: str = "", layout: Layout = Layout.FILE
+) -> Document:
+    """Write the sections in order, then `closing`, replacing an earlier document at `path`."""
+    write = _write_file if Layout(layout) is Layout.FILE else _write_parts
+    return Document(sections[0].lines.sparkSession, path, write(path, sections, closing))
 
 
 def _json_section(opening: str, rows: DataFrame) -> Section:
-    return Section(opening, rows.select(_json_line(rows.columns)), ",")
+    return Section(opening, rows.select(F.concat(F.lit(","), json_record(*rows.columns))), ",")
 
 
-def write_json_array(path: str, rows: DataFrame) -> Document:
-    """Write the rows as one JSON array of objects."""
-    return write_document(path, [_json_section("[\n", rows)], "]\n")
-
-
-def write_json_arrays(paths: Sequence[str], rows: DataFrame, number: str) -> None:
-    """Write several JSON arrays of one folder in a single pass. Column `number` indexes `paths`."""
-    if not paths:
-        return
-    spark = rows.sparkSession
-    lines = rows.select(number, _json_line(rows.drop(number).columns))
-    with _parts_beside(spark, paths[0]) as parts:
-        lines.hint("rebalance", number).write.partitionBy(number).text(
-            parts.path, compression="none"
-        )
-
-    joined = []
-    for index, path in enumerate(paths):
-        folder = f"{parts.path}/{number}={index}"
-        files = _filled_files(parts, folder, ",") if parts.exists(folder) else []
-        texts = {f"{folder}/head": "[\n", f"{folder}/tail": "]\n"}
-        joined.append(_publish(spark, path, folder, texts, files))
-    if all(joined):
-        parts.remove()
+def write_json_array(path: str, rows: DataFrame, layout: Layout = Layout.FILE) -> Document:
+    """Write the rows as a JSON array of objects."""
+    return write_document(path, [_json_section("[\n", rows)], "]\n", layout)
 
 
-def write_json_object(path: str, **arrays: DataFrame) -> Document:
-    """Write one JSON object that holds an array of objects under each name."""
+def write_json_object(path: str, layout: Layout = Layout.FILE, **arrays: DataFrame) -> Document:
+    """Write a JSON object that holds an array of objects under each name."""
     sections = [
         _json_section(f'{"]," if number else "{"}"{name}":[\n', rows)
         for number, (name, rows) in enumerate(arrays.items())
     ]
-    return write_document(path, sections, "]}\n")
+    return write_document(path, sections, "]}\n", layout)
 
 
-def write_csv(path: str, rows: DataFrame) -> Document:
-    """Write the rows as one semicolon-separated file with a header."""
-    header = DELIMITER.join(rows.columns) + "\n"
-    return write_document(path, [Section(header, rows.select(delimited_record(*rows.columns)))])
+def write_csv(path: str, rows: DataFrame, layout: Layout = Layout.FILE) -> Document:
+    """Write the rows as semicolon-separated lines below a header."""
+    section = Section(
+        DELIMITER.join(rows.columns) + "\n", rows.select(delimited_record(*rows.columns))
+    )
+    return write_document(path, [section], layout=layout)

@@ -1,17 +1,14 @@
 """Folders of small paper files, each a complete JSON array that a task can read on its own."""
 
-import functools
 import math
-from collections.abc import Iterator
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citeweave.functions.codecs import json_record
+from citeweave.functions.codecs import json_record, on_one_line
 from citeweave.schema import json_key
-from citeweave.sources.files import PAPER_FILES
-from citeweave.storage.tables import TableSet
+from citeweave.sinks.task_files import PartFormat, write_parts
+from citeweave.storage.files import published_folder
 
 RECORDS_PER_FILE = 10_000
 
@@ -19,44 +16,21 @@ RECORDS_PER_FILE = 10_000
 BYTES_PER_FILE = 4 << 20
 
 
-def _array_body(records: list[bytes]) -> pa.RecordBatch:
-    return pa.record_batch(
-        {"body": pa.array([b"[\n" + b",\n".join(records) + b"\n]"], pa.string())}
-    )
-
-
-def _pack_batches(
-    records_per_file: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    pending, n_bytes = [], 0
-    for batch in batches:
-        for record in batch["record"].to_pylist():
-            pending.append(record)
-            n_bytes += len(record)
-            if len(pending) == records_per_file or n_bytes >= BYTES_PER_FILE:
-                yield _array_body(pending)
-                pending, n_bytes = [], 0
-    if pending:
-        yield _array_body(pending)
-
-
 def write_record_files(
     texts: DataFrame, path: str, records_per_file: int = RECORDS_PER_FILE
 ) -> str:
     """Pack the JSON texts of column `record` into array files, without a shuffle.
 
-    Returns the folder of the new files. Readers given `path` see these and no earlier run's.
+    Returns their folder, which replaces that of an earlier run. It is named like a partition and
+    each array is one line, so that `spark.read.json(path)` gives every record once.
     """
     if records_per_file < 1:
         raise ValueError("records_per_file must be at least 1")
-    records = texts.selectExpr("binary(record) AS record")
-    bodies = records.mapInArrow(functools.partial(_pack_batches, records_per_file), "body string")
-    published = TableSet(texts.sparkSession, path)
-    with published.transaction():
-        folder = published.new_folder(PAPER_FILES)
-        # Only a partitioned write leaves no empty file behind when a task has no records.
-        writer = bodies.withColumn("format", F.lit("json")).write.partitionBy("format")
-        writer.option("maxRecordsPerFile", 1).text(folder, compression="none")
+    folder = f"{path}/format=json"
+    form = PartFormat("[", ",", "]\n", BYTES_PER_FILE, records_per_file)
+    with published_folder(texts.sparkSession, folder) as draft:
+        lines = texts.select(F.concat(F.lit(","), on_one_line("record")))
+        write_parts(lines, draft.path, ".json", form)
     return folder
 
 

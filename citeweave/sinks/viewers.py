@@ -3,21 +3,22 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from citeweave.functions.codecs import json_record
 from citeweave.functions.display import POSITIONED_NODE_SIZE, metadata_style, random_position
-from citeweave.functions.text import title_label
+from citeweave.functions.text import safe_file_name, title_label
 from citeweave.operators.graph import Graph
-from citeweave.operators.joins import lookup, with_both_ends
+from citeweave.operators.joins import with_both_ends
 from citeweave.operators.ranking import number_rows
 from citeweave.session import concurrently
 from citeweave.sinks.documents import (
     Document,
-    Section,
+    Layout,
     write_csv,
-    write_document,
     write_json_array,
-    write_json_arrays,
     write_json_object,
 )
+from citeweave.sinks.task_files import write_named_arrays
+from citeweave.storage.files import published_folder
 
 
 def titled_vertices(vertices: DataFrame) -> DataFrame:
@@ -70,77 +71,60 @@ def styled(nodes: DataFrame) -> DataFrame:
     return nodes.withColumns(metadata_style())
 
 
-def write_json_pair(prefix: str, nodes: DataFrame, edges: DataFrame) -> list[Document]:
+def write_json_pair(
+    prefix: str, nodes: DataFrame, edges: DataFrame, layout: Layout = Layout.FILE
+) -> list[Document]:
     """Write `_vertices.json` and `_edges.json`, with the columns of the frames as keys."""
     return concurrently(
         nodes.sparkSession,
-        lambda: write_json_array(f"{prefix}_vertices.json", nodes),
-        lambda: write_json_array(f"{prefix}_edges.json", edges),
+        lambda: write_json_array(f"{prefix}_vertices.json", nodes, layout),
+        lambda: write_json_array(f"{prefix}_edges.json", edges, layout),
     )
 
 
-def write_json_pairs_by(folder: str, keys: DataFrame, nodes: DataFrame, edges: DataFrame) -> None:
-    """Write a JSON pair `<n>_vertices.json`, `<n>_edges.json` for each of the distinct `keys`.
+def write_json_pairs(folder: str, nodes: DataFrame, edges: DataFrame) -> None:
+    """Replace a folder by one with a JSON pair for each `graph_name` that has a node.
 
-    Nodes and edges have the same column as `keys`. `index.json` gives each key's number.
+    The other columns of the frames are the keys. Each file is written by the task that gets its
+    rows, under its `safe_file_name`.
     """
-    (key,) = keys.columns
-    graphs = number_rows(keys, [key], "number")
-
-    def write(name: str, rows: DataFrame) -> None:
-        paths = [f"{folder}/{number}_{name}.json" for number in range(graphs.count)]
-        write_json_arrays(paths, lookup(rows, graphs.rows, key).drop(key), "number")
-
-    concurrently(
-        nodes.sparkSession,
-        lambda: write("vertices", nodes),
-        lambda: write("edges", edges),
-        lambda: write_json_array(f"{folder}/index.json", graphs.rows),
+    vertex_file, edge_file = (
+        safe_file_name(F.concat("graph_name", F.lit(f"_{part}.json")))
+        for part in ("vertices", "edges")
+    )
+    elements = (
+        nodes.select(vertex_file, json_record(*nodes.drop("graph_name").columns))
+        .union(edges.select(edge_file, json_record(*edges.drop("graph_name").columns)))
+        .union(nodes.select("graph_name").distinct().select(edge_file, F.lit(None)))
     )
+    with published_folder(nodes.sparkSession, folder) as draft:
+        write_named_arrays(elements, draft.path)
 
 
-def write_csv_pair(prefix: str, ids: DataFrame, edges: DataFrame) -> list[Document]:
+def write_csv_pair(
+    prefix: str, ids: DataFrame, edges: DataFrame, layout: Layout = Layout.FILE
+) -> list[Document]:
     """Write `_metadata.csv` (id;color;size) for a one-column frame, and `_edges.csv`."""
     return concurrently(
         ids.sparkSession,
-        lambda: write_csv(f"{prefix}_metadata.csv", styled(ids.toDF("id"))),
-        lambda: write_csv(f"{prefix}_edges.csv", edges),
+        lambda: write_csv(f"{prefix}_metadata.csv", styled(ids.toDF("id")), layout),
+        lambda: write_csv(f"{prefix}_edges.csv", edges, layout),
     )
 
 
-def write_positioned_document(path: str, graph: Graph, seed: int = 0) -> Document:
+def write_positioned_document(
+    path: str, graph: Graph, layout: Layout = Layout.FILE, seed: int = 0
+) -> Document:
     """Write {nodes: [{id, label, x, y, size}], edges: [{id, source, target}]}."""
-    return write_json_object(
-        path, nodes=positioned_nodes(graph.vertices, seed), edges=numbered_edges(graph.edges)
-    )
+    nodes = positioned_nodes(graph.vertices, seed)
+    return write_json_object(path, layout, nodes=nodes, edges=numbered_edges(graph.edges))
 
 
-def write_node_link_document(path: str, graph: Graph) -> Document:
+def write_node_link_document(path: str, graph: Graph, layout: Layout = Layout.FILE) -> Document:
     """Write {nodes: [{id, paperId, title, year}], links: [{source, target, relationship}]}."""
     return write_json_object(
         path,
+        layout,
         nodes=graph.vertices.selectExpr("vid AS id", "paper_id AS paperId", "title", "year"),
         links=graph.edges.selectExpr("src AS source", "dst AS target", "relationship"),
     )
-
-
-def write_member_lists(path: str, members: DataFrame, group_key: str) -> Document:
-    """Write [{<group_key>: ..., papers: [...]}] for distinct rows of (group, paper id).
-
-    One group can hold most of a collection, so no list is ever built. Each member becomes one line
-    of a sorted text, and the first and last member of a group also open and close its object.
-    """
-    members = members.toDF("grp", "paper_id")
-    bounds = members.groupBy("grp").agg(
-        F.min("paper_id").alias("first_id"), F.max("paper_id").alias("last_id")
-    )
-
-    def encoded(column: str) -> str:
-        return f"regexp_extract(to_json(array({column})), '(?s).(.*).', 1)"
-
-    lines = lookup(members, bounds, "grp").orderBy("grp", "paper_id").selectExpr(f"""concat(
-        ',',
-        if(paper_id = first_id, concat('{{"{group_key}":', {encoded("grp")}, ',"papers":['), ''),
-        {encoded("paper_id")},
-        if(paper_id = last_id, ']}}', ''))""")
-    return write_document(path, [Section("[\n", lines, ",")], "]\n")

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from citeweave.functions.codecs import with_parsed_json
-from citeweave.schema import GRAPH_FIELDS, json_schema, record_columns
+from citeweave.schema import GRAPH_FIELDS, json_key, json_schema, record_columns
 from citeweave.storage.scratch import snapshot
 
 
@@ -70,10 +70,8 @@ def read_delivery(files: DataFrame, fields: Sequence[str] = GRAPH_FIELDS) -> Del
 
 def read_valid_files(spark: SparkSession, path: str, fields: Sequence[str]) -> DataFrame:
     """Read `file_name` and the given fields from array files. An invalid one fails the job."""
-    records = spark.read.json(
-        path, json_schema(fields), multiLine=True, mode="FAILFAST", recursiveFileLookup=True
-    )
-    return records.select("_metadata.file_name", "*").toDF("file_name", *fields)
+    records = spark.read.json(path, json_schema(fields), multiLine=True, mode="FAILFAST")
+    return records.select("_metadata.file_name", *map(json_key, fields)).toDF("file_name", *fields)
 
 
 def read_paper_lines(spark: SparkSession, path: str) -> DataFrame:

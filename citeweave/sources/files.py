@@ -1,44 +1,57 @@
-"""Files as rows of (file_name, body), the form in which every file reader takes its input."""
+"""Files as rows of (file_name, body), the form in which every file reader takes its input.
 
-from pyspark.sql import DataFrame, SparkSession
+Spark lists files of zero bytes but does not scan them. Reports must not miss them, so the readers
+here compare what was listed with what was scanned.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citeweave.storage.tables import TableSet
+from citeweave.functions.text import percent_decoded
 
-# The name under which this library publishes a folder of paper files.
-PAPER_FILES = "paper_files"
+# A file stream skips files that are older than its newest by this much: a week, unless told.
+ANY_FILE_AGE = "36500d"
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def read_binary_files(spark: SparkSession, path: str) -> DataFrame:
-    """The bytes of a file, a folder or a glob of files, each of which must be under 2 GB.
+def _file_name(uri: str) -> Column:
+    return percent_decoded(F.replace(uri, F.lit(":///"), F.lit(":/"))).alias("file_name")
 
-    For a folder that this library wrote, these are the files of its latest run.
-    """
-    files = spark.read.format("binaryFile").load(TableSet(spark, path).folders(PAPER_FILES) or path)
-    # Spark lists files of zero bytes but does not scan them, and reports must not miss them.
-    listed = spark.createDataFrame([(uri,) for uri in files.inputFiles()], "uri string")
-    empty = listed.select(_file_name("uri")).join(
-        files.select(_file_name("_metadata.file_path")), "file_name", "left_anti"
-    )
+
+def _listing(files: DataFrame) -> DataFrame:
+    """The URIs in a scan's own file index, as a table. They never leave the JVM."""
+    spark = files.sparkSession
+    scala = spark._jvm.scala
+    listed = scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
+    uris = spark._jsc.parallelize(scala.jdk.CollectionConverters.SeqHasAsJava(listed).asJava())
+    strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris.rdd(), strings).toDF(), spark)
+
+
+def with_empty_files(files: DataFrame, uris: DataFrame) -> DataFrame:
+    """Add a row with an empty body for each file in a one-column frame that has no row yet."""
+    listed = uris.toDF("uri").select(_file_name("uri"))
+    empty = listed.join(files.select("file_name"), "file_name", "left_anti")
+    return files.union(empty.withColumn("body", F.lit("").cast(files.schema["body"].dataType)))
+
+
+def read_binary_files(spark: SparkSession, path: str, is_nested: bool = False) -> DataFrame:
+    """The bytes of a file, a folder or a glob of files, each of which must be under 2 GB."""
+    files = spark.read.format("binaryFile").load(path, recursiveFileLookup=is_nested)
     filled = files.select(_file_name("_metadata.file_path"), F.col("content").alias("body"))
-    return filled.union(empty.withColumn("body", F.lit(b"")))
+    return with_empty_files(filled, _listing(files))
 
 
-def read_text_files(spark: SparkSession, path: str) -> DataFrame:
+def read_text_files(spark: SparkSession, path: str, is_nested: bool = False) -> DataFrame:
     """As `read_binary_files`, with each body as UTF-8 text."""
-    return read_binary_files(spark, path).withColumn("body", F.col("body").cast("string"))
+    return read_binary_files(spark, path, is_nested).withColumn("body", F.expr("string(body)"))
 
 
 def watch_text_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """A stream of the files that appear in a folder. Spark passes over files of zero bytes."""
+    """A stream of the files that appear in a folder, whatever their age. Empty ones have no row."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    files = reader.option("maxFilesPerTrigger", files_per_batch).load(folder)
+    files = reader.load(folder, maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
     return files.select(
         _file_name("_metadata.file_path"), F.col("content").cast("string").alias("body")
     )
-
-
-def _file_name(uri: str):
-    return F.expr(f"url_decode(replace(replace({uri}, ':///', ':/'), '+', '%2B')) AS file_name")

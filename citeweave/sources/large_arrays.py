@@ -1,13 +1,15 @@
 """Reading JSON arrays that are too large for one task, such as a whole collection in one file.
 
-A task that starts in the middle of a file cannot tell whether it is inside a string, nor how deeply
-it is nested. So every chunk reports what it does to both, and where it is least nested, for either
-case. Running sums over these few numbers then tell which case is true and where records end.
+A task that starts in the middle of a file cannot tell whether it is inside an escape or a string,
+nor how deeply it is nested. So every chunk reports what it does to all three, and where it is least
+nested, for either case. Running sums over these few numbers then tell which case is true and where
+records end.
 """
 
 import itertools
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -16,16 +18,24 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from citeweave.operators.joins import lookup
+from citeweave.sources.salvage import ends_midway, salvage_body
 from citeweave.storage.scratch import materialize, snapshot
 
 # A stretch this long without the end of a record means that the file is no array of papers.
 MAX_RECORD_BYTES = 256 << 20
 
+# Blocks of bytes are joined into chunks of about this size.
+CHUNK_BYTES = 4 << 20
+
 # Chunks run to megabytes, and Parquet readers take thousands of a file's rows at a time.
 CHUNKS_PER_FILE = 4
 
 _ESCAPE = re.compile(rb"\\.", re.DOTALL)
+# The start of a chunk whose meaning depends on the backslashes before the chunk.
+_HEAD = re.compile(rb'(\\*)("?)')
 _QUOTE, _OPEN, _CLOSE = b'"{}'
+_SPACE = r"[ \t\r\n]*"
 
 _PLACE = ["file_name", "block", "number"]
 _NESTING = pa.struct(dict.fromkeys(["change", "lowest", "first_end", "last_end"], pa.int64()))
@@ -37,10 +47,29 @@ _CHUNK_SCHEMA = pa.schema(
         "number": pa.int64(),
         "text": pa.binary(),
         "length": pa.int64(),
+        "head_quote": pa.int64(),
+        "backslashes_from": pa.int64(),
         "n_quotes": pa.int64(),
         "cases": pa.list_(_NESTING),
     }
 )
+_SALVAGE_SCHEMA = pa.schema(
+    {
+        "file_name": pa.string(),
+        "part": pa.int64(),
+        "stop": pa.string(),
+        "records": pa.list_(pa.string()),
+    }
+)
+
+
+@dataclass(frozen=True)
+class Dump:
+    """The JSON text of each `record` before its file's end or first damage."""
+
+    records: DataFrame
+    n_records: int
+    is_cut: bool
 
 
 def _nesting(positions: np.ndarray, steps: np.ndarray) -> dict:
@@ -51,18 +80,31 @@ def _nesting(positions: np.ndarray, steps: np.ndarray) -> dict:
     return {"change": steps.sum(), "lowest": lowest, "first_end": ends[0], "last_end": ends[-1]}
 
 
-def _summary(text: bytes) -> dict:
-    """Count a chunk's quotes, and give its nesting if it starts outside and inside a string."""
-    codes = np.frombuffer(_ESCAPE.sub(b"  ", text), np.uint8)
+def _chunk(text: bytes, **place) -> pa.RecordBatch:
+    """Describe a chunk.
+
+    `head_quote` is the position of a quote that only backslashes precede. After it, quotes are
+    counted, and the nesting is given for starting outside and inside a string. `backslashes_from`
+    is where the final run of backslashes starts, unless there is nothing else.
+    """
+    head = _HEAD.match(text)
+    codes = np.frombuffer(_ESCAPE.sub(b"  ", text[head.end() :]), np.uint8)
     quotes = np.flatnonzero(codes == _QUOTE)
     braces = np.flatnonzero((codes == _OPEN) | (codes == _CLOSE))
     steps = np.where(codes[braces] == _OPEN, 1, -1)
-    parity = np.searchsorted(quotes, braces) % 2
-    cases = [_nesting(braces[parity == case], steps[parity == case]) for case in (0, 1)]
-    return {"length": len(text), "n_quotes": len(quotes), "cases": cases}
+    parity, braces = np.searchsorted(quotes, braces) % 2, braces + head.end()
+    summary = {
+        "text": text,
+        "length": len(text),
+        "head_quote": len(head[1]) if head[2] else None,
+        "backslashes_from": len(text.rstrip(b"\\")) or None,
+        "n_quotes": len(quotes),
+        "cases": [_nesting(braces[parity == case], steps[parity == case]) for case in (0, 1)],
+    }
+    return pa.RecordBatch.from_pylist([place | summary], _CHUNK_SCHEMA)
 
 
-def _chunk_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Join the pieces of each batch and file block into a chunk, restoring their braces."""
     previous = None
     for number, batch in enumerate(batches):
@@ -71,61 +113,103 @@ def _chunk_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             origin = batch["origin"][start].as_py()
             lead = [] if origin["block"] == 0 and origin != previous else [b""]
             text = b"}".join(lead + batch["piece"][start:end].to_pylist())
-            chunk = {**origin, "number": number, "text": text, **_summary(text)}
-            yield pa.RecordBatch.from_pylist([chunk], _CHUNK_SCHEMA)
+            yield _chunk(text, number=number, **origin)
             previous = origin
 
 
+def _join_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        chunks = np.cumsum(pc.binary_length(batch["body"]).to_numpy()) // CHUNK_BYTES
+        ends = pc.run_end_encode(chunks).run_ends.to_pylist()
+        for start, end in itertools.pairwise([0, *ends]):
+            text = b"".join(batch["body"][start:end].to_pylist())
+            yield _chunk(text, file_name="dump", block=batch["block_no"][start].as_py(), number=0)
+
+
+def file_chunks(spark: SparkSession, path: str) -> DataFrame:
+    """Store the files at a path as chunks. All executors read each file together."""
+    pieces = spark.read.text(path, lineSep="}").selectExpr(
+        """struct(_metadata.file_path AS file_name, _metadata.file_size,
+                  _metadata.file_block_start AS block) AS origin""",
+        "binary(value) AS piece",
+    )
+    described = pieces.mapInArrow(_join_pieces, from_arrow_schema(_CHUNK_SCHEMA))
+    return snapshot(described, CHUNKS_PER_FILE).rows
+
+
+def block_chunks(blocks: DataFrame) -> DataFrame:
+    """Store as chunks the one file that is all the `body` values in the order of `block_no`."""
+    ordered = blocks.select("block_no", "body").orderBy("block_no")
+    described = ordered.mapInArrow(_join_blocks, from_arrow_schema(_CHUNK_SCHEMA))
+    return snapshot(described, CHUNKS_PER_FILE).rows
+
+
 def _spans(chunks: DataFrame) -> DataFrame:
     """Divide each chunk at its first and last record end, into rows of (part, start, n_bytes).
 
     Odd parts are whole records within a chunk. Even ones are seams, which run from one chunk's last
-    record end to the next one's first. The windows see a few numbers per chunk, and no text.
+    record end to the next one's first. A seam that no task could hold `is_overlong`, and is cut
+    short. The windows see a few numbers per chunk, and no text.
     """
     whole_file = Window.partitionBy("file_name")
     earlier = whole_file.orderBy("block", "number").rowsBetween(Window.unboundedPreceding, -1)
 
-    def sum_before(sql: str):
-        return F.coalesce(F.sum(F.expr(sql)).over(earlier), F.lit(0))
+    def before(sql: str):
+        return F.coalesce(F.expr(sql).over(earlier), F.lit(0))
 
+    n_pending = F.col("offset") - before("max(offset + backslashes_from)")
+    n_quotes = before("sum(head_quotes + n_quotes)") + F.col("head_quotes")
     placed = (
-        chunks.withColumn("nesting", F.col("cases")[(sum_before("n_quotes") % 2).cast("int")])
-        .withColumn("has_end", sum_before("nesting.change") + F.col("nesting.lowest") <= 0)
-        .withColumn("seam", 2 * sum_before("int(has_end)"))
-        .withColumn("offset", sum_before("length"))
+        chunks.withColumn("offset", before("sum(length)"))
+        .withColumn("head_quotes", F.coalesce((n_pending + F.col("head_quote") + 1) % 2, F.lit(0)))
+        .withColumn("nesting", F.col("cases")[(n_quotes % 2).cast("int")])
+        .withColumn("has_end", before("sum(nesting.change)") + F.col("nesting.lowest") <= 0)
+        .withColumn("seam", 2 * before("sum(int(has_end))"))
         .withColumn("total", F.sum("length").over(whole_file))
     )
     # A brace at the very end of a file has no piece after it, and shows only in the file's size.
-    length = "length + int(offset + length = total AND total + 1 = file_size)"
+    length = "length + int(offset + length = total AND total + 1 <=> file_size)"
     cuts = f"if(has_end, array(nesting.first_end, nesting.last_end, {length}), array({length}))"
+    of_part = "sum(n_bytes) OVER (PARTITION BY file_name, part"
     return (
         placed.selectExpr(*_PLACE, "seam", f"{cuts} AS cuts")
         .selectExpr("*", "posexplode(cuts) AS (i, cut)")
         .selectExpr(*_PLACE, "seam + i AS part", "coalesce(get(cuts, i - 1), 0) AS start", "cut")
         .selectExpr(*_PLACE, "part", "start", "cut - start AS n_bytes")
         .where("n_bytes > 0")
+        .withColumn("is_overlong", F.expr(f"{of_part}) > {MAX_RECORD_BYTES}"))
+        .withColumn("reach", F.expr(f"{of_part} ORDER BY block, number)"))
+        .where(f"reach - n_bytes < {MAX_RECORD_BYTES}")
     )
 
 
-def _check_seams(spans: DataFrame) -> None:
-    """Raise before a seam that no task could hold is put together."""
-    sizes = spans.groupBy("file_name", "part").agg(F.expr("sum(n_bytes) AS n_bytes"))
-    seam = sizes.where(f"n_bytes > {MAX_RECORD_BYTES}").first()
-    if seam:
-        raise ValueError(f"{seam.file_name} has {seam.n_bytes} bytes in which no record ends")
+def _parts(chunks: DataFrame, spans: DataFrame) -> DataFrame:
+    """Return (file_name, part, is_overlong, text), each text running between two record ends."""
+    text = F.expr("substr(concat(text, binary('}')), start + 1, n_bytes)")
+    parts = chunks.join(spans, _PLACE).withColumn("text", text)
+    seams = (
+        parts.where("part % 2 = 0")
+        .groupBy("file_name", "part", "is_overlong")
+        .agg(F.expr("listagg(text) WITHIN GROUP (ORDER BY block, number) AS text"))
+    )
+    return parts.where("part % 2 = 1").select(*seams.columns).union(seams)
 
 
 def _as_arrays(parts: DataFrame) -> DataFrame:
-    """Put brackets around each part, in place of the bracket or comma before its first record.
+    """Replace each `text` by a `body`, which is a valid array just if the text was sound.
 
-    A part that holds nothing but the end of its file's array is dropped.
+    The first part must open the file's array, and any other must start with a comma. A part that
+    holds nothing but the end of the array `is_last`.
     """
-    text = F.col("text").cast("string")
-    separator = F.regexp_extract(text, r"\A\s*[\[,]", 0)
+    text, is_first = F.col("text").cast("string"), F.col("part") == 0
+    separator = F.regexp_extract(text, rf"\A{_SPACE}[\[,]", 0)
+    is_led_in = separator.endswith(F.when(is_first, "[").otherwise(","))
     records = F.substr("text", F.length(separator) + 1).cast("string")
-    return parts.where(~text.rlike(r"\A\s*\[?\s*\]\s*\z")).select(
-        F.concat_ws("#", "file_name", "part").alias("file_name"),
-        F.concat(F.lit("["), records, F.lit("]")).alias("body"),
+    ending = F.when(is_first, rf"\A{_SPACE}\[").otherwise(r"\A")
+    return parts.select(
+        *parts.drop("text").columns,
+        F.rlike(text, F.concat(ending, F.lit(rf"{_SPACE}\]{_SPACE}\z"))).alias("is_last"),
+        F.concat(F.when(is_led_in, "[").otherwise(","), records, F.lit("]")).alias("body"),
     )
 
 
@@ -135,21 +219,47 @@ def read_large_arrays(spark: SparkSession, path: str) -> DataFrame:
     A name is the file's with `#` and a part number. Of a file that was cut, only the last part is
     invalid, so every complete record is kept.
     """
-    pieces = spark.read.text(path, lineSep="}").selectExpr(
-        """struct(_metadata.file_path AS file_name, _metadata.file_size,
-                  _metadata.file_block_start AS block) AS origin""",
-        "binary(value) AS piece",
-    )
-    described = pieces.mapInArrow(_chunk_batches, from_arrow_schema(_CHUNK_SCHEMA))
-    chunks = snapshot(described, CHUNKS_PER_FILE).rows
+    chunks = file_chunks(spark, path)
     spans = materialize(_spans(chunks.drop("text")))
-    _check_seams(spans)
+    if seam := spans.where("is_overlong").first():
+        raise ValueError(f"{seam.file_name} has {MAX_RECORD_BYTES} bytes in which no record ends")
+    arrays = _as_arrays(_parts(chunks, spans)).where("NOT is_last")
+    return arrays.select(F.concat_ws("#", "file_name", "part").alias("file_name"), "body")
 
-    text = F.expr("substr(concat(text, binary('}')), start + 1, n_bytes)")
-    parts = chunks.join(spans, _PLACE).withColumn("text", text)
-    seams = (
-        parts.where("part % 2 = 0")
-        .groupBy("file_name", "part")
-        .agg(F.expr("listagg(text) WITHIN GROUP (ORDER BY block, number) AS text"))
+
+def _salvage_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Find each part's records, and why its file must `stop` after them, if it must."""
+    for batch in batches:
+        for row in batch.to_pylist():
+            status, records = salvage_body(row["body"])
+            stop = "end" if row["is_last"] else None if status == "intact" else "damage"
+            if stop == "damage" and row["is_overlong"] and ends_midway(row["body"][:-1]):
+                stop = "overlong"
+            found = row | {"stop": stop, "records": records}
+            yield pa.RecordBatch.from_pylist([found], _SALVAGE_SCHEMA)
+
+
+def read_dump(chunks: DataFrame) -> Dump:
+    """Read the complete records of chunked files, each up to the first byte that is not valid.
+
+    Damage never raises, but a record longer than `MAX_RECORD_BYTES` does.
+    """
+    arrays = _as_arrays(_parts(chunks, materialize(_spans(chunks.drop("text")))))
+    salvaged = materialize(
+        arrays.withColumn("body", F.col("body").cast("binary"))
+        .mapInArrow(_salvage_parts, from_arrow_schema(_SALVAGE_SCHEMA))
+        .selectExpr("file_name", "part", "stop", "explode_outer(records) AS record")
+    )
+    first_stop = F.expr("min(struct(part, stop)) FILTER (WHERE stop IS NOT NULL) AS first")
+    files = snapshot(
+        salvaged.groupBy("file_name").agg(first_stop),
+        n_whole="count_if(first.stop = 'end')",
+        overlong="max(if(first.stop = 'overlong', file_name, NULL))",
+    )
+    if name := files.figures["overlong"]:
+        raise ValueError(f"{name} has {MAX_RECORD_BYTES} bytes in which no record ends")
+    records = lookup(salvaged, files.rows, "file_name").where(
+        "record IS NOT NULL AND (part > first.part) IS NOT TRUE"
     )
-    return _as_arrays(parts.where("part % 2 = 1").select(*seams.columns).union(seams))
+    is_cut = files.figures["n_whole"] < max(files.count, 1)
+    return Dump(records.select("record"), records.count(), is_cut)

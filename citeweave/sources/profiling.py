@@ -1,72 +1,64 @@
 """Discovery of the fields in a delivery, with no schema given in advance.
 
 Spark's own inference merges the types of a field and does not count them, and it gathers all field
-names in one place, which the words of inverted indexes would overwhelm. Here tasks count paths and
-Spark adds the counts up.
+names in one place, which the words of inverted indexes would overwhelm. Here records are parsed as
+variants and opened level by level, so that paths are rows and can be counted.
 """
 
-import json
-from collections import Counter
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citeweave.sources.salvage import reject_constant
-
-_JSON_TYPES = {
-    dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null", int: "long",
-    float: "double",
-}
+from citeweave.functions.codecs import with_parsed_variants
+from citeweave.storage.scratch import Snapshot, read_together, snapshot
 
+# A string, or the first 18 digits of a longer whole number. A variant would hold such a number like
+# a fraction. Only its type matters here, so the other digits are dropped.
+_STRING_OR_LONG_NUMBER = r'("(?:[^"\\]++|\\.)*+")|([0-9]{18})[0-9]++'
 
-def _records(body: bytes) -> list[dict]:
-    try:
-        # Only the type of an integer matters, so its digits are never converted.
-        parsed = json.loads(body.decode(), parse_constant=reject_constant, parse_int=len)
-    except (ValueError, RecursionError):
-        return []
-    return (
-        [record for record in parsed if isinstance(record, dict)]
-        if isinstance(parsed, list)
-        else []
-    )
+_JSON_TYPE = """
+    CASE WHEN members IS NOT NULL THEN 'object'
+         WHEN elements IS NOT NULL THEN 'array'
+         ELSE coalesce(
+             map('STRING', 'string', 'BIGINT', 'long', 'BOOLEAN', 'boolean', 'VOID', 'null')
+                 [coalesce(schema_of_variant(value), 'VOID')],
+             'double')
+    END
+"""
 
 
-def _typed_paths(record: dict) -> Iterator[tuple[str, type]]:
-    pending = list(record.items())
-    while pending:
-        path, value = pending.pop()
-        yield path, type(value)
-        if isinstance(value, dict):
-            pending += [(f"{path}.{key}", member) for key, member in value.items()]
-        elif isinstance(value, list):
-            pending += [(f"{path}[]", element) for element in value]
+def _store_level(values: DataFrame) -> Snapshot:
+    """Store each (path, value) as its `json_type`, with any `members` or `elements`."""
+    described = values.selectExpr(
+        "*",
+        "try_variant_get(value, '$', 'map<string, variant>') AS members",
+        "try_variant_get(value, '$', 'array<variant>') AS elements",
+    ).selectExpr("path", f"{_JSON_TYPE} AS json_type", "members", "elements")
+    return snapshot(described, n_containers="count(members) + count(elements)")
 
 
-def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        counts = Counter()
-        for body in batch["body"]:
-            for record in _records(body.as_py()):
-                counts.update(_typed_paths(record))
-        yield pa.record_batch(
-            {
-                "path": pa.array(
-                    [path.encode(errors="replace") for path, _ in counts], pa.string()
-                ),
-                "json_type": pa.array([_JSON_TYPES[kind] for _, kind in counts], pa.string()),
-                "n_values": pa.array(counts.values(), pa.int64()),
-            }
-        )
+def _next_level(level: DataFrame) -> DataFrame:
+    members = level.select("path", F.explode("members"))
+    return members.selectExpr("path || '.' || key AS path", "value").union(
+        level.selectExpr("path || '[]'", "explode(elements)")
+    )
 
 
 def profile_fields(files: DataFrame) -> DataFrame:
     """Count the values of each type under each path, such as `authors[].name`, in valid files.
 
-    Returns (path, json_type, n_values).
+    A number is a `long` if it is written without fraction or exponent. Returns (path, json_type,
+    n_values).
     """
-    bodies = files.selectExpr("binary(body) AS body")
-    counts = bodies.mapInArrow(_count_batches, "path string, json_type string, n_values bigint")
-    return counts.groupBy("path", "json_type").agg(F.sum("n_values").alias("n_values"))
+    bodies = files.select(
+        F.regexp_replace(F.try_validate_utf8("body"), _STRING_OR_LONG_NUMBER, "$1$2").alias("body")
+    )
+    fields = (
+        with_parsed_variants(bodies, "body", "records")
+        .selectExpr("explode_outer(records) AS record")
+        .selectExpr("explode(try_variant_get(record, '$', 'map<string, variant>'))")
+        .toDF("path", "value")
+    )
+    levels = [_store_level(fields)]
+    while levels[-1].figures["n_containers"]:
+        levels.append(_store_level(_next_level(levels[-1].rows)))
+    return read_together(levels).groupBy("path", "json_type").agg(F.expr("count(1) AS n_values"))

@@ -4,6 +4,7 @@ Spark's JSON reader gives up on a whole file at its first error, so tasks find t
 with the standard library's decoder. Typing the records is left to Spark.
 """
 
+import codecs
 import json
 import re
 from collections.abc import Iterator, Sequence
@@ -19,14 +20,14 @@ _COMMA = re.compile(f"[{_JSON_SPACE}]*,[{_JSON_SPACE}]*")
 _ARRAY_START = re.compile(rf"\[[{_JSON_SPACE}]*")
 
 
-def reject_constant(name: str) -> None:
+def _reject_constant(name: str) -> None:
     """Make Python's decoder refuse NaN and Infinity, which JSON does not have."""
     raise ValueError(f"{name} is not JSON")
 
 
 def _complete_objects(text: str) -> tuple[list[str], bool]:
     """The texts of the complete top-level objects, and whether nothing at all is damaged."""
-    decoder = json.JSONDecoder(parse_constant=reject_constant, parse_int=str, parse_float=str)
+    decoder = json.JSONDecoder(parse_constant=_reject_constant, parse_int=str, parse_float=str)
     objects = []
     try:
         if text.startswith("{"):
@@ -61,6 +62,17 @@ def salvage_body(body: bytes) -> tuple[str, list[str]]:
     return ("invalid" if b"}" in body or b"]" in body else "no_closing_bracket"), records
 
 
+def ends_midway(body: bytes) -> bool:
+    """Whether a body is the undamaged start of a JSON text, as far as its last token can tell."""
+    try:
+        json.loads(codecs.getincrementaldecoder("utf-8")().decode(body), parse_int=str)
+    except json.JSONDecodeError as fault:
+        return fault.msg.startswith("Unterminated") or len(fault.doc) - fault.pos <= len("false")
+    except (ValueError, RecursionError):
+        pass
+    return False
+
+
 def _salvage_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         outcomes = [salvage_body(body.as_py()) for body in batch["body"]]

@@ -1,11 +1,16 @@
 """Graphs that were exported for a viewer, as a pair of array files or as one document."""
 
-from pyspark.sql import Column, DataFrame
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeweave.functions.codecs import with_parsed_json
+from citeweave.functions.text import percent_decoded
+from citeweave.sources.files import read_text_files
+from citeweave.storage.files import FileSystem
 
-_FILE_NAME = r"(?s)\A(.*?)(_vertices|_edges|)\.json\z"
+_FILE_NAME = r"(?s)\A(.*?)(_vertices|_edges|)\.json(/part-[^/]*\.json)?\z"
 
 _NODE = "id bigint, label string, title string"
 _EDGE = "source bigint, target bigint"
@@ -41,9 +46,10 @@ def parse_saved_graphs(files: DataFrame) -> DataFrame:
     """Turn (file_name, body) rows into rows of nodes and edges.
 
     `G_vertices.json` and `G_edges.json` are arrays; any other `G.json` is an object with `nodes`
-    and either `edges` or `links`. Besides rows of kind `node` and `edge`, every such file gives one
-    row of kind `file`, or only a row of kind `bad_file` if it is not valid JSON of its shape.
-    Returns (file_name, graph_name, kind, id, label, source, target).
+    and either `edges` or `links`. Each may also be a folder of parts of that shape. Besides rows of
+    kind `node` and `edge`, every such file gives one row of kind `file`, or only a row of kind
+    `bad_file` if it is not valid JSON of its shape. Returns (file_name, graph_name, kind, id,
+    label, source, target).
     """
     named = (
         files.where(F.col("file_name").rlike(_FILE_NAME))
@@ -68,3 +74,11 @@ def parse_saved_graphs(files: DataFrame) -> DataFrame:
         F.concat(F.array(_element("file")), content), F.array(_element("bad_file"))
     )
     return parsed.select("file_name", "graph_name", F.inline(elements))
+
+
+def read_graph_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The (file_name, body) of all files under a folder, with names relative to it and decoded."""
+    root = unquote(FileSystem(spark, folder).uri(folder)).replace(":///", ":/").rstrip("/")
+    relative = F.substr("file_name", F.lit(len(root) + 2))
+    files = read_text_files(spark, folder, is_nested=True)
+    return files.withColumn("file_name", percent_decoded(relative))

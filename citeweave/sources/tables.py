@@ -1,7 +1,10 @@
-"""The stored input tables of a data folder."""
+"""Stored tables: the inputs in a data folder, and graphs that earlier jobs built."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from citeweave.operators.graph import Graph
+from citeweave.storage.tables import TableSet
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies: one Parquet file, or a folder of them."""
@@ -11,3 +14,11 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of the data folder."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def read_graph_tables(spark: SparkSession, folder: str) -> Graph:
+    """The graph that a job stored in a folder as the tables `vertices` and `edges`."""
+    tables = TableSet(spark, folder)
+    if "vertices" not in tables or "edges" not in tables:
+        raise FileNotFoundError(f"{folder} holds no stored graph")
+    return Graph(tables.read("vertices"), tables.read("edges"), has_stored_edges=True)

@@ -1,13 +1,17 @@
 """Small file operations on any file system that Spark can write to (HDFS, object stores, local)."""
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 COPY_BUFFER_BYTES = 1 << 20
 
+# Where a replaced output folder is kept. Readers pass over names that start with an underscore.
+SUPERSEDED = "_superseded"
+
 
 class FileSlice(NamedTuple):
     """A file of `size` bytes, to be read from byte `start` on."""
@@ -42,7 +46,7 @@ class FileSystem:
 
     def uri(self, path: str) -> str:
         """The path with its scheme, as it can be given to readers other than Spark's."""
-        return self._files.makeQualified(self._path(path)).toUri().toString()
+        return self._files.makeQualified(self._path(path)).toUri().toASCIIString()
 
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at `path`."""
@@ -62,8 +66,7 @@ class FileSystem:
 
     def write(self, path: str, pieces: Iterable[str | FileSlice], replace: bool = True) -> None:
         """Join texts and files into one file, which appears at `path` only once it is complete."""
-        folder, _, name = path.rpartition("/")
-        draft = self._path(f"{folder or '.'}/.{name}.{uuid.uuid4().hex}")
+        draft = self._path(unique_path(_beside(path, ".")))
         target = self._files.create(draft, False)
         try:
             for piece in pieces:
@@ -73,13 +76,31 @@ class FileSystem:
                     self._copy(piece, target)
         finally:
             target.close()
-        if not self.exists(path):
-            if not self._files.rename(draft, self._path(path)):
-                raise OSError(f"could not create {path}")
-        elif replace:
-            self._rename_over(draft, self._path(path))
-        else:
+        if not replace and self.exists(path):
             raise FileExistsError(f"{path} already exists")
+        self._publish(draft, path)
+
+    def _publish(self, draft, path: str) -> None:
+        """Give a finished file or folder its name. A file replaces a file in one step."""
+        target = self._path(path)
+        if self._files.isFile(target) and self._files.isFile(draft):
+            self._rename_over(draft, target)
+            return
+        if self._files.exists(target):
+            kept = self._path(unique_path(_beside(path, f"{SUPERSEDED}/")))
+            self._files.mkdirs(kept.getParent())
+            self._rename(target, kept)
+        self._rename(draft, target)
+
+    def _rename(self, source, target) -> None:
+        if not self._files.rename(source, target):
+            raise OSError(f"could not create {target}")
+
+    def _array(self, class_name: str, items: Sequence):
+        array = self._context._gateway.new_array(self._hadoop_class(class_name), len(items))
+        for place, item in enumerate(items):
+            array[place] = item
+        return array
 
     def _copy(self, piece: FileSlice, target) -> None:
         source = self._files.open(self._path(piece.path))
@@ -90,9 +111,8 @@ class FileSystem:
             source.close()
 
     def _rename_over(self, source, target) -> None:
-        option = self._hadoop_class("fs.Options$Rename")
-        options = self._context._gateway.new_array(option, 1)
-        options[0] = option.OVERWRITE
+        option = "fs.Options$Rename"
+        options = self._array(option, [self._hadoop_class(option).OVERWRITE])
         context = self._hadoop_class("fs.FileContext").getFileContext(
             self._files.getUri(), self._settings
         )
@@ -108,6 +128,32 @@ class OwnFolder(FileSystem):
         self.path = unique_path(prefix)
         super().__init__(spark, self.path)
 
+    def assemble(self, path: str, pieces: Iterable[str | FileSlice]) -> None:
+        """As `write`, for texts and files of this folder, which it may use up.
+
+        A file system that can concatenate does so without moving the files' bytes.
+        """
+        if not self._files.hasPathCapability(self._path(path), "fs.capability.paths.concat"):
+            self.write(path, pieces)
+            return
+        links = []
+        # The first link is empty, because some file systems append to it and others replace it.
+        for piece in ["", *filter(None, pieces)]:
+            link = f"{self.path}/link-{len(links)}"
+            if isinstance(piece, FileSlice) and not piece.start:
+                self._rename(self._path(piece.path), self._path(link))
+            else:
+                self.write(link, [piece])
+            links.append(self._path(link))
+        if links[1:]:
+            self._files.concat(links[0], self._array("fs.Path", links[1:]))
+        self._publish(links[0], path)
+
+    def publish(self, path: str) -> None:
+        """Make this folder the one at `path`. What was there is kept under `SUPERSEDED`."""
+        self._files.mkdirs(self._path(self.path))
+        self._publish(self._path(self.path), path)
+
     def remove(self) -> None:
         """Remove the folder now."""
         self._files.delete(self._path(self.path), True)
@@ -118,6 +164,29 @@ class OwnFolder(FileSystem):
         self._files.deleteOnExit(self._path(self.path))
 
 
+@contextmanager
+def draft_beside(spark: SparkSession, path: str) -> Iterator[OwnFolder]:
+    """A new hidden folder beside `path`, which lasts as long as the block."""
+    draft = OwnFolder(spark, _beside(path, "_draft-"))
+    try:
+        yield draft
+    finally:
+        draft.remove()
+
+
+@contextmanager
+def published_folder(spark: SparkSession, path: str) -> Iterator[OwnFolder]:
+    """A new folder to fill, which takes the place of `path` if the block succeeds."""
+    with draft_beside(spark, path) as draft:
+        yield draft
+        draft.publish(path)
+
+
+def _beside(path: str, prefix: str) -> str:
+    folder, slash, name = path.rpartition("/")
+    return f"{folder}{slash}{prefix}{name}"
+
+
 def unique_path(prefix: str) -> str:
     """A path that starts with `prefix` and that nothing has used before."""
     return f"{prefix}-{uuid.uuid4().hex}"

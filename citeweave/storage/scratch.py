@@ -53,6 +53,11 @@ def _scratch_folder(spark: SparkSession) -> str:
     return _scope_folder.get() or _application_folder(shared_folder(spark))
 
 
+def scratch_path(spark: SparkSession) -> str:
+    """A new path among the scratch tables, for intermediate files of another format."""
+    return unique_path(f"{_scratch_folder(spark)}/files")
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch tables of a block when it ends, rather than when the application does."""

@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from citeweave.schema import ALL_FIELDS
 from citeweave.session import concurrently
 from citeweave.sources.deliveries import accepted_records, parse_paper_files, rejected_files
+from citeweave.sources.files import with_empty_files
 from citeweave.storage.merged import MergedTable
 from citeweave.storage.scratch import materialize
 from citeweave.storage.tables import TableSet
+from citeweave.streaming.runner import files_of_batch
 
 LEDGER = MergedTable(
     "ledger",
@@ -31,3 +33,8 @@ def load_files(tables: TableSet, files: DataFrame) -> None:
         lambda: tables.append("quarantine", rejected_files(parsed)),
         lambda: LEDGER.add(tables, entries),
     )
+
+
+def load_watched_files(tables: TableSet, files: DataFrame) -> None:
+    """As `load_files`, for a batch of `watch_text_files`, whose empty files are rejected too."""
+    load_files(tables, with_empty_files(files, files_of_batch(tables)))

@@ -4,17 +4,21 @@ import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from citeweave.session import shuffle_partitions
+from citeweave.sources.files import ANY_FILE_AGE
 from citeweave.storage.files import FileSystem
 from citeweave.storage.scratch import scratch_scope, snapshot
 from citeweave.storage.tables import TableSet
 
 BatchUpdate = Callable[[TableSet, DataFrame], None]
 
-# A replayed table is laid out in files of about this size, so that many tasks share each batch.
+# A replayed table is laid out in files of at least this size, so that many tasks share each batch.
 STAGED_FILE_BYTES = 2 << 20
 
+_PROGRESS = "_progress"
+
 
 def start_updates(
     stream: DataFrame, path: str, update: BatchUpdate, interval: str | None = None
@@ -39,7 +43,7 @@ def start_updates(
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(commit_batch)
-        .option("checkpointLocation", f"{path}/_progress")
+        .option("checkpointLocation", f"{path}/{_PROGRESS}")
         .trigger(**trigger)
         .start()
     )
@@ -51,26 +55,34 @@ def catch_up(stream: DataFrame, path: str, update: BatchUpdate) -> TableSet:
     return TableSet(stream.sparkSession, path)
 
 
+def files_of_batch(tables: TableSet) -> DataFrame:
+    """Within an update from a stream of files, the URIs that Spark took for the current batch."""
+    number = tables.last_batch + 1
+    log = f"{tables.path}/{_PROGRESS}/sources/0/{{{number},{number}.compact}}"
+    entries = tables.spark.read.json(log, "path string, batchId bigint")
+    return entries.where(f"batchId = {number}").select("path")
+
+
 def replay_table(
     spark: SparkSession, table: str, order: str, staging: str, n_batches: int
 ) -> DataFrame:
-    """A stored Parquet table as a stream of about `n_batches` batches.
+    """A stored Parquet table, which may gain files between calls, as a stream.
 
-    Batches are made of whole files. A table with too few is first laid out under `staging` in
-    ranges of the column `order`; that happens once, so a resumed stream sees the same files.
+    Batches are made of whole files. So whatever files the table has gained are first laid out under
+    `staging`, exactly once, in ranges of the column `order` that make about `n_batches` batches.
     """
-    rows = spark.read.parquet(table)
-    if len(rows.inputFiles()) < max(n_batches, 2):
-        staged = TableSet(spark, staging)
-        if "rows" not in staged:
-            batch_bytes = FileSystem(spark, table).size(table) / n_batches
-            n_files = n_batches * math.ceil(batch_bytes / STAGED_FILE_BYTES)
-            with staged.transaction():
-                staged.replace("rows", rows.repartitionByRange(n_files, order))
-        rows, table = staged.read("rows"), staged.folders("rows")[0]
-    files_per_batch = math.ceil(len(rows.inputFiles()) / n_batches)
-    return (
-        spark.readStream.schema(rows.schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(table)
-    )
+    schema = spark.read.parquet(table).schema
+    batch_bytes = FileSystem(spark, table).size(table) / n_batches
+    files_per_batch = min(math.ceil(batch_bytes / STAGED_FILE_BYTES), shuffle_partitions(spark))
+
+    def reader() -> DataStreamReader:
+        return spark.readStream.schema(schema).option("maxFileAge", ANY_FILE_AGE)
+
+    # A file stream accepts a single file only by a pattern, and this one matches a folder too.
+    folder, slash, name = table.rpartition("/")
+    arrivals = reader().parquet(f"{folder}{slash}{{{name}}}")
+    staged = arrivals.repartitionByRange(n_batches * files_per_batch, order).writeStream
+    staged.trigger(availableNow=True).start(
+        f"{staging}/rows", "parquet", checkpointLocation=f"{staging}/{_PROGRESS}"
+    ).awaitTermination()
+    return reader().option("maxFilesPerTrigger", files_per_batch).parquet(f"{staging}/rows")

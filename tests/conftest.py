@@ -28,17 +28,23 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample_dir() -> str:
+def samples() -> Path:
+    """The folder that holds the sample data folders."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample data", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_dir(samples) -> str:
     """A collection of a few thousand papers: enough to evaluate estimates and models."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return str(samples / "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def awkward_dir(tmp_path_factory) -> str:
+def awkward_dir(samples, tmp_path_factory) -> str:
     """The smallest sample tables, with hand-made rows for every irregularity."""
-    return write_awkward_tables(
-        Path(os.environ["TEST_DATA_DIR"]) / "sf0.001", tmp_path_factory.mktemp("awkward")
-    )
+    return write_awkward_tables(samples / "sf0.001", tmp_path_factory.mktemp("awkward"))
 
 
 @pytest.fixture
@@ -68,5 +74,4 @@ def as_if_large(configure, monkeypatch):
             "spark.sql.adaptive.coalescePartitions.enabled": False,
         }
     )
-    monkeypatch.setattr("citeweave.operators.adjacency.SMALL_GRAPH_EDGES", 0)
     monkeypatch.setattr("citeweave.operators.adjacency.MIN_HUB_EDGES", 0)

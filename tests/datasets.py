@@ -219,3 +219,11 @@ def write_data_dir(like: str, target: Path, **tables: list[dict]) -> str:
             pa.Table.from_pylist(tables.get(name, []), schema), target / f"{name}.parquet"
         )
     return str(target)
+
+
+def write_blocks(target: Path, blocks: list[tuple[int, bytes]]) -> str:
+    """A data folder that holds only a `large_dump` of the given (block_no, body) rows."""
+    schema = pa.schema({"block_no": pa.int64(), "body": pa.binary()})
+    rows = [dict(zip(schema.names, block)) for block in blocks]
+    pq.write_table(pa.Table.from_pylist(rows, schema), target / "large_dump.parquet")
+    return str(target)

@@ -1,23 +1,23 @@
 """The exported files, read back with Python's own JSON and CSV readers."""
 
 import csv
+import itertools
 import json
+from collections import Counter
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from citeweave.cli import main
-from citeweave.plans import communities, contractions, exports, paths
-from citeweave.sinks.documents import (
-    SINGLE_FILE_SETTING,
-    write_csv,
-    write_json_array,
-    write_json_object,
-)
-from citeweave.sinks.viewers import write_member_lists
+from citeweave.functions.ids import wide_vertex_id
+from citeweave.operators.graph import closed_graph
+from citeweave.plans import collection, communities, contractions, exports, paths, stages
+from citeweave.sinks.documents import Layout, write_csv, write_json_array, write_json_object
+from citeweave.sinks.member_lists import read_member_lists, write_member_lists
 from citeweave.sources.files import read_text_files
-from citeweave.sources.saved_graphs import parse_saved_graphs
+from citeweave.sources.saved_graphs import parse_saved_graphs, read_graph_folder
+from citeweave.sources.tables import read_graph_tables
 from citeweave.storage.tables import TableSet
 from tests.brute_force import ids_and_citations, string_hash, successors
 from tests.comparing import bag
@@ -216,45 +216,72 @@ def test_a_failed_write_leaves_the_earlier_file(spark, tmp_path):
     assert load(tmp_path / "ids.json") == [{"id": 0}]
 
 
-def joined_parts(target: Path) -> bytes:
-    folder = target.parent / load(target)["parts"]
-    return b"".join(path.read_bytes() for path in sorted(folder.rglob("[!._]*")) if path.is_file())
+def files_of(target: Path) -> list[Path]:
+    return sorted(target.glob("part-*")) if target.is_dir() else [target]
+
+
+@pytest.mark.parametrize("layout", Layout)
+def test_awkward_labels_read_back_unchanged(spark, tmp_path, layout):
+    rows, schema = list(itertools.product(LABELS, LABELS)), "source string, target string"
+    document = write_csv(f"{tmp_path}/edges.csv", spark.createDataFrame(rows, schema), layout)
+    parts = list(map(load_csv, files_of(tmp_path / "edges.csv")))
+    assert all(part[0] == ["source", "target"] for part in parts)
+    assert bag(row for part in parts for row in part[1:]) == bag(rows)
+    assert bag(document.read_csv(schema)) == bag(rows)
+
+
+def test_each_part_is_valid_and_each_run_replaces_the_last_in_any_layout(spark, tmp_path):
+    runs = [(Layout.PARTS, 8, 10), (Layout.PARTS, 2, 4), (Layout.FILE, 8, 1), (Layout.PARTS, 0, 1)]
+    for layout, size, n_files in runs:
+        nodes, edges = spark.range(0, size, 1, 8), spark.range(-size, 0, 1, 2)
+        document = write_json_object(f"{tmp_path}/graph.json", layout, nodes=nodes, edges=edges)
+        parts = list(map(load, files_of(tmp_path / "graph.json")))
+        assert len(parts) == n_files
+        assert bag(node for part in parts for node in part["nodes"]) == bag(nodes)
+        assert bag(edge for part in parts for edge in part["edges"]) == bag(edges)
+        assert bag(document.read_json_records("id bigint")) == bag(spark.range(-size, size))
+
+
+@pytest.mark.parametrize("layout", Layout)
+def test_member_lists_read_back_across_the_blocks_of_a_file(spark, tmp_path, configure, layout):
+    rows = [(-7, f'"{n}]}}') for n in range(1200)] + [(n // 2, f"]{n}") for n in range(90)]
+    members = spark.createDataFrame(rows + [(99, "")])
+    document = write_member_lists(f"{tmp_path}/members.json", members, "key", layout)
+    lists = [each for part in files_of(tmp_path / "members.json") for each in load(part)]
+    assert bag((each["key"], one) for each in lists for one in each["papers"]) == bag(members)
+    configure({"spark.sql.files.maxPartitionBytes": 1500})
+    assert bag(read_member_lists(document)) == bag(members)
+
+
+@pytest.mark.parametrize("options", [[], ["--parts"]])
+def test_a_stored_graph_is_exported_and_loads_back_equal(spark, awkward_dir, tmp_path, options):
+    collection.build_graph_tables(spark, awkward_dir, f"{tmp_path}/tables", wide_vertex_id)
+    main(["export-stored", f"{tmp_path}/tables", f"{tmp_path}/out/g", "--mode", "whole", *options])
+    graph = read_graph_tables(spark, f"{tmp_path}/tables")
+    loaded = parse_saved_graphs(read_graph_folder(spark, f"{tmp_path}/out"))
+    loaded = loaded.where("graph_name = 'g'")
+    assert bag(loaded.where("kind = 'node'").select("id", "label")) == bag(
+        graph.vertices.select("vid", "title").dropna()
+    )
+    assert bag(loaded.where("kind = 'edge'").select("source", "target")) == bag(
+        graph.edges.select("src", "dst")
+    )
 
 
-@pytest.mark.parametrize("is_oversized", [False, True])
-def test_awkward_labels_read_back_unchanged(spark, tmp_path, configure, is_oversized):
-    configure({SINGLE_FILE_SETTING: 10 if is_oversized else 10_000})
-    rows, path = (
-        [(source, target) for source in LABELS for target in LABELS],
-        tmp_path / "edges.csv",
-    )
-    write_csv(str(path), spark.createDataFrame(rows, "source string, target string"))
-    if is_oversized:
-        (tmp_path / "joined.csv").write_bytes(joined_parts(path))
-        path = tmp_path / "joined.csv"
-    assert bag(load_csv(path)) == bag([("source", "target"), *rows])
-    options = {
-        "sep": ";",
-        "header": True,
-        "multiLine": True,
-        "lineSep": "\n",
-        "escape": '"',
-        "nullValue": "\0",
-    }
-    assert bag(spark.read.csv(str(path), **options)) == bag(rows)
+def test_only_edges_between_valid_ids_are_exported(spark, tmp_path):
+    graph = closed_graph(spark.createDataFrame(EDGE_CASES))
+    valid_ids = spark.range(97, 99)
+    members = exports.export_graph(graph, f"{tmp_path}/graph", "components", "json", 2, valid_ids)
+    assert bag(members) == bag([("a", 97, 2), ("b", 97, 2)])
 
 
-def test_an_oversized_document_stays_in_parts_that_join_to_valid_json(spark, tmp_path, configure):
-    configure({SINGLE_FILE_SETTING: 100})
-    document = write_json_object(
-        f"{tmp_path}/graph.json", nodes=spark.range(0, 50, 1, 4), edges=spark.range(50, 60, 1, 2)
-    )
-    joined = json.loads(joined_parts(tmp_path / "graph.json"))
-    assert joined == {
-        "nodes": [{"id": n} for n in range(50)],
-        "edges": [{"id": n} for n in range(50, 60)],
-    }
-    assert bag(document.read_json_records("id bigint")) == bag(spark.range(60))
+def test_positions_cover_the_canvas_evenly(spark, sample_dir):
+    nodes = stages.random_positions(spark, sample_dir).collect()
+    ids, _ = ids_and_citations(read_rows(sample_dir, "papers"))
+    assert sorted(node.id for node in nodes) == sorted(set(map(string_hash, ids)))
+    cells = Counter((node.x // 200, node.y // 200) for node in nodes)
+    assert cells.keys() == set(itertools.product(range(4), range(3)))
+    assert max(cells.values()) < 1.4 * min(cells.values())
 
 
 def test_year_graph_files(spark, awkward_dir, tmp_path):
@@ -282,19 +309,15 @@ def test_community_graph_files(spark, sample_dir, tmp_path):
     assert len(sizes) > 1 and min(sizes.values()) >= 50
 
 
-def test_neighbourhood_files_hold_the_citations_among_their_papers(
-    spark, awkward_dir, tmp_path, configure
-):
+def test_neighbourhood_files_hold_the_citations_among_their_papers(spark, awkward_dir, tmp_path):
     def elements(name: str) -> list:
-        content = load(tmp_path / name)
-        return content if isinstance(content, list) else json.loads(joined_parts(tmp_path / name))
+        return load(tmp_path / "graphs" / name)
 
-    configure({SINGLE_FILE_SETTING: 20_000})
     near = paths.paper_neighbourhoods(spark, awkward_dir, str(tmp_path))
     members = successors(near.drop("hops").collect())
     _, cited = ids_and_citations(read_rows(awkward_dir, "papers"))
     numbers = {line["centre_id"]: line["number"] for line in load(tmp_path / "index.json")}
-    assert numbers.keys() == members.keys() and list(tmp_path.glob("*.parts-*"))
+    assert numbers.keys() == members.keys()
     for centre, number in numbers.items():
         assert {node["id"] for node in elements(f"{number}_vertices.json")} == members[centre]
         inside = filter(members[centre].issuperset, cited)

@@ -16,13 +16,14 @@ from citeweave.schema import ALL_FIELDS
 from citeweave.sinks.paper_files import write_paper_files
 from citeweave.sources.deliveries import paper_records, read_delivery, read_paper_lines
 from citeweave.sources.files import read_text_files
-from citeweave.sources.large_arrays import read_large_arrays
+from citeweave.sources.large_arrays import block_chunks, file_chunks, read_dump, read_large_arrays
+from citeweave.sources.profiling import profile_fields
 from citeweave.sources.salvage import salvage_body
 from citeweave.sources.tables import read_table
 from citeweave.storage.tables import TableSet
 from tests.brute_force import ids_and_citations
 from tests.comparing import bag
-from tests.datasets import EDGE_CASES, as_record, paper, read_rows
+from tests.datasets import EDGE_CASES, as_record, paper, read_rows, write_blocks
 
 
 def parse(text):
@@ -142,7 +143,8 @@ def test_repaired_files_keep_all_fields_and_replace_an_earlier_run(spark, tmp_pa
         paper_records(read_text_files(spark, output), ["id", "doi"]).drop("file_name").collect()
         == [("é", "second")]
     )
-    assert bag(TableSet(spark, output).read("outcomes").select("status")) == bag(
+    assert spark.read.json(output).select("id", "doi").collect() == [("é", "second")]
+    assert bag(TableSet(spark, f"{output}/_report").read("outcomes").select("status")) == bag(
         [("repaired",), ("no_closing_bracket",)]
     )
 
@@ -223,11 +225,21 @@ def test_field_profile_counts_every_value(spark, awkward_dir):
     )
 
 
+def test_numbers_are_profiled_as_they_are_written_and_at_any_depth(spark):
+    longs, doubles = ["0", "-0", "9" * 19, "-" + "1" * 50], ["1.0", "1e2", "1" + "0" * 30 + ".0"]
+    key = "1" * 30
+    body = f'[{{"{key}": [{", ".join(longs + doubles)}], "deep": {"[" * 7}null{"]" * 7}}}, 5, null]'
+    found = profile_fields(spark.createDataFrame([(body,)], ["body"])).where("json_type != 'array'")
+    assert bag(found) == bag(
+        [(f"{key}[]", "long", 4), (f"{key}[]", "double", 3), ("deep" + "[]" * 7, "null", 1)]
+    )
+
+
 def test_split_files_are_bounded_arrays_that_hold_every_field(spark, awkward_dir, tmp_path):
     papers = read_table(spark, awkward_dir, "papers")
     write_paper_files(papers.limit(3), str(tmp_path))
     folder = write_paper_files(papers.repartition(3), str(tmp_path), records_per_file=50)
-    sizes = [len(json.loads(path.read_bytes())) for path in Path(folder).rglob("part-*")]
+    sizes = [len(json.loads(path.read_bytes())) for path in Path(folder).glob("part-*.json")]
     assert 1 <= min(sizes) and max(sizes) == 50
 
     expected = read_rows(awkward_dir, "papers")
@@ -310,3 +322,97 @@ def test_a_large_file_in_which_no_record_ends_is_refused(spark, tmp_path, tiny_c
     (tmp_path / "object.json").write_text(json.dumps({"papers": tricky_records(60)}))
     with pytest.raises(ValueError, match="no record ends"):
         read_large_arrays(spark, str(tmp_path))
+    (tmp_path / "object.json").write_text(json.dumps([{"papers": tricky_records(60)}]))
+    with pytest.raises(ValueError, match="no record ends"):
+        read_dump(file_chunks(spark, str(tmp_path)))
+
+
+def as_blocks(body: bytes, longest: int) -> list[tuple[int, bytes]]:
+    rng, blocks, start = random.Random(11), [], 0
+    while start < len(body):
+        end = start + rng.randint(0, longest)
+        blocks.append((3 * len(blocks) - 50, body[start:end]))
+        start = end
+    return rng.sample(blocks, len(blocks))
+
+
+@pytest.mark.parametrize(
+    "opening, damage",
+    [
+        (b" [", None),
+        (b",", None),
+        (b"[", b""),
+        (b"[", b' {"id": "no comma"}'),
+        (b"[", b',{"\xff": 1}'),
+        (b"[", b',{"id": "lost quote}'),
+    ],
+)
+def test_blocks_may_end_anywhere_and_nothing_after_damage_counts(
+    spark, as_if_large, monkeypatch, opening, damage
+):
+    monkeypatch.setattr("citeweave.sources.large_arrays.CHUNK_BYTES", 1)
+    monkeypatch.setattr("citeweave.sources.large_arrays.MAX_RECORD_BYTES", 3000)
+    texts = [json.dumps(record, ensure_ascii=False).encode() for record in tricky_records(30)]
+    rest = b"" if damage == b"" else b"," + b",".join(texts[12:]) + b"]\n"
+    body = opening + b",\n".join(texts[:12]) + (damage or b"") + rest
+    blocks = spark.createDataFrame(as_blocks(body, 30), "block_no bigint, body binary")
+    dump = read_dump(block_chunks(blocks))
+    expected = [] if opening == b"," else texts if damage is None else texts[:12]
+    assert sorted(row.record.encode() for row in dump.records.collect()) == sorted(expected)
+    assert (dump.n_records, dump.is_cut) == (len(expected), expected != texts)
+
+
+def test_a_large_dump_is_split_with_all_its_keys(spark, sample_dir, tmp_path):
+    blocks = sorted(read_rows(sample_dir, "large_dump"), key=lambda block: block["block_no"])
+    records = recover(b"".join(block["body"] for block in blocks))
+    found = files.split_large_dump(spark, sample_dir, str(tmp_path), records_per_file=100)
+    assert bag(found.drop("file_name")) == bag(
+        (*map(record.get, ("id", "title", "references")), len(record)) for record in records
+    )
+    written = [json.loads(path.read_bytes()) for path in tmp_path.rglob("part-*.json")]
+    assert {len(each) for each in written} <= set(range(1, 101))
+    assert sorted(json.dumps(record) for each in written for record in each) == sorted(
+        map(json.dumps, records)
+    )
+    assert json.loads((tmp_path / "_report.json").read_text())["n_records"] == len(records)
+
+
+def test_an_inferred_table_loses_no_mistyped_value_and_no_key(spark, tmp_path):
+    records = [
+        {"id": "a", "Title": 1, "title": " T ", "year": 2001, "references": ["b", None], "w": 1},
+        {"id": None, "year": "2001", "volume": 3, "w": 0.5, "odd.key": {"The": [1], "the": [2]}},
+        {"year": [1], "only_null": None, "hollow": {}, "none": [], "flag": True, "big": 10**25},
+    ]
+    data = write_blocks(tmp_path, as_blocks(json.dumps(records, indent=1).encode()[:-2], 40))
+    for _ in range(2):
+        found = files.load_inferred_papers(spark, data, f"{tmp_path}/out")
+    fields = {row.field: row[2:4] for row in found.where("kind = 'field'").collect()}
+    assert fields == {
+        "id": ("string", 1),
+        "Title": ("long", 1),
+        "title": ("string", 1),
+        "year": ("string", 3),
+        "references": ("array", 1),
+        "w": ("double", 2),
+        "volume": ("long", 1),
+        "odd.key": ("struct", 1),
+        "only_null": ("string", 0),
+        "hollow": ("struct", 1),
+        "none": ("array", 1),
+        "flag": ("boolean", 1),
+        "big": ("long", 1),
+    }
+    rows = found.where("kind = 'record'")
+    assert bag(rows.selectExpr("id", "title", "refs", "replace(year, ' ')", "volume")) == bag(
+        [
+            ("a", " T ", ["b", None], "2001", None),
+            (None, None, None, "2001", "3"),
+            (None, None, None, "[1]", None),
+        ]
+    )
+
+
+def test_an_empty_dump_has_no_records(spark, tmp_path):
+    data = write_blocks(tmp_path, [])
+    assert files.split_large_dump(spark, data).count() == 0
+    assert files.load_inferred_papers(spark, data).count() == 0

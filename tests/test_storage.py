@@ -6,6 +6,7 @@ from unittest import mock
 import pytest
 
 from citeweave.operators.keyed import KeyedTable
+from citeweave.storage.files import FileSlice, OwnFolder, published_folder
 from citeweave.storage.merged import MergedTable
 from citeweave.storage.scratch import scratch_scope, shared_folder, snapshot
 from citeweave.storage.tables import TableSet, write_tables
@@ -37,6 +38,27 @@ def test_a_scope_removes_only_its_own_tables(spark):
     assert Path(outer.folder.path).exists() and not Path(inner.folder.path).exists()
 
 
+def test_a_file_system_that_concatenates_gets_whole_files_without_a_copy(spark, tmp_path):
+    draft = OwnFolder(spark, f"{tmp_path}/draft")
+    draft._files = draft._files.getRawFileSystem()
+    draft.write(f"{draft.path}/a", [",1"])
+    draft.write(f"{draft.path}/b", [",2"])
+    pieces = ["[", FileSlice(f"{draft.path}/a", 2, 1), FileSlice(f"{draft.path}/b", 2), "", "]"]
+    draft.assemble(f"{tmp_path}/whole", pieces)
+    assert (tmp_path / "whole").read_text() == "[1,2]" and not draft.exists(f"{draft.path}/b")
+
+
+def test_a_folder_is_replaced_only_on_success_and_its_predecessor_is_kept(spark, tmp_path):
+    for name in ("first", "second"):
+        with published_folder(spark, f"{tmp_path}/out") as draft:
+            draft.write(f"{draft.path}/{name}", ["text"])
+    with pytest.raises(KeyboardInterrupt), published_folder(spark, f"{tmp_path}/out") as draft:
+        draft.write(f"{draft.path}/third", ["text"])
+        raise KeyboardInterrupt
+    found = {path.name: path.relative_to(tmp_path).parts[0] for path in tmp_path.rglob("[fst]*")}
+    assert found == {"first": "_superseded", "second": "out"}
+
+
 def test_a_failed_transaction_leaves_all_tables_as_they_were(spark, tmp_path):
     tables = write_tables(str(tmp_path), first=spark.range(1), second=spark.range(2))
     with pytest.raises(KeyboardInterrupt), tables.transaction():

@@ -1,10 +1,12 @@
 """Streams end with the same tables whatever the batching, and however often they are stopped."""
 
 import json
+import os
 import random
 from datetime import timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -17,6 +19,15 @@ from citeweave.streaming.latest_papers import QUARANTINE
 from tests.comparing import bag, run_sql, sql_of
 from tests.datasets import change, paper, read_rows, write_data_dir
 
+JOBS = [
+    streams.stream_paper_files,
+    streams.stream_latest_papers,
+    streams.stream_daily_top_cited,
+    streams.stream_resolved_citations,
+    streams.stream_degree_filter,
+    streams.stream_components,
+]
+
 
 @pytest.fixture(scope="module")
 def churn(awkward_dir, tmp_path_factory) -> str:
@@ -45,30 +56,25 @@ def churn(awkward_dir, tmp_path_factory) -> str:
     )
 
 
-@pytest.fixture(scope="module")
-def scattered(spark, churn, tmp_path_factory) -> str:
-    """The same tables dealt over three files, so that replays fall in different batches."""
-    folder = tmp_path_factory.mktemp("scattered")
-    for name in ("papers", "dump_files", "paper_changes"):
-        spark.read.parquet(f"{churn}/{name}.parquet").repartition(3).write.parquet(
-            f"{folder}/{name}.parquet"
-        )
-    return str(folder)
+@pytest.mark.parametrize("job", JOBS)
+def test_a_feed_may_grow_from_one_file_to_four_between_runs(spark, churn, tmp_path, job):
+    def arrive(number: int) -> None:
+        for name in ("papers", "dump_files", "paper_changes"):
+            table, folder = pq.read_table(f"{churn}/{name}.parquet"), tmp_path / f"{name}.parquet"
+            rows = range(number, len(table), 4) if name != "papers" else range(len(table))
+            folder.mkdir(exist_ok=True)
+            pq.write_table(table.take(list(rows)), folder / f"{number}.parquet")
 
+    for numbers in ([0], [1], [2, 3]):
+        for number in numbers:
+            arrive(number)
+        result = job(spark, str(tmp_path), f"{tmp_path}/out", n_batches=1)
+    assert bag(result) == bag(run_sql(churn, sql_of(job))[1])
 
-@pytest.mark.parametrize(
-    "job",
-    [
-        streams.stream_paper_files,
-        streams.stream_latest_papers,
-        streams.stream_daily_top_cited,
-        streams.stream_resolved_citations,
-        streams.stream_degree_filter,
-        streams.stream_components,
-    ],
-)
+
+@pytest.mark.parametrize("job", JOBS)
 def test_stops_just_before_and_just_after_a_commit_change_nothing(
-    spark, churn, scattered, tmp_path, monkeypatch, job
+    spark, churn, tmp_path, monkeypatch, job
 ):
     monkeypatch.setattr("citeweave.storage.tables.MAX_APPENDS", 2)
     write, stops = FileSystem.write, ["after", "before"]
@@ -83,10 +89,10 @@ def test_stops_just_before_and_just_after_a_commit_change_nothing(
     monkeypatch.setattr(FileSystem, "write", write_or_stop)
     for last_batch in (0, 1):
         with pytest.raises(StreamingQueryException, match="made-up failure"):
-            job(spark, scattered, str(tmp_path))
+            job(spark, churn, str(tmp_path))
         assert TableSet(spark, str(tmp_path)).last_batch == last_batch
     expected = bag(run_sql(churn, sql_of(job))[1])
-    assert expected and bag(job(spark, scattered, str(tmp_path))) == expected
+    assert expected and bag(job(spark, churn, str(tmp_path))) == expected
 
 
 @pytest.mark.parametrize(
@@ -106,25 +112,32 @@ def test_side_tables_hold_each_unusable_change_once(spark, churn, tmp_path, job,
     assert expected and bag(table.read(TableSet(spark, str(tmp_path)))) == expected
 
 
-def test_a_watched_folder_loads_each_file_once(spark, tmp_path):
+def test_a_watched_folder_loads_each_file_once(spark, tmp_path, configure):
+    configure({"spark.sql.streaming.fileSource.log.compactInterval": 2})
     inbox, output = tmp_path / "inbox", str(tmp_path / "tables")
     inbox.mkdir()
     body = '[{"id": "a", "references": ["b", null]}, {}]'
-    (inbox / "first.json").write_text(body)
+    (inbox / "first é+%.json").write_text(body)
     main(["watch", str(inbox), output])
     (inbox / "copy.json").write_text(body)
+    os.utime(inbox / "copy.json", (1e9, 1e9))
     (inbox / "cut.json").write_text(body[:-1])
+    (inbox / "empty é+%.json").touch()
+    main(["watch", str(inbox), output])
+    (inbox / "alone.json").touch()
     main(["watch", str(inbox), output])
 
     tables = TableSet(spark, output)
     assert (
         bag((Path(row.file_name).name, *row[1:]) for row in tables.read("ledger").collect()) == bag(
             [
-                ("first.json", "loaded", 2, 1, 2),
+                ("first é+%.json", "loaded", 2, 1, 2),
                 ("copy.json", "loaded", 2, 1, 2),
                 ("cut.json", "rejected", 0, 0, 0),
+                ("empty é+%.json", "rejected", 0, 0, 0),
+                ("alone.json", "rejected", 0, 0, 0),
             ]
         )
     )
     assert tables.read("papers").count() == 4
-    assert [row.body for row in tables.read("quarantine").collect()] == [body[:-1]]
+    assert sorted(row.body for row in tables.read("quarantine").collect()) == ["", "", body[:-1]]
