@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeweave.functions.aggregates import smallest_row
-from citeweave.operators.citations import paper_ids, references
+from citeweave.operators.citations import citations, paper_ids, references
 from citeweave.operators.graph import stack_kinds
 from citeweave.operators.joins import with_both_ends, with_end
 from citeweave.operators.keyed import KeyedTable
-from citeweave.schema import GRAPH_FIELDS
+from citeweave.schema import ALL_FIELDS, GRAPH_FIELDS
 from citeweave.storage.merged import MergedTable
 from citeweave.storage.tables import TableSet
 
@@ -33,16 +33,36 @@ def consolidate(papers: DataFrame) -> DataFrame:
     )
 
 
+def seed_collection(tables: TableSet, papers: DataFrame) -> None:
+    """Create what is missing of the collection: the papers from `papers`, citations from those."""
+    if PAPERS.name in tables and CITATIONS.name in tables:
+        return
+    with tables.transaction():
+        if PAPERS.name not in tables:
+            PAPERS.replace(tables, consolidate(papers.select(*ALL_FIELDS)))
+        CITATIONS.replace(tables, citations(PAPERS.read(tables)))
+
+
 def upsert_papers(tables: TableSet, records: DataFrame) -> DataFrame:
     """Within a transaction, let delivered records replace or join the stored papers by id.
 
-    Returns (id, action) for each delivered id, the action being `inserted` or `updated`.
+    The citations follow. Returns (id, action) for each delivered id, the action being `inserted` or
+    `updated`.
     """
     stored = PAPERS.read(tables).selectExpr("id", "'updated' AS action")
     delivered = PAPERS.merge(tables, consolidate(records))
+    _update_citations(tables, delivered)
     return delivered.select("id").join(stored, "id", "left").fillna({"action": "inserted"})
 
 
+def quarantine_files(tables: TableSet, rejected: DataFrame) -> None:
+    """Within a transaction, merge (file_name, body) rows into table `quarantine` by name."""
+    if "quarantine" in tables:
+        earlier = tables.read("quarantine").join(rejected, "file_name", "left_anti")
+        rejected = rejected.union(earlier)
+    tables.replace("quarantine", rejected)
+
+
 def latest_changes(changes: DataFrame) -> DataFrame:
     """Keep each id's greatest change by (changed_at, change_id), whenever it arrived."""
     change = F.struct("changed_at", "change_id", "op", "title", "year", "refs")
@@ -76,22 +96,29 @@ def _touching(edges: DataFrame, changes: DataFrame) -> DataFrame:
     return marked.where("src_changed OR dst_changed").select("src", "dst")
 
 
-def apply_changes(tables: TableSet, changes: DataFrame) -> DataFrame:
-    """Within a transaction, merge a feed into the stored papers and citations.
+def _update_citations(tables: TableSet, changed: DataFrame) -> DataFrame:
+    """Work out again the citations that have a changed `id` at one end, and store the difference.
 
-    Only citations with a changed paper at one end are worked out again. Each id's version is
-    remembered, so replays and late, older changes do nothing in later runs either. Returns (src,
-    dst, action) for the citations that were `added` or `removed`.
+    Returns (src, dst, action) for the citations that were `added` or `removed`.
     """
-    fresh = newer_changes(changes, LATEST_CHANGES.added_rows(tables))
-    fresh = LATEST_CHANGES.add(tables, fresh.drop("replaces"))
-    PAPERS.merge(tables, fresh, is_deleted="op = 'delete'")
-
     papers = PAPERS.read(tables)
-    before = _touching(CITATIONS.read(tables), fresh)
-    after = with_end(_touching(references(papers), fresh), paper_ids(papers), "dst", "left_semi")
+    before = _touching(CITATIONS.read(tables), changed)
+    after = with_end(_touching(references(papers), changed), paper_ids(papers), "dst", "left_semi")
     sides = stack_kinds(removed=before, added=after).groupBy("src", "dst").agg(
         F.expr("every(kind = 'removed') AS is_removed"), F.expr("every(kind = 'added') AS is_added")
     )
     moved = CITATIONS.merge(tables, sides.where("is_removed OR is_added"), is_deleted="is_removed")
     return moved.selectExpr("src", "dst", "if(is_deleted, 'removed', 'added') AS action")
+
+
+def apply_changes(tables: TableSet, changes: DataFrame) -> DataFrame:
+    """Within a transaction, merge a feed into the stored papers and citations.
+
+    Each id's version is remembered, so replays and late, older changes do nothing in later runs
+    either. Returns (src, dst, action) for the citations that were `added` or `removed`.
+    """
+    fresh = newer_changes(changes, LATEST_CHANGES.added_rows(tables))
+    fresh = LATEST_CHANGES.add(tables, fresh.drop("replaces"))
+    refs = F.expr("coalesce(sort_array(array_distinct(array_compact(refs))), array())")
+    PAPERS.merge(tables, fresh.withColumn("refs", refs), is_deleted="op = 'delete'")
+    return _update_citations(tables, fresh)

@@ -3,14 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citeweave.functions.ids import IdFunction, vertex_id
 from citeweave.operators.abstracts import abstracts_from_index
-from citeweave.operators.citations import citations, references
-from citeweave.operators.graph import Graph, check_edge_ends, closed_graph
+from citeweave.operators.citations import references
+from citeweave.operators.graph import closed_graph
 from citeweave.operators.joins import with_both_ends
-from citeweave.operators.updates import CITATIONS, PAPERS, apply_changes, consolidate, upsert_papers
+from citeweave.operators.registry import VERTEX_IDS, register_papers
+from citeweave.operators.updates import (
+    PAPERS,
+    apply_changes,
+    quarantine_files,
+    seed_collection,
+    upsert_papers,
+)
 from citeweave.operators.validation import broken_rules, count_breaches
 from citeweave.schema import ALL_FIELDS, check_paper_schema
-from citeweave.session import concurrently
+from citeweave.sinks.graph_tables import write_graph_tables
 from citeweave.sources.deliveries import read_delivery
 from citeweave.sources.salvage import salvage_files, salvaged_papers
 from citeweave.sources.tables import read_table
@@ -36,17 +44,16 @@ def validate_papers(spark: SparkSession, data_dir: str, output: str | None = Non
     return count_breaches(checked)
 
 
-def build_graph_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def build_graph_tables(
+    spark: SparkSession, data_dir: str, output: str | None = None, vid: IdFunction = vertex_id
+) -> DataFrame:
     """Build the graph once and store it as tables `vertices` and `edges` for later jobs.
 
     Both are published together, and only if both ends of every edge are vertices. Returns the
     stored vertices, each with the number `n_edges` of edges that start at it.
     """
-    graph = closed_graph(read_table(spark, data_dir, "papers"))
-    tables = TableSet(spark, output_folder(spark, output, "graph"))
-    with tables.transaction():
-        stored = Graph(*tables.replace_all(vertices=graph.vertices, edges=graph.edges))
-        check_edge_ends(stored)
+    graph = closed_graph(read_table(spark, data_dir, "papers"), vid)
+    stored = write_graph_tables(output_folder(spark, output, "graph"), graph)
     outgoing = stored.edges.groupBy("src").count().toDF("vid", "n_edges")
     return stored.vertices.join(outgoing, "vid", "left").fillna({"n_edges": 0})
 
@@ -54,20 +61,16 @@ def build_graph_tables(spark: SparkSession, data_dir: str, output: str | None =
 def merge_delivery(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Upsert a delivery by id into the collection in `output`, which starts as `papers`.
 
-    Delivered records replace the stored ones of their id, and invalid files are quarantined.
-    Returns (id, title, year, refs, action) for the merged table, the action being `inserted`,
-    `updated` or `kept`.
+    Delivered records replace the stored ones of their id, table `citations` follows them, and
+    invalid files join the `quarantine`. Returns (id, title, year, refs, action) for the merged
+    table, the action being `inserted`, `updated` or `kept`.
     """
     tables = TableSet(spark, output_folder(spark, output, "collection"))
-    if PAPERS.name not in tables:
-        with tables.transaction():
-            PAPERS.replace(
-                tables, consolidate(read_table(spark, data_dir, "papers").select(*ALL_FIELDS))
-            )
+    seed_collection(tables, read_table(spark, data_dir, "papers"))
     delivery = read_delivery(read_table(spark, data_dir, "dump_files"), ALL_FIELDS)
     with tables.transaction():
         actions = upsert_papers(tables, delivery.records.drop("file_name"))
-        tables.replace("quarantine", delivery.rejected)
+        quarantine_files(tables, delivery.rejected)
     merged = PAPERS.read(tables).join(actions, "id", "left")
     return merged.selectExpr("id", "title", "year", "refs", "coalesce(action, 'kept') AS action")
 
@@ -80,19 +83,45 @@ def apply_paper_changes(spark: SparkSession, data_dir: str, output: str | None =
     `removed`.
     """
     tables = TableSet(spark, output_folder(spark, output, "collection"))
-    if CITATIONS.name not in tables:
-        papers = read_table(spark, data_dir, "papers")
-        with tables.transaction():
-            concurrently(
-                spark,
-                lambda: PAPERS.replace(tables, papers),
-                lambda: CITATIONS.replace(tables, citations(papers)),
-            )
+    seed_collection(tables, read_table(spark, data_dir, "papers"))
     with tables.transaction():
         moved = apply_changes(tables, read_table(spark, data_dir, "paper_changes"))
     return moved.toDF("src_id", "dst_id", "action")
 
 
+def register_vertex_ids(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Give every paper a vertex id of its own, which later deliveries never change.
+
+    Table `vertex_ids` in `output` starts with the ids of `papers` and is extended by the delivery.
+    Table `edges` gets the citations among both, by vertex id. Returns (paper_id, vid, is_new,
+    old_vid, n_cited, cited_vids), where a paper is new if it came with a delivery.
+    """
+    papers = read_table(spark, data_dir, "papers").select("id", "refs")
+    tables = TableSet(spark, output_folder(spark, output, "vertex-ids"))
+    with tables.transaction():
+        register_papers(tables, papers, is_delivered=False)
+    before = VERTEX_IDS.read(tables).where("NOT is_delivered")
+    delivered = read_delivery(read_table(spark, data_dir, "dump_files"), papers.columns).records
+    with tables.transaction():
+        register_papers(tables, delivered, is_delivered=True)
+        ids = VERTEX_IDS.read(tables)
+        cited = with_both_ends(references(papers).union(references(delivered)), ids)
+        edges = tables.replace("edges", cited.selectExpr("src_vid src", "dst_vid dst").distinct())
+    lists = edges.groupBy(F.col("src").alias("vid")).agg(F.expr("collect_list(dst) AS cited"))
+    return (
+        ids.join(before.selectExpr("paper_id", "vid AS old_vid"), "paper_id", "left")
+        .join(lists, "vid", "left")
+        .selectExpr(
+            "paper_id",
+            "vid",
+            "is_delivered AS is_new",
+            "old_vid",
+            "coalesce(array_size(cited), 0L) AS n_cited",
+            "coalesce(sort_array(cited), array()) AS cited_vids",
+        )
+    )
+
+
 def repair_and_link_papers(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

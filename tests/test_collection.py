@@ -1,5 +1,7 @@
 """Stored tables after reruns and after stops midway."""
 
+import json
+
 import pytest
 
 from citeweave.cli import main
@@ -11,8 +13,9 @@ from citeweave.schema import check_paper_schema
 from citeweave.sources.tables import read_table
 from citeweave.storage.files import FileSystem
 from citeweave.storage.tables import TableSet
+from tests.brute_force import ids_and_citations, successors
 from tests.comparing import bag
-from tests.datasets import change, paper, write_data_dir
+from tests.datasets import change, paper, read_rows, write_data_dir
 
 
 def contents(spark, folder, *names) -> list:
@@ -68,6 +71,66 @@ def test_changes_survive_a_stop_and_ignore_older_ones_in_a_later_run(
     assert bag(CITATIONS.read(tables)) == bag(citations(PAPERS.read(tables)))
 
 
+def delivery(name: str, *records: dict) -> list[dict]:
+    """A file of records, and one that is cut on purpose."""
+    return [
+        {"file_name": f"{name}.json", "body": json.dumps(records)},
+        {"file_name": f"{name}-cut.json", "body": "[{"},
+    ]
+
+
+@pytest.mark.parametrize("step", [1, -1])
+def test_deliveries_and_changes_share_a_collection_in_either_order(
+    spark, awkward_dir, tmp_path, step
+):
+    stored = [paper("a", refs=["sent", "gone"]), paper("a", refs=["fed"])]
+    data = write_data_dir(
+        awkward_dir,
+        tmp_path / "data",
+        papers=[*stored, paper("gone"), paper(None)],
+        dump_files=delivery("first", {"id": "sent", "references": ["fed"]}),
+        paper_changes=[change(1, "fed", ["last", None, "a", "a"]), change(2, "gone", op="delete")],
+    )
+    output = str(tmp_path / "tables")
+    for job in [collection.merge_delivery, collection.apply_paper_changes][::step]:
+        job(spark, data, output)
+    next_files = delivery("next", {"id": "last"})
+    later = write_data_dir(awkward_dir, tmp_path / "later", dump_files=next_files)
+    assert bag(collection.merge_delivery(spark, later, output).select("id", "refs")) == bag(
+        [("a", ["fed", "gone", "sent"]), ("sent", ["fed"]), ("fed", ["a", "last"]), ("last", [])]
+    )
+    tables = TableSet(spark, output)
+    assert bag(CITATIONS.read(tables)) == bag(
+        [("a", "sent"), ("a", "fed"), ("sent", "fed"), ("fed", "a"), ("fed", "last")]
+    )
+    assert dict(tables.read("quarantine").collect()).keys() == {"first-cut.json", "next-cut.json"}
+
+
+def test_registered_vertex_ids_are_distinct_and_never_change(spark, awkward_dir, tmp_path):
+    stored = read_rows(awkward_dir, "papers")
+    delivered = [row.asDict() for row in files.load_paper_files(spark, awkward_dir).collect()]
+    old_ids, (ids, cited) = ids_and_citations(stored)[0], ids_and_citations(stored + delivered)
+    rows = collection.register_vertex_ids(spark, awkward_dir, f"{tmp_path}/ids").collect()
+    vid, targets = {row.paper_id: row.vid for row in rows}, successors(cited)
+    assert sorted(vid.values()) == list(range(len(ids)))
+    assert bag(rows) == bag(
+        (
+            each,
+            vid[each],
+            each not in old_ids,
+            vid[each] if each in old_ids else None,
+            len(targets[each]),
+            sorted(vid[other] for other in targets[each]),
+        )
+        for each in ids
+    )
+
+    files_again = read_rows(awkward_dir, "dump_files") + delivery("more", {"id": "0"})
+    later = write_data_dir(awkward_dir, tmp_path / "later", papers=stored, dump_files=files_again)
+    again = collection.register_vertex_ids(spark, later, f"{tmp_path}/ids")
+    assert dict(again.select("paper_id", "vid").collect()) == vid | {"0": len(ids)}
+
+
 def test_validation_sets_offenders_aside(spark, awkward_dir, tmp_path):
     rows = [
         paper("a", "A", 2000, ["b", "b", "a", None, "x"]),
