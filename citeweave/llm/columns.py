@@ -38,7 +38,7 @@ def unwrap_rows(wrapped: DataFrame, **results: Column) -> DataFrame:
 
 
 def set_columns_aside(docs: DataFrame, *needed: str) -> DataFrame:
-    """Move all but `doc_id`, `text` and the needed columns out of reach of an operator's results."""
+    """Move all but `doc_id`, `text` and the needed columns out of the way of added ones."""
     in_reach = {"doc_id", "text", *needed}
     return docs.toDF(
         *(name if name in in_reach else f"aside_{at}" for at, name in enumerate(docs.columns))

@@ -71,8 +71,8 @@ def max_pool(responses: np.ndarray, starts: np.ndarray, depth: int) -> np.ndarra
 class ConvNet(NamedTuple):
     """The weights.
 
-    `filters[k]` weighs the k-th word of a window, so narrow filters end in zeros. `output[r]` weighs
-    the r-th strongest response of each filter.
+    `filters[k]` weighs the k-th word of a window, so narrow filters end in zeros. `output[r]`
+    weighs the r-th strongest response of each filter.
     """
 
     embeddings: np.ndarray

@@ -8,8 +8,8 @@
 4. Lists whose nodes are then neither all connected nor all in one block are settled by comparing
    their blocks two at a time.
 
-Tasks report merged labels, never pairs. A large group of near copies takes linear work. Only a large
-group of texts that are all almost near copies takes quadratic work, in tiles that spread evenly.
+Tasks report merged labels, never pairs. A large group of near copies takes linear work. Only a
+large group of texts that are all almost near copies takes quadratic work, in evenly spread tiles.
 """
 
 import functools
@@ -154,7 +154,7 @@ def _links(docs: DataFrame, nodes: DataFrame, similarity: Similarity, block_size
 
 
 def _groups(docs: DataFrame, similarity: Similarity, block_size: int) -> DataFrame:
-    """Return (doc, n_shingles, first) for every row, `first` being the `doc` that leads its group."""
+    """Return (doc, n_shingles, first) for every row; `first` is the `doc` that leads its group."""
     sketch = text_function(similarity.sketch, SKETCH_TYPE)(whole_text())
     rows = materialize(docs.select(document_key(), sketch.alias("set")).select("doc", "set.*"))
     first = F.expr("min(struct(doc.doc_id IS NULL, doc)).doc")

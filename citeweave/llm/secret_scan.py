@@ -133,7 +133,7 @@ def uniformity_p(value: Column, alphabet: Column) -> Column:
 
 
 def composition_p(value: Column, alphabet: Column) -> Column:
-    """Chi-squared test on three cells, upper case, lower case and the rest: it needs less length."""
+    """Chi-squared test on three cells, upper case, lower case and the rest, for short strings."""
 
     def misfit(cell: str) -> Column:
         share = F.regexp_count(alphabet, F.lit(cell)) / F.length(alphabet)

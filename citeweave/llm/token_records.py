@@ -13,16 +13,13 @@ those eight bytes (uint32), the payload, and its masked checksum (uint32). A pay
 """
 
 import itertools
-import re
 import struct
-import uuid
 import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem as ArrowFileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,12 +27,12 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from citeweave.llm.columns import document_id, whole_text
 from citeweave.llm.tokenizing import ID_TYPE, SharedTokenizer
+from citeweave.sinks.task_files import BUFFER_BYTES, arrow_file, new_file
 from citeweave.storage.files import FileSystem
 
 _LENGTH, _CHECKSUM, _PAYLOAD_HEAD = "<Q", "<I", "<q?B"
 # The customary offset that masks a rotated CRC, so that data may itself contain checksums.
 _MASK_DELTA = 0xA282EAD8
-_BUFFER_BYTES = 1 << 22
 
 _INDEX = pa.schema(dict.fromkeys(["doc_id", "shard", "offset", "size", "n_tokens"], pa.int64()))
 _IN_ORDER = pa.schema({"doc_id": pa.int64(), "start": pa.int64(), "ids": pa.binary()})
@@ -77,9 +74,8 @@ def read_record(file) -> tuple[int | None, bytes]:
     return doc_id if has_id else None, ids.astype(ID_TYPE).tobytes()
 
 
-def _shard_file(folder: str, shard: int) -> tuple[ArrowFileSystem, str]:
-    files, path = ArrowFileSystem.from_uri(re.sub("^s3a:", "s3:", folder))
-    return files, f"{path}/records/part-{shard:07}.rec"
+def _shard_name(shard: int) -> str:
+    return f"records/part-{shard:07}.rec"
 
 
 def _batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
@@ -87,7 +83,7 @@ def _batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch
     for row in rows:
         batch.append(row)
         size += 256 + len(row.get("ids", b""))
-        if size >= _BUFFER_BYTES:
+        if size >= BUFFER_BYTES:
             yield pa.RecordBatch.from_pylist(batch, schema)
             batch, size = [], 0
     if batch:
@@ -97,33 +93,25 @@ def _batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch
 def _write_shard(
     batches: Iterator[pa.RecordBatch], folder: str, tokenizer: SharedTokenizer
 ) -> Iterator[dict]:
-    """Write a task's documents and yield their index rows.
-
-    Each attempt writes a hidden file and renames it when complete. All attempts write equal bytes.
-    """
+    """Write a task's documents and yield their index rows. All its attempts write equal bytes."""
     if (first := next(batches, None)) is None:
         return
     shard = TaskContext.get().partitionId()
-    files, path = _shard_file(folder, shard)
-    parent, _, name = path.rpartition("/")
-    draft = f"{parent}/.{name}.{uuid.uuid4().hex}"
     id_size = 2 if max(tokenizer.encoder.largest_id, tokenizer.end_id) < 1 << 16 else 4
-    files.create_dir(parent)
-    with files.open_output_stream(draft, compression=None, buffer_size=_BUFFER_BYTES) as file:
+    with new_file(folder, _shard_name(shard)) as file:
         offset = 0
         for doc_id, ids in tokenizer.documents(itertools.chain([first], batches)):
             size = file.write(frame_record(doc_id, ids, id_size))
             n_tokens = len(ids) // ID_TYPE.itemsize
             yield dict(doc_id=doc_id, shard=shard, offset=offset, size=size, n_tokens=n_tokens)
             offset += size
-    files.move(draft, path)
 
 
 def _scan_shards(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[dict]:
     for row in itertools.chain.from_iterable(batch.to_pylist() for batch in batches):
-        files, path = _shard_file(folder, row["shard"])
+        files, path = arrow_file(folder, _shard_name(row["shard"]))
         start = row["first_token"]
-        with files.open_input_stream(path, compression=None, buffer_size=_BUFFER_BYTES) as file:
+        with files.open_input_stream(path, compression=None, buffer_size=BUFFER_BYTES) as file:
             for _ in range(row["n_records"]):
                 doc_id, ids = read_record(file)
                 yield dict(doc_id=doc_id, start=start, ids=ids)
@@ -132,7 +120,7 @@ def _scan_shards(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[dic
 
 def _seek_records(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[dict]:
     for row in itertools.chain.from_iterable(batch.to_pylist() for batch in batches):
-        files, path = _shard_file(folder, row["shard"])
+        files, path = arrow_file(folder, _shard_name(row["shard"]))
         with files.open_input_file(path) as file:
             doc_id, ids = read_record(pa.BufferReader(file.read_at(row["size"], row["offset"])))
         yield dict(doc_id=doc_id, ids=ids)

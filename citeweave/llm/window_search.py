@@ -17,7 +17,7 @@ def _by_size(batches: Iterator[pa.RecordBatch], max_bytes: int) -> Iterator[pa.R
 
 
 def _whole_shards(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.Table]:
-    """Regroup rows that are sorted by `shard`, ending a table with the first shard that fills it."""
+    """Regroup rows that are sorted by `shard`, ending a table with the shard that fills it."""
     held, n_held, last_shard = [], 0, None
     for batch in batches:
         shards, bounds = batch["shard"].to_numpy(), flat_bytes(batch["data"])[1]
