@@ -1,20 +1,22 @@
 """Retrieving everything above a score threshold from an inverted index, by block-max WAND.
 
 After Ding and Suel, "Faster top-k document retrieval using block-max indexes" (2011), with blocks
-that are fixed ranges of entries. All queries of a batch advance together, so that a step of the
-algorithm is a few array operations.
+that are fixed ranges of entries. A query has a cursor in the list of each of its terms. In a step
+it finds the pivot, the first range that the lists' maxima could lift to the threshold, and skips
+all before it. That range is scored only if the maxima of its own blocks reach the threshold too.
+All queries of a batch advance together, so that a step is a few array operations.
 """
 
 from typing import NamedTuple
 
 import numpy as np
 
-from citeweave.llm.arrays import is_run_start, sorted_distinct
+from citeweave.llm.arrays import expand, is_run_start, sorted_distinct
 
-ENTRY_BITS, TERM_BITS, BLOCK_BITS = 15, 21, 4
-# Every posting list ends with this entry, so real ones must be smaller.
-END = (1 << ENTRY_BITS) - 1
-MAX_TERMS = 1 << TERM_BITS
+# A range has 2^SLOT_BITS entries.
+SLOT_BITS, RANGE_BITS, BLOCK_BITS = 5, 12, 24
+# Every list ends with a block of this range, which no entry may be in.
+END = (1 << RANGE_BITS) - 1
 
 # Bounds are summed in another order than scores, so they are given this much leeway.
 _LEEWAY = 1e-6
@@ -29,40 +31,44 @@ class Hits(NamedTuple):
 
 
 class BlockMaxIndex(NamedTuple):
-    """Posting lists end to end, where `postings` holds `term << ENTRY_BITS | entry`.
+    """Posting lists end to end, cut into `blocks` that are named `term << RANGE_BITS | range`.
 
-    A term is a place in the sorted `vocabulary` of word hashes. An entry's score is the sum of the
-    `impacts` of its postings for the distinct words of a query.
+    A term is a place in the sorted `vocabulary` of word hashes. Block `i` has the postings from
+    `bounds[i]`: `slots` in its range, and `impacts`. An entry's score is the sum of its impacts for
+    the distinct words of a query. `list_maxima` covers a block and the rest of its list.
     """
 
     vocabulary: np.ndarray
-    postings: np.ndarray
-    impacts: np.ndarray
-    first_entries: np.ndarray
-    term_maxima: np.ndarray
+    first_blocks: np.ndarray
     blocks: np.ndarray
     block_maxima: np.ndarray
+    list_maxima: np.ndarray
+    bounds: np.ndarray
+    slots: np.ndarray
+    impacts: np.ndarray
 
     @classmethod
     def build(cls, words: np.ndarray, entries: np.ndarray, impacts: np.ndarray) -> "BlockMaxIndex":
         """Index at least one posting, given in any order."""
+        if 2 * len(words) >> BLOCK_BITS or entries.max() >> SLOT_BITS >= END:
+            raise ValueError("too many postings or entries for one index")
         vocabulary, terms = np.unique(words, return_inverse=True)
-        if len(vocabulary) > MAX_TERMS or entries.max() >= END:
-            raise ValueError("too many terms or entries for one index")
-        list_ends = np.arange(len(vocabulary)) << ENTRY_BITS | END
-        postings = np.concatenate([terms << ENTRY_BITS | entries, list_ends])
-        order = np.argsort(postings)
-        postings, impacts = postings[order], np.append(impacts, np.zeros(len(list_ends)))[order]
-        lists = np.flatnonzero(is_run_start(postings >> ENTRY_BITS))
-        blocks = np.flatnonzero(is_run_start(postings >> BLOCK_BITS))
+        list_ends = np.arange(len(vocabulary)) << RANGE_BITS | END
+        homes = terms << RANGE_BITS | entries >> SLOT_BITS
+        order, blocks = np.argsort(homes), np.union1d(homes, list_ends)
+        block_maxima = np.zeros(len(blocks))
+        np.maximum.at(block_maxima, np.searchsorted(blocks, homes), impacts)
+        # Lowering each list below all before it makes one running maximum restart in every list.
+        floors = (blocks >> RANGE_BITS) * impacts.max()
         return cls(
             vocabulary,
-            postings,
-            impacts,
-            postings[lists] & END,
-            np.maximum.reduceat(impacts, lists),
-            postings[blocks] >> BLOCK_BITS,
-            np.maximum.reduceat(impacts, blocks),
+            np.flatnonzero(is_run_start(blocks >> RANGE_BITS)),
+            blocks,
+            block_maxima,
+            np.maximum.accumulate((block_maxima - floors)[::-1])[::-1] + floors,
+            np.searchsorted(homes[order], blocks),
+            (entries[order] % (1 << SLOT_BITS)).astype(np.uint8),
+            impacts[order],
         )
 
     def terms(self, words: np.ndarray) -> np.ndarray:
@@ -70,57 +76,51 @@ class BlockMaxIndex(NamedTuple):
         places = np.searchsorted(self.vocabulary[:-1], words)
         return np.where(self.vocabulary[places] == words, places, -1)
 
-    def _impact(self, terms: np.ndarray, entries: np.ndarray) -> np.ndarray:
-        wanted = terms << ENTRY_BITS | entries
-        places = np.searchsorted(self.postings, wanted)
-        return self.impacts[places] * (self.postings[places] == wanted)
-
-    def _block_maximum(self, terms: np.ndarray, entries: np.ndarray) -> np.ndarray:
-        wanted = (terms << ENTRY_BITS | entries) >> BLOCK_BITS
-        places = np.searchsorted(self.blocks, wanted)
-        return self.block_maxima[places] * (self.blocks[places] == wanted)
-
-    def _pivots(
-        self, entries: np.ndarray, terms: np.ndarray, firsts: np.ndarray, threshold: float
-    ) -> np.ndarray:
-        """For each query, the first entry that its terms' maxima could lift to the threshold."""
-        maxima = self.term_maxima[terms]
+    def _pivots(self, blocks: np.ndarray, firsts: np.ndarray, threshold: float) -> np.ndarray:
+        """The pivot of each query, whose cursors start at `firsts` and are sorted by range."""
+        maxima = self.list_maxima[blocks]
         reach = np.cumsum(maxima)
-        places = np.searchsorted(reach, (reach - maxima)[firsts] + threshold - _LEEWAY)
-        is_reached = places < np.append(firsts[1:], len(terms))
-        return np.where(is_reached, entries.take(places, mode="clip"), END)
+        places = np.searchsorted(reach, reach[firsts] - maxima[firsts] + threshold - _LEEWAY)
+        is_reached = places < np.append(firsts[1:], len(blocks))
+        return np.where(is_reached, self.blocks[blocks.take(places, mode="clip")] & END, END)
+
+    def _score(self, groups: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+        """Add up the postings of some blocks, at `group << SLOT_BITS | slot`."""
+        owners, steps = expand(self.bounds[blocks + 1] - self.bounds[blocks])
+        postings = self.bounds[blocks][owners] + steps
+        cells = (groups << SLOT_BITS)[owners] | self.slots[postings]
+        return np.bincount(cells, self.impacts[postings])
 
     def search(self, queries: np.ndarray, terms: np.ndarray, threshold: float) -> Hits:
         """Find all entries that score at least a positive threshold, for pairs of (query, term)."""
 
-        def cursors_at(queries: np.ndarray, entries: np.ndarray, terms: np.ndarray) -> np.ndarray:
-            return (queries << ENTRY_BITS | entries) << TERM_BITS | terms
+        def in_order(queries: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+            ranges = self.blocks[blocks] & END
+            cursors = (queries << RANGE_BITS | ranges) << BLOCK_BITS | blocks
+            return sorted_distinct(cursors.compress(ranges < END))
 
-        cursors = sorted_distinct(cursors_at(queries, self.first_entries[terms], terms))
+        cursors = in_order(queries, self.first_blocks[terms])
         found = [(cursors[:0], cursors[:0], np.zeros(0))]
         while len(cursors):
-            queries = cursors >> ENTRY_BITS + TERM_BITS
-            entries, terms = cursors >> TERM_BITS & END, cursors & MAX_TERMS - 1
-            is_first = is_run_start(queries)
-            firsts, groups = np.flatnonzero(is_first), np.cumsum(is_first) - 1
-            pivots = self._pivots(entries, terms, firsts, threshold)
-            block_ends = np.where(pivots < END, (pivots >> BLOCK_BITS) + 1 << BLOCK_BITS, 0)
-            horizons = block_ends[groups]
-
-            # Only cursors before the end of the pivot's block can add to a score in that block.
-            near = np.flatnonzero(entries < horizons)
-            maxima = self._block_maximum(terms[near], pivots[groups[near]])
-            is_promising = np.bincount(groups[near], maxima, len(firsts)) >= threshold - _LEEWAY
-
-            scored = near[is_promising[groups[near]]]
-            impacts = self._impact(terms[scored], pivots[groups[scored]])
-            scores = np.bincount(groups[scored], impacts, len(firsts))
-            hits = np.flatnonzero(scores >= threshold)
-            found.append((queries[firsts[hits]], pivots[hits], scores[hits]))
-
-            targets = np.where(is_promising, pivots + 1, np.minimum(block_ends, END))[groups[near]]
-            places = np.searchsorted(self.postings, terms[near] << ENTRY_BITS | targets)
-            entries[near] = self.postings[places] & END
-            is_live = (horizons > 0) & (entries < END)
-            cursors = np.sort(cursors_at(queries, entries, terms).compress(is_live))
+            queries, blocks = cursors >> RANGE_BITS + BLOCK_BITS, cursors & (1 << BLOCK_BITS) - 1
+            firsts = np.flatnonzero(is_run_start(queries))
+            groups = np.repeat(np.arange(len(firsts)), np.diff(firsts, append=len(cursors)))
+            pivots = self._pivots(blocks, firsts, threshold)
+            targets = pivots[groups]
+            is_live = targets < END
+
+            behind = np.flatnonzero(is_live & (cursors >> BLOCK_BITS & END < targets))
+            wanted = self.blocks[blocks[behind]] & ~END | targets[behind]
+            blocks[behind] = np.searchsorted(self.blocks, wanted)
+            level = np.flatnonzero(self.blocks[blocks] & END == targets)
+            ceilings = np.bincount(groups[level], self.block_maxima[blocks[level]], len(firsts))
+            promising = level.compress((ceilings >= threshold - _LEEWAY)[groups[level]])
+
+            scores = self._score(groups[promising], blocks[promising])
+            cells = np.flatnonzero(scores >= threshold)
+            hits, slots = np.divmod(cells, 1 << SLOT_BITS)
+            found.append((queries[firsts[hits]], pivots[hits] << SLOT_BITS | slots, scores[cells]))
+
+            blocks[level] += 1
+            cursors = in_order(queries.compress(is_live), blocks.compress(is_live))
         return Hits(*map(np.concatenate, zip(*found)))
