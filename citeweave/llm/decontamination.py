@@ -49,12 +49,12 @@ class LeakRule:
     A passage must reach `min_score` of the entry's own BM25 score. A word of the entry is covered
     if it is among `gram_words` consecutive ones that the document has too. Of the question, the
     answer or both together, `min_overlap` of the words must be covered, and at least `min_words`
-    unless the entry is shorter. So a stock phrase is no leak, but a lightly edited item is.
+    unless the entry is shorter. So a stock phrase is no leak, but half an item or an edited one is.
     """
 
-    min_score: float = 0.4
+    min_score: float = 0.33
     gram_words: int = 4
-    min_overlap: float = 0.6
+    min_overlap: float = 0.4
     min_words: int = 10
 
     def verify(self, words: np.ndarray, n_question: int, grams: np.ndarray) -> dict | None:

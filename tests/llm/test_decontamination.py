@@ -38,11 +38,12 @@ def test_planted_items_are_found_whatever_the_sharding(spark):
         105: f"«{whole[5].upper().replace(' ', ', ')}»",
         106: edited(whole[6], 2, 0),
         107: f"{items[7][1]} {prose(20, 'other answer')}",
+        110: " ".join(whole[10].split()[10:38]),
         108: f"{odd_rows()[-1][1]} {whole[8]}",
     }
     clean = [(200, " ".join(sorted(whole[9].split()))), (201, " ".join(whole[0].split()[:8]))]
     docs = with_clashes(corpus(spark, [*leaked.items(), *clean, *odd_rows()]))
-    odd_items = [(50, None, None), (None, "", "it's a b"[:4]), items[3]]
+    odd_items = [(50, None, None), (None, "", "too short"), items[3]]
     table = spark.createDataFrame(items + odd_items, ITEMS)
 
     marked = find_leaks(docs, table)
