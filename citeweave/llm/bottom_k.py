@@ -28,6 +28,11 @@ def _least_plausible(trials: int, chance: float, miss_rate: float) -> int:
     return int(np.searchsorted(np.cumsum(terms), miss_rate, "right"))
 
 
+def _as_lists(sets: list[np.ndarray]) -> pa.Array:
+    bounds = bounds_of([len(each) for each in sets])
+    return pa.ListArray.from_arrays(bounds, np.concatenate(sets).view(np.int64))
+
+
 class Similarity:
     """Which texts are near copies: those whose shingle sets overlap by `min_percent` of the union.
 
@@ -64,6 +69,10 @@ class Similarity:
                 else:
                     yield window_hashes(hashes[first:end], max(end - first, 1))
 
+    def whole_sets(self, texts: pa.Array) -> pa.Array:
+        """The set of each text, as a list of longs."""
+        return _as_lists(list(self.shingle_sets(texts)))
+
     def sketch(self, texts: pa.Array) -> pa.Array:
         """Describe each text's set as a `SKETCH_TYPE`.
 
@@ -73,14 +82,13 @@ class Similarity:
         sets = list(self.shingle_sets(texts))
         sizes = np.array([len(each) for each in sets])
         retained = np.minimum(sizes, self.sketch_size)
-        values = np.concatenate([each[: self.sketch_size] for each in sets]).view(np.int64)
         # A small set differs from a near copy in so few shingles that its overlap is certain.
         most_differing = sizes * (100 - self.min_percent) // self.min_percent
         certain = np.minimum(retained * self.min_percent // 100, self.sketch_size - most_differing)
         fields = {
             "n_shingles": sizes,
             "fingerprint": [hashlib.blake2b(each, digest_size=16).digest() for each in sets],
-            "sketch": pa.ListArray.from_arrays(bounds_of(retained), values),
+            "sketch": _as_lists([each[: self.sketch_size] for each in sets]),
             "min_overlap": np.maximum(self._matches_needed[retained], certain),
         }
         return pa.record_batch(fields).to_struct_array()

@@ -6,10 +6,12 @@
 3. Nodes are gathered around the most typical node of their lists, in blocks of bounded size. A task
    compares a block with that leader and within itself: overlaps, estimate, exact check.
 4. Lists whose nodes are then neither all connected nor all in one block are settled by comparing
-   their blocks two at a time.
+   blocks two at a time. An exact count of the shingles that each node has to itself first rules out
+   the nodes and the pairs of blocks that cannot reach the threshold.
 
-Tasks report merged labels, never pairs. A large group of near copies takes linear work. Only a
-large group of texts that are all almost near copies takes quadratic work, in evenly spread tiles.
+Tasks report merged labels, never pairs. A large group of near copies takes linear work, and so does
+one of texts that fill in a template. What stays quadratic, in evenly spread tiles, is a large group
+that recombines the same material without being connected.
 """
 
 import functools
@@ -24,10 +26,12 @@ from citeweave.llm.bottom_k import SKETCH_TYPE, Similarity
 from citeweave.llm.columns import document_key, unwrap_rows, whole_text, wrap_rows
 from citeweave.operators.components import find_components
 from citeweave.operators.joins import lookup
+from citeweave.operators.ranking import number_rows
 from citeweave.storage.scratch import materialize, snapshot
 
 # A block holds about `block_size` nodes, where a node counts once per this many shingles.
 SHINGLES_PER_UNIT = 1024
+_UNITS = f"ceil(n_shingles / {SHINGLES_PER_UNIT})"
 
 
 def _postings(nodes: DataFrame) -> DataFrame:
@@ -63,12 +67,12 @@ def _with_leaders(postings: DataFrame) -> DataFrame:
     return members.agg(F.expr("min(best).node AS leader"))
 
 
-def _in_blocks(members: DataFrame, group: list[str], block_size: int) -> DataFrame:
-    """Add a `block`, dealing each group at random over as many blocks as its size needs."""
-    n_blocks = f"ceil(sum(ceil(n_shingles / {SHINGLES_PER_UNIT})) / {block_size}) AS n_blocks"
-    sized = lookup(members, members.groupBy(*group).agg(F.expr(n_blocks)), group)
-    block = F.xxhash64(*group, F.pmod(F.xxhash64("node"), "n_blocks"))
-    return sized.withColumn("block", block).drop("n_blocks")
+def _in_random_blocks(members: DataFrame, block_size: int) -> DataFrame:
+    """Add a `block`, dealing the nodes of each leader over as many blocks as they need."""
+    n_blocks = F.expr(f"ceil(sum({_UNITS}) / {block_size}) AS n_blocks")
+    counts = members.groupBy("leader").agg(n_blocks)
+    block = F.expr("xxhash64(leader, pmod(xxhash64(node), n_blocks))")
+    return lookup(members, counts, "leader").withColumn("block", block).drop("n_blocks")
 
 
 def _merge_tile(similarity: Similarity, across: bool, tile: pa.Table) -> pa.Table:
@@ -110,27 +114,66 @@ def _unsettled_postings(postings: DataFrame, labels: DataFrame) -> DataFrame:
     return lookup(listed, lists, "value", "left_semi").drop("block")
 
 
-def _remaining_links(
-    postings: DataFrame, candidates: DataFrame, similarity: Similarity, block_size: int
-) -> DataFrame:
-    """Compare the blocks that meet in an unsettled list. Returns (src, dst) links between labels.
+def _linkable(postings: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """The listed nodes that have enough shingles in common with the others to be near one.
 
-    Nodes that were linked to their leader get blocks of their own, which need not meet each other.
+    What a node shares with all others bounds what it shares with one, and so the size of a partner.
+    Returns the candidates' rows with their `label` and that `max_partner_size`.
     """
     members = postings.select("node", "label").distinct().join(candidates.drop("block"), "node")
-    grouped = members.withColumn("is_led", F.expr("label = leader"))
-    blocks = materialize(_in_blocks(grouped, ["leader", "is_led"], block_size))
-    lists = (
-        postings.join(blocks.select("node", "block"), "node")
+    sets = text_function(similarity.whole_sets, "array<long>")(F.col("text"))
+    members = materialize(members.withColumn("shingles", sets))
+    shingles = members.selectExpr("node", "explode(shingles) AS shingle").groupBy("shingle")
+    holders = shingles.agg(F.expr("min(node) AS node"), F.expr("max(node) AS last"))
+    own = holders.where("node = last").groupBy("node").count()
+    shared, percent = "(n_shingles - coalesce(count, 0))", similarity.min_percent
+    return (
+        members.join(own, "node", "left")
+        .where(f"100 * {shared} >= {percent} * n_shingles")
+        .withColumn(
+            "max_partner_size", F.expr(f"{shared} * {100 + percent} DIV {percent} - n_shingles")
+        )
+        .drop("shingles", "count")
+    )
+
+
+def _in_sorted_blocks(members: DataFrame, block_size: int) -> DataFrame:
+    """Add a `block` of nodes that are alike in all that can rule out a pair of blocks."""
+    weight = f"shiftleft(1L, int(ceil(log2({_UNITS}))))"
+    kind = ["leader", "label = leader", "n_shingles <= max_partner_size", weight]
+    order = [*kind, "least(n_shingles, max_partner_size)", "node"]
+    numbered = number_rows(members, list(map(F.expr, order)), "place").rows
+    block = f"xxhash64({', '.join(kind)}, place * {weight} DIV {block_size})"
+    return numbered.withColumn("block", F.expr(block))
+
+
+def _tiles(postings: DataFrame, blocks: DataFrame) -> DataFrame:
+    """List as a `tile` each block, or pair of blocks, that may hold a link within some list."""
+    lists = materialize(
+        postings.drop("label")
+        .join(blocks, "node")
         .groupBy("value", "block")
-        .agg(F.expr("if(min(label) = max(label), min(label), NULL) AS label"))
+        .agg(
+            F.expr("if(min(label) = max(label), min(label), NULL) AS label"),
+            F.expr("min(n_shingles) AS min_size"),
+            F.expr("max(max_partner_size) AS max_partner_size"),
+        )
     )
-    tiles = (
-        lookup(lists, lists.toDF("value", "other", "other_label"), "value")
-        .where("block <= other AND (label = other_label) IS NOT TRUE")
-        .selectExpr("array_distinct(array(block, other)) AS tile")
+    # The blocks of a list's largest connected group are never paired with each other.
+    usual = lists.groupBy("value").agg(F.mode("label", deterministic=True).alias("usual"))
+    unusual = lookup(lists, usual, "value").where("(label = usual) IS NOT TRUE")
+    sides = unusual.selectExpr("value", "struct(*) a"), lists.selectExpr("value", "struct(*) b")
+    return (
+        lookup(*sides, "value")
+        .where("(a.label = b.label) IS NOT TRUE")
+        .where("a.min_size <= b.max_partner_size AND b.min_size <= a.max_partner_size")
+        .selectExpr("sort_array(array_distinct(array(a.block, b.block))) AS tile")
         .distinct()
     )
+
+
+def _link_blocks(blocks: DataFrame, tiles: DataFrame, similarity: Similarity) -> DataFrame:
+    """Compare the blocks of each tile. Returns (src, dst) links between labels."""
     sides = tiles.selectExpr("tile", "posexplode(tile) AS (side, block)")
     rows = lookup(blocks, sides, "block").select("tile", "side", "node", "label", "text")
     merged = _merge_tiles(rows, similarity, across=True).where("label != merged")
@@ -140,7 +183,7 @@ def _remaining_links(
 def _links(docs: DataFrame, nodes: DataFrame, similarity: Similarity, block_size: int) -> DataFrame:
     """Return (src, dst) links that connect just the nodes that near copies connect."""
     postings = materialize(_postings(nodes))
-    placed = _in_blocks(materialize(_with_leaders(postings)), ["leader"], block_size)
+    placed = _in_random_blocks(materialize(_with_leaders(postings)), block_size)
     wanted = placed.join(nodes.select("node", "doc"), "node")
     with_text = lookup(docs.select(document_key(), whole_text()), wanted, "doc").drop("doc")
     candidates = materialize(with_text.dropDuplicates(["node"]))
@@ -148,9 +191,13 @@ def _links(docs: DataFrame, nodes: DataFrame, similarity: Similarity, block_size
     labels = materialize(_label_blocks(candidates, similarity))
     links = labels.selectExpr("node AS src", "label AS dst")
     unsettled = snapshot(_unsettled_postings(postings, labels))
-    if unsettled.count:
-        links = links.union(_remaining_links(unsettled.rows, candidates, similarity, block_size))
-    return links
+    if not unsettled.count:
+        return links
+    linkable = snapshot(_linkable(unsettled.rows, candidates, similarity))
+    if not linkable.count:
+        return links
+    blocks = _in_sorted_blocks(linkable.rows, block_size)
+    return links.union(_link_blocks(blocks, _tiles(unsettled.rows, blocks), similarity))
 
 
 def _groups(docs: DataFrame, similarity: Similarity, block_size: int) -> DataFrame:

@@ -39,12 +39,17 @@ def test_groups_equal_those_of_all_pairs_whatever_the_blocks(spark, as_if_large)
     assert bag(found) == bag(near_duplicate_groups(rows, 85))
 
 
-def test_a_large_group_and_a_common_line_need_no_pairs_of_blocks(spark, monkeypatch):
-    monkeypatch.delattr(near_duplicates, "_remaining_links")
-    rows = [(n, edited(prose(300, "tight"), 1, n)) for n in range(300)]
-    rows += [(n, f"{prose(25, 'line')}\n{prose(50, n)}") for n in range(300, 900)]
-    found = find_near_duplicates(corpus(spark, rows), block_size=16)
-    assert bag(found.select("component_id")) == bag([(0,)] * 300 + [(n,) for n in range(300, 900)])
+def test_large_groups_common_lines_and_templates_need_no_pairs_of_blocks(spark, monkeypatch):
+    listed, tiles = [], near_duplicates._tiles
+    monkeypatch.setattr(
+        near_duplicates, "_tiles", lambda *given: listed.append(tiles(*given)) or listed[-1]
+    )
+    tight = [edited(prose(300, "tight"), 1, n) for n in range(300)]
+    apart = [f"{prose(25, 'line')}\n{prose(50, n)}" for n in range(600)]
+    apart += [f"{prose(140, 'template')} {prose(25 + n % 50, n)}" for n in range(600, 1000)]
+    found = find_near_duplicates(corpus(spark, list(enumerate(tight + apart))), block_size=16)
+    assert bag(found.select("component_id")) == bag([(0,)] * 300 + [(n,) for n in range(300, 1300)])
+    assert [each.count() for each in listed] == [0]
 
 
 def test_odd_rows_have_their_stated_results(spark):
