@@ -13,33 +13,26 @@ from citeweave.learning import features
 from citeweave.learning.voting import count_votes, elect, learn_votes
 from citeweave.operators.citations import identified
 from citeweave.operators.joins import lookup
+from citeweave.operators.pairs import in_blocks, with_members
 from citeweave.storage.scratch import materialize
 
 # A clue votes only for an author with more than this share of its mentions, and a mention is
 # assigned only to an author with more than this share of its votes.
 MIN_SHARE = 0.5
 
-# The co-authors who say most about a mention: those next to it, and those who lead and close the
-# list.
-_COLLEAGUES = """
-    transform(
-        array_remove(array(0, position - 1, position + 1, size(authors) - 1), position),
-        other -> get(authors, other).id)
-"""
+_BYLINE = "xxhash64(authors.id) AS byline"
 
 
 def _mentions(papers: DataFrame) -> DataFrame:
     """List every author mention with the forms of its name and the clues around it.
 
     A name with only an initial has no full form. Returns (subject, label, short_name, full_name,
-    context).
+    context, byline), the last being a key for its paper's `_colleagues`.
     """
     shared = F.concat(features.venue_clues(), features.work_clues())
-    byline = f"transform(authors, (author, position) -> (author, position, {_COLLEAGUES}))"
     context = F.concat(
         F.expr("array(xxhash64('name alone'))"),
         features.clues("org", F.array(normalized_name("author.org"))),
-        features.clues("author", "colleagues"),
         "shared",
     )
     given_name_first = F.regexp_replace("author.name", r"^([^,]*),(.*)$", "$2 $1")
@@ -47,7 +40,8 @@ def _mentions(papers: DataFrame) -> DataFrame:
     return (
         identified(papers)
         .withColumn("shared", shared)
-        .selectExpr("paper_id", "shared", f"inline({byline}) AS (author, position, colleagues)")
+        .selectExpr("paper_id", "shared", _BYLINE, "authors")
+        .selectExpr("paper_id", "shared", "byline", "posexplode(authors) AS (position, author)")
         .where("author IS NOT NULL")
         .withColumns({"parts": words(given_name_first), "context": context})
         .selectExpr(
@@ -56,16 +50,34 @@ def _mentions(papers: DataFrame) -> DataFrame:
             f"concat(left({given}, 1), ' ', {family}) AS short_name",
             f"if(length({given}) > 1, concat({given}, ' ', {family}), NULL) AS full_name",
             "context",
+            "byline",
         )
     )
 
 
-def _with_clues(mentions: DataFrame) -> DataFrame:
-    """Repeat each mention with a `clue` for every form of its name and detail of its context."""
+def _colleagues(papers: DataFrame) -> DataFrame:
+    """Store, in blocks, the id of every identified author of each distinct `byline`."""
+    listed = identified(papers).selectExpr(_BYLINE, "authors.id AS ids")
+    members = listed.selectExpr("byline", "explode(ids) AS author_id").where("author_id != ''")
+    return in_blocks(materialize(members.distinct()))
+
+
+def _with_clues(mentions: DataFrame, colleagues: DataFrame) -> DataFrame:
+    """Return (subject, label, clue) for every form of a mention's name and every detail around it.
+
+    The details are those of its context, and all its identified co-authors.
+    """
+    named = ["subject", "label", "short_name", "full_name"]
+    beside = (
+        with_members(mentions.select(*named, "byline"), colleagues, "byline")
+        .where("byline_author_id IS DISTINCT FROM label")
+        .selectExpr(*named, "xxhash64('author', byline_author_id)")
+    )
     return (
-        mentions.selectExpr("*", "explode(array_compact(array(short_name, full_name))) AS form")
-        .selectExpr("*", "explode(context) AS detail")
-        .selectExpr("*", "xxhash64(form, detail) AS clue")
+        mentions.selectExpr(*named, "explode(context) AS detail")
+        .union(beside)
+        .selectExpr("*", "explode(array_compact(array(short_name, full_name))) AS form")
+        .selectExpr("subject", "label", "xxhash64(form, detail) AS clue")
     )
 
 
@@ -86,19 +98,17 @@ def match_mentions(papers: DataFrame) -> DataFrame:
     others. Both columns are null where no known author is a clear match. Returns (paper_id,
     position, name, org, author_id, confidence).
     """
-    mentions = materialize(_mentions(papers))
+    mentions, colleagues = materialize(_mentions(papers)), _colleagues(papers)
     unknown = mentions.where("label IS NULL").withColumn(
         "subject", F.expr("struct(subject.*, full_name)")
     )
-    known = lookup(
-        mentions.where("label IS NOT NULL"),
-        unknown.select("short_name").distinct(),
-        "short_name",
-        "left_semi",
+    sought = unknown.select("short_name").distinct()
+    known = materialize(
+        lookup(mentions.where("label IS NOT NULL"), sought, "short_name", "left_semi")
     )
 
-    cases = materialize(_with_clues(unknown).select("subject", "clue").distinct())
-    examples = _with_clues(known).selectExpr(
+    cases = materialize(_with_clues(unknown, colleagues).select("subject", "clue").distinct())
+    examples = _with_clues(known, colleagues).selectExpr(
         "subject.paper_id", "clue", "label", f"{MIN_SHARE}D AS prior"
     )
     examples = lookup(examples, cases.select("clue").distinct(), "clue", "left_semi").distinct()

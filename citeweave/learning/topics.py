@@ -1,11 +1,10 @@
-"""Topics: k-means, by cosine distance, over the IDF-weighted words of each paper."""
+"""Topics: k-means, by cosine distance, over the hashed and IDF-weighted words of each paper."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, StopWordsRemover
+from pyspark.ml.feature import ElementwiseProduct, HashingTF
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +13,13 @@ from citeweave.learning.features import paper_words
 from citeweave.operators.citations import distinct_values, paper_ids
 from citeweave.storage.scratch import materialize, snapshot
 
-# The model is a dense vector per topic, over this many of the most widespread words.
-VOCABULARY_SIZE = 1 << 15
+# Every word is hashed to one of this many dimensions. The model is a dense vector per topic.
+N_DIMENSIONS = 1 << 16
+
+# A word first becomes one of a million terms, which bounds the list of even a much-repeated id.
+_TERM = "pmod(hash(value), 1000000)"
+# The dimension that `HashingTF` gives a term.
+_DIMENSION = f"pmod(hash(term), {N_DIMENSIONS}) AS dimension"
 
 N_LEADING_WORDS = 10
 
@@ -32,18 +36,18 @@ class Topics:
     leading_words: dict[int, list[str]]
 
 
-def _word_vectors(texts: DataFrame, terms: Sequence[str], weights: np.ndarray) -> DataFrame:
-    """Stored (paper_id, features) for the rows of (paper_id, values) that have any of the terms."""
-    # Cosine distance is undefined for a zero vector. A row has a term if removing them shortens it.
-    remover = StopWordsRemover(
-        inputCol="values", outputCol="unknown", stopWords=terms, caseSensitive=True
-    )
-    usable = remover.transform(texts).where("size(unknown) < size(values)")
-    counted = CountVectorizerModel.from_vocabulary(terms, "values", "counts").transform(usable)
+def _word_vectors(texts: DataFrame, n_papers: int) -> DataFrame:
+    """Stored (paper_id, features) for the rows of (paper_id, terms)."""
+    usage = texts.selectExpr("explode(terms) AS term").groupBy(F.expr(_DIMENSION)).count().toArrow()
+    # Cosine distance is undefined for a zero vector, so even a word of all papers weighs a little.
+    n_using = np.minimum(usage["count"].to_numpy(), n_papers)
+    weights = np.zeros(N_DIMENSIONS)
+    weights[usage["dimension"].to_numpy()] = np.log((n_papers + 1) / n_using)
+    hasher = HashingTF(numFeatures=N_DIMENSIONS, binary=True, inputCol="terms", outputCol="counts")
     scaler = ElementwiseProduct(
         scalingVec=Vectors.dense(weights), inputCol="counts", outputCol="features"
     )
-    return materialize(scaler.transform(counted).select("paper_id", "features"))
+    return materialize(scaler.transform(hasher.transform(texts)).select("paper_id", "features"))
 
 
 def _fit(vectors: DataFrame, n_papers: int, n_topics: int, seed: int) -> KMeansModel:
@@ -53,36 +57,38 @@ def _fit(vectors: DataFrame, n_papers: int, n_topics: int, seed: int) -> KMeansM
     return KMeans(k=n_topics, distanceMeasure="cosine", maxIter=20, seed=seed).fit(ordered)
 
 
-def _leading_words(centre: np.ndarray, terms: Sequence[str]) -> list[str]:
-    return [terms[index] for index in np.argsort(-centre)[:N_LEADING_WORDS] if centre[index] > 0]
+def _leading_words(centres: list[np.ndarray], words: DataFrame) -> dict[int, list[str]]:
+    """Name each centre's heaviest dimensions after the most used `value` that is hashed to them."""
+    leading = [
+        [int(index) for index in np.argsort(-centre)[:N_LEADING_WORDS] if centre[index] > 0]
+        for centre in centres
+    ]
+    wanted = ", ".join(str(index) for indexes in leading for index in indexes)
+    placed = words.selectExpr("value", f"{_TERM} AS term").selectExpr("value", _DIMENSION)
+    usage = placed.where(f"dimension IN ({wanted})").groupBy("dimension", "value").count()
+    names = dict(usage.groupBy("dimension").agg(F.expr("min_by(value, (-count, value))")).collect())
+    return {topic: [names[index] for index in indexes] for topic, indexes in enumerate(leading)}
 
 
 def find_topics(papers: DataFrame, n_topics: int, seed: int = 0) -> Topics:
-    """Cluster the papers by title, keywords and abstract.
+    """Cluster the papers by all the words of their title, keywords and abstract.
 
-    Papers without any known word are spread evenly over the topics.
+    Papers without any word are spread evenly over the topics.
     """
-    ids = snapshot(paper_ids(papers))
-    by_lot = F.expr(f"pmod(xxhash64(paper_id), {n_topics})")
+    ids, by_lot = paper_ids(papers), F.expr(f"pmod(xxhash64(paper_id), {n_topics})")
     whole, loose = distinct_values(papers, paper_words())
-    usage = (
-        whole.selectExpr("explode(values) AS value")
-        .union(loose.select("value"))
-        .groupBy("value")
-        .count()
+    texts = snapshot(
+        whole.selectExpr("paper_id", f"transform(values, value -> {_TERM}) AS terms")
+        .union(loose.groupBy("paper_id").agg(F.expr(f"collect_set({_TERM})")))
+        .where("size(terms) > 0")
     )
-    vocabulary = snapshot(usage.orderBy(F.desc("count"), "value").limit(VOCABULARY_SIZE))
-    if not vocabulary.count:
-        return Topics(ids.rows.withColumn("topic", by_lot), {})
-
-    known = loose.join(F.broadcast(vocabulary.rows), "value", "left_semi")
-    texts = whole.union(known.groupBy("paper_id").agg(F.collect_list("value")))
-    terms, n_using = zip(*sorted(vocabulary.rows.collect()))
-    vectors = _word_vectors(texts, terms, np.log((ids.count + 1) / np.array(n_using)))
-    model = _fit(vectors, ids.count, n_topics, seed)
+    if not texts.count:
+        return Topics(ids.withColumn("topic", by_lot), {})
 
-    assignments = ids.rows.join(model.transform(vectors), "paper_id", "left").select(
+    vectors = _word_vectors(texts.rows, texts.count)
+    model = _fit(vectors, texts.count, n_topics, seed)
+    assignments = ids.join(model.transform(vectors), "paper_id", "left").select(
         "paper_id", F.coalesce("prediction", by_lot).alias("topic")
     )
-    centres = enumerate(model.clusterCenters())
-    return Topics(assignments, {topic: _leading_words(centre, terms) for topic, centre in centres})
+    words = whole.selectExpr("explode(values) AS value").union(loose.select("value"))
+    return Topics(assignments, _leading_words(model.clusterCenters(), words))
