@@ -24,7 +24,13 @@ from citeweave.operators.joins import lookup, restrict_edges, with_end
 from citeweave.schema import ANALYST_FIELDS
 from citeweave.session import concurrently
 from citeweave.sinks import viewers
-from citeweave.sinks.documents import Layout, write_json_array
+from citeweave.sinks.documents import (
+    Document,
+    Layout,
+    write_csv,
+    write_fixed_text,
+    write_json_array,
+)
 from citeweave.sinks.graph_tables import write_graph_tables
 from citeweave.sinks.member_lists import LIST_BOUNDS, read_member_lists, write_member_lists
 from citeweave.sinks.reports import write_report
@@ -103,6 +109,15 @@ def _write_whole_csv(graph: Graph, prefix: str, min_degree: int, layout: Layout)
     return _Outcome(written, {"n_vertices": vertex_file.counts[0], "n_edges": edge_file.counts[0]})
 
 
+def _write_overview(ids: DataFrame, prefix: str, file_format: Format, layout: Layout) -> Document:
+    """Write a vertex for each component. No edge crosses between components."""
+    if file_format is Format.JSON:
+        write_fixed_text(ids.sparkSession, f"{prefix}_edges.json", "[]\n", layout)
+        return write_json_array(f"{prefix}_vertices.json", ids, layout)
+    write_fixed_text(ids.sparkSession, f"{prefix}_cc_edges.csv", "source;target\n", layout)
+    return write_csv(f"{prefix}_cc_metadata.csv", viewers.styled(ids), layout)
+
+
 def _write_components(
     graph: Graph, prefix: str, file_format: Format, min_size: int, layout: Layout
 ) -> _Outcome:
@@ -113,22 +128,19 @@ def _write_components(
     kept = components.where(f"size >= {min_size}")
 
     ids = kept.selectExpr("component_id AS id")
-    no_edges = ids.selectExpr("id AS source", "id AS target").where("false")
     members = lookup(papers.where("paper_id IS NOT NULL"), kept, "cluster").select(
         "component_id", "paper_id", "first_id", "last_id"
     )
     ranking = components.select("component_id", "size").orderBy(F.desc("size"), "component_id")
-    is_json = file_format is Format.JSON
-    write_pair = viewers.write_json_pair if is_json else viewers.write_csv_pair
-    (vertex_file, _), list_file, largest = concurrently(
+    vertex_file, list_file, largest = concurrently(
         papers.sparkSession,
-        lambda: write_pair(prefix if is_json else f"{prefix}_cc", ids, no_edges, layout),
+        lambda: _write_overview(ids, prefix, file_format, layout),
         lambda: write_member_lists(f"{prefix}_components.json", members, "componentId", layout),
         lambda: ranking.take(N_REPORTED),
     )
 
     listed = read_member_lists(list_file).toDF("component_id", "paper_id")
-    if is_json:
+    if file_format is Format.JSON:
         written = lookup(listed, kept, "component_id", "left").selectExpr(
             "paper_id", "component_id", "size AS n_vertices"
         )

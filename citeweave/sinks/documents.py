@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 from citeweave.functions.codecs import DELIMITER, delimited_record, json_record
 from citeweave.session import concurrently
 from citeweave.sinks.task_files import PartFormat, write_parts
-from citeweave.storage.files import FileSlice, OwnFolder, draft_beside, published_folder
+from citeweave.storage.files import FileSlice, FileSystem, OwnFolder, draft_beside, published_folder
 from citeweave.storage.scratch import measured
 
 BYTES_PER_PART = 32 << 20
 
+_EMPTY_PART = "part-empty"
+
 
 class Layout(StrEnum):
     """One file, as a viewer loads it, or a folder of parts that are each a valid document.
@@ -107,7 +109,7 @@ def _write_parts(path: str, sections: Sequence[Section], closing: str) -> Sequen
         writes = [partial(write_lines, draft, number) for number in range(len(sections))]
         counts = concurrently(spark, *writes)
         if not any(counts):
-            draft.write(f"{draft.path}/part-empty{suffix}", texts)
+            draft.write(f"{draft.path}/{_EMPTY_PART}{suffix}", texts)
     return counts
 
 
@@ -119,6 +121,15 @@ def write_document(
     return Document(sections[0].lines.sparkSession, path, write(path, sections, closing))
 
 
+def write_fixed_text(spark: SparkSession, path: str, text: str, layout: Layout) -> None:
+    """Write a document that has no rows, without running a job."""
+    if Layout(layout) is Layout.FILE:
+        FileSystem(spark, path).write(path, [text])
+    else:
+        with published_folder(spark, path) as draft:
+            draft.write(f"{draft.path}/{_EMPTY_PART}{PurePosixPath(path).suffix}", [text])
+
+
 def _json_section(opening: str, rows: DataFrame) -> Section:
     return Section(opening, rows.select(F.concat(F.lit(","), json_record(*rows.columns))), ",")
 
