@@ -2,16 +2,12 @@
 
 A pass ranks the nodes, best connected first, and finds for each the lowest rank upstream and the
 lowest downstream. Members of a group agree on both. Where the two are equal, the node is in that
-rank's group. The other nodes fall into regions by their pair of ranks, and no cycle leaves a
-region. Tasks finish the small regions on their own; regions that are too large go into another
-pass.
+rank's group. The other nodes fall into regions by their pair of ranks. No cycle leaves a region, so
+only the edges inside regions go into the next pass, where all regions are split at once.
 """
 
-import math
-from collections import defaultdict
 from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,9 +18,6 @@ from citeweave.operators.joins import lookup, with_both_ends
 from citeweave.operators.ranking import number_rows
 from citeweave.storage.scratch import Snapshot, materialize, snapshot
 
-# The most edges of one region that a task solves in memory.
-MAX_REGION_EDGES = 200_000
-
 
 def _spread(links: Adjacency, labels: DataFrame) -> Snapshot:
     """For a few steps, pass on each `lowest` label that is lower than it was `before`."""
@@ -91,54 +84,11 @@ def _regions(edges: DataFrame, seed: int) -> DataFrame:
     return materialize(ranks.join(_lowest_ranks(ranks, ranked.count, between), "rank").drop("rank"))
 
 
-def _solve_regions(edges: pa.Table) -> pa.Table:
-    """Kosaraju's two searches over a bounded set of edges: (node, leader) of each node."""
-    successors, predecessors = defaultdict(list), defaultdict(list)
-    for src, dst in zip(edges["src"].to_pylist(), edges["dst"].to_pylist()):
-        successors[src].append(dst)
-        predecessors[dst].append(src)
-
-    finished, visited = [], set()
-    pending = [(node, False) for node in successors]
-    while pending:
-        node, is_done = pending.pop()
-        if is_done:
-            finished.append(node)
-        elif node not in visited:
-            visited.add(node)
-            pending += [(node, True), *((successor, False) for successor in successors[node])]
-
-    leaders = {}
-    for leader in reversed(finished):
-        group = [leader]
-        while group:
-            node = group.pop()
-            if node not in leaders:
-                leaders[node] = leader
-                group += predecessors[node]
-    return pa.table({"node": list(leaders), "leader": list(leaders.values())})
-
-
-def _edges_within_regions(edges: DataFrame, regions: DataFrame, max_edges: int) -> Snapshot:
-    """Store the edges that stay inside an unsettled `region`, and whether that one `is_large`."""
+def _edges_within_regions(edges: DataFrame, regions: DataFrame) -> Snapshot:
     unsettled = regions.where("upstream != downstream")
     places = unsettled.selectExpr("node", "struct(upstream, downstream) AS region")
     inner = with_both_ends(edges, places).where("src_region = dst_region")
-    inner = materialize(inner.selectExpr("src", "dst", "src_region AS region"))
-    sizes = inner.groupBy("region").agg(F.expr(f"count(1) > {max_edges} AS is_large"))
-    return snapshot(lookup(inner, sizes, "region"), n_small="count(nullif(is_large, true))")
-
-
-def _solve_small_regions(edges: Snapshot, max_edges: int) -> DataFrame:
-    """Deal the small regions to tasks of about `max_edges` each; return (node, leader)."""
-    n_tasks = math.ceil(edges.figures["n_small"] / max_edges)
-    n_tasks = max(n_tasks, edges.rows.sparkSession.sparkContext.defaultParallelism)
-    return (
-        edges.rows.where("NOT is_large")
-        .selectExpr("src", "dst", f"pmod(xxhash64(region), {n_tasks}) AS task")
-        .groupBy("task")
-        .applyInArrow(_solve_regions, "node bigint, leader bigint")
-    )
+    return snapshot(inner.select("src", "dst"))
 
 
 def _named_groups(found: list[DataFrame]) -> DataFrame:
@@ -151,9 +101,7 @@ def _named_groups(found: list[DataFrame]) -> DataFrame:
     return lookup(members, groups.where("size > 1"), "grp").select("node", "first_node", "size")
 
 
-def strong_groups(
-    edges: DataFrame, max_region_edges: int = MAX_REGION_EDGES, max_passes: int = 200
-) -> DataFrame:
+def strong_groups(edges: DataFrame, max_passes: int = 200) -> DataFrame:
     """Find the nodes in groups of two or more, given (src, dst) edges between numbers.
 
     Returns (node, first_node, size).
@@ -163,10 +111,8 @@ def strong_groups(
         regions = _regions(edges, seed=number)
         settled = regions.where("upstream = downstream")
         found.append(settled.selectExpr("node", "upstream AS leader"))
-
-        inner = _edges_within_regions(edges, regions, max_region_edges)
-        found.append(_solve_small_regions(inner, max_region_edges))
-        if inner.figures["n_small"] == inner.count:
+        inner = _edges_within_regions(edges, regions)
+        if not inner.count:
             return _named_groups(found)
-        edges = inner.rows.where("is_large").select("src", "dst")
+        edges = inner.rows
     raise NotConvergedError(f"regions were still splitting after {max_passes} passes")

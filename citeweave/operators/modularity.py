@@ -3,8 +3,8 @@
 This is the method of Blondel et al., "Fast unfolding of communities in large networks" (2008), with
 all nodes moving at once. In a sweep a random part of the nodes each join the neighbouring community
 that raises modularity most; the rest stand still, which keeps pairs from swapping places forever.
-Communities then become the nodes of the next level. At the end single papers may move once more,
-which repairs merges that were made too early.
+Sweeps go on while moves would pay. Communities then become the nodes of the next level. At the end
+single papers may move once more, which repairs merges that were made too early.
 
 A node's `volume` is the weight of its edges, and a community's `mass` the volume of its nodes.
 """
@@ -14,16 +14,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citeweave.operators.adjacency import adjacency, advance
+from citeweave.errors import NotConvergedError
+from citeweave.operators.adjacency import Adjacency, adjacency
 from citeweave.operators.joins import lookup, with_both_ends, with_end
 from citeweave.storage.scratch import Snapshot, materialize, snapshot
 
-SWEEPS_PER_LEVEL = 5
-MOVING_PERCENT = 70
-MAX_LEVELS = 12
+# A level is final once the best moves of all its nodes add up to less modularity than this.
+TOLERANCE = 0.01
+MAX_SWEEPS = 1000
 
-# No further level is tried once one has added less than this share to the modularity.
-MIN_RELATIVE_GAIN = 0.05
+# How many of the nodes may move in a sweep. It halves whenever a sweep loses modularity.
+MOVING_PERCENT = 85
 
 
 @dataclass(frozen=True)
@@ -83,62 +84,82 @@ def _volumes(level: Snapshot) -> DataFrame:
     return level.rows.where("src = dst").selectExpr("src AS node", "volume")
 
 
-def _best_moves(messages: DataFrame, total_weight: int) -> DataFrame:
-    """Run one sweep, given the communities of each node and of its neighbours.
+def _sweep(edges: Adjacency, nodes: DataFrame, total_weight: int, percent: int) -> Snapshot:
+    """Let `percent` of the (node, community, volume, turn) rows move, and note where each `was`.
 
-    Returns (node, community, volume, turn).
+    The figures are the `modularity` before the sweep, and the gain that was then on `offer`.
     """
-    is_heard = f"src = dst OR pmod(xxhash64(dst, turn), 100) < {MOVING_PERCENT}"
+    masses = nodes.groupBy("community").agg(F.expr("sum(volume) AS mass"))
     options = (
-        messages.where(is_heard)
+        edges.follow(lookup(nodes, masses, "community"))
         .groupBy("dst", "dst_volume", "turn", "community", "mass")
-        .agg(F.expr("sum(if(src = dst, 0, weight)) AS weight"), F.expr("any(src = dst) AS is_own"))
+        .agg(
+            F.expr("sum(weight) AS weight"),
+            F.expr("sum(weight) FILTER (WHERE src = dst) AS loop"),
+            F.expr("any(mass = volume AND (volume, src) < (dst_volume, dst)) AS is_lesser_loner"),
+        )
+    )
+    others_mass = "(mass - if(loop IS NULL, 0, dst_volume))"
+    score = f"weight - coalesce(loop, 0) - dst_volume * ({others_mass} / {total_weight})"
+    option = f"struct({score} AS score, loop, community, weight, mass)"
+    choices = options.groupBy("dst", "dst_volume", "turn").agg(
+        F.expr(f"max({option}) FILTER (WHERE loop IS NOT NULL) AS own"),
+        F.expr(f"max({option}) AS best"),
+        F.expr(f"max({option}) FILTER (WHERE NOT is_lesser_loner) AS best_for_loner"),
     )
-    gain = f"weight - dst_volume * ((mass - if(is_own, dst_volume, 0)) / {total_weight})"
-    chosen = options.groupBy("dst", "dst_volume", "turn").agg(
-        F.expr(f"max(({gain}, is_own, community)) AS best")
+    # Of two nodes that are alone, only the lesser joins the other, lest they just swap places.
+    target = "if(own.mass = dst_volume, best_for_loner, best)"
+    moved = choices.selectExpr(
+        "dst AS node",
+        f"if(pmod(xxhash64(dst, turn), 100) < {percent}, {target}, own).community AS community",
+        "dst_volume AS volume",
+        "turn + 1 AS turn",
+        "own.community AS was",
+        f"own.weight - dst_volume * (own.mass / {total_weight}) AS surplus",
+        f"2 * ({target}.score - own.score) AS offer",
     )
-    return chosen.selectExpr(
-        "dst AS node", "best.community", "dst_volume AS volume", "turn + 1 AS turn"
+    return snapshot(
+        moved,
+        modularity=f"coalesce(sum(surplus), 0) / {total_weight}",
+        offer=f"coalesce(sum(offer), 0) / {total_weight}",
     )
 
 
-def _move_nodes(level: Snapshot, start: DataFrame, number: int) -> DataFrame:
-    """Improve a stored assignment (node, community, volume) of a level's nodes."""
-    start = start.withColumn("turn", F.lit(number * SWEEPS_PER_LEVEL))
+def _move_nodes(level: Snapshot, start: DataFrame, tolerance: float) -> tuple[DataFrame, float]:
+    """Improve a stored assignment (node, community, volume) of a level's nodes until it is final.
+
+    Returns (node, community) and its modularity.
+    """
     weighted = with_end(level.rows.drop("volume"), _volumes(level), "dst")
+    total_weight, percent = level.figures["total"], MOVING_PERCENT
     with adjacency(weighted, level.count) as edges:
-
-        def sweep(nodes: DataFrame) -> DataFrame:
-            masses = nodes.groupBy("community").agg(F.expr("sum(volume) AS mass"))
-            messages = edges.follow(lookup(nodes, masses, "community"))
-            return _best_moves(messages, level.figures["total"])
-
-        # A sweep reads its input twice, so each one is stored.
-        state = snapshot(sweep(start))
-        for _ in range(SWEEPS_PER_LEVEL - 1):
-            state = advance(state, sweep, 1)
-    return state.rows.select("node", "community")
-
-
-def modularity_hierarchy(links: DataFrame) -> Hierarchy:
+        state = _sweep(edges, start.withColumn("turn", F.lit(0)), total_weight, percent)
+        for _ in range(MAX_SWEEPS):
+            if state.figures["offer"] < tolerance:
+                return state.rows.selectExpr("node", "was community"), state.figures["modularity"]
+            state, earlier = _sweep(edges, state.rows, total_weight, percent), state
+            has_gained = state.figures["modularity"] > earlier.figures["modularity"]
+            percent = min(percent + 10, MOVING_PERCENT) if has_gained else -(-percent // 2)
+            earlier.discard()
+    raise NotConvergedError(f"communities were still improving after {MAX_SWEEPS} sweeps")
+
+
+def modularity_hierarchy(links: DataFrame, tolerance: float = TOLERANCE) -> Hierarchy:
     """Nested communities of the nodes in distinct, symmetric (src, dst) rows."""
     base = level = _store_level(links.selectExpr("src", "dst", "1L AS weight"))
     members, names = _volumes(base).selectExpr("*", "node AS community"), []
-    while len(names) < MAX_LEVELS:
-        moved = _move_nodes(level, _volumes(level).selectExpr("*", "node AS community"), len(names))
-        coarser = _contract(level, moved)
-        gain = coarser.figures["modularity"] - level.figures["modularity"]
-        if gain > 0 or not names:
-            names.append(f"level_{len(names) + 1}")
-            members = lookup(members, moved.toDF("community", names[-1]), "community")
-            members = members.withColumn("community", F.col(names[-1]))
-        if gain <= MIN_RELATIVE_GAIN * abs(coarser.figures["modularity"]):
+    while True:
+        alone = _volumes(level).selectExpr("*", "node AS community")
+        moved, modularity = _move_nodes(level, alone, tolerance)
+        if names and modularity - level.figures["modularity"] <= tolerance / 10:
             break
-        level = coarser
+        names.append(f"level_{len(names) + 1}")
+        members = lookup(members, moved.toDF("community", names[-1]), "community")
+        members = members.withColumn("community", F.col(names[-1]))
+        level = _contract(level, moved)
 
     members = materialize(members)
-    refined = _move_nodes(base, members, MAX_LEVELS).toDF("node", names[-1])
+    refined = _move_nodes(base, members, tolerance)[0].toDF("node", names[-1])
     return Hierarchy(members.select("node", *names[:-1]).join(refined, "node"), names)
 
 

@@ -10,18 +10,23 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citeweave.operators.adjacency import adjacency, advance, with_loops
-from citeweave.operators.modularity import MOVING_PERCENT, modularity_hierarchy
+from citeweave.errors import NotConvergedError
+from citeweave.operators.adjacency import Adjacency, adjacency, with_loops
+from citeweave.operators.modularity import modularity_hierarchy
 from citeweave.operators.ranking import number_rows
 from citeweave.storage.scratch import snapshot
 
+# How many of the nodes take part in a trade. If all did, neighbours would swap places forever.
+TRADING_PERCENT = 70
+MAX_TRADES = 1000
+
 
 def _trade(messages: DataFrame) -> DataFrame:
     """Run one exchange, given the pieces of each node and of its neighbours.
 
     A node asks for the other piece that holds most of its neighbours. Between two pieces, the
     keenest of one side is matched with the keenest of the other, and so on while the pair gains.
-    Returns (node, piece, lot).
+    Returns (node, piece, lot), where the node `was`, and how many of its links were `inside` there.
     """
     tally = messages.groupBy("dst", "piece").agg(
         F.expr("count_if(src != dst) AS n_links"),
@@ -31,11 +36,12 @@ def _trade(messages: DataFrame) -> DataFrame:
         F.expr("max(struct(n_links, piece, lot)) FILTER (WHERE lot IS NOT NULL) AS here"),
         F.expr("max(struct(n_links, piece, lot)) FILTER (WHERE lot IS NULL) AS there"),
     )
-    is_willing = f"there IS NOT NULL AND pmod(here.lot, 100) < {MOVING_PERCENT}"
+    is_willing = f"there IS NOT NULL AND pmod(here.lot, 100) < {TRADING_PERCENT}"
     wishes = views.selectExpr(
         "dst AS node",
         "here.piece",
         "here.lot",
+        "here.n_links AS inside",
         "there.n_links - here.n_links AS gain",
         f"if({is_willing}, there.piece, here.piece) AS wanted",
     )
@@ -52,15 +58,35 @@ def _trade(messages: DataFrame) -> DataFrame:
         "node",
         f"if(count(1) {match} = 2 AND sum(gain) {match} > 0, wanted, piece) AS piece",
         "xxhash64(lot) AS lot",
+        "piece AS was",
+        "inside",
     )
 
 
+def _trade_until_final(edges: Adjacency, pieces: DataFrame, least_gain: float) -> DataFrame:
+    """Trade until an exchange brings no more than `least_gain` link ends inside their pieces."""
+
+    def trade(rows: DataFrame):
+        return snapshot(_trade(edges.follow(rows)), inside="coalesce(sum(inside), 0)")
+
+    earlier = trade(pieces)
+    for _ in range(MAX_TRADES):
+        state = trade(earlier.rows)
+        gain = state.figures["inside"] - earlier.figures["inside"]
+        if gain <= least_gain:
+            return (state if gain > 0 else earlier).rows.selectExpr("node", "was AS piece")
+        earlier.discard()
+        earlier = state
+    raise NotConvergedError(f"the cut was still shrinking after {MAX_TRADES} trades")
+
+
 def balanced_pieces(
-    links: DataFrame, nodes: DataFrame, max_size: int, n_trades: int = 5
+    links: DataFrame, nodes: DataFrame, max_size: int, tolerance: float = 0.003
 ) -> DataFrame:
     """Cut nodes into as few pieces of at most `max_size` as will do, equal in size to within one.
 
-    `links` are the distinct, symmetric (src, dst) rows among `nodes`. Returns (node, piece).
+    `links` are the distinct, symmetric (src, dst) rows among `nodes`. Trading stops once it saves
+    no more than the share `tolerance` of them from the cut. Returns (node, piece).
     """
     stored = snapshot(links)
     hierarchy = modularity_hierarchy(stored.rows)
@@ -69,7 +95,6 @@ def balanced_pieces(
 
     n_pieces = math.ceil(line.count / max_size)
     piece = f"CAST(position AS decimal(19)) * {n_pieces} DIV {max(line.count, 1)}"
-    state = snapshot(line.rows.selectExpr("node", f"{piece} AS piece", "xxhash64(node) AS lot"))
+    pieces = line.rows.selectExpr("node", f"{piece} AS piece", "xxhash64(node) AS lot")
     with adjacency(with_loops(stored.rows, nodes), stored.count + line.count) as edges:
-        state = advance(state, lambda pieces: _trade(edges.follow(pieces)), n_trades)
-    return state.rows.drop("lot")
+        return _trade_until_final(edges, pieces, tolerance * stored.count)

@@ -1,7 +1,7 @@
 """Plain, slow versions of the graph algorithms, to check the Spark ones against."""
 
 import struct
-from collections import defaultdict, deque
+from collections import Counter, defaultdict, deque
 
 
 def string_hash(text: str) -> int:
@@ -75,3 +75,18 @@ def modularity(links: dict, community: dict) -> float:
     for node, others in links.items():
         masses[community[node]] += len(others)
     return inside / total - sum((mass / total) ** 2 for mass in masses.values())
+
+
+def gain_on_offer(links: dict, community: dict) -> float:
+    """The sum of what each node could add to the modularity by moving on its own."""
+    total, masses, offer = sum(map(len, links.values())), Counter(), 0
+    for node, others in links.items():
+        masses[community[node]] += len(others)
+    for node, others in links.items():
+        own, votes = community[node], Counter(community[other] for other in others)
+        scores = {
+            each: votes[each] - len(others) * (masses[each] - len(others) * (each == own)) / total
+            for each in (own, *votes)
+        }
+        offer += 2 * (max(scores.values()) - scores[own]) / total
+    return offer

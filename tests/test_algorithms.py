@@ -13,6 +13,7 @@ from citeweave.operators.betweenness import estimate_betweenness
 from citeweave.operators.citations import Links, citation_network
 from citeweave.operators.cohesion import dense_core
 from citeweave.operators.cycles import strong_groups
+from citeweave.operators.modularity import TOLERANCE, modularity_hierarchy
 from citeweave.operators.walks import pagerank
 from citeweave.plans import communities, influence, paths
 from citeweave.storage.files import OwnFolder
@@ -37,7 +38,7 @@ def check_chain(row, links, starts: set, ends: set) -> None:
         assert all(b in links[a] for a, b in itertools.pairwise(row.path))
 
 
-def test_shortest_paths(spark, awkward_dir):
+def test_shortest_paths(spark, awkward_dir, as_if_large):
     ids, cited = brute_force.ids_and_citations(read_rows(awkward_dir, "papers"))
     requests = {
         row["request_id"]: (row["from_id"], row["to_id"])
@@ -108,7 +109,7 @@ def test_a_loop_survives_losing_its_caches_and_shuffle_files(spark, as_if_large,
     assert bag(core.drop("degree")) == bag([(0, 40), *((n, 3) for n in range(1, 41))])
 
 
-def test_unfinished_iterations_are_errors(spark):
+def test_unfinished_iterations_are_errors(spark, monkeypatch):
     ring = network_of(
         spark, [(n, (n + 1) % 12) for n in range(12)] + [(n, n + 1) for n in range(11, 20)]
     )
@@ -116,9 +117,12 @@ def test_unfinished_iterations_are_errors(spark):
         pagerank(ring, max_steps=1)
     with pytest.raises(NotConvergedError):
         dense_core(ring, 2, max_passes=2)
+    monkeypatch.setattr("citeweave.operators.modularity.MAX_SWEEPS", 0)
+    with pytest.raises(NotConvergedError):
+        modularity_hierarchy(ring.links.symmetric())
 
 
-def test_strong_groups_when_regions_need_several_passes(spark):
+def test_strong_groups_when_regions_need_several_passes(spark, as_if_large):
     rng = random.Random(4)
     ring = [(n, 100 + (n + 1) % 100) for n in range(100, 200)]
     chained_pairs = [(n, n + 1) for n in range(40)] + [(n + 1, n) for n in range(0, 40, 2)]
@@ -137,9 +141,9 @@ def test_strong_groups_when_regions_need_several_passes(spark):
     expected = bag(
         (node, min(group), len(group)) for node, group in groups.items() if len(group) > 1
     )
-    assert bag(strong_groups(frame, max_region_edges=6)) == expected
+    assert bag(strong_groups(frame)) == expected
     with pytest.raises(NotConvergedError):
-        strong_groups(frame, max_region_edges=1, max_passes=1)
+        strong_groups(frame, max_passes=1)
 
 
 def test_betweenness_is_exact_when_every_node_is_a_source(spark, as_if_large):
@@ -188,6 +192,8 @@ def test_modularity_communities_are_nested_and_far_better_than_chance(spark, sam
 
     scores = [brute_force.modularity(brute_force.neighbours(cited), level) for level in levels]
     assert scores == sorted(scores) and scores[-1] > 0.6
+    for level in (levels[0], levels[-1]):
+        assert brute_force.gain_on_offer(brute_force.neighbours(cited), level) < TOLERANCE
     assert (
         [
             level["modularity"]
