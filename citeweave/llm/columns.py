@@ -16,6 +16,11 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
 
 
+def valid_text() -> Column:
+    """As `whole_text`, with a replacement character for each byte sequence that is not UTF-8."""
+    return F.make_valid_utf8(whole_text()).alias("text")
+
+
 def document_key() -> Column:
     """`doc`: a short key that tells documents apart even where ids are null or repeat.
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from citeweave.llm.arrays import expand, sorted_distinct, text_function
-from citeweave.llm.columns import whole_text
+from citeweave.llm.columns import valid_text
 from citeweave.llm.wand import BlockMaxIndex
 from citeweave.llm.words import plain_words, window_hashes
 from citeweave.operators.joins import lookup
@@ -82,8 +82,8 @@ class _Shard(NamedTuple):
 
 def as_test_items(benchmark: DataFrame) -> DataFrame:
     """Read rows of (item_id, text) as (item_id, question, answer): the last sentence answers."""
-    question = F.regexp_extract(whole_text(), r"(?s)^(.*[.?!:]\s)\s*\S", 1)
-    answer = F.substr(whole_text(), F.length(question) + 1)
+    question = F.regexp_extract(valid_text(), r"(?s)^(.*[.?!:]\s)\s*\S", 1)
+    answer = F.substr(valid_text(), F.length(question) + 1)
     return benchmark.select("item_id", question.alias("question"), answer.alias("answer"))
 
 
@@ -206,5 +206,5 @@ def find_leaks(
         shard = _load_shard(entries, postings, first, shard_entries)
         shared = docs.sparkSession.sparkContext.broadcast(tuple(shard))
         search = text_function(functools.partial(_find_leaks, shared, rule), leaks_type)
-        marked = marked.withColumn("leaks", F.concat("leaks", search(whole_text())))
+        marked = marked.withColumn("leaks", F.concat("leaks", search(valid_text())))
     return marked

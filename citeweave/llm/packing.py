@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from citeweave.llm.columns import document_id, whole_text
+from citeweave.llm.columns import document_id, valid_text
 from citeweave.llm.tokenizing import ID_TYPE, SharedTokenizer
 
 _PIECE = pa.struct(dict.fromkeys(["doc_id", "start", "length", "doc_tokens", "offset"], pa.int64()))
@@ -175,7 +175,7 @@ def pack_sequences(
         for some in itertools.batched(rows, _TOKENS_PER_BATCH // capacity + 1):
             yield pa.RecordBatch.from_pylist(list(some), _SEQUENCES)
 
-    texts = docs.select(document_id(), whole_text()).sortWithinPartitions("doc_id", "text")
+    texts = docs.select(document_id(), valid_text()).sortWithinPartitions("doc_id", "text")
     sequences = texts.mapInArrow(pack, from_arrow_schema(_SEQUENCES))
     return sequences.select(F.monotonically_increasing_id().alias("sequence_id"), "*")
 

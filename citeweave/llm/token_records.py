@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from citeweave.llm.columns import document_id, whole_text
+from citeweave.llm.columns import document_id, valid_text
 from citeweave.llm.tokenizing import ID_TYPE, SharedTokenizer
 from citeweave.sinks.task_files import BUFFER_BYTES, arrow_file, new_file
 from citeweave.storage.files import FileSystem
@@ -178,7 +178,7 @@ def write_token_records(
     if any(files.exists(f"{folder}/{part}") for part in ("records", "index", "shards")):
         raise FileExistsError(f"{folder} already holds token records")
     uri, tokenizer = files.uri(folder), SharedTokenizer(spark, tokenizer_file, end_id)
-    ordered = docs.select(document_id(), whole_text()).repartitionByRange("doc_id")
+    ordered = docs.select(document_id(), valid_text()).repartitionByRange("doc_id")
     ordered.sortWithinPartitions("doc_id", "text").mapInArrow(
         lambda batches: _batches(_write_shard(iter(batches), uri, tokenizer), _INDEX),
         from_arrow_schema(_INDEX),

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citeweave.llm.arrays import text_function
-from citeweave.llm.columns import document_id, unwrap_rows, whole_text, wrap_rows
+from citeweave.llm.columns import document_id, unwrap_rows, valid_text, wrap_rows
 from citeweave.llm.convnet import ConvNet, Training
 from citeweave.llm.labels import usable_labels, with_sampled_labels
 from citeweave.operators.joins import lookup
@@ -26,7 +26,7 @@ def _language(docs: DataFrame) -> Column:
 def _score(docs: DataFrame, network: ConvNet) -> Column:
     weights = docs.sparkSession.sparkContext.broadcast(tuple(network))
     score = text_function(lambda texts: pa.array(ConvNet(*weights.value).predict(texts)), "double")
-    return score(whole_text()).alias("score")
+    return score(valid_text()).alias("score")
 
 
 def calibrate_thresholds(examples: DataFrame, base: float) -> DataFrame:
@@ -76,7 +76,7 @@ def _training_sample(
     docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int
 ) -> tuple[pa.Array, np.ndarray]:
     """Draw distinct whole texts and their labels, in the order of a hash, within both bounds."""
-    labelled = with_sampled_labels(docs.select(document_id(), whole_text()), labels, max_rows)
+    labelled = with_sampled_labels(docs.select(document_id(), valid_text()), labels, max_rows)
     distinct = labelled.groupBy("text").agg(F.expr("max(label) AS label"))
     drawn = snapshot(
         distinct.selectExpr("*", "xxhash64(text) AS lot", "octet_length(text) AS size")
@@ -110,7 +110,7 @@ def fit_toxicity_filter(
     calibrates = F.pmod(F.xxhash64("doc_id", F.lit("calibration")), 100) < calibration_percent
     network = training.fit(*_training_sample(docs, labels.where(~calibrates), max_rows, max_bytes))
 
-    set_aside = docs.select(document_id(), whole_text(), _language(docs)).where(calibrates)
+    set_aside = docs.select(document_id(), valid_text(), _language(docs)).where(calibrates)
     examples = lookup(set_aside, labels.where(calibrates), "doc_id")
     scored = examples.select("lang", "label", _score(docs, network))
     thresholds = materialize(calibrate_thresholds(scored, base_threshold))

@@ -14,7 +14,7 @@ NOT_SPACE = bytes(chr(byte) not in string.whitespace for byte in range(256))
 LETTER_OR_DIGIT = bytes(byte > 127 or chr(byte).isalnum() for byte in range(256))
 
 # No-break space, inverted marks, guillemets, general punctuation, and the ideographic marks.
-_WIDE_PUNCTUATION = "[ ¡«»¿ -⁯　-。]"
+_WIDE_PUNCTUATION = "[\u00a0¡«»¿\u2000-\u206f\u3000-。]"
 
 
 @dataclass(frozen=True)

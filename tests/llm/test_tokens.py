@@ -36,7 +36,7 @@ def as_ids(data: bytes) -> list[int]:
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoder_gives_the_ids_of_the_tokenizer(name, monkeypatch):
     monkeypatch.setattr(tokenizing, "MEMO_BYTES", 50_000)
-    bits = ["", " ", "\n", "\t", "\x1c", "\x85", " ", " ", "　", "a", "é", "'s", "1"]
+    bits = ["", " ", "\n", "\t", "\x1c", "\x85", " ", " ", "\u3000", "a", "é", "'s", "1"]
     bits += ["😀", "<|endoftext|>"]
     texts = ["".join(parts) for parts in itertools.product(bits, repeat=4)] + [prose(5000, 0)]
     encoder = Encoder(Path(tokenizer_file(name)).read_text())
@@ -145,3 +145,10 @@ def test_large_ids_and_empty_tables_can_be_stored(spark, tmp_path):
     assert as_ids(wide.read().first().ids) == [70_000]
     empty = write_token_records(corpus(spark, []), str(tmp_path / "empty"))
     assert empty.read().count() == empty.read_shuffled(0).count() == 0
+
+
+def test_bytes_that_are_not_utf8_are_tokenized_as_replacement_characters(spark):
+    # The text is corrupted on purpose.
+    docs = spark.sql("SELECT 1 AS doc_id, string(X'61FF62') AS text")
+    (piece,) = sequence_pieces(pack_sequences(docs)).collect()
+    assert as_ids(piece.ids) == [*plain_ids(["a\ufffdb"])[0], 0]
