@@ -6,16 +6,18 @@ estimate unbiased without favouring the sources' own neighbours (Geisberger, San
 2008). Each source has a column of its own, so one message along an edge serves all of them.
 """
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeweave.operators.adjacency import Adjacency, adjacency
 from citeweave.operators.citations import Links
-from citeweave.operators.ranking import top_rows
+from citeweave.operators.ranking import number_rows, uniform_sample
 from citeweave.storage.scratch import Snapshot, read_together, snapshot
 
 # The sources that have reached a node are marked in the bits of one long.
-MAX_SOURCES = 63
+SOURCES_PER_SEARCH = 32
 
 
 def _received(edges: Adjacency, senders: DataFrame, columns: list[str]) -> DataFrame:
@@ -49,7 +51,10 @@ def _count_paths(edges: Adjacency, sources: DataFrame, paths: list[str]) -> list
 
 
 def _credit_paths(edges: Adjacency, levels: list[Snapshot], paths: list[str]) -> list[Snapshot]:
-    """Return a table per distance, with each node's `credit` for the paths that lead beyond it."""
+    """Return a table per distance, with each node's `credit` for the paths that lead beyond it.
+
+    `squares` sums the squares of what each source adds to that.
+    """
     owed = [f"owed_{source}" for source in range(len(paths))]
     credited = []
     for hops in range(len(levels) - 1, 0, -1):
@@ -59,37 +64,44 @@ def _credit_paths(edges: Adjacency, levels: list[Snapshot], paths: list[str]) ->
             level = level.join(beyond, "node", "left").fillna(0)
         else:
             level = level.withColumns(dict.fromkeys(owed, F.lit(0.0)))
-        credit = " + ".join(f"{n} * {due}" for n, due in zip(paths, owed))
+        shares = [f"hops * {n} * {due}" for n, due in zip(paths, owed)]
+        squares = " + ".join(f"pow({share}, 2)" for share in shares)
         passed_on = [
             f"if({n} > 0, {due} + 1 / ({n} * hops), 0D) AS {due}" for n, due in zip(paths, owed)
         ]
         level = level.withColumn("hops", F.lit(hops))
-        credited.append(
-            snapshot(level.selectExpr("node", f"hops * ({credit}) AS credit", *passed_on))
-        )
+        sums = f"{' + '.join(shares)} AS credit", f"{squares} AS squares"
+        credited.append(snapshot(level.selectExpr("node", *sums, *passed_on)))
     return credited
 
 
 def estimate_betweenness(
     links: Links, nodes: DataFrame, n_sources: int, seed: int = 0
 ) -> DataFrame:
-    """Return (node, betweenness) for the `nodes` of one connected component.
+    """Return (node, betweenness, standard_error) for the `nodes` of one connected component.
 
-    The result is exact if every node is a source. For more sources, average runs with other seeds.
+    The error comes from the spread among the sources. It is 0 if every node is a source.
     """
-    if not 1 <= n_sources <= MAX_SOURCES:
-        raise ValueError(f"n_sources must be from 1 to {MAX_SOURCES}")
+    if n_sources < 1:
+        raise ValueError("n_sources must be at least 1")
     members = snapshot(nodes)
-    paths = [f"paths_{source}" for source in range(n_sources)]
-    sources = top_rows(members.rows, [F.xxhash64("node", F.lit(seed))], n_sources).selectExpr(
-        "node", *(f"double(place = {place}) AS {name}" for place, name in enumerate(paths, 1))
-    )
+    sample = number_rows(uniform_sample(members, n_sources, seed), [], "place")
+    credited = []
     with adjacency(links.symmetric(), 2 * links.count) as edges:
-        credited = _credit_paths(edges, _count_paths(edges, sources, paths), paths)
-
-    credits = members.rows.selectExpr("node", "0D AS credit")
+        for places in itertools.batched(range(sample.count), SOURCES_PER_SEARCH):
+            paths = [f"paths_{source}" for source in range(len(places))]
+            sources = sample.rows.where(F.col("place").isin(*places)).selectExpr(
+                "node", *(f"double(place = {at}) AS {name}" for at, name in zip(places, paths))
+            )
+            credited += _credit_paths(edges, _count_paths(edges, sources, paths), paths)
+
+    credits = members.rows.selectExpr("node", "0D AS credit", "0D AS squares")
     if credited:
-        credits = credits.union(read_together(credited).select("node", "credit"))
-    n_pairs = max((members.count - 1) * (members.count - 2) / 2, 1)
-    scale = max(members.count / n_sources, 1) / n_pairs
-    return credits.groupBy("node").agg((F.sum("credit") * scale).alias("betweenness"))
+        credits = credits.union(read_together(credited).select(*credits.columns))
+    n, k = max(members.count, 1), max(sample.count, 1)
+    scale = n / k / max((n - 1) * (n - 2) / 2, 1)
+    spread = F.greatest(k * F.sum("squares") - F.sum("credit") ** 2, F.lit(0.0)) / max(k - 1, 1)
+    return credits.groupBy("node").agg(
+        (scale * F.sum("credit")).alias("betweenness"),
+        (scale * F.sqrt(spread * (1 - k / n))).alias("standard_error"),
+    )

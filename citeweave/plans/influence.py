@@ -59,8 +59,8 @@ def related_paper_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_bridge_papers(spark: SparkSession, data_dir: str, n_sources: int = 32) -> DataFrame:
     """Estimate which papers hold the giant component together.
 
-    Returns (paper_id, betweenness) for all its papers: about what share of the shortest paths
-    between other papers pass through each.
+    Returns (paper_id, betweenness, standard_error) for all its papers: about what share of the
+    shortest paths between other papers pass through each.
     """
     network = citation_network(read_table(spark, data_dir, "papers"))
     scores = estimate_betweenness(network.links, giant_component(network), n_sources)

@@ -75,3 +75,10 @@ def as_if_large(configure, monkeypatch):
         }
     )
     monkeypatch.setattr("citeweave.operators.adjacency.MIN_HUB_EDGES", 0)
+
+
+@pytest.fixture
+def with_hubs(configure, monkeypatch):
+    """Forbid broadcasts, and have iterative jobs treat every well-connected node as a hub."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    monkeypatch.setattr("citeweave.operators.adjacency._hub_size", lambda *sizes: 15)

@@ -38,7 +38,7 @@ def check_chain(row, links, starts: set, ends: set) -> None:
         assert all(b in links[a] for a, b in itertools.pairwise(row.path))
 
 
-def test_shortest_paths(spark, awkward_dir, as_if_large):
+def test_shortest_paths(spark, awkward_dir, with_hubs):
     ids, cited = brute_force.ids_and_citations(read_rows(awkward_dir, "papers"))
     requests = {
         row["request_id"]: (row["from_id"], row["to_id"])
@@ -54,7 +54,7 @@ def test_shortest_paths(spark, awkward_dir, as_if_large):
         )
 
 
-def test_researcher_paths(spark, awkward_dir):
+def test_researcher_paths(spark, awkward_dir, with_hubs):
     rows = read_rows(awkward_dir, "papers")
     ids, cited = brute_force.ids_and_citations(rows)
     written = brute_force.successors(
@@ -74,7 +74,7 @@ def test_researcher_paths(spark, awkward_dir):
         )
 
 
-def test_pagerank_is_within_a_percent_of_the_solved_equations(spark, awkward_dir):
+def test_pagerank_is_within_a_percent_of_the_solved_equations(spark, awkward_dir, with_hubs):
     ids, cited = brute_force.ids_and_citations(read_rows(awkward_dir, "papers"))
     index, targets = {paper_id: n for n, paper_id in enumerate(ids)}, brute_force.successors(cited)
     moves = np.zeros((len(ids), len(ids)))
@@ -122,14 +122,14 @@ def test_unfinished_iterations_are_errors(spark, monkeypatch):
         modularity_hierarchy(ring.links.symmetric())
 
 
-def test_strong_groups_when_regions_need_several_passes(spark, as_if_large):
+def test_strong_groups_when_regions_need_several_passes(spark, with_hubs):
     rng = random.Random(4)
     ring = [(n, 100 + (n + 1) % 100) for n in range(100, 200)]
     chained_pairs = [(n, n + 1) for n in range(40)] + [(n + 1, n) for n in range(0, 40, 2)]
     edges = {
         *ring,
         *chained_pairs,
-        (5, 150),
+        *((5, n) for n in range(150, 170)),
         *((rng.randrange(300, 400), rng.randrange(300, 400)) for _ in range(160)),
     }
     edges = [(src, dst) for src, dst in edges if src != dst]
@@ -153,20 +153,24 @@ def test_betweenness_is_exact_when_every_node_is_a_source(spark, as_if_large):
         | {(n, 0) for n in range(1, 25)}
     )
     links = Links.of(spark.createDataFrame(list(edges), ["src", "dst"]))
-    found = dict(estimate_betweenness(links, spark.range(40).toDF("node"), n_sources=40).collect())
-    assert found == pytest.approx(
+    found = estimate_betweenness(links, spark.range(40).toDF("node"), n_sources=100).collect()
+    assert not any(row.standard_error for row in found)
+    assert dict(row[:2] for row in found) == pytest.approx(
         brute_force.betweenness(set(range(40)), brute_force.neighbours(edges))
     )
 
 
-def test_sampled_betweenness_finds_the_main_bridges(spark, awkward_dir):
+def test_sampled_betweenness_finds_the_main_bridges(spark, awkward_dir, with_hubs):
     ids, cited = brute_force.ids_and_citations(read_rows(awkward_dir, "papers"))
     exact = Counter(
         brute_force.betweenness(
             brute_force.components(ids, cited)[0], brute_force.neighbours(cited)
         )
     )
-    found = Counter(dict(influence.approx_bridge_papers(spark, awkward_dir).collect()))
+    rows = influence.approx_bridge_papers(spark, awkward_dir).collect()
+    found, errors = Counter(dict(row[:2] for row in rows)), dict(row[::2] for row in rows)
+    misses = [abs(found[paper] - share) / errors[paper] for paper, share in exact.most_common(30)]
+    assert 0.3 < np.median(misses) < 1.5
     assert found.keys() == exact.keys()
     assert len(dict(found.most_common(10)).keys() & dict(exact.most_common(10))) >= 8
     assert found.total() == pytest.approx(exact.total(), rel=0.1)
@@ -203,7 +207,7 @@ def test_modularity_communities_are_nested_and_far_better_than_chance(spark, sam
     )
 
 
-def test_pieces_of_the_giant_component_are_even_and_cut_few_citations(spark, sample_dir):
+def test_pieces_of_the_giant_component_are_even_and_cut_few_citations(spark, sample_dir, with_hubs):
     ids, cited = brute_force.ids_and_citations(read_rows(sample_dir, "papers"))
     piece = dict(communities.split_giant_component(spark, sample_dir, max_size=400).collect())
     assert piece.keys() == brute_force.components(ids, cited)[0]
