@@ -1,10 +1,13 @@
 """Joins that stay balanced when one key, such as a much-cited paper, holds many rows."""
 
+import warnings
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_SPLITTING_SETTINGS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -17,6 +20,9 @@ def lookup(
     through `least(key, NULL)`, which changes no value, hides the partitioning at both places. A
     side that Spark finds small is still broadcast.
     """
+    for setting in _SPLITTING_SETTINGS:
+        if rows.sparkSession.conf.get(setting).lower() != "true":
+            warnings.warn(f"{setting} is off, so all the rows of a hot key go to one task")
     keys = [on] if isinstance(on, str) else list(on)
     opaque = {key: F.expr(f"least({key}, NULL)") for key in keys}
     return rows.withColumns(opaque).join(table.withColumns(opaque), keys, how).withColumns(opaque)

@@ -19,6 +19,9 @@ from citeweave.storage.files import OwnFolder, unique_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Only the job that wrote a scratch table reads it, so it needs no file that marks its success.
+_UNMARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
@@ -101,7 +104,7 @@ def snapshot(frame: DataFrame, rows_per_file: int = 0, **figures: str) -> Snapsh
     spark = frame.sparkSession
     folder = OwnFolder(spark, f"{_scratch_folder(spark)}/table")
     observed, observation = measured(frame, **figures)
-    observed.write.option("maxRecordsPerFile", rows_per_file).parquet(folder.path)
+    observed.write.options(maxRecordsPerFile=rows_per_file, **_UNMARKED).parquet(folder.path)
     rows = spark.read.schema(frame.schema).parquet(folder.path)
     found = observation.get
     return Snapshot(rows, found["count"], found, folder)

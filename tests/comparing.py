@@ -2,6 +2,7 @@
 
 import importlib
 import importlib.util
+import re
 from collections import Counter
 
 import duckdb
@@ -39,3 +40,17 @@ def sql_of(job) -> str | None:
         importlib.util.find_spec(sibling)
         and getattr(importlib.import_module(sibling), job.__name__.upper(), None)
     )
+
+
+def check_against_sql(spark, data_dir: str, job) -> Counter:
+    """Run a job, check its plan and its SQL if it has any, and return its rows."""
+    result = job(spark, data_dir)
+    found = bag(result)
+    if sql_of(job):
+        columns, rows = run_sql(data_dir, sql_of(job))
+        assert rows
+        assert result.columns == columns
+        assert found == bag(rows)
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
+    return found

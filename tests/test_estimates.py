@@ -50,7 +50,7 @@ def test_degree_quantiles_have_the_right_ranks(spark, sample_dir):
 
 
 @pytest.mark.parametrize("folder", ["awkward_dir", "sample_dir"])
-def test_pairs_within_each_number_of_hops(spark, request, folder):
+def test_pairs_within_each_number_of_hops(spark, request, folder, with_hubs):
     data_dir = request.getfixturevalue(folder)
     ids, cited = brute_force.ids_and_citations(read_rows(data_dir, "papers"))
     links = brute_force.neighbours(cited)

@@ -1,4 +1,4 @@
-"""Jobs return what plain Python computes from the same rows, under the plans of a large input."""
+"""Jobs return what plain Python computes from the same rows, with hubs and no broadcasts."""
 
 import json
 
@@ -10,7 +10,7 @@ from citeweave.plans import components
 from citeweave.sources.tables import read_graph_tables
 from citeweave.storage.tables import TableSet
 from tests.brute_force import string_hash
-from tests.comparing import bag
+from tests.comparing import bag, check_against_sql
 from tests.datasets import EDGE_CASES, write_data_dir
 from tests.plain_jobs import PlainJobs
 
@@ -21,9 +21,9 @@ def plain(awkward_dir) -> PlainJobs:
 
 
 @pytest.mark.parametrize("name", [name for name in vars(PlainJobs) if not name.startswith("_")])
-def test_job_matches_plain_python(spark, awkward_dir, plain, as_if_large, name):
+def test_job_matches_plain_python(spark, awkward_dir, plain, with_hubs, name):
     expected = bag(getattr(plain, name)())
-    assert expected and bag(jobs()[name](spark, awkward_dir)) == expected
+    assert expected and check_against_sql(spark, awkward_dir, jobs()[name]) == expected
 
 
 def test_the_stored_subgraph_has_the_edges_of_large_components(spark, awkward_dir, tmp_path):

@@ -3,22 +3,13 @@
 import pytest
 
 from citeweave.catalog import jobs
-from tests.comparing import bag, run_sql, sql_of
+from tests.comparing import check_against_sql, sql_of
+from tests.plain_jobs import PlainJobs
 
-STATED_JOBS = {name: job for name, job in jobs().items() if sql_of(job)}
+# Jobs that have a plain Python version are compared with both in a single run.
+STATED_JOBS = [name for name, job in jobs().items() if sql_of(job) and name not in vars(PlainJobs)]
 
 
 @pytest.mark.parametrize("name", STATED_JOBS)
 def test_job_matches_its_sql(spark, awkward_dir, name):
-    result = STATED_JOBS[name](spark, awkward_dir)
-    columns, rows = run_sql(awkward_dir, sql_of(STATED_JOBS[name]))
-    assert rows
-    assert result.columns == columns
-    assert bag(result) == bag(rows)
-
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [
-        node
-        for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
-        if node in plan
-    ]
+    check_against_sql(spark, awkward_dir, jobs()[name])

@@ -3,6 +3,7 @@
 import itertools
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from citeweave.operators.adjacency import adjacency
@@ -50,6 +51,12 @@ def test_a_hot_key_is_split_even_between_two_aggregations_on_it(spark, as_if_lar
     )
 
 
+def test_a_session_that_cannot_split_hot_keys_is_warned(spark, configure):
+    configure({"spark.sql.adaptive.enabled": False})
+    with pytest.warns(UserWarning, match="hot key"):
+        lookup(spark.range(1), spark.range(1), "id")
+
+
 def test_top_rows_of_groups_are_limited_before_the_shuffle(spark):
     top = top_per_group(skewed(spark, 300), ["key"], ["value"], 2)
     assert "Partial" in final_plan(top)
