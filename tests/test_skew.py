@@ -67,14 +67,11 @@ def test_hub_edges_are_spread_and_other_edges_stay_in_place(spark, as_if_large):
     edges = skewed(spark, 3000).toDF("src", "dst")
     state = spark.range(3000).selectExpr("id AS node", "id + 1 AS value")
     with adjacency(edges, 3000) as laid_out:
-        for part in (laid_out.ordinary, laid_out.of_hubs):
-            assert (
-                max(row["count"] for row in part.groupBy(F.spark_partition_id()).count().collect())
-                < 400
-            )
+        sizes = laid_out.edges.groupBy(F.spark_partition_id()).count().collect()
+        assert max(row["count"] for row in sizes) < 500
         assert bag(laid_out.follow(state)) == bag(edges.selectExpr("*", "src + 1"))
-        # Only the state and the hubs' side are shuffled for the two joins.
-        assert final_plan(laid_out.follow(state)).count("ENSURE_REQUIREMENTS") == 3
+        # Only the state is shuffled, and only once, so a plan of several steps stays small.
+        assert final_plan(laid_out.follow(state)).count("ENSURE_REQUIREMENTS") == 1
 
 
 def test_rows_are_numbered_in_order_across_partitions(spark, as_if_large):
