@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Iterative jobs run the same few dozen generated classes again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Spark describes a plan anew at every adaptive step, for a web page that is off.
+    "spark.sql.ui.explainMode": "simple",
     # Recording a Python call site for every column expression slows down planning in loops.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
