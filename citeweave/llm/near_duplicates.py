@@ -14,8 +14,6 @@ one of texts that fill in a template. What stays quadratic, in evenly spread til
 that recombines the same material without being connected.
 """
 
-import functools
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -91,9 +89,10 @@ def _merge_tiles(rows: DataFrame, similarity: Similarity, across: bool) -> DataF
 
     With `across`, a tile that has two sides compares only one side with the other.
     """
-    merge = functools.partial(_merge_tile, similarity, across)
     schema = rows.selectExpr("tile", "side", "node", "label", "label AS merged").schema
-    return rows.groupBy("tile").applyInArrow(lambda tile: merge(tile), schema.toNullable())
+    return rows.groupBy("tile").applyInArrow(
+        lambda tile: _merge_tile(similarity, across, tile), schema.toNullable()
+    )
 
 
 def _label_blocks(candidates: DataFrame, similarity: Similarity) -> DataFrame:
