@@ -28,6 +28,9 @@ from citeweave.storage.scratch import Snapshot, materialize, snapshot
 # A task merges about this many edges at a time, which bounds its memory however large its input is.
 EDGES_PER_CHUNK = 2_000_000
 
+# Links are dealt in lots of this part of a chunk. Spread more thinly, they would hardly merge.
+LOTS_PER_CHUNK = 100
+
 MAX_PASSES = 100
 
 
@@ -115,8 +118,8 @@ def _merge_batches(
         yield _merge_chunk(pa.Table.from_batches(chunk))
 
 
-def _contract(edges: DataFrame, seed: int) -> Snapshot:
-    """Run one pass.
+def _contract(edges: DataFrame, seed: int, lot: str = "src") -> Snapshot:
+    """Run one pass, in which the edges of one `lot` meet in a task unless they are too many.
 
     Stores (vid, cluster, home) for each cluster that a vertex fell into, `home` being the smallest
     of them.
@@ -128,9 +131,10 @@ def _contract(edges: DataFrame, seed: int) -> Snapshot:
     # would break if, after an executor is lost, readers saw two attempts that disagree.
     clusters = (
         edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
-        .hint("rebalance", "src")
+        .withColumn("lot", F.expr(f"hash({lot})"))
+        .hint("rebalance", "lot")
         .sortWithinPartitions("src", "dst")
-        .selectExpr("*", *priorities)
+        .selectExpr("src", "dst", *priorities)
         .mapInArrow(merge, f"vid {id_type}, cluster {id_type}")
     )
     # A chunk reports a vertex once, so even a hub has only one row per chunk in this window.
@@ -153,11 +157,12 @@ def _follow_passes(rows: DataFrame, passes: list[Snapshot]) -> DataFrame:
 
 def _contract_fully(edges: DataFrame, max_passes: int) -> list[Snapshot]:
     passes = [_contract(edges, seed=0)]
-    while passes[-1].figures["n_links"]:
+    while n_links := passes[-1].figures["n_links"]:
         if len(passes) >= max_passes:
             raise NotConvergedError(f"components were still merging after {max_passes} passes")
         links = passes[-1].rows.selectExpr("cluster AS src", "home AS dst")
-        passes.append(_contract(links.where("src != dst").distinct(), seed=len(passes)))
+        lot = f"pmod(xxhash64(src), {-(-LOTS_PER_CHUNK * n_links // EDGES_PER_CHUNK)})"
+        passes.append(_contract(links.where("src != dst").distinct(), len(passes), lot))
     return passes
 
 
