@@ -4,12 +4,14 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Texts are processed in slices of about this size, so that working arrays stay in the CPU's cache.
 SLICE_BYTES = 1 << 19
 
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
@@ -100,9 +102,18 @@ def ranges_of_size(bounds: np.ndarray, size: int) -> Iterator[slice]:
         first = end
 
 
-def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
+def slices(texts: pa.Array) -> Iterator[pa.Array]:
     """Cut a batch into slices of whole texts."""
-    return (texts[part] for part in ranges_of_size(flat_bytes(texts)[1], size))
+    return (texts[part] for part in ranges_of_size(flat_bytes(texts)[1], SLICE_BYTES))
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have a session send small batches to Python workers, unless it has a limit of its own.
+
+    Both sides hold a batch several times over, and texts would make it dozens of megabytes.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
 
 
 def text_function(
@@ -113,5 +124,6 @@ def text_function(
     def apply(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(part) for part in slices(texts)])
 
+    limit_batches(SparkSession.active())
     # Spark would copy a deterministic function into each filter on its result, and run it twice.
     return F.arrow_udf(apply, result_type).asNondeterministic()

@@ -17,6 +17,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from citeweave.llm.arrays import limit_batches
 from citeweave.llm.columns import document_key, unwrap_rows, whole_text, wrap_rows
 from citeweave.llm.window_search import WindowSearch
 from citeweave.operators.joins import lookup
@@ -110,6 +111,7 @@ def cut_repeats(docs: DataFrame, min_length: int = 400, shard_bytes: int = 1 <<
     """
     if min_length < 1 or shard_bytes < 8 * min_length:
         raise ValueError("a window must have a byte, and a shard must hold at least eight")
+    limit_batches(docs.sparkSession)
     data = whole_text().cast("binary")
     pieces = docs.select(
         document_key(),

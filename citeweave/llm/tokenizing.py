@@ -1,5 +1,6 @@
 """Token ids from a `tokenizers` file, as little-endian unsigned 32-bit integers."""
 
+import array
 import os
 from collections.abc import Iterator
 from pathlib import Path
@@ -10,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from citeweave.llm.arrays import binaries, bounds_of, flat_bytes, hash_spans, slices
+from citeweave.llm.arrays import binaries, bounds_of, flat_bytes, hash_spans, limit_batches, slices
 
 ID_TYPE = np.dtype("<u4")
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
@@ -51,6 +52,28 @@ def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_cut)
 
 
+class _Binaries:
+    """A list of byte strings that grows in place. It starts with an empty one."""
+
+    def __init__(self):
+        self._data, self._bounds = bytearray(), array.array("i", [0, 0])
+
+    def __len__(self) -> int:
+        return len(self._bounds) - 1
+
+    @property
+    def n_bytes(self) -> int:
+        return len(self._data) + self._bounds.itemsize * len(self._bounds)
+
+    def extend(self, data: np.ndarray, bounds: np.ndarray) -> None:
+        self._bounds.frombytes((bounds[1:] + len(self._data)).astype(np.int32).tobytes())
+        self._data += data.tobytes()
+
+    def take(self, places: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer(self._bounds), pa.py_buffer(self._data)]
+        return pa.Array.from_buffers(pa.binary(), len(self), buffers).take(places)
+
+
 class Encoder:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`, for whole texts.
 
@@ -71,11 +94,11 @@ class Encoder:
 
     def _forget(self) -> None:
         self._slots = np.zeros(1 << _SLOT_BITS, np.int32)
-        self._words = self._word_ids = pa.array([b""])
+        self._words, self._word_ids = _Binaries(), _Binaries()
 
     def encode(self, texts: pa.Array) -> Iterator[bytes]:
         """The ids of each text. No text may be null."""
-        for part in slices(texts, 1 << 21):
+        for part in slices(texts):
             if self._by_word:
                 yield from self._encode_by_word(part).to_pylist()
             else:
@@ -88,7 +111,7 @@ class Encoder:
         return np.array(encoding.ids, ID_TYPE)
 
     def _encode_by_word(self, texts: pa.Array) -> pa.Array:
-        if self._words.nbytes + self._word_ids.nbytes > MEMO_BYTES:
+        if self._words.n_bytes + self._word_ids.n_bytes > MEMO_BYTES:
             self._forget()
         data, text_bounds = flat_bytes(texts)
         bounds = _word_bounds(data, text_bounds)
@@ -109,10 +132,10 @@ class Encoder:
         firsts = range(0, len(strings), _WORDS_PER_CALL)
         ids = np.concatenate([self._ids(strings[at : at + _WORDS_PER_CALL]) for at in firsts])
         # A byte-level token has one character per byte, so the sizes tell where each word ends.
-        bounds = np.searchsorted(bounds_of(self._token_sizes[ids]), flat_bytes(words)[1])
-        word_ids = binaries(ids, bounds * ID_TYPE.itemsize)
-        self._words = pa.concat_arrays([self._words, words])
-        self._word_ids = pa.concat_arrays([self._word_ids, word_ids])
+        data, bounds = flat_bytes(words)
+        id_bounds = np.searchsorted(bounds_of(self._token_sizes[ids]), bounds)
+        self._words.extend(data, bounds)
+        self._word_ids.extend(ids, id_bounds * ID_TYPE.itemsize)
 
 
 class SharedTokenizer:
@@ -122,6 +145,7 @@ class SharedTokenizer:
         file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
         self._shared = spark.sparkContext.broadcast({"definition": file.read_text("utf-8")})
         self.end_id = end_id
+        limit_batches(spark)
 
     @property
     def encoder(self) -> Encoder:
