@@ -208,8 +208,10 @@ class Training:
         """
         width, _, n_filters = in_width.shape
         shape = 1 << self.bucket_bits, self.dimensions
-        embeddings = 0.01 * random.standard_normal(shape, np.float32)
-        embeddings[:, 0] = self._evidence(texts, labels) / (1 + len(STEM_BYTES))
+        evidence = self._evidence(texts, labels) / (1 + len(STEM_BYTES))
+        embeddings = random.standard_normal(shape, np.float32)
+        embeddings *= 0.01
+        embeddings[:, 0] = evidence
         embeddings[0] = 0
         filters = 0.2 * random.standard_normal((width, self.dimensions, n_filters), np.float32)
         filters[:, 0] = 0

@@ -85,9 +85,11 @@ def _training_sample(
     sizes = entrants.select("lot", "size").orderBy("lot").limit(max_rows).toArrow()
     lots = sizes["lot"].to_numpy()[np.cumsum(sizes["size"].to_numpy()) <= max_bytes]
     is_chosen = F.col("lot") <= int(lots[-1]) if len(lots) else F.lit(False)
-    sample = entrants.where(is_chosen).toArrow().sort_by("lot")
+    sample = entrants.where(is_chosen).orderBy("lot").toArrow()
     drawn.discard()
-    return sample["text"].combine_chunks(), sample["label"].to_numpy()
+    # Unlike Arrow's own allocator, the system's gives the memory back as soon as training is over.
+    chunks = sample["text"].chunks or [pa.array([], pa.string())]
+    return pa.concat_arrays(chunks, pa.system_memory_pool()), sample["label"].to_numpy().copy()
 
 
 def fit_toxicity_filter(
