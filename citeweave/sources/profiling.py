@@ -49,9 +49,9 @@ def profile_fields(files: DataFrame) -> DataFrame:
     A number is a `long` if it is written without fraction or exponent. Returns (path, json_type,
     n_values).
     """
-    bodies = files.select(
-        F.regexp_replace(F.try_validate_utf8("body"), _STRING_OR_LONG_NUMBER, "$1$2").alias("body")
-    )
+    shortened = F.regexp_replace(F.try_validate_utf8("body"), _STRING_OR_LONG_NUMBER, "$1$2")
+    body = F.col("body")
+    bodies = files.select(F.when(body.rlike("[0-9]{19}"), shortened).otherwise(body).alias("body"))
     fields = (
         with_parsed_variants(bodies, "body", "records")
         .selectExpr("explode_outer(records) AS record")
