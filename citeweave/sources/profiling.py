@@ -9,14 +9,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeweave.functions.codecs import with_parsed_variants
-from citeweave.storage.scratch import Snapshot, read_together, snapshot
+from citeweave.storage.scratch import materialize, read_together, snapshot
+
+# How many levels of nesting one scan opens. Deeper values are stored, and opened by the next scan.
+LEVELS_PER_SCAN = 4
 
 # A string, or the first 18 digits of a longer whole number. A variant would hold such a number like
 # a fraction. Only its type matters here, so the other digits are dropped.
 _STRING_OR_LONG_NUMBER = r'("(?:[^"\\]++|\\.)*+")|([0-9]{18})[0-9]++'
 
 _JSON_TYPE = """
-    CASE WHEN members IS NOT NULL THEN 'object'
+    CASE WHEN json_type IS NOT NULL THEN json_type
+         WHEN members IS NOT NULL THEN 'object'
          WHEN elements IS NOT NULL THEN 'array'
          ELSE coalesce(
              map('STRING', 'string', 'BIGINT', 'long', 'BOOLEAN', 'boolean', 'VOID', 'null')
@@ -26,23 +30,46 @@ _JSON_TYPE = """
 """
 
 
-def _store_level(values: DataFrame) -> Snapshot:
-    """Store each (path, value) as its `json_type`, with any `members` or `elements`."""
-    described = values.selectExpr(
-        "*",
-        "try_variant_get(value, '$', 'map<string, variant>') AS members",
-        "try_variant_get(value, '$', 'array<variant>') AS elements",
-    ).selectExpr("path", f"{_JSON_TYPE} AS json_type", "members", "elements")
-    return snapshot(described, n_containers="count(members) + count(elements)")
-
+def _open_level(values: DataFrame) -> DataFrame:
+    """Open the rows of (path, json_type, value) that have no type yet.
 
-def _next_level(level: DataFrame) -> DataFrame:
-    members = level.select("path", F.explode("members"))
-    return members.selectExpr("path || '.' || key AS path", "value").union(
-        level.selectExpr("path || '[]'", "explode(elements)")
+    Each gives up its value for its type, and is followed by an untyped row per member or element.
+    """
+    return (
+        values.selectExpr(
+            "*",
+            "try_variant_get(value, '$', 'map<string, variant>') AS members",
+            "try_variant_get(value, '$', 'array<variant>') AS elements",
+        )
+        .selectExpr(
+            "path",
+            f"{_JSON_TYPE} AS json_type",
+            "array_prepend(coalesce(map_keys(members), array()), NULL) AS key",
+            "array_prepend(coalesce(map_values(members), elements), NULL) AS value",
+        )
+        .selectExpr("path", "json_type", "posexplode_outer(arrays_zip(key, value)) AS (at, child)")
+        .selectExpr(
+            "if(at > 0, path || coalesce('.' || child.key, '[]'), path) AS path",
+            "if(at > 0, NULL, json_type) AS json_type",
+            "child.value",
+        )
     )
 
 
+def _count_types(values: DataFrame) -> DataFrame:
+    """Open untyped rows to any depth. They are counted as they are opened, not stored."""
+    counts = []
+    while True:
+        for _ in range(LEVELS_PER_SCAN):
+            values = _open_level(values)
+        counted = values.groupBy("path", "json_type").count()
+        counts.append(snapshot(counted, n_untyped="count_if(json_type IS NULL)"))
+        if not counts[-1].figures["n_untyped"]:
+            typed = read_together(counts).where("json_type IS NOT NULL")
+            return typed.groupBy("path", "json_type").agg(F.expr("sum(count) AS n_values"))
+        values = materialize(values.where("json_type IS NULL"))
+
+
 def profile_fields(files: DataFrame) -> DataFrame:
     """Count the values of each type under each path, such as `authors[].name`, in valid files.
 
@@ -56,9 +83,6 @@ def profile_fields(files: DataFrame) -> DataFrame:
         with_parsed_variants(bodies, "body", "records")
         .selectExpr("explode_outer(records) AS record")
         .selectExpr("explode(try_variant_get(record, '$', 'map<string, variant>'))")
-        .toDF("path", "value")
+        .selectExpr("key AS path", "string(NULL) AS json_type", "value")
     )
-    levels = [_store_level(fields)]
-    while levels[-1].figures["n_containers"]:
-        levels.append(_store_level(_next_level(levels[-1].rows)))
-    return read_together(levels).groupBy("path", "json_type").agg(F.expr("count(1) AS n_values"))
+    return _count_types(fields)
