@@ -13,14 +13,11 @@ def vertex_id(column: str) -> Column:
 
     The hash folds UTF-16 units, so a character beyond U+FFFF adds its two surrogates. Different
     papers can share a 32-bit id; beyond a few million papers, prefer `wide_vertex_id`.
+
+    Spark allows no Java call inside an aggregate or a join condition, so select the id first.
     """
-    unsigned = f"""
-        aggregate(split({column}, ''), 0L, (h, c) -> 4294967295 & if(
-            ascii(c) < 65536,
-            31 * h + ascii(c),
-            31 * (31 * h + 55296 + (ascii(c) - 65536) DIV 1024) + 56320 + ascii(c) % 1024))
-    """
-    return F.expr(f"shiftright(shiftleft({unsigned}, 32), 32)")
+    hashed = f"bigint(java_method('java.util.Objects', 'hashCode', {column}))"
+    return F.expr(f"if({column} IS NULL, NULL, {hashed})")
 
 
 def wide_vertex_id(column: str) -> Column:

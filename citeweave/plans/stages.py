@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeweave.functions.codecs import delimited_record, json_record
-from citeweave.functions.ids import vertex_id, wide_vertex_id
+from citeweave.functions.ids import wide_vertex_id
 from citeweave.functions.text import title_label
 from citeweave.operators import components, graph, joins
-from citeweave.operators.citations import paper_ids
 from citeweave.schema import ALL_FIELDS, ANALYST_FIELDS, GRAPH_FIELDS
 from citeweave.sinks import viewers
 from citeweave.sources.deliveries import paper_records
@@ -60,9 +59,9 @@ def paper_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of distinct ids, and of the vertices they make with 32 and with 64 bits."""
-    return paper_ids(_papers(spark, data_dir)).agg(
+    return graph.known_ids(_papers(spark, data_dir)).agg(
         F.expr("count(1) AS n_ids"),
-        F.count_distinct(vertex_id("paper_id")).alias("n_vids"),
+        F.expr("count(DISTINCT vid) AS n_vids"),
         F.count_distinct(wide_vertex_id("paper_id")).alias("n_wide_vids"),
     )
 
