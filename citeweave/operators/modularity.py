@@ -11,7 +11,7 @@ A node's `volume` is the weight of its edges, and a community's `mass` the volum
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citeweave.errors import NotConvergedError
@@ -84,6 +84,26 @@ def _volumes(level: Snapshot) -> DataFrame:
     return level.rows.where("src = dst").selectExpr("src AS node", "volume")
 
 
+def _choices(options: DataFrame) -> DataFrame:
+    """Reduce the scored communities around each node to its own and the best ones.
+
+    Ties go by lot. Ranking plain numbers, not structs, lets Spark aggregate without sorting.
+    """
+
+    def best(condition: str) -> Column:
+        among = f"FILTER (WHERE {condition})"
+        winner = f"max_by(community, score * (1 + hash(community) * 1e-16)) {among}"
+        return F.expr(f"struct({winner} AS community, max(score) {among} AS score)")
+
+    own = (
+        F.expr(f"max({name}) FILTER (WHERE loop IS NOT NULL) AS own_{name}")
+        for name in ("community", "score", "weight", "mass")
+    )
+    return options.groupBy("dst", "dst_volume", "turn").agg(
+        *own, best("true").alias("best"), best("NOT is_lesser_loner").alias("best_for_loner")
+    )
+
+
 def _sweep(edges: Adjacency, nodes: DataFrame, total_weight: int, percent: int) -> Snapshot:
     """Let `percent` of the (node, community, volume, turn) rows move, and note where each `was`.
 
@@ -101,22 +121,18 @@ def _sweep(edges: Adjacency, nodes: DataFrame, total_weight: int, percent: int)
     )
     others_mass = "(mass - if(loop IS NULL, 0, dst_volume))"
     score = f"weight - coalesce(loop, 0) - dst_volume * ({others_mass} / {total_weight})"
-    option = f"struct({score} AS score, loop, community, weight, mass)"
-    choices = options.groupBy("dst", "dst_volume", "turn").agg(
-        F.expr(f"max({option}) FILTER (WHERE loop IS NOT NULL) AS own"),
-        F.expr(f"max({option}) AS best"),
-        F.expr(f"max({option}) FILTER (WHERE NOT is_lesser_loner) AS best_for_loner"),
-    )
+    choices = _choices(options.selectExpr("*", f"{score} AS score"))
     # Of two nodes that are alone, only the lesser joins the other, lest they just swap places.
-    target = "if(own.mass = dst_volume, best_for_loner, best)"
+    target = "if(own_mass = dst_volume, best_for_loner, best)"
+    moves = f"{target}.score > own_score AND pmod(xxhash64(dst, turn), 100) < {percent}"
     moved = choices.selectExpr(
         "dst AS node",
-        f"if(pmod(xxhash64(dst, turn), 100) < {percent}, {target}, own).community AS community",
+        f"if({moves}, {target}.community, own_community) AS community",
         "dst_volume AS volume",
         "turn + 1 AS turn",
-        "own.community AS was",
-        f"own.weight - dst_volume * (own.mass / {total_weight}) AS surplus",
-        f"2 * ({target}.score - own.score) AS offer",
+        "own_community AS was",
+        f"own_weight - dst_volume * (own_mass / {total_weight}) AS surplus",
+        f"2 * ({target}.score - own_score) AS offer",
     )
     return snapshot(
         moved,
