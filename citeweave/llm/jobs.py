@@ -175,7 +175,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove the chunks of lines that occur earlier in the corpus.
+    """Remove the passages of several lines that occur earlier in the corpus.
 
     Returns (doc_id, text, n_removed_chunks, n_removed_lines).
     """

@@ -3,6 +3,9 @@
 A cyclic hash rolls over the hashes of a text's lines, and a chunk starts wherever it has a local
 minimum. A boundary thus depends only on the few lines around it: inside a repeated passage, chunks
 fall alike however much text comes before it. Chunks have three lines on average.
+
+Short passages and the edges of long ones share their chunks with other lines. So every pair of
+successive filled lines is compared too: such pairs cover a repeated passage wherever the cuts fall.
 """
 
 import functools
@@ -40,105 +43,148 @@ def _chunk_bounds(rolling: Column) -> Column:
     return F.filter(F.sequence(F.lit(0), n_lines), is_bound)
 
 
+def _span(start: Column, end: Column, is_chunk: bool) -> Column:
+    return F.struct(start.alias("start"), end.alias("end"), F.lit(is_chunk).alias("is_chunk"))
+
+
+def _places(span: Column) -> Column:
+    return F.sequence(span["start"], span["end"] - 1)
+
+
+def _lines_of(span: Column, lines: Column) -> Column:
+    return F.transform(_places(span), lambda at: lines[at])
+
+
+def _is_filled(line: Column) -> Column:
+    return F.btrim(line, F.lit(" \t\r")) != ""
+
+
+def _chunk_spans(lines: Column, window_lines: int) -> Column:
+    hashes = F.transform(lines, lambda line: F.xxhash64(line))
+    rolling = let(hashes, lambda known: _rolling_hashes(known, window_lines))
+    return let(
+        let(rolling, _chunk_bounds),
+        lambda bounds: F.transform(
+            F.slice(bounds, 2, F.size(bounds)), lambda end, at: _span(bounds[at], end, True)
+        ),
+    )
+
+
+def _pair_spans(lines: Column) -> Column:
+    """A span from each filled line through the next one, with any blank lines between them."""
+    places = F.sequence(F.lit(0), F.size(lines) - 1)
+    return let(
+        F.filter(places, lambda at: _is_filled(lines[at])),
+        lambda filled: F.transform(
+            F.slice(filled, 2, F.size(filled)), lambda last, at: _span(filled[at], last + 1, False)
+        ),
+    )
+
+
 def line_chunks(text: Column, window_lines: int = 2) -> Column:
     """Cut a text at `\\n` into lines, and those into chunks: an array of arrays of lines."""
 
     def cut(lines: Column) -> Column:
-        hashes = F.transform(lines, lambda line: F.xxhash64(line))
-        rolling = let(hashes, lambda known: _rolling_hashes(known, window_lines))
-        return let(
-            let(rolling, _chunk_bounds),
-            lambda bounds: F.transform(
-                F.slice(bounds, 2, F.size(bounds)),
-                lambda end, at: F.slice(lines, bounds[at] + 1, end - bounds[at]),
-            ),
-        )
+        return F.transform(_chunk_spans(lines, window_lines), lambda span: _lines_of(span, lines))
 
     return let(F.split(text, "\n"), cut)
 
 
 def _fingerprint(chunk: Column) -> Column:
-    """A hash of a chunk, or null unless at least two of its lines hold more than white space."""
-    filled = F.filter(chunk, lambda line: F.btrim(line, F.lit(" \t\r")) != "")
-    return F.when(F.size(filled) > 1, F.xxhash64(F.array_join(chunk, "\n")))
+    """A hash of some lines, or null unless at least two of them hold more than white space."""
+    return F.when(F.size(F.filter(chunk, _is_filled)) > 1, F.xxhash64(F.array_join(chunk, "\n")))
 
 
 def _suspects(docs: DataFrame, window_lines: int) -> DataFrame:
-    """Store (doc, place, fingerprint, is_first) for the chunks whose fingerprint occurs twice."""
-    fingerprints = F.transform(line_chunks(whole_text(), window_lines), _fingerprint)
-    exploded = docs.select(document_key(), F.posexplode(fingerprints).alias("place", "fingerprint"))
-    chunks = snapshot(exploded.where("fingerprint IS NOT NULL"))
-    position = "struct(doc.doc_id IS NULL AS is_nameless, doc, place)"
+    """Store (doc, span, fingerprint, is_first) for chunks and pairs whose fingerprint repeats."""
+
+    def fingerprinted(lines: Column) -> Column:
+        def describe(span: Column) -> Column:
+            # The last bit is flipped for chunks, so that they are matched only with chunks.
+            value = _fingerprint(_lines_of(span, lines)).bitwiseXOR(span["is_chunk"].cast("long"))
+            return F.struct(span.alias("span"), value.alias("fingerprint"))
+
+        spans = F.concat(_chunk_spans(lines, window_lines), _pair_spans(lines))
+        return F.transform(spans, describe)
+
+    lines = F.split(whole_text(), "\n")
+    exploded = docs.select(document_key(), F.inline(let(lines, fingerprinted)))
+    stored = snapshot(exploded.where("fingerprint IS NOT NULL"))
+    position = "struct(doc.doc_id IS NULL AS is_nameless, doc, span)"
     repeated = (
-        chunks.rows.groupBy("fingerprint")
+        stored.rows.groupBy("fingerprint")
         .agg(F.expr(f"min({position}) AS first"), F.expr("count(1) AS count"))
         .where("count > 1")
     )
     suspects = materialize(
-        lookup(chunks.rows, repeated, "fingerprint")
-        .selectExpr("doc", "place", "fingerprint", f"{position} = first AS is_first")
+        lookup(stored.rows, repeated, "fingerprint")
+        .withColumn("is_first", F.expr(f"{position} = first"))
+        .where("is_first OR doc != first.doc OR span.start >= first.span.end")
+        .select("doc", "span", "fingerprint", "is_first")
         .distinct()
     )
-    chunks.discard()
+    stored.discard()
     return suspects
 
 
-def _originals(rows: DataFrame, suspects: DataFrame, window_lines: int) -> DataFrame:
-    """Return (fingerprint, lines) for the first chunk with each repeated fingerprint."""
+def _originals(rows: DataFrame, suspects: DataFrame) -> DataFrame:
+    """Return (fingerprint, lines) for the first span with each repeated fingerprint."""
     wanted = suspects.where("is_first").groupBy("doc")
-    wanted = wanted.agg(F.expr("collect_list(struct(place, fingerprint)) AS wanted"))
+    wanted = wanted.agg(F.expr("collect_list(struct(span, fingerprint)) AS wanted"))
 
-    def pick(chunks: Column) -> Column:
+    def pick(lines: Column) -> Column:
         return F.transform(
             "wanted",
             lambda one: F.struct(
-                one["fingerprint"].alias("fingerprint"), chunks[one["place"]].alias("lines")
+                one["fingerprint"].alias("fingerprint"),
+                _lines_of(one["span"], lines).alias("lines"),
             ),
         )
 
     # Taking the text from the whole row makes this shuffle of the corpus the same as the one for
     # the removal, so that Spark runs it only once.
     text = let(F.col("row"), lambda row: row["text"])
-    return lookup(rows, wanted, "doc").select(F.inline(let(line_chunks(text, window_lines), pick)))
+    return lookup(rows, wanted, "doc").select(F.inline(let(F.split(text, "\n"), pick)))
 
 
-def _without_copies(chunks: Column, copies: Column) -> Column:
-    """Drop the chunks that equal their original byte for byte: (text, n_chunks, n_lines)."""
-    confirmed = F.filter(copies, lambda copy: chunks[copy["place"]] == copy["lines"])
+def _without_copies(lines: Column, copies: Column) -> Column:
+    """Drop the spans that equal their original byte for byte: (text, n_chunks, n_lines)."""
+    confirmed = F.filter(copies, lambda copy: _lines_of(copy["span"], lines) == copy["lines"])
 
-    def drop(dropped: Column) -> Column:
-        places = F.array_except(F.sequence(F.lit(0), F.size(chunks) - 1), dropped["place"])
-        lines = F.flatten(F.transform(places, lambda place: chunks[place]))
-        return F.struct(
-            F.array_join(lines, "\n").alias("text"),
-            F.size(dropped).alias("n_chunks"),
-            F.size(F.flatten(dropped["lines"])).alias("n_lines"),
+    def drop(spans: Column) -> Column:
+        covered = F.flatten(F.transform(spans, _places))
+        return let(
+            F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), covered),
+            lambda kept: F.struct(
+                F.array_join(F.transform(kept, lambda at: lines[at]), "\n").alias("text"),
+                F.size(F.filter(spans, lambda span: span["is_chunk"])).alias("n_chunks"),
+                (F.size(lines) - F.size(kept)).alias("n_lines"),
+            ),
         )
 
-    return let(confirmed, drop)
+    return let(confirmed["span"], drop)
 
 
 def remove_repeated_chunks(docs: DataFrame, window_lines: int = 2) -> DataFrame:
-    """Remove every chunk of several lines that equals an earlier one anywhere in the corpus.
+    """Remove every passage of two or more filled lines that equals an earlier one in the corpus.
 
-    Earlier means in a document with a smaller id, or further up in the same one; so one copy of
-    everything stays. The hash rolls over `window_lines` lines. Replaces `text`, and adds
-    `n_removed_chunks` and `n_removed_lines`. Single lines are never removed, however common, and a
-    text that loses nothing is unchanged. A text that loses everything becomes empty.
+    Earlier means in a document with a smaller id, or wholly further up in the same one; so the
+    first copy of every line stays. The hash that cuts chunks rolls over `window_lines` lines.
+    Replaces `text`, and adds `n_removed_chunks`, the chunks that equal an earlier chunk, and
+    `n_removed_lines`, all lines lost inside or outside those. Single lines are never removed,
+    however common, and a text that loses nothing is unchanged. One that loses everything is empty.
 
     A null text stays null. Null ids come last, and a hash of the text breaks ties between equal
     ids. Rows that agree in id and text are one document, and each gets its result. Other columns
     pass through, but those named like the added ones are replaced. No rows give no rows.
     """
     rows, suspects = wrap_rows(docs, document_key()), _suspects(docs, window_lines)
-    originals = _originals(rows, suspects, window_lines)
     copies = (
-        lookup(suspects.where("NOT is_first"), originals, "fingerprint")
+        lookup(suspects.where("NOT is_first"), _originals(rows, suspects), "fingerprint")
         .groupBy("doc")
-        .agg(F.expr("collect_list(struct(place, lines)) AS copies"))
+        .agg(F.expr("collect_list(struct(span, lines)) AS copies"))
     )
-    chunks = line_chunks(F.col("row.text"), window_lines)
-    edit = let(chunks, lambda own: _without_copies(own, F.col("copies")))
+    edit = let(F.split("row.text", "\n"), lambda lines: _without_copies(lines, F.col("copies")))
     edited = lookup(rows, copies, "doc", "left").select(
         "row", F.when(F.col("copies").isNotNull(), edit).alias("edit")
     )

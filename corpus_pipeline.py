@@ -32,7 +32,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Remove repeated chunks of lines, and the documents that consist of nothing else.
+    """Remove repeated passages of lines, and the documents that consist of nothing else.
 
     A column `n_chars` follows the texts that change.
     """
@@ -40,9 +40,9 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     if "n_chars" in docs.columns:
         n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
         edited = edited.withColumn(
-            "n_chars", F.when(F.col("n_removed_chunks") > 0, n_chars).otherwise(F.col("n_chars"))
+            "n_chars", F.when(F.col("n_removed_lines") > 0, n_chars).otherwise(F.col("n_chars"))
         )
-    return restore_columns(edited.where("n_removed_chunks = 0 OR text != ''"), docs.columns)
+    return restore_columns(edited.where("n_removed_lines = 0 OR text != ''"), docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

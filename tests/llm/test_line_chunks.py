@@ -1,7 +1,10 @@
 """Removal of repeated chunks of lines."""
 
+import itertools
+
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from citeweave.llm import line_chunks as module
 from citeweave.llm.line_chunks import line_chunks, remove_repeated_chunks
 from tests.comparing import bag
@@ -16,7 +19,7 @@ def sample_rows() -> list[tuple[int, str]]:
     passage = lines(40, "passage")
     blocks = [lines(n, n) + passage + lines(n % 3, -n) for n in range(1, 30)]
     blocks += [lines(20, "own") * 3, ["menu", "", " ", "", *lines(9, "a")], ["menu", "", " ", ""]]
-    blocks += [lines(7, "copy")] * 20 + [["a single line"]] * 3
+    blocks += [lines(7, "copy")] * 20 + [["a single line"]] * 3 + [["x"] * 3, ["y"] * 7]
     return [(doc_id, "\n".join(block)) for doc_id, block in enumerate(blocks)]
 
 
@@ -29,16 +32,24 @@ def test_chunks_restore_the_text_and_resist_shifts(spark):
     assert sum(map(len, common)) >= 30
 
 
-def test_exactly_the_later_copies_of_chunks_go(spark, as_if_large):
+def test_exactly_the_later_copies_of_passages_go(spark, as_if_large):
     docs = corpus(spark, sample_rows()[::-1])
-    seen, expected = set(), []
+    seen, first_ends, expected = set(), {}, []
     for doc_id, chunks in sorted(docs.select("doc_id", line_chunks(F.col("text"))).collect()):
-        kept, removed = [], []
+        own, removed, n_chunks = [], set(), 0
         for chunk in map(tuple, chunks):
-            is_copy = chunk in seen and sum(bool(line.strip()) for line in chunk) > 1
-            (removed if is_copy else kept).append(chunk)
+            if chunk in seen and sum(bool(line.strip()) for line in chunk) > 1:
+                removed.update(range(len(own), len(own) + len(chunk)))
+                n_chunks += 1
             seen.add(chunk)
-        expected.append((doc_id, "\n".join(sum(kept, ())), len(removed), len(sum(removed, ()))))
+            own += chunk
+        filled = [at for at, line in enumerate(own) if line.strip()]
+        for start, last in itertools.combinations(filled, 2):
+            passage = tuple(own[start : last + 1])
+            if first_ends.setdefault(passage, (doc_id, last)) < (doc_id, start):
+                removed.update(range(start, last + 1))
+        kept = [line for at, line in enumerate(own) if at not in removed]
+        expected.append((doc_id, "\n".join(kept), n_chunks, len(removed)))
 
     result = remove_repeated_chunks(docs.withColumn("source", F.expr("string(doc_id)")))
     assert bag(result.drop("source")) == bag(expected)
@@ -46,6 +57,19 @@ def test_exactly_the_later_copies_of_chunks_go(spark, as_if_large):
     assert "ReusedExchange" in plan and "Python" not in plan and "Arrow" not in plan
 
 
+def test_short_blocks_go_whole_between_any_neighbours(spark):
+    rows, expected = [], []
+    for size, gap, copy in itertools.product(range(2, 7), ["\n", "\n\n"], range(8)):
+        doc_id, block = len(rows), gap.join(lines(size, f"block {size} {gap}"))
+        before, after = lines(1 + copy, f"before {doc_id}"), lines(3, f"after {doc_id}")
+        text = "\n".join([*before, block, *after])
+        kept = "\n".join(before + after) if copy else text
+        rows.append((doc_id, text, len(text)))
+        expected.append((doc_id, kept, len(kept)))
+    docs = corpus(spark, [*rows, (999, block, len(block))], "n_chars int")
+    assert bag(corpus_pipeline.drop_repeated_lines(spark, docs, "")) == bag(expected)
+
+
 def test_equal_fingerprints_alone_remove_nothing(spark, monkeypatch):
     monkeypatch.setattr(module, "_fingerprint", lambda chunk: F.lit(0))
     rows = [(1, "one\ntwo"), (2, "three\nfour"), (3, "one\ntwo")]
