@@ -3,7 +3,8 @@
 Items are indexed in entries of at most `ENTRY_WORDS` words. Every document is cut into passages of
 twice that length which overlap by half, so each copy of an entry lies wholly inside a passage. Each
 passage is a query, and retrieves all entries for which it reaches a share of the BM25 score that
-the entry itself would get. Those entries are then verified against the whole document.
+the entry itself would get. An entry's question and answer are also indexed on their own, since
+either alone can be a leak. The retrieved entries are then verified against the whole document.
 """
 
 import functools
@@ -12,6 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,7 +48,8 @@ _LEAKS = pa.list_(
 class LeakRule:
     """When a document holds an entry.
 
-    A passage must reach `min_score` of the entry's own BM25 score. A word of the entry is covered
+    A passage must reach `min_score` of the BM25 score that the entry gets for itself, or that its
+    question or answer does if that has at least `min_words` words. A word of the entry is covered
     if it is among `gram_words` consecutive ones that the document has too. Of the question, the
     answer or both together, `min_overlap` of the words must be covered, and at least `min_words`
     unless the entry is shorter. So a stock phrase is no leak, but half an item or an edited one is.
@@ -74,10 +77,15 @@ class LeakRule:
 
 
 class _Shard(NamedTuple):
-    """An index, and a row of (item_id, first_word, n_question, words) for each of its entries."""
+    """An index of fields, and a row of (item_id, first_word, n_question, words) for each entry.
+
+    `field_entries` has the row of each field, and `grams` the sorted grams of all entries.
+    """
 
     index: tuple
     entries: pa.Table
+    field_entries: np.ndarray
+    grams: np.ndarray
 
 
 def as_test_items(benchmark: DataFrame) -> DataFrame:
@@ -116,28 +124,47 @@ def _entries(items: DataFrame, min_words: int) -> DataFrame:
     )
 
 
-def _postings(entries: DataFrame, n_entries: int, mean_size: float) -> DataFrame:
-    """Return (word, entry, impact): the word's share of the entry's BM25 score for itself."""
-    counts = entries.selectExpr("entry", "size(words) AS size", "explode(words) AS word")
-    counts = counts.groupBy("entry", "size", "word").count()
+def _fields(entries: DataFrame, min_words: int) -> DataFrame:
+    """Return (entry, field, words): each entry, and each part of it that can be a leak alone."""
+    parts = "slice(words, 1, int(n_question)), slice(words, int(n_question + 1), size(words))"
+    fields = entries.selectExpr(
+        "entry", "size(words) AS whole", f"posexplode(array(words, {parts})) AS (field, words)"
+    )
+    return fields.where(f"field = 0 OR size(words) BETWEEN {min_words} AND whole - 1").drop("whole")
+
+
+def _postings(fields: DataFrame, n_entries: int, mean_size: float) -> DataFrame:
+    """Return (word, entry, field, size, impact): the word's share of the field's own BM25 score.
+
+    Only whole entries count towards the rarity of a word.
+    """
+    counts = fields.selectExpr("entry", "field", "size(words) AS size", "explode(words) AS word")
+    counts = counts.groupBy("entry", "field", "size", "word").count()
     rarity = f"ln(1 + ({n_entries} - count(1) + 0.5D) / (count(1) + 0.5D)) AS idf"
     weight = f"idf * count * {K1 + 1}D / (count + {K1}D * ({1 - B}D + {B}D * size / {mean_size}D))"
+    impact = "weight / sum(weight) OVER (PARTITION BY entry, field) AS impact"
     return (
-        lookup(counts, counts.groupBy("word").agg(F.expr(rarity)), "word")
+        lookup(counts, counts.where("field = 0").groupBy("word").agg(F.expr(rarity)), "word")
         .withColumn("weight", F.expr(weight))
-        .selectExpr("word", "entry", "weight / sum(weight) OVER (PARTITION BY entry) AS impact")
+        .selectExpr("word", "entry", "field", "size", impact)
     )
 
 
-def _load_shard(entries: DataFrame, postings: DataFrame, first: int, size: int) -> _Shard:
+def _load_shard(
+    entries: DataFrame, postings: DataFrame, first: int, size: int, gram_words: int
+) -> _Shard:
     in_shard = F.col("entry").between(first, first + size - 1)
-    listed = postings.where(in_shard).toArrow()
+    # Fields of like size have like impacts, which makes the maxima of blocks tight bounds.
+    key = f"(size * 3L + field) * {size} + entry - {first} AS key"
+    listed = postings.where(in_shard).selectExpr("word", key, "impact").toArrow()
+    keys, fields = np.unique(listed["key"].to_numpy(), return_inverse=True)
     index = BlockMaxIndex.build(
-        listed["word"].to_numpy().view(np.uint64),
-        listed["entry"].to_numpy() - first,
-        listed["impact"].to_numpy(),
+        listed["word"].to_numpy().view(np.uint64), fields, listed["impact"].to_numpy()
     )
-    return _Shard(tuple(index), entries.where(in_shard).toArrow().sort_by("entry"))
+    rows = entries.where(in_shard).toArrow().sort_by("entry")
+    words = pc.list_flatten(rows["words"]).to_numpy().astype(np.uint64)
+    grams = sorted_distinct(window_hashes(words, gram_words))
+    return _Shard(tuple(index), rows, keys % size, grams)
 
 
 def _find_leaks(shared: Broadcast, rule: LeakRule, texts: pa.Array) -> pa.Array:
@@ -155,16 +182,21 @@ def _find_leaks(shared: Broadcast, rule: LeakRule, texts: pa.Array) -> pa.Array:
     hits = index.search(passages, terms[known][firsts[passages] + steps], rule.min_score)
 
     by_score = np.argsort(hits.scores)
-    pairs = zip(owners[hits.queries[by_score]].tolist(), hits.entries[by_score].tolist())
+    numbers = shard.field_entries[hits.entries[by_score]]
+    pairs = zip(owners[hits.queries[by_score]].tolist(), numbers.tolist())
     best_scores = dict(zip(pairs, hits.scores[by_score].tolist()))
 
     @functools.lru_cache(maxsize=1)
     def grams_of(text: int) -> np.ndarray:
+        """The sorted grams that a text shares with the shard. Without any it has no leak."""
         own = hashes[words.bounds[text] : words.bounds[text + 1]]
-        return sorted_distinct(window_hashes(own, rule.gram_words))
+        grams = sorted_distinct(window_hashes(own, rule.gram_words))
+        return grams[shard.grams[np.searchsorted(shard.grams[:-1], grams)] == grams]
 
     leaks = [[] for _ in range(len(texts))]
     for (text, number), score in sorted(best_scores.items()):
+        if not len(grams_of(text)):
+            continue
         (entry,) = shard.entries.slice(number, 1).to_pylist()
         entry_words = np.array(entry["words"], np.int64).view(np.uint64)
         if overlaps := rule.verify(entry_words, entry["n_question"], grams_of(text)):
@@ -178,7 +210,8 @@ def find_leaks(
     """Add `leaks`: the entries of the test items (item_id, question, answer) in each whole text.
 
     A leak is (item_id, first_word, score, question_overlap, answer_overlap), `first_word` being
-    where the entry starts in its item. An overlap is null if the entry has no such words.
+    where the entry starts in its item. An overlap is null if the entry has no such words. The
+    score is the best share that a passage reaches of the entry, its question or its answer.
 
     The index is broadcast in shards of at most `shard_entries` entries, and the corpus is scanned
     once for each, never shuffled. BM25 statistics cover all items, so sharding changes no result.
@@ -192,9 +225,9 @@ def find_leaks(
     cut = snapshot(_entries(items, rule.gram_words), mean_size="avg(size(words))")
     if not cut.count:
         return marked
-    # Entries of like size have like impacts, which makes the maxima of blocks tight bounds.
     entries = number_rows(cut.rows, [F.size("words"), "item_id", "first_word"], "entry").rows
-    postings = materialize(_postings(entries, cut.count, cut.figures["mean_size"]))
+    fields = _fields(entries, rule.min_words)
+    postings = materialize(_postings(fields, cut.count, cut.figures["mean_size"]))
     stored = None
     for first in range(0, cut.count, shard_entries):
         if first:
@@ -203,7 +236,7 @@ def find_leaks(
             marked = stored.rows
             if earlier:
                 earlier.discard()
-        shard = _load_shard(entries, postings, first, shard_entries)
+        shard = _load_shard(entries, postings, first, shard_entries, rule.gram_words)
         shared = docs.sparkSession.sparkContext.broadcast(tuple(shard))
         search = text_function(functools.partial(_find_leaks, shared, rule), leaks_type)
         marked = marked.withColumn("leaks", F.concat("leaks", search(valid_text())))

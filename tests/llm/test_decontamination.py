@@ -62,6 +62,18 @@ def test_planted_items_are_found_whatever_the_sharding(spark):
     assert listed(find_leaks(docs, table, shard_entries=30)) == listed(marked)
 
 
+@pytest.mark.parametrize("shard_entries", [2, 100])
+def test_a_short_question_or_answer_of_a_long_item_is_found_alone(spark, shard_entries):
+    sizes = [(10, 52), (52, 10), (110, 12), (9, 50)]
+    items = [(n, prose(q, f"q{n}"), prose(a, f"a{n}")) for n, (q, a) in enumerate(sizes)]
+    quotes = [min(parts, key=len) for _, *parts in items]
+    rows = [(n, f"{prose(123, n)} {quote} {prose(80, 'after')}") for n, quote in enumerate(quotes)]
+    table = spark.createDataFrame(items, ITEMS)
+    marked = find_leaks(corpus(spark, rows), table, shard_entries=shard_entries)
+    found = marked.selectExpr("doc_id", "inline(leaks)").drop("score")
+    assert bag(found) == bag([(0, 0, 0, 1.0, 0.0), (1, 1, 0, 0.0, 1.0), (2, 2, 61, 0.0, 1.0)])
+
+
 def test_scores_are_shares_of_bm25(spark):
     texts = [f"the {prose(size, size)} the of" for size in (12, 20, 30)] + ["of one two three"]
     counts = [Counter(text.split()) for text in texts]
