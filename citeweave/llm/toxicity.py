@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,8 +24,7 @@ def _language(docs: DataFrame) -> Column:
     return (F.col("lang") if "lang" in docs.columns else F.lit(None)).cast("string").alias("lang")
 
 
-def _score(docs: DataFrame, network: ConvNet) -> Column:
-    weights = docs.sparkSession.sparkContext.broadcast(tuple(network))
+def _score(weights: Broadcast) -> Column:
     score = text_function(lambda texts: pa.array(ConvNet(*weights.value).predict(texts)), "double")
     return score(valid_text()).alias("score")
 
@@ -50,10 +50,15 @@ def calibrate_thresholds(examples: DataFrame, base: float) -> DataFrame:
 class ToxicityFilter:
     """A trained network, and rows of (lang, threshold) for the languages that had labels."""
 
-    network: ConvNet
+    weights: Broadcast
     thresholds: DataFrame
     base_threshold: float
 
+    @property
+    def network(self) -> ConvNet:
+        """The network, whose weights executors get once for calibration and all scoring."""
+        return ConvNet(*self.weights.value)
+
     def apply(self, docs: DataFrame) -> DataFrame:
         """Add `score`, the `threshold` of the row's `lang`, and whether the row is `rejected`.
 
@@ -62,7 +67,7 @@ class ToxicityFilter:
         has the base threshold. All rows and columns pass through, repeated ones too, but columns
         named like the added ones are replaced. No rows give no rows.
         """
-        scored = wrap_rows(docs, _language(docs), _score(docs, self.network))
+        scored = wrap_rows(docs, _language(docs), _score(self.weights))
         score, threshold = F.col("score"), F.coalesce("threshold", F.lit(self.base_threshold))
         return unwrap_rows(
             lookup(scored, self.thresholds, "lang", "left"),
@@ -74,10 +79,15 @@ class ToxicityFilter:
 
 def _training_sample(
     docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int
-) -> tuple[pa.Array, np.ndarray]:
-    """Draw distinct whole texts and their labels, in the order of a hash, within both bounds."""
+) -> tuple[pa.Array, np.ndarray, DataFrame]:
+    """Draw distinct whole texts and their labels, in the order of a hash, within both bounds.
+
+    Also returns (doc_id, lot) for the rows that they came from, `lot` being the hash of the text.
+    """
     labelled = with_sampled_labels(docs.select(document_id(), valid_text()), labels, max_rows)
-    distinct = labelled.groupBy("text").agg(F.expr("max(label) AS label"))
+    distinct = labelled.groupBy("text").agg(
+        F.expr("max(label) AS label"), F.expr("collect_set(doc_id) AS ids")
+    )
     drawn = snapshot(
         distinct.selectExpr("*", "xxhash64(text) AS lot", "octet_length(text) AS size")
     )
@@ -85,11 +95,14 @@ def _training_sample(
     sizes = entrants.select("lot", "size").orderBy("lot").limit(max_rows).toArrow()
     lots = sizes["lot"].to_numpy()[np.cumsum(sizes["size"].to_numpy()) <= max_bytes]
     is_chosen = F.col("lot") <= int(lots[-1]) if len(lots) else F.lit(False)
-    sample = entrants.where(is_chosen).orderBy("lot").toArrow()
+    chosen = entrants.where(is_chosen)
+    taken = materialize(chosen.selectExpr("explode(ids) AS doc_id", "lot"))
+    sample = chosen.drop("ids").orderBy("lot").toArrow()
     drawn.discard()
     # Unlike Arrow's own allocator, the system's gives the memory back as soon as training is over.
     chunks = sample["text"].chunks or [pa.array([], pa.string())]
-    return pa.concat_arrays(chunks, pa.system_memory_pool()), sample["label"].to_numpy().copy()
+    texts = pa.concat_arrays(chunks, pa.system_memory_pool())
+    return texts, sample["label"].to_numpy().copy(), taken
 
 
 def fit_toxicity_filter(
@@ -103,17 +116,21 @@ def fit_toxicity_filter(
 ) -> ToxicityFilter:
     """Learn (doc_id, label) labels, 1 being toxic.
 
-    All labelled documents in a random `calibration_percent` of the ids set the thresholds. The
-    network is trained on a uniform sample of the others: at most `max_rows` distinct whole texts,
-    of at most `max_bytes` together. Neither depends on the order or partitioning of the rows.
-    Labels with a null or without a document are ignored; with none left, every score is 0.5.
+    The network is trained on a uniform sample: at most `max_rows` distinct whole texts, of at most
+    `max_bytes` together. Every labelled row that the sample did not take sets the thresholds. A
+    random `calibration_percent` of the ids is kept from the sample, so that small inputs have such
+    rows too. Nothing depends on the order or partitioning of the rows. Labels with a null or
+    without a document are ignored; with none left, every score is 0.5.
     """
-    labels = usable_labels(labels)
-    calibrates = F.pmod(F.xxhash64("doc_id", F.lit("calibration")), 100) < calibration_percent
-    network = training.fit(*_training_sample(docs, labels.where(~calibrates), max_rows, max_bytes))
-
-    set_aside = docs.select(document_id(), valid_text(), _language(docs)).where(calibrates)
-    examples = lookup(set_aside, labels.where(calibrates), "doc_id")
-    scored = examples.select("lang", "label", _score(docs, network))
-    thresholds = materialize(calibrate_thresholds(scored, base_threshold))
-    return ToxicityFilter(network, thresholds, base_threshold)
+    labels = materialize(usable_labels(labels))
+    is_reserved = F.pmod(F.xxhash64("doc_id", F.lit("calibration")), 100) < calibration_percent
+    *sample, taken = _training_sample(docs, labels.where(~is_reserved), max_rows, max_bytes)
+    weights = docs.sparkSession.sparkContext.broadcast(tuple(training.fit(*sample)))
+    del sample
+
+    # Scoring before the joins keeps the texts out of their shuffles.
+    lot = F.xxhash64(valid_text()).alias("lot")
+    scored = docs.select(document_id(), lot, _language(docs), _score(weights))
+    examples = lookup(lookup(scored, labels, "doc_id"), taken, ["doc_id", "lot"], "left_anti")
+    thresholds = materialize(calibrate_thresholds(examples, base_threshold))
+    return ToxicityFilter(weights, thresholds, base_threshold)

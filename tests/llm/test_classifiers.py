@@ -1,6 +1,7 @@
 """The toxicity network and the quality trees. The insults here are made-up words."""
 
 import random
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -85,6 +86,19 @@ def test_the_training_sample_keeps_both_bounds_and_whole_texts(spark):
     assert [len(text) for text in _training_sample(docs, labels, 60, 750)[0].tolist()] == [100] * 7
 
 
+@pytest.mark.parametrize("bound", [{"max_rows": 20}, {"max_bytes": 2000}])
+def test_every_labelled_row_either_trains_or_calibrates(spark, bound):
+    rows = [(n, f"{n:0100}", f"language {n}") for n in range(120)]
+    labels = spark.createDataFrame([(n, n % 2) for n in range(100)], LABELS)
+    training = mock.Mock(wraps=SMALL)
+    docs = corpus(spark, rows, "lang string")
+    model = fit_toxicity_filter(docs, labels, training=training, **bound)
+    trained = training.fit.call_args.args[0].tolist()
+    assert len(trained) == 20
+    others = [(lang,) for _, text, lang in rows[:100] if text not in trained]
+    assert bag(model.thresholds.select("lang")) == bag(others)
+
+
 def test_each_language_gets_the_threshold_that_suits_its_scores(spark):
     rows = [("high", 0.58, 0), ("high", 0.9, 1), ("low", 0.02, 0), ("low", 0.16, 1)] * 20
     rows += [("fine", 0.1, 0), ("fine", 0.9, 1), ("few", 0.9, 0), (None, 0.5, 0)]
