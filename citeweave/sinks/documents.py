@@ -4,6 +4,7 @@ The caller chooses the `Layout`; the size of the data never does. In both, the t
 after all the work has succeeded.
 """
 
+import itertools
 from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import StrEnum
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from citeweave.functions.codecs import DELIMITER, delimited_record, json_record
 from citeweave.session import concurrently
+from citeweave.sinks.csv_ranges import arrow_reaches, read_csv_ranges
 from citeweave.sinks.task_files import PartFormat, write_parts
 from citeweave.storage.files import FileSlice, FileSystem, OwnFolder, draft_beside, published_folder
 from citeweave.storage.scratch import measured
@@ -50,11 +52,15 @@ class Section:
 
 @dataclass(frozen=True)
 class Document:
-    """A written document: the file or folder that holds it, and the lines in each section."""
+    """A written document: the file or folder that holds it, and the lines in each section.
+
+    In a single file, `ranges` has the (start, end) bytes of each task's piece: whole records.
+    """
 
     spark: SparkSession
     location: str
     counts: Sequence[int]
+    ranges: Sequence[tuple[int, int]] = ()
 
     def read_json_records(self, schema: str) -> DataFrame:
         """The records of all the document's arrays. Each has its own line, so the scan splits."""
@@ -63,7 +69,14 @@ class Document:
         return records.select(F.from_json("text", schema).alias("record")).select("record.*")
 
     def read_csv(self, schema: str) -> DataFrame:
-        """The rows below the header. Values may hold line breaks, so a task reads a whole file."""
+        """The rows below the header, read by a task for each range or part.
+
+        Values may hold line breaks, so Spark's own reader cannot split a file. It reads the parts,
+        and a single file only where Arrow does not reach the file system.
+        """
+        uri = FileSystem(self.spark, self.location).uri(self.location)
+        if self.ranges and arrow_reaches(uri):
+            return read_csv_ranges(self.spark, uri, self.ranges, schema)
         return self.spark.read.csv(
             self.location,
             schema,
@@ -77,7 +90,14 @@ class Document:
         )
 
 
-def _write_file(path: str, sections: Sequence[Section], closing: str) -> Sequence[int]:
+def _byte_ranges(pieces: Sequence[str | FileSlice]) -> list[tuple[int, int]]:
+    """Where each file lies once the pieces are joined."""
+    sizes = (len(one.encode()) if isinstance(one, str) else one.size - one.start for one in pieces)
+    ranges = itertools.pairwise(itertools.accumulate(sizes, initial=0))
+    return [bounds for bounds, piece in zip(ranges, pieces) if isinstance(piece, FileSlice)]
+
+
+def _write_file(path: str, sections: Sequence[Section], closing: str) -> Document:
     spark = sections[0].lines.sparkSession
 
     def write_lines(draft: OwnFolder, number: int) -> tuple[int, list[str | FileSlice]]:
@@ -90,12 +110,13 @@ def _write_file(path: str, sections: Sequence[Section], closing: str) -> Sequenc
 
     with draft_beside(spark, path) as draft:
         writes = [partial(write_lines, draft, number) for number in range(len(sections))]
-        counts, pieces = zip(*concurrently(spark, *writes))
-        draft.assemble(path, [*(piece for some in pieces for piece in some), closing])
-    return counts
+        counts, written = zip(*concurrently(spark, *writes))
+        pieces = [*itertools.chain(*written), closing]
+        draft.assemble(path, pieces)
+    return Document(spark, path, counts, _byte_ranges(pieces))
 
 
-def _write_parts(path: str, sections: Sequence[Section], closing: str) -> Sequence[int]:
+def _write_parts(path: str, sections: Sequence[Section], closing: str) -> Document:
     spark, suffix = sections[0].lines.sparkSession, PurePosixPath(path).suffix
     texts = [*(section.opening for section in sections), closing]
 
@@ -110,7 +131,7 @@ def _write_parts(path: str, sections: Sequence[Section], closing: str) -> Sequen
         counts = concurrently(spark, *writes)
         if not any(counts):
             draft.write(f"{draft.path}/{_EMPTY_PART}{suffix}", texts)
-    return counts
+    return Document(spark, path, counts)
 
 
 def write_document(
@@ -118,7 +139,7 @@ def write_document(
 ) -> Document:
     """Write the sections in order, then `closing`, replacing an earlier document at `path`."""
     write = _write_file if Layout(layout) is Layout.FILE else _write_parts
-    return Document(sections[0].lines.sparkSession, path, write(path, sections, closing))
+    return write(path, sections, closing)
 
 
 def write_fixed_text(spark: SparkSession, path: str, text: str, layout: Layout) -> None:

@@ -230,6 +230,17 @@ def test_awkward_labels_read_back_unchanged(spark, tmp_path, layout):
     assert bag(document.read_csv(schema)) == bag(rows)
 
 
+def test_a_single_csv_file_is_read_back_by_a_task_for_each_piece(spark, tmp_path):
+    labels = [*LABELS, None, "NULL", "\ufeffmarked", "é"]
+    rows = [(label, n) for label in labels for n in (-1, None, 1 << 60)]
+    rows[-1] = ('long "\n' * 700_000, 0)
+    schema = "label string, size bigint"
+    table = spark.createDataFrame(spark.sparkContext.parallelize(rows, 5), schema)
+    found = write_csv(f"{tmp_path}/a b/100% é.csv", table).read_csv(schema)
+    assert bag(found) == bag(rows)
+    assert found.select(F.spark_partition_id()).distinct().count() == 5
+
+
 def test_each_part_is_valid_and_each_run_replaces_the_last_in_any_layout(spark, tmp_path):
     runs = [(Layout.PARTS, 8, 10), (Layout.PARTS, 2, 4), (Layout.FILE, 8, 1), (Layout.PARTS, 0, 1)]
     for layout, size, n_files in runs:
