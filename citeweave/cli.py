@@ -110,7 +110,7 @@ def check(spark: SparkSession, args: Namespace) -> None:
 
 def mend(spark: SparkSession, args: Namespace) -> None:
     """Rewrite a folder of viewer files as pairs without repeats or edges to missing nodes."""
-    files.mend_graphs(read_graph_folder(spark, args.input), args.output)
+    files.mend_graphs(read_graph_folder(spark, args.input), args.output, args.written)
 
 
 def watch(spark: SparkSession, args: Namespace) -> None:
@@ -171,7 +171,7 @@ def build_parser() -> argparse.ArgumentParser:
             default=vertex_id,
             help="use 64-bit vertex ids, which keep the papers of a large collection apart",
         )
-    for action in (*_FILE_EXPORTS, export_stored, run):
+    for action in (*_FILE_EXPORTS, export_stored, mend, run):
         commands[action].add_argument(
             "--parts",
             dest="written",

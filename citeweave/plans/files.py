@@ -7,7 +7,7 @@ from citeweave.operators.graph import stack_kinds
 from citeweave.operators.mending import count_faults, distinct_elements
 from citeweave.schema import ANALYST_FIELDS, GRAPH_FIELDS, json_key
 from citeweave.session import concurrently, configured
-from citeweave.sinks.documents import write_json_array
+from citeweave.sinks.documents import Layout, write_json_array
 from citeweave.sinks.paper_files import RECORDS_PER_FILE, write_paper_files, write_record_files
 from citeweave.sinks.reports import write_report
 from citeweave.sinks.viewers import write_json_pairs
@@ -85,7 +85,7 @@ def load_inferred(dump: Dump, output: str) -> DataFrame:
         return materialize(stack_kinds(field=inferred.fields(), record=records))
 
 
-def mend_graphs(files: DataFrame, output: str) -> DataFrame:
+def mend_graphs(files: DataFrame, output: str, layout: Layout = Layout.FILE) -> DataFrame:
     """Replace `<output>/graphs` with a sound file pair for each graph in (file_name, body) rows.
 
     `rejected.json` names the unreadable files, and `removed.json` counts what each graph lost.
@@ -95,6 +95,7 @@ def mend_graphs(files: DataFrame, output: str) -> DataFrame:
     distinct = materialize(distinct_elements(elements))
     nodes = distinct.where("kind = 'node'").select("graph_name", "id", "label")
     edges = distinct.where("kind = 'edge' AND NOT is_dangling")
+    ends = edges.select("graph_name", "source", "target")
     rejected = elements.where("kind = 'bad_file'").select("file_name")
     removed = distinct.groupBy("graph_name").agg(
         F.expr("sum(if(kind = 'node', count - 1, 0)) AS n_nodes"),
@@ -103,7 +104,7 @@ def mend_graphs(files: DataFrame, output: str) -> DataFrame:
     folder = f"{output}/graphs"
     concurrently(
         spark,
-        lambda: write_json_pairs(folder, nodes, edges.select("graph_name", "source", "target")),
+        lambda: write_json_pairs(folder, nodes, ends, layout),
         lambda: write_json_array(f"{output}/rejected.json", rejected),
         lambda: write_json_array(f"{output}/removed.json", removed),
     )
@@ -221,11 +222,13 @@ def check_saved_graphs(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_faults(distinct_elements(elements))
 
 
-def mend_saved_graphs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def mend_saved_graphs(
+    spark: SparkSession, data_dir: str, output: str | None = None, layout: Layout = Layout.FILE
+) -> DataFrame:
     """Rewrite saved graphs of any layout as file pairs that a viewer accepts.
 
     Repeated nodes and edges are merged, edges to missing nodes are dropped, and so are graphs
     without nodes. Returns (graph_name, kind, id, label, source, target) as read back.
     """
     files = read_table(spark, data_dir, "saved_graphs")
-    return mend_graphs(files, output_folder(spark, output, "mended"))
+    return mend_graphs(files, output_folder(spark, output, "mended"), layout)

@@ -15,7 +15,7 @@ from citeweave.operators.joins import lookup, with_both_ends
 from citeweave.operators.pairs import pairs_within
 from citeweave.operators.ranking import number_rows
 from citeweave.operators.traversal import breadth_first, shortest_chains
-from citeweave.sinks.documents import write_json_array
+from citeweave.sinks.documents import Layout, write_json_array
 from citeweave.sinks.viewers import edge_ends, write_json_pairs
 from citeweave.sources.tables import read_table
 from citeweave.storage.scratch import materialize, output_folder
@@ -105,7 +105,11 @@ def citation_ancestry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def paper_neighbourhoods(
-    spark: SparkSession, data_dir: str, output: str | None = None, max_hops: int = 2
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    max_hops: int = 2,
+    layout: Layout = Layout.FILE,
 ) -> DataFrame:
     """Cut out the papers within two steps of each requested paper, as a piece for a viewer.
 
@@ -131,6 +135,6 @@ def paper_neighbourhoods(
     index = number_rows(near.where("hops = 0").select("centre_id"), ["centre_id"], "number").rows
     names = index.selectExpr("centre_id", "string(number) AS graph_name")
     named = (lookup(rows, names, "centre_id").drop("centre_id") for rows in (nodes, inside))
-    write_json_pairs(f"{folder}/graphs", *named)
+    write_json_pairs(f"{folder}/graphs", *named, layout)
     write_json_array(f"{folder}/index.json", index)
     return near

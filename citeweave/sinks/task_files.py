@@ -7,8 +7,10 @@ it is complete, and every attempt of a task writes the same files, so tasks can
 import itertools
 import re
 import uuid
+from collections import defaultdict
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -19,8 +21,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citeweave.storage.files import FileSystem
-from citeweave.storage.scratch import measured
+from citeweave.storage.files import FileSlice, FileSystem, OwnFolder, draft_beside
+from citeweave.storage.scratch import measured, snapshot
 
 BUFFER_BYTES = 1 << 22
 
@@ -100,23 +102,94 @@ def write_parts(lines: DataFrame, folder: str, suffix: str, form: PartFormat) ->
     return observation.get["count"]
 
 
-def write_named_arrays(elements: DataFrame, folder: str) -> None:
-    """Write rows of (name, JSON text) as one array file per name. A null text adds no element."""
-    uri = FileSystem(elements.sparkSession, folder).uri(folder)
+def _array_bodies(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Iterator[bytes]]]:
+    """Each name of sorted (name, line) rows, with its lines but without the first one's comma."""
 
-    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+    def runs() -> Iterator[tuple[str, bytes]]:
         for batch in batches:
             ends = pc.run_end_encode(batch["name"]).run_ends.to_pylist()
             for start, end in itertools.pairwise([0, *ends]):
                 yield batch["name"][start].as_py(), _joined(batch["line"][start:end].drop_null())
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for name, own_runs in itertools.groupby(runs(batches), key=lambda run: run[0]):
-            texts = (text for _, text in own_runs if text)
-            with new_file(uri, name) as file:
-                file.writelines(itertools.chain([b"[\n", next(texts, b"")[1:]], texts, [b"]\n"]))
-            yield pa.record_batch({"name": [name]})
+    for name, own_runs in itertools.groupby(runs(), key=lambda run: run[0]):
+        texts = (text for _, text in own_runs if text)
+        yield name, itertools.chain([next(texts, b"")[1:]], texts)
+
+
+def _array_lines(elements: DataFrame) -> DataFrame:
+    """Return (name, place, line): elements at place 0, and a bound at -1 and 1 for each name."""
+    lines = elements.selectExpr("name", "0 AS place", r"binary(',' || text || '\n') AS line")
+    bounds = elements.select("name").distinct().selectExpr("*", "explode(array(-1, 1))", "NULL")
+    return lines.where("line IS NOT NULL").union(bounds)
+
 
-    lines = elements.toDF("name", "text").selectExpr("name", r"binary(',' || text || '\n') AS line")
-    ordered = lines.repartition("name").sortWithinPartitions("name", "line")
-    _run(ordered.mapInArrow(write, "name string"))
+def _write_array_parts(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for name, body in _array_bodies(batches):
+        with new_file(uri, f"{name}/part-{TaskContext.get().partitionId():06}.json") as file:
+            file.writelines(itertools.chain([b"[\n"], body, [b"]\n"]))
+        yield pa.record_batch({"name": [name]})
+
+
+def _write_array_pieces(
+    uri: str, draft_uri: str, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Finish the arrays that have both bounds in this task. List its other pieces, two at most."""
+    task, bounds = TaskContext.get().partitionId(), defaultdict(set)
+
+    def noting_bounds() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for bound in batch.filter(pc.not_equal(batch["place"], 0)).to_pylist():
+                bounds[bound["name"]].add(bound["place"])
+            yield batch
+
+    for name, body in _array_bodies(noting_bounds()):
+        piece, places = uuid.uuid4().hex, bounds[name]
+        with new_file(draft_uri, piece) as file:
+            file.write(b"[\n" if -1 in places else b"")
+            is_filled = sum(map(file.write, body)) > 0
+            file.write(b"]\n" if 1 in places else b"")
+            size = file.tell()
+        if len(bounds.pop(name)) == 2:
+            _move(draft_uri, piece, uri, name)
+        else:
+            listed = dict(name=name, task=task, piece=piece, size=size, is_filled=is_filled)
+            yield pa.RecordBatch.from_pylist([listed])
+
+
+def _move(draft_uri: str, piece: str, folder_uri: str, name: str) -> None:
+    files, path = arrow_file(folder_uri, name)
+    files.create_dir(path.rpartition("/")[0])
+    files.move(arrow_file(draft_uri, piece)[1], path)
+
+
+def _write_array_files(ordered: DataFrame, folder: str) -> None:
+    with draft_beside(ordered.sparkSession, folder) as draft:
+        uri, draft_uri = draft.uri(folder), draft.uri(draft.path)
+        listed = ordered.mapInArrow(
+            partial(_write_array_pieces, uri, draft_uri),
+            "name string, task long, piece string, size long, is_filled boolean",
+        )
+        for name, rows in itertools.groupby(sorted(listed.collect()), key=lambda row: row.name):
+            pieces, is_begun, whole = [], False, uuid.uuid4().hex
+            for row in rows:
+                comma = "," if is_begun and row.is_filled else ""
+                pieces += [comma, FileSlice(f"{draft.path}/{row.piece}", row.size)]
+                is_begun |= row.is_filled
+            draft.assemble(f"{draft.path}/{whole}", pieces)
+            _move(draft_uri, whole, uri, name)
+
+
+def write_named_arrays(elements: DataFrame, folder: str, as_parts: bool = False) -> None:
+    """Write rows of (name, JSON text) as one array file per name. A null text adds no element.
+
+    Tasks get ranges of the sorted rows, so a large array is written by many. Its pieces are joined
+    by `OwnFolder.assemble`. With `as_parts` nothing is joined: each name is a folder of arrays.
+    """
+    stored, order = snapshot(elements.toDF("name", "text")), ("name", "place", "line")
+    ordered = _array_lines(stored.rows).repartitionByRange(*order).sortWithinPartitions(*order)
+    if as_parts:
+        uri = FileSystem(elements.sparkSession, folder).uri(folder)
+        _run(ordered.mapInArrow(partial(_write_array_parts, uri), "name string"))
+    else:
+        _write_array_files(ordered, folder)
+    stored.discard()

@@ -82,11 +82,13 @@ def write_json_pair(
     )
 
 
-def write_json_pairs(folder: str, nodes: DataFrame, edges: DataFrame) -> None:
+def write_json_pairs(
+    folder: str, nodes: DataFrame, edges: DataFrame, layout: Layout = Layout.FILE
+) -> None:
     """Replace a folder by one with a JSON pair for each `graph_name` that has a node.
 
-    The other columns of the frames are the keys. Each file is written by the task that gets its
-    rows, under its `safe_file_name`.
+    The other columns of the frames are the keys. Each file, or folder of parts, is written under
+    its `safe_file_name`, a large one by many tasks.
     """
     vertex_file, edge_file = (
         safe_file_name(F.concat("graph_name", F.lit(f"_{part}.json")))
@@ -98,7 +100,7 @@ def write_json_pairs(folder: str, nodes: DataFrame, edges: DataFrame) -> None:
         .union(nodes.select("graph_name").distinct().select(edge_file, F.lit(None)))
     )
     with published_folder(nodes.sparkSession, folder) as draft:
-        write_named_arrays(elements, draft.path)
+        write_named_arrays(elements, draft.path, Layout(layout) is Layout.PARTS)
 
 
 def write_csv_pair(

@@ -139,7 +139,7 @@ class OwnFolder(FileSystem):
         links = []
         # The first link is empty, because some file systems append to it and others replace it.
         for piece in ["", *filter(None, pieces)]:
-            link = f"{self.path}/link-{len(links)}"
+            link = unique_path(f"{self.path}/link")
             if isinstance(piece, FileSlice) and not piece.start:
                 self._rename(self._path(piece.path), self._path(link))
             else:
