@@ -25,11 +25,13 @@ from citeweave.operators.joins import lookup
 from citeweave.operators.ranking import number_rows
 from citeweave.storage.scratch import Snapshot, materialize, snapshot
 
-# A task merges about this many edges at a time, which bounds its memory however large its input is.
-EDGES_PER_CHUNK = 2_000_000
+# A task merges about this many edges at a time, or fewer if long ids fill the bytes first. Merging
+# takes several times a chunk's size, so this bounds a worker's memory however large its input is.
+EDGES_PER_CHUNK = 200_000
+BYTES_PER_CHUNK = 8 << 20
 
 # Links are dealt in lots of this part of a chunk. Spread more thinly, they would hardly merge.
-LOTS_PER_CHUNK = 100
+LOTS_PER_CHUNK = 10
 
 MAX_PASSES = 100
 
@@ -107,13 +109,14 @@ def _merge_chunk(edges: pa.Table) -> pa.RecordBatch:
 def _merge_batches(
     edges_per_chunk: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    chunk, n_edges = [], 0
+    chunk, n_edges, n_bytes = [], 0, 0
     for batch in batches:
         chunk.append(batch)
         n_edges += batch.num_rows
-        if n_edges >= edges_per_chunk:
+        n_bytes += batch.nbytes
+        if n_edges >= edges_per_chunk or n_bytes >= BYTES_PER_CHUNK:
             yield _merge_chunk(pa.Table.from_batches(chunk))
-            chunk, n_edges = [], 0
+            chunk, n_edges, n_bytes = [], 0, 0
     if n_edges:
         yield _merge_chunk(pa.Table.from_batches(chunk))
 
