@@ -1,11 +1,29 @@
 """How many pairs of papers lie near each other, without a search from every paper."""
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from functools import partial
+
+import numpy as np
 
-from citeweave.operators.adjacency import advance, neighbourhoods, with_loops
 from citeweave.operators.citations import Network
-from citeweave.storage.scratch import snapshot
+from citeweave.operators.diffusion import Rule, diffused_totals
+
+
+def _sketches(sketch_bits: int, hashes: np.ndarray) -> np.ndarray:
+    """A sketch for each hash: its low bits pick a register, which counts the zeros above them."""
+    rest, register = np.divmod(hashes[:, 0], 1 << sketch_bits)
+    rest |= 1 << 62
+    sketches = np.zeros((len(hashes), 1 << sketch_bits), np.uint8)
+    sketches[np.arange(len(hashes)), register] = np.bitwise_count(rest ^ (rest - 1))
+    return sketches
+
+
+def _total_size(sketches: np.ndarray) -> float:
+    """Sum the sizes of sketches (Ertl, "New cardinality estimation algorithms", 2017)."""
+    width = sketches.shape[1]
+    empty = (sketches == 0).sum(axis=1, dtype=np.int32) / width
+    correction = sum(empty ** (2**k) * 2 ** (k - 1) for k in range(1, width.bit_length() + 6))
+    mean = np.exp2(-sketches.astype(np.float32)).mean(axis=1)
+    return float(np.rint(width / (2 * np.log(2) * (mean + correction))).sum())
 
 
 def pairs_within_hops(network: Network, max_hops: int, sketch_bits: int = 10) -> list[int]:
@@ -15,26 +33,11 @@ def pairs_within_hops(network: Network, max_hops: int, sketch_bits: int = 10) ->
     neighbours (Boldi, Rosa and Vigna, "HyperANF", 2011). The standard error is at most 1.04 /
     sqrt(2^sketch_bits). The counts for 0 and 1 step are exact.
     """
-    near = with_loops(network.links.symmetric(), network.nodes)
+    rule = Rule(
+        1 << sketch_bits, np.uint8, partial(_sketches, sketch_bits), np.maximum, measure=_total_size
+    )
+    seeds = network.nodes.selectExpr("node", "array(xxhash64(node)) AS seeds")
     counts = [network.n_papers, network.n_papers + 2 * network.links.count]
-    with neighbourhoods(network) as edges:
-
-        def widen(sketches: DataFrame) -> DataFrame:
-            return (
-                edges.follow(sketches)
-                .groupBy(F.expr("dst AS node"))
-                .agg(F.expr("hll_union_agg(sketch) AS sketch"))
-            )
-
-        state = snapshot(
-            near.groupBy(F.expr("src AS node")).agg(
-                F.expr(f"hll_sketch_agg(dst, {sketch_bits}) AS sketch")
-            )
-        )
-        while len(counts) <= max_hops:
-            state = advance(
-                state, widen, 1, n_pairs="coalesce(sum(hll_sketch_estimate(sketch)), 0)"
-            )
-            counts.append(max(counts[-1], state.figures["n_pairs"]))
-        state.discard()
+    for total in diffused_totals(network, seeds, rule, max_hops)[1:]:
+        counts.append(max(counts[-1], round(total)))
     return counts[: max_hops + 1]
