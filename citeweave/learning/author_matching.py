@@ -8,31 +8,45 @@ to, so the people who share a common name are never compared pair by pair.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from citeweave.functions.signatures import may_hold, signature_of
 from citeweave.functions.text import normalized_name, words
 from citeweave.learning import features
 from citeweave.learning.voting import count_votes, elect, learn_votes
 from citeweave.operators.citations import identified
 from citeweave.operators.joins import lookup
 from citeweave.operators.pairs import in_blocks, with_members
-from citeweave.storage.scratch import materialize
+from citeweave.operators.ranking import number_rows
+from citeweave.session import partitions_for
+from citeweave.storage.scratch import materialize, snapshot
 
 # A clue votes only for an author with more than this share of its mentions, and a mention is
 # assigned only to an author with more than this share of its votes.
 MIN_SHARE = 0.5
 
-_BYLINE = "xxhash64(authors.id) AS byline"
+# In a byline of up to this many authors, each mention carries its co-authors with it.
+SHORT_BYLINE = 16
+
+# One task learns all the clues of a name, unless the name has more mentions than this.
+MENTIONS_PER_NAME = 50_000
+
+_DETAIL_WORDS = 32
+_BYLINE = f"if(size(authors) > {SHORT_BYLINE}, xxhash64(authors.id), NULL) AS byline"
+_FULL_NAME = "xxhash64(full_name)"
 
 
 def _mentions(papers: DataFrame) -> DataFrame:
     """List every author mention with the forms of its name and the clues around it.
 
     A name with only an initial has no full form. Returns (subject, label, short_name, full_name,
-    context, byline), the last being a key for its paper's `_colleagues`.
+    context, byline), the last being a key for its paper's `_colleagues`. It is null for a short
+    byline, whose other authors are part of the context.
     """
     shared = F.concat(features.venue_clues(), features.work_clues())
+    beside = F.expr("if(byline IS NULL, array_remove(ids, coalesce(author.id, '')), NULL)")
     context = F.concat(
         F.expr("array(xxhash64('name alone'))"),
         features.clues("org", F.array(normalized_name("author.org"))),
+        features.clues("author", beside),
         "shared",
     )
     given_name_first = F.regexp_replace("author.name", r"^([^,]*),(.*)$", "$2 $1")
@@ -40,8 +54,8 @@ def _mentions(papers: DataFrame) -> DataFrame:
     return (
         identified(papers)
         .withColumn("shared", shared)
-        .selectExpr("paper_id", "shared", _BYLINE, "authors")
-        .selectExpr("paper_id", "shared", "byline", "posexplode(authors) AS (position, author)")
+        .selectExpr("paper_id", "shared", _BYLINE, "authors.id AS ids", "authors")
+        .selectExpr("* EXCEPT (authors)", "posexplode(authors) AS (position, author)")
         .where("author IS NOT NULL")
         .withColumns({"parts": words(given_name_first), "context": context})
         .selectExpr(
@@ -58,27 +72,59 @@ def _mentions(papers: DataFrame) -> DataFrame:
 def _colleagues(papers: DataFrame) -> DataFrame:
     """Store, in blocks, the id of every identified author of each distinct `byline`."""
     listed = identified(papers).selectExpr(_BYLINE, "authors.id AS ids")
-    members = listed.selectExpr("byline", "explode(ids) AS author_id").where("author_id != ''")
-    return in_blocks(materialize(members.distinct()))
-
+    members = listed.where("byline IS NOT NULL").selectExpr("byline", "explode(ids) AS author_id")
+    return in_blocks(materialize(members.where("author_id != ''").distinct()))
 
-def _with_clues(mentions: DataFrame, colleagues: DataFrame) -> DataFrame:
-    """Return (subject, label, clue) for every form of a mention's name and every detail around it.
 
-    The details are those of its context, and all its identified co-authors.
-    """
-    named = ["subject", "label", "short_name", "full_name"]
+def _with_details(mentions: DataFrame, colleagues: DataFrame) -> DataFrame:
+    """Repeat each mention for every `detail` of its context, and every identified co-author."""
+    kept = mentions.drop("context", "byline").columns
     beside = (
-        with_members(mentions.select(*named, "byline"), colleagues, "byline")
+        with_members(mentions.where("byline IS NOT NULL").drop("context"), colleagues, "byline")
         .where("byline_author_id IS DISTINCT FROM label")
-        .selectExpr(*named, "xxhash64('author', byline_author_id)")
+        .selectExpr(*kept, "xxhash64('author', byline_author_id)")
     )
-    return (
-        mentions.selectExpr(*named, "explode(context) AS detail")
-        .union(beside)
-        .selectExpr("*", "explode(array_compact(array(short_name, full_name))) AS form")
-        .selectExpr("subject", "label", "xxhash64(form, detail) AS clue")
+    return mentions.selectExpr(*kept, "explode(context) AS detail").union(beside)
+
+
+def _with_clues(details: DataFrame) -> DataFrame:
+    """Repeat each detail for every form of the name, with the `clue` that the two make."""
+    forms = details.selectExpr("*", "explode(array(short_name, full_name)) AS form")
+    return forms.where("form IS NOT NULL").selectExpr("*", "xxhash64(form, detail) AS clue")
+
+
+def _sought_details(known: DataFrame, sought: DataFrame, colleagues: DataFrame) -> DataFrame:
+    """Store of each known mention what a mention without an id, of the same name, may share.
+
+    Returns (paper_id, label, short_name, full_name, details).
+    """
+    named = ["paper_id", "label", "short_name", "full_name"]
+    is_sought = may_hold("sought_details", "detail", _DETAIL_WORDS)
+    mentions = lookup(known.select("subject.paper_id", "*").drop("subject"), sought, "short_name")
+    mentions = mentions.withColumn(
+        "full_name", F.expr(f"if({may_hold('sought_names', _FULL_NAME, 1)}, full_name, NULL)")
+    )
+    short = mentions.where("byline IS NULL").selectExpr(
+        *named, f"filter(context, detail -> {is_sought}) AS details"
     )
+    long = _with_details(mentions.where("byline IS NOT NULL"), colleagues).where(is_sought)
+    return materialize(short.union(long.selectExpr(*named, "array(detail)")))
+
+
+def _learn_by_name(examples: DataFrame) -> DataFrame:
+    """Learn the votes of `_sought_details`, which reach their name's task before they multiply."""
+
+    def votes(rows: DataFrame) -> DataFrame:
+        clues = _with_clues(rows.selectExpr("*", "explode(details) AS detail")).selectExpr(
+            "short_name", "paper_id", "clue", "label", f"{MIN_SHARE}D AS prior"
+        )
+        return learn_votes(clues.distinct(), "short_name")
+
+    counts = snapshot(examples.groupBy("short_name").count(), total="coalesce(sum(count), 0)")
+    common = F.broadcast(counts.rows.where(f"count > {MENTIONS_PER_NAME}"))
+    n_partitions = partitions_for(examples.sparkSession, counts.figures["total"], MENTIONS_PER_NAME)
+    rare = examples.join(common, "short_name", "left_anti").repartition(n_partitions, "short_name")
+    return votes(rare).union(votes(examples.join(common, "short_name", "left_semi")))
 
 
 def _without_other_first_names(scores: DataFrame, known: DataFrame) -> DataFrame:
@@ -86,7 +132,7 @@ def _without_other_first_names(scores: DataFrame, known: DataFrame) -> DataFrame
     spellings = known.where("full_name IS NOT NULL").select("label", "full_name").distinct()
     same = spellings.selectExpr("*", "true AS is_same")
     spelled = spellings.selectExpr("label", "true AS is_spelled").distinct()
-    compared = lookup(scores.select("*", "subject.full_name"), same, spellings.columns, "left")
+    compared = lookup(scores, same, spellings.columns, "left")
     compared = lookup(compared, spelled, "label", "left")
     return compared.where("full_name IS NULL OR is_spelled IS NULL OR is_same")
 
@@ -99,31 +145,32 @@ def match_mentions(papers: DataFrame) -> DataFrame:
     position, name, org, author_id, confidence).
     """
     mentions, colleagues = materialize(_mentions(papers)), _colleagues(papers)
-    unknown = mentions.where("label IS NULL").withColumn(
-        "subject", F.expr("struct(subject.*, full_name)")
-    )
-    sought = unknown.select("short_name").distinct()
-    known = materialize(
-        lookup(mentions.where("label IS NOT NULL"), sought, "short_name", "left_semi")
+    unknown = mentions.where("label IS NULL").withColumnRenamed("subject", "mention")
+    # A mention's many clues carry its number, which is far smaller than its texts.
+    numbered = number_rows(unknown.select("mention", "full_name").distinct(), [], "subject").rows
+    unknown = materialize(lookup(unknown, numbered.drop("full_name"), "mention").drop("mention"))
+    details = _with_details(unknown, colleagues)
+    sought = materialize(
+        details.groupBy("short_name").agg(
+            F.expr(f"{signature_of('detail', _DETAIL_WORDS)} AS sought_details"),
+            F.expr(f"{signature_of(_FULL_NAME, 1)} AS sought_names"),
+        )
     )
 
-    cases = materialize(_with_clues(unknown, colleagues).select("subject", "clue").distinct())
-    examples = _with_clues(known, colleagues).selectExpr(
-        "subject.paper_id", "clue", "label", f"{MIN_SHARE}D AS prior"
+    known = mentions.where("label IS NOT NULL")
+    votes = _learn_by_name(_sought_details(known, sought, colleagues))
+    scores = count_votes(_with_clues(details).select("subject", "clue").distinct(), votes)
+    names = known.select("short_name", "label", "full_name").distinct()
+    scores = _without_other_first_names(
+        lookup(scores, numbered.drop("mention"), "subject"),
+        materialize(lookup(names, sought.select("short_name"), "short_name", "left_semi")),
     )
-    examples = lookup(examples, cases.select("clue").distinct(), "clue", "left_semi").distinct()
-    scores = _without_other_first_names(count_votes(cases, learn_votes(examples)), known)
 
     matches = elect(scores).where(f"share > {MIN_SHARE}")
     return (
-        unknown.select("subject")
-        .distinct()
-        .join(matches, "subject", "left")
+        numbered.join(matches, "subject", "left")
         .selectExpr(
-            "subject.paper_id",
-            "subject.position",
-            "subject.name",
-            "subject.org",
+            "mention.*",
             "label AS author_id",
             f"share * (1 - exp(-score / {1 - MIN_SHARE})) AS confidence",
         )

@@ -13,14 +13,15 @@ from citeweave.operators.joins import lookup
 CAUTION = 2
 
 
-def learn_votes(examples: DataFrame) -> DataFrame:
+def learn_votes(examples: DataFrame, *within: str) -> DataFrame:
     """Learn each clue's vote from rows of (clue, label, prior), one per clue of each example.
 
-    A vote is as strong as the label's share of the clue's examples exceeds its `prior`. Returns
-    (clue, label, strength).
+    A vote is as strong as the label's share of the clue's examples exceeds its `prior`. `within`
+    names columns that a clue determines; examples partitioned by them are not shuffled again.
+    Returns (clue, label, strength).
     """
-    counts = examples.groupBy("clue", "label", "prior").count()
-    leaders = counts.groupBy("clue").agg(
+    counts = examples.groupBy(*within, "clue", "label", "prior").count()
+    leaders = counts.groupBy(*within, "clue").agg(
         F.expr("sum(count) AS n_examples"),
         F.expr("min_by(struct(label, prior, count), struct(-count, label)) AS leader"),
     )

@@ -49,6 +49,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def partitions_for(spark: SparkSession, n_rows: int, rows_per_partition: int) -> int:
+    """The session's number of partitions, or more if they would hold too many rows each."""
+    return max(shuffle_partitions(spark), -(-n_rows // rows_per_partition))
+
+
 def concurrently(spark: SparkSession, *actions: Callable) -> list:
     """Run independent Spark actions side by side, so that none leaves the cluster idle."""
     inheriting = inheritable_thread_target(spark)
