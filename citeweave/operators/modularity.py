@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from citeweave.errors import NotConvergedError
 from citeweave.operators.adjacency import Adjacency, adjacency
-from citeweave.operators.joins import lookup, with_both_ends, with_end
+from citeweave.operators.joins import lookup, with_both_ends
 from citeweave.storage.scratch import Snapshot, materialize, snapshot
 
 # A level is final once the best moves of all its nodes add up to less modularity than this.
@@ -68,10 +68,23 @@ def _store_level(edges: DataFrame) -> Snapshot:
         .groupBy("src", "dst")
         .agg(F.expr("sum(weight) AS weight"), F.expr("sum(volume) AS volume"))
     )
+    return _with_figures(merged)
+
+
+def _store_base(links: DataFrame) -> Snapshot:
+    """As `_store_level`, for distinct links of weight 1, which need no merging."""
+    loops = links.groupBy("src").agg(
+        F.expr("count_if(src = dst) AS weight"), F.expr("count(1) AS volume")
+    )
+    others = links.where("src != dst").selectExpr("src", "dst", "1L AS weight", "NULL AS volume")
+    return _with_figures(others.union(loops.select("src", "src", "weight", "volume")))
+
+
+def _with_figures(edges: DataFrame) -> Snapshot:
     inside = "sum(if(src = dst, weight, 0)) / sum(weight)"
     by_chance = "sum(pow(volume, 2)) / pow(sum(weight), 2)"
     return snapshot(
-        merged, total="coalesce(sum(weight), 1)", modularity=f"coalesce({inside} - {by_chance}, 0)"
+        edges, total="coalesce(sum(weight), 1)", modularity=f"coalesce({inside} - {by_chance}, 0)"
     )
 
 
@@ -84,11 +97,20 @@ def _volumes(level: Snapshot) -> DataFrame:
     return level.rows.where("src = dst").selectExpr("src AS node", "volume")
 
 
-def _choices(options: DataFrame) -> DataFrame:
-    """Reduce the scored communities around each node to its own and the best ones.
+def _choices(messages: DataFrame, total_weight: int) -> DataFrame:
+    """Score the communities around each node, and reduce them to its own and the best ones.
 
     Ties go by lot. Ranking plain numbers, not structs, lets Spark aggregate without sorting.
     """
+    is_lesser = "mass < dst_volume OR mass = dst_volume AND is_earlier_loner"
+    options = messages.groupBy("dst", "dst_volume", "turn", "community", "mass").agg(
+        F.expr("sum(weight) AS weight"),
+        F.expr("sum(weight) FILTER (WHERE is_loop) AS loop"),
+        F.expr(f"any(is_earlier_loner IS NOT NULL AND ({is_lesser})) AS is_lesser_loner"),
+    )
+    others_mass = "(mass - if(loop IS NULL, 0, dst_volume))"
+    score = f"weight - coalesce(loop, 0) - dst_volume * ({others_mass} / {total_weight})"
+    options = options.selectExpr("*", f"{score} AS score")
 
     def best(condition: str) -> Column:
         among = f"FILTER (WHERE {condition})"
@@ -110,18 +132,16 @@ def _sweep(edges: Adjacency, nodes: DataFrame, total_weight: int, percent: int)
     The figures are the `modularity` before the sweep, and the gain that was then on `offer`.
     """
     masses = nodes.groupBy("community").agg(F.expr("sum(volume) AS mass"))
-    options = (
-        edges.follow(lookup(nodes, masses, "community"))
-        .groupBy("dst", "dst_volume", "turn", "community", "mass")
-        .agg(
-            F.expr("sum(weight) AS weight"),
-            F.expr("sum(weight) FILTER (WHERE src = dst) AS loop"),
-            F.expr("any(mass = volume AND (volume, src) < (dst_volume, dst)) AS is_lesser_loner"),
-        )
+    messages = edges.follow(lookup(nodes, masses, "community")).selectExpr(
+        "weight",
+        "src = dst AS is_loop",
+        "if(mass = volume, src < dst, NULL) AS is_earlier_loner",
+        "mass",
+        "community",
+        "dst",
     )
-    others_mass = "(mass - if(loop IS NULL, 0, dst_volume))"
-    score = f"weight - coalesce(loop, 0) - dst_volume * ({others_mass} / {total_weight})"
-    choices = _choices(options.selectExpr("*", f"{score} AS score"))
+    receivers = nodes.selectExpr("node AS dst", "volume AS dst_volume", "turn")
+    choices = edges.gather(messages, receivers, lambda arrived: _choices(arrived, total_weight))
     # Of two nodes that are alone, only the lesser joins the other, lest they just swap places.
     target = "if(own_mass = dst_volume, best_for_loner, best)"
     moves = f"{target}.score > own_score AND pmod(xxhash64(dst, turn), 100) < {percent}"
@@ -146,9 +166,8 @@ def _move_nodes(level: Snapshot, start: DataFrame, tolerance: float) -> tuple[Da
 
     Returns (node, community) and its modularity.
     """
-    weighted = with_end(level.rows.drop("volume"), _volumes(level), "dst")
     total_weight, percent = level.figures["total"], MOVING_PERCENT
-    with adjacency(weighted, level.count) as edges:
+    with adjacency(level.rows.drop("volume"), level.count) as edges:
         state = _sweep(edges, start.withColumn("turn", F.lit(0)), total_weight, percent)
         for _ in range(MAX_SWEEPS):
             if state.figures["offer"] < tolerance:
@@ -162,7 +181,7 @@ def _move_nodes(level: Snapshot, start: DataFrame, tolerance: float) -> tuple[Da
 
 def modularity_hierarchy(links: DataFrame, tolerance: float = TOLERANCE) -> Hierarchy:
     """Nested communities of the nodes in distinct, symmetric (src, dst) rows."""
-    base = level = _store_level(links.selectExpr("src", "dst", "1L AS weight"))
+    base = level = _store_base(links)
     members, names = _volumes(base).selectExpr("*", "node AS community"), []
     while True:
         alone = _volumes(level).selectExpr("*", "node AS community")

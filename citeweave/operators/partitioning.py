@@ -21,21 +21,26 @@ TRADING_PERCENT = 70
 MAX_TRADES = 1000
 
 
-def _trade(messages: DataFrame) -> DataFrame:
-    """Run one exchange, given the pieces of each node and of its neighbours.
-
-    A node asks for the other piece that holds most of its neighbours. Between two pieces, the
-    keenest of one side is matched with the keenest of the other, and so on while the pair gains.
-    Returns (node, piece, lot), where the node `was`, and how many of its links were `inside` there.
-    """
+def _views(messages: DataFrame) -> DataFrame:
+    """Count each node's links into its own piece, `here`, and into the best other one, `there`."""
     tally = messages.groupBy("dst", "piece").agg(
-        F.expr("count_if(src != dst) AS n_links"),
-        F.expr("max(lot) FILTER (WHERE src = dst) AS lot"),
+        F.expr("count_if(NOT is_loop) AS n_links"), F.expr("max(lot) FILTER (WHERE is_loop) AS lot")
     )
-    views = tally.groupBy("dst").agg(
+    return tally.groupBy("dst").agg(
         F.expr("max(struct(n_links, piece, lot)) FILTER (WHERE lot IS NOT NULL) AS here"),
         F.expr("max(struct(n_links, piece, lot)) FILTER (WHERE lot IS NULL) AS there"),
     )
+
+
+def _trade(edges: Adjacency, pieces: DataFrame) -> DataFrame:
+    """Run one exchange among rows of (node, piece, lot).
+
+    A node asks for the other piece that holds most of its neighbours. Between two pieces, the
+    keenest of one side is matched with the keenest of the other, and so on while the pair gains.
+    Returns (node, piece, lot), where the node `was`, and how many of its links were `inside` there.
+    """
+    messages = edges.follow(pieces).selectExpr("dst", "piece", "src = dst AS is_loop")
+    views = edges.gather(messages, pieces.selectExpr("node AS dst", "lot"), _views)
     is_willing = f"there IS NOT NULL AND pmod(here.lot, 100) < {TRADING_PERCENT}"
     wishes = views.selectExpr(
         "dst AS node",
@@ -67,7 +72,7 @@ def _trade_until_final(edges: Adjacency, pieces: DataFrame, least_gain: float) -
     """Trade until an exchange brings no more than `least_gain` link ends inside their pieces."""
 
     def trade(rows: DataFrame):
-        return snapshot(_trade(edges.follow(rows)), inside="coalesce(sum(inside), 0)")
+        return snapshot(_trade(edges, rows), inside="coalesce(sum(inside), 0)")
 
     earlier = trade(pieces)
     for _ in range(MAX_TRADES):

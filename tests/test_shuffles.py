@@ -44,3 +44,17 @@ def test_only_clues_that_are_asked_about_are_learned(spark, sample_dir, tmp_path
     assert (rare.count(), common.count()) == (2 * 6, 2 * 60)
     shuffles = [line for line in final_plan(votes).splitlines() if "hashpartitioning" in line]
     assert shuffles and not any("clue" in line for line in shuffles)
+
+
+def test_sweeps_and_trades_shuffle_their_messages_once(spark, as_if_large, monkeypatch):
+    ring = spark.range(200).selectExpr("stack(2, id, (id + 1) % 200, (id + 1) % 200, id)")
+    loops = spark.range(200).selectExpr("id AS src", "id AS dst", "0L AS weight")
+    nodes = spark.range(200).selectExpr(
+        "id node", "id community", "2L volume", "0 turn", "id % 4 piece", "id lot"
+    )
+    stored = watch(monkeypatch, modularity, "snapshot")
+    with adjacency(loops.union(ring.selectExpr("*", "1L")), 600) as edges:
+        modularity._sweep(edges, nodes, 400, 85)
+        for step in (stored[0][0], partitioning._trade(edges, nodes)):
+            keys = re.findall(r"hashpartitioning\((dst[^)]*)\)", final_plan(step))
+            assert keys and all(key.count("#") == 1 for key in keys)
