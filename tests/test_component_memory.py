@@ -22,3 +22,16 @@ def test_long_ids_are_merged_a_few_megabytes_at_a_time(monkeypatch):
     batches = chain_batches(300_000, lambda ids: pc.utf8_lpad(pa.array(ids).cast("string"), 100))
     n_edges, n_bytes = zip(*components._merge_batches(components.EDGES_PER_CHUNK, batches))
     assert sum(n_edges) == 300_000 and max(n_bytes) < 12 << 20
+
+
+def test_memory_does_not_grow_with_a_tasks_edges():
+    def peak(n_edges: int) -> int:
+        tracemalloc.start()
+        try:
+            merged = components._merge_batches(components.EDGES_PER_CHUNK, chain_batches(n_edges))
+            assert sum(map(len, merged)) > n_edges
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak(2_000_000) < 1.5 * peak(400_000)
