@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from citeweave.learning.embeddings import embed_nodes
 from citeweave.operators import diffusion, distances
 from tests import brute_force
 from tests.test_algorithms import network_of
@@ -48,3 +49,19 @@ def test_hops_are_counted_across_blocks(spark, small_blocks):
 
 def test_no_papers_make_no_pairs(spark):
     assert distances.pairs_within_hops(network_of(spark, []), 3) == [0] * 4
+
+
+def test_embeddings_across_blocks_equal_plain_sums(spark, small_blocks):
+    network = network_of(spark, EDGES | {(200, 200)})
+    start, found = (
+        np.array([row.embedding for row in sorted(embed_nodes(network, 70, n_steps).collect())])
+        for n_steps in (0, 3)
+    )
+    near = np.eye(201)
+    for src, dst in EDGES:
+        near[src, dst] = near[dst, src] = 1
+    expected = start
+    for _ in range(3):
+        expected = near @ expected
+        expected /= np.linalg.norm(expected, axis=1, keepdims=True)
+    assert set(start.flat) == {-1, 1} and found == pytest.approx(expected, abs=1e-6)
