@@ -35,3 +35,12 @@ def test_memory_does_not_grow_with_a_tasks_edges():
             tracemalloc.stop()
 
     assert peak(2_000_000) < 1.5 * peak(400_000)
+
+
+def test_a_component_stays_whole_when_one_task_merges_it_in_chunks(spark, configure):
+    configure({"spark.sql.shuffle.partitions": 1})
+    chain = spark.range(150_000).selectExpr("id AS src", "id + 1 AS dst")
+    assert components._contract(chain, seed=0).figures["n_links"] > 0
+    assert components.find_components(spark.range(150_001), chain).sizes().collect() == [
+        (0, 150_001)
+    ]
