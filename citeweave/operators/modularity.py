@@ -203,9 +203,18 @@ def modularity_by_level(links: DataFrame, assignment: DataFrame) -> DataFrame:
 
     Returns (level, modularity).
     """
-    starts = lookup(links, assignment.selectExpr("level", "node AS src", "community"), "src")
-    ends = lookup(
-        starts, assignment.selectExpr("level", "node AS dst", "community AS far"), ["level", "dst"]
+    paths = assignment.groupBy("node").agg(
+        F.expr("map_from_entries(collect_list(struct(level, community))) AS path")
+    )
+    # A link is joined once, for all levels and both directions.
+    both_ways = "stack(2, near, other, true, other, near, src < dst)"
+    ends = (
+        with_both_ends(links.where("src <= dst"), paths)
+        .selectExpr("*", "explode(src_path) AS (level, near)")
+        .withColumn("other", F.expr("try_element_at(dst_path, level)"))
+        .where("other IS NOT NULL")
+        .selectExpr("level", f"{both_ways} AS (community, far, counts)")
+        .where("counts")
     )
     sums = ends.groupBy("level", "community").agg(
         F.expr("count(1) AS mass"), F.expr("count_if(far = community) AS inside")

@@ -58,3 +58,19 @@ def test_sweeps_and_trades_shuffle_their_messages_once(spark, as_if_large, monke
         for step in (stored[0][0], partitioning._trade(edges, nodes)):
             keys = re.findall(r"hashpartitioning\((dst[^)]*)\)", final_plan(step))
             assert keys and all(key.count("#") == 1 for key in keys)
+
+
+def test_all_levels_are_scored_from_one_row_per_link(spark, monkeypatch):
+    edges = [(0, 1), (1, 2), (0, 2), (2, 3), (3, 4), (4, 5), (3, 5)]
+    levels = {size: {node: node // size for node in range(6)} for size in (1, 2, 3)}
+    rows = [(level, *member) for level in levels for member in levels[level].items()]
+    joined = watch(monkeypatch, modularity, "with_both_ends")
+    scores = modularity.modularity_by_level(
+        spark.createDataFrame(edges + [edge[::-1] for edge in edges], ["src", "dst"]),
+        spark.createDataFrame(rows, ["level", "node", "community"]),
+    )
+    links = brute_force.neighbours(edges)
+    assert dict(scores.collect()) == pytest.approx(
+        {level: brute_force.modularity(links, levels[level]) for level in levels}
+    )
+    assert [ends.count() for _, ends in joined] == [len(edges)]
