@@ -14,11 +14,15 @@ from citeweave.operators.citations import (
 from citeweave.operators.graph import contract_edges, graph_from_edges, merge_edges
 from citeweave.operators.joins import lookup, with_end, with_shorter_end
 from citeweave.operators.pairs import in_blocks, with_members
+from citeweave.session import partitions_for
 from citeweave.sinks.documents import Layout
 from citeweave.sinks.viewers import edge_ends, write_csv_pair
 from citeweave.sources.tables import read_table
 from citeweave.storage.scratch import materialize, output_folder
 
+# A task sums about this many rows of authors, which bounds the memory of its aggregation.
+ROWS_PER_TASK = 400_000
+
 
 def _citations_between(papers: DataFrame, groups: DataFrame) -> DataFrame:
     """Count the citations between different groups as (src, dst, n_edges).
@@ -92,6 +96,13 @@ def field_citation_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _partitions_with_authors(edges: DataFrame, n_authors: DataFrame, end: str) -> int:
+    """How many partitions the edges need once they are repeated for each author of one end."""
+    sized = with_end(edges.groupBy(end).agg(F.expr("count(1) AS n_edges")), n_authors, end)
+    n_rows = sized.selectExpr(f"coalesce(sum(n_edges * {end}_count), 0)").first()[0]
+    return partitions_for(edges.sparkSession, n_rows, ROWS_PER_TASK)
+
+
 def author_citation_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contract the graph by author, to show who cites whom.
 
@@ -100,11 +111,20 @@ def author_citation_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     papers = read_table(spark, data_dir, "papers")
     authors = in_blocks(paper_authors(papers).toDF("paper_id", "author"))
-    citing = with_members(materialize(citations(papers)), authors, "src")
-    incoming = materialize(citing.groupBy("dst", "src_author").count())
+    n_authors = materialize(authors.groupBy("paper_id").count())
+    cited = materialize(citations(papers))
+    # Few rows share a key, so summing before the shuffle would hold all that a task multiplies.
+    incoming = materialize(
+        with_members(cited, authors, "src")
+        .repartition(_partitions_with_authors(cited, n_authors, "src"), "dst", "src_author")
+        .groupBy("dst", "src_author")
+        .count()
+    )
+    n_partitions = _partitions_with_authors(incoming, n_authors, "dst")
     return (
         with_members(incoming, authors, "dst")
         .where("src_author != dst_author")
+        .repartition(n_partitions, "src_author", "dst_author")
         .groupBy("src_author", "dst_author")
         .agg(F.expr("sum(count) AS n_citations"), F.expr("count(1) AS n_cited_papers"))
     )

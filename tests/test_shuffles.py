@@ -74,3 +74,15 @@ def test_all_levels_are_scored_from_one_row_per_link(spark, monkeypatch):
         {level: brute_force.modularity(links, levels[level]) for level in levels}
     )
     assert [ends.count() for _, ends in joined] == [len(edges)]
+
+
+def test_more_author_pairs_are_summed_by_more_tasks(spark, sample_dir, tmp_path, monkeypatch):
+    rows = [
+        paper(name, refs=["b"], authors=[author(f"{name}{n}") for n in range(40)]) for name in "ab"
+    ]
+    monkeypatch.setattr(contractions, "ROWS_PER_TASK", 100)
+    graph = contractions.author_citation_graph(
+        spark, write_data_dir(sample_dir, tmp_path, papers=rows)
+    )
+    tasks = [row[0] for row in graph.selectExpr("spark_partition_id()").collect()]
+    assert len(tasks) == 1600 and max(map(tasks.count, set(tasks))) < 150
