@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from citeweave.functions.signatures import common_bits, may_hold, signature_of
 from citeweave.operators.joins import lookup, with_both_ends, with_end
 from citeweave.operators.ranking import top_per_group
 from citeweave.session import shuffle_partitions
@@ -11,15 +12,18 @@ from citeweave.storage.scratch import materialize
 # A group is cut into blocks of about this many items, and one task pairs only two blocks at a time.
 BLOCK_SIZE = 128
 
+_SIGNATURE_WORDS = 4
+
 
 def pairs_within(
-    members: DataFrame, anchors: str = "true", block_size: int = BLOCK_SIZE
+    members: DataFrame, anchors: str = "true", block_size: int = BLOCK_SIZE, keep: str = "true"
 ) -> DataFrame:
     """Pair the items of each group, with a < b, given distinct (group, item) rows of any types.
 
     Use it where the pairs are the result, or on groups that a filter has already thinned out. The
     rows are read twice, so they should be stored. Only pairs with an `item` that meets the
-    condition `anchors` are formed. Returns (grp, group_size, a, b).
+    condition `anchors` are formed, and only those whose items `x` and `y` meet the symmetric
+    condition `keep` leave their task. Returns (grp, group_size, a, b).
     """
     members = members.toDF("grp", "item").withColumn("is_anchor", F.expr(anchors))
     layouts = (
@@ -52,7 +56,7 @@ def pairs_within(
     return (
         tiles.selectExpr("*", "explode(lefts) AS x")
         .selectExpr("*", "explode(rights) AS y")
-        .where("low < high OR x < y")
+        .where(f"({keep}) AND (low < high OR x < y)")
         .selectExpr("grp", "group_size", "least(x, y) AS a", "greatest(x, y) AS b")
     )
 
@@ -94,19 +98,25 @@ def _with_frequency(members: DataFrame) -> DataFrame:
     return materialize(lookup(members, frequencies, "element"))
 
 
-def _signature_bit(element: str) -> str:
-    """An element's bit in the 64-bit signature of a set. A clear bit proves it absent."""
-    return f"shiftleft(1L, hash({element}) & 63)"
-
-
 def _outlines(members: DataFrame, shared: DataFrame, tail_length: int) -> DataFrame:
-    """Store each item's `tail` of most frequent elements, its `size` and its `signature`."""
+    """Store each item's `tail` of most frequent elements, its `size` and its `signature`.
+
+    The signature is that of its shared elements, `n_hidden` of which fell on a bit already set.
+    """
     last = top_per_group(shared, ["item"], [F.desc("rarity")], tail_length)
     tails = last.groupBy("item").agg(F.expr("sort_array(collect_list(rarity)) AS tail"))
-    summaries = members.groupBy("item").agg(
-        F.expr("count(1) AS size"), F.expr(f"bit_or({_signature_bit('element')}) AS signature")
+    n_bits = common_bits("signature", "signature", _SIGNATURE_WORDS)
+    signatures = (
+        shared.groupBy("item")
+        .agg(
+            F.expr("count(1) AS n_shared"),
+            F.expr(f"{signature_of('hash(element)', _SIGNATURE_WORDS)} AS signature"),
+        )
+        .where(f"n_shared > {tail_length}")
+        .selectExpr("item", "signature", f"n_shared - ({n_bits}) AS n_hidden")
     )
-    return materialize(tails.join(summaries, "item"))
+    sizes = members.groupBy("item").agg(F.expr("count(1) AS size"))
+    return materialize(tails.join(signatures, "item").join(sizes, "item"))
 
 
 def _with_probes(candidates: DataFrame, outlines: DataFrame) -> DataFrame:
@@ -129,9 +139,10 @@ def overlapping_pairs(members: DataFrame, min_common: int) -> DataFrame:
 
     `members` holds distinct (item, element) rows and should be stored. With elements ordered from
     rare to frequent, call an item's last `min_common` - 1 its tail. The first common element of a
-    qualifying pair is in neither tail, so tails, and with them the hubs, produce no candidates. The
-    count is then completed by looking up the few elements of the tail that starts earlier. Returns
-    (a, b, n_common, size_a, size_b).
+    qualifying pair is in neither tail, so tails, and with them the hubs, produce no candidates. Pairs
+    whose signatures rule out enough common elements are dropped where they are formed. The count
+    is then completed by looking up the few elements of the tail that starts earlier. Returns (a, b,
+    n_common, size_a, size_b).
     """
     if min_common < 2:
         raise ValueError("min_common must be at least 2")
@@ -140,11 +151,15 @@ def overlapping_pairs(members: DataFrame, min_common: int) -> DataFrame:
     outlines = _outlines(members, shared, min_common - 1)
 
     heads = lookup(shared, outlines, "item").where("rarity < tail[0]")
+    heads = materialize(heads.selectExpr("element", "struct(item, n_hidden, signature) AS item"))
+    n_bits = common_bits("x.signature", "y.signature", _SIGNATURE_WORDS)
     candidates = (
-        pairs_within(materialize(heads.select("element", "item"))).groupBy("a", "b").count()
+        pairs_within(heads, keep=f"{n_bits} + least(x.n_hidden, y.n_hidden) >= {min_common}")
+        .groupBy(F.expr("a.item AS a"), F.expr("b.item AS b"))
+        .count()
     )
 
-    maybe_common = f"filter(elements, e -> signature & {_signature_bit('e')} != 0)"
+    maybe_common = f"filter(elements, e -> {may_hold('signature', 'hash(e)', _SIGNATURE_WORDS)})"
     probes = (
         _with_probes(candidates, outlines)
         .where(f"n_in_heads + size({maybe_common}) >= {min_common}")

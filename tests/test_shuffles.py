@@ -86,3 +86,12 @@ def test_more_author_pairs_are_summed_by_more_tasks(spark, sample_dir, tmp_path,
     )
     tasks = [row[0] for row in graph.selectExpr("spark_partition_id()").collect()]
     assert len(tasks) == 1600 and max(map(tasks.count, set(tasks))) < 150
+
+
+def test_pairs_that_share_too_little_never_leave_their_task(spark, monkeypatch):
+    rng = random.Random(9)
+    sets = {item: {item % 60, *rng.sample(range(100, 120), 2)} for item in range(900)}
+    formed = watch(monkeypatch, pairs, "pairs_within")
+    found = pairs.overlapping_pairs(as_members(spark, sets), 3).select("a", "b")
+    assert bag(found) == bag((a, b) for b in sets for a in range(b) if sets[a] == sets[b])
+    assert formed[0][1].count() < 60 * (15 * 14 // 2) / 10
