@@ -6,6 +6,7 @@ work. A work's score for a new paper is its best share in any of the paper's con
 is a maximum, the best few works of each context are enough to find the best few overall, exactly.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -15,7 +16,7 @@ from citeweave.learning import features
 from citeweave.learning.fields import main_fields
 from citeweave.operators.citations import identified, paper_years, references
 from citeweave.operators.joins import lookup, restrict_edges, with_end
-from citeweave.operators.ranking import top_per_group
+from citeweave.operators.ranking import number_rows, top_per_group
 from citeweave.storage.scratch import materialize
 
 # Imagined papers that cite nothing, added to every context so that small ones are trusted less.
@@ -59,77 +60,108 @@ class History:
         )
 
 
-def _record_contexts(papers: DataFrame) -> DataFrame:
-    """List the contexts of every row, leaving out the one that all papers share.
+def _record_contexts(papers: DataFrame, numbers: DataFrame) -> DataFrame:
+    """List the contexts of every row of a numbered paper, leaving out the one that all share.
 
-    Returns (paper_id, refs, authors, contexts).
+    Returns (paper_id, number, is_old, is_repeated, refs, authors, contexts), with the `refs` of old
+    papers only.
     """
-    rows = lookup(identified(papers), main_fields(papers), "paper_id", "left")
+    repeated = identified(papers).groupBy("paper_id").count().where("count > 1")
+    facts = numbers.join(main_fields(papers), "paper_id", "left").join(repeated, "paper_id", "left")
     contexts = F.concat(
         features.author_clues(),
         features.organisation_clues(),
         features.venue_clues(),
-        features.clues("field", F.array("field")),
     )
-    return rows.select(
+    rows = identified(papers).select(
         "paper_id",
-        "refs",
-        features.author_clues().alias("authors"),
-        F.array_distinct(contexts).alias("contexts"),
+        F.array_distinct("refs").alias("refs"),
+        F.array_distinct(features.author_clues()).alias("authors"),
+        contexts.alias("contexts"),
     )
+    field = features.clues("field", F.array("field"))
+    return lookup(rows, facts, "paper_id").select(
+        *numbers.columns,
+        F.expr("count IS NOT NULL AS is_repeated"),
+        F.expr("if(is_old, refs, NULL) AS refs"),
+        "authors",
+        F.array_distinct(F.concat("contexts", field)).alias("contexts"),
+    )
+
+
+def _once_per_paper(records: DataFrame, expand: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Expand records, removing duplicates only where they can arise: in papers of several rows."""
+    merged = expand(records.where("is_repeated")).distinct()
+    return expand(records.where("NOT is_repeated")).union(merged)
+
+
+def _contexts(records: DataFrame) -> DataFrame:
+    return records.selectExpr("number", "explode(contexts) AS context")
 
 
 def _favourites(records: DataFrame, old: DataFrame, k: int) -> DataFrame:
-    """Return (context, dst, score) for the `k` works that the old papers of each context cite most.
+    """Return (context, works): the (dst, score) of the `k` works that its old papers cite most.
 
     A reference counts for the contexts of the row that lists it, so the work stays proportional to
     the rows even if very many of them carry one id.
     """
-    records = lookup(records, old, "paper_id", "left_semi")
-    listed = (
-        records.selectExpr("paper_id", "contexts", "explode(refs) AS dst").where("dst != paper_id")
-    )
-    cited = with_end(listed, old, "dst", "left_semi").selectExpr(
-        "paper_id", "explode(contexts) AS context", "dst", "1 AS weight"
-    )
-    written = records.selectExpr("paper_id", "explode(authors)", "paper_id", str(AUTHORSHIP_WEIGHT))
+
+    def votes(rows: DataFrame) -> DataFrame:
+        listed = rows.selectExpr("*", "explode(refs) AS dst").where("dst != paper_id")
+        cited = with_end(listed, old, "dst").selectExpr(
+            "number", "explode(contexts) AS context", "dst_number AS dst", "1 AS weight"
+        )
+        return cited.union(
+            rows.selectExpr("number", "explode(authors)", "number", str(AUTHORSHIP_WEIGHT))
+        )
+
     weights = (
-        cited.union(written)
-        .distinct()
+        _once_per_paper(records, votes)
         .groupBy("context", "dst")
         .agg(F.expr("sum(weight) AS weight"))
     )
-    sizes = (
-        records.selectExpr("paper_id", "explode(contexts) AS context")
-        .distinct()
-        .groupBy("context")
-        .count()
-    )
+    sizes = _once_per_paper(records, _contexts).groupBy("context").count()
     leaders = (
         top_per_group(weights, ["context"], [F.desc("weight"), "dst"], k).join(sizes, "context")
     )
-    return leaders.selectExpr("context", "dst", f"weight / (count + {CAUTION}) AS score")
+    return leaders.groupBy("context").agg(
+        F.expr(f"collect_list(struct(dst, weight / (count + {CAUTION}) AS score)) AS works")
+    )
 
 
 def recommend(papers: DataFrame, history: History, k: int) -> DataFrame:
     """Return (paper_id, place, suggested_id): the `k` best old papers for each new one."""
-    records = materialize(_record_contexts(papers))
-    asking = lookup(records, history.new, "paper_id", "left_semi")
-    contexts = asking.selectExpr("paper_id", "explode(contexts) AS context").distinct()
-    personal = lookup(contexts, _favourites(records, history.old, k), "context")
+    dated = history.old.selectExpr("*", "true AS is_old").union(
+        history.new.selectExpr("*", "false")
+    )
+    # Numbers in the order of the ids break ties alike, and are far cheaper to shuffle.
+    numbers = number_rows(dated, ["paper_id"], "number").rows
+    old, new = (numbers.where(era).drop("is_old") for era in ("is_old", "NOT is_old"))
+    records = materialize(_record_contexts(papers, numbers))
+    contexts = _once_per_paper(records.where("NOT is_old"), _contexts)
+    personal = materialize(
+        lookup(contexts, _favourites(records.where("is_old"), old, k), "context").drop("context")
+    )
 
     n_old = history.old.selectExpr(f"count(1) + {CAUTION}").scalar()
-    classics = history.most_cited(k).selectExpr("collect_list(struct(dst, n_citing))").scalar()
-    general = history.new.select("paper_id", classics.alias("classics")).selectExpr(
-        "paper_id", "inline(classics)"
-    )
-    scores = personal.select("paper_id", "dst", "score").union(
-        general.select("paper_id", "dst", F.col("n_citing") / n_old)
+    classics = old.join(F.broadcast(history.most_cited(k).toDF("paper_id", "n_citing")), "paper_id")
+    classics = classics.select(F.expr("number AS dst"), (F.col("n_citing") / n_old).alias("score"))
+    general = materialize(classics).selectExpr("collect_list(struct(dst, score))").scalar()
+    lists = personal.union(new.select("number", general))
+    # No work below the last of a full list can be among a paper's best.
+    floors = lists.groupBy("number").agg(
+        F.expr(f"max(if(size(works) = {k}, array_min(works.score), 0)) AS floor")
     )
-    best = scores.groupBy("paper_id", "dst").agg(F.expr("max(score) AS score"))
-    return top_per_group(best, ["paper_id"], [F.desc("score"), "dst"], k).selectExpr(
-        "paper_id", "place", "dst AS suggested_id"
+    best = (
+        lookup(lists, floors, "number")
+        .selectExpr("number", "floor", "inline(works)")
+        .where("score >= floor")
+        .groupBy("number", "dst")
+        .agg(F.expr("max(score) AS score"))
     )
+    ranked = top_per_group(best, ["number"], [F.desc("score"), "dst"], k)
+    named = lookup(lookup(ranked, new, "number"), old.toDF("suggested_id", "dst"), "dst")
+    return named.select("paper_id", "place", "suggested_id")
 
 
 def evaluate_suggestions(

@@ -95,3 +95,18 @@ def test_pairs_that_share_too_little_never_leave_their_task(spark, monkeypatch):
     found = pairs.overlapping_pairs(as_members(spark, sets), 3).select("a", "b")
     assert bag(found) == bag((a, b) for b in sets for a in range(b) if sets[a] == sets[b])
     assert formed[0][1].count() < 60 * (15 * 14 // 2) / 10
+
+
+def test_only_works_that_can_win_are_ranked(spark, sample_dir, tmp_path, monkeypatch):
+    rows = [paper(f"w{n}", year=2000) for n in range(8)]
+    rows += [
+        paper(f"p{n}{copy}", year=2001, refs=[f"w{2 * n}", f"w{2 * n + 1}"], authors=[author(who)])
+        for n, who in enumerate("abcd")
+        for copy in [0, *range(7 - n)]
+    ]
+    rows += [paper("new", year=2022, authors=[author(who) for who in "abcd"])] * 2
+    ranked = watch(monkeypatch, recommendations, "top_per_group")
+    data_dir = write_data_dir(sample_dir, tmp_path, papers=rows)
+    suggestions = models.recommend_references(spark, data_dir, k=2)
+    assert bag(suggestions) == bag([("new", 1, "w0"), ("new", 2, "w1")])
+    assert ranked[-1][0].count() == 2
