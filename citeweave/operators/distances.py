@@ -8,12 +8,25 @@ from citeweave.operators.citations import Network
 from citeweave.operators.diffusion import Rule, diffused_totals
 
 
-def _sketches(sketch_bits: int, hashes: np.ndarray) -> np.ndarray:
-    """A sketch for each hash: its low bits pick a register, which counts the zeros above them."""
-    rest, register = np.divmod(hashes[:, 0], 1 << sketch_bits)
-    rest |= 1 << 62
-    sketches = np.zeros((len(hashes), 1 << sketch_bits), np.uint8)
-    sketches[np.arange(len(hashes)), register] = np.bitwise_count(rest ^ (rest - 1))
+def _murmur3(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Both halves of the 128-bit hash that `hll_sketch_agg` gives each long."""
+
+    def mixed(half: np.ndarray) -> np.ndarray:
+        for factor in (0xFF51AFD7ED558CCD, 0xC4CEB9FE1A85EC53):
+            half = (half ^ half >> 33) * factor
+        return half ^ half >> 33
+
+    key, start = values.astype(np.uint64) * 0x87C37B91114253D5, 9001 ^ 8
+    first = ((key << 31 | key >> 33) * 0x4CF5AD432745937F ^ start) + start
+    first, second = mixed(first), mixed(first + start)
+    return first + second, first + 2 * second
+
+
+def _sketches(sketch_bits: int, seeds: np.ndarray) -> np.ndarray:
+    """A sketch for each seed: half its hash picks a register, which counts the other's zeros."""
+    register, rest = _murmur3(seeds[:, 0])
+    sketches = np.zeros((len(seeds), 1 << sketch_bits), np.uint8)
+    sketches[np.arange(len(seeds)), register % (1 << sketch_bits)] = 65 - np.frexp(rest)[1]
     return sketches
 
 
@@ -23,7 +36,8 @@ def _total_size(sketches: np.ndarray) -> float:
     empty = (sketches == 0).sum(axis=1, dtype=np.int32) / width
     correction = sum(empty ** (2**k) * 2 ** (k - 1) for k in range(1, width.bit_length() + 6))
     mean = np.exp2(-sketches.astype(np.float32)).mean(axis=1)
-    return float(np.rint(width / (2 * np.log(2) * (mean + correction))).sum())
+    alpha = 0.7213 / (1 + 1.079 / width)
+    return float(np.rint(alpha * width / (mean + correction)).sum())
 
 
 def pairs_within_hops(network: Network, max_hops: int, sketch_bits: int = 10) -> list[int]:
@@ -36,7 +50,7 @@ def pairs_within_hops(network: Network, max_hops: int, sketch_bits: int = 10) ->
     rule = Rule(
         1 << sketch_bits, np.uint8, partial(_sketches, sketch_bits), np.maximum, measure=_total_size
     )
-    seeds = network.nodes.selectExpr("node", "array(xxhash64(node)) AS seeds")
+    seeds = network.nodes.selectExpr("node", "array(node) AS seeds")
     counts = [network.n_papers, network.n_papers + 2 * network.links.count]
     for total in diffused_totals(network, seeds, rule, max_hops)[1:]:
         counts.append(max(counts[-1], round(total)))
