@@ -3,12 +3,14 @@
 Shortest paths are counted from a random sample of sources and credited backwards, level by level
 (Brandes, 2001). A node's credit for a path grows with its distance from the source, which keeps the
 estimate unbiased without favouring the sources' own neighbours (Geisberger, Sanders and Schultes,
-2008). Each source has a column of its own, so one message along an edge serves all of them.
+2008). One message along an edge serves all the sources that lie equally far from its sender, and
+lists a number for those alone. So an edge carries one number per source out and one back, however
+many levels there are.
 """
 
 import itertools
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citeweave.operators.adjacency import Adjacency, adjacency
@@ -20,58 +22,84 @@ from citeweave.storage.scratch import Snapshot, read_together, snapshot
 SOURCES_PER_SEARCH = 32
 
 
-def _received(edges: Adjacency, senders: DataFrame, columns: list[str]) -> DataFrame:
-    """Send the columns of each node to its neighbours."""
-    return edges.follow(senders.select("node", *columns)).selectExpr("dst AS node", *columns)
+def _packed(values: list[str], marks: str) -> str:
+    """SQL for the list of those values, one per source and none negative, that `marks` picks."""
+    picked = (f"if({marks} & {1 << bit}L = 0, -1D, {value})" for bit, value in enumerate(values))
+    return f"array_remove(array({', '.join(picked)}), -1D)"
 
 
-def _sums(columns: list[str]) -> list:
-    return [F.expr(f"sum({column}) AS {column}") for column in columns]
+def _sums(paths: list[str]) -> list[Column]:
+    """Add up, under each source's name, the `values` of the messages whose `sent` marks it."""
+    return [
+        F.expr(
+            f"sum(if(sent & {1 << bit}L = 0, 0D, values[bit_count(sent & {(1 << bit) - 1}L)]))"
+        ).alias(name)
+        for bit, name in enumerate(paths)
+    ]
 
 
-def _count_paths(edges: Adjacency, sources: DataFrame, paths: list[str]) -> list[Snapshot]:
-    """Store a table per distance, counting each source's shortest paths to nodes that far."""
-    reached = " + ".join(f"if({column} > 0, {1 << bit}L, 0L)" for bit, column in enumerate(paths))
-    unseen = [f"if(seen & {1 << bit}L = 0, {name}, 0D) AS {name}" for bit, name in enumerate(paths)]
-    merges = [F.expr("coalesce(bit_or(reached), 0) AS seen"), *_sums(paths)]
+def _messages(edges: Adjacency, level: Snapshot, column: str) -> DataFrame:
+    """Send each node's list to its neighbours. Returns (dst, sent, values)."""
+    senders = level.rows.selectExpr("node", "reached AS sent", f"{column} AS values")
+    # Path counts compress so well that Spark would take even a large level for one to broadcast.
+    return edges.follow(senders.hint("merge")).select("dst", "sent", "values")
 
-    levels = [snapshot(sources.selectExpr("*", f"{reached} AS reached"))]
+
+def _count_paths(
+    edges: Adjacency, sources: DataFrame, paths: list[str], n_nodes: int
+) -> list[Snapshot]:
+    """Store a table per distance, counting each source's shortest paths to nodes that far.
+
+    Like `sources`, each has (node, reached, paths): which sources lie that far, and their counts.
+    """
+    merges = [F.expr("bit_or(sent) & ~bit_or(seen) AS reached"), *_sums(paths)]
+
+    def merge(messages: DataFrame) -> DataFrame:
+        merged = messages.groupBy("dst").agg(*merges).where("reached != 0")
+        return merged.selectExpr("dst AS node", "reached", f"{_packed(paths, 'reached')} AS paths")
+
+    levels = [snapshot(sources)]
     while levels[-1].count:
-        visited = read_together(levels[-2:]).select("node", "reached")
-        level = (
-            _received(edges, levels[-1].rows, paths)
-            .unionByName(visited, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(*merges)
-            .selectExpr("node", *unseen)
-            .selectExpr("*", f"{reached} AS reached")
-        )
-        levels.append(snapshot(level.where("reached != 0")))
+        visited = read_together(levels[-2:]).selectExpr("node", "0L", "array()", "reached")
+        messages = _messages(edges, levels[-1], "paths").selectExpr("*", "0L AS seen")
+        share = levels[-1].count / n_nodes
+        levels.append(snapshot(edges.gather(messages.union(visited), None, merge, share)))
     return levels[:-1]
 
 
-def _credit_paths(edges: Adjacency, levels: list[Snapshot], paths: list[str]) -> list[Snapshot]:
+def _credit_paths(
+    edges: Adjacency, levels: list[Snapshot], paths: list[str], n_nodes: int
+) -> list[Snapshot]:
     """Return a table per distance, with each node's `credit` for the paths that lead beyond it.
 
     `squares` sums the squares of what each source adds to that.
     """
-    owed = [f"owed_{source}" for source in range(len(paths))]
+    merges = _sums(paths)
+
+    def merge(messages: DataFrame) -> DataFrame:
+        merged = messages.where("sent & reached != 0").groupBy("dst", "reached").agg(*merges)
+        return merged.selectExpr("dst AS node", f"{_packed(paths, 'reached')} AS owed")
+
     credited = []
     for hops in range(len(levels) - 1, 0, -1):
-        level = levels[hops].rows
+        level, due = levels[hops].rows, "array_repeat(0D, size(paths))"
         if credited:
-            beyond = _received(edges, credited[-1].rows, owed).groupBy("node").agg(*_sums(owed))
-            level = level.join(beyond, "node", "left").fillna(0)
-        else:
-            level = level.withColumns(dict.fromkeys(owed, F.lit(0.0)))
-        shares = [f"hops * {n} * {due}" for n, due in zip(paths, owed)]
-        squares = " + ".join(f"pow({share}, 2)" for share in shares)
-        passed_on = [
-            f"if({n} > 0, {due} + 1 / ({n} * hops), 0D) AS {due}" for n, due in zip(paths, owed)
-        ]
-        level = level.withColumn("hops", F.lit(hops))
-        sums = f"{' + '.join(shares)} AS credit", f"{squares} AS squares"
-        credited.append(snapshot(level.selectExpr("node", *sums, *passed_on)))
+            messages = _messages(edges, credited[-1], "owed")
+            receivers = level.selectExpr("node AS dst", "reached")
+            beyond = edges.gather(messages, receivers, merge, credited[-1].count / n_nodes)
+            level, due = level.join(beyond.hint("merge"), "node", "left"), f"coalesce(owed, {due})"
+        shares = level.selectExpr(
+            "node",
+            "reached",
+            f"zip_with(paths, {due}, (n, due) -> due + 1 / (n * {hops})) AS owed",
+            f"zip_with(paths, {due}, (n, due) -> {hops} * n * due) AS shares",
+        )
+        sums = shares.selectExpr(
+            "* EXCEPT (shares)",
+            "aggregate(shares, 0D, (total, share) -> total + share) AS credit",
+            "aggregate(shares, 0D, (total, share) -> total + share * share) AS squares",
+        )
+        credited.append(snapshot(sums))
     return credited
 
 
@@ -91,9 +119,10 @@ def estimate_betweenness(
         for places in itertools.batched(range(sample.count), SOURCES_PER_SEARCH):
             paths = [f"paths_{source}" for source in range(len(places))]
             sources = sample.rows.where(F.col("place").isin(*places)).selectExpr(
-                "node", *(f"double(place = {at}) AS {name}" for at, name in zip(places, paths))
+                "node", f"shiftleft(1L, int(place - {places[0]})) AS reached", "array(1D) AS paths"
             )
-            credited += _credit_paths(edges, _count_paths(edges, sources, paths), paths)
+            levels = _count_paths(edges, sources, paths, members.count)
+            credited += _credit_paths(edges, levels, paths, members.count)
 
     credits = members.rows.selectExpr("node", "0D AS credit", "0D AS squares")
     if credited:
