@@ -71,7 +71,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove all strings of 400 bytes that occur twice, and say what each document lost.
 
-    Returns (doc_id, n_bytes, n_removed, n_spans, kept_sha256).
+    Returns (doc_id, n_bytes, n_removed, n_spans, kept_sha256, has_repeats). `n_bytes` is the length
+    of the text as it came in, and `has_repeats` says whether any of it was removed.
     """
     docs = _documents(spark, data_dir)
     whole = docs.select(
@@ -91,6 +92,7 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
         "coalesce(n_bytes - n_kept, 0) AS n_removed",
         "coalesce(n_spans, 0L) AS n_spans",
         "coalesce(kept_sha256, whole_sha256) AS kept_sha256",
+        "coalesce(n_spans > 0, false) AS has_repeats",
     )
 
 

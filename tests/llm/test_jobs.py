@@ -55,11 +55,29 @@ def test_repeated_substrings(spark, sample_dir, rows):
     results = brute_force.without_repeats([text for _, text in rows], 400)
     sizes = [(doc_id, len(text.encode())) for doc_id, text in rows]
     assert bag(jobs.repeated_substrings(spark, sample_dir)) == bag(
-        (doc_id, size, size - len(kept), len(spans), brute_force.sha256(kept))
+        (doc_id, size, size - len(kept), len(spans), brute_force.sha256(kept), bool(spans))
         for (doc_id, size), (spans, kept) in zip(sizes, results)
     )
 
 
+def test_repeated_substrings_mark_the_documents_that_lose_bytes(spark, tmp_path):
+    passage, refrain, too_short = prose(80, "passage"), prose(80, "refrain"), prose(40, "short")
+    repeating = [
+        (1, f"{prose(5, 1)} {passage}"),
+        (2, f"{prose(900, 2)} {passage} {prose(5, 3)}"),
+        (3, f"{refrain} {refrain}"),
+        *[(None, prose(80, "copy"))] * 2,
+    ]
+    clean = [(3, prose(2000, 4)), (4, too_short), (5, too_short), (6, ""), (7, None)]
+    corpus(spark, repeating + clean).write.parquet(f"{tmp_path}/documents.parquet")
+
+    found = jobs.repeated_substrings(spark, str(tmp_path))
+    assert bag(found.select("doc_id", "n_bytes", "has_repeats")) == bag(
+        (doc_id, len((text or "").encode()), (doc_id, text) in repeating)
+        for doc_id, text in repeating + clean
+    )
+
+
 def test_near_duplicate_groups(spark, sample_dir, rows):
     expected = brute_force.near_duplicate_groups(rows, 85)
     assert bag(jobs.near_duplicate_groups(spark, sample_dir)) == bag(expected)
