@@ -13,6 +13,7 @@ from citeweave.llm.host_rules import apply_host_rules
 from citeweave.llm.line_chunks import remove_repeated_chunks
 from citeweave.llm.near_duplicates import find_near_duplicates
 from citeweave.llm.packing import pack_sequences, sequence_pieces
+from citeweave.llm.passages import documents_sharing_passages
 from citeweave.llm.quality import fit_quality_model, score_quality
 from citeweave.llm.secret_scan import PATTERNS, RANDOM_KIND, scan_secrets
 from citeweave.llm.substrings import cut_repeats
@@ -71,8 +72,10 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove all strings of 400 bytes that occur twice, and say what each document lost.
 
-    Returns (doc_id, n_bytes, n_removed, n_spans, kept_sha256, has_repeats). `n_bytes` is the length
-    of the text as it came in, and `has_repeats` says whether any of it was removed.
+    Returns (doc_id, n_bytes, n_removed, n_spans, kept_sha256, has_repeats, shares_passage).
+    `n_bytes` is the length of the text as it came in, and `has_repeats` says whether any of it was
+    removed. `shares_passage` says whether another document has over 50 of its words in a row, even
+    if they take too few bytes to be removed.
     """
     docs = _documents(spark, data_dir)
     whole = docs.select(
@@ -80,19 +83,21 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
         F.octet_length(whole_text()).cast("long").alias("n_bytes"),
         F.sha2(whole_text(), 256).alias("whole_sha256"),
     )
+    sharing = documents_sharing_passages(docs, min_words=51).withColumn("shares", F.lit(True))
     cuts = cut_repeats(docs, min_length=400).selectExpr(
         "doc",
         "length(kept_bytes) AS n_kept",
         "size(removed_spans) AS n_spans",
         "sha2(kept_bytes, 256) AS kept_sha256",
     )
-    return lookup(whole, cuts, "doc", "left").selectExpr(
+    return lookup(lookup(whole, sharing, "doc", "left"), cuts, "doc", "left").selectExpr(
         "doc.doc_id",
         "n_bytes",
         "coalesce(n_bytes - n_kept, 0) AS n_removed",
         "coalesce(n_spans, 0L) AS n_spans",
         "coalesce(kept_sha256, whole_sha256) AS kept_sha256",
         "coalesce(n_spans > 0, false) AS has_repeats",
+        "coalesce(shares, false) AS shares_passage",
     )
 
 

@@ -22,7 +22,7 @@ def _string_hashes(data: np.ndarray, length: int) -> np.ndarray:
     return mix(hashes)
 
 
-def _smallest_in_windows(hashes: np.ndarray, width: int) -> np.ndarray:
+def smallest_in_windows(hashes: np.ndarray, width: int) -> np.ndarray:
     """For every `width` consecutive hashes, the place of the first with the smallest upper half."""
     keys = hashes >> 32 << 32 | np.arange(len(hashes), dtype=np.uint64)
     covered = 1
@@ -38,7 +38,7 @@ def _runs(
 ) -> tuple[np.ndarray, ...]:
     """Cut regions of window starts into runs: (region, first, n_windows, anchor, n_places)."""
     hashes = _string_hashes(data[starts[0] : ends[-1] + length - 1], anchor_length)
-    places = _smallest_in_windows(hashes, length - anchor_length + 1)
+    places = smallest_in_windows(hashes, length - anchor_length + 1)
     is_cut = np.append(is_run_start(places), True)
     is_cut[starts - starts[0]] = is_cut[ends - starts[0]] = True
     cuts = np.flatnonzero(is_cut) + starts[0]

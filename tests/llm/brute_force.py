@@ -41,6 +41,16 @@ def without_repeats(texts: list[str | None], length: int) -> list[tuple[list, by
     return results
 
 
+def shares_passage(texts: list[str | None], length: int) -> list[bool]:
+    """Whether each text has `length` successive words in common with another."""
+    windows = [
+        {" ".join(words[at : at + length]) for at in range(len(words) - length + 1)}
+        for words in (WORD.findall(text or "") for text in texts)
+    ]
+    counts = Counter(itertools.chain.from_iterable(windows))
+    return [any(counts[window] > 1 for window in own) for own in windows]
+
+
 def near_duplicate_groups(rows: list[tuple[int, str | None]], percent: int) -> list[tuple]:
     """Return (doc_id, n_shingles, component_id, kept) by comparing all pairs of distinct ids."""
     lower = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)

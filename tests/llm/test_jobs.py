@@ -54,9 +54,28 @@ def test_stored_token_records(spark, sample_dir, ids):
 def test_repeated_substrings(spark, sample_dir, rows):
     results = brute_force.without_repeats([text for _, text in rows], 400)
     sizes = [(doc_id, len(text.encode())) for doc_id, text in rows]
+    sharing = brute_force.shares_passage([text for _, text in rows], 51)
     assert bag(jobs.repeated_substrings(spark, sample_dir)) == bag(
-        (doc_id, size, size - len(kept), len(spans), brute_force.sha256(kept), bool(spans))
-        for (doc_id, size), (spans, kept) in zip(sizes, results)
+        (doc_id, size, size - len(kept), len(spans), brute_force.sha256(kept), bool(spans), shares)
+        for (doc_id, size), (spans, kept), shares in zip(sizes, results, sharing)
+    )
+
+
+def test_repeated_substrings_report_shared_passages_too_short_to_remove(spark, tmp_path):
+    passage = " ".join(f"p{n}" for n in range(51))
+    stock = " ".join(f"s{n}" for n in range(50))
+    rows = [
+        (1, f"{prose(5, 1)} {passage}"),
+        (2, f"{prose(900, 2)} {passage} {prose(5, 3)}"),
+        (3, f"{prose(5, 4)} {stock} {prose(5, 5)}"),
+        (4, f"{stock} {prose(2000, 6)}"),
+        (5, None),
+    ]
+    corpus(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+
+    found = jobs.repeated_substrings(spark, str(tmp_path))
+    assert bag(found.select("doc_id", "n_removed", "shares_passage")) == bag(
+        (doc_id, 0, doc_id < 3) for doc_id, _ in rows
     )
 
 
