merge_delivery: gather a paper's references in one shuffle

Symptom: merge_delivery wrote 647 MB of shuffle and read 650 MB for 0.09 GB of input.
Evidence: consolidate shuffled every reference twice, to drop repeats and to rebuild the lists: 59 MB for the stored papers and 23 MB for the delivery.
Fix: collect the references as a set per id. Each task drops its own repeats and sends one row per id, also for a much-repeated id.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1133 -> 897 s, shuffle 6.97 -> 4.73 GB, spill 0.00 -> 0.00 GB, read 2.31 -> 2.11 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 352 -> 310 MB; at 6 GB of input CPU 4794 -> 3219 s, shuffle 42.27 -> 28.55 GB, spill 0.00 -> 0.00 GB, read 14.14 -> 12.85 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 856 -> 776 MB; with hot keys, at 1 GB of input CPU 945 -> 677 s, shuffle 6.99 -> 4.76 GB, spill 0.00 -> 0.00 GB, read 2.29 -> 2.09 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 352 -> 344 MB.

@@ -21,9 +21,9 @@ def consolidate(papers: DataFrame) -> DataFrame:
     rows = papers.where("id IS NOT NULL")
     others = [column for column in papers.columns if column not in GRAPH_FIELDS]
     kept = rows.groupBy("id").agg(smallest_row("title", "year", *others).alias("kept"))
-    # Repeats go first, so the copies of a much-repeated record never gather in one task.
-    cited = rows.selectExpr("id", "explode(refs) AS ref").distinct()
-    lists = cited.groupBy("id").agg(F.expr("sort_array(collect_list(ref)) AS refs"))
+    # Each task sends one set per id, so the copies of a much-repeated record never gather anywhere.
+    cited = rows.selectExpr("id", "explode(refs) AS ref")
+    lists = cited.groupBy("id").agg(F.expr("sort_array(collect_set(ref)) AS refs"))
     return kept.join(lists, "id", "left").selectExpr(
         "id",
         "kept.title",

@@ -7,7 +7,7 @@ import pytest
 from citeweave.cli import main
 from citeweave.errors import SchemaMismatchError
 from citeweave.operators.citations import citations
-from citeweave.operators.updates import CITATIONS, PAPERS
+from citeweave.operators.updates import CITATIONS, PAPERS, consolidate
 from citeweave.plans import collection, components, files
 from citeweave.schema import check_paper_schema
 from citeweave.sources.tables import read_table
@@ -25,6 +25,30 @@ def contents(spark, folder, *names) -> list:
     return [bag(frame.selectExpr("to_json(struct(*))")) for frame in frames]
 
 
+def test_rows_of_one_id_are_merged_despite_nulls_and_repeats(spark):
+    rows = [
+        ("a", None, 1990, ["c", None, "b", "b"], "untitled"),
+        ("a", "A", 2001, ["", "B", "c", "a"], None),
+        ("a", "A", 2001, None, "kept"),
+        ("b", None, None, [None], None),
+        ("c", "C", None, None, None),
+        ("", "", 0, [], ""),
+        (None, "Nameless", 2000, ["a"], None),
+    ]
+    papers = spark.createDataFrame(
+        rows * 2, "id string, title string, year bigint, refs array<string>, abstract string"
+    )
+    assert bag(consolidate(papers)) == bag(
+        [
+            ("a", "A", 2001, ["", "B", "a", "b", "c"], "kept"),
+            ("b", None, None, [], None),
+            ("c", "C", None, [], None),
+            ("", "", 0, [], ""),
+        ]
+    )
+    assert consolidate(papers.limit(0)).isEmpty()
+
+
 @pytest.mark.parametrize(
     "job, names",
     [

@@ -6,7 +6,7 @@ import re
 import pytest
 
 from citeweave.learning import author_matching, recommendations
-from citeweave.operators import modularity, pairs, partitioning
+from citeweave.operators import modularity, pairs, partitioning, updates
 from citeweave.operators.adjacency import adjacency
 from citeweave.plans import contractions, models
 from tests import brute_force
@@ -27,6 +27,24 @@ def watch(monkeypatch, module, name: str) -> list:
     return calls
 
 
+def shuffles_of(frame) -> list[tuple[list[str], int]]:
+    """Run a frame, and list the columns and the number of rows that each of its shuffles wrote."""
+
+    def below(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            yield from below(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            yield from below(node.plan())
+        elif node.nodeName() == "Exchange":
+            n_rows = node.metrics().apply("shuffleRecordsWritten").value()
+            yield list(node.schema().fieldNames()), n_rows
+        for index in range(node.children().size()):
+            yield from below(node.children().apply(index))
+
+    frame.collect()
+    return list(below(frame._jdf.queryExecution().executedPlan()))
+
+
 def test_only_clues_that_are_asked_about_are_learned(spark, sample_dir, tmp_path, monkeypatch):
     # The people are made up for the test.
     rows = [
@@ -110,3 +128,12 @@ def test_only_works_that_can_win_are_ranked(spark, sample_dir, tmp_path, monkeyp
     suggestions = models.recommend_references(spark, data_dir, k=2)
     assert bag(suggestions) == bag([("new", 1, "w0"), ("new", 2, "w1")])
     assert ranked[-1][0].count() == 2
+
+
+def test_a_task_sends_the_references_of_an_id_as_one_row(spark, as_if_large):
+    n_tasks, n_ids = 4, 3
+    rows = spark.range(0, 600, 1, n_tasks).selectExpr(
+        f"string(id % {n_ids}) AS id", "'' AS title", "0L AS year", "array(string(id), 'x') AS refs"
+    )
+    sent = shuffles_of(updates.consolidate(rows))
+    assert [n_rows for _, n_rows in sent] == [n_tasks * n_ids] * 2
