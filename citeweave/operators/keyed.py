merge_delivery: add each paper's action while finding its newest row

Symptom: merge_delivery still wrote 595 MB of shuffle and read 599 MB for 0.09 GB of input.
Evidence: titles and references of all papers were shuffled by id twice in a row: 49 MB to find the newest version and 48 MB to add the action.
Fix: join the actions to the list of updated ids first, so that one lookup gives a paper both its version and its action.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1133 -> 897 s, shuffle 6.97 -> 4.73 GB, spill 0.00 -> 0.00 GB, read 2.31 -> 2.11 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 352 -> 310 MB; at 6 GB of input CPU 4794 -> 3219 s, shuffle 42.27 -> 28.55 GB, spill 0.00 -> 0.00 GB, read 14.14 -> 12.85 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 856 -> 776 MB; with hot keys, at 1 GB of input CPU 945 -> 677 s, shuffle 6.99 -> 4.76 GB, spill 0.00 -> 0.00 GB, read 2.29 -> 2.09 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 352 -> 344 MB.

@@ -22,14 +22,21 @@ class KeyedTable:
     name: str
     keys: tuple[str, ...]
 
-    def read(self, tables: TableSet) -> DataFrame:
-        """The table's content. While updates are few, its bulk is scanned and not shuffled."""
+    def read(self, tables: TableSet, marks: DataFrame | None = None) -> DataFrame:
+        """The table's content. While updates are few, its bulk is scanned and not shuffled.
+
+        `marks` has a row for keys of the last update. Its other columns are added, null for other
+        keys, by the lookup that finds the newest rows. A later join would shuffle the bulk again.
+        """
         rows = tables.read(self.name)
         columns = rows.drop("version", "is_deleted").columns
-        if tables.n_appends(self.name):
+        if tables.n_appends(self.name) or marks is not None:
             newest = (
                 rows.where("version > 0").groupBy(*self.keys).agg(F.expr("max(version) AS newest"))
             )
+            if marks is not None:
+                newest = newest.join(marks, list(self.keys), "left")
+                columns = [*columns, *marks.drop(*self.keys).columns]
             rows = lookup(rows, newest, self.keys, "left").where(
                 "version = coalesce(newest, 0) AND NOT is_deleted"
             )

@@ -71,7 +71,7 @@ def merge_delivery(spark: SparkSession, data_dir: str, output: str | None = None
     with tables.transaction():
         actions = upsert_papers(tables, delivery.records.drop("file_name"))
         quarantine_files(tables, delivery.rejected)
-    merged = PAPERS.read(tables).join(actions, "id", "left")
+    merged = PAPERS.read(tables, marks=actions)
     return merged.selectExpr("id", "title", "year", "refs", "coalesce(action, 'kept') AS action")
 
 

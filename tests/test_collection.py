@@ -103,6 +103,21 @@ def delivery(name: str, *records: dict) -> list[dict]:
     ]
 
 
+def test_actions_tell_of_the_last_delivery_only(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("citeweave.operators.keyed.MAX_VERSION", 2)
+    stored = [paper("a"), paper("a"), paper(""), paper(None)]
+    runs = [
+        (["a", "b", "b", None], {"": "kept", "a": "updated", "b": "inserted"}),
+        ([], {"": "kept", "a": "kept", "b": "kept"}),
+        (["", "b", "c"], {"": "updated", "a": "kept", "b": "updated", "c": "inserted"}),
+    ]
+    for n, (ids, actions) in enumerate(runs):
+        sent = delivery("sent", *({"id": each} for each in ids))
+        data = write_data_dir(awkward_dir, tmp_path / f"data{n}", papers=stored, dump_files=sent)
+        merged = collection.merge_delivery(spark, data, f"{tmp_path}/tables")
+        assert bag(merged.select("id", "action")) == bag(actions.items())
+
+
 @pytest.mark.parametrize("step", [1, -1])
 def test_deliveries_and_changes_share_a_collection_in_either_order(
     spark, awkward_dir, tmp_path, step

@@ -8,7 +8,7 @@ import pytest
 from citeweave.learning import author_matching, recommendations
 from citeweave.operators import modularity, pairs, partitioning, updates
 from citeweave.operators.adjacency import adjacency
-from citeweave.plans import contractions, models
+from citeweave.plans import collection, contractions, models
 from tests import brute_force
 from tests.comparing import bag
 from tests.datasets import author, paper, write_data_dir
@@ -137,3 +137,8 @@ def test_a_task_sends_the_references_of_an_id_as_one_row(spark, as_if_large):
     )
     sent = shuffles_of(updates.consolidate(rows))
     assert [n_rows for _, n_rows in sent] == [n_tasks * n_ids] * 2
+
+
+def test_merged_papers_get_version_and_action_in_one_shuffle(spark, awkward_dir, as_if_large):
+    sent = shuffles_of(collection.merge_delivery(spark, awkward_dir))
+    assert sum("refs" in columns for columns, _ in sent) == 1
