apply_paper_changes: find moved citations in one pass over the references

Symptom: apply_paper_changes wrote 413 MB of shuffle and read 415 MB for 0.07 GB of input.
Evidence: to find what a change touches, the stored citations and the references of the merged papers were each shuffled by both ends, and the reference lists once more to pick their newest version.
Fix: the stored citations are those of the papers before the merge, so look up the ends of those references once, and take the new references straight from the update.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 744 -> 578 s, shuffle 4.90 -> 2.98 GB, spill 0.00 -> 0.00 GB, read 1.44 -> 1.24 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 369 -> 310 MB; at 6 GB of input CPU 3468 -> 2295 s, shuffle 29.91 -> 21.13 GB, spill 0.00 -> 0.00 GB, read 8.79 -> 7.52 GB, longest task 14 -> 19 s, peak JVM execution memory of a task 780 -> 1074 MB; with hot keys, at 1 GB of input CPU 921 -> 548 s, shuffle 4.93 -> 3.00 GB, spill 0.00 -> 0.00 GB, read 1.42 -> 1.22 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 369 -> 344 MB.

@@ -49,9 +49,10 @@ def upsert_papers(tables: TableSet, records: DataFrame) -> DataFrame:
     The citations follow. Returns (id, action) for each delivered id, the action being `inserted` or
     `updated`.
     """
-    stored = PAPERS.read(tables).selectExpr("id", "'updated' AS action")
+    earlier = PAPERS.read(tables)
+    stored = earlier.selectExpr("id", "'updated' AS action")
     delivered = PAPERS.merge(tables, consolidate(records))
-    _update_citations(tables, delivered)
+    _update_citations(tables, earlier, delivered)
     return delivered.select("id").join(stored, "id", "left").fillna({"action": "inserted"})
 
 
@@ -91,23 +92,37 @@ def newer_changes(changes: DataFrame, applied: DataFrame) -> DataFrame:
 
 
 def _touching(edges: DataFrame, changes: DataFrame) -> DataFrame:
-    """The edges that have a changed id at either end."""
+    """Return (src, dst, src_changed) for the edges that have a changed id at either end."""
     marked = with_both_ends(edges, changes.selectExpr("id", "true AS changed"), "left")
-    return marked.where("src_changed OR dst_changed").select("src", "dst")
+    return marked.where("src_changed OR dst_changed").selectExpr(
+        "src", "dst", "src_changed IS TRUE AS src_changed"
+    )
+
+
+def _presence(earlier: DataFrame, changed: DataFrame) -> DataFrame:
+    """Return (paper_id, was_paper, is_paper): whether an id is stored before and after a merge."""
+    before = paper_ids(earlier).selectExpr("paper_id", "true AS was_paper")
+    after = changed.selectExpr("id AS paper_id", "is_deleted IS FALSE AS is_paper")
+    return before.join(after, "paper_id", "full").fillna({"was_paper": False, "is_paper": True})
 
 
-def _update_citations(tables: TableSet, changed: DataFrame) -> DataFrame:
+def _update_citations(tables: TableSet, earlier: DataFrame, changed: DataFrame) -> DataFrame:
     """Work out again the citations that have a changed `id` at one end, and store the difference.
 
-    Returns (src, dst, action) for the citations that were `added` or `removed`.
+    `earlier` is the papers before a merge, and `changed` the update that it wrote. The stored
+    citations are always those of `earlier`, so one pass over its references serves for both before
+    and after. Returns (src, dst, action) for the citations that were `added` or `removed`.
     """
-    papers = PAPERS.read(tables)
-    before = _touching(CITATIONS.read(tables), changed)
-    after = with_end(_touching(references(papers), changed), paper_ids(papers), "dst", "left_semi")
-    sides = stack_kinds(removed=before, added=after).groupBy("src", "dst").agg(
-        F.expr("every(kind = 'removed') AS is_removed"), F.expr("every(kind = 'added') AS is_added")
+    listed = stack_kinds(
+        old=_touching(references(earlier), changed), new=references(changed.where("NOT is_deleted"))
+    )
+    sides = with_end(listed, _presence(earlier, changed), "dst").groupBy("src", "dst").agg(
+        F.expr("any(kind = 'old' AND dst_was_paper) AS was_citation"),
+        F.expr("any((kind = 'new' OR NOT src_changed) AND dst_is_paper) AS is_citation"),
+    )
+    moved = CITATIONS.merge(
+        tables, sides.where("was_citation != is_citation"), is_deleted="was_citation"
     )
-    moved = CITATIONS.merge(tables, sides.where("is_removed OR is_added"), is_deleted="is_removed")
     return moved.selectExpr("src", "dst", "if(is_deleted, 'removed', 'added') AS action")
 
 
@@ -120,5 +135,6 @@ def apply_changes(tables: TableSet, changes: DataFrame) -> DataFrame:
     fresh = newer_changes(changes, LATEST_CHANGES.added_rows(tables))
     fresh = LATEST_CHANGES.add(tables, fresh.drop("replaces"))
     refs = F.expr("coalesce(sort_array(array_distinct(array_compact(refs))), array())")
-    PAPERS.merge(tables, fresh.withColumn("refs", refs), is_deleted="op = 'delete'")
-    return _update_citations(tables, fresh)
+    earlier = PAPERS.read(tables)
+    changed = PAPERS.merge(tables, fresh.withColumn("refs", refs), is_deleted="op = 'delete'")
+    return _update_citations(tables, earlier, changed)

@@ -95,6 +95,46 @@ def test_changes_survive_a_stop_and_ignore_older_ones_in_a_later_run(
     assert bag(CITATIONS.read(tables)) == bag(citations(PAPERS.read(tables)))
 
 
+def test_citations_follow_odd_changes_over_several_runs(
+    spark, awkward_dir, tmp_path, as_if_large, monkeypatch
+):
+    monkeypatch.setattr("citeweave.operators.keyed.MAX_VERSION", 2)
+    stored = rows = [
+        paper("a", refs=["a", "b", "b", None, "late", "never"]),
+        paper("a", refs=["b", "c", "d", ""]),
+        paper("b", refs=["a", "c", "late", "never"]),
+        paper("c", refs=["b", "late"]),
+        paper("d", refs=["a"]),
+        paper(""),
+        paper(None, refs=["a", "late"]),
+    ]
+    feeds = [
+        [
+            change(1, "b", ["a", "a", "b", "c", "", None]),
+            change(2, "c", ["a"], op="delete"),
+            change(3, "late", ["a", "b", "c"]),
+            change(4, "never", op="delete"),
+            change(5, "d", ["b"], op=None),
+            change(6, None, ["a"]),
+        ],
+        [],
+        [change(7, "c", ["late", ""]), change(8, "", op="delete"), change(9, "a")],
+    ]
+    output = str(tmp_path / "tables")
+    for n, feed in enumerate(feeds):
+        before = set(ids_and_citations(rows)[1])
+        rows = [row for row in rows if row["id"] not in {each["id"] for each in feed}]
+        rows += [each for each in feed if each["op"] == "upsert"]
+        after = set(ids_and_citations(rows)[1])
+        data = write_data_dir(
+            awkward_dir, tmp_path / f"data{n}", papers=stored, paper_changes=feed * 2
+        )
+        assert bag(collection.apply_paper_changes(spark, data, output)) == bag(
+            (*pair, "added" if pair in after else "removed") for pair in before ^ after
+        )
+        assert bag(CITATIONS.read(TableSet(spark, output))) == bag(after)
+
+
 def delivery(name: str, *records: dict) -> list[dict]:
     """A file of records, and one that is cut on purpose."""
     return [

@@ -11,7 +11,7 @@ from citeweave.operators.adjacency import adjacency
 from citeweave.plans import collection, contractions, models
 from tests import brute_force
 from tests.comparing import bag
-from tests.datasets import author, paper, write_data_dir
+from tests.datasets import author, change, paper, write_data_dir
 from tests.test_skew import as_members, final_plan
 
 
@@ -142,3 +142,16 @@ def test_a_task_sends_the_references_of_an_id_as_one_row(spark, as_if_large):
 def test_merged_papers_get_version_and_action_in_one_shuffle(spark, awkward_dir, as_if_large):
     sent = shuffles_of(collection.merge_delivery(spark, awkward_dir))
     assert sum("refs" in columns for columns, _ in sent) == 1
+
+
+def test_changes_look_up_the_ends_of_each_stored_reference_once(
+    spark, sample_dir, tmp_path, monkeypatch
+):
+    ring = [paper(f"p{n}", refs=[f"p{(n + 1) % 30}"]) for n in range(30)]
+    data_dir = write_data_dir(
+        sample_dir, tmp_path, papers=ring, paper_changes=[change(1, "p0", ["p2"])]
+    )
+    joined = watch(monkeypatch, updates, "with_both_ends")
+    moved = collection.apply_paper_changes(spark, data_dir)
+    assert bag(moved) == bag([("p0", "p1", "removed"), ("p0", "p2", "added")])
+    assert [edges.count() for edges, _ in joined] == [len(ring)]
