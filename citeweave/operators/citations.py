apply_paper_changes: build the citation table with one shuffle less

Symptom: apply_paper_changes still wrote and read 346 MB of shuffle for 0.07 GB of input.
Evidence: all 962,016 citations of a new collection were shuffled again (17 MB) to drop repeats, though stored papers have one row per id and distinct references.
Fix: tell citations() that the stored papers are consolidated, so that it leaves out this shuffle. Raw tables are still freed of repeats.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 744 -> 578 s, shuffle 4.90 -> 2.98 GB, spill 0.00 -> 0.00 GB, read 1.44 -> 1.24 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 369 -> 310 MB; at 6 GB of input CPU 3468 -> 2295 s, shuffle 29.91 -> 21.13 GB, spill 0.00 -> 0.00 GB, read 8.79 -> 7.52 GB, longest task 14 -> 19 s, peak JVM execution memory of a task 780 -> 1074 MB; with hot keys, at 1 GB of input CPU 921 -> 548 s, shuffle 4.93 -> 3.00 GB, spill 0.00 -> 0.00 GB, read 1.42 -> 1.22 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 369 -> 344 MB.

@@ -92,13 +92,15 @@ def references(papers: DataFrame) -> DataFrame:
     return papers.selectExpr("id AS src", "explode(refs) AS dst").where("src != dst")
 
 
-def citations(papers: DataFrame) -> DataFrame:
-    """Return (src, dst) of each citation, as paper ids."""
-    return (
-        lookup(references(papers), paper_ids(papers).toDF("dst"), "dst", "left_semi")
-        .select("src", "dst")
-        .distinct()
-    )
+def citations(papers: DataFrame, is_consolidated: bool = False) -> DataFrame:
+    """Return (src, dst) of each citation, as paper ids.
+
+    A consolidated table has one row per id and no reference twice in a list, so its citations are
+    distinct without a further shuffle.
+    """
+    known = lookup(references(papers), paper_ids(papers).toDF("dst"), "dst", "left_semi")
+    pairs = known.select("src", "dst")
+    return pairs if is_consolidated else pairs.distinct()
 
 
 @dataclass(frozen=True)

@@ -40,7 +40,7 @@ def seed_collection(tables: TableSet, papers: DataFrame) -> None:
     with tables.transaction():
         if PAPERS.name not in tables:
             PAPERS.replace(tables, consolidate(papers.select(*ALL_FIELDS)))
-        CITATIONS.replace(tables, citations(PAPERS.read(tables)))
+        CITATIONS.replace(tables, citations(PAPERS.read(tables), is_consolidated=True))
 
 
 def upsert_papers(tables: TableSet, records: DataFrame) -> DataFrame:

@@ -155,3 +155,14 @@ def test_changes_look_up_the_ends_of_each_stored_reference_once(
     moved = collection.apply_paper_changes(spark, data_dir)
     assert bag(moved) == bag([("p0", "p1", "removed"), ("p0", "p2", "added")])
     assert [edges.count() for edges, _ in joined] == [len(ring)]
+
+
+def test_a_new_citation_table_is_distinct_after_one_shuffle(
+    spark, sample_dir, tmp_path, as_if_large, monkeypatch
+):
+    rows = [paper("a", refs=["a", "b", "b", None, "x"]), paper("b"), paper(None, refs=["a"])]
+    built = watch(monkeypatch, updates, "citations")
+    collection.apply_paper_changes(spark, write_data_dir(sample_dir, tmp_path, papers=rows * 2))
+    [(_, cited)] = built
+    assert bag(cited) == bag([("a", "b")])
+    assert sum("src" in columns for columns, _ in shuffles_of(cited)) == 1
