author_impact: drop citations between strangers before listing their authors

Symptom: author_impact wrote 258 MB of shuffle and read 261 MB for 0.06 GB of input.
Evidence: the search for self-citations sent 907,815 citations to the authors of one end (19 MB) and the resulting 1,626,089 rows to the other end (42 MB), though most join papers without a common author.
Fix: the lookup of both ends' author counts also brings a signature of their authors. Citations whose signatures are disjoint stop there; the rest are still compared by author id.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 657 -> 579 s, shuffle 2.96 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.76 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 319 -> 310 MB; at 6 GB of input CPU 2806 -> 2052 s, shuffle 18.33 -> 13.27 GB, spill 0.00 -> 0.00 GB, read 5.69 -> 4.65 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 642 -> 642 MB; with hot keys, at 1 GB of input CPU 474 -> 618 s, shuffle 2.96 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.76 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 319 -> 310 MB.

@@ -6,6 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from citeweave.functions.signatures import signature_of
+
 _SPLITTING_SETTINGS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
 
 
@@ -43,14 +45,23 @@ def with_both_ends(edges: DataFrame, table: DataFrame, how: str = "inner") -> Da
     return with_end(with_end(edges, table, "src", how), table, "dst", how)
 
 
-def with_shorter_end(edges: DataFrame, members: DataFrame) -> DataFrame:
+def with_shorter_end(edges: DataFrame, members: DataFrame, shared: str | None = None) -> DataFrame:
     """Join each edge to the `members`, keyed by their first column, of whichever end has fewer.
 
     The other end is named `anchor`. Work that relates the members of both ends can then aggregate
     or filter per anchor, and never multiplies the many edges of a paper by its many members.
+
+    Work that seeks the members common to both ends names their column as `shared`. Edges whose
+    signatures prove that there are none are then dropped before they multiply.
     """
     key = members.columns[0]
-    sized = with_both_ends(edges, members.groupBy(key).count())
+    groups, size = members.groupBy(key), F.expr("count(1) AS count")
+    if shared:
+        signature = F.expr(signature_of(f"hash({shared})", n_words=1))[0].alias("signature")
+        sized = with_both_ends(edges, groups.agg(size, signature))
+        sized = sized.where("(src_signature & dst_signature) != 0")
+    else:
+        sized = with_both_ends(edges, groups.agg(size))
     oriented = sized.selectExpr(
         "src",
         "dst",

@@ -61,9 +61,8 @@ def author_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     bylines, cited = materialize(paper_authors(papers)), materialize(citations(papers))
     received = cited.groupBy("dst").count().toDF("paper_id", "n_received")
     at_anchor = bylines.toDF("anchor", "author_id")
-    at_both_ends = lookup(
-        with_shorter_end(cited, bylines), at_anchor, at_anchor.columns, "left_semi"
-    )
+    candidates = with_shorter_end(cited, bylines, shared="author_id")
+    at_both_ends = lookup(candidates, at_anchor, at_anchor.columns, "left_semi")
     own = at_both_ends.groupBy("dst", "author_id").count().toDF("paper_id", "author_id", "n_own")
     works = (
         lookup(bylines, received, "paper_id", "left")

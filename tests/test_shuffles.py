@@ -8,10 +8,11 @@ import pytest
 from citeweave.learning import author_matching, recommendations
 from citeweave.operators import modularity, pairs, partitioning, updates
 from citeweave.operators.adjacency import adjacency
-from citeweave.plans import collection, contractions, models
+from citeweave.plans import authors, collection, contractions, models
 from tests import brute_force
 from tests.comparing import bag
 from tests.datasets import author, change, paper, write_data_dir
+from tests.plain_jobs import PlainJobs
 from tests.test_skew import as_members, final_plan
 
 
@@ -166,3 +167,38 @@ def test_a_new_citation_table_is_distinct_after_one_shuffle(
     [(_, cited)] = built
     assert bag(cited) == bag([("a", "b")])
     assert sum("src" in columns for columns, _ in shuffles_of(cited)) == 1
+
+
+def test_citations_between_strangers_are_rarely_repeated_for_their_authors(
+    spark, sample_dir, tmp_path, monkeypatch
+):
+    rows = [
+        paper(f"p{n}", refs=[f"p{(n + 1) % 200}"], authors=[author(f"a{n}"), author(f"b{n}")])
+        for n in range(200)
+    ]
+    joined = watch(monkeypatch, authors, "with_shorter_end")
+    impact = authors.author_impact(spark, write_data_dir(sample_dir, tmp_path, papers=rows))
+    assert bag(impact.drop("author_id")) == {(1, 1, 0, 1): 400}
+    assert joined[0][1].count() < 400 / 4
+
+
+def test_author_impact_is_exact_for_long_lists_and_odd_rows(
+    spark, sample_dir, tmp_path, as_if_large
+):
+    def written(paper_id, refs, *people):
+        return paper(paper_id, refs=refs, authors=[author(who) for who in people])
+
+    rows = [
+        written("many", ["more", "a"], "x", *(f"m{n}" for n in range(300))),
+        written("more", ["many", "b"], *(f"n{n}" for n in range(300))),
+        written("a", ["a", "b", "b", None, "absent", "many"], "x", "x", "", None),
+        written("a", ["b", ""], "y"),
+        written("b", ["a", "unsigned"], "y", ""),
+        written("", None, "x"),
+        written("uncited", ["b"], "y", "z"),
+        written(None, ["a"], "x", "nobody"),
+        paper("unsigned", refs=["a", "b"]),
+    ]
+    data_dir = write_data_dir(sample_dir, tmp_path / "odd", papers=rows * 2)
+    assert bag(authors.author_impact(spark, data_dir)) == bag(PlainJobs(data_dir).author_impact())
+    assert authors.author_impact(spark, write_data_dir(sample_dir, tmp_path / "empty")).isEmpty()
