author_impact: total self-citations per author without a join

Symptom: author_impact still wrote 220 MB of shuffle and read 225 MB for 0.06 GB of input.
Evidence: self-citations were counted per paper and author and joined back to all 650,438 authorships (16 MB), only to be summed per author.
Fix: add them straight to each author's histogram. The join goes, and the search no longer carries the cited paper's id.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 657 -> 579 s, shuffle 2.96 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.76 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 319 -> 310 MB; at 6 GB of input CPU 2806 -> 2052 s, shuffle 18.33 -> 13.27 GB, spill 0.00 -> 0.00 GB, read 5.69 -> 4.65 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 642 -> 642 MB; with hot keys, at 1 GB of input CPU 474 -> 618 s, shuffle 2.96 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.76 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 319 -> 310 MB.

@@ -63,17 +63,16 @@ def author_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     at_anchor = bylines.toDF("anchor", "author_id")
     candidates = with_shorter_end(cited, bylines, shared="author_id")
     at_both_ends = lookup(candidates, at_anchor, at_anchor.columns, "left_semi")
-    own = at_both_ends.groupBy("dst", "author_id").count().toDF("paper_id", "author_id", "n_own")
-    works = (
-        lookup(bylines, received, "paper_id", "left")
-        .join(own, ["paper_id", "author_id"], "left")
-        .fillna(0)
+    works = lookup(bylines, received, "paper_id", "left").fillna(0)
+    # Self-citations are only totalled per author, so they come as rows that count no paper.
+    tallies = works.selectExpr("author_id", "n_received", "1 AS n_papers", "0 AS n_own").union(
+        at_both_ends.selectExpr("author_id", "0 AS n_received", "0 AS n_papers", "1 AS n_own")
     )
 
     # The h-index needs only how many papers have each citation count, which is short for any
     # author.
-    histogram = works.groupBy("author_id", "n_received").agg(
-        F.expr("count(1) AS n_papers"), F.expr("sum(n_own) AS n_own")
+    histogram = tallies.groupBy("author_id", "n_received").agg(
+        F.expr("sum(n_papers) AS n_papers"), F.expr("sum(n_own) AS n_own")
     )
     ranked = histogram.selectExpr(
         "*", "sum(n_papers) OVER (PARTITION BY author_id ORDER BY n_received DESC) AS n_at_least"

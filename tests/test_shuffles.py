@@ -202,3 +202,8 @@ def test_author_impact_is_exact_for_long_lists_and_odd_rows(
     data_dir = write_data_dir(sample_dir, tmp_path / "odd", papers=rows * 2)
     assert bag(authors.author_impact(spark, data_dir)) == bag(PlainJobs(data_dir).author_impact())
     assert authors.author_impact(spark, write_data_dir(sample_dir, tmp_path / "empty")).isEmpty()
+
+
+def test_self_citations_are_not_sent_back_to_the_cited_papers(spark, awkward_dir, as_if_large):
+    sent = [set(columns) for columns, _ in shuffles_of(authors.author_impact(spark, awkward_dir))]
+    assert sent and not any({"dst", "author_id"} <= columns for columns in sent)
