author_impact: store the authorships paper by paper

Symptom: author_impact still wrote 200 MB of shuffle and read 205 MB for 0.06 GB of input.
Evidence: the scratch table scattered each paper's authors over its files, so counting them sent 513,519 rows for 267,247 papers.
Fix: write that table after the lookup of each paper's citation count, which brings a paper's authors together anyway.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 657 -> 579 s, shuffle 2.96 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.76 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 319 -> 310 MB; at 6 GB of input CPU 2806 -> 2052 s, shuffle 18.33 -> 13.27 GB, spill 0.00 -> 0.00 GB, read 5.69 -> 4.65 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 642 -> 642 MB; with hot keys, at 1 GB of input CPU 474 -> 618 s, shuffle 2.96 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.76 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 319 -> 310 MB.

@@ -58,12 +58,14 @@ def author_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns (author_id, n_papers, n_citations, n_self_citations, h_index).
     """
     papers = read_table(spark, data_dir, "papers")
-    bylines, cited = materialize(paper_authors(papers)), materialize(citations(papers))
+    cited = materialize(citations(papers))
     received = cited.groupBy("dst").count().toDF("paper_id", "n_received")
+    # Stored after this lookup, a paper's authors lie together, so tasks sum them up before sending.
+    works = materialize(lookup(paper_authors(papers), received, "paper_id", "left").fillna(0))
+    bylines = works.select("paper_id", "author_id")
     at_anchor = bylines.toDF("anchor", "author_id")
     candidates = with_shorter_end(cited, bylines, shared="author_id")
     at_both_ends = lookup(candidates, at_anchor, at_anchor.columns, "left_semi")
-    works = lookup(bylines, received, "paper_id", "left").fillna(0)
     # Self-citations are only totalled per author, so they come as rows that count no paper.
     tallies = works.selectExpr("author_id", "n_received", "1 AS n_papers", "0 AS n_own").union(
         at_both_ends.selectExpr("author_id", "0 AS n_received", "0 AS n_papers", "1 AS n_own")

@@ -207,3 +207,13 @@ def test_author_impact_is_exact_for_long_lists_and_odd_rows(
 def test_self_citations_are_not_sent_back_to_the_cited_papers(spark, awkward_dir, as_if_large):
     sent = [set(columns) for columns, _ in shuffles_of(authors.author_impact(spark, awkward_dir))]
     assert sent and not any({"dst", "author_id"} <= columns for columns in sent)
+
+
+def test_the_authors_of_a_paper_are_counted_before_they_are_sent(
+    spark, sample_dir, tmp_path, as_if_large
+):
+    team = [author(f"a{n}") for n in range(10)]
+    rows = [paper(f"p{n}", refs=["p0"], authors=team) for n in range(20)]
+    impact = authors.author_impact(spark, write_data_dir(sample_dir, tmp_path, papers=rows))
+    counts = [n for columns, n in shuffles_of(impact) if {"paper_id", "count"} <= set(columns)]
+    assert counts == [len(rows)]
